@@ -1,0 +1,86 @@
+"""Groups differently worded diagnostics by their cause.
+
+Two diagnostics in different languages share no words, but they come with the same bounce types, subtypes and status
+codes. So each wording is described mainly by the mix of those over all its bounces, and only a little by its words,
+and k-means groups these profiles. A wording that is recent and far from its group's centre is a new kind of failure.
+"""
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from postsieve.functions.diagnostics import diagnostic_wording, status_codes
+from postsieve.functions.text import or_null
+from postsieve.scratch import checkpoint
+
+PROFILE_SLOTS = 512
+
+# Each trait of a bounce and its weight in the profile. A status code reads class.subject.detail (RFC 3463).
+TRAIT_WEIGHTS = {
+    "concat('type ', bounce_type)": 1.0,
+    "concat('subtype ', bounce_subtype)": 1.0,
+    "concat('subject ', split_part(status, '.', 2))": 0.5,
+    "concat('detail ', substr(status, 3))": 0.25,
+}
+WORDS_WEIGHT = 0.25
+
+
+def diagnostic_clusters(recipients: DataFrame, clusters: int = 12, seed: int = 1) -> DataFrame:
+    """One row per wording with its cluster, numbered by size and named after its most frequent wording."""
+    cells = checkpoint(
+        recipients.where("diagnostic_code != ''")
+        .groupBy(
+            diagnostic_wording("diagnostic_code").alias("wording"),
+            F.expr("lower(trim(bounce_type)) AS bounce_type"),
+            F.expr("lower(trim(bounce_subtype)) AS bounce_subtype"),
+            F.coalesce(or_null("status"), F.get(status_codes("diagnostic_code"), 0)).alias("status"),
+        )
+        .agg(F.expr("count(*) AS bounces"), F.expr("min(created_at) AS first_at"), F.expr("max(created_at) AS last_at"))
+    )
+    placed = _place(checkpoint(_profiles(cells)), clusters, seed)
+    named = (
+        placed.groupBy("cluster")
+        .agg(F.expr("sum(bounces) AS cluster_bounces"), F.expr("min_by(wording, struct(-bounces, wording)) AS cause"))
+        .withColumn("cluster_id", F.row_number().over(Window.orderBy(F.desc("cluster_bounces"), "cause")))
+    )
+    # There is one named row per cluster, which bounds both that window and this broadcast.
+    return placed.join(F.broadcast(named), "cluster").select(
+        "cluster_id", "cause", "cluster_bounces", "wording", "bounces", "first_seen_at", "last_seen_at", "distance"
+    )
+
+
+def _profiles(cells: DataFrame) -> DataFrame:
+    """Each wording with its counts and its ``profile``: the weights of its traits and words, hashed into slots."""
+    wordings = cells.groupBy("wording").agg(
+        F.sum("bounces").alias("bounces"), F.min("first_at").alias("first_seen_at"), F.max("last_at").alias("last_seen_at")
+    )
+    weighted = ", ".join(f"{trait}, {weight}d * bounces / total" for trait, weight in TRAIT_WEIGHTS.items())
+    traits = cells.join(wordings.selectExpr("wording", "bounces AS total"), "wording").selectExpr(
+        "wording", f"stack({len(TRAIT_WEIGHTS)}, {weighted}) AS (trait, weight)"
+    )
+    words = wordings.selectExpr("wording", "array_distinct(split(wording, ' ')) AS words").selectExpr(
+        "wording", "explode(words) AS trait", f"{WORDS_WEIGHT}d / sqrt(size(words)) AS weight"
+    )
+    slots = (
+        traits.union(words)
+        .where("trait IS NOT NULL")
+        .groupBy("wording", F.expr(f"pmod(hash(trait), {PROFILE_SLOTS}) AS slot"))
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("wording")
+        .agg(F.expr("map_from_entries(collect_list(struct(slot, weight))) AS slots"))
+    )
+    profile = f"transform(sequence(0, {PROFILE_SLOTS - 1}), slot -> coalesce(slots[slot], 0d)) AS profile"
+    return wordings.join(slots, "wording").selectExpr(*wordings.columns, profile).orderBy("wording")
+
+
+def _place(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
+    """Add each wording's ``cluster`` and its ``distance`` from the centre. Frequent wordings weigh more, but not much."""
+    if profiles.isEmpty():
+        return profiles.selectExpr("*", "0 AS cluster", "0d AS distance")
+    points = profiles.withColumns({"features": array_to_vector(F.col("profile")), "weight": F.log1p("bounces")})
+    model = KMeans(k=clusters, seed=seed, initSteps=4, weightCol="weight", predictionCol="cluster").fit(points)
+    centres = F.from_json(F.lit(str([centre.tolist() for centre in model.clusterCenters()])), "array<array<double>>")
+    squares = F.zip_with("profile", centres[F.col("cluster")], lambda own, centre: (own - centre) * (own - centre))
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    return model.transform(points).withColumn("distance", F.round(distance, 6))

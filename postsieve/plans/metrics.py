@@ -1,0 +1,33 @@
+"""The webhook's counters for a set of landed requests."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from postsieve.operators import dedupe, feed_quality
+from postsieve.operators.events import request_arrivals
+from postsieve.operators.frames import union_all
+from postsieve.operators.signatures import Trust
+from postsieve.operators.submit import submit_suppressions
+from postsieve.operators.suppression import mark_suppressed
+from postsieve.plans.ingest import history_of
+from postsieve.scratch import materialize, write_table
+from postsieve.service.calls import CallPolicy, ClientFactory
+from postsieve.sources.store import Store
+from postsieve.sources.tables import LEDGER
+
+
+def write_feed_metrics(
+    store: Store, requests: DataFrame, trust: Trust, client_factory: ClientFactory, policy: CallPolicy, output: str
+) -> DataFrame:
+    """Count what ingesting the requests with inline suppression gives, write that table and return it.
+
+    The store is not changed, but the client is asked once for each address that is due.
+    """
+    counted = ["message_type", "listed_addresses"]
+    arrivals = dedupe.identities(request_arrivals(requests, trust, counted), *counted, "bounce_type", "bounce_subtype")
+    outcomes = dedupe.ingest_outcomes(arrivals, materialize(dedupe.find_duplicates(arrivals, history_of(store))))
+
+    mentions = materialize(mark_suppressed(feed_quality.permanent_mentions(outcomes), store.read(LEDGER)))
+    skipped = mentions.where("suppressed").withColumn("result", F.lit("skipped"))
+    submitted = submit_suppressions(mentions.where("NOT suppressed"), client_factory, policy)
+    return write_table(feed_quality.feed_metrics(outcomes, union_all([skipped, submitted])), output)
