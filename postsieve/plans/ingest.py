@@ -149,14 +149,19 @@ def _duplicates(store: Store, arrivals: DataFrame, kinds: Sequence[str]) -> Data
 
 
 def _log_rows(outcomes: DataFrame) -> DataFrame:
-    """Input that holds no bounce is kept as it came. Of a duplicate, the payload is kept."""
-    return outcomes.withColumns(
-        {
-            "uid": F.col("imap_uid"),
-            "received_at": F.col("created_at"),
-            "recipient_count": F.expr("IF(accepted, recipient_count, 0)"),
-            "rejected_payload": F.expr("IF(accepted, NULL, raw_json)"),
-        }
+    """Rejected input is kept as it came, and nothing that it claims is believed. Of a duplicate, the payload is kept."""
+    return outcomes.selectExpr(
+        "source",
+        "arrival_seq",
+        "label",
+        "imap_uid AS uid",
+        "created_at AS received_at",
+        "outcome",
+        "IF(accepted, recipient_count, 0) AS recipient_count",
+        "IF(rejection IS NULL, bounce_type, NULL) AS bounce_type",
+        "IF(rejection IS NULL, bounce_subtype, NULL) AS bounce_subtype",
+        "rejected_input",
+        "IF(rejection IS NULL AND NOT accepted, raw_json, NULL) AS rejected_payload",
     )
 
 
