@@ -5,21 +5,26 @@ from pyspark.sql import functions as F
 
 from postsieve.functions.text import clean, or_empty
 
-# What marks a word as an address, a number or a host name, in order of precedence.
-PLACEHOLDERS = {"<addr>": "@", "<n>": "[0-9]", "<host>": r"\.[a-z]"}
+# A word up to what marks it as an address (@), a number (a digit) or a host (a dot and a letter), by precedence.
+PLACEHOLDERS = {"<addr>": "[^ @]*+@", "<n>": "[^ 0-9]*+[0-9]", "<host>": r"[^ .]*+(?=\.)[^ ]*?\.[a-z]"}
 
 
 def diagnostic_pattern(diagnostic: Column | str) -> Column:
     """The whole diagnostic in lower case, with each variable word replaced by its placeholder. Null gives ''."""
-    pattern = F.lower(clean(or_empty(diagnostic)))
-    for placeholder, mark in PLACEHOLDERS.items():
-        pattern = F.regexp_replace(pattern, f"(?<![^ ])[^ ]*?{mark}[^ ]*+", placeholder)
-    return pattern
+    pattern = F.concat(F.lit(" "), F.lower(clean(or_empty(diagnostic))))
+    for placeholder, marked in PLACEHOLDERS.items():
+        pattern = F.regexp_replace(pattern, f" {marked}[^ ]*+", f" {placeholder}")
+    return F.ltrim(pattern)
 
 
 def diagnostic_wording(diagnostic: Column | str) -> Column:
-    """Just the fixed words of a diagnostic: its pattern without placeholders, punctuation or the 'smtp;' prefix."""
-    return clean(F.regexp_replace(diagnostic_pattern(diagnostic), rf"\Asmtp;|{'|'.join(PLACEHOLDERS)}|\p{{P}}", " "))
+    """The fixed words of a diagnostic: its pattern without placeholders, punctuation or the 'smtp;' prefix.
+
+    Each word is kept once, so that a trail of relay hops reads the same however long it is.
+    """
+    noise = "|".join([r"\Asmtp;", *PLACEHOLDERS, r"[\p{P}<>]"])
+    words = F.split(F.regexp_replace(diagnostic_pattern(diagnostic), noise, " "), " ")
+    return F.array_join(F.array_remove(F.array_distinct(words), ""), " ")
 
 
 def status_codes(diagnostic: Column | str) -> Column:

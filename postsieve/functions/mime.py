@@ -23,34 +23,37 @@ TEXT_TYPES = ("text/plain", "text/html", "application/json")
 
 _LINE = r"[^\r\n]*+"
 _LINE_END = r"(?:\r\n|\r|\n)"
-_HEADER_BLOCK = rf"\A(?:(?:[!-9;-~]*+:|[ \t]|From ){_LINE}{_LINE_END}?+)*+"
+_HEADER_BLOCK = rf"\A(?:(?:[!-9;-~]*+:|[ \t]|From ){_LINE}{_LINE_END}?+)*+{_LINE_END}?+"
 _PLAIN_TYPE = r'(?i)\A(?:(?:text|application)/[a-z-]+(?:; ?charset=(?:utf-8|"utf-8"))?)?\z'
 _PLAIN_ENCODING = r"(?i)\A(?:7bit|8bit|binary)?\z"
 _SURROGATE = re.compile(r"[\ud800-\udfff]")
 
 
 def header_block(raw: Column | str) -> Column:
-    """The top-level header lines of a message, with one character per byte."""
+    """A message up to its body: the top-level header lines and the blank line, with one character per byte."""
     return F.regexp_extract(F.decode(raw, "ISO-8859-1"), _HEADER_BLOCK, 0)
 
 
 def header_value(block: Column | str, name: str) -> Column:
     """The first header of that name, unfolded and cleaned; '' if there is none. Non-ASCII bytes become U+FFFD."""
-    value = F.regexp_extract(block, rf"(?i)(?<![^\r\n]){name}:({_LINE}(?:{_LINE_END}[ \t]{_LINE})*+)", 1)
+    lines = F.concat(F.lit("\n"), block)
+    value = F.regexp_extract(lines, rf"[\r\n](?i){name}:({_LINE}(?:{_LINE_END}[ \t]{_LINE})*+)", 1)
     return clean(F.regexp_replace(value, r"[^\x00-\x7f]", "\ufffd"))
 
 
 def plain_body(raw: str, block: str) -> Column:
-    """The body of a single-part mail that is unencoded, valid UTF-8; null for any other mail."""
-    rest = F.substr(raw, F.length(block) + 1).cast("string")
+    """The body of a single-part mail that is unencoded, valid UTF-8; null for any other mail.
+
+    An mbox "From " line among the headers may belong to the body, so such mail is left to the full parser too.
+    """
+    body = F.substr(raw, F.length(block) + 1).cast("string")
     is_plain = (
         header_value(block, "Content-Transfer-Encoding").rlike(_PLAIN_ENCODING)
         & header_value(block, "Content-Type").rlike(_PLAIN_TYPE)
-        & ~F.col(block).rlike(r"(?<![^\r\n])From ")
-        & F.is_valid_utf8(rest)
+        & ~F.col(block).contains("From ")
+        & F.is_valid_utf8(body)
     )
-    after_crlf, after_lf = F.substr(rest, F.lit(3)), F.substr(rest, F.lit(2))
-    return F.when(is_plain, F.when(rest.startswith("\r\n"), after_crlf).when(rest.startswith("\n"), after_lf))
+    return F.when(is_plain, body)
 
 
 def decoded_body(raw: Column) -> Column:

@@ -65,11 +65,11 @@ def lost_claims(claims: DataFrame, stored: DataFrame, task_claims: int = TASK_CL
     """The claims whose identifier is held when their turn comes. An event without such a claim is kept.
 
     ``claims`` has arrival_seq, source, kind, value and ``competes``. A claim that does not compete only asks whether
-    its identifier is held. ``stored`` has the kind and value of identifiers that are held from the start. The result
+    its identifier is held. ``stored`` has one row of kind and value per identifier held from the start. The result
     has arrival_seq, source, kind and ``holder``: the arrival_seq of the event that won, or null for the store.
     ``task_claims`` bounds the number of identifiers that a task keeps in memory.
     """
-    held = stored.select(*_IDENTIFIER).distinct().withColumn("holder", F.lit(None).cast("bigint"))
+    held = stored.withColumn("holder", F.lit(None).cast("bigint"))
     ranges: list[int] = []
     lost = []
     for passes_done in count():

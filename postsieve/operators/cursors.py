@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from postsieve.functions.text import strip
 from postsieve.functions.times import instant
+from postsieve.operators.broadcasts import broadcast_if_small
 
 
 def mailbox_incremental_scan(mail: DataFrame, cursors: DataFrame) -> DataFrame:
     """The mail whose UID is above its label's cursor. A label without a cursor starts at 0."""
-    with_cursor = mail.join(cursors.select("label", "last_uid"), "label", "left")
+    with_cursor = mail.join(broadcast_if_small(cursors.select("label", "last_uid")), "label", "left")
     return with_cursor.where("uid > coalesce(last_uid, 0)").select(*mail.columns)
 
 

@@ -10,8 +10,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postsieve.operators.broadcasts import key_filter
 from postsieve.operators.claims import lost_claims
 from postsieve.operators.events import ARRIVAL_KEY, IDENTIFIER_KINDS, MAIL, event_identifiers
+from postsieve.operators.skew import salted_lookup
 from postsieve.scratch import materialize
 
 _OUTCOME = f"""
@@ -28,13 +30,10 @@ class History:
     events: DataFrame
     identifiers: DataFrame
 
-    def holding(self, claims: DataFrame, kinds: Sequence[str]) -> DataFrame:
-        """The stored (kind, value) pairs that occur in ``claims``, with repeats.
-
-        While the claims are small enough for Spark to broadcast, the store is only scanned, never shuffled.
-        """
+    def relevant_to(self, claims: DataFrame, kinds: Sequence[str]) -> DataFrame:
+        """Distinct stored (kind, value) pairs, among them all that occur in ``claims``."""
         stored = self.identifiers.select("kind", "value").union(event_identifiers(self.events, [], kinds))
-        return stored.join(claims, ["kind", "value"], "left_semi")
+        return key_filter(claims, "kind", "value")(stored).distinct()
 
 
 def identities(arrivals: DataFrame, *keep: str) -> DataFrame:
@@ -45,8 +44,8 @@ def identities(arrivals: DataFrame, *keep: str) -> DataFrame:
 def unseen_events(bounces: DataFrame, history: History, kinds: Sequence[str] = IDENTIFIER_KINDS) -> DataFrame:
     """The events of which no identifier is stored. They are not compared with one another."""
     claims = event_identifiers(bounces, ARRIVAL_KEY, kinds)
-    stored = materialize(history.holding(claims.select("kind", "value").distinct(), kinds))
-    return bounces.join(claims.join(stored, ["kind", "value"], "left_semi"), ARRIVAL_KEY, "left_anti")
+    seen = salted_lookup(claims, history.relevant_to(claims, kinds), ["kind", "value"], spread_by="arrival_seq")
+    return bounces.join(seen, ARRIVAL_KEY, "left_anti")
 
 
 def find_duplicates(arrivals: DataFrame, history: History, kinds: Sequence[str] = IDENTIFIER_KINDS) -> DataFrame:
@@ -57,9 +56,8 @@ def find_duplicates(arrivals: DataFrame, history: History, kinds: Sequence[str]
     """
     claims = event_identifiers(arrivals, [*ARRIVAL_KEY, F.expr("rejection IS NULL AS competes")], kinds)
     claims = claims.where("competes OR kind = 'message_id'")
-    stored = history.holding(claims.select("kind", "value").distinct(), kinds)
     return (
-        lost_claims(claims, stored)
+        lost_claims(claims, history.relevant_to(claims, kinds))
         .groupBy(*ARRIVAL_KEY)
         .agg(
             F.expr("bool_or(holder IS NULL) AS stored"),

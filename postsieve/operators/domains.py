@@ -7,6 +7,7 @@ from postsieve.functions.bounce_types import is_transient
 from postsieve.functions.text import domain_of
 from postsieve.functions.times import utc_date
 from postsieve.functions.variants import Json, with_json
+from postsieve.operators.broadcasts import broadcast_if_small
 from postsieve.operators.components import connected_components
 from postsieve.operators.facts import by_address
 from postsieve.operators.frames import evaluate_once
@@ -80,7 +81,7 @@ def domain_typos(recipients: DataFrame, ratio: float = 20) -> DataFrame:
 
     # A domain's keys grow with the square of its length, so those that no popular length is near are left out first.
     near_lengths = popular.selectExpr("explode(sequence(length(domain) - 1, length(domain) + 1)) AS length").distinct()
-    suspects = sizes.join(near_lengths, F.length("domain") == F.col("length"), "left_semi")
+    suspects = sizes.join(broadcast_if_small(near_lengths), F.length("domain") == F.col("length"), "left_semi")
 
     largest = _edit_keys(popular).groupBy(*_EDIT_KEY).agg(F.expr("min(struct(-addresses AS rank, domain)) AS best"))
     return (

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from postsieve.functions.rsa import signature_matches
 from postsieve.functions.text import or_empty, or_null
+from postsieve.operators.broadcasts import broadcast_if_small
 from postsieve.operators.envelopes import ENVELOPE
 from postsieve.operators.frames import first_match
 
@@ -56,7 +57,7 @@ def cert_url_check(envelopes: DataFrame, provider_domain: str) -> DataFrame:
 def verify_signatures(envelopes: DataFrame, trust: Trust) -> DataFrame:
     """Add the ``digest`` that the envelope asks for, and a ``verdict`` that is 'valid' or says why not."""
     signed = cert_url_check(signing_strings(envelopes), trust.provider_domain).withColumn("digest", _digest_name())
-    keyed = signed.join(trust.keys.select("cert_url", "modulus", "exponent"), "cert_url", "left")
+    keyed = signed.join(broadcast_if_small(trust.keys.select("cert_url", "modulus", "exponent")), "cert_url", "left")
     matches = signature_matches(
         F.expr("try_to_binary(signature, 'base64')"), F.expr(_DIGEST_TO_CHECK), "modulus", "exponent"
     )

@@ -120,20 +120,22 @@ def ingest_changes(
     arrivals = materialize(arrivals)
     outcomes = dedupe.ingest_outcomes(arrivals, materialize(_duplicates(store, arrivals, kinds)))
     scanned = arrivals.where(F.col("source") == MAIL).selectExpr("label", "imap_uid AS uid")
-    return event_changes(store, outcomes.where("accepted"), among=arrivals) | {
+    return event_changes(store, outcomes.where("accepted"), among=arrivals, kinds=kinds) | {
         INGEST_LOG: _log_rows(outcomes),
         SCAN_STATE: cursors.moved_cursors(cursors.advance_cursor(store.read(SCAN_STATE), scanned, now)),
     }
 
 
-def event_changes(store: Store, accepted: DataFrame, among: DataFrame) -> dict[Table, DataFrame]:
+def event_changes(
+    store: Store, accepted: DataFrame, among: DataFrame, kinds: Sequence[str] = IDENTIFIER_KINDS
+) -> dict[Table, DataFrame]:
     """The events, identifiers and recipients of the ``accepted`` rows of the written table ``among``."""
     ids = [among.select("arrival_seq", "recipient_count"), store.read(RECIPIENTS).select("id")]
     bounds = union_all(ids).selectExpr("min(arrival_seq)", "max(arrival_seq)", "max(recipient_count)", "max(id)")
     first_event, last_event, slots, last_recipient = (bound or 0 for bound in bounds.first())
     return {
         EVENTS: events.event_rows(accepted),
-        IDENTIFIERS: events.event_identifiers(accepted, [F.col("arrival_seq").alias("event_id")]),
+        IDENTIFIERS: events.event_identifiers(accepted, [F.col("arrival_seq").alias("event_id")], kinds),
         RECIPIENTS: events.recipient_rows(accepted, last_recipient, range(first_event, last_event + 1), slots),
     }
 

@@ -4,7 +4,6 @@ The manifest is written last, so an interrupted export has none and is refused.
 """
 
 import json
-from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,28 +71,31 @@ def manifest_rows(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def compare_with_manifest(spark: SparkSession, snapshot: str) -> DataFrame:
     """Recount a snapshot: one row per store table or listed name, with both counts and whether it ``matches``."""
-    listed: Mapping[str, int] = read_manifest(spark, snapshot)["tables"]
+    listed = read_manifest(spark, snapshot)["tables"]
     actual = store_table_counts(Store(spark, snapshot)).withColumnRenamed("row_count", "actual_count")
     counts = F.from_json(F.lit(json.dumps(listed)), "map<string, bigint>")
     expected = spark.range(0, 1, numPartitions=1).select(F.explode(counts).alias("table_name", "manifest_count"))
     return expected.join(actual, "table_name", "full").withColumn("matches", F.expr("manifest_count <=> actual_count"))
 
 
-def validate_snapshot(spark: SparkSession, snapshot: str) -> None:
-    """Raise ``InvalidSnapshot`` on any difference from the manifest. Only row counts are compared."""
+def validate_snapshot(spark: SparkSession, snapshot: str) -> dict:
+    """Return the manifest, or raise ``InvalidSnapshot`` on any difference from it. Only row counts are compared."""
     differences = compare_with_manifest(spark, snapshot).where("NOT matches").collect()
     if differences:
         details = (f"{row.table_name}: expected {row.manifest_count}, found {row.actual_count}" for row in differences)
         raise InvalidSnapshot(f"{snapshot} differs from its manifest ({'; '.join(sorted(details))})")
+    return read_manifest(spark, snapshot)
 
 
-def import_snapshot(snapshot: str, target: Store, force: bool = False) -> None:
-    """Replace the target's five tables with the snapshot's, as one unit. A refusal leaves the target as it was.
+def import_snapshot(snapshot: str, target: Store, force: bool = False) -> dict:
+    """Replace the target's five tables with the snapshot's, as one unit, and return the manifest.
 
-    The target's ingest log is emptied with them, since it speaks of events that the store may no longer hold.
+    A refusal leaves the target as it was. An import also empties the target's ingest log, since that speaks of events
+    which the store may no longer hold.
     """
-    validate_snapshot(target.spark, snapshot)
+    manifest = validate_snapshot(target.spark, snapshot)
     if not force and not target.is_empty():
         raise TargetNotEmpty(f"{target.path} holds rows; force the import to replace them")
     source = Store(target.spark, snapshot)
     target.commit(replace={table: source.read(table) for table in STORE_TABLES}, clear=[INGEST_LOG])
+    return manifest

@@ -9,21 +9,24 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postsieve.functions.bounce_types import PERMANENT
+from postsieve.functions.bounce_types import PERMANENT, is_permanent
 from postsieve.functions.times import utc_now
 from postsieve.operators import ledger, suppression
+from postsieve.operators.broadcasts import key_filter
+from postsieve.operators.facts import by_address, recipient_facts
 from postsieve.operators.frames import side_by_side, union_all
 from postsieve.operators.submit import SubmissionAborted, submit_suppressions, sync_run_stats
 from postsieve.plans.reports import facts_of
 from postsieve.scratch import materialize, new_path
 from postsieve.service.calls import CallPolicy, ClientFactory
 from postsieve.sources.store import Store
-from postsieve.sources.tables import LEDGER
+from postsieve.sources.tables import EVENTS, LEDGER, RECIPIENTS
 
 log = logging.getLogger(__name__)
 
 SECONDS_BETWEEN_SAVES = 300
-UNPACED_ADDRESSES_BETWEEN_SAVES = 1_000_000
+UNPACED_SAVES = 20
+SMALLEST_UNPACED_SAVE = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -62,10 +65,9 @@ def sync_suppressions(
     if client_factory is None:
         raise ValueError("Only a dry run can do without a client")
 
-    between_saves = SECONDS_BETWEEN_SAVES / policy.pause if policy.pause else UNPACED_ADDRESSES_BETWEEN_SAVES
-    share = batch_size * (batches_per_save or ceil(between_saves / batch_size))
     candidates = materialize(_for_submission(candidates))
     eligible = candidates.count()
+    share = batch_size * (batches_per_save or ceil(_addresses_between_saves(policy, eligible) / batch_size))
     if eligible <= share:
         return SyncRun(submit_and_record(store, candidates, client_factory, policy, now))
 
@@ -77,6 +79,12 @@ def sync_suppressions(
     return SyncRun(store.spark.read.schema(results.schema).parquet(f"{folder}/*"))
 
 
+def _addresses_between_saves(policy: CallPolicy, eligible: int) -> float:
+    if policy.pause:
+        return SECONDS_BETWEEN_SAVES / policy.pause
+    return max(eligible / UNPACED_SAVES, SMALLEST_UNPACED_SAVE)
+
+
 def submit_and_record(
     store: Store,
     candidates: DataFrame,
@@ -90,7 +98,7 @@ def submit_and_record(
     """Submit candidates and commit the results to the ledger. If the calls are aborted, what was done is kept."""
 
     def record(results: DataFrame, marks: dict[str, int] | None) -> None:
-        touched = store.read(LEDGER).join(results, "email_address", "left_semi")
+        touched = store.read(LEDGER, key_filter(results, "email_address"))
         changes = ledger.ledger_changes(touched, ledger.results_as_attempts(results, now or utc_now()))
         store.commit(add={LEDGER: changes}, marks=marks)
 
@@ -107,6 +115,15 @@ def _for_submission(candidates: DataFrame) -> DataFrame:
     return candidates.select("email_address", "bounce_subtype", "last_seen", "bounce_count")
 
 
+def candidates_among(store: Store, addresses: DataFrame) -> DataFrame:
+    """The pending candidates among a written table of distinct addresses. The store is scanned, not shuffled."""
+    wanted = key_filter(addresses, "email_address")
+    permanent = by_address(store.read(RECIPIENTS).where(is_permanent()).drop("recipient_json"))
+    bounced = materialize(wanted(permanent))
+    events = store.read(EVENTS, key_filter(bounced.selectExpr("event_id AS id"), "id"))
+    return suppression.candidate_lookup(addresses, recipient_facts(bounced, events), store.read(LEDGER, wanted))
+
+
 def work_off_backlog(
     store: Store, client_factory: ClientFactory, policy: CallPolicy, runs: int, limit: int, now: datetime | None = None
 ) -> DataFrame:

@@ -4,8 +4,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postsieve.models import failure_causes
-from postsieve.operators import domains, sketches, timelines, volume
+from postsieve.operators import domains, failure_causes, sketches, timelines, volume
 from postsieve.plans import training
 from postsieve.plans.reports import triage_of
 from postsieve.queries.dataset import MODEL_CUTOFF, Dataset
@@ -91,6 +90,6 @@ def permanent_bounce_risk(spark: SparkSession, data_dir: str, cutoff: datetime =
     return training.train_risk_model(data.read(RECIPIENTS), cutoff, data.output("risk-model")).scores
 
 
-def diagnostic_clusters(spark: SparkSession, data_dir: str, clusters: int = 12) -> DataFrame:
-    """The servers' wordings grouped by their cause, across languages."""
-    return failure_causes.diagnostic_clusters(Dataset(spark, data_dir).read(RECIPIENTS), clusters)
+def diagnostic_clusters(spark: SparkSession, data_dir: str, new_within_days: int = 7) -> DataFrame:
+    """The servers' wordings grouped by their cause, across languages, with the new ones marked."""
+    return failure_causes.diagnostic_clusters(Dataset(spark, data_dir).read(RECIPIENTS), new_within_days)

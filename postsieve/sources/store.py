@@ -9,8 +9,7 @@ A plain folder of ``<table>.parquet`` files is a store to which nothing has been
 
 import json
 import uuid
-from collections.abc import Collection, Mapping
-from functools import reduce
+from collections.abc import Callable, Collection, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +21,12 @@ from postsieve.sources.tables import STORE_TABLES, Table
 
 FOLD_SIZE = 16
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
+
+def _everything(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 class Part(NamedTuple):
     """One Parquet folder of a table, and how many additions it holds (0 for a table's initial content)."""
@@ -59,8 +64,13 @@ class Store:
         """The store as it is now, with what others have committed since this version."""
         return Store(self.spark, self.path)
 
-    def read(self, table: Table) -> DataFrame:
-        return self._read(table, self._parts.get(table.name, []))
+    def read(self, table: Table, narrow: Narrowing = _everything) -> DataFrame:
+        """The table's rows. ``narrow`` drops unwanted keys early, before older and newer rows are reconciled."""
+        return self._read(table, self._parts.get(table.name, []), narrow)
+
+    def read_added(self, table: Table) -> DataFrame:
+        """The rows added since the store was branched or the table was last replaced."""
+        return self._read(table, [part for part in self._parts.get(table.name, []) if part.additions])
 
     def is_empty(self) -> bool:
         return all(self.read(table).isEmpty() for table in STORE_TABLES if table.name in self._parts)
@@ -96,17 +106,20 @@ class Store:
         branch._publish(borrowed, {})
         return branch
 
-    def _read(self, table: Table, parts: list[Part]) -> DataFrame:
+    def _read(self, table: Table, parts: list[Part], narrow: Narrowing = _everything) -> DataFrame:
         paths = [self._locate(part.path) for part in parts]
         if not table.key or len(paths) < 2:
-            return table.read(self.spark, *paths)
-        oldest, *newer = (table.read(self.spark, path) for path in paths)
-        updates = reduce(DataFrame.union, (rows.withColumn("part", F.lit(n)) for n, rows in enumerate(newer)))
-        untouched = oldest.join(updates, list(table.key), "left_anti")
-        if len(newer) > 1:
-            newest = F.max_by(F.struct(*table.columns), "part").alias("row")
+            return narrow(table.read(self.spark, *paths))
+
+        # The oldest folder usually holds nearly all rows, and is not shuffled while the updates are small.
+        folder_names = ", ".join(f"'{path.rpartition('/')[2]}'" for path in paths[1:])
+        recency = f"array_position(array({folder_names}), split_part(_metadata.file_path, '/', -2)) AS recency"
+        updates = narrow(table.read(self.spark, *paths[1:]).selectExpr("*", recency))
+        untouched = narrow(table.read(self.spark, paths[0])).join(updates, list(table.key), "left_anti")
+        if len(paths) > 2:
+            newest = F.expr(f"max_by(struct({', '.join(table.columns)}), recency) AS row")
             updates = updates.groupBy(*table.key).agg(newest).select("row.*")
-        return updates.drop("part").unionByName(untouched)
+        return updates.drop("recency").unionByName(untouched)
 
     def _write(self, tables: dict[Table, DataFrame]) -> dict[Table, str]:
         """Write the tables side by side, each to a new folder."""

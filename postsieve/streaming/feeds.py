@@ -9,19 +9,22 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postsieve.functions.bounce_types import PERMANENT, is_permanent
+from postsieve.functions.bounce_types import is_permanent
 from postsieve.functions.times import utc_now
-from postsieve.operators import events, suppression
-from postsieve.operators.facts import by_address, recipient_facts
+from postsieve.operators import events
 from postsieve.operators.signatures import Trust
+from postsieve.operators.suppression import mark_suppressed
 from postsieve.plans.ingest import ingest, ingest_changes, new_mail
-from postsieve.plans.sync import submit_and_record
-from postsieve.scratch import materialize
+from postsieve.plans.sync import candidates_among, submit_and_record
 from postsieve.service.calls import CallPolicy, ClientFactory
 from postsieve.sources.store import Store
-from postsieve.sources.tables import EVENTS, LEDGER, RECIPIENTS, SUPPRESSION_TRIGGERS
+from postsieve.sources.tables import LEDGER, RECIPIENTS, SUPPRESSION_TRIGGERS
 from postsieve.streaming.runner import MicroBatch, StreamJob, starting_version
 
+MAILBOX_STREAM = "mailbox"
+WEBHOOK_STREAM = "notifications"
+JOINT_STREAM = "feeds"
+
 
 def stream_mailbox(store: Store, mail: DataFrame) -> StreamJob:
     """Ingest a stream of landed mail.
@@ -29,19 +32,19 @@ def stream_mailbox(store: Store, mail: DataFrame) -> StreamJob:
     The cursors advance with every batch, but those from before the first batch decide what is new. Otherwise mail
     that lands out of UID order would be lost.
     """
-    unseen = new_mail(starting_version(store, "mailbox"), mail)
-    return StreamJob(store, "mailbox", events.mail_arrivals(unseen), _ingest_batch)
+    unseen = new_mail(starting_version(store, MAILBOX_STREAM), mail)
+    return StreamJob(store, MAILBOX_STREAM, events.mail_arrivals(unseen), _ingest_batch)
 
 
 def stream_notifications(store: Store, requests: DataFrame, trust: Trust | None) -> StreamJob:
     """Ingest a stream of webhook requests. With ``trust=None``, signatures are not checked."""
-    return StreamJob(store, "notifications", events.request_arrivals(requests, trust), _ingest_batch)
+    return StreamJob(store, WEBHOOK_STREAM, events.request_arrivals(requests, trust), _ingest_batch)
 
 
 def stream_feeds(store: Store, mail: DataFrame, requests: DataFrame, trust: Trust | None) -> StreamJob:
     """Ingest both feeds as one stream, so that the store has one writer and a bounce reported by both is kept once."""
-    unseen = new_mail(starting_version(store, "feeds"), mail)
-    return StreamJob(store, "feeds", events.union_feeds(unseen, requests, trust), _ingest_batch)
+    unseen = new_mail(starting_version(store, JOINT_STREAM), mail)
+    return StreamJob(store, JOINT_STREAM, events.union_feeds(unseen, requests, trust), _ingest_batch)
 
 
 def _ingest_batch(batch: MicroBatch) -> None:
@@ -61,54 +64,41 @@ def stream_inline_suppression(
     A batch first commits its events together with the addresses that they trigger, and only then makes its calls, one
     submission per address. After a crash between the two, the stored triggers say what is left to do.
     """
+    starting_version(store, WEBHOOK_STREAM)
 
     def apply(batch: MicroBatch) -> None:
         if not batch.has_passed("ingested"):
             changes = ingest_changes(batch.store, batch.rows, now or utc_now())
-            changes[SUPPRESSION_TRIGGERS] = _triggers(batch, changes[RECIPIENTS])
+            changes[SUPPRESSION_TRIGGERS] = _triggers(changes[RECIPIENTS], batch.number)
             batch.store.commit(add=changes, marks=batch.mark("ingested"))
-        submit_and_record(batch.store, _due(batch), client_factory, policy, now, marks=batch.mark())
+        triggers = batch.store.read(SUPPRESSION_TRIGGERS).where(F.col("batch_id") == batch.number)
+        due = candidates_among(batch.store, triggers)
+        submit_and_record(batch.store, due, client_factory, policy, now, marks=batch.mark())
 
-    return StreamJob(store, "notifications", events.request_arrivals(requests, trust), apply)
+    return StreamJob(store, WEBHOOK_STREAM, events.request_arrivals(requests, trust), apply)
 
 
-def _triggers(batch: MicroBatch, recipients: DataFrame) -> DataFrame:
-    triggers = materialize(
+def _triggers(recipients: DataFrame, batch_number: int) -> DataFrame:
+    return (
         recipients.where(is_permanent())
-        .groupBy(F.lit(batch.number).alias("batch_id"), "email_address")
+        .groupBy(F.lit(batch_number).alias("batch_id"), "email_address")
         .agg(F.count("*").alias("triggers"), F.min("event_id").alias("first_event_id"))
     )
-    return suppression.mark_suppressed(triggers, _ledger_of(batch, triggers)).withColumnRenamed("suppressed", "skipped")
-
-
-def _due(batch: MicroBatch) -> DataFrame:
-    """The batch's unsuppressed triggers with their Permanent bounces so far. The store is scanned, not shuffled."""
-    triggers = batch.store.read(SUPPRESSION_TRIGGERS).where(f"batch_id = {batch.number} AND NOT skipped")
-    due = materialize(suppression.exclude_suppressed(triggers, _ledger_of(batch, triggers)))
-    permanent = by_address(batch.store.read(RECIPIENTS).where(is_permanent()))
-    bounced = materialize(permanent.join(due, "email_address", "left_semi").drop("recipient_json"))
-    return suppression.suppression_list(recipient_facts(bounced, batch.store.read(EVENTS)), PERMANENT)
-
-
-def _ledger_of(batch: MicroBatch, addresses: DataFrame) -> DataFrame:
-    return batch.store.read(LEDGER).join(addresses, "email_address", "left_semi")
 
 
 def inline_suppression_results(store: Store) -> DataFrame:
-    """Per triggered address: how often, from which event on, and whether it was 'skipped', a 'success' or an 'error'."""
+    """Per triggered address: how often, from which event on, and its ``result``.
+
+    That is 'skipped' if it was suppressed before the stream first started, and else its status in the ledger.
+    """
     triggered = (
         store.read(SUPPRESSION_TRIGGERS)
         .groupBy("email_address")
-        .agg(
-            F.sum("triggers").alias("triggers"),
-            F.min("first_event_id").alias("first_event_id"),
-            F.bool_and("skipped").alias("skipped"),
-        )
+        .agg(F.sum("triggers").alias("triggers"), F.min("first_event_id").alias("first_event_id"))
     )
-    return triggered.join(store.read(LEDGER), "email_address", "left").selectExpr(
-        "email_address",
-        "triggers",
-        "first_event_id",
-        "IF(skipped, 'skipped', status) AS result",
-        "IF(NOT skipped AND status = 'error', last_error, NULL) AS error",
+    marked = mark_suppressed(triggered, starting_version(store, WEBHOOK_STREAM).read(LEDGER))
+    return marked.join(store.read(LEDGER), "email_address", "left").selectExpr(
+        *triggered.columns,
+        "IF(suppressed, 'skipped', status) AS result",
+        "IF(NOT suppressed AND status = 'error', last_error, NULL) AS error",
     )

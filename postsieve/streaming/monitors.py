@@ -6,6 +6,7 @@ Each batch writes only the rows that it changed.
 from pyspark.sql import DataFrame
 
 from postsieve.operators import ledger, routing, timelines
+from postsieve.operators.broadcasts import key_filter
 from postsieve.operators.facts import recipient_facts
 from postsieve.operators.signatures import Trust
 from postsieve.operators.triage import address_triage
@@ -39,11 +40,11 @@ def stream_ledger(store: Store, attempts: DataFrame) -> StreamJob:
     A late attempt can turn out to be an address's first success. So only a ``submitted_at`` from before the stream
     started is final, and each batch is merged with that version of the ledger.
     """
-    before = starting_version(store, "attempts").read(LEDGER)
+    before = starting_version(store, "attempts")
 
     def upsert(batch: MicroBatch) -> None:
         changed = materialize(batch.rows)
-        changes = ledger.ledger_changes(before.join(changed, "email_address", "left_semi"), changed)
+        changes = ledger.ledger_changes(before.read(LEDGER, key_filter(changed, "email_address")), changed)
         batch.store.commit(add={LEDGER: changes}, marks=batch.mark())
 
     return StreamJob(store, "attempts", ledger.last_attempts(attempts), upsert, stateful=True)
@@ -59,7 +60,8 @@ def stream_removal_alerts(store: Store, recipients: DataFrame) -> StreamJob:
     def raise_alerts(batch: MicroBatch) -> None:
         steps = materialize(batch.rows)
         touched = steps.select("email_address").distinct()
-        earlier = materialize(batch.store.read(ALERT_COUNTS).join(touched, "email_address", "left_semi"))
+        counts = batch.store.read(ALERT_COUNTS, key_filter(steps, "email_address"))
+        earlier = materialize(counts.join(touched, "email_address", "left_semi"))
         changes = {
             REMOVAL_ALERTS: timelines.removal_alerts(steps, earlier),
             ALERT_COUNTS: timelines.add_up_counts(steps, earlier),

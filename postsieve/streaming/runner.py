@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from postsieve.scratch import scratch_scope
+from postsieve.sources.files import Folder
 from postsieve.sources.store import Store
 
 
@@ -62,16 +63,17 @@ class StreamJob:
         return self._writer().trigger(processingTime=interval).start()
 
     def _writer(self) -> DataStreamWriter:
+        checkpoint = Folder(self.store.spark, f"{self.store.path}/_streams/{self.name}")
+        if f"{self.name}.done" in self.store.newest().marks and not checkpoint.exists("offsets"):
+            raise RuntimeError(f"The checkpoint {checkpoint.path} is gone, so new batches would pass for stored ones")
         return (
             self.rows.writeStream.outputMode("update" if self.stateful else "append")
-            .option("checkpointLocation", f"{self.store.path}/_streams/{self.name}")
+            .option("checkpointLocation", checkpoint.path)
             .foreachBatch(self._on_batch)
         )
 
     def _on_batch(self, rows: DataFrame, number: int) -> None:
         batch = MicroBatch(rows, number, self.name, self.store.newest())
-        if number < batch.store.marks.get(f"{self.name}.done", 0):
-            raise RuntimeError(f"The checkpoint of stream {self.name!r} is behind the store; input would be skipped")
         if not batch.has_passed():
             with scratch_scope(self.store.spark):
                 self.apply(batch)

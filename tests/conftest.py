@@ -7,8 +7,6 @@ from postsieve import Store, get_spark
 from tests.support.awkward import write_awkward_tables
 from tests.support.builders import write_tables
 
-pytest.register_assert_rewrite("tests.support.compare")
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -48,3 +46,44 @@ def data_dir(request):
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def configure(spark):
+    """A function that changes session settings for the length of one test."""
+    before = {}
+
+    def apply(settings: dict[str, str]) -> None:
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield apply
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture
+def many_partitions(configure):
+    """Keep small data in several partitions after a shuffle, as large data would be."""
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture
+def crash(monkeypatch):
+    """A function that makes one of the coming commits fail, just before or just after it takes effect."""
+    publish = Store._publish
+
+    def arm(commits_to_pass: int = 0, after: bool = False) -> None:
+        countdown = iter(range(commits_to_pass, -1, -1))
+
+        def failing_publish(*arguments) -> None:
+            doomed = next(countdown, None) == 0
+            if after or not doomed:
+                publish(*arguments)
+            if doomed:
+                raise ConnectionAbortedError("staged crash")
+
+        monkeypatch.setattr(Store, "_publish", failing_publish)
+
+    return arm

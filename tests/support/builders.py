@@ -60,9 +60,10 @@ def write_tables(folder: Path, **rows) -> str:
 
 
 def land(folder: Path, table: Table, rows) -> None:
-    """Add one file of rows to a landing folder."""
+    """Add one file of rows to a landing folder. Streams do not see it until it is complete."""
     folder.mkdir(exist_ok=True)
-    pq.write_table(arrow_table(table, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+    pq.write_table(arrow_table(table, rows), folder / ".landing")
+    (folder / ".landing").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
 def trust(spark) -> Trust:
