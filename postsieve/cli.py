@@ -138,8 +138,8 @@ def export_suppressions(spark: SparkSession, args: Arguments) -> None:
 @command("store input output")
 def scrub(spark: SparkSession, args: Arguments) -> None:
     """Split send lists into addresses to mail and addresses to hold back."""
-    verdicts = reports.scrub_send_lists(Store.existing(spark, args.store), SEND_LIST.read(spark, args.input), args.output)
-    _show(verdicts.groupBy("verdict").count())
+    store, lists = Store.existing(spark, args.store), SEND_LIST.read(spark, args.input)
+    _show(reports.scrub_send_lists(store, lists, args.output).groupBy("verdict").count())
 
 
 @command(f"store --dry-run --limit --batch-size --output {SERVICE_OPTIONS}")
@@ -190,7 +190,8 @@ def branch(spark: SparkSession, args: Arguments) -> None:
 @command("store input")
 def merge_legacy(spark: SparkSession, args: Arguments) -> None:
     """Add the unknown bounces of an older event table."""
-    _show(upkeep.merge_legacy_events(Store(spark, args.store), spark.read.parquet(args.input)).groupBy("outcome").count())
+    outcomes = upkeep.merge_legacy_events(Store(spark, args.store), spark.read.parquet(args.input))
+    _show(outcomes.groupBy("outcome").count())
 
 
 @command("store input")

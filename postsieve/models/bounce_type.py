@@ -17,7 +17,7 @@ HASHED_WORDS = 2**15
 
 
 def split_diagnosed(recipients: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
-    """The rows with a diagnostic: those to train on, whose ``known_type`` was stored before the cutoff, and the rest."""
+    """The rows with a diagnostic: those to train on, stored before the cutoff with a ``known_type``, and the rest."""
     known_type = F.expr("IF(lower(bounce_type) IN ('permanent', 'transient'), lower(bounce_type), NULL)")
     diagnosed = recipients.where("diagnostic_code != ''").withColumn("known_type", known_type)
     for_training = F.col("known_type").isNotNull() & (F.col("created_at") < instant(cutoff))

@@ -70,7 +70,7 @@ def score(model: LogisticRegressionModel, recipients: DataFrame, cutoff: datetim
 
 
 def quality(scored: DataFrame) -> DataFrame:
-    """The area under the ROC curve of ``risk`` and of ``transient_count``, ties counting half; null without both outcomes.
+    """The area under the ROC curve of ``risk`` and of ``transient_count``; null unless both outcomes occur.
 
     Risks are compared to four decimals, so the window runs over a histogram of bounded size, not over addresses.
     """
@@ -78,7 +78,10 @@ def quality(scored: DataFrame) -> DataFrame:
     histogram = (
         scored.selectExpr(predictors, "went_permanent")
         .groupBy("predictor", "score")
-        .agg(F.expr("double(count_if(went_permanent)) AS hits"), F.expr("double(count_if(NOT went_permanent)) AS misses"))
+        .agg(
+            F.expr("double(count_if(went_permanent)) AS hits"),
+            F.expr("double(count_if(NOT went_permanent)) AS misses"),
+        )
     )
     up_to_score = Window.partitionBy("predictor").orderBy("score")
     return (

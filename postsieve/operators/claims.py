@@ -10,12 +10,14 @@ Fineman and Shun, SPAA 2012), found here in passes over *claims*, one per event
    task walks its range and settles every claim that does not depend on an earlier range.
 3. Open claims go to the next pass, where the identifiers won in this one are held.
 
-Redeliveries settle within two passes, however many there are. If many claims outlast a few passes they form long
-chains, and are then ordered by connected component, so that a chain lies in one range and settles at once. Every
-pass settles at least its first range, and the passes go on until nothing is open.
+Redeliveries settle within two passes, however many there are. What outlasts those are chains, which advance only
+within a range, so later passes make their ranges as long as a task can hold. If many claims still remain, they are
+ordered by connected component, so that a chain lies in one range and settles at once. Every pass settles at least
+its first range, and the passes go on until nothing is open.
 """
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import batched, count, groupby
 from math import ceil
 from typing import NamedTuple
@@ -23,6 +25,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from postsieve.operators.components import connected_components
 from postsieve.operators.frames import union_all
@@ -33,11 +36,11 @@ from postsieve.shipping import ship_with_tasks
 ship_with_tasks(__name__)
 
 TASK_CLAIMS = 500_000
+WIDE_PASSES = 2
 PASSES_BEFORE_REGROUPING = 4
 
 _IDENTIFIER = ["kind", "value"]
 _TURN = "struct(arrival_seq, source)"
-_RULINGS = "arrival_seq bigint, source string, kind string, value string, competes boolean, ruling string, holder bigint"
 _RULING_TYPES = {
     "arrival_seq": pa.int64(),
     "source": pa.string(),
@@ -47,6 +50,7 @@ _RULING_TYPES = {
     "ruling": pa.string(),
     "holder": pa.int64(),
 }
+_RULING_SCHEMA = from_arrow_schema(pa.schema(_RULING_TYPES))
 _FREE, _UNKNOWN = "free", "unknown"
 
 
@@ -70,21 +74,21 @@ def lost_claims(claims: DataFrame, stored: DataFrame, task_claims: int = TASK_CL
     ``task_claims`` bounds the number of identifiers that a task keeps in memory.
     """
     held = stored.withColumn("holder", F.lit(None).cast("bigint"))
-    ranges: list[int] = []
-    lost = []
-    for passes_done in count():
-        contested, order = _contested(claims, held), ["arrival_seq", "source"]
-        if passes_done >= PASSES_BEFORE_REGROUPING and ranges != [1]:
-            contested, order = _with_chain(contested), ["chain", *order]
-        in_turn = contested.repartitionByRange(*ranges, *order).sortWithinPartitions(*order).select(*_Claim._fields)
-        rulings = materialize(in_turn.mapInArrow(lambda batches: _rule_on_range(batches, task_claims), _RULINGS))
+    lost, ranges, chains = [], None, None
+    for pass_no in count(1):
+        contested = _contested(claims, held)
+        if chains is None and pass_no > PASSES_BEFORE_REGROUPING and ranges > 1:
+            chains = connected_components(contested.selectExpr(f"string({_TURN}) AS a", "string(first_turn) AS b"))
+        in_turn = _in_ranges(contested, ranges, chains)
+        rulings = materialize(in_turn.mapInArrow(partial(_rule_on_range, task_claims=task_claims), _RULING_SCHEMA))
 
         lost.append(rulings.where("ruling = 'lost'").select("arrival_seq", "source", "kind", "holder"))
         held = rulings.where("ruling = 'won'").select(*_IDENTIFIER, "holder")
         claims = rulings.where("ruling = 'open'").drop("ruling", "holder")
         if not (still_open := claims.count()):
             break
-        ranges = [ceil(still_open / task_claims)]
+        if pass_no >= WIDE_PASSES:
+            ranges = ceil(still_open / task_claims)
     return union_all(lost)
 
 
@@ -99,11 +103,14 @@ def _contested(claims: DataFrame, held: DataFrame) -> DataFrame:
     return groups.join(identifiers).withColumn("earliest", F.expr(f"{_TURN} <= first_turn"))
 
 
-def _with_chain(contested: DataFrame) -> DataFrame:
-    """Add ``chain``, which is the same for all claims that can influence one another."""
-    named = materialize(contested.withColumn("node", F.expr(f"string({_TURN})")))
-    chains = connected_components(named.selectExpr("node AS a", "string(first_turn) AS b"))
-    return named.join(chains, "node", "left").withColumn("chain", F.coalesce("component", "node"))
+def _in_ranges(contested: DataFrame, ranges: int | None, chains: DataFrame | None) -> DataFrame:
+    """Sort claims by turn, chain by chain if those are known, into that many partitions or as many as Spark likes."""
+    order = ["arrival_seq", "source"]
+    if chains is not None:
+        contested = contested.join(chains, F.expr(f"string({_TURN}) = node"), "left")
+        order = ["component", *order]
+    ranged = contested.repartitionByRange(ranges, *order) if ranges else contested.repartitionByRange(*order)
+    return ranged.sortWithinPartitions(*order).selectExpr(*_Claim._fields)
 
 
 def _rule_on_range(batches: Iterator[pa.RecordBatch], task_claims: int) -> Iterator[pa.RecordBatch]:

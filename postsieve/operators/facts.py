@@ -25,7 +25,7 @@ def by_address(recipients: DataFrame) -> DataFrame:
 
 
 def recipient_facts(recipients: DataFrame, events: DataFrame) -> DataFrame:
-    """Join each recipient to its event. ``seen_at`` is the report's time text, or when it was stored if that is null."""
+    """Join each recipient to its event. ``seen_at`` is the report's time text or, if null, when it was stored."""
     details = events.select(
         F.col("id").alias("event_id"),
         F.coalesce("bounce_timestamp", utc_text("created_at")).alias("seen_at"),

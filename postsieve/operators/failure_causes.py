@@ -106,14 +106,15 @@ def _voted_wordings(recipients: DataFrame) -> DataFrame:
 
 
 def _variants(voted: DataFrame) -> DataFrame:
-    """The rare wordings that are similar to a model: an established wording that is the main user of one of their words.
+    """The rare wordings that resemble a model: an established wording that is the main user of one of their words.
 
     Words carry a digest of their wording, since carrying a long text once per word would square its size.
     """
     words = voted.select("wording", "bounces", "cause", F.explode(F.split("wording", " ")).alias("word"))
     by_word = SaltedGroups(words.withColumn("wording", F.md5("wording")), ["word"], spread_by="wording")
     models = by_word.agg(F.expr("max(struct(bounces, wording)) AS model")).where(f"model.bounces >= {FEWEST_VOTES}")
-    pairs = by_word.join(models).where(f"bounces < {FEWEST_VOTES}").selectExpr("wording AS own", "model.wording AS other")
+    rare = by_word.join(models).where(f"bounces < {FEWEST_VOTES}")
+    pairs = rare.selectExpr("wording AS own", "model.wording AS other")
 
     own = voted.selectExpr("md5(wording) AS own", "wording")
     other = voted.selectExpr("md5(wording) AS other", "wording AS variant_of", "cause AS model_cause")

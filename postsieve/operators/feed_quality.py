@@ -59,7 +59,8 @@ def feed_metrics(outcomes: DataFrame, mention_results: DataFrame) -> DataFrame:
         outcomes.withColumns(tags).selectExpr(_REQUEST_COUNTERS),
         mention_results.selectExpr("'suppression_attempts' AS metric", "'' AS subtag", _ATTEMPT_COUNTERS),
     ]
-    return union_all(increments).where("total > 0").groupBy("metric", "tag", "subtag").agg(F.sum("total").alias("total"))
+    counted = union_all(increments).where("total > 0")
+    return counted.groupBy("metric", "tag", "subtag").agg(F.sum("total").alias("total"))
 
 
 def feed_reconciliation(bounces: DataFrame) -> DataFrame:
@@ -125,6 +126,9 @@ def duplicate_clusters(bounces: DataFrame) -> DataFrame:
         F.count_distinct("ses_message_id").alias("sent_mails"),
     )
     alone = events.join(labels, "node", "left_anti").selectExpr(
-        *ARRIVAL_KEY, "arrival_seq AS cluster_id", "1L AS cluster_size", "bigint(ses_message_id IS NOT NULL) AS sent_mails"
+        *ARRIVAL_KEY,
+        "arrival_seq AS cluster_id",
+        "1L AS cluster_size",
+        "bigint(ses_message_id IS NOT NULL) AS sent_mails",
     )
     return alone.unionByName(by_cluster.join(clusters).select(*alone.columns))

@@ -15,7 +15,7 @@ from postsieve.scratch import checkpoint
 from postsieve.service.calls import SUPPRESSION_REASON
 from postsieve.sources.tables import LEDGER
 
-# The service's error code, as it stands in round brackets in an error text.
+# The service's error code, as it stands in parentheses in an error text.
 ERROR_CODE = r"\(([A-Za-z]+)\)"
 
 _LAST_ATTEMPT = """
@@ -93,7 +93,8 @@ def submission_error_causes(attempts: DataFrame) -> DataFrame:
 
 def suppression_delay(recipients: DataFrame, ledger: DataFrame) -> DataFrame:
     """How soon addresses were first submitted after their first Permanent bounce, by the UTC week of that bounce."""
-    starts = by_address(recipients.where(is_permanent())).groupBy("email_address").agg(F.min("created_at").alias("start"))
+    permanent = by_address(recipients.where(is_permanent()))
+    starts = permanent.groupBy("email_address").agg(F.min("created_at").alias("start"))
     delay = micros_between("start", "submitted_at")
     delays = checkpoint(
         starts.join(ledger.select("email_address", "submitted_at"), "email_address", "left")

@@ -40,7 +40,8 @@ def probe_filter(addresses: DataFrame, membership: DataFrame, name: str) -> Data
     any_shard = membership.select("shards").first()
     shard, fingerprint = _place(any_shard["shards"] if any_shard else 1)
     found = F.coalesce(F.contains("fingerprints", F.unhex(fingerprint)), F.lit(False))
-    return addresses.withColumn("shard", shard).join(membership, "shard", "left").select(*addresses.columns, found.alias(name))
+    with_shard = addresses.withColumn("shard", shard).join(membership, "shard", "left")
+    return with_shard.select(*addresses.columns, found.alias(name))
 
 
 def _place(shards: int) -> tuple[Column, Column]:

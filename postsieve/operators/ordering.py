@@ -39,10 +39,9 @@ def running_totals(rows: DataFrame, order: Order, totals: Mapping[str, str], wit
     )
 
     so_far = Window.partitionBy("_range", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return ranged.join(F.broadcast(carried), ["_range", *group], "left").select(
-        *rows.columns,
-        *((F.sum(summed).over(so_far) + F.zeroifnull(f"_carried_{name}")).alias(name) for name, summed in totals.items()),
-    )
+    sums = {name: F.sum(summed).over(so_far) + F.zeroifnull(f"_carried_{name}") for name, summed in totals.items()}
+    with_carry = ranged.join(F.broadcast(carried), ["_range", *group], "left")
+    return with_carry.withColumns(sums).select(*rows.columns, *totals)
 
 
 def number_rows(rows: DataFrame, order: Order, limit: int | None = None, within: str | None = None) -> DataFrame:

@@ -62,7 +62,8 @@ def heavy_bouncers(recipients: DataFrame, share: float = 0.001) -> DataFrame:
         .agg(F.expr(f"approx_top_k_accumulate(value, {tracked}) AS sketch"), F.count("*").alias("rows"))
         .groupBy("dimension")
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("rows").alias("total_bounces"))
-        .selectExpr("dimension", f"inline(approx_top_k_estimate(sketch, {tracked})) AS (value, bounces)", "total_bounces")
+        .withColumn("items", F.expr(f"approx_top_k_estimate(sketch, {tracked})"))
+        .selectExpr("dimension", "inline(items) AS (value, bounces)", "total_bounces")
         .where(F.col("bounces") >= F.col("total_bounces") * (share - error))
     )
 

@@ -28,7 +28,8 @@ class SaltedGroups:
 
     def join(self, per_key: DataFrame, how: str = "inner") -> DataFrame:
         """The rows, each with the columns of its key's row."""
-        copies = per_key.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt").where("getbit(_salts, _salt) = 1")
+        every_salt = per_key.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
+        copies = every_salt.where("getbit(_salts, _salt) = 1")
         return self._rows.join(copies, [*self._keys, "_salt"], how).drop("_salt", "_salts")
 
 

@@ -12,7 +12,11 @@ from postsieve.operators.frames import union_all
 from postsieve.operators.ordering import running_totals
 from postsieve.operators.triage import REMOVE_NOW, section_field
 
-_RUNNING_COUNTS = {"total_so_far": "total_count", "permanent_so_far": "permanent_count", "transient_so_far": "transient_count"}
+_RUNNING_COUNTS = {
+    "total_so_far": "total_count",
+    "permanent_so_far": "permanent_count",
+    "transient_so_far": "transient_count",
+}
 
 
 def count_steps(recipients: DataFrame) -> DataFrame:

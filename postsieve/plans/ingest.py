@@ -151,7 +151,7 @@ def _duplicates(store: Store, arrivals: DataFrame, kinds: Sequence[str]) -> Data
 
 
 def _log_rows(outcomes: DataFrame) -> DataFrame:
-    """Rejected input is kept as it came, and nothing that it claims is believed. Of a duplicate, the payload is kept."""
+    """Rejected input is kept as it came, and nothing it claims is believed. Of a duplicate, the payload is kept."""
     return outcomes.selectExpr(
         "source",
         "arrival_seq",

@@ -62,7 +62,7 @@ def export(rows: DataFrame, output: str, file_format: str) -> DataFrame:
 def export_many(rows: DataFrame, outputs: dict[str, str]) -> dict[str, DataFrame]:
     """``export`` to one output per format, computing and sorting the rows only once."""
     kept = checkpoint(rows)
-    written = run_together(rows.sparkSession, lambda file_format: export(kept, outputs[file_format], file_format), outputs)
+    written = run_together(rows.sparkSession, lambda name: export(kept, outputs[name], name), outputs)
     return dict(zip(outputs, written))
 
 
@@ -80,7 +80,8 @@ def export_flat_triage(
 ) -> DataFrame:
     """Export the triage report as one row per address, section by section. The limit applies to each section."""
     rows = triage.triage_sections(triage_of(store), limit, bucket).orderBy(*triage.report_order())
-    return export(rows.select(triage.section_field("title").alias("section"), *FLAT_REPORT_COLUMNS), output, file_format)
+    titled = rows.select(triage.section_field("title").alias("section"), *FLAT_REPORT_COLUMNS)
+    return export(titled, output, file_format)
 
 
 def triage_report(
@@ -121,7 +122,11 @@ def triage_report(
 
 
 def export_triage_report(
-    store: Store, output: str, bucket: str | None = None, limit: int = DEFAULT_SECTION_LIMIT, now: datetime | None = None
+    store: Store,
+    output: str,
+    bucket: str | None = None,
+    limit: int = DEFAULT_SECTION_LIMIT,
+    now: datetime | None = None,
 ) -> DataFrame:
     """Export ``triage_report`` as one JSON document."""
     with scratch_scope(store.spark):
@@ -129,7 +134,7 @@ def export_triage_report(
 
 
 def scrub_send_lists(store: Store, send_list: DataFrame, output: str) -> DataFrame:
-    """Judge every address on the lists, and return the written verdicts.
+    """Give every address on the lists a verdict, and return the verdicts as written.
 
     Those to mail go under ``<output>/action=mail`` and the others under ``<output>/action=hold``, sorted by list.
     """

@@ -65,7 +65,8 @@ def read_manifest(spark: SparkSession, snapshot: str) -> dict:
 def manifest_rows(spark: SparkSession, snapshot: str) -> DataFrame:
     """A snapshot's manifest as one row per table."""
     schema = "schema_version int, exported_at timestamp, tables map<string, bigint>"
-    manifest = spark.read.options(multiLine=True, mode="FAILFAST", timeZone="UTC").json(f"{snapshot}/{MANIFEST}", schema)
+    reader = spark.read.options(multiLine=True, mode="FAILFAST", timeZone="UTC")
+    manifest = reader.json(f"{snapshot}/{MANIFEST}", schema)
     return manifest.selectExpr("explode(tables) AS (table_name, row_count)", "schema_version", "exported_at")
 
 

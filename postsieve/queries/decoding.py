@@ -1,7 +1,6 @@
 """What landed mail and webhook requests hold, step by step."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from postsieve.operators import envelopes, mail, routing, signatures
 from postsieve.operators.suppression import mark_suppressed
@@ -14,7 +13,7 @@ def mailbox_incremental_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mail that the next mailbox run will read, with its size: everything above its label's cursor."""
     data = Dataset(spark, data_dir)
     unread = new_mail(data.store, data.read(MAILBOX_MESSAGES))
-    return unread.select("arrival_seq", "label", "uid", F.length("raw").cast("bigint").alias("raw_bytes"), "received_at")
+    return unread.selectExpr("arrival_seq", "label", "uid", "bigint(length(raw)) AS raw_bytes", "received_at")
 
 
 def mail_headers(spark: SparkSession, data_dir: str) -> DataFrame:

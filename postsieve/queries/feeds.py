@@ -70,4 +70,5 @@ def mailbox_sync_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The webhook's counters: envelopes, signature failures, events, recipients and suppression attempts."""
     data = Dataset(spark, data_dir)
-    return write_feed_metrics(data.store, data.requests(), data.trust(), OfflineClient, NO_WAITING, data.output("metrics"))
+    output = data.output("metrics")
+    return write_feed_metrics(data.store, data.requests(), data.trust(), OfflineClient, NO_WAITING, output)

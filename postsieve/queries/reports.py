@@ -17,7 +17,9 @@ def recipient_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.facts_of(Dataset(spark, data_dir).store).selectExpr(*leading.split(", "), f"* EXCEPT ({leading})")
 
 
-def address_triage(spark: SparkSession, data_dir: str, bucket: str | None = None, limit: int | None = None) -> DataFrame:
+def address_triage(
+    spark: SparkSession, data_dir: str, bucket: str | None = None, limit: int | None = None
+) -> DataFrame:
     """For every bounced address, whether to remove, watch or ignore it, and why."""
     return reports.triage_of(Dataset(spark, data_dir).store, bucket, limit)
 
@@ -36,7 +38,9 @@ def triage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return triage.triage_summary(address_triage(spark, data_dir), [None, *triage.BUCKETS])
 
 
-def triage_sections(spark: SparkSession, data_dir: str, bucket: str | None = "remove-now", limit: int = 50) -> DataFrame:
+def triage_sections(
+    spark: SparkSession, data_dir: str, bucket: str | None = "remove-now", limit: int = 50
+) -> DataFrame:
     """The most recently bounced addresses of each report section that belongs to a bucket."""
     listed = triage.triage_sections(address_triage(spark, data_dir), limit, bucket)
     return listed.selectExpr("section_key", "position", *triage.TRIAGE_COLUMNS)

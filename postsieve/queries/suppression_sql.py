@@ -129,7 +129,8 @@ delays AS (
     FROM starts LEFT JOIN suppression_ledger USING (email_address)
 )
 SELECT week_start, count(*) AS addresses, count(delay_us) AS submitted,
-       count(*) FILTER (delay_us <= 24 * 3600e6) AS within_day, count(*) FILTER (delay_us <= 168 * 3600e6) AS within_week,
+       count(*) FILTER (delay_us <= 24 * 3600e6) AS within_day,
+       count(*) FILTER (delay_us <= 168 * 3600e6) AS within_week,
        median(delay_us) / 3600e6 AS median_hours
 FROM delays GROUP BY week_start
 """

@@ -81,7 +81,10 @@ def submit_address(
             sleep(wait)
         try:
             client.suppress(address, SUPPRESSION_REASON)
-        except ServiceError as refusal:
+        except Exception as refusal:
+            # Known by its shape, since a task brings its own copy of this module and a client may import another.
+            if not hasattr(refusal, "throttled"):
+                raise
             failed = Submission("error", refusal.code, calls)
             if not refusal.throttled:
                 break

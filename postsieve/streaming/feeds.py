@@ -19,7 +19,7 @@ from postsieve.plans.sync import candidates_among, submit_and_record
 from postsieve.service.calls import CallPolicy, ClientFactory
 from postsieve.sources.store import Store
 from postsieve.sources.tables import LEDGER, RECIPIENTS, SUPPRESSION_TRIGGERS
-from postsieve.streaming.runner import MicroBatch, StreamJob, starting_version
+from postsieve.streaming.runner import MicroBatch, StreamJob, pin_starting_version, starting_version
 
 MAILBOX_STREAM = "mailbox"
 WEBHOOK_STREAM = "notifications"
@@ -32,7 +32,7 @@ def stream_mailbox(store: Store, mail: DataFrame) -> StreamJob:
     The cursors advance with every batch, but those from before the first batch decide what is new. Otherwise mail
     that lands out of UID order would be lost.
     """
-    unseen = new_mail(starting_version(store, MAILBOX_STREAM), mail)
+    unseen = new_mail(pin_starting_version(store, MAILBOX_STREAM), mail)
     return StreamJob(store, MAILBOX_STREAM, events.mail_arrivals(unseen), _ingest_batch)
 
 
@@ -43,7 +43,7 @@ def stream_notifications(store: Store, requests: DataFrame, trust: Trust | None)
 
 def stream_feeds(store: Store, mail: DataFrame, requests: DataFrame, trust: Trust | None) -> StreamJob:
     """Ingest both feeds as one stream, so that the store has one writer and a bounce reported by both is kept once."""
-    unseen = new_mail(starting_version(store, JOINT_STREAM), mail)
+    unseen = new_mail(pin_starting_version(store, JOINT_STREAM), mail)
     return StreamJob(store, JOINT_STREAM, events.union_feeds(unseen, requests, trust), _ingest_batch)
 
 
@@ -64,7 +64,7 @@ def stream_inline_suppression(
     A batch first commits its events together with the addresses that they trigger, and only then makes its calls, one
     submission per address. After a crash between the two, the stored triggers say what is left to do.
     """
-    starting_version(store, WEBHOOK_STREAM)
+    pin_starting_version(store, WEBHOOK_STREAM)
 
     def apply(batch: MicroBatch) -> None:
         if not batch.has_passed("ingested"):

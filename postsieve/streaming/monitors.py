@@ -13,7 +13,7 @@ from postsieve.operators.triage import address_triage
 from postsieve.scratch import materialize
 from postsieve.sources.store import Store
 from postsieve.sources.tables import ALERT_COUNTS, HOURLY_REQUESTS, LEDGER, LIVE_TRIAGE, REMOVAL_ALERTS, Table
-from postsieve.streaming.runner import MicroBatch, StreamJob, starting_version
+from postsieve.streaming.runner import MicroBatch, StreamJob, pin_starting_version
 
 
 def stream_address_triage(store: Store, recipients: DataFrame, events: DataFrame) -> StreamJob:
@@ -40,7 +40,7 @@ def stream_ledger(store: Store, attempts: DataFrame) -> StreamJob:
     A late attempt can turn out to be an address's first success. So only a ``submitted_at`` from before the stream
     started is final, and each batch is merged with that version of the ledger.
     """
-    before = starting_version(store, "attempts")
+    before = pin_starting_version(store, "attempts")
 
     def upsert(batch: MicroBatch) -> None:
         changed = materialize(batch.rows)

@@ -12,7 +12,7 @@ from tests.support.builders import write_tables
 def spark():
     # A zone far from UTC, with daylight saving time, shows up any result that depends on the session's zone.
     settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "America/St_Johns"}
-    session = get_spark("local[*]", settings | {"spark.driver.memory": "2g"})
+    session = get_spark("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

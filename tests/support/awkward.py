@@ -117,7 +117,9 @@ def odd_mail() -> list[bytes | None]:
         + base64.encodebytes(body("wide").decode().encode("utf-16")),
         b"Content-Transfer-Encoding: quoted-printable\r\nContent-Type: text/plain; charset=latin-1\r\n\r\ncaf=E9=\r\n!",
         multipart(b"\r\n" + body("doubled"), b"Content-Type: TEXT/HTML\r\n\r\n<p>" + body("doubled") + b"</p>"),
-        multipart(b"\r\nSee file", b"Content-Type: application/json\r\nContent-Disposition: ATTACHMENT\r\n\r\n" + body("file")),
+        multipart(
+            b"\r\nSee file", b"Content-Type: application/json\r\nContent-Disposition: ATTACHMENT\r\n\r\n" + body("file")
+        ),
         multipart(b"Content-Type: text/plain; charset=x-unheard-of\r\n\r\n", status, b"\r\n" + body("report")),
         multipart(
             b"Content-Type: message/rfc822\r\nContent-Disposition: attachment\r\n\r\n"
@@ -136,7 +138,7 @@ def odd_envelopes() -> list[dict]:
         *(bounce(f"url{number}", SigningCertURL=url) for number, url in enumerate(ODD_URLS)),
         *(bounce(f"one{number}", SignatureVersion=one) for number, one in enumerate(("1", 1, 1.0, True, "01"))),
         *(bounce(f"two{number}", digest="sha256", SignatureVersion=two) for number, two in enumerate(("2", None, 1.0))),
-        *(bounce(f"subject{number}", Subject=text) for number, text in enumerate((None, "", NASTY_TEXT, {"z": 1, "a": 2}))),
+        *(bounce(f"subject{n}", Subject=text) for n, text in enumerate((None, "", NASTY_TEXT, {"z": 1, "a": 2}))),
         *(bounce("id", MessageId=odd) for odd in (None, "", 0, 31, " spaced\u3000id ")),
         *(bounce("message", Message=odd) for odd in (None, 3, {"bounce": {"a": 1}})),
         *(bounce("type", Type=odd) for odd in (None, "", 4, "notification")),
@@ -205,14 +207,17 @@ def _stored_bounces() -> Bounces:
     bounces.recipients[-2]["diagnostic_code"] = "loses the tie"
     for number, text in enumerate(("2025-03-01T12:00:00Z", "2025-03-01T12:00:00.500Z", "")):
         bounces.add("text-order@x.test", "Permanent", bounce_timestamp=text, subject=f"number {number}")
-    for text in ("", "soon", "2025-02-30T00:00:00Z", "2025-03-31T22:00:00-05:00", "2025-03-05T00:00:00Z\n", "2025-03-05"):
+    odd_times = ("2025-02-30T00:00:00Z", "2025-03-31T22:00:00-05:00", "2025-03-05T00:00:00Z\n", "2025-03-05")
+    for text in ("", "soon", *odd_times):
         bounces.add(f"time{len(bounces.events)}@x.test", "Permanent", bounce_timestamp=text, diagnostic="")
     bounces.add("gap@x.test", "Permanent", at(days=8, hours=2, minutes=30, microseconds=999_999), bounce_timestamp=None)
 
-    for address in ("done@x.test", "failed@x.test", "no at sign", "a@b@c.test", "ends@", ALWAYS_THROTTLED, TWICE_THROTTLED):
-        bounces.add(address, "Permanent", at(days=1), diagnostic="550 mx1.x.test said: e.g. no, 2nd time", status="5.1.1")
+    malformed, said = ("no at sign", "a@b@c.test", "ends@"), "550 mx1.x.test said: e.g. no, 2nd time"
+    for address in ("done@x.test", "failed@x.test", *malformed, ALWAYS_THROTTLED, TWICE_THROTTLED):
+        bounces.add(address, "Permanent", at(days=1), diagnostic=said, status="5.1.1")
     bounces.add("done@x.test", stored=at(days=3), label="b").add("done@x.test", stored=at(days=3), label="a")
-    bounces.add(["ÉCOLE@X.test", "\uffee@x.test", "😀@x.test"], "Permanent", at(days=2), diagnostic="550 a.b said:  x.y no, 3 time")
+    beyond_ascii = ["ÉCOLE@X.test", "￮@x.test", "😀@x.test"]
+    bounces.add(beyond_ascii, "Permanent", at(days=2), diagnostic="550 a.b said:  x.y no, 3 time")
 
     # A spike, one-edit misspellings of the spiking domain, and a chain of shared servers.
     bounces.add([f"user{number}@maíl.test" for number in range(40)], "Permanent", at(days=14))
@@ -246,12 +251,14 @@ def _legacy_events() -> list[dict]:
 def write_awkward_tables(folder: Path) -> str:
     mails, requests = _feeds()
     log_lines = (None, "", " 12 ", "+30", "\u00a0007\r", "1e9", "99.0", "٩٩", "1_000", "-5", str(2**63), "12")
-    typed = (None, "", " \t", "DONE@x.test", " done@x.test\u00a0", "failed@x.test", "Watch@x.test", "no  at sign", "new@y.test")
+    typed = [None, "", " \t", "DONE@x.test", " done@x.test ", "failed@x.test", "Watch@x.test"]
+    typed += ["no  at sign", "new@y.test"]
+    padded_key = KEY | {"cert_url": CERT_URL.replace("test-1.", ""), "modulus": b"\0" + KEY["modulus"]}
     return _stored_bounces().write(
         folder,
         mailbox_messages=mails,
         notification_requests=requests,
-        signing_keys=[KEY, {"cert_url": CERT_URL.replace("test-1.", ""), "modulus": b"\0" + KEY["modulus"], "exponent": 65537}],
+        signing_keys=[KEY, padded_key],
         scan_state=[
             {"label": label, "last_uid": last_uid, "updated_at": at(days=1)}
             for label, last_uid in (("inbox", 10), ("INBOX", 0), ("idle", 5))

@@ -34,7 +34,12 @@ INPUT_TABLES = (
     tables.SEND_LIST,
     LEGACY_EVENTS,
 )
-_ARROW_TYPES = {"bigint": pa.int64(), "string": pa.string(), "binary": pa.binary(), "timestamp": pa.timestamp("us", "UTC")}
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "string": pa.string(),
+    "binary": pa.binary(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
 
 
 def at(**elapsed) -> datetime:
@@ -83,7 +88,11 @@ def wrapped(content, times: int = 1):
 def signed_text(envelope: dict) -> str | None:
     """What a sender signs: the fields of the envelope's type, in alphabetical order."""
     confirmation = {"SubscribeURL", "Token"}
-    own_fields = {"Notification": {"Subject"}, "SubscriptionConfirmation": confirmation, "UnsubscribeConfirmation": confirmation}
+    own_fields = {
+        "Notification": {"Subject"},
+        "SubscriptionConfirmation": confirmation,
+        "UnsubscribeConfirmation": confirmation,
+    }
     if not isinstance(envelope.get("Type"), str) or envelope["Type"] not in own_fields:
         return None
     covered = own_fields[envelope["Type"]] | {"Message", "MessageId", "Timestamp", "TopicArn", "Type"}
@@ -175,7 +184,9 @@ class Bounces:
     def __init__(self):
         self.events, self.recipients, self._ids = [], [], count(1)
 
-    def add(self, addresses, kind="Transient", stored=START, subtype="General", diagnostic=None, status=None, **columns):
+    def add(
+        self, addresses, kind="Transient", stored=START, subtype="General", diagnostic=None, status=None, **columns
+    ):
         """One event, with ``columns``, for an address or a list of them."""
         row = event(len(self.events) + 1, created_at=stored, bounce_timestamp=f"{stored:%Y-%m-%dT%H:%M:%SZ}") | columns
         self.events.append(row)

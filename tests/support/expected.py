@@ -102,7 +102,8 @@ def duplicate_clusters(feeds: Feeds):
 
 def recipients_lost_to_dedupe(feeds: Feeds):
     sent_mails = {event["id"]: event["ses_message_id"] for event in feeds.table("bounce_events")}
-    stored = {(sent_mails.get(row["event_id"]), row["email_address"].lower()) for row in feeds.table("bounce_recipients")}
+    bounced = feeds.table("bounce_recipients")
+    stored = {(sent_mails.get(row["event_id"]), row["email_address"].lower()) for row in bounced}
     for pair, rows in grouped(recipients(feeds.judged(feeds.events)), "ses_message_id", "email_address").items():
         if pair[0] and pair not in stored and all(row["outcome"] != "accepted" for row in rows):
             yield {
@@ -201,9 +202,8 @@ def stream_mailbox_sync(feeds: Feeds):
 
 def stream_notification_ingest(feeds: Feeds):
     added = feeds.accepted(feeds.request_events)
-    rows = recipients(added) + [
-        event | {"email_address": "", "bounce_type": None, "bounce_subtype": None} for event in added if not event["entries"]
-    ]
+    nobody = {"email_address": "", "bounce_type": None, "bounce_subtype": None}
+    rows = recipients(added) + [event | nobody for event in added if not event["entries"]]
     columns = "event_id sns_message_id ses_message_id bounce_timestamp"
     return pick(rows, f"{columns} email_address bounce_type bounce_subtype diagnostic_code")
 

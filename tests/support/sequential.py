@@ -77,7 +77,8 @@ def body_text(raw: bytes) -> str | None:
     in_reports = {id(block) for report in reports for block in report.walk()}
     leaves = [part for part in message.walk() if not part.is_multipart() and id(part) not in in_reports]
     readable = ("text/plain", "text/html", "application/json")
-    shown = (p for p in leaves if p is message or (p.get_content_type() in readable and p.get_content_disposition() != "attachment"))
+    inline = (part for part in leaves if part.get_content_disposition() != "attachment")
+    shown = [part for part in inline if part.get_content_type() in readable] if message.is_multipart() else leaves
     try:
         return "\n".join(
             str(content, part.get_content_charset("utf-8"), "replace")
@@ -130,7 +131,8 @@ def is_signed(text: str, signature: str, digest: str, key: dict) -> bool:
 def read_request(body: str | None, keys: dict) -> dict:
     envelope = strict_json(body or "")
     if not isinstance(envelope, dict):
-        return {"body_status": "empty" if not body else "not_json" if envelope is BROKEN else "not_object", "route": "bad_body"}
+        status = "empty" if not body else "not_json" if envelope is BROKEN else "not_object"
+        return {"body_status": status, "route": "bad_body"}
     strings = {name: value for name, value in envelope.items() if isinstance(value, str)}
     kind, url, signature, message = map(strings.get, ("Type", "SigningCertURL", "Signature", "Message"))
     text, digest = signed_text(envelope), "SHA-1" if as_text(envelope.get("SignatureVersion", 1)) == "1" else "SHA-256"
@@ -178,7 +180,8 @@ def identifiers(event: dict) -> list[tuple[str, str]]:
 def recipients(events) -> list[dict]:
     return [
         event
-        | {"email_address": address, "recipient_json": as_text(entry), "diagnostic_code": as_text(entry.get("diagnosticCode"))}
+        | {"email_address": address, "recipient_json": as_text(entry)}
+        | {"diagnostic_code": as_text(entry.get("diagnosticCode"))}
         | {name: as_text(entry.get(name)) for name in ("action", "status")}
         for event in events
         for address, entry in event["entries"].items()

@@ -46,11 +46,12 @@ def passes(monkeypatch):
 @pytest.mark.parametrize(("seed", "values", "task_claims"), [(1, 40, 10_000), (2, 400, 10_000), (3, 250, 150)])
 def test_random_collisions(spark, many_partitions, seed, values, task_claims):
     draw = random.Random(seed)
-    events = [
-        (seq, source, [(kind, str(draw.randrange(values))) for kind in "abc" if draw.random() < 0.7], draw.random() < 0.9)
-        for seq in range(-100, 200)
-        for source in ("imap", "sns")
-    ]
+
+    def identifiers():
+        return [(kind, str(draw.randrange(values))) for kind in "abc" if draw.random() < 0.7]
+
+    turns = [(seq, source) for seq in range(-100, 200) for source in ("imap", "sns")]
+    events = [(*turn, identifiers(), draw.random() < 0.9) for turn in turns]
     check(spark, events, stored={("a", "1"), ("b", "2"), ("c", "unclaimed")}, task_claims=task_claims)
 
 

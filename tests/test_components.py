@@ -23,7 +23,8 @@ def groups_by_merging(edges):
 def test_components_equal_those_found_by_merging(spark, shape, task_edges):
     edges = [(str(a), str(b)) for a, b in GRAPHS[shape]] + [("alone", "alone"), ("", "ü"), ("ü", "")]
     found = {}
-    for node, component in connected_components(spark.createDataFrame(edges, "a string, b string"), task_edges).collect():
+    graph = spark.createDataFrame(edges, "a string, b string")
+    for node, component in connected_components(graph, task_edges).collect():
         found.setdefault(component, []).append(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, groups_by_merging(edges)))
     assert all(component in nodes for component, nodes in found.items())

@@ -22,15 +22,21 @@ from tests.support.compare import assert_same_rows, column
 from tests.support.sequential import pick, read_mail, read_request
 
 MAIL_PIECES = [
-    *(b"\r\n", b"\r\n", b"\n", b"\r", b"\r\n\r\n", b" ", b"\t", b":", b"\xc3\xa9", b"\xff", b"\x85", b"\x0c", b"x", b"="),
+    *(b"\r\n", b"\r\n", b"\n", b"\r", b"\r\n\r\n", b" ", b"\t", b":"),
+    *(b"\xc3\xa9", b"\xff", b"\x85", b"\x0c", b"x", b"="),
     *(b"Subject:", b"\nsubject: ", b"\nFrom: ", b"From ", b"\r\nMessage-ID: <a>", b"\nDate:", b'{"bounce": {"a": 1}}'),
     *(b"\nContent-Type: text/html", b"\nContent-Type: message/rfc822", b"; charset=utf-8", b"; charset=latin-1"),
     *(b"\nContent-Transfer-Encoding: 8bit", b"\nContent-Transfer-Encoding: quoted-printable", b"}"),
 ]
-JSON_PIECES = ["{", "}", "[", "]", ",", ":", '"', '"Type"', '"x"', '{"Type":"a"}', "1", "-", "null", " ", "\n", "\\", "'"]
+JSON_PIECES = [*'{}[],:"', '"Type"', '"x"', '{"Type":"a"}', "1", "-", "null", " ", "\n", "\\", "'"]
 
 few_large_examples = settings(
-    max_examples=4, deadline=None, database=None, derandomize=True, phases=[Phase.generate], suppress_health_check=HealthCheck
+    max_examples=4,
+    deadline=None,
+    database=None,
+    derandomize=True,
+    phases=[Phase.generate],
+    suppress_health_check=HealthCheck,
 )
 
 
@@ -59,14 +65,15 @@ def test_json_is_exactly_as_strict_as_the_standard_parser(spark, draw):
 def test_white_space_is_that_of_python(spark):
     spaces = [chr(code) for code in range(sys.maxunicode) if chr(code).isspace()]
     texts = [f"{mark}a{mark}{mark}b {mark}" for mark in (*spaces, "\u200b", "\ufeff", "\u180e", "\0")]
-    rows = spark.createDataFrame([(text,) for text in texts], "text string").select("text", clean("text"), strip("text"))
+    rows = spark.createDataFrame(zip(texts), "text string").select("text", clean("text"), strip("text"))
     assert {tuple(row) for row in rows.collect()} == {(text, " ".join(text.split()), text.strip()) for text in texts}
 
 
 def test_huge_mail_is_read_whole(spark):
     addresses = [f"user{number % 20_000}@x.test" for number in range(30_000)]
     headers = "Received: from somewhere\r\n" * 20_000 + "Date: first" + "\r\n more" * 20_000 + "\r\n"
-    arrival = mail_arrivals(frame(spark, MAILBOX_MESSAGES, [mail(1, notice("<a>", payload("s", *addresses), headers))])).first()
+    huge = mail(1, notice("<a>", payload("s", *addresses), headers))
+    arrival = mail_arrivals(frame(spark, MAILBOX_MESSAGES, [huge])).first()
     assert (arrival.recipient_count, arrival.email_date) == (20_000, "first" + " more" * 20_000)
 
 
@@ -87,7 +94,8 @@ def test_signatures_made_by_openssl(spark, tmp_path, version, digest):
     openssl("genrsa", "-out", key, "2048")
     modulus = bytes.fromhex(openssl("rsa", "-in", key, "-noout", "-modulus").decode().partition("=")[2])
     body = envelope("n", payload("s", "ü@x.test"), SignatureVersion=version, Subject="Grüße")
-    body["Signature"] = base64.b64encode(openssl("dgst", digest, "-sign", key, text=signed_text(body).encode())).decode()
+    signature = openssl("dgst", digest, "-sign", key, text=signed_text(body).encode())
+    body["Signature"] = base64.b64encode(signature).decode()
 
     reformatted = json.dumps(body, indent=3, sort_keys=True, ensure_ascii=False)
     bodies = [body, reformatted, body | {"Subject": "Grüsse"}, body | {"SignatureVersion": str(3 - int(version))}]

@@ -43,7 +43,8 @@ def test_daily_and_trailing_addresses(spark, folder):
 
 def test_any_range_of_days_can_be_estimated(spark, folder):
     daily, span = sketches.daily_address_sketches(RECIPIENTS.load(spark, folder)), (date(2025, 1, 9), date(2025, 3, 4))
-    assert sketches.addresses_between(daily, *span).first().addresses == about_as_many_as(addresses_by_day(folder), *span)
+    estimate = sketches.addresses_between(daily, *span).first().addresses
+    assert estimate == about_as_many_as(addresses_by_day(folder), *span)
 
 
 def assert_heavy_within_bounds(rows, addresses):
@@ -74,7 +75,8 @@ def test_report_lag_quantiles(spark, folder):
         lags = sorted(event["lag"] for event in groups[source, label] if event["lag"] is not None)
         assert (events, timed) == (len(groups[source, label]), len(lags))
         for share, estimate in zip((0.5, 0.9, 0.99), quantiles, strict=True):
-            assert estimate in (lags[max(floor((share - 0.001) * timed) - 1, 0) : ceil((share + 0.001) * timed)] or [None])
+            near = lags[max(floor((share - 0.001) * timed) - 1, 0) : ceil((share + 0.001) * timed)]
+            assert estimate in (near or [None])
 
 
 def test_the_send_list_screen_misses_no_suppressed_address(spark, folder):

@@ -27,7 +27,8 @@ def by_wording(spark, tmp_path_factory):
     bounces.add("a@x.test", None, at(days=30), subtype="SolarStorm", diagnostic="the sky is falling")
     for subtype in ("MailboxFull", "NoEmail", "ContentRejected") * 2:
         bounces.add("a@x.test", subtype=subtype, diagnostic="refused")
-    bounces.add("a@x.test", diagnostic=None).add("a@x.test", diagnostic="").add("a@x.test", diagnostic="550", status="x")
+    for wordless in (None, "", "550"):
+        bounces.add("a@x.test", diagnostic=wordless, status="x")
     rows = insights.diagnostic_clusters(spark, bounces.write(tmp_path_factory.mktemp("wordings"))).collect()
     return {row.wording: row for row in rows}
 
@@ -42,7 +43,7 @@ def test_wordings_in_different_languages_meet_under_one_cause(by_wording):
 def test_a_rare_variant_follows_its_model_and_is_not_new(by_wording):
     variant = by_wording["the mailbox is full via"]
     assert (variant.cause, variant.variant_of) == ("mailbox full", "the mailbox is full")
-    assert {(row.wording, row.cause) for row in by_wording.values() if row.is_new} == {("the sky is falling", "solarstorm")}
+    assert {row.wording: row.cause for row in by_wording.values() if row.is_new} == {"the sky is falling": "solarstorm"}
 
 
 def test_wordings_that_point_nowhere_are_unspecific(by_wording):

@@ -28,7 +28,8 @@ def sizes(store):
 
 
 def assert_cursors_are(store, sql, folder):
-    assert_same_rows(store.newest().read(SCAN_STATE), run_sql(f"SELECT label, last_uid, updated_at FROM ({sql})", folder))
+    wanted = run_sql(f"SELECT label, last_uid, updated_at FROM ({sql})", folder)
+    assert_same_rows(store.newest().read(SCAN_STATE), wanted)
 
 
 @pytest.fixture(scope="module")
@@ -51,7 +52,8 @@ def test_events_and_recipients_are_stored_whole(data, ingested):
     given = Feeds(data.folder)
     added = [event | {"id": event["event_id"]} for event in given.accepted(given.events)]
     assert_same_rows(ingested.read_added(EVENTS), pick(added, " ".join(EVENTS.columns)))
-    assert_same_rows(ingested.read_added(RECIPIENTS).drop("id"), pick(recipients(added), " ".join(RECIPIENTS.columns[1:])))
+    stored = ingested.read_added(RECIPIENTS).drop("id")
+    assert_same_rows(stored, pick(recipients(added), " ".join(stored.columns)))
 
 
 def test_added_rows_keep_every_key_and_link(ingested):
@@ -104,7 +106,8 @@ def test_an_event_without_identifiers_is_not_stored_twice_even_if_the_log_is_los
 
 def test_signature_checks_are_skipped_only_on_request(spark, store):
     # A forged request, made up for the test.
-    requests = frame(spark, NOTIFICATION_REQUESTS, [request(1, envelope("n", payload("s", "a@x.test"), Signature="AAAA"))])
+    forged = envelope("n", payload("s", "a@x.test"), Signature="AAAA")
+    requests = frame(spark, NOTIFICATION_REQUESTS, [request(1, forged)])
     with pytest.raises(ValueError, match="trusted keys"):
         ingest.ingest_notifications(store, requests, None)
     assert column(ingest.ingest_notifications(store, requests, None, verify=False).replies, "http_status") == [200]

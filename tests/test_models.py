@@ -35,7 +35,8 @@ def test_the_type_classifier_on_held_out_rows(spark, folder, tmp_path):
     recipients = RECIPIENTS.load(spark, folder)
     run = training.train_type_classifier(recipients, MODEL_CUTOFF, str(tmp_path))
     held_out = f"""
-        SELECT id AS recipient_id, nullif(regexp_extract(lower(bounce_type), '^(permanent|transient)$'), '') AS known_type
+        SELECT id AS recipient_id,
+               nullif(regexp_extract(lower(bounce_type), '^(permanent|transient)$'), '') AS known_type
         FROM bounce_recipients WHERE diagnostic_code <> '' AND (known_type IS NULL OR created_at >= {CUTOFF})"""
     assert_same_rows(run.scores.select("recipient_id", "known_type"), run_sql(held_out, folder))
 
@@ -52,7 +53,8 @@ def test_a_classifier_that_has_not_seen_both_types(spark, tmp_path, only_type, c
     bounces = Bounces().add("a@x.test", only_type, diagnostic="550 no").add("b@x.test", None, diagnostic=" ")
     bounces.add("c@x.test", "Permanent", MODEL_CUTOFF, diagnostic="550 no").add("d@x.test", None, diagnostic="")
     rows = insights.bounce_type_classifier(spark, bounces.write(tmp_path)).collect()
-    assert {row.recipient_id: row.p_permanent for row in rows} == dict.fromkeys([2, 3] if only_type else [1, 2, 3], chance)
+    held_out = [2, 3] if only_type else [1, 2, 3]
+    assert {row.recipient_id: row.p_permanent for row in rows} == dict.fromkeys(held_out, chance)
 
 
 def test_risk_beats_the_transient_count_and_owes_nothing_to_later_rows(spark, folder, tmp_path):
@@ -63,7 +65,8 @@ def test_risk_beats_the_transient_count_and_owes_nothing_to_later_rows(spark, fo
                count(*) FILTER (lower(bounce_type) = 'transient' AND created_at < {CUTOFF}) AS transient_count,
                count(*) FILTER (lower(bounce_type) = 'permanent') > 0 AS went_permanent
         FROM bounce_recipients WHERE created_at < {CUTOFF} + INTERVAL 720 HOURS GROUP BY 1
-        HAVING transient_count > 0 AND count(*) FILTER (lower(bounce_type) = 'permanent' AND created_at < {CUTOFF}) = 0"""
+        HAVING transient_count > 0
+           AND count(*) FILTER (lower(bounce_type) = 'permanent' AND created_at < {CUTOFF}) = 0"""
     assert_same_rows(run.scores.drop("risk"), run_sql(standing, folder))
 
     rows = run.scores.collect()

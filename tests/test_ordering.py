@@ -24,9 +24,8 @@ def skewed(spark):
 def test_running_totals_equal_a_window(skewed, within):
     order = [F.desc("amount"), "id"]
     window = Window.partitionBy(within or F.lit(0)).orderBy(*order)
-    assert_same_rows(
-        running_totals(skewed, order, {"total": "amount"}, within), skewed.withColumn("total", F.sum("amount").over(window))
-    )
+    wanted = skewed.withColumn("total", F.sum("amount").over(window))
+    assert_same_rows(running_totals(skewed, order, {"total": "amount"}, within), wanted)
 
 
 @pytest.mark.parametrize("within", ["key", None])
@@ -49,8 +48,9 @@ def test_a_negative_limit_is_refused(skewed):
 
 
 def test_medians_from_frequencies(spark):
-    groups = {"one": [7], "even": [1, 2, 4, 9], "odd": [1, 5, 9], "tied": [1, 3, 3, 3, 8, 8], "large": range(0, 2_000, 3)}
-    values = spark.createDataFrame([(name, value) for name, own in groups.items() for value in own], "name string, value long")
+    groups = {"one": [7], "even": [1, 2, 4, 9], "odd": [1, 5, 9], "tied": [1, 3, 3, 3, 8, 8], "big": range(0, 2_000, 3)}
+    rows = [(name, value) for name, own in groups.items() for value in own]
+    values = spark.createDataFrame(rows, "name string, value long")
     medians = exact_medians(values.groupBy("name", "value").count(), "value", "count", within="name")
     assert dict(medians.collect()) == {name: statistics.median(own) for name, own in groups.items()}
 

@@ -142,5 +142,6 @@ def test_the_transient_list_starts_with_the_most_frequent(spark, sample_dir):
 def test_scrubbed_lists_are_written_apart_from_what_is_held_back(spark, awkward_dir, tmp_path):
     output = str(tmp_path / "out")
     reports.scrub_send_lists(Store.existing(spark, awkward_dir), SEND_LIST.load(spark, awkward_dir), output)
-    verdicts = {action: {row.verdict for row in spark.read.parquet(f"{output}/action={action}").collect()} for action in ("mail", "hold")}
+    written = {action: spark.read.parquet(f"{output}/action={action}").collect() for action in ("mail", "hold")}
+    verdicts = {action: {row.verdict for row in rows} for action, rows in written.items()}
     assert verdicts == {"mail": {"send", "watch"}, "hold": {"blank", "suppressed", "remove"}}

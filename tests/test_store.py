@@ -14,7 +14,8 @@ from tests.support.compare import column
 
 
 def cursors(spark, **last_uids):
-    return frame(spark, SCAN_STATE, [{"label": label, "last_uid": uid, "updated_at": START} for label, uid in last_uids.items()])
+    rows = [{"label": label, "last_uid": uid, "updated_at": START} for label, uid in last_uids.items()]
+    return frame(spark, SCAN_STATE, rows)
 
 
 def cursors_of(store):
@@ -47,8 +48,8 @@ def test_a_second_writer_cannot_overwrite_the_first(spark, store):
 def test_many_small_commits_fold_into_few_folders(spark, store, monkeypatch):
     monkeypatch.setattr(store_module, "FOLD_SIZE", 3)
     for number in range(10):
-        changes = {EVENTS: frame(spark, EVENTS, [event(number)]), SCAN_STATE: cursors(spark, **{"abcd"[number % 4]: number})}
-        store.commit(add=changes)
+        cursor = cursors(spark, **{"abcd"[number % 4]: number})
+        store.commit(add={EVENTS: frame(spark, EVENTS, [event(number)]), SCAN_STATE: cursor})
     assert store.newest().version == 10
     assert column(store.read(EVENTS), "id", "id") == list(range(10))
     assert cursors_of(store) == {"a": 8, "b": 9, "c": 6, "d": 7}

@@ -1,4 +1,4 @@
-"""Streams give the result of the batch jobs, whatever the batch borders, and survive a crash on either side of a commit."""
+"""Streams give the batch jobs' results, whatever the batch borders, and survive a crash before or after a commit."""
 
 import random
 from functools import partial
@@ -38,7 +38,7 @@ def data(spark, awkward_dir):
 
 @pytest.fixture
 def feed_through_crashes(spark, tmp_path, crash):
-    """Land three batches for a job. It crashes just after it has stored the first, and just before it stores the second."""
+    """Land three batches for a job, which crashes just after storing the first and just before storing the second."""
 
     def feed(table, batches, define):
         for rows, crashes_after in zip(batches, (True, False, None), strict=True):
@@ -69,7 +69,8 @@ def test_mail_that_lands_out_of_uid_order_is_not_lost(store, feed_through_crashe
     ]
     feed_through_crashes(MAILBOX_MESSAGES, batches, partial(feeds.stream_mailbox, store))
     store = store.newest()
-    assert column(store.read(INGEST_LOG), "outcome") == ["events", "duplicate_events", "events", "duplicate_headers", "unreadable"]
+    outcomes = column(store.read(INGEST_LOG), "outcome")
+    assert outcomes == ["events", "duplicate_events", "events", "duplicate_headers", "unreadable"]
     assert column(store.read(EVENTS), "id", "id") == [1, 3]
     assert column(store.read(SCAN_STATE), "last_uid", "label") == [50]
 
@@ -107,7 +108,8 @@ def test_inline_suppression_resumes_after_an_outage_without_repeating_a_success(
     landing, record = tmp_path / "landing", tmp_path / "calls.tsv"
 
     def drain(breaks_at=None):
-        requests, client = NOTIFICATION_REQUESTS.stream(spark, str(landing)), partial(RecordingClient, record, breaks_at)
+        requests = NOTIFICATION_REQUESTS.stream(spark, str(landing))
+        client = partial(RecordingClient, record, breaks_at)
         feeds.stream_inline_suppression(store, requests, trust(spark), client, NO_WAITING).drain()
 
     first = envelope("n1", payload("s1", "A@x.test", "b@x.test", "c@x.test", "malformed"))
@@ -122,7 +124,12 @@ def test_inline_suppression_resumes_after_an_outage_without_repeating_a_success(
     drain()
     assert called_addresses(record) == ["a@x.test", "b@x.test", "c@x.test", "malformed", "malformed"]
     ledger = {row.email_address: (row.status, row.bounce_count) for row in store.newest().read(LEDGER).collect()}
-    assert ledger == {"a@x.test": ("success", 2), "b@x.test": ("success", 1), "c@x.test": ("success", 1), "malformed": ("error", 2)}
+    assert ledger == {
+        "a@x.test": ("success", 2),
+        "b@x.test": ("success", 1),
+        "c@x.test": ("success", 1),
+        "malformed": ("error", 2),
+    }
 
 
 def test_a_running_stream_picks_up_what_lands_later(spark, store, tmp_path):

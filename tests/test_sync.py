@@ -1,5 +1,6 @@
 """Calls to the suppression service: retries, pace, and what the ledger holds when a run is cut short."""
 
+import runpy
 import sys
 from functools import partial
 from types import SimpleNamespace
@@ -11,6 +12,7 @@ from postsieve import Store
 from postsieve.operators.submit import SubmissionAborted
 from postsieve.plans import sync
 from postsieve.queries.dataset import Dataset
+from postsieve.service import calls
 from postsieve.service.calls import CallPolicy, ServiceError, submit_address
 from postsieve.service.clients import NO_WAITING, AwsClient
 from postsieve.sources.tables import LEDGER, SUBMISSION_ATTEMPTS
@@ -49,7 +51,13 @@ def test_throttled_calls_are_retried(refusal):
 
 
 def test_other_refusals_are_not_retried():
-    assert submit_address(answering(ServiceError("InternalFailure", 500)), "a@x.test", NO_WAITING) == ("error", "InternalFailure", 1)
+    client = answering(ServiceError("InternalFailure", 500))
+    assert submit_address(client, "a@x.test", NO_WAITING) == ("error", "InternalFailure", 1)
+
+
+def test_a_refusal_from_another_copy_of_the_library_is_understood():
+    other_copy = runpy.run_path(calls.__file__, run_name=calls.__name__)
+    assert submit_address(answering(other_copy["ServiceError"]("Throttling"), None), "a@x.test", NO_WAITING).calls == 2
 
 
 def test_waits_double_up_to_eight_seconds_with_jitter():
@@ -63,7 +71,8 @@ def test_the_aws_client_reports_refusals_as_service_errors(monkeypatch):
     class Refusal(Exception):
         response = {"Error": {"Code": "SlowDown"}, "ResponseMetadata": {"HTTPStatusCode": 429}}
 
-    api = Mock(exceptions=SimpleNamespace(ClientError=Refusal), put_suppressed_destination=Mock(side_effect=[Refusal, {}]))
+    api = Mock(exceptions=SimpleNamespace(ClientError=Refusal))
+    api.put_suppressed_destination.side_effect = [Refusal, {}]
     monkeypatch.setitem(sys.modules, "boto3", Mock(**{"Session.return_value.client.return_value": api}))
     assert submit_address(AwsClient(), "a@x.test", NO_WAITING) == ("success", None, 2)
     api.put_suppressed_destination.assert_called_with(EmailAddress="a@x.test", Reason="BOUNCE")
@@ -95,8 +104,9 @@ def test_a_dry_run_calls_nobody_and_changes_nothing(backlog, record):
 
 def test_an_outage_stops_the_run_and_the_next_run_submits_only_the_rest(backlog, record):
     policy = CallPolicy(first_wait=0, pause=0, workers=2)
+    failing = partial(RecordingClient, record, ADDRESSES[4])
     with pytest.raises(SubmissionAborted, match="staged outage"):
-        sync.sync_suppressions(backlog, partial(RecordingClient, record, ADDRESSES[4]), policy, batch_size=3, batches_per_save=1)
+        sync.sync_suppressions(backlog, failing, policy, batch_size=3, batches_per_save=1)
     recorded = column(backlog.newest().read(LEDGER), "email_address", "email_address")
     assert recorded == called_addresses(record)
     assert set(ADDRESSES[:3]) <= set(recorded) < set(ADDRESSES[:6])
