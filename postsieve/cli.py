@@ -19,7 +19,7 @@ from postsieve.service.clients import AwsClient, OfflineClient
 from postsieve.session import get_spark
 from postsieve.sinks.text_report import report_lines
 from postsieve.sources import landed
-from postsieve.sources.store import Store
+from postsieve.sources.store import ConcurrentWrite, Store
 from postsieve.sources.tables import MAILBOX_MESSAGES, NOTIFICATION_REQUESTS, SEND_LIST, SIGNING_KEYS
 from postsieve.streaming import feeds
 
@@ -93,19 +93,14 @@ def ingest_requests(spark: SparkSession, args: Arguments) -> None:
 @command(f"store --mail --requests --every --files-per-batch --suppress {TRUST_OPTIONS} {SERVICE_OPTIONS}")
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Ingest mail, webhook requests or both as a stream that resumes where it stopped."""
-    if not (args.mail or args.requests) or (args.suppress and args.mail):
-        raise ValueError("Name --mail, --requests or both; --suppress works with --requests alone")
-    store = Store(spark, args.store)
-    mail = args.mail and MAILBOX_MESSAGES.stream(spark, args.mail, args.files_per_batch)
-    requests = args.requests and NOTIFICATION_REQUESTS.stream(spark, args.requests, args.files_per_batch)
-    if not args.requests:
-        job = feeds.stream_mailbox(store, mail)
-    elif args.mail:
-        job = feeds.stream_feeds(store, mail, requests, _trust(spark, args))
-    elif args.suppress:
-        job = feeds.stream_inline_suppression(store, requests, _trust(spark, args), *_service(args))
-    else:
-        job = feeds.stream_notifications(store, requests, _trust(spark, args))
+    job = feeds.stream_ingest(
+        Store(spark, args.store),
+        MAILBOX_MESSAGES.stream(spark, args.mail, args.files_per_batch) if args.mail else None,
+        NOTIFICATION_REQUESTS.stream(spark, args.requests, args.files_per_batch) if args.requests else None,
+        trust=_trust(spark, args) if args.requests else None,
+        verify=not args.skip_signature_checks,
+        suppression=feeds.InlineSuppression(*_service(args)) if args.suppress else None,
+    )
     if args.every:
         job.start(args.every).awaitTermination()
     else:
@@ -181,6 +176,14 @@ def import_snapshot(spark: SparkSession, args: Arguments) -> None:
     print(json.dumps(snapshots.import_snapshot(args.snapshot, Store(spark, args.store), args.force), indent=2))
 
 
+@command("store input --force")
+def import_sqlite(spark: SparkSession, args: Arguments) -> None:
+    """Replace the store's content with that of a single-machine installation's SQLite file."""
+    store = Store(spark, args.store)
+    snapshots.import_sqlite(args.input, store, args.force)
+    _show(snapshots.store_table_counts(store))
+
+
 @command("store output")
 def branch(spark: SparkSession, args: Arguments) -> None:
     """Start a second store for trials, which reads this one's files in place."""
@@ -266,7 +269,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("postsieve").setLevel(logging.INFO)
     try:
         args.handler(SparkSession.getActiveSession() or get_spark(), args)
-    except (ValueError, FileNotFoundError, FileExistsError, SubmissionAborted) as refusal:
+    except (ValueError, FileNotFoundError, FileExistsError, ConcurrentWrite, SubmissionAborted) as refusal:
         print(f"postsieve: {refusal}", file=sys.stderr)
         return 1
     return 0

@@ -1,6 +1,7 @@
 """Strict JSON on Spark's variant type, for payloads in which any field may be missing or of another type."""
 
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,10 +55,21 @@ class Json:
         text = self.text()
         return F.coalesce(self.string(), F.when(~text.isin(*EMPTY_VALUES), text), F.lit(""))
 
-    def objects(self) -> Column:
-        """The elements of an array that are objects, as variants. Anything but an array has none."""
-        elements = F.coalesce(self._as("array<variant>"), F.array())
-        return F.filter(elements, lambda element: Json(element).is_object())
+    def strings(self, keys: Collection[str]) -> Column:
+        """A struct with the ``string`` of each key, read in one go; null for anything but an object."""
+        return self._as(_struct_of(keys, "binary")).cast(_struct_of(keys, "string"))
+
+    def texts(self, keys: Collection[str]) -> Column:
+        """A struct with the ``text`` of each key, read in one go; null for anything but an object."""
+        return self._as(_struct_of(keys, "string"))
+
+    def elements(self, data_type: str) -> Column:
+        """The elements of an array as that type, null where they do not fit it. Anything but an array has none."""
+        return F.coalesce(self._as(f"array<{data_type}>"), F.array())
+
+
+def _struct_of(keys: Collection[str], data_type: str) -> str:
+    return f"struct<{', '.join(f'{key}: {data_type}' for key in keys)}>"
 
 
 def with_json(rows: DataFrame, name: str, text: Column | str) -> DataFrame:

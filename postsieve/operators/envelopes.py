@@ -19,6 +19,8 @@ STRING_FIELDS = {
     "message": "Message",
     "signature": "Signature",
     "cert_url": "SigningCertURL",
+    "token": "Token",
+    "subscribe_url": "SubscribeURL",
 }
 
 
@@ -27,7 +29,8 @@ def notification_scan(requests: DataFrame) -> DataFrame:
 
     A field is null where it is missing or not a string. ``sns_message_id`` is cleaned, and '' where it is missing.
     """
-    return with_json(requests, "envelope", "body").withColumns(_envelope_columns())
+    parsed = with_json(requests, "envelope", "body").withColumns(_envelope_columns())
+    return parsed.selectExpr("* EXCEPT (strings)", *(f"strings.{key} AS {name}" for name, key in STRING_FIELDS.items()))
 
 
 def well_formed_envelopes(requests: DataFrame) -> DataFrame:
@@ -45,5 +48,5 @@ def _envelope_columns() -> dict[str, Column]:
     return {
         "body_status": first_match(faults, "ok"),
         "sns_message_id": F.when(ENVELOPE.is_object(), clean(ENVELOPE["MessageId"].text_or_empty())),
-        **{column: ENVELOPE[key].string() for column, key in STRING_FIELDS.items()},
+        "strings": ENVELOPE.strings(STRING_FIELDS.values()),
     }

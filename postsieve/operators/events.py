@@ -34,7 +34,7 @@ _SHARED_COLUMNS = (
     "bounce_type",
     "bounce_subtype",
     "recipients",
-    "bigint(coalesce(array_size(recipients), 0)) AS recipient_count",
+    "recipient_count",
 )
 
 
@@ -109,7 +109,8 @@ def recipient_rows(bounces: DataFrame, after_id: int, event_ids: range, slots: i
     Every id in ``event_ids`` gets a block of ``slots`` recipient ids. That needs no shuffle and gives the same ids
     when a task runs again. Only where such blocks would overflow are the rows numbered one by one.
     """
-    rows = explode_recipients(bounces.withColumnRenamed("arrival_seq", "event_id"), ["event_id", "created_at"])
+    numbered = bounces.withColumnRenamed("arrival_seq", "event_id")
+    rows = explode_recipients(numbered, ["source", "event_id", "created_at"])
     if after_id + (event_ids.stop - event_ids.start) * slots <= _LARGEST_ID // 2:
         rows = rows.withColumn("position", (F.col("event_id") - event_ids.start) * slots + F.col("slot") + 1)
     else:

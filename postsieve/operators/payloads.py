@@ -13,6 +13,16 @@ from postsieve.functions.variants import Json, with_json
 
 PAYLOAD = Json.parsed("payload")
 
+# Sorted by address and then by place in the list, an address's first entry follows one of another address. Finding
+# it that way stays fast for a payload with very many recipients.
+_SORTED_ENTRIES = """
+    sort_array(transform(arrays_zip(entry_address, entry_details, entry_json), (e, place) -> struct(
+        e.entry_address AS email_address, place AS place, e.entry_details.action AS action,
+        e.entry_details.status AS status, e.entry_details.diagnosticCode AS diagnostic_code,
+        e.entry_json AS recipient_json)))"""
+_FIRST_ENTRIES = """
+    filter(entries, (e, i) -> e.email_address NOT IN ('', coalesce(get(entries, i - 1).email_address, '')))"""
+
 
 def embedded_json(rows: DataFrame, text: str) -> DataFrame:
     """Parse the span of column ``text`` from its first '{' to its last '}'. Two objects in one text give null."""
@@ -39,44 +49,39 @@ def _unwrapping() -> tuple[Column, Column]:
 def parse_bounces(rows: DataFrame) -> DataFrame:
     """Add ``is_bounce`` and the payload's fields, which are null unless its ``bounce`` is a non-empty object.
 
-    ``listed_addresses`` has the address of every recipient object, blank and repeated ones included.
-    ``recipients`` has the first entry of each address that is not blank, with its delivery details.
+    ``listed_addresses`` has the address of every recipient object, blank and repeated ones included, and
+    ``addresses`` the ``recipient_count`` distinct ones that are not blank. ``recipients`` has the first entry of each
+    of those with its delivery details, and costs the most to compute.
     """
-    is_bounce, fields, recipients = _bounce_columns()
-    return rows.withColumn("is_bounce", is_bounce).withColumns(fields).withColumns(recipients).drop("entries")
+    fields = rows.withColumn("is_bounce", PAYLOAD["bounce"].is_filled_object()).withColumns(_bounce_fields())
+    entries = fields.selectExpr(
+        "* EXCEPT (entry_address, entry_details, entry_json)",
+        "array_compact(entry_address) AS listed_addresses",
+        "array_except(entry_address, array('', NULL)) AS addresses",
+        f"{_SORTED_ENTRIES} AS entries",
+    )
+    return entries.selectExpr(
+        "* EXCEPT (entries)", "bigint(array_size(addresses)) AS recipient_count", f"{_FIRST_ENTRIES} AS recipients"
+    )
 
 
 @cache
-def _bounce_columns() -> tuple[Column, dict[str, Column], dict[str, Column]]:
+def _bounce_fields() -> dict[str, Column]:
     bounce = PAYLOAD["bounce"]
+    entries = bounce["bouncedRecipients"]
     fields = {
         "ses_message_id": clean(PAYLOAD["mail"]["messageId"].text_or_empty()),
         "bounce_timestamp": clean(bounce["timestamp"].text_or_empty()),
         "bounce_type": bounce["bounceType"].text(),
         "bounce_subtype": bounce["bounceSubType"].text(),
         "raw_json": PAYLOAD.text(),
-        "entries": F.sort_array(F.transform(bounce["bouncedRecipients"].objects(), _recipient_entry)),
-    }
-    # Sorted by address and then by place in the list, an address's first entry follows one of another address.
-    first_entries = "(entry, i) -> entry.email_address NOT IN ('', coalesce(get(entries, i - 1).email_address, ''))"
-    recipients = {
-        "listed_addresses": F.col("entries.email_address"),
-        "recipients": F.expr(f"filter(entries, {first_entries})"),
+        "entry_address": F.transform(entries.elements("struct<emailAddress: variant>"), _address_of),
+        "entry_details": entries.elements("struct<action: string, status: string, diagnosticCode: string>"),
+        "entry_json": entries.elements("string"),
     }
-    return (
-        bounce.is_filled_object(),
-        {name: F.when(F.col("is_bounce"), value) for name, value in fields.items()},
-        recipients,
-    )
+    return {name: F.when(F.col("is_bounce"), value) for name, value in fields.items()}
 
 
-def _recipient_entry(element: Column, place: Column) -> Column:
-    entry = Json(element)
-    return F.struct(
-        clean_address(entry["emailAddress"].text_or_empty()).alias("email_address"),
-        place.alias("place"),
-        entry["action"].text().alias("action"),
-        entry["status"].text().alias("status"),
-        entry["diagnosticCode"].text().alias("diagnostic_code"),
-        entry.text().alias("recipient_json"),
-    )
+def _address_of(entry: Column) -> Column:
+    """Null for an entry that is no object, and '' for one without an address."""
+    return F.when(entry.isNotNull(), clean_address(Json(entry["emailAddress"]).text_or_empty()))

@@ -47,11 +47,18 @@ def hourly_requests(routed: DataFrame) -> DataFrame:
     )
 
 
+def subscription_requests(routed: DataFrame) -> DataFrame:
+    """Per endpoint and topic, the newest properly signed request to confirm a subscription, and how many came."""
+    newest = F.expr("max(struct(arrival_seq, received_at, token, subscribe_url)) AS newest")
+    by_topic = routed.where("route = 'confirmation'").groupBy("label", "topic_arn")
+    return by_topic.agg(F.count("*").alias("requests"), newest).select("label", "topic_arn", "requests", "newest.*")
+
+
 def unverified_bounce_targets(routed: DataFrame) -> DataFrame:
     """The addresses reported as Permanent by requests that only the signature check keeps out."""
     forged = routed.where("route = 'bad_signature' AND content_route = 'accepted'").where(is_permanent())
     return (
-        forged.select("arrival_seq", "verdict", F.explode("recipients.email_address").alias("email_address"))
+        forged.select("arrival_seq", "verdict", F.explode("addresses").alias("email_address"))
         .groupBy("email_address")
         .agg(
             F.count("*").alias("requests"),

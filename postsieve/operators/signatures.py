@@ -21,6 +21,7 @@ CONFIRMATION_TYPES = ("SubscriptionConfirmation", "UnsubscribeConfirmation")
 CERT_HOST_PREFIX = "sns."
 CERT_PATH_PREFIX = "/SimpleNotificationService-"
 
+_UP_TO_PATH = r"\A[^:]*+://([^/?#]*+)"
 _OBSTACLE = """
     CASE WHEN coalesce(signature, '') = '' OR url_verdict = 'missing' THEN 'missing_fields'
          WHEN url_verdict != 'ok' THEN 'bad_url'
@@ -42,7 +43,8 @@ class Trust:
 
 def signing_strings(envelopes: DataFrame) -> DataFrame:
     """Add ``signing_string``, the exact text that the sender signed; null for a type that has no such text."""
-    return envelopes.withColumn("signing_string", _signing_string())
+    values = ENVELOPE.texts(sorted({*NOTIFICATION_FIELDS, *CONFIRMATION_FIELDS}))
+    return envelopes.withColumn("signed", values).withColumn("signing_string", _signing_string()).drop("signed")
 
 
 def cert_url_check(envelopes: DataFrame, provider_domain: str) -> DataFrame:
@@ -71,7 +73,7 @@ def verify_signatures(envelopes: DataFrame, trust: Trust) -> DataFrame:
 @cache
 def _signing_string() -> Column:
     def entry(field: str) -> Column:
-        value = ENVELOPE[field].text()
+        value = F.col(f"signed.{field}")
         return F.concat(F.lit(f"{field}\n"), or_null(value) if field == "Subject" else value, F.lit("\n"))
 
     message_type = F.col("message_type")
@@ -83,13 +85,13 @@ def _signing_string() -> Column:
 @cache
 def _url_verdict(provider_domain: str) -> Column:
     url = or_empty("cert_url")
-    authority, path = (F.regexp_extract(url, r"\A[^:]*://([^/?#]*)([^?#]*)", group) for group in (1, 2))
+    authority = F.regexp_extract(url, _UP_TO_PATH, 1)
     host = F.lower(F.substring_index(F.substring_index(authority, "@", -1), ":", 1))
     faults = {
         "missing": url == "",
         "bad_scheme": ~url.rlike(r"(?i)\Ahttps:"),
-        "bad_host": ~(host.startswith(CERT_HOST_PREFIX) & host.endswith(f".{provider_domain}")),
-        "bad_path": ~path.startswith(CERT_PATH_PREFIX),
+        "bad_host": ~host.rlike(rf"(?s)\A(?=\Q{CERT_HOST_PREFIX}\E).*\Q.{provider_domain}\E\z"),
+        "bad_path": ~url.rlike(_UP_TO_PATH + CERT_PATH_PREFIX),
     }
     return first_match(faults, "ok")
 

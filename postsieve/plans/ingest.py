@@ -78,6 +78,13 @@ def new_requests(store: Store, requests: DataFrame) -> DataFrame:
     return requests.join(answered, "arrival_seq", "left_anti")
 
 
+def required_trust(trust: Trust | None, verify: bool) -> Trust | None:
+    """What to check signatures against. Forgetting the keys is an error, not a way to turn the check off."""
+    if verify and trust is None:
+        raise ValueError("Checking signatures needs trusted keys")
+    return trust if verify else None
+
+
 def sync_mailbox(store: Store, mail: DataFrame, label: str | None = None, now: datetime | None = None) -> IngestRun:
     """Ingest new mail, of one label or of all, and move the cursors past it."""
     return ingest(store, events.mail_arrivals(new_mail(store, mail, label)), now)
@@ -88,16 +95,15 @@ def ingest_notifications(store: Store, requests: DataFrame, trust: Trust | None,
 
     Signatures are checked against ``trust`` unless ``verify`` is turned off, which lets anyone report bounces.
     """
-    if verify and trust is None:
-        raise ValueError("Checking signatures needs trusted keys")
-    return ingest(store, events.request_arrivals(new_requests(store, requests), trust if verify else None))
+    return ingest(store, events.request_arrivals(new_requests(store, requests), required_trust(trust, verify)))
 
 
 def ingest_feeds(
     store: Store, mail: DataFrame, requests: DataFrame, trust: Trust, now: datetime | None = None
 ) -> IngestRun:
     """Ingest both feeds in their common arrival order."""
-    return ingest(store, events.union_feeds(new_mail(store, mail), new_requests(store, requests), trust), now)
+    arrivals = events.union_feeds(new_mail(store, mail), new_requests(store, requests), required_trust(trust, True))
+    return ingest(store, arrivals, now)
 
 
 def ingest(

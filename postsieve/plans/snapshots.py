@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsieve.functions.times import utc_now
+from postsieve.operators.events import conform_legacy_events
 from postsieve.operators.integrity import table_counts
 from postsieve.parallel import run_together
 from postsieve.sources.files import Folder
+from postsieve.sources.sqlite_file import read_sqlite_table
 from postsieve.sources.store import Store
-from postsieve.sources.tables import INGEST_LOG, STORE_TABLES
+from postsieve.sources.tables import EVENTS, INGEST_LOG, STORE_TABLES, Table
 
 MANIFEST = "manifest.json"
 SCHEMA_VERSION = 1
@@ -89,14 +91,21 @@ def validate_snapshot(spark: SparkSession, snapshot: str) -> dict:
 
 
 def import_snapshot(snapshot: str, target: Store, force: bool = False) -> dict:
-    """Replace the target's five tables with the snapshot's, as one unit, and return the manifest.
-
-    A refusal leaves the target as it was. An import also empties the target's ingest log, since that speaks of events
-    which the store may no longer hold.
-    """
+    """Validate a snapshot, replace the target's five tables with its own as one unit, and return the manifest."""
     manifest = validate_snapshot(target.spark, snapshot)
-    if not force and not target.is_empty():
-        raise TargetNotEmpty(f"{target.path} holds rows; force the import to replace them")
     source = Store(target.spark, snapshot)
-    target.commit(replace={table: source.read(table) for table in STORE_TABLES}, clear=[INGEST_LOG])
+    _replace_content(target, {table: source.read(table) for table in STORE_TABLES}, force)
     return manifest
+
+
+def import_sqlite(path: str, target: Store, force: bool = False) -> None:
+    """As ``import_snapshot``, but from the SQLite file of a single-machine installation of any age."""
+    tables = {table: read_sqlite_table(target.spark, path, table) for table in STORE_TABLES}
+    _replace_content(target, tables | {EVENTS: conform_legacy_events(tables[EVENTS])}, force)
+
+
+def _replace_content(target: Store, tables: dict[Table, DataFrame], force: bool) -> None:
+    """A refusal leaves the target as it was. The ingest log goes too, since it speaks of the events that go."""
+    if not force and not target.is_empty():
+        raise TargetNotEmpty(f"{target.path} holds rows; force the import to replace them")
+    target.commit(replace=tables, clear=[INGEST_LOG])

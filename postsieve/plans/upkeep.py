@@ -93,7 +93,7 @@ def merge_legacy_events(store: Store, old_events: DataFrame) -> DataFrame:
             "bounce_type",
             "bounce_subtype",
             "recipients",
-            "bigint(coalesce(array_size(recipients), 0)) AS recipient_count",
+            "recipient_count",
             "IF(is_bounce, NULL, 'non_bounce') AS rejection",
         ).withColumnRenamed("id", "arrival_seq")
     )

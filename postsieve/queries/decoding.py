@@ -72,6 +72,12 @@ def notification_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return sort_requests(data.requests(), data.trust(), data.output("requests")).select("arrival_seq", "route")
 
 
+def subscription_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topics that ask to be subscribed to, each with the newest verified token and URL for confirming it."""
+    data = Dataset(spark, data_dir)
+    return routing.subscription_requests(routing.route_notifications(data.requests(), data.trust()))
+
+
 def unverified_bounce_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses that badly signed requests report as Permanent: those at risk if checks were turned off."""
     data = Dataset(spark, data_dir)

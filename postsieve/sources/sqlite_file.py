@@ -1,0 +1,63 @@
+"""Reads the SQLite file of a single-machine installation as the store's five tables.
+
+The file must lie on a mount that every executor can read, and nothing may write to it meanwhile. Each task reads one
+range of row ids.
+"""
+
+import sqlite3
+from collections.abc import Iterator
+from contextlib import closing
+from functools import partial
+from pathlib import Path
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from postsieve.shipping import ship_with_tasks
+from postsieve.sources.tables import LEDGER, Table
+
+ship_with_tasks(__name__)
+
+# The tables that have another name in such a file.
+SQLITE_NAMES = {LEDGER: "aws_suppression_submissions"}
+
+ROWS_PER_FETCH = 2_000
+
+
+def read_sqlite_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """One table in the store's schema. A column or a table that the file lacks is null or empty."""
+    uri, name = f"{Path(path).resolve(strict=True).as_uri()}?mode=ro", SQLITE_NAMES.get(table, table.name)
+    with closing(sqlite3.connect(uri, uri=True)) as database:
+        present = {column for (column,) in database.execute("SELECT name FROM pragma_table_info(?)", [name])}
+        if not present:
+            return table.read(spark)
+        first, last = database.execute(f"SELECT ifnull(min(rowid), 0), ifnull(max(rowid), 0) FROM {name}").fetchone()
+
+    tasks = spark.sparkContext.defaultParallelism
+    step = (last - first) // tasks + 1
+    values = ", ".join(f"CAST({column} AS TEXT)" if column in present else "NULL" for column in table.columns)
+    query = f"SELECT {values} FROM {name} WHERE rowid >= :start AND rowid < :start + {step}"
+    as_text = spark.range(first, last + 1, step, tasks).mapInArrow(
+        partial(_read_ranges, uri=uri, query=query, columns=table.columns),
+        ", ".join(f"{column} string" for column in table.columns),
+    )
+    return as_text.select(*(_typed(column, kind).alias(column) for column, kind in table.types.items()))
+
+
+def _read_ranges(
+    starts: Iterator[pa.RecordBatch], uri: str, query: str, columns: list[str]
+) -> Iterator[pa.RecordBatch]:
+    with closing(sqlite3.connect(uri, uri=True)) as database:
+        for start in (start for batch in starts for start in batch["id"].to_pylist()):
+            cursor = database.execute(query, {"start": start})
+            while rows := cursor.fetchmany(ROWS_PER_FETCH):
+                yield pa.record_batch([pa.array(values, pa.string()) for values in zip(*rows)], names=columns)
+
+
+def _typed(column: str, kind: str) -> Column:
+    """Times are text, and in UTC where they name no zone."""
+    text = F.col(column)
+    if kind == "timestamp":
+        text = F.when(text.rlike(r"(Z|[+-]\d\d:\d\d)\z"), text).otherwise(F.concat(text, F.lit("Z")))
+    return text.cast(kind)

@@ -2,7 +2,7 @@
 
 Spark writes every change to new Parquet folders. A small numbered JSON file, published last, then lists the
 folders that make up each table. Readers follow the newest list, so they never see half of a change, and a job that
-dies leaves the store as it was. Nothing is overwritten or deleted. A store has one writer at a time.
+dies leaves the store as it was. Nothing is overwritten or deleted. Each table has one writer at a time.
 
 A plain folder of ``<table>.parquet`` files is a store to which nothing has been committed yet.
 """
@@ -28,6 +28,10 @@ def _everything(rows: DataFrame) -> DataFrame:
     return rows
 
 
+class ConcurrentWrite(RuntimeError):
+    """A commit was refused because it rests on a table that has changed since. Run the job again."""
+
+
 class Part(NamedTuple):
     """One Parquet folder of a table, and how many additions it holds (0 for a table's initial content)."""
 
@@ -89,12 +93,12 @@ class Store:
         """
         add, replace = dict(add or {}), dict(replace or {})
         written = self._write(add | replace)
-        parts = self._parts | {table.name: [] for table in clear}
+        changed: dict[str, list[Part]] = {table.name: [] for table in clear}
         for table in add:
-            parts[table.name] = self._fold(table, [*parts.get(table.name, []), Part(written[table], 1)])
+            changed[table.name] = self._fold(table, [*self._parts.get(table.name, []), Part(written[table], 1)])
         for table in replace:
-            parts[table.name] = [Part(written[table], 0)]
-        self._publish(parts, self.marks | dict(marks or {}))
+            changed[table.name] = [Part(written[table], 0)]
+        self._publish(changed, dict(marks or {}))
         return {table: self._locate(path) for table, path in written.items()}
 
     def branch(self, path: str) -> "Store":
@@ -140,9 +144,14 @@ class Store:
         path = self._write({table: self._read(table, run).hint("rebalance")})[table]
         return self._fold(table, [*older, Part(path, run[0].additions * FOLD_SIZE)])
 
-    def _publish(self, parts: dict[str, list[Part]], marks: dict[str, int]) -> None:
-        self._folder.publish_text(_commit_file(self.version + 1), json.dumps({"tables": parts, "marks": marks}))
-        self.version, self._parts, self.marks = self.version + 1, parts, marks
+    def _publish(self, changed: dict[str, list[Part]], marks: dict[str, int]) -> None:
+        """Go on top of what other jobs have committed meanwhile, unless they changed one of the same tables."""
+        newest = self.newest() if self._folder.exists(_commit_file(self.version + 1)) else self
+        if contested := [name for name in changed if newest._parts.get(name) != self._parts.get(name)]:
+            raise ConcurrentWrite(f"Another job has changed {', '.join(contested)} in {self.path}")
+        parts, marks = newest._parts | changed, newest.marks | marks
+        self._folder.publish_text(_commit_file(newest.version + 1), json.dumps({"tables": parts, "marks": marks}))
+        self.version, self._parts, self.marks = newest.version + 1, parts, marks
 
     def _newest_version(self) -> int:
         """Versions have no gaps, so the newest is found in doubling steps, without listing them all."""

@@ -94,7 +94,7 @@ INGEST_LOG = Table(
     rejected_payload string""",
 )
 SUPPRESSION_TRIGGERS = Table(
-    "suppression_triggers", "batch_id bigint, email_address string, triggers bigint, first_event_id bigint"
+    "suppression_triggers", "batch string, email_address string, triggers bigint, first_event_id bigint"
 )
 LIVE_TRIAGE = Table(
     "live_triage",

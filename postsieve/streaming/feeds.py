@@ -4,6 +4,8 @@ Identifiers never expire, so no watermark could bound the state of these streams
 each batch is checked against it just as a batch job is, and a redelivery is dropped however late it comes.
 """
 
+import logging
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -12,92 +14,94 @@ from pyspark.sql import functions as F
 from postsieve.functions.bounce_types import is_permanent
 from postsieve.functions.times import utc_now
 from postsieve.operators import events
+from postsieve.operators.frames import union_all
 from postsieve.operators.signatures import Trust
 from postsieve.operators.suppression import mark_suppressed
-from postsieve.plans.ingest import ingest, ingest_changes, new_mail
+from postsieve.plans import ingest
 from postsieve.plans.sync import candidates_among, submit_and_record
 from postsieve.service.calls import CallPolicy, ClientFactory
 from postsieve.sources.store import Store
 from postsieve.sources.tables import LEDGER, RECIPIENTS, SUPPRESSION_TRIGGERS
-from postsieve.streaming.runner import MicroBatch, StreamJob, pin_starting_version, starting_version
+from postsieve.streaming.runner import MicroBatch, StreamJob, pin_starting_version
 
-MAILBOX_STREAM = "mailbox"
-WEBHOOK_STREAM = "notifications"
-JOINT_STREAM = "feeds"
+log = logging.getLogger(__name__)
 
 
-def stream_mailbox(store: Store, mail: DataFrame) -> StreamJob:
-    """Ingest a stream of landed mail.
+@dataclass(frozen=True)
+class InlineSuppression:
+    """Submits the recipients of the webhook's new Permanent bounces with their batch, unless they are suppressed.
 
-    The cursors advance with every batch, but those from before the first batch decide what is new. Otherwise mail
-    that lands out of UID order would be lost.
+    A batch first commits its events together with the addresses that they trigger, and only then makes its calls, one
+    submission per address. After a crash between the two, the stored triggers say what is left to do.
     """
-    unseen = new_mail(pin_starting_version(store, MAILBOX_STREAM), mail)
-    return StreamJob(store, MAILBOX_STREAM, events.mail_arrivals(unseen), _ingest_batch)
-
-
-def stream_notifications(store: Store, requests: DataFrame, trust: Trust | None) -> StreamJob:
-    """Ingest a stream of webhook requests. With ``trust=None``, signatures are not checked."""
-    return StreamJob(store, WEBHOOK_STREAM, events.request_arrivals(requests, trust), _ingest_batch)
-
 
-def stream_feeds(store: Store, mail: DataFrame, requests: DataFrame, trust: Trust | None) -> StreamJob:
-    """Ingest both feeds as one stream, so that the store has one writer and a bounce reported by both is kept once."""
-    unseen = new_mail(pin_starting_version(store, JOINT_STREAM), mail)
-    return StreamJob(store, JOINT_STREAM, events.union_feeds(unseen, requests, trust), _ingest_batch)
+    client_factory: ClientFactory
+    policy: CallPolicy = CallPolicy()
+    now: datetime | None = None
 
-
-def _ingest_batch(batch: MicroBatch) -> None:
-    ingest(batch.store, batch.rows, marks=batch.mark())
+    def __call__(self, batch: MicroBatch) -> None:
+        name = f"{batch.stream}/{batch.number}"
+        if not batch.has_passed("ingested"):
+            changes = ingest.ingest_changes(batch.store, batch.rows, self.now or utc_now())
+            changes[SUPPRESSION_TRIGGERS] = _triggers(changes[RECIPIENTS]).withColumn("batch", F.lit(name))
+            batch.store.commit(add=changes, marks=batch.mark("ingested"))
+        triggers = batch.store.read(SUPPRESSION_TRIGGERS).where(F.col("batch") == name)
+        due = candidates_among(batch.store, triggers)
+        submit_and_record(batch.store, due, self.client_factory, self.policy, self.now, marks=batch.mark())
 
 
-def stream_inline_suppression(
+def stream_ingest(
     store: Store,
-    requests: DataFrame,
-    trust: Trust | None,
-    client_factory: ClientFactory,
-    policy: CallPolicy = CallPolicy(),
-    now: datetime | None = None,
+    mail: DataFrame | None = None,
+    requests: DataFrame | None = None,
+    *,
+    trust: Trust | None = None,
+    verify: bool = True,
+    suppression: InlineSuppression | None = None,
 ) -> StreamJob:
-    """Ingest webhook requests and at once submit the recipients of new Permanent bounces, unless already suppressed.
+    """Ingest a stream of landed mail, of webhook requests, or both together.
 
-    A batch first commits its events together with the addresses that they trigger, and only then makes its calls, one
-    submission per address. After a crash between the two, the stored triggers say what is left to do.
+    The mailbox cursors advance with every batch, but those from before the first batch decide what is new. Otherwise
+    mail that lands out of UID order would be lost. Signatures are checked unless ``verify`` is turned off.
     """
-    pin_starting_version(store, WEBHOOK_STREAM)
+    name = "_and_".join(name for name, feed in (("mail", mail), ("requests", requests)) if feed is not None)
+    if not name:
+        raise ValueError("A stream needs mail, requests or both")
+    arrivals = []
+    if requests is not None:
+        arrivals.append(events.request_arrivals(requests, ingest.required_trust(trust, verify)))
+    if mail is not None:
+        arrivals.append(events.mail_arrivals(ingest.new_mail(pin_starting_version(store, name), mail)))
+    return StreamJob(store, name, union_all(arrivals), suppression or _ingest_batch)
 
-    def apply(batch: MicroBatch) -> None:
-        if not batch.has_passed("ingested"):
-            changes = ingest_changes(batch.store, batch.rows, now or utc_now())
-            changes[SUPPRESSION_TRIGGERS] = _triggers(changes[RECIPIENTS], batch.number)
-            batch.store.commit(add=changes, marks=batch.mark("ingested"))
-        triggers = batch.store.read(SUPPRESSION_TRIGGERS).where(F.col("batch_id") == batch.number)
-        due = candidates_among(batch.store, triggers)
-        submit_and_record(batch.store, due, client_factory, policy, now, marks=batch.mark())
 
-    return StreamJob(store, WEBHOOK_STREAM, events.request_arrivals(requests, trust), apply)
+def _ingest_batch(batch: MicroBatch) -> None:
+    run = ingest.ingest(batch.store, batch.rows, marks=batch.mark())
+    if log.isEnabledFor(logging.INFO):
+        counts = ", ".join(f"{row.arrivals} {row.source} {row.outcome}" for row in run.counts.collect())
+        log.info("Stored batch %d of %s: %s", batch.number, batch.stream, counts or "nothing new")
 
 
-def _triggers(recipients: DataFrame, batch_number: int) -> DataFrame:
+def _triggers(recipients: DataFrame) -> DataFrame:
     return (
-        recipients.where(is_permanent())
-        .groupBy(F.lit(batch_number).alias("batch_id"), "email_address")
+        recipients.where(is_permanent() & (F.col("source") == events.WEBHOOK))
+        .groupBy("email_address")
         .agg(F.count("*").alias("triggers"), F.min("event_id").alias("first_event_id"))
     )
 
 
-def inline_suppression_results(store: Store) -> DataFrame:
-    """Per triggered address: how often, from which event on, and its ``result``.
+def inline_suppression_results(before: Store, after: Store) -> DataFrame:
+    """Per address that inline suppression has met: how often, from which event on, and its ``result``.
 
-    That is 'skipped' if it was suppressed before the stream first started, and else its status in the ledger.
+    That is 'skipped' if it was already suppressed in version ``before``, and else its ledger status in ``after``.
     """
     triggered = (
-        store.read(SUPPRESSION_TRIGGERS)
+        after.read(SUPPRESSION_TRIGGERS)
         .groupBy("email_address")
         .agg(F.sum("triggers").alias("triggers"), F.min("first_event_id").alias("first_event_id"))
     )
-    marked = mark_suppressed(triggered, starting_version(store, WEBHOOK_STREAM).read(LEDGER))
-    return marked.join(store.read(LEDGER), "email_address", "left").selectExpr(
+    marked = mark_suppressed(triggered, before.read(LEDGER))
+    return marked.join(after.read(LEDGER), "email_address", "left").selectExpr(
         *triggered.columns,
         "IF(suppressed, 'skipped', status) AS result",
         "IF(NOT suppressed AND status = 'error', last_error, NULL) AS error",

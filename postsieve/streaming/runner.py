@@ -32,17 +32,12 @@ class MicroBatch:
         return self.store.marks.get(f"{self.stream}.{step}", -1) >= self.number
 
 
-def starting_version(store: Store, stream: str) -> Store:
-    """The store as it was when the named stream was first defined, or as it is if that has not happened yet."""
-    return Store(store.spark, store.path, store.marks.get(f"{stream}.started_at_version", store.version))
-
-
 def pin_starting_version(store: Store, stream: str) -> Store:
-    """Note the ``starting_version`` unless that has been done, so that every restart finds the same, and return it."""
+    """The store as it was when the named stream was first defined. The first call notes that version in the store."""
     newest, mark = store.newest(), f"{stream}.started_at_version"
     if mark not in newest.marks:
         newest.commit(marks={mark: newest.version})
-    return starting_version(newest, stream)
+    return Store(store.spark, store.path, newest.marks[mark])
 
 
 @dataclass(frozen=True)

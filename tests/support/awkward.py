@@ -143,6 +143,8 @@ def odd_envelopes() -> list[dict]:
         *(bounce("message", Message=odd) for odd in (None, 3, {"bounce": {"a": 1}})),
         *(bounce("type", Type=odd) for odd in (None, "", 4, "notification")),
         bounce("in", Type="SubscriptionConfirmation", **confirmation),
+        bounce("in-again", Type="SubscriptionConfirmation", Token="made-up-too"),
+        bounce("in-forged", Type="SubscriptionConfirmation", **confirmation) | {"Token": "swapped"},
         bounce("out", Type="UnsubscribeConfirmation", **confirmation),
         *(bounce("forged", Signature=odd) for odd in (None, "", 5, "!!!", "AAAA", "A" * 188, "/" * 188)),
         bounce("tampered") | {"TopicArn": "another"},
@@ -216,7 +218,7 @@ def _stored_bounces() -> Bounces:
     for address in ("done@x.test", "failed@x.test", *malformed, ALWAYS_THROTTLED, TWICE_THROTTLED):
         bounces.add(address, "Permanent", at(days=1), diagnostic=said, status="5.1.1")
     bounces.add("done@x.test", stored=at(days=3), label="b").add("done@x.test", stored=at(days=3), label="a")
-    beyond_ascii = ["ÉCOLE@X.test", "￮@x.test", "😀@x.test"]
+    beyond_ascii = ["ÉCOLE@X.test", "\uffee@x.test", "😀@x.test"]
     bounces.add(beyond_ascii, "Permanent", at(days=2), diagnostic="550 a.b said:  x.y no, 3 time")
 
     # A spike, one-edit misspellings of the spiking domain, and a chain of shared servers.
@@ -251,7 +253,7 @@ def _legacy_events() -> list[dict]:
 def write_awkward_tables(folder: Path) -> str:
     mails, requests = _feeds()
     log_lines = (None, "", " 12 ", "+30", "\u00a0007\r", "1e9", "99.0", "٩٩", "1_000", "-5", str(2**63), "12")
-    typed = [None, "", " \t", "DONE@x.test", " done@x.test ", "failed@x.test", "Watch@x.test"]
+    typed = [None, "", " \t", "DONE@x.test", " done@x.test\u00a0", "failed@x.test", "Watch@x.test"]
     typed += ["no  at sign", "new@y.test"]
     padded_key = KEY | {"cert_url": CERT_URL.replace("test-1.", ""), "modulus": b"\0" + KEY["modulus"]}
     return _stored_bounces().write(

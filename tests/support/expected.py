@@ -51,6 +51,13 @@ def notification_routes(feeds: Feeds):
     return pick(feeds.requests, "arrival_seq route")
 
 
+def subscription_requests(feeds: Feeds):
+    confirmations = (row for row in feeds.requests if row["route"] == "confirmation")
+    for rows in grouped(confirmations, "label", "topic_arn").values():
+        newest = max(rows, key=lambda row: row["arrival_seq"]) | {"requests": len(rows)}
+        yield from pick([newest], "label topic_arn requests arrival_seq received_at token subscribe_url")
+
+
 def unverified_bounce_targets(feeds: Feeds):
     forged = (row for row in feeds.envelopes if (row["route"], row["content_route"]) == ("bad_signature", "accepted"))
     for (address,), rows in grouped(recipients(filter(is_permanent, forged)), "email_address").items():

@@ -164,6 +164,8 @@ def read_request(body: str | None, keys: dict) -> dict:
         "sent_at": strings.get("Timestamp"),
         "message": message,
         "cert_url": url,
+        "token": strings.get("Token"),
+        "subscribe_url": strings.get("SubscribeURL"),
         "supported": text is not None,
         "signing_string": text,
         "digest": digest,

@@ -54,10 +54,18 @@ def test_from_landed_input_to_a_restored_store(spark, run, landed, trusting):
     assert Store.existing(spark, str(restored)).read(LEDGER).count() == 2
 
 
-@pytest.mark.parametrize(("feeds", "event_ids"), [(["mail"], [1]), (["mail", "requests"], [1, 2])])
-def test_streams_drain_what_has_landed(spark, run, landed, trusting, feeds, event_ids):
-    run("stream", landed / "store", *(f"--{feed}={landed / feed}" for feed in feeds), trusting)
-    assert column(Store.existing(spark, str(landed / "store")).read(EVENTS), "id", "id") == event_ids
+def test_a_stream_drains_what_has_landed_and_logs_its_counts(run, landed, caplog):
+    run("stream", landed / "store", "--mail", landed / "mail")
+    assert "Stored batch 0 of mail: 1 imap events" in caplog.messages
+    assert "needs mail" in run("stream", landed / "store", status=1)
+
+
+def test_a_stream_of_both_feeds_suppresses_only_what_the_webhook_reports(spark, run, landed, trusting):
+    feeds = ("--mail", landed / "mail", "--requests", landed / "requests")
+    run("stream", landed / "store", *feeds, trusting, "--suppress", "--offline", "--pause", 0)
+    store = Store.existing(spark, str(landed / "store"))
+    assert column(store.read(EVENTS), "id", "id") == [1, 2]
+    assert column(store.read(LEDGER), "email_address", "email_address") == ["hook@x.test"]
 
 
 def test_upkeep_and_exports_on_a_branch(spark, run, awkward_dir, tmp_path):

@@ -20,6 +20,7 @@ QUERIES = [
     decoding.cert_url_check,
     decoding.signature_audit,
     decoding.notification_routes,
+    decoding.subscription_requests,
     decoding.unverified_bounce_targets,
     feeds.feed_events,
     feeds.feed_recipients,

@@ -2,6 +2,8 @@
 
 import json
 import shutil
+import sqlite3
+from contextlib import closing
 
 import pytest
 
@@ -9,8 +11,8 @@ from postsieve import Store
 from postsieve.plans import snapshots
 from postsieve.queries import upkeep
 from postsieve.queries.dataset import RUN_TIME
-from postsieve.sources.tables import INGEST_LOG, SCAN_STATE, STORE_TABLES
-from tests.support.builders import START, frame
+from postsieve.sources.tables import EVENTS, INGEST_LOG, LEDGER, SCAN_STATE, STORE_TABLES
+from tests.support.builders import START, at, frame
 from tests.support.compare import assert_same_rows, column
 from tests.support.sequential import Feeds
 
@@ -81,6 +83,27 @@ def test_a_missing_or_malformed_manifest_is_refused(spark, snapshot, tmp_path, t
         snapshots.validate_snapshot(spark, str(damaged))
 
 
+def test_an_old_sqlite_file_is_imported_with_its_times_in_utc(occupied, tmp_path):
+    path = tmp_path / "old #1.sqlite3"
+    with closing(sqlite3.connect(path)) as database, database:
+        database.execute("CREATE TABLE bounce_events (id INTEGER PRIMARY KEY, imap_uid, subject, created_at)")
+        events = [(number**2, number, f"Grüße {number}", "2025-03-09 02:30:00") for number in range(5_000)]
+        database.executemany("INSERT INTO bounce_events VALUES (?, ?, ?, ?)", events)
+        database.execute("CREATE TABLE scan_state (label TEXT PRIMARY KEY)")
+        database.execute("CREATE TABLE aws_suppression_submissions (email_address, submitted_at, updated_at)")
+        submission = ("a@x.test", None, "2025-03-01T01:00:00+01:00")
+        database.execute("INSERT INTO aws_suppression_submissions VALUES (?, ?, ?)", submission)
+
+    with pytest.raises(snapshots.TargetNotEmpty):
+        snapshots.import_sqlite(str(path), occupied)
+    snapshots.import_sqlite(str(path), occupied, force=True)
+    filled = dict.fromkeys(EVENTS.columns) | {"source": "imap", "created_at": at(days=8, hours=2, minutes=30)}
+    assert_same_rows(occupied.read(EVENTS), [filled | dict(zip(("id", "imap_uid", "subject"), row)) for row in events])
+    submitted = dict.fromkeys(LEDGER.columns) | {"email_address": "a@x.test", "updated_at": START}
+    assert_same_rows(occupied.read(LEDGER), [submitted])
+    assert occupied.read(SCAN_STATE).isEmpty()
+
+
 def test_an_export_does_not_write_over_another(source, snapshot):
     with pytest.raises(FileExistsError):
         snapshots.export_snapshot(source, str(snapshot))

@@ -40,11 +40,19 @@ def test_a_commit_in_which_one_table_fails_changes_no_table(spark, store):
 def test_a_second_writer_cannot_overwrite_the_first(spark, store):
     rival = store.newest()
     store.commit(add={SCAN_STATE: cursors(spark, a=1)})
-    with pytest.raises(FileExistsError):
+    with pytest.raises(store_module.ConcurrentWrite, match="scan_state"):
         rival.commit(add={SCAN_STATE: cursors(spark, a=2)})
     assert cursors_of(store.newest()) == {"a": 1}
 
 
+def test_writers_of_different_tables_both_succeed(spark, store):
+    other = store.newest()
+    store.commit(add={SCAN_STATE: cursors(spark, a=1)}, marks={"first": 1})
+    other.commit(add={EVENTS: frame(spark, EVENTS, [event(7)])}, marks={"second": 2})
+    both = store.newest()
+    assert (cursors_of(both), both.read(EVENTS).count(), both.marks) == ({"a": 1}, 1, {"first": 1, "second": 2})
+
+
 def test_many_small_commits_fold_into_few_folders(spark, store, monkeypatch):
     monkeypatch.setattr(store_module, "FOLD_SIZE", 3)
     for number in range(10):

@@ -67,7 +67,7 @@ def test_mail_that_lands_out_of_uid_order_is_not_lost(store, feed_through_crashe
         [mail(2, notice("<b>", payload("s1", "b@x.test")), uid=20), mail(3, notice("<b>", payload("s2")), uid=21)],
         [mail(4, notice("<a>", "late copy"), uid=22), mail(5, None, uid=23)],
     ]
-    feed_through_crashes(MAILBOX_MESSAGES, batches, partial(feeds.stream_mailbox, store))
+    feed_through_crashes(MAILBOX_MESSAGES, batches, partial(feeds.stream_ingest, store))
     store = store.newest()
     outcomes = column(store.read(INGEST_LOG), "outcome")
     assert outcomes == ["events", "duplicate_events", "events", "duplicate_headers", "unreadable"]
@@ -109,8 +109,8 @@ def test_inline_suppression_resumes_after_an_outage_without_repeating_a_success(
 
     def drain(breaks_at=None):
         requests = NOTIFICATION_REQUESTS.stream(spark, str(landing))
-        client = partial(RecordingClient, record, breaks_at)
-        feeds.stream_inline_suppression(store, requests, trust(spark), client, NO_WAITING).drain()
+        suppression = feeds.InlineSuppression(partial(RecordingClient, record, breaks_at), NO_WAITING)
+        feeds.stream_ingest(store, requests=requests, trust=trust(spark), suppression=suppression).drain()
 
     first = envelope("n1", payload("s1", "A@x.test", "b@x.test", "c@x.test", "malformed"))
     land(landing, NOTIFICATION_REQUESTS, [request(11, first), request(12, first)])
@@ -135,7 +135,7 @@ def test_inline_suppression_resumes_after_an_outage_without_repeating_a_success(
 def test_a_running_stream_picks_up_what_lands_later(spark, store, tmp_path):
     landing, bounce = tmp_path / "landing", envelope("n1", payload("s1", "a@x.test"))
     landing.mkdir()
-    job = feeds.stream_notifications(store, NOTIFICATION_REQUESTS.stream(spark, str(landing)), trust(spark))
+    job = feeds.stream_ingest(store, requests=NOTIFICATION_REQUESTS.stream(spark, str(landing)), trust=trust(spark))
     running = job.start("100 milliseconds")
     try:
         for seq in (1, 2):
