@@ -20,6 +20,7 @@ from collections.abc import Iterator
 from functools import partial
 from itertools import batched, count, groupby
 from math import ceil
+from operator import attrgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -51,7 +52,11 @@ _RULING_TYPES = {
     "holder": pa.int64(),
 }
 _RULING_SCHEMA = from_arrow_schema(pa.schema(_RULING_TYPES))
+_RULINGS_PER_BATCH = 10_000
+
+# What a task knows of an identifier: that it is free, nothing, or its holder (an arrival_seq, or None for the store).
 _FREE, _UNKNOWN = "free", "unknown"
+_State = str | int | None
 
 
 class _Claim(NamedTuple):
@@ -64,6 +69,14 @@ class _Claim(NamedTuple):
     held: bool
     holder: int | None
 
+    def state(self, known: dict[tuple[str, str], _State]) -> _State:
+        if self.held:
+            return self.holder
+        return _FREE if self.earliest else known.get((self.kind, self.value), _UNKNOWN)
+
+    def ruled(self, ruling: str, competes: bool = False, holder: int | None = None) -> tuple:
+        return self.arrival_seq, self.source, self.kind, self.value, competes, ruling, holder
+
 
 def lost_claims(claims: DataFrame, stored: DataFrame, task_claims: int = TASK_CLAIMS) -> DataFrame:
     """The claims whose identifier is held when their turn comes. An event without such a claim is kept.
@@ -115,34 +128,31 @@ def _in_ranges(contested: DataFrame, ranges: int | None, chains: DataFrame | Non
 
 def _rule_on_range(batches: Iterator[pa.RecordBatch], task_claims: int) -> Iterator[pa.RecordBatch]:
     claims = (_Claim(*row) for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-    for rulings in batched(_rulings(claims, task_claims), 10_000):
-        yield pa.record_batch(list(map(list, zip(*rulings))), schema=pa.schema(_RULING_TYPES))
+    for rulings in batched(_rulings(claims, task_claims), _RULINGS_PER_BATCH):
+        yield pa.record_batch([list(column) for column in zip(*rulings)], schema=pa.schema(_RULING_TYPES))
 
 
 def _rulings(claims: Iterator[_Claim], task_claims: int) -> Iterator[tuple]:
     """Walk claims in turn and rule 'won', 'lost' or 'open' on them. A rejected event's free claims need no ruling."""
-    # Identifiers whose every earlier claim this task has seen: _FREE, or their holder. Forgetting is always safe.
-    known: dict[tuple[str, str], int | str] = {}
-    for (arrival_seq, _), event in groupby(claims, key=lambda claim: claim[:2]):
+    # The identifiers of which this task has seen every earlier claim. Forgetting them only leaves more claims open.
+    known: dict[tuple[str, str], _State] = {}
+    for _, event in groupby(claims, key=attrgetter("arrival_seq", "source")):
         if len(known) > task_claims:
             known.clear()
-        states = [
-            (claim, claim.holder if claim.held else _FREE if claim.earliest else known.get(claim[2:4], _UNKNOWN))
-            for claim in event
-        ]
-        in_the_running = all(claim.competes and state in (_FREE, _UNKNOWN) for claim, state in states)
-        wins = in_the_running and all(state == _FREE for _, state in states)
-        for claim, state in states:
-            identifier = claim.kind, claim.value
+        states = {claim: claim.state(known) for claim in event}
+        in_the_running = all(claim.competes and state in (_FREE, _UNKNOWN) for claim, state in states.items())
+        wins = in_the_running and _UNKNOWN not in states.values()
+
+        for claim, state in states.items():
             if wins:
-                known[identifier] = arrival_seq
-                yield *claim[:4], True, "won", arrival_seq
+                known[claim.kind, claim.value] = claim.arrival_seq
+                yield claim.ruled("won", holder=claim.arrival_seq)
             elif in_the_running:
-                known.pop(identifier, None)
-                yield *claim[:4], True, "open", None
+                known.pop((claim.kind, claim.value), None)
+                yield claim.ruled("open", competes=True)
             elif state == _FREE:
-                known[identifier] = _FREE
+                known[claim.kind, claim.value] = _FREE
             elif state == _UNKNOWN:
-                yield *claim[:4], False, "open", None
+                yield claim.ruled("open", competes=False)
             else:
-                yield *claim[:4], False, "lost", state
+                yield claim.ruled("lost", holder=state)

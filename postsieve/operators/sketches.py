@@ -68,7 +68,7 @@ def heavy_bouncers(recipients: DataFrame, share: float = 0.001) -> DataFrame:
     )
 
 
-def report_lag(events: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def report_lag(events: DataFrame, accuracy: int = 2_000) -> DataFrame:
     """Per feed and label, quantiles of the seconds from a bounce to its storage, within 1 / ``accuracy`` in rank."""
     lag = micros_between(parse_instant("bounce_timestamp"), "created_at") / SECOND_US
     return (

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from postsieve.functions.bounce_types import PERMANENT
 from postsieve.functions.text import clean_address, or_empty, strip
+from postsieve.operators.broadcasts import key_filter
 from postsieve.operators.facts import LATEST_DETAILS, filter_bounce_class, latest_per_address, most_recent_first
 from postsieve.operators.frames import first_match, side_by_side
 from postsieve.operators.ordering import first_rows, number_rows
@@ -46,24 +47,21 @@ def suppression_list(facts: DataFrame, bounce_type: str | None = None, bounce_su
     return latest_per_address(kept, F.count("*").alias("bounce_count")).selectExpr(*CANDIDATE_COLUMNS)
 
 
-def still_pending(permanent: DataFrame, ledger: DataFrame, limit: int | None = None) -> DataFrame:
-    """The rows of a ``suppression_list`` that are not suppressed; with a limit, the most recently bounced."""
-    pending = exclude_suppressed(permanent, ledger)
-    return pending if limit is None else first_rows(pending, most_recent_first(), limit)
-
-
 def pending_candidates(facts: DataFrame, ledger: DataFrame, limit: int | None = None) -> DataFrame:
     """The pending addresses, each with the count and the latest of its Permanent bounces.
 
-    The ledger is joined after the roll-up, when a hot address is down to one row.
+    A limit keeps the most recently bounced. The ledger is joined after the roll-up, when a hot address is one row.
     """
-    return still_pending(suppression_list(facts, PERMANENT), ledger, limit)
+    pending = exclude_suppressed(suppression_list(facts, PERMANENT), ledger)
+    return pending if limit is None else first_rows(pending, most_recent_first(), limit)
 
 
 def candidate_lookup(addresses: DataFrame, facts: DataFrame, ledger: DataFrame) -> DataFrame:
     """The ``pending_candidates`` among a table of addresses, which may be padded, in any case, or repeated."""
-    wanted = addresses.select(F.lower(strip("email_address")).alias("email_address")).distinct()
-    return pending_candidates(facts, ledger).join(wanted, "email_address", "left_semi").where("email_address != ''")
+    wanted = addresses.select(F.lower(strip("email_address")).alias("email_address"))
+    narrow = key_filter(wanted, "email_address")
+    found = pending_candidates(narrow(facts), ledger).join(wanted.distinct(), "email_address", "left_semi")
+    return found.where("email_address != ''")
 
 
 def pending_count(
@@ -87,10 +85,14 @@ def pending_by_class(facts: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def ledger_counts(ledger: DataFrame) -> DataFrame:
+    """One row: how many addresses' last submission was ``successful``, and how many ``failed``."""
+    return ledger.selectExpr("count_if(status = 'success') AS successful", "count_if(status = 'error') AS failed")
+
+
 def submission_status(facts: DataFrame, ledger: DataFrame) -> DataFrame:
     """One row of ``pending``, ``successful`` and ``failed``. Failed addresses are pending too."""
-    submitted = ledger.selectExpr("count_if(status = 'success') AS successful", "count_if(status = 'error') AS failed")
-    return side_by_side(pending_count(facts, ledger), submitted)
+    return side_by_side(pending_count(facts, ledger), ledger_counts(ledger))
 
 
 def sync_plan(candidates: DataFrame, batch_size: int = 10) -> DataFrame:

@@ -1,7 +1,7 @@
 """Ingestion of landed mail and webhook requests into a store.
 
 A run decodes its input once, removes duplicates, and commits events, identifiers, recipients, the log of outcomes
-and the mailbox cursors as one unit. A run that dies leaves nothing behind, so the remedy is to start it again.
+and the mailbox cursors as one unit. A run that dies changes nothing, so the remedy is to start it again.
 """
 
 from collections.abc import Mapping, Sequence
@@ -73,12 +73,19 @@ def new_mail(store: Store, mail: DataFrame, label: str | None = None) -> DataFra
 
 
 def new_requests(store: Store, requests: DataFrame) -> DataFrame:
-    """The requests that the store has not answered yet."""
+    """The requests that the store has not answered yet.
+
+    The first of them is found by the numbers alone, so the bodies of all earlier ones are neither read nor shuffled.
+    """
     answered = store.read(INGEST_LOG).where(F.col("source") == WEBHOOK)
-    return requests.join(answered, "arrival_seq", "left_anti")
+    if answered.isEmpty():
+        return requests
+    first_new = requests.join(answered, "arrival_seq", "left_anti").agg(F.min("arrival_seq")).first()[0]
+    recent = F.col("arrival_seq") >= F.lit(first_new)
+    return requests.where(recent).join(answered.where(recent), "arrival_seq", "left_anti")
 
 
-def required_trust(trust: Trust | None, verify: bool) -> Trust | None:
+def required_trust(trust: Trust | None, verify: bool = True) -> Trust | None:
     """What to check signatures against. Forgetting the keys is an error, not a way to turn the check off."""
     if verify and trust is None:
         raise ValueError("Checking signatures needs trusted keys")
@@ -102,7 +109,7 @@ def ingest_feeds(
     store: Store, mail: DataFrame, requests: DataFrame, trust: Trust, now: datetime | None = None
 ) -> IngestRun:
     """Ingest both feeds in their common arrival order."""
-    arrivals = events.union_feeds(new_mail(store, mail), new_requests(store, requests), required_trust(trust, True))
+    arrivals = events.union_feeds(new_mail(store, mail), new_requests(store, requests), required_trust(trust))
     return ingest(store, arrivals, now)
 
 

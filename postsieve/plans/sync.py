@@ -9,15 +9,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postsieve.functions.bounce_types import PERMANENT, is_permanent
+from postsieve.functions.bounce_types import is_permanent
 from postsieve.functions.times import utc_now
 from postsieve.operators import ledger, suppression
 from postsieve.operators.broadcasts import key_filter
-from postsieve.operators.facts import by_address, recipient_facts
+from postsieve.operators.facts import by_address, most_recent_first, recipient_facts
 from postsieve.operators.frames import side_by_side, union_all
+from postsieve.operators.ordering import check_limit, first_rows
 from postsieve.operators.submit import SubmissionAborted, submit_suppressions, sync_run_stats
 from postsieve.plans.reports import facts_of
-from postsieve.scratch import materialize, new_path
+from postsieve.scratch import checkpoint, materialize, new_path
 from postsieve.service.calls import CallPolicy, ClientFactory
 from postsieve.sources.store import Store
 from postsieve.sources.tables import EVENTS, LEDGER, RECIPIENTS
@@ -121,7 +122,8 @@ def candidates_among(store: Store, addresses: DataFrame) -> DataFrame:
     permanent = by_address(store.read(RECIPIENTS).where(is_permanent()).drop("recipient_json"))
     bounced = materialize(wanted(permanent))
     events = store.read(EVENTS, key_filter(bounced.selectExpr("event_id AS id"), "id"))
-    return suppression.candidate_lookup(addresses, recipient_facts(bounced, events), store.read(LEDGER, wanted))
+    pending = suppression.pending_candidates(recipient_facts(bounced, events), store.read(LEDGER, wanted))
+    return pending.join(addresses, "email_address", "left_semi")
 
 
 def work_off_backlog(
@@ -129,15 +131,21 @@ def work_off_backlog(
 ) -> DataFrame:
     """Make several runs of at most ``limit`` addresses, each on the ledger that the one before left.
 
-    Returns one row per run with its counts and the status after it. Bounces are rolled up only once for all runs.
+    Returns one row per run with its counts and the status after it. The runs can reach only the first ``runs`` times
+    ``limit`` pending addresses, so the store is rolled up once, and each run looks at just that queue.
     """
-    permanent = materialize(suppression.suppression_list(facts_of(store), PERMANENT))
-    progress, current = [], store.read(LEDGER)
+    check_limit(limit)
+    backlog = materialize(_for_submission(suppression.pending_candidates(facts_of(store), store.read(LEDGER))))
+    queue = materialize(first_rows(backlog, most_recent_first(), runs * limit))
+    behind_queue, queued = max(backlog.count() - runs * limit, 0), key_filter(queue, "email_address")
+
+    progress, waiting = [], queue
     for run_no in range(1, runs + 1):
-        due = suppression.still_pending(permanent, current, limit)
-        results = submit_and_record(store, due, client_factory, policy, now)
-        current = store.read(LEDGER)
-        row = side_by_side(sync_run_stats(results), suppression.submission_status(permanent, current))
+        due = first_rows(waiting, most_recent_first(), limit)
+        stats = sync_run_stats(submit_and_record(store, due, client_factory, policy, now))
+        waiting = checkpoint(suppression.exclude_suppressed(queue, store.read(LEDGER, queued)))
+        pending = waiting.selectExpr(f"count(*) + {behind_queue} AS pending")
+        row = side_by_side(stats, pending, suppression.ledger_counts(store.read(LEDGER)))
         progress.append(row.selectExpr(f"{run_no} AS run_no", "*"))
     return union_all(progress)
 

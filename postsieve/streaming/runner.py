@@ -4,16 +4,25 @@ Spark may hand a batch over again after a crash. Each commit therefore carries t
 batch whose mark is already in the store is not applied a second time.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from postsieve.scratch import scratch_scope
 from postsieve.sources.files import Folder
 from postsieve.sources.store import Store
 
+# State per address outgrows the executors' heap, which is where Spark keeps it by default.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class MicroBatch:
@@ -56,21 +65,24 @@ class StreamJob:
 
     def drain(self) -> None:
         """Process everything that has landed, then stop."""
-        self._writer().trigger(availableNow=True).start().awaitTermination()
+        self._start(availableNow=True).awaitTermination()
 
     def start(self, interval: str = "1 minute") -> StreamingQuery:
         """Keep running, and look for new input at the given interval."""
-        return self._writer().trigger(processingTime=interval).start()
+        return self._start(processingTime=interval)
 
-    def _writer(self) -> DataStreamWriter:
+    def _start(self, **trigger: str | bool) -> StreamingQuery:
         checkpoint = Folder(self.store.spark, f"{self.store.path}/_streams/{self.name}")
         if f"{self.name}.done" in self.store.newest().marks and not checkpoint.exists("offsets"):
             raise RuntimeError(f"The checkpoint {checkpoint.path} is gone, so new batches would pass for stored ones")
-        return (
+        writer = (
             self.rows.writeStream.outputMode("update" if self.stateful else "append")
             .option("checkpointLocation", checkpoint.path)
+            .trigger(**trigger)
             .foreachBatch(self._on_batch)
         )
+        with _unless_set(self.rows.sparkSession, STATE_SETTINGS if self.stateful else {}):
+            return writer.start()
 
     def _on_batch(self, rows: DataFrame, number: int) -> None:
         batch = MicroBatch(rows, number, self.name, self.store.newest())
@@ -80,3 +92,16 @@ class StreamJob:
         elif self.stateful:
             # Spark saves an aggregate's state only when its output is read.
             rows.write.format("noop").mode("append").save()
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, for as long as it takes a starting stream to copy them."""
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)

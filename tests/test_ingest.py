@@ -104,6 +104,13 @@ def test_an_event_without_identifiers_is_not_stored_twice_even_if_the_log_is_los
     assert column(ingest.ingest_notifications(store, requests, trust(spark)).replies, "outcome") == ["duplicate"] * 2
 
 
+def test_a_request_that_lands_after_later_ones_is_still_ingested(spark, store):
+    landed = [request(seq, envelope(f"n{seq}", payload(f"s{seq}"))) for seq in (1, 3, 2, 4)]
+    ingest.ingest_notifications(store, frame(spark, NOTIFICATION_REQUESTS, landed[:2]), trust(spark))
+    run = ingest.ingest_notifications(store, frame(spark, NOTIFICATION_REQUESTS, landed), trust(spark))
+    assert column(run.replies, "event_id") == [2, 4]
+
+
 def test_signature_checks_are_skipped_only_on_request(spark, store):
     # A forged request, made up for the test.
     forged = envelope("n", payload("s", "a@x.test"), Signature="AAAA")
