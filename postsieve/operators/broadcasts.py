@@ -5,13 +5,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SMALL_TABLE_ROWS = 100_000
+SMALL_TABLE_ROWS = 500_000
 BROADCAST_HASHES = 2_000_000
 
 
 def broadcast_if_small(table: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
-    """For lookup tables of short rows, such as cursors and keys, whose join must not shuffle the raw input."""
-    return F.broadcast(table) if table.count() <= max_rows else table
+    """Settle by a count how a table of short rows is joined.
+
+    Spark would go by file sizes, which know nothing of compression or of rows that are exploded on the way.
+    """
+    return table.hint("broadcast" if table.count() <= max_rows else "merge")
 
 
 def key_filter(batch: DataFrame, *key: str, max_rows: int = BROADCAST_HASHES) -> Callable[[DataFrame], DataFrame]:

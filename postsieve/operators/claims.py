@@ -110,7 +110,7 @@ def _contested(claims: DataFrame, held: DataFrame) -> DataFrame:
     groups = SaltedGroups(claims, _IDENTIFIER, spread_by="arrival_seq")
     identifiers = (
         groups.agg(F.expr("count(*) AS claims"), F.expr(f"min({_TURN}) FILTER (WHERE competes) AS first_turn"))
-        .join(held.withColumn("held", F.lit(True)), _IDENTIFIER, "left")
+        .join(held.withColumn("held", F.lit(True)).hint("merge"), _IDENTIFIER, "left")
         .where("held OR (claims > 1 AND first_turn IS NOT NULL)")
     )
     return groups.join(identifiers).withColumn("earliest", F.expr(f"{_TURN} <= first_turn"))

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postsieve.operators.broadcasts import key_filter
+from postsieve.operators.broadcasts import broadcast_if_small, key_filter
 from postsieve.operators.claims import lost_claims
 from postsieve.operators.events import ARRIVAL_KEY, IDENTIFIER_KINDS, MAIL, event_identifiers
 from postsieve.operators.skew import salted_lookup
@@ -49,22 +49,20 @@ def unseen_events(bounces: DataFrame, history: History, kinds: Sequence[str] = I
 
 
 def find_duplicates(arrivals: DataFrame, history: History, kinds: Sequence[str] = IDENTIFIER_KINDS) -> DataFrame:
-    """One row per arrival of which an identifier is taken, by the store or by an earlier accepted event.
+    """A written table of the arrivals of which an identifier is taken, by the store or an earlier accepted event.
 
     ``stored`` says whether the store holds one, and ``duplicate_of`` is the earliest accepted arrival that does.
     Mail that is no bounce takes nothing itself, but is checked for ``message_id_taken``.
     """
     claims = event_identifiers(arrivals, [*ARRIVAL_KEY, F.expr("rejection IS NULL AS competes")], kinds)
     claims = claims.where("competes OR kind = 'message_id'")
-    return (
-        lost_claims(claims, history.relevant_to(claims, kinds))
-        .groupBy(*ARRIVAL_KEY)
-        .agg(
-            F.expr("bool_or(holder IS NULL) AS stored"),
-            F.expr("min(holder) AS duplicate_of"),
-            F.expr("bool_or(kind = 'message_id') AS message_id_taken"),
-        )
+    lost = lost_claims(claims, history.relevant_to(claims, kinds))
+    duplicates = lost.groupBy(*ARRIVAL_KEY).agg(
+        F.expr("bool_or(holder IS NULL) AS stored"),
+        F.expr("min(holder) AS duplicate_of"),
+        F.expr("bool_or(kind = 'message_id') AS message_id_taken"),
     )
+    return broadcast_if_small(materialize(duplicates))
 
 
 def dedupe_events(bounces: DataFrame, history: History, kinds: Sequence[str] = IDENTIFIER_KINDS) -> DataFrame:

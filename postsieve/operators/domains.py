@@ -11,7 +11,7 @@ from postsieve.operators.broadcasts import broadcast_if_small
 from postsieve.operators.components import connected_components
 from postsieve.operators.facts import by_address
 from postsieve.operators.frames import evaluate_once
-from postsieve.operators.skew import SaltedGroups, salted_lookup
+from postsieve.operators.skew import SaltedGroups
 from postsieve.operators.suppression import mark_suppressed
 from postsieve.operators.triage import REMOVE_NOW, WATCH
 from postsieve.scratch import materialize
@@ -83,9 +83,11 @@ def domain_typos(recipients: DataFrame, ratio: float = 20) -> DataFrame:
     near_lengths = popular.selectExpr("explode(sequence(length(domain) - 1, length(domain) + 1)) AS length").distinct()
     suspects = sizes.join(broadcast_if_small(near_lengths), F.length("domain") == F.col("length"), "left_semi")
 
+    # The domains under one key differ in a single character, so no key can be hotter than the alphabet is large.
     largest = _edit_keys(popular).groupBy(*_EDIT_KEY).agg(F.expr("min(struct(-addresses AS rank, domain)) AS best"))
     return (
-        salted_lookup(_edit_keys(suspects), largest, _EDIT_KEY, spread_by="domain")
+        _edit_keys(suspects)
+        .join(broadcast_if_small(materialize(largest)), _EDIT_KEY)
         .where(-F.col("best.rank") >= F.col("addresses") * ratio)
         .groupBy("domain", "addresses")
         .agg(F.min("best").alias("best"))

@@ -14,11 +14,12 @@ class SaltedGroups:
     Adaptive execution cannot split a skewed join whose other side comes straight from an aggregate, and a window
     would do no better. Here each row gets one of 64 salts. The aggregate notes in a bit mask which salts its key
     has, and is copied for just those: a rare key once, a hot key 64 times. Both sides of the join are then plain
-    shuffles, which adaptive execution can split further.
+    shuffles, which adaptive execution can split further. Neither is ever broadcast: Spark's size estimates ignore
+    ``explode``, and can be short by orders of magnitude.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], spread_by: str):
-        """``spread_by`` names a column whose values differ among the rows of a key."""
+        """``spread_by`` names a column whose values differ among the rows of a key. The rows are read twice."""
         self._keys = list(keys)
         self._rows = rows.withColumn("_salt", F.expr(f"int(pmod(xxhash64({spread_by}), {SALTS}))"))
 
@@ -30,7 +31,7 @@ class SaltedGroups:
         """The rows, each with the columns of its key's row."""
         every_salt = per_key.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
         copies = every_salt.where("getbit(_salts, _salt) = 1")
-        return self._rows.join(copies, [*self._keys, "_salt"], how).drop("_salt", "_salts")
+        return self._rows.join(copies.hint("merge"), [*self._keys, "_salt"], how).drop("_salt", "_salts")
 
 
 def salted_lookup(
@@ -38,4 +39,4 @@ def salted_lookup(
 ) -> DataFrame:
     """Join rows that may have hot keys to a table with at most one row per key."""
     groups = SaltedGroups(rows, keys, spread_by)
-    return groups.join(groups.agg().join(table, list(keys)), how)
+    return groups.join(groups.agg().join(table.hint("merge"), list(keys)), how)

@@ -131,7 +131,7 @@ def ingest_changes(
 ) -> dict[Table, DataFrame]:
     """The rows that a batch of arrivals adds to each table."""
     arrivals = materialize(arrivals)
-    outcomes = dedupe.ingest_outcomes(arrivals, materialize(_duplicates(store, arrivals, kinds)))
+    outcomes = dedupe.ingest_outcomes(arrivals, _duplicates(store, arrivals, kinds))
     scanned = arrivals.where(F.col("source") == MAIL).selectExpr("label", "imap_uid AS uid")
     return event_changes(store, outcomes.where("accepted"), among=arrivals, kinds=kinds) | {
         INGEST_LOG: _log_rows(outcomes),

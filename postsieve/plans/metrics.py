@@ -25,7 +25,7 @@ def write_feed_metrics(
     """
     counted = ["message_type", "listed_addresses"]
     arrivals = dedupe.identities(request_arrivals(requests, trust, counted), *counted, "bounce_type", "bounce_subtype")
-    outcomes = dedupe.ingest_outcomes(arrivals, materialize(dedupe.find_duplicates(arrivals, history_of(store))))
+    outcomes = dedupe.ingest_outcomes(arrivals, dedupe.find_duplicates(arrivals, history_of(store)))
 
     mentions = materialize(mark_suppressed(feed_quality.permanent_mentions(outcomes), store.read(LEDGER)))
     skipped = mentions.where("suppressed").withColumn("result", F.lit("skipped"))

@@ -97,7 +97,7 @@ def merge_legacy_events(store: Store, old_events: DataFrame) -> DataFrame:
             "IF(is_bounce, NULL, 'non_bounce') AS rejection",
         ).withColumnRenamed("id", "arrival_seq")
     )
-    duplicates = materialize(dedupe.find_duplicates(events.bounces_among(old), history_of(store)))
+    duplicates = dedupe.find_duplicates(events.bounces_among(old), history_of(store))
     judged = old.join(duplicates, events.ARRIVAL_KEY, "left").withColumn("outcome", F.expr(_MERGE_OUTCOME))
 
     ends = side_by_side(store.read(EVENTS).selectExpr("min(id) AS first"), old.selectExpr("max(arrival_seq) AS last"))
