@@ -8,6 +8,7 @@ import email
 import re
 from collections.abc import Iterator
 from email.message import Message
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -60,7 +61,8 @@ def decoded_body(raw: Column) -> Column:
     """The readable text of any mail; null where the mail is null or cannot be decoded."""
 
     def decode_batch(messages: pa.Array) -> pa.Array:
-        return pa.array([_readable_text(message) if message else None for message in messages.to_pylist()], pa.string())
+        decode_once = cache(_readable_text)
+        return pa.array([decode_once(message) if message else None for message in messages.to_pylist()], pa.string())
 
     return F.arrow_udf(decode_batch, "string")(raw)
 

@@ -33,6 +33,7 @@ _SHARED_COLUMNS = (
     "received_at AS created_at",
     "bounce_type",
     "bounce_subtype",
+    "addresses",
     "recipients",
     "recipient_count",
 )

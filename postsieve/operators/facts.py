@@ -16,6 +16,7 @@ _LATEST_BOUNCE = """
     max(struct(seen_at AS last_seen, event_id, recipient_id, bounce_type, bounce_subtype, diagnostic_code,
                subject AS last_subject, message_id AS last_message_id, ses_message_id AS last_ses_message_id))"""
 
+RECIPIENT_FIELDS = ["id", "event_id", "email_address", "bounce_type", "bounce_subtype", "diagnostic_code"]
 LATEST_DETAILS = ["diagnostic_code", "last_subject", "last_message_id", "last_ses_message_id"]
 
 
@@ -59,6 +60,20 @@ def type_counts() -> list[Column]:
     return [F.count_if(is_permanent()).alias("permanent_count"), F.count_if(is_transient()).alias("transient_count")]
 
 
+def count_increments() -> dict[str, Column]:
+    """By how much one bounce raises each of its address's three counts."""
+    return {
+        "total_count": F.lit(1).cast("bigint"),
+        "permanent_count": is_permanent().cast("bigint"),
+        "transient_count": is_transient().cast("bigint"),
+    }
+
+
+def summed_counts() -> list[Column]:
+    """Aggregates that add up any mix of ``count_increments`` and earlier counts."""
+    return [F.sum(count).alias(count) for count in ("total_count", "permanent_count", "transient_count")]
+
+
 def latest_per_address(facts: DataFrame, *counts: Column) -> DataFrame:
     """One row per address with the given aggregates and the fields of its latest bounce.
 

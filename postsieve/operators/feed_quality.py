@@ -7,9 +7,10 @@ from postsieve.functions.bounce_types import is_permanent
 from postsieve.functions.text import or_default
 from postsieve.functions.times import micros_between
 from postsieve.operators.components import connected_components
-from postsieve.operators.events import ARRIVAL_KEY, MAIL, WEBHOOK, event_identifiers, explode_recipients
+from postsieve.operators.events import ARRIVAL_KEY, MAIL, WEBHOOK, event_identifiers
 from postsieve.operators.facts import recipient_facts
 from postsieve.operators.frames import first_match, union_all
+from postsieve.operators.payloads import explode_addresses
 from postsieve.operators.skew import SaltedGroups
 
 MAIL_REJECTIONS = ("duplicate_headers", "duplicate_events", "non_json", "non_bounce", "unreadable")
@@ -92,7 +93,7 @@ def recipients_lost_to_dedupe(deduped: DataFrame, recipients: DataFrame, events:
     """The pairs of sent mail and address that only rejected events report. ``deduped`` comes from ``dedupe_events``."""
     pair = ["ses_message_id", "email_address"]
     return (
-        explode_recipients(deduped.where("ses_message_id IS NOT NULL"), ["ses_message_id", "arrival_seq", "outcome"])
+        explode_addresses(deduped.where("ses_message_id IS NOT NULL"))
         .groupBy(*pair)
         .agg(
             F.count("*").alias("reports"),

@@ -65,6 +65,11 @@ def parse_bounces(rows: DataFrame) -> DataFrame:
     )
 
 
+def explode_addresses(bounces: DataFrame) -> DataFrame:
+    """One row per parsed bounce and distinct ``email_address``, for work that needs no delivery details."""
+    return bounces.withColumn("email_address", F.explode("addresses"))
+
+
 @cache
 def _bounce_fields() -> dict[str, Column]:
     bounce = PAYLOAD["bounce"]

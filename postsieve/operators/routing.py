@@ -8,7 +8,7 @@ from postsieve.functions.times import HOUR_US, floor_time
 from postsieve.functions.variants import with_json
 from postsieve.operators.envelopes import notification_scan
 from postsieve.operators.frames import evaluate_once
-from postsieve.operators.payloads import PAYLOAD, parse_bounces, unwrap_envelope
+from postsieve.operators.payloads import PAYLOAD, explode_addresses, parse_bounces, unwrap_envelope
 from postsieve.operators.signatures import Trust, verify_signatures
 
 _CONTENT_ROUTE = """
@@ -58,7 +58,7 @@ def unverified_bounce_targets(routed: DataFrame) -> DataFrame:
     """The addresses reported as Permanent by requests that only the signature check keeps out."""
     forged = routed.where("route = 'bad_signature' AND content_route = 'accepted'").where(is_permanent())
     return (
-        forged.select("arrival_seq", "verdict", F.explode("addresses").alias("email_address"))
+        explode_addresses(forged)
         .groupBy("email_address")
         .agg(
             F.count("*").alias("requests"),

@@ -30,7 +30,10 @@ def exclude_suppressed(rows: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def mark_suppressed(rows: DataFrame, ledger: DataFrame, address: str = "email_address") -> DataFrame:
-    """Add ``suppressed``, never null, for a column of addresses that are already in their stored form."""
+    """Add ``suppressed``, never null, for a column of addresses that are already in their stored form.
+
+    The ledger side is not aggregated, which leaves adaptive execution free to split the rows of a hot address.
+    """
     successes = suppressed_addresses(ledger).selectExpr(f"email_address AS {address}", "true AS suppressed")
     return rows.join(successes, address, "left").selectExpr(*rows.columns, "suppressed IS NOT NULL AS suppressed")
 

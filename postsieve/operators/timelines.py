@@ -5,9 +5,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postsieve.functions.bounce_types import is_permanent, is_transient
 from postsieve.functions.times import floor_time, micros_between
-from postsieve.operators.facts import by_address, type_counts
+from postsieve.operators.facts import by_address, count_increments, summed_counts, type_counts
 from postsieve.operators.frames import union_all
 from postsieve.operators.ordering import running_totals
 from postsieve.operators.triage import REMOVE_NOW, section_field
@@ -21,20 +20,13 @@ _RUNNING_COUNTS = {
 
 def count_steps(recipients: DataFrame) -> DataFrame:
     """Each recipient row as the step by which it raises its address's three counts."""
-    return by_address(recipients).select(
-        "email_address",
-        "id",
-        "event_id",
-        "created_at",
-        F.lit(1).cast("bigint").alias("total_count"),
-        is_permanent().cast("bigint").alias("permanent_count"),
-        is_transient().cast("bigint").alias("transient_count"),
-    )
+    increments = (step.alias(count) for count, step in count_increments().items())
+    return by_address(recipients).select("email_address", "id", "event_id", "created_at", *increments)
 
 
 def add_up_counts(*steps: DataFrame) -> DataFrame:
     """The three counts per address, over any mix of steps and earlier sums."""
-    return union_all(steps).groupBy("email_address").agg(*(F.sum(c).alias(c) for c in _RUNNING_COUNTS.values()))
+    return union_all(steps).groupBy("email_address").agg(*summed_counts())
 
 
 def _after_step(field: str) -> Column:
@@ -108,7 +100,10 @@ def bounce_episodes(recipients: DataFrame, gap: timedelta = timedelta(hours=72))
 
 
 def bounces_after_suppression(recipients: DataFrame, events: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Suppressed addresses with bounces stored after their submission, and the labels under which those came."""
+    """Suppressed addresses with bounces stored after their submission, and the labels under which those came.
+
+    Both joins have plain shuffles on either side, so adaptive execution splits a hot address or event.
+    """
     suppressed = ledger.where("status = 'success' AND submitted_at IS NOT NULL").select("email_address", "submitted_at")
     return (
         by_address(recipients.select("email_address", "event_id"))

@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from postsieve.functions.bounce_types import TRANSIENT
 from postsieve.operators.facts import (
     LATEST_DETAILS,
+    count_increments,
     filter_bounce_class,
     latest_per_address,
     most_recent_first,
+    summed_counts,
     type_counts,
 )
+from postsieve.operators.frames import union_all
 from postsieve.operators.ordering import first_rows, number_rows
 
 REMOVE_NOW, WATCH, IGNORE = BUCKETS = ("remove now", "watch", "ignore for now")
@@ -121,11 +124,24 @@ def triage_classify(counts: DataFrame) -> DataFrame:
 
 
 def address_triage(facts: DataFrame) -> DataFrame:
-    """One row per address: its counts, its latest bounce of any type, and the decision. Works on streams too."""
+    """One row per address: its counts, its latest bounce of any type, and the decision."""
     rolled_up = latest_per_address(facts, F.count("*").alias("total_count"), *type_counts())
     return triage_classify(rolled_up).selectExpr(*TRIAGE_COLUMNS)
 
 
+def updated_triage(earlier: DataFrame, facts: DataFrame) -> DataFrame:
+    """The new rows of a running triage for the addresses in ``facts``, whichever order bounces arrive in.
+
+    Such rows carry the ids of their latest bounce, so that a later one with the same time can be ranked against it.
+    """
+    renamed = {"seen_at": "last_seen", "event_id": "last_event_id", "recipient_id": "last_recipient_id"}
+    steps = facts.withColumnsRenamed(renamed).withColumns(count_increments() | {"changed": F.lit(True)})
+    latest = F.max(F.struct(*renamed.values(), "bounce_type", "diagnostic_code")).alias("latest")
+    merged = union_all([steps, earlier]).groupBy("email_address")
+    totals = merged.agg(latest, *summed_counts(), F.bool_or("changed").alias("changed")).where("changed")
+    return triage_classify(totals.select("*", "latest.*").drop("latest", "changed"))
+
+
 def report_order() -> list[Column]:
     return [section_field("rank"), *most_recent_first()]
 

@@ -130,7 +130,7 @@ def ingest_changes(
     store: Store, arrivals: DataFrame, now: datetime, kinds: Sequence[str] = IDENTIFIER_KINDS
 ) -> dict[Table, DataFrame]:
     """The rows that a batch of arrivals adds to each table."""
-    arrivals = materialize(arrivals)
+    arrivals = materialize(arrivals.drop("addresses"))
     outcomes = dedupe.ingest_outcomes(arrivals, _duplicates(store, arrivals, kinds))
     scanned = arrivals.where(F.col("source") == MAIL).selectExpr("label", "imap_uid AS uid")
     return event_changes(store, outcomes.where("accepted"), among=arrivals, kinds=kinds) | {

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from postsieve.functions.times import instant, utc_now
 from postsieve.operators import suppression, triage
+from postsieve.operators.broadcasts import key_filter
 from postsieve.operators.cursors import last_scan
 from postsieve.operators.facts import LATEST_DETAILS, most_recent_first, recipient_facts
 from postsieve.operators.frames import side_by_side
@@ -44,6 +45,11 @@ def facts_of(store: Store) -> DataFrame:
     return recipient_facts(store.read(RECIPIENTS), store.read(EVENTS))
 
 
+def facts_among(store: Store, recipients: DataFrame) -> DataFrame:
+    """The facts of a written batch of recipient rows. While that is small, other events are scanned, not shuffled."""
+    return recipient_facts(recipients, store.read(EVENTS, key_filter(recipients.selectExpr("event_id AS id"), "id")))
+
+
 def triage_of(store: Store, bucket: str | None = None, limit: int | None = None) -> DataFrame:
     """The triage of a store, optionally under a bucket filter. A limit keeps the first rows in report order."""
     rows = triage.triage_bucket_filter(triage.address_triage(facts_of(store)), bucket)

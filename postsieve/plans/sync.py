@@ -13,15 +13,15 @@ from postsieve.functions.bounce_types import is_permanent
 from postsieve.functions.times import utc_now
 from postsieve.operators import ledger, suppression
 from postsieve.operators.broadcasts import key_filter
-from postsieve.operators.facts import by_address, most_recent_first, recipient_facts
+from postsieve.operators.facts import RECIPIENT_FIELDS, by_address, most_recent_first
 from postsieve.operators.frames import side_by_side, union_all
 from postsieve.operators.ordering import check_limit, first_rows
 from postsieve.operators.submit import SubmissionAborted, submit_suppressions, sync_run_stats
-from postsieve.plans.reports import facts_of
+from postsieve.plans.reports import facts_among, facts_of
 from postsieve.scratch import checkpoint, materialize, new_path
 from postsieve.service.calls import CallPolicy, ClientFactory
 from postsieve.sources.store import Store
-from postsieve.sources.tables import EVENTS, LEDGER, RECIPIENTS
+from postsieve.sources.tables import LEDGER, RECIPIENTS
 
 log = logging.getLogger(__name__)
 
@@ -119,10 +119,9 @@ def _for_submission(candidates: DataFrame) -> DataFrame:
 def candidates_among(store: Store, addresses: DataFrame) -> DataFrame:
     """The pending candidates among a written table of distinct addresses. The store is scanned, not shuffled."""
     wanted = key_filter(addresses, "email_address")
-    permanent = by_address(store.read(RECIPIENTS).where(is_permanent()).drop("recipient_json"))
-    bounced = materialize(wanted(permanent))
-    events = store.read(EVENTS, key_filter(bounced.selectExpr("event_id AS id"), "id"))
-    pending = suppression.pending_candidates(recipient_facts(bounced, events), store.read(LEDGER, wanted))
+    permanent = by_address(store.read(RECIPIENTS).where(is_permanent()).select(*RECIPIENT_FIELDS))
+    facts = facts_among(store, materialize(wanted(permanent)))
+    pending = suppression.pending_candidates(facts, store.read(LEDGER, wanted))
     return pending.join(addresses, "email_address", "left_semi")
 
 

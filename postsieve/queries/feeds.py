@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postsieve.operators import dedupe, events, feed_quality
+from postsieve.operators import dedupe, events, feed_quality, triage
 from postsieve.operators.events import ARRIVAL_KEY
+from postsieve.operators.payloads import explode_addresses
 from postsieve.plans.ingest import history_of, new_mail
 from postsieve.plans.metrics import write_feed_metrics
+from postsieve.plans.reports import facts_of
 from postsieve.queries.dataset import Dataset
 from postsieve.service.clients import NO_WAITING, OfflineClient
 from postsieve.sources.tables import EVENTS, RECIPIENTS
@@ -49,11 +51,19 @@ def duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def recipients_lost_to_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Real bounces that are dropped as duplicates, such as a second report on one sent mail for other recipients."""
     data = Dataset(spark, data_dir)
-    bounces = dedupe.identities(data.incoming_bounces(), "bounce_type", "bounce_subtype", "recipients")
+    bounces = dedupe.identities(data.incoming_bounces(), "bounce_type", "addresses")
     judged = dedupe.dedupe_events(bounces, history_of(data.store))
     return feed_quality.recipients_lost_to_dedupe(judged, data.read(RECIPIENTS), data.read(EVENTS))
 
 
+def triage_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The addresses that the incoming bounces add to the triage or move to another recommendation."""
+    data = Dataset(spark, data_dir)
+    bounces = dedupe.identities(data.incoming_bounces(), "bounce_type", "addresses")
+    accepted = dedupe.dedupe_events(bounces, history_of(data.store)).where("outcome = 'accepted'")
+    return triage.triage_changes(facts_of(data.store), explode_addresses(accepted))
+
+
 def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sent mail, which feeds reported its bounce and how much later the mail came than the request."""
     return feed_quality.feed_reconciliation(Dataset(spark, data_dir).incoming_bounces())

@@ -99,7 +99,8 @@ SUPPRESSION_TRIGGERS = Table(
 LIVE_TRIAGE = Table(
     "live_triage",
     """email_address string, last_seen string, total_count bigint, permanent_count bigint, transient_count bigint,
-    bounce_type string, diagnostic_code string, decision_bucket string, decision_reason string""",
+    bounce_type string, diagnostic_code string, decision_bucket string, decision_reason string, last_event_id bigint,
+    last_recipient_id bigint""",
     key=("email_address",),
 )
 REMOVAL_ALERTS = Table(

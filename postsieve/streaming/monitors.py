@@ -7,31 +7,40 @@ from pyspark.sql import DataFrame
 
 from postsieve.operators import ledger, routing, timelines
 from postsieve.operators.broadcasts import key_filter
-from postsieve.operators.facts import recipient_facts
+from postsieve.operators.facts import RECIPIENT_FIELDS, by_address
 from postsieve.operators.signatures import Trust
-from postsieve.operators.triage import address_triage
+from postsieve.operators.triage import updated_triage
+from postsieve.plans.reports import facts_among
 from postsieve.scratch import materialize
 from postsieve.sources.store import Store
-from postsieve.sources.tables import ALERT_COUNTS, HOURLY_REQUESTS, LEDGER, LIVE_TRIAGE, REMOVAL_ALERTS, Table
+from postsieve.sources.tables import ALERT_COUNTS, HOURLY_REQUESTS, LEDGER, LIVE_TRIAGE, REMOVAL_ALERTS
 from postsieve.streaming.runner import MicroBatch, StreamJob, pin_starting_version
 
 
-def stream_address_triage(store: Store, recipients: DataFrame, events: DataFrame) -> StreamJob:
-    """Keep ``LIVE_TRIAGE`` current from a stream of recipient rows, in any order, and a table of their events."""
-    return _keep_current(store, LIVE_TRIAGE, address_triage(recipient_facts(recipients, events)))
+def stream_address_triage(store: Store, recipients: DataFrame) -> StreamJob:
+    """Keep ``LIVE_TRIAGE`` current from a stream of recipient rows, in any order, whose events are in the store.
+
+    The table is its own state. A stream-static join would shuffle all events for every large batch, and would not see
+    those stored after the stream began.
+    """
+
+    def upsert(batch: MicroBatch) -> None:
+        bounced = materialize(batch.rows)
+        earlier = batch.store.read(LIVE_TRIAGE, key_filter(bounced, "email_address"))
+        changed = updated_triage(earlier, facts_among(batch.store, bounced))
+        batch.store.commit(add={LIVE_TRIAGE: changed}, marks=batch.mark())
+
+    return StreamJob(store, LIVE_TRIAGE.name, by_address(recipients).select(*RECIPIENT_FIELDS), upsert)
 
 
 def stream_hourly_requests(store: Store, requests: DataFrame, trust: Trust | None) -> StreamJob:
     """Keep ``HOURLY_REQUESTS`` current from a stream of webhook requests, in any order."""
-    hourly = routing.hourly_requests(routing.route_notifications(requests, trust))
-    return _keep_current(store, HOURLY_REQUESTS, hourly)
 
-
-def _keep_current(store: Store, table: Table, aggregate: DataFrame) -> StreamJob:
     def upsert(batch: MicroBatch) -> None:
-        batch.store.commit(add={table: batch.rows}, marks=batch.mark())
+        batch.store.commit(add={HOURLY_REQUESTS: batch.rows}, marks=batch.mark())
 
-    return StreamJob(store, table.name, aggregate.select(*table.columns), upsert, stateful=True)
+    hourly = routing.hourly_requests(routing.route_notifications(requests, trust))
+    return StreamJob(store, HOURLY_REQUESTS.name, hourly, upsert, stateful=True)
 
 
 def stream_ledger(store: Store, attempts: DataFrame) -> StreamJob:

@@ -4,14 +4,14 @@ Spark may hand a batch over again after a crash. Each commit therefore carries t
 batch whose mark is already in the store is not applied a second time.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from postsieve.scratch import scratch_scope
+from postsieve.session import temporary_defaults
 from postsieve.sources.files import Folder
 from postsieve.sources.store import Store
 
@@ -81,7 +81,7 @@ class StreamJob:
             .trigger(**trigger)
             .foreachBatch(self._on_batch)
         )
-        with _unless_set(self.rows.sparkSession, STATE_SETTINGS if self.stateful else {}):
+        with temporary_defaults(self.rows.sparkSession, STATE_SETTINGS if self.stateful else {}):
             return writer.start()
 
     def _on_batch(self, rows: DataFrame, number: int) -> None:
@@ -92,16 +92,3 @@ class StreamJob:
         elif self.stateful:
             # Spark saves an aggregate's state only when its output is read.
             rows.write.format("noop").mode("append").save()
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in the settings that the session leaves open, for as long as it takes a starting stream to copy them."""
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in missing:
-            spark.conf.unset(key)

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -6,12 +7,21 @@ import pytest
 from postsieve import Store, get_spark
 from tests.support.awkward import write_awkward_tables
 from tests.support.builders import write_tables
+from tests.support.compare import rows_of
 
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone far from UTC, with daylight saving time, shows up any result that depends on the session's zone.
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "America/St_Johns"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        # A zone far from UTC, with daylight saving time, shows up any result that depends on the session's zone.
+        "spark.sql.session.timeZone": "America/St_Johns",
+        # The tests run thousands of small jobs in a small heap.
+        "spark.sql.ui.retainedExecutions": "10",
+        "spark.ui.retainedJobs": "50",
+        "spark.ui.retainedStages": "50",
+        "spark.buffer.pageSize": "1m",
+    }
     session = get_spark("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
@@ -43,6 +53,14 @@ def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(scope="session")
+def results(request, spark, data_dir):
+    """A future of the rows of each selected test's ``query``. Small queries mostly wait, so several run at once."""
+    selected = {test.callspec.params["query"] for test in request.session.items if "results" in test.fixturenames}
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {query: pool.submit(lambda run=query: rows_of(run(spark, data_dir))) for query in selected}
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))

@@ -1,11 +1,13 @@
 """The commands, driven the way an operator would drive them."""
 
 import json
+from pathlib import Path
 
 import pytest
 
 from postsieve import Store
-from postsieve.cli import main
+from postsieve.cli import COMMANDS, main
+from postsieve.queries.catalog import ready_made_queries
 from postsieve.sources.tables import EVENTS, LEDGER, MAILBOX_MESSAGES, NOTIFICATION_REQUESTS, SCAN_STATE
 from tests.support.builders import PROVIDER, envelope, land, mail, notice, payload, request
 from tests.support.compare import column
@@ -86,5 +88,12 @@ def test_upkeep_and_exports_on_a_branch(spark, run, awkward_dir, tmp_path):
     assert "maíl.test" in run("query", store, "domain_typos")
 
 
+def test_every_command_and_query_is_documented():
+    root = Path(__file__).parent.parent
+    readme, listing = (root / "README.md").read_text(), (root / "docs" / "queries.md").read_text()
+    assert [command for command in COMMANDS if f"`{command.__name__.replace('_', '-')}`" not in readme] == []
+    assert [name for name in ready_made_queries() if f"| `{name}` |" not in listing] == []
+
+
 def test_a_mistyped_store_is_reported(run, tmp_path):
     assert "no store" in run("status", tmp_path / "nowhere", status=1)

@@ -45,8 +45,8 @@ QUERIES = [
 
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-def test_query_equals_sequential_version(spark, data_dir, query):
-    assert_same_rows(query(spark, data_dir), list(getattr(expected, query.__name__)(Feeds(data_dir))))
+def test_query_equals_sequential_version(results, data_dir, query):
+    assert_same_rows(results[query].result(), list(getattr(expected, query.__name__)(Feeds(data_dir))))
 
 
 @pytest.fixture
@@ -75,7 +75,7 @@ def test_triage_changes_are_the_difference_of_two_triages(spark, data_dir, enlar
         for new in run_sql(sql, enlarged_dir)
         if (old := before.get(new["email_address"], {})).get("section") != new["section"]
     ]
-    assert_same_rows(ingestion.triage_changes(spark, data_dir), changes)
+    assert_same_rows(feeds.triage_changes(spark, data_dir), changes)
 
 
 def test_limited_runs_retry_failures_in_their_place(spark, data_dir):

@@ -35,5 +35,5 @@ CASES = [
 
 
 @pytest.mark.parametrize(("query", "sql"), CASES)
-def test_query_equals_its_sql(spark, data_dir, query, sql):
-    assert_same_rows(query(spark, data_dir), run_sql(sql, data_dir))
+def test_query_equals_its_sql(results, data_dir, query, sql):
+    assert_same_rows(results[query].result(), run_sql(sql, data_dir))

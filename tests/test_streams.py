@@ -61,6 +61,11 @@ def shuffled(rows):
     return random.Random(1).sample(rows, len(rows))
 
 
+def dealt_out(rows):
+    """Neighbouring rows, which may tie, end up in different thirds."""
+    return rows[2::3] + rows[1::3] + rows[::3]
+
+
 def test_mail_that_lands_out_of_uid_order_is_not_lost(store, feed_through_crashes):
     batches = [
         [mail(1, notice("<a>", payload("s1", "a@x.test")), uid=50)],
@@ -75,10 +80,12 @@ def test_mail_that_lands_out_of_uid_order_is_not_lost(store, feed_through_crashe
     assert column(store.read(SCAN_STATE), "last_uid", "label") == [50]
 
 
-def test_triage_from_rows_in_any_order(data, store, feed_through_crashes):
-    define = partial(monitors.stream_address_triage, store, events=data.read(EVENTS))
-    feed_through_crashes(RECIPIENTS, in_thirds(shuffled(Feeds(data.folder).table(RECIPIENTS.name))), define)
-    assert_same_rows(store.newest().read(LIVE_TRIAGE), run_sql(streams_sql.STREAM_ADDRESS_TRIAGE, data.folder))
+@pytest.mark.parametrize("disorder", [shuffled, dealt_out])
+def test_triage_from_rows_in_any_order(data, feed_through_crashes, disorder):
+    store, rows = data.working_store(), Feeds(data.folder).table(RECIPIENTS.name)
+    feed_through_crashes(RECIPIENTS, in_thirds(disorder(rows)), partial(monitors.stream_address_triage, store))
+    triage = store.newest().read(LIVE_TRIAGE).drop("last_event_id", "last_recipient_id")
+    assert_same_rows(triage, run_sql(streams_sql.STREAM_ADDRESS_TRIAGE, data.folder))
 
 
 def test_hourly_counts_from_requests_in_any_order(data, store, feed_through_crashes):
