@@ -53,7 +53,7 @@ OPTIONS = {
     "--retries": {"type": int, "default": CallPolicy.max_retries, "help": "when throttled (default: %(default)s)"},
     "--profile": {"help": "the AWS profile"},
     "--region": {"help": "the AWS region"},
-    "--offline": {"action": "store_true", "help": "rehearse with a stand-in service; do this on a branch"},
+    "--offline": {"action": "store_true", "help": "rehearse on a branch with a stand-in service"},
     "--recent": {"type": int, "default": 10, "help": "attempts to show (default: %(default)s)"},
     "--force": {"action": "store_true", "help": "replace a store that holds rows"},
 }
@@ -93,13 +93,14 @@ def ingest_requests(spark: SparkSession, args: Arguments) -> None:
 @command(f"store --mail --requests --every --files-per-batch --suppress {TRUST_OPTIONS} {SERVICE_OPTIONS}")
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Ingest mail, webhook requests or both as a stream that resumes where it stopped."""
+    store = Store(spark, args.store)
     job = feeds.stream_ingest(
-        Store(spark, args.store),
+        store,
         MAILBOX_MESSAGES.stream(spark, args.mail, args.files_per_batch) if args.mail else None,
         NOTIFICATION_REQUESTS.stream(spark, args.requests, args.files_per_batch) if args.requests else None,
         trust=_trust(spark, args) if args.requests else None,
         verify=not args.skip_signature_checks,
-        suppression=feeds.InlineSuppression(*_service(args)) if args.suppress else None,
+        suppression=feeds.InlineSuppression(*_service(args, store)) if args.suppress else None,
     )
     if args.every:
         job.start(args.every).awaitTermination()
@@ -141,7 +142,8 @@ def scrub(spark: SparkSession, args: Arguments) -> None:
 def suppress(spark: SparkSession, args: Arguments) -> None:
     """Submit the pending addresses. --output keeps each result, or the plan of a dry run, as CSV."""
     settings = {"limit": args.limit, "batch_size": args.batch_size, "dry_run": args.dry_run}
-    run = sync.sync_suppressions(Store.existing(spark, args.store), *_service(args), **settings)
+    store = Store.existing(spark, args.store)
+    run = sync.sync_suppressions(store, *_service(args, store), **settings)
     results = run.results.orderBy("position") if args.dry_run else run.results
     if args.output:
         reports.export(results, args.output, "csv")
@@ -241,7 +243,9 @@ def _trust(spark: SparkSession, args: Arguments) -> Trust | None:
     return Trust(SIGNING_KEYS.read(spark, args.keys), args.provider_domain)
 
 
-def _service(args: Arguments) -> tuple[ClientFactory, CallPolicy]:
+def _service(args: Arguments, store: Store) -> tuple[ClientFactory, CallPolicy]:
+    if args.offline and not store.is_branch:
+        raise ValueError("--offline records successes that never happened, so it works only on a branch")
     client_factory = OfflineClient if args.offline else partial(AwsClient, args.profile, args.region)
     return client_factory, CallPolicy(max_retries=args.retries, pause=args.pause)
 

@@ -4,6 +4,7 @@ A run decodes its input once, removes duplicates, and commits events, identifier
 and the mailbox cursors as one unit. A run that dies changes nothing, so the remedy is to start it again.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -21,6 +22,8 @@ from postsieve.scratch import materialize, scratch_scope, write_table
 from postsieve.sources.store import Store
 from postsieve.sources.tables import EVENTS, IDENTIFIERS, INGEST_LOG, RECIPIENTS, SCAN_STATE, Table
 
+log = logging.getLogger(__name__)
+
 # What a webhook answers for each outcome. Any other outcome is a bad request.
 HTTP_STATUS = {"inserted": 200, "duplicate": 200, "confirmation": 200, "bad_signature": 403}
 BAD_REQUEST = 400
@@ -122,8 +125,16 @@ def ingest(
 ) -> IngestRun:
     """Store the arrivals that are new bounces, and log what became of each."""
     with scratch_scope(store.spark):
-        written = store.commit(add=ingest_changes(store, arrivals, now or utc_now(), kinds), marks=marks)
-    return IngestRun(store.spark, written)
+        return commit_changes(store, ingest_changes(store, arrivals, now or utc_now(), kinds), marks)
+
+
+def commit_changes(store: Store, changes: Mapping[Table, DataFrame], marks: Mapping[str, int] | None) -> IngestRun:
+    """Commit ``ingest_changes`` as one unit, and report the count of each outcome."""
+    run = IngestRun(store.spark, store.commit(add=changes, marks=marks))
+    if log.isEnabledFor(logging.INFO):
+        counts = sorted(f"{row.source} {row.outcome}: {row.arrivals}" for row in run.counts.collect())
+        log.info("Ingested into version %d: %s", store.version, ", ".join(counts) or "nothing new")
+    return run
 
 
 def ingest_changes(

@@ -62,22 +62,38 @@ def sync_suppressions(
         raise ValueError(f"A batch holds at least one address, not {batch_size}")
     candidates = suppression.pending_candidates(facts_of(store), store.read(LEDGER), limit)
     if dry_run:
-        return SyncRun(suppression.sync_plan(candidates, batch_size).withColumn("result", F.lit("dry_run")))
-    if client_factory is None:
+        run = SyncRun(suppression.sync_plan(candidates, batch_size).withColumn("result", F.lit("dry_run")))
+    elif client_factory:
+        run = SyncRun(_submit_in_shares(store, candidates, client_factory, policy, batch_size, batches_per_save, now))
+    else:
         raise ValueError("Only a dry run can do without a client")
+    if log.isEnabledFor(logging.INFO):
+        log.info("Suppression run finished: %s", run.stats.first().asDict())
+    return run
 
+
+def _submit_in_shares(
+    store: Store,
+    candidates: DataFrame,
+    client_factory: ClientFactory,
+    policy: CallPolicy,
+    batch_size: int,
+    batches_per_save: int | None,
+    now: datetime | None,
+) -> DataFrame:
+    """Submit and record one share of the candidates after another, and return all results."""
     candidates = materialize(_for_submission(candidates))
     eligible = candidates.count()
     share = batch_size * (batches_per_save or ceil(_addresses_between_saves(policy, eligible) / batch_size))
     if eligible <= share:
-        return SyncRun(submit_and_record(store, candidates, client_factory, policy, now))
+        return submit_and_record(store, candidates, client_factory, policy, now)
 
     plan, folder = materialize(suppression.sync_plan(candidates, batch_size)), new_path(store.spark, "sync")
     for done in range(0, eligible, share):
         due = plan.where(F.col("position").between(done + 1, done + share))
         results = submit_and_record(store, due, client_factory, policy, now, output=f"{folder}/{done}")
         log.info("Recorded %d of %d submissions", min(done + share, eligible), eligible)
-    return SyncRun(store.spark.read.schema(results.schema).parquet(f"{folder}/*"))
+    return store.spark.read.schema(results.schema).parquet(folder, recursiveFileLookup=True)
 
 
 def _addresses_between_saves(policy: CallPolicy, eligible: int) -> float:

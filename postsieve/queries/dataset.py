@@ -1,5 +1,6 @@
 """The folder of tables that the ready-made queries run on."""
 
+import logging
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import cached_property
@@ -14,6 +15,8 @@ from postsieve.sources.landed import read_mailbox, read_requests
 from postsieve.sources.store import Store
 from postsieve.sources.tables import MAILBOX_MESSAGES, NOTIFICATION_REQUESTS, SIGNING_KEYS, STORE_TABLES, Table
 
+log = logging.getLogger(__name__)
+
 # Defaults of the ready-made queries. A fixed clock makes their results reproducible.
 RUN_TIME = datetime(2025, 6, 1, tzinfo=UTC)
 MODEL_CUTOFF = datetime(2025, 4, 1, tzinfo=UTC)
@@ -37,7 +40,10 @@ class Dataset:
         return self.store.branch(self.output("store"))
 
     def output(self, purpose: str) -> str:
-        return new_path(self.spark, purpose)
+        """A new path in the shared folder for something that a query writes. It is logged, so that it can be found."""
+        path = new_path(self.spark, purpose)
+        log.info("Writing %s to %s", purpose, path)
+        return path
 
     def read(self, table: Table) -> DataFrame:
         return self.store.read(table) if table in STORE_TABLES else table.load(self.spark, self.folder)

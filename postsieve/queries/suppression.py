@@ -13,6 +13,7 @@ from postsieve.plans import sync
 from postsieve.plans.reports import facts_of
 from postsieve.queries.dataset import RUN_TIME, Dataset
 from postsieve.service.clients import NO_WAITING, OfflineClient
+from postsieve.sinks.json_files import write_json
 from postsieve.sources.tables import LEDGER, RECIPIENTS, SEND_LIST, SUBMISSION_ATTEMPTS
 
 
@@ -50,9 +51,12 @@ def pending_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return suppression.pending_by_class(facts_of(data.store), data.read(LEDGER))
 
 
-def suppression_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many addresses are pending, suppressed and failed."""
-    return sync.sync_status(Dataset(spark, data_dir).store).counts
+def suppression_status(spark: SparkSession, data_dir: str, recent: int = 10) -> DataFrame:
+    """Write out the latest attempts, and return how many addresses are pending, suppressed and failed."""
+    data = Dataset(spark, data_dir)
+    status = sync.sync_status(data.store, recent)
+    write_json(status.recent, data.output("recent-attempts"))
+    return status.counts
 
 
 def recent_submissions(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:

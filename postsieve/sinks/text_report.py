@@ -18,7 +18,7 @@ def report_lines(report: Row) -> Iterator[str]:
 
 
 def _address_line(row: Row) -> str:
-    counts = f"{row.total_count} bounces ({row.permanent_count} permanent, {row.transient_count} transient)"
+    counts = f"{row.permanent_count} permanent and {row.transient_count} transient of {row.total_count}"
     line = f"  {row.email_address}: {counts}, last {row.last_seen or 'undated'} {row.diagnostic_code or ''}"
     # Addresses and diagnostics come from strangers and must not be able to steer the terminal.
     return "".join(character if character.isprintable() else " " for character in line).rstrip()

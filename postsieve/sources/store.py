@@ -20,6 +20,7 @@ from postsieve.sources.files import Folder
 from postsieve.sources.tables import STORE_TABLES, Table
 
 FOLD_SIZE = 16
+BRANCH_MARK = "branched_at_version"
 
 Narrowing = Callable[[DataFrame], DataFrame]
 
@@ -64,6 +65,10 @@ class Store:
             raise FileNotFoundError(f"There is no store at {store.path}")
         return store
 
+    @property
+    def is_branch(self) -> bool:
+        return BRANCH_MARK in self.marks
+
     def newest(self) -> "Store":
         """The store as it is now, with what others have committed since this version."""
         return Store(self.spark, self.path)
@@ -107,7 +112,7 @@ class Store:
         if branch.version or branch._parts:
             raise FileExistsError(f"There already is a store at {branch.path}")
         borrowed = {name: [Part(self._locate(part.path), 0) for part in parts] for name, parts in self._parts.items()}
-        branch._publish(borrowed, {})
+        branch._publish(borrowed, {BRANCH_MARK: self.version})
         return branch
 
     def _read(self, table: Table, parts: list[Part], narrow: Narrowing = _everything) -> DataFrame:

@@ -4,7 +4,6 @@ Identifiers never expire, so no watermark could bound the state of these streams
 each batch is checked against it just as a batch job is, and a redelivery is dropped however late it comes.
 """
 
-import logging
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -24,8 +23,6 @@ from postsieve.sources.store import Store
 from postsieve.sources.tables import LEDGER, RECIPIENTS, SUPPRESSION_TRIGGERS
 from postsieve.streaming.runner import MicroBatch, StreamJob, pin_starting_version
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class InlineSuppression:
@@ -44,7 +41,7 @@ class InlineSuppression:
         if not batch.has_passed("ingested"):
             changes = ingest.ingest_changes(batch.store, batch.rows, self.now or utc_now())
             changes[SUPPRESSION_TRIGGERS] = _triggers(changes[RECIPIENTS]).withColumn("batch", F.lit(name))
-            batch.store.commit(add=changes, marks=batch.mark("ingested"))
+            ingest.commit_changes(batch.store, changes, batch.mark("ingested"))
         triggers = batch.store.read(SUPPRESSION_TRIGGERS).where(F.col("batch") == name)
         due = candidates_among(batch.store, triggers)
         submit_and_record(batch.store, due, self.client_factory, self.policy, self.now, marks=batch.mark())
@@ -76,10 +73,7 @@ def stream_ingest(
 
 
 def _ingest_batch(batch: MicroBatch) -> None:
-    run = ingest.ingest(batch.store, batch.rows, marks=batch.mark())
-    if log.isEnabledFor(logging.INFO):
-        counts = ", ".join(f"{row.arrivals} {row.source} {row.outcome}" for row in run.counts.collect())
-        log.info("Stored batch %d of %s: %s", batch.number, batch.stream, counts or "nothing new")
+    ingest.ingest(batch.store, batch.rows, marks=batch.mark())
 
 
 def _triggers(recipients: DataFrame) -> DataFrame:

@@ -16,11 +16,8 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         # A zone far from UTC, with daylight saving time, shows up any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",
-        # The tests run thousands of small jobs in a small heap.
         "spark.sql.ui.retainedExecutions": "10",
-        "spark.ui.retainedJobs": "50",
-        "spark.ui.retainedStages": "50",
-        "spark.buffer.pageSize": "1m",
+        "spark.driver.memory": "3g",
     }
     session = get_spark("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -38,19 +38,21 @@ def landed(tmp_path):
 
 
 def test_from_landed_input_to_a_restored_store(spark, run, landed, trusting):
-    store, snapshot, restored = landed / "store", landed / "snapshot", landed / "restored"
+    store, trial, snapshot, restored = (landed / name for name in ("store", "trial", "snapshot", "restored"))
     assert "events" in run("sync-mailbox", store, landed / "mail")
     assert "--keys" in run("ingest-requests", store, landed / "requests", status=1)
     assert "inserted" in run("ingest-requests", store, landed / "requests", trusting)
 
     text = run("report", store, "--bucket", "remove-now")
-    assert "remove now: 3" in text and "hook@x.test: 1 bounces" in text and "\x1b" not in text
+    assert "remove now: 3" in text and "hook@x.test: 1 permanent" in text and "\x1b" not in text
 
     assert "gone@x.test" in run("suppress", store, "--dry-run")
-    run("suppress", store, "--offline", "--pause", 0, "--limit", 2, "--output", landed / "results")
-    assert "|1|2|0|" in run("status", store).replace(" ", "")
+    assert "only on a branch" in run("suppress", store, "--offline", status=1)
+    run("branch", store, trial)
+    run("suppress", trial, "--offline", "--pause", 0, "--limit", 2, "--output", landed / "results")
+    assert "|1|2|0|" in run("status", trial).replace(" ", "")
 
-    assert json.loads(run("export-snapshot", store, snapshot)) == json.loads(run("validate-snapshot", snapshot))
+    assert json.loads(run("export-snapshot", trial, snapshot)) == json.loads(run("validate-snapshot", snapshot))
     run("import-snapshot", restored, snapshot)
     assert "holds rows" in run("import-snapshot", restored, snapshot, status=1)
     assert Store.existing(spark, str(restored)).read(LEDGER).count() == 2
@@ -58,11 +60,12 @@ def test_from_landed_input_to_a_restored_store(spark, run, landed, trusting):
 
 def test_a_stream_drains_what_has_landed_and_logs_its_counts(run, landed, caplog):
     run("stream", landed / "store", "--mail", landed / "mail")
-    assert "Stored batch 0 of mail: 1 imap events" in caplog.messages
+    assert "Ingested into version 2: imap events: 1" in caplog.messages
     assert "needs mail" in run("stream", landed / "store", status=1)
 
 
-def test_a_stream_of_both_feeds_suppresses_only_what_the_webhook_reports(spark, run, landed, trusting):
+def test_a_stream_of_both_feeds_suppresses_only_what_the_webhook_reports(spark, run, landed, trusting, empty_dir):
+    run("branch", empty_dir, landed / "store")
     feeds = ("--mail", landed / "mail", "--requests", landed / "requests")
     run("stream", landed / "store", *feeds, trusting, "--suppress", "--offline", "--pause", 0)
     store = Store.existing(spark, str(landed / "store"))

@@ -77,6 +77,18 @@ def test_huge_mail_is_read_whole(spark):
     assert (arrival.recipient_count, arrival.email_date) == (20_000, "first" + " more" * 20_000)
 
 
+def test_hostile_values_in_any_field_do_not_stop_a_job(spark):
+    values = ["1e999", "-1e-999", "9" * 60, "0." + "0" * 50 + "1", "0.00000001", "-0.0", '"\\ud800\\u0000"']
+    values += ["[" * depth + "]" * depth for depth in (900, 100_000)]
+    entry = ", ".join(f'"{key}": VALUE' for key in ("emailAddress", "action", "status", "diagnosticCode"))
+    bounce = f'"bounceType": VALUE, "timestamp": VALUE, "bouncedRecipients": [VALUE, {{{entry}}}]'
+    text = f'{{"Message": VALUE, "mail": {{"messageId": VALUE}}, "bounce": {{{bounce}}}}}'
+    rows = [mail(seq, notice(None, text.replace("VALUE", value))) for seq, value in enumerate(values)]
+    rows.append(mail(len(rows), b"Content-Type: message/rfc822\n\n" * 5_000))
+    arrivals = sorted(mail_arrivals(frame(spark, MAILBOX_MESSAGES, rows)).collect(), key=lambda row: row.arrival_seq)
+    assert [row.rejection for row in arrivals] == [None] * 8 + ["non_json", "unreadable"]
+
+
 def test_a_huge_diagnostic_is_patterned_whole(spark):
     words = ["x" * 200_000, "." * 200_000, *["word"] * 50_000]
     rows = spark.createDataFrame([(" ".join([*words, "a@b", "a.b1", "..b"]),)], "text string")
