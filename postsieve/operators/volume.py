@@ -1,6 +1,6 @@
 """Bounce volume over time, and the wording of the servers that refuse the mail."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postsieve.functions.bounce_types import is_permanent
@@ -10,31 +10,51 @@ from postsieve.functions.times import parse_instant, utc_date
 from postsieve.operators.facts import by_address
 from postsieve.scratch import materialize
 
+_CELL = ["bounce_day", "bounce_type", "bounce_subtype"]
+_MEMBERS = "stack(2, true, string(event_id), false, email_address) AS (is_event, member)"
+
+# Each grain with its depth: the number of a cell's columns that it tells apart.
 _GRAINS = """
     stack(4,
-          'subtype', bounce_day, bounce_type, bounce_subtype,
-          'type', bounce_day, bounce_type, 'all',
-          'day', bounce_day, 'all', 'all',
-          'month', trunc(bounce_day, 'month'), 'all', 'all') AS (grain, bounce_day, bounce_type, bounce_subtype)"""
+          'month', 0, trunc(bounce_day, 'month'), 'all', 'all',
+          'day', 1, bounce_day, 'all', 'all',
+          'type', 2, bounce_day, bounce_type, 'all',
+          'subtype', 3, bounce_day, bounce_type, bounce_subtype
+    ) AS (grain, depth, bounce_day, bounce_type, bounce_subtype)"""
 
 
 def bounce_volume_rollup(recipients: DataFrame, events: DataFrame) -> DataFrame:
     """Exact counts of bounces, events and addresses per day and subtype, per day and type, per day, and per month.
 
     A bounce belongs to the UTC day on which its report says that it happened, or else to the day it was stored.
+
+    Two distinct counts at four grains would copy every bounce twelve times. Instead, each event's and address's cells
+    of day, type and subtype are sorted, and a cell notes the depth from which it differs from the one before. A member
+    is new to a group exactly at such a cell, which makes the distinct counts plain sums.
     """
     day = utc_date(F.coalesce(parse_instant("bounce_timestamp"), "created_at"))
     classes = {name: or_default(F.lower(name), "unknown") for name in ("bounce_type", "bounce_subtype")}
-    return (
+    member_cells = (
         by_address(recipients)
         .withColumns(classes)
         .join(events.select(F.col("id").alias("event_id"), day.alias("bounce_day")), "event_id")
-        .selectExpr(_GRAINS, "event_id", "email_address")
-        .groupBy("grain", "bounce_day", "bounce_type", "bounce_subtype")
+        .selectExpr(_MEMBERS, *_CELL)
+        .groupBy("is_event", "member", *_CELL)
+        .agg(F.count("*").alias("bounces"))
+    )
+
+    in_turn = Window.partitionBy("is_event", "member", F.trunc("bounce_day", "month")).orderBy(*_CELL)
+    differences = (F.when(F.lag(name).over(in_turn) != F.col(name), depth) for depth, name in enumerate(_CELL, start=1))
+    return (
+        member_cells.withColumn("new_from", F.coalesce(*differences, F.lit(0)))
+        .groupBy("is_event", "new_from", *_CELL)
+        .agg(F.sum("bounces").alias("bounces"), F.count("*").alias("members"))
+        .selectExpr(_GRAINS, "is_event", "new_from", "bounces", "members")
+        .groupBy("grain", *_CELL)
         .agg(
-            F.count("*").alias("bounces"),
-            F.count_distinct("event_id").alias("events"),
-            F.count_distinct("email_address").alias("addresses"),
+            F.expr("sum(bounces) FILTER (WHERE is_event) AS bounces"),
+            F.expr("sum(members) FILTER (WHERE is_event AND new_from <= depth) AS events"),
+            F.expr("sum(members) FILTER (WHERE NOT is_event AND new_from <= depth) AS addresses"),
         )
     )
 
