@@ -1,11 +1,18 @@
 """Running totals, positions and top rows for groups of any size."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from postsieve.operators.skew import lookup
 from postsieve.scratch import checkpoint
+from postsieve.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 # Up to this many rows, Spark cuts each partition down to its own top rows before it shuffles them.
 SMALL_LIMIT = 1000
@@ -21,25 +28,28 @@ def check_limit(limit: int | None) -> None:
 def running_totals(rows: DataFrame, order: Order, totals: Mapping[str, str], within: str | None = None) -> DataFrame:
     """Add cumulative sums, like ``sum() OVER (PARTITION BY within ORDER BY order)`` but safe for huge groups.
 
-    ``totals`` maps each new column to the column that it sums. ``order`` must not tie within a group, and ``within``
-    must not be null. The rows are cut into ranges of even size, so a large group spans several. Each range sums its
-    own rows and adds what the group carries in from the ranges before it.
+    ``totals`` maps each new column to the integer column that it sums. ``order`` must not tie within a group, and
+    ``within`` must not be null. The rows are shuffled once, into sorted ranges of even size, so a large group spans
+    several. Each range sums its own rows and adds what the group carries in from the ranges before it.
     """
     group = [within] if within else []
-    ranged = checkpoint(rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))
+    fields = ", ".join(f"{name}: bigint" for name in totals)
+    sum_up = F.arrow_udf(_sums_within_range, f"struct<{fields}>").asNondeterministic()
+    amounts = F.struct(*(F.zeroifnull(summed).cast("bigint").alias(name) for name, summed in totals.items()))
+    own_sums = sum_up(F.col(within) if within else F.lit(0), amounts)
+    ranged = checkpoint(_in_ranges(rows, [*group, *order]).withColumn("_sums", own_sums))
 
     # Only the last group of a range can go on in the next, so both broadcasts are bounded by the number of ranges.
     spanning = ranged
     if within:
         last_groups = ranged.groupBy("_range").agg(F.max(within).alias(within)).select(within)
         spanning = ranged.join(F.broadcast(last_groups), within, "left_semi")
-    earlier_ranges = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = _earlier_ranges(group)
     carried = spanning.groupBy("_range", *group).agg(
-        *(F.sum(F.sum(summed)).over(earlier_ranges).alias(f"_carried_{name}") for name, summed in totals.items())
+        *(F.sum(F.sum(summed)).over(earlier).alias(f"_carried_{name}") for name, summed in totals.items())
     )
 
-    so_far = Window.partitionBy("_range", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    sums = {name: F.sum(summed).over(so_far) + F.zeroifnull(f"_carried_{name}") for name, summed in totals.items()}
+    sums = {name: F.col("_sums")[name] + F.zeroifnull(f"_carried_{name}") for name in totals}
     with_carry = ranged.join(F.broadcast(carried), ["_range", *group], "left")
     return with_carry.withColumns(sums).select(*rows.columns, *totals)
 
@@ -48,7 +58,7 @@ def number_rows(rows: DataFrame, order: Order, limit: int | None = None, within:
     """Add ``position``, counted from 1 in each group, and keep the first ``limit`` rows of each."""
     check_limit(limit)
     if limit is None or limit > SMALL_LIMIT:
-        numbered = running_totals(rows.withColumn("_one", F.lit(1)), order, {"position": "_one"}, within).drop("_one")
+        numbered = _number_all(rows, order, within)
         return numbered if limit is None else numbered.where(F.col("position") <= limit)
     if within:
         window = Window.partitionBy(within).orderBy(*order)
@@ -74,6 +84,43 @@ def exact_medians(frequencies: DataFrame, value: str, count: str, within: str) -
     Spark's own ``median`` gathers all of a group's values in one task's memory; this does not.
     """
     sizes = frequencies.groupBy(within).agg(F.sum(count).alias("size"))
-    ranked = running_totals(frequencies, [value], {"last_rank": count}, within).join(sizes, within)
+    ranked = lookup(running_totals(frequencies, [value], {"last_rank": count}, within), sizes, [within], value)
     middle = ranked.where(f"2 * last_rank >= size AND 2 * (last_rank - {count}) <= size")
     return middle.groupBy(within).agg(F.avg(value).alias("median"))
+
+
+def _in_ranges(rows: DataFrame, order: Order) -> DataFrame:
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_range", F.spark_partition_id())
+
+
+def _earlier_ranges(group: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _number_all(rows: DataFrame, order: Order, within: str | None) -> DataFrame:
+    """Rows are numbered in their sorted range, and then shifted by one broadcast offset per range."""
+    ranges = _in_ranges(rows, [within, *order] if within else order)
+    ranged = checkpoint(ranges.withColumn("position", F.monotonically_increasing_id()))
+    rows_before = F.zeroifnull(F.sum(F.count("*")).over(_earlier_ranges([])))
+    shifts = ranged.groupBy("_range").agg((rows_before + 1 - F.min("position")).alias("_shift"))
+    numbered = ranged.join(F.broadcast(shifts), "_range").select(*rows.columns, F.expr("position + _shift AS position"))
+    if not within:
+        return numbered
+    skipped = numbered.groupBy(within).agg((F.min("position") - 1).alias("_skipped"))
+    in_groups = lookup(numbered, skipped, [within], spread_by="position")
+    return in_groups.select(*rows.columns, F.expr("position - _skipped AS position"))
+
+
+def _sums_within_range(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """Cumulative sums over the sorted rows of one task, starting again with each group."""
+    last_group, carried = None, 0
+    for groups, amounts in batches:
+        values = np.stack([column.to_numpy() for column in amounts.flatten()])
+        if last_group == groups[0]:
+            values[:, 0] += carried
+        changes = pc.not_equal(groups[1:], groups[:-1]).to_numpy(zero_copy_only=False)
+        firsts = np.maximum.accumulate(np.append(0, changes * np.arange(1, len(groups))))
+        sums = values.cumsum(axis=1)
+        sums -= (sums - values)[:, firsts]
+        last_group, carried = groups[-1], sums[:, -1]
+        yield pa.StructArray.from_arrays(list(sums), names=amounts.type.names)

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postsieve.operators.broadcasts import SMALL_TABLE_ROWS
+
 SALTS = 64
 
 
@@ -23,9 +25,16 @@ class SaltedGroups:
         self._keys = list(keys)
         self._rows = rows.withColumn("_salt", F.expr(f"int(pmod(xxhash64({spread_by}), {SALTS}))"))
 
-    def agg(self, *aggregates: Column) -> DataFrame:
-        """One row per key. Filter or extend it at will, keeping its columns, then pass it to ``join``."""
-        return self._rows.groupBy(*self._keys).agg(F.expr("bit_or(shiftleft(1L, _salt)) AS _salts"), *aggregates)
+    def agg(self, *aggregates: Column, by: Sequence[str] = ()) -> DataFrame:
+        """One row per key. Filter or extend it at will, keeping its columns, then pass it to ``join``.
+
+        ``by`` splits each key further. Such rows must be aggregated per key again, together with ``all_salts``.
+        """
+        return self._rows.groupBy(*self._keys, *by).agg(F.expr("bit_or(shiftleft(1L, _salt)) AS _salts"), *aggregates)
+
+    @staticmethod
+    def all_salts() -> Column:
+        return F.bit_or("_salts").alias("_salts")
 
     def join(self, per_key: DataFrame, how: str = "inner") -> DataFrame:
         """The rows, each with the columns of its key's row."""
@@ -40,3 +49,10 @@ def salted_lookup(
     """Join rows that may have hot keys to a table with at most one row per key."""
     groups = SaltedGroups(rows, keys, spread_by)
     return groups.join(groups.agg().join(table.hint("merge"), list(keys)), how)
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+    """Like ``salted_lookup``, but a table of short rows is counted first, and broadcast if it is small."""
+    if table.count() <= SMALL_TABLE_ROWS:
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_lookup(rows, table, keys, spread_by, how)
