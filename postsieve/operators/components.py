@@ -12,16 +12,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.operators.skew import salted_lookup
-from postsieve.scratch import checkpoint, materialize
+from postsieve.scratch import materialize
 from postsieve.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 TASK_EDGES = 200_000
 
+Node = str | int
+
 
 def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
-    """Label the nodes of a graph given as string columns ``a`` and ``b``: one row of (node, component) per node.
+    """Label the nodes of a graph given as string or bigint columns ``a`` and ``b``: rows of (node, component).
 
     A component is named after one of its nodes. Nodes that are linked only to themselves are left out. Contraction
     goes on until at most ``task_edges`` edges remain, few enough for one task to finish.
@@ -34,7 +36,7 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
         merges.append(materialize(_lowest_neighbours(edges, seed=len(merges))))
         edges = _contract(edges, merges[-1])
 
-    labels = checkpoint(edges.coalesce(1).mapInArrow(_union_find, "node string, component string"))
+    labels = materialize(edges.coalesce(1).mapInArrow(_union_find, edges.toDF("node", "component").schema))
     for merge in reversed(merges):
         labelled = salted_lookup(merge, labels.withColumnRenamed("node", "leader"), ["leader"], "node", "left")
         labels = materialize(labelled.selectExpr("node", "coalesce(component, leader) AS component"))
@@ -56,9 +58,9 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
 
 
 def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parent: dict[str, str] = {}
+    parent: dict[Node, Node] = {}
 
-    def root(node: str) -> str:
+    def root(node: Node) -> Node:
         while (above := parent.setdefault(node, node)) != node:
             parent[node] = parent[above]
             node = parent[node]

@@ -19,6 +19,12 @@ class Folder:
     def exists(self, name: str = ".") -> bool:
         return self._fs.exists(self._to_path(self._root, name))
 
+    def create(self) -> None:
+        """Make the folder, which must not exist yet."""
+        if self.exists():
+            raise FileExistsError(f"{self.path} already exists")
+        self._fs.mkdirs(self._root)
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that match a glob pattern."""
         entries = self._fs.globStatus(self._to_path(self._root, pattern)) or []
@@ -45,6 +51,11 @@ class Folder:
             raise FileExistsError(f"{self.path}/{name} already exists")
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of one small UTF-8 file."""
+    return Folder(spark, path).read_text(".")
+
+
 class TemporaryFolder(Folder):
     """A new, uniquely named folder under ``parent`` that removes itself at the end of a ``with`` block."""
 
@@ -52,7 +63,7 @@ class TemporaryFolder(Folder):
         super().__init__(spark, f"{parent}/postsieve-{uuid.uuid4().hex}")
 
     def __enter__(self) -> "TemporaryFolder":
-        self._fs.mkdirs(self._root)
+        self.create()
         return self
 
     def __exit__(self, *error: object) -> None:
