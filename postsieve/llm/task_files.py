@@ -1,0 +1,14 @@
+"""Access to shared storage from inside tasks, where Spark's own file system classes are out of reach."""
+
+from pyarrow import fs
+
+from postsieve.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+
+def locate(location: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path of a location as Hadoop writes it, such as "file:/a", "hdfs://b/c" or "s3a://d/e"."""
+    if location.startswith(("file:", "/")):
+        return fs.LocalFileSystem(), "/" + location.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
