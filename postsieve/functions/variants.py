@@ -1,13 +1,25 @@
 """Strict JSON on Spark's variant type, for payloads in which any field may be missing or of another type."""
 
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Sequence
+from functools import cache
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
-# How JSON values other than strings read as text when they say nothing.
-EMPTY_VALUES = ("false", "0", "0.0", "-0.0", "[]", "{}")
+from postsieve.functions.plain_json import EMPTY_VALUES, PlainJson
+from postsieve.operators.frames import evaluate_once
+from postsieve.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+# Spark's parser refuses very long numbers, keys and strings, but nothing for its size that is shorter than this.
+_SAFE_LENGTH = 1000
+# A fraction, an exponent or an integer beyond decimal precision. A variant would write 5.0 as 5.
+_INEXACT_NUMBER = r"[:,\[]\s*+-?(?:\d++(?:\.\d++|(?=[eE]))(?:[eE][+-]?\d++)?|\d{39,}+)\s*+[,}\]]"
 
 _END_MARK = uuid.uuid4().hex
 
@@ -20,12 +32,17 @@ class Json:
 
     @classmethod
     def parsed(cls, name: str) -> "Json":
-        """The document in a column that ``with_json`` added."""
+        """The document in a column that ``_with_json`` added."""
         return cls(name, "$[0]")
 
     def __getitem__(self, key: str) -> "Json":
         return Json(self._variant, f"{self._path}.{key}")
 
+    def unless_it_has(self, key: str) -> "Json":
+        """This place, or nothing if it is an object with that key."""
+        variant = F.col(self._variant) if isinstance(self._variant, str) else self._variant
+        return Json(F.when(~self[key].exists(), variant), self._path)
+
     def _as(self, data_type: str) -> Column:
         return F.try_variant_get(self._variant, self._path, data_type)
 
@@ -39,9 +56,6 @@ class Json:
     def is_filled_object(self) -> Column:
         return F.coalesce(F.size(self._as("map<string,struct<>>")) > 0, F.lit(False))
 
-    def is_integer(self) -> Column:
-        return F.schema_of_variant(self._as("variant")).eqNullSafe("BIGINT")
-
     def string(self) -> Column:
         """The value if it is a string, else null. Strings are the only JSON values that convert to binary."""
         return self._as("binary").cast("string")
@@ -63,16 +77,99 @@ class Json:
         """A struct with the ``text`` of each key, read in one go; null for anything but an object."""
         return self._as(_struct_of(keys, "string"))
 
-    def elements(self, data_type: str) -> Column:
+    def text_of_each(self) -> Column:
+        """The ``text`` of each element of an array."""
+        return self._elements("string")
+
+    def texts_of_each(self, keys: Collection[str]) -> Column:
+        """The ``texts`` of each element of an array."""
+        return self._elements(_struct_of(keys, "string"))
+
+    def key_of_each(self, key: str) -> Column:
+        """The ``text_or_empty`` under one key in each element of an array; null for an element that is no object."""
+        elements = self._elements(_struct_of([key], "variant"))
+        return F.transform(elements, lambda element: F.when(element.isNotNull(), Json(element[key]).text_or_empty()))
+
+    def _elements(self, data_type: str) -> Column:
         """The elements of an array as that type, null where they do not fit it. Anything but an array has none."""
         return F.coalesce(self._as(f"array<{data_type}>"), F.array())
 
 
+# Reads something from a document. It is given a ``Json`` to build columns, and a ``PlainJson`` to compute values.
+type Reader[Result] = Callable[[Json | PlainJson], Result]
+
+
+def read_json(rows: DataFrame, text: Column | str, fields: Reader[dict], enclosed: Sequence[Reader] = ()) -> DataFrame:
+    """Parse a text, and add its ``fields`` and its ``json_status``: 'not_json', 'not_object', 'empty' or 'object'.
+
+    Before the fields are read, each of ``enclosed`` in turn may find a text in the document; if that is an object, it
+    takes the document's place. Spark does the work. Only a row that it may have refused for its size, or that holds
+    a number which it would write differently, is read again in Python.
+    """
+    # Spark would otherwise chain an earlier Python call to the one below, copying every expression between them.
+    fenced = evaluate_once(rows.withColumn("_text", F.col(text) if isinstance(text, str) else text))
+    parsed = _with_json(fenced, "_json", "_text")
+    parsed = parsed.select("*", _status().alias("json_status"), _is_unsure("_text", "_json").alias("_unsure"))
+    for find in enclosed:
+        inner_text, opened = _opening(find)
+        parsed = _with_json(parsed.withColumn("_inner_text", inner_text), "_inner", "_inner_text").withColumns(opened)
+    names = ["json_status", *_columns(fields)]
+    read = parsed.withColumns(_columns(fields))
+
+    schema = StructType([field for field in read.schema if field.name in names]).toNullable()
+    arrow_type = to_arrow_type(schema)
+
+    def read_again(texts: pa.Array) -> pa.Array:
+        return pa.array([text and _read_plainly(text, fields, enclosed) for text in texts.to_pylist()], arrow_type)
+
+    again = F.arrow_udf(read_again, schema).asNondeterministic()(F.expr("IF(_unsure, _text, NULL)"))
+    chosen = (f"IF(_again IS NULL, {name}, _again.{name}) AS {name}" for name in names)
+    return read.withColumn("_again", again).selectExpr(*rows.columns, *chosen)
+
+
+def _read_plainly(text: str, fields: Callable, enclosed: Sequence[Callable]) -> dict | None:
+    if not (document := PlainJson.parse(text)).exists():
+        return None
+    status = "object" if document.is_filled_object() else "empty" if document.is_object() else "not_object"
+    for find in enclosed:
+        inner = PlainJson.parse(find(document))
+        document = inner if inner.is_object() else document
+    try:
+        return {"json_status": status} | fields(document)
+    except RecursionError:
+        return None
+
+
+@cache
+def _columns(fields: Reader[dict]) -> dict[str, Column]:
+    return fields(Json.parsed("_json"))
+
+
+@cache
+def _status() -> Column:
+    document = Json.parsed("_json")
+    known = F.when(F.isnull("_json"), "not_json").when(document.is_filled_object(), "object")
+    return known.when(document.is_object(), "empty").otherwise("not_object")
+
+
+@cache
+def _is_unsure(text: str, variant: str) -> Column:
+    return F.when(F.isnull(variant), F.octet_length(text) > _SAFE_LENGTH).otherwise(F.col(text).rlike(_INEXACT_NUMBER))
+
+
+@cache
+def _opening(find: Reader) -> tuple[Column, dict[str, Column]]:
+    return find(Json.parsed("_json")), {
+        "_json": F.when(Json.parsed("_inner").is_object(), F.col("_inner")).otherwise(F.col("_json")),
+        "_unsure": F.col("_unsure") | _is_unsure("_inner_text", "_inner"),
+    }
+
+
 def _struct_of(keys: Collection[str], data_type: str) -> str:
     return f"struct<{', '.join(f'{key}: {data_type}' for key in keys)}>"
 
 
-def with_json(rows: DataFrame, name: str, text: Column | str) -> DataFrame:
+def _with_json(rows: DataFrame, name: str, text: Column | str) -> DataFrame:
     """Parse text into column ``name``, which is null unless the text is exactly one JSON value.
 
     Spark's parser stops after the first value and ignores what follows. So the text is parsed as the first element

@@ -6,15 +6,17 @@ from pyspark.sql import functions as F
 from postsieve.functions.bounce_types import is_transient
 from postsieve.functions.text import domain_of
 from postsieve.functions.times import utc_date
-from postsieve.functions.variants import Json, with_json
+from postsieve.functions.variants import read_json
 from postsieve.operators.broadcasts import broadcast_if_small
 from postsieve.operators.components import connected_components
 from postsieve.operators.facts import by_address
-from postsieve.operators.frames import evaluate_once
 from postsieve.operators.skew import SaltedGroups
 from postsieve.operators.suppression import mark_suppressed
 from postsieve.operators.triage import REMOVE_NOW, WATCH
 from postsieve.scratch import materialize
+from postsieve.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 # Two domains are one edit apart exactly if they share one of these keys: the text around a place that holds one
 # character or none, or the text around two neighbouring characters in either order.
@@ -111,12 +113,15 @@ def domain_servers(recipients: DataFrame, events: DataFrame) -> DataFrame:
         .agg(F.min("domain").alias("domain"), F.max("domain").alias("other_domain"))
         .where("domain = other_domain AND domain != ''")
     )
-    server = Json.parsed("payload")["bounce"]["remoteMtaIp"].string()
-    servers = with_json(events, "payload", "raw_json").select(F.col("id").alias("event_id"), server.alias("server"))
-    tied = single_domain.join(evaluate_once(servers).where("server != ''"), "event_id")
+    servers = read_json(events.selectExpr("id AS event_id", "raw_json"), "raw_json", _server_field)
+    tied = single_domain.join(servers.where("server != ''"), "event_id")
     return tied.groupBy("domain", "server").agg(F.count("*").alias("events"))
 
 
+def _server_field(payload) -> dict:
+    return {"server": payload["bounce"]["remoteMtaIp"].string()}
+
+
 def mail_host_groups(recipients: DataFrame, events: DataFrame) -> DataFrame:
     """Group the domains that shared receiving servers connect, through any number of steps."""
     ties = materialize(domain_servers(recipients, events))

@@ -1,4 +1,4 @@
-"""Decoding of webhook request bodies. The parsed JSON is passed along in a column named ``envelope``."""
+"""Decoding of webhook request bodies."""
 
 from functools import cache
 
@@ -6,10 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.functions.text import clean, or_empty
-from postsieve.functions.variants import Json, with_json
+from postsieve.functions.variants import read_json
 from postsieve.operators.frames import evaluate_once, first_match
+from postsieve.shipping import ship_with_tasks
 
-ENVELOPE = Json.parsed("envelope")
+ship_with_tasks(__name__)
+
+# The envelope fields that a signature covers, in the order in which they are signed.
+NOTIFICATION_FIELDS = ("Message", "MessageId", "Subject", "Timestamp", "TopicArn", "Type")
+CONFIRMATION_FIELDS = ("Message", "MessageId", "SubscribeURL", "Timestamp", "Token", "TopicArn", "Type")
 
 STRING_FIELDS = {
     "message_type": "Type",
@@ -28,9 +33,11 @@ def notification_scan(requests: DataFrame) -> DataFrame:
     """Add ``body_status`` ('empty', 'not_json', 'not_object' or 'ok') and the envelope's fields.
 
     A field is null where it is missing or not a string. ``sns_message_id`` is cleaned, and '' where it is missing.
+    ``signed`` holds, as text, whatever a signature may cover.
     """
-    parsed = with_json(requests, "envelope", "body").withColumns(_envelope_columns())
-    return parsed.selectExpr("* EXCEPT (strings)", *(f"strings.{key} AS {name}" for name, key in STRING_FIELDS.items()))
+    parsed = read_json(requests, "body", _envelope_fields).withColumns(_envelope_columns())
+    strings = (f"strings.{key} AS {name}" for name, key in STRING_FIELDS.items())
+    return parsed.selectExpr("* EXCEPT (strings, json_status)", *strings)
 
 
 def well_formed_envelopes(requests: DataFrame) -> DataFrame:
@@ -38,15 +45,20 @@ def well_formed_envelopes(requests: DataFrame) -> DataFrame:
     return evaluate_once(notification_scan(requests)).where("body_status = 'ok'")
 
 
+def _envelope_fields(envelope) -> dict:
+    return {
+        "sns_message_id": envelope["MessageId"].text_or_empty(),
+        "strings": envelope.strings(STRING_FIELDS.values()),
+        "signed": envelope.texts(sorted({*NOTIFICATION_FIELDS, *CONFIRMATION_FIELDS})),
+        "has_signature_version": envelope["SignatureVersion"].exists(),
+        "signature_version": envelope["SignatureVersion"].text(),
+    }
+
+
 @cache
 def _envelope_columns() -> dict[str, Column]:
-    faults = {
-        "empty": or_empty("body") == "",
-        "not_json": F.col("envelope").isNull(),
-        "not_object": ~ENVELOPE.is_object(),
-    }
+    is_object = F.col("json_status").isin("empty", "object")
     return {
-        "body_status": first_match(faults, "ok"),
-        "sns_message_id": F.when(ENVELOPE.is_object(), clean(ENVELOPE["MessageId"].text_or_empty())),
-        "strings": ENVELOPE.strings(STRING_FIELDS.values()),
+        "body_status": first_match({"empty": or_empty("body") == "", "ok": is_object}, F.col("json_status")),
+        "sns_message_id": F.when(is_object, clean("sns_message_id")),
     }

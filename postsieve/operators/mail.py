@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from postsieve.functions import mime
 from postsieve.operators.frames import evaluate_once
-from postsieve.operators.payloads import PAYLOAD, embedded_json, parse_bounces, unwrap_envelope
+from postsieve.operators.payloads import embedded_json, parse_bounces
 
 HEADERS = {"message_id": "Message-ID", "email_date": "Date", "subject": "Subject", "from_header": "From"}
 
 _STATUS = """
     CASE WHEN NOT readable THEN 'unreadable'
-         WHEN NOT holds_json THEN 'non_json'
+         WHEN json_status != 'object' THEN 'non_json'
          WHEN NOT is_bounce THEN 'non_bounce'
          ELSE 'bounce' END"""
 
@@ -36,10 +36,8 @@ def decode_mail(mail: DataFrame) -> DataFrame:
 
     A notice may sit in up to two envelopes.
     """
-    mail = embedded_json(mail_body_text(mail_headers(mail)), "body_text")
-    mail = mail.withColumn("holds_json", PAYLOAD.is_filled_object())
-    mail = parse_bounces(unwrap_envelope(unwrap_envelope(mail)))
-    return evaluate_once(mail.withColumn("status", F.expr(_STATUS)).drop("payload", "holds_json", "header_block"))
+    mail = parse_bounces(mail_body_text(mail_headers(mail)), embedded_json("body_text"), envelopes=2)
+    return evaluate_once(mail.withColumn("status", F.expr(_STATUS)).drop("json_status", "header_block"))
 
 
 def _with_header_block(mail: DataFrame) -> DataFrame:

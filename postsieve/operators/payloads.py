@@ -1,7 +1,4 @@
-"""Bounce payloads: finding them in text, taking them out of their envelopes and reading their fields.
-
-These operators pass the parsed JSON along in a column named ``payload``.
-"""
+"""Bounce payloads: finding them in text, taking them out of their envelopes and reading their fields."""
 
 from functools import cache
 
@@ -9,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.functions.text import clean, clean_address
-from postsieve.functions.variants import Json, with_json
+from postsieve.functions.variants import read_json
+from postsieve.shipping import ship_with_tasks
 
-PAYLOAD = Json.parsed("payload")
+ship_with_tasks(__name__)
 
 # Sorted by address and then by place in the list, an address's first entry follows one of another address. Finding
 # it that way stays fast for a payload with very many recipients.
@@ -24,36 +22,26 @@ _FIRST_ENTRIES = """
     filter(entries, (e, i) -> e.email_address NOT IN ('', coalesce(get(entries, i - 1).email_address, '')))"""
 
 
-def embedded_json(rows: DataFrame, text: str) -> DataFrame:
-    """Parse the span of column ``text`` from its first '{' to its last '}'. Two objects in one text give null."""
+def embedded_json(text: str) -> Column:
+    """The span of column ``text`` from its first '{' to its last '}'. With two objects in it, that is no JSON."""
     start, tail = f"instr({text}, '{{')", f"length(substring_index({text}, '}}', -1))"
-    span = F.expr(f"IF({start} > 0, substr({text}, {start}, length({text}) - {tail} - {start} + 1), NULL)")
-    return with_json(rows, "payload", span)
-
-
-def unwrap_envelope(rows: DataFrame) -> DataFrame:
-    """Open one envelope: an object without a ``bounce`` key whose ``Message`` is the text of another object."""
-    enclosed_text, opened = _unwrapping()
-    return with_json(rows, "enclosed", enclosed_text).withColumn("payload", opened).drop("enclosed")
+    return F.expr(f"IF({start} > 0, substr({text}, {start}, length({text}) - {tail} - {start} + 1), NULL)")
 
 
-@cache
-def _unwrapping() -> tuple[Column, Column]:
-    message = PAYLOAD["Message"].string()
-    return (
-        F.when(message.isNotNull() & ~PAYLOAD["bounce"].exists(), message),
-        F.when(Json.parsed("enclosed").is_object(), F.col("enclosed")).otherwise(F.col("payload")),
-    )
+def unwrap_envelope(document):
+    """The text that an envelope encloses: the ``Message`` string of an object without a ``bounce`` key."""
+    return document.unless_it_has("bounce")["Message"].string()
 
 
-def parse_bounces(rows: DataFrame) -> DataFrame:
-    """Add ``is_bounce`` and the payload's fields, which are null unless its ``bounce`` is a non-empty object.
+def parse_bounces(rows: DataFrame, text: Column | str, envelopes: int = 0) -> DataFrame:
+    """Read a payload from a text, after opening up to so many ``envelopes``.
 
-    ``listed_addresses`` has the address of every recipient object, blank and repeated ones included, and
+    Adds ``json_status``, ``is_bounce`` and the payload's fields, which are null unless its ``bounce`` is a non-empty
+    object. ``listed_addresses`` has the address of every recipient object, blank and repeated ones included, and
     ``addresses`` the ``recipient_count`` distinct ones that are not blank. ``recipients`` has the first entry of each
     of those with its delivery details, and costs the most to compute.
     """
-    fields = rows.withColumn("is_bounce", PAYLOAD["bounce"].is_filled_object()).withColumns(_bounce_fields())
+    fields = read_json(rows, text, _payload_fields, [unwrap_envelope] * envelopes).withColumns(_tidied_fields())
     entries = fields.selectExpr(
         "* EXCEPT (entry_address, entry_details, entry_json)",
         "array_compact(entry_address) AS listed_addresses",
@@ -70,23 +58,28 @@ def explode_addresses(bounces: DataFrame) -> DataFrame:
     return bounces.withColumn("email_address", F.explode("addresses"))
 
 
-@cache
-def _bounce_fields() -> dict[str, Column]:
-    bounce = PAYLOAD["bounce"]
+def _payload_fields(payload) -> dict:
+    bounce = payload["bounce"]
     entries = bounce["bouncedRecipients"]
-    fields = {
-        "ses_message_id": clean(PAYLOAD["mail"]["messageId"].text_or_empty()),
-        "bounce_timestamp": clean(bounce["timestamp"].text_or_empty()),
+    return {
+        "is_bounce": bounce.is_filled_object(),
+        "ses_message_id": payload["mail"]["messageId"].text_or_empty(),
+        "bounce_timestamp": bounce["timestamp"].text_or_empty(),
         "bounce_type": bounce["bounceType"].text(),
         "bounce_subtype": bounce["bounceSubType"].text(),
-        "raw_json": PAYLOAD.text(),
-        "entry_address": F.transform(entries.elements("struct<emailAddress: variant>"), _address_of),
-        "entry_details": entries.elements("struct<action: string, status: string, diagnosticCode: string>"),
-        "entry_json": entries.elements("string"),
+        "raw_json": payload.text(),
+        "entry_address": entries.key_of_each("emailAddress"),
+        "entry_details": entries.texts_of_each(["action", "status", "diagnosticCode"]),
+        "entry_json": entries.text_of_each(),
     }
-    return {name: F.when(F.col("is_bounce"), value) for name, value in fields.items()}
 
 
-def _address_of(entry: Column) -> Column:
-    """Null for an entry that is no object, and '' for one without an address."""
-    return F.when(entry.isNotNull(), clean_address(Json(entry["emailAddress"]).text_or_empty()))
+@cache
+def _tidied_fields() -> dict[str, Column]:
+    fields = {
+        "ses_message_id": clean("ses_message_id"),
+        "bounce_timestamp": clean("bounce_timestamp"),
+        "raw_json": F.col("raw_json"),
+        "entry_address": F.transform("entry_address", lambda text: F.when(text.isNotNull(), clean_address(text))),
+    }
+    return {name: F.when(F.col("is_bounce"), value) for name, value in fields.items()}

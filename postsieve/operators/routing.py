@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from postsieve.functions.bounce_types import is_permanent
 from postsieve.functions.times import HOUR_US, floor_time
-from postsieve.functions.variants import with_json
 from postsieve.operators.envelopes import notification_scan
 from postsieve.operators.frames import evaluate_once
-from postsieve.operators.payloads import PAYLOAD, explode_addresses, parse_bounces, unwrap_envelope
+from postsieve.operators.payloads import explode_addresses, parse_bounces
 from postsieve.operators.signatures import Trust, verify_signatures
 
 _CONTENT_ROUTE = """
@@ -16,8 +15,8 @@ _CONTENT_ROUTE = """
          WHEN message_type = 'SubscriptionConfirmation' THEN 'confirmation'
          WHEN message_type IS DISTINCT FROM 'Notification' THEN 'unsupported_type'
          WHEN message IS NULL THEN 'message_not_string'
-         WHEN payload IS NULL THEN 'message_not_json'
-         WHEN NOT holds_object THEN 'message_not_object'
+         WHEN json_status = 'not_json' THEN 'message_not_json'
+         WHEN json_status = 'not_object' THEN 'message_not_object'
          WHEN NOT is_bounce THEN 'non_bounce'
          ELSE 'accepted' END"""
 _CHECKED_ROUTE = "IF(body_status = 'ok' AND verdict != 'valid', 'bad_signature', content_route)"
@@ -31,13 +30,12 @@ def route_notifications(requests: DataFrame, trust: Trust | None) -> DataFrame:
     envelopes = notification_scan(requests)
     if trust:
         envelopes = verify_signatures(envelopes, trust)
-    parsed = parse_bounces(unwrap_envelope(with_json(envelopes, "payload", "message")))
     routed = (
-        parsed.withColumn("holds_object", PAYLOAD.is_object())
+        parse_bounces(envelopes, "message", envelopes=1)
         .withColumn("content_route", F.expr(_CONTENT_ROUTE))
         .withColumn("route", F.expr(_CHECKED_ROUTE if trust else "content_route"))
     )
-    return evaluate_once(routed.drop("envelope", "payload", "holds_object"))
+    return evaluate_once(routed.drop("json_status"))
 
 
 def hourly_requests(routed: DataFrame) -> DataFrame:

@@ -9,12 +9,9 @@ from pyspark.sql import functions as F
 from postsieve.functions.rsa import signature_matches
 from postsieve.functions.text import or_empty, or_null
 from postsieve.operators.broadcasts import broadcast_if_small
-from postsieve.operators.envelopes import ENVELOPE
+from postsieve.operators.envelopes import CONFIRMATION_FIELDS, NOTIFICATION_FIELDS
 from postsieve.operators.frames import first_match
 
-# The envelope fields that a signature covers, in the order in which they are signed.
-NOTIFICATION_FIELDS = ("Message", "MessageId", "Subject", "Timestamp", "TopicArn", "Type")
-CONFIRMATION_FIELDS = ("Message", "MessageId", "SubscribeURL", "Timestamp", "Token", "TopicArn", "Type")
 CONFIRMATION_TYPES = ("SubscriptionConfirmation", "UnsubscribeConfirmation")
 
 # How the host and the path of the provider's certificate URLs begin.
@@ -43,8 +40,7 @@ class Trust:
 
 def signing_strings(envelopes: DataFrame) -> DataFrame:
     """Add ``signing_string``, the exact text that the sender signed; null for a type that has no such text."""
-    values = ENVELOPE.texts(sorted({*NOTIFICATION_FIELDS, *CONFIRMATION_FIELDS}))
-    return envelopes.withColumn("signed", values).withColumn("signing_string", _signing_string()).drop("signed")
+    return envelopes.withColumn("signing_string", _signing_string()).drop("signed")
 
 
 def cert_url_check(envelopes: DataFrame, provider_domain: str) -> DataFrame:
@@ -99,6 +95,4 @@ def _url_verdict(provider_domain: str) -> Column:
 @cache
 def _digest_name() -> Column:
     """Version 1, which an envelope without a version also has, signs with SHA-1; any other with SHA-256."""
-    version = ENVELOPE["SignatureVersion"]
-    is_one = (version.string() == "1") | ((version.text() == "1") & version.is_integer())
-    return F.when(is_one | ~version.exists(), "SHA-1").otherwise("SHA-256")
+    return F.expr("IF(signature_version = '1' OR NOT has_signature_version, 'SHA-1', 'SHA-256')")

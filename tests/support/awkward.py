@@ -41,6 +41,8 @@ ODD_PAYLOADS = [
     payload(0, "zero@x.test", kind="PERMANENT", timestamp=False),
     payload(None, "nameless@x.test", kind=" Permanent", bounceSubType=None),
     payload(77, "number@x.test", kind=5, bounceSubType=""),
+    payload(77.0, kind=5.0, bouncedRecipients=[*ODD_RECIPIENTS, {"emailAddress": 12.0, "status": [1e-07, 10**50]}]),
+    wrapped(payload(0.0, "fraction@x.test", timestamp=1e22)),
     payload("not-a-list", bouncedRecipients={"emailAddress": "lone@x.test"}),
     {"mail": "text", "bounce": {"other": None}},
     {"bounce": {}},
@@ -91,7 +93,7 @@ ODD_URLS = [
     CERT_URL.replace("test-1", "my_bucket.files"),
 ]
 
-# The offline client throttles the first of these addresses for good and the second twice.
+# A stand-in for the service throttles the first of these addresses for good and the second twice.
 ALWAYS_THROTTLED, TWICE_THROTTLED = "busy36@x.test", "busy531@x.test"
 
 
@@ -100,6 +102,15 @@ def odd_mail() -> list[bytes | None]:
         return json.dumps(payload(name, f"{name}@bücher.test"), ensure_ascii=False).encode()
 
     status = b"Content-Type: message/delivery-status\r\n\r\nReporting-MTA: dns; a\r\n\r\nnot a field {}\r\n"
+    blocks = [
+        "Content-Type: Message/Delivery-Status",
+        "Final-Recipient: rfc822;\r\n Gone@X.test\r\nAction: FAILED\r\nStatus: 5.1.1\r\nStatus: 4.0.0",
+        "Final-Recipient: rfc822; gone@x.test\r\nAction: failed\r\nStatus: 4.2.2",
+        "Final-Recipient: rfc822; caf\u00e9;x@x.test\r\nAction: failed",
+        "Final-Recipient: untyped@x.test\r\nAction: failed",
+        "Final-Recipient: rfc822; slow@x.test\r\nAction: delayed\r\n",
+    ]
+    report = "\r\n\r\n".join(blocks).encode()
     return [
         None,
         b"",
@@ -126,6 +137,8 @@ def odd_mail() -> list[bytes | None]:
             + multipart(b"\r\n" + body("forward"), boundary="inner", headers="Message-ID: <inner@x>\r\n")
         ),
         multipart(b"Content-Type: image/png\r\n\r\n{}"),
+        b'\r\nDear {name}, {"note": ' + body("buried") + b" and {{ " + body("second") + b" }",
+        multipart(b"\r\n{ " + body("first"), multipart(report, boundary="inner")),
     ]
 
 
@@ -139,7 +152,7 @@ def odd_envelopes() -> list[dict]:
         *(bounce(f"one{number}", SignatureVersion=one) for number, one in enumerate(("1", 1, 1.0, True, "01"))),
         *(bounce(f"two{number}", digest="sha256", SignatureVersion=two) for number, two in enumerate(("2", None, 1.0))),
         *(bounce(f"subject{n}", Subject=text) for n, text in enumerate((None, "", NASTY_TEXT, {"z": 1, "a": 2}))),
-        *(bounce("id", MessageId=odd) for odd in (None, "", 0, 31, " spaced\u3000id ")),
+        *(bounce("id", MessageId=odd) for odd in (None, "", 0, 31, 31.0, " spaced\u3000id ")),
         *(bounce("message", Message=odd) for odd in (None, 3, {"bounce": {"a": 1}})),
         *(bounce("type", Type=odd) for odd in (None, "", 4, "notification")),
         bounce("in", Type="SubscriptionConfirmation", **confirmation),
@@ -230,6 +243,10 @@ def _stored_bounces() -> Bounces:
     bounces.add(["user@b.test", "user@e.test"], raw_json='{"bounce": {"remoteMtaIp": "3"}}')
     bounces.add("user@h.test", raw_json='{"bounce": {"remoteMtaIp": "3"}} trailing')
 
+    # Payloads that confirm, correct and add to the stored recipients.
+    listed = {"bounce": {"bounceType": "Transient", "bounceSubType": "General", "bouncedRecipients": ODD_RECIPIENTS}}
+    bounces.add(["12", "Twice@x.test", "twice@x.test", "unlisted@x.test"], raw_json=json.dumps(listed))
+
     bounces.add("orphan@x.test", "Permanent").events.pop()
     return bounces
 

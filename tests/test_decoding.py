@@ -13,11 +13,24 @@ from hypothesis import strategies as st
 from postsieve.functions.diagnostics import diagnostic_pattern
 from postsieve.functions.text import clean, strip
 from postsieve.operators.envelopes import notification_scan
-from postsieve.operators.events import mail_arrivals
+from postsieve.operators.events import mail_arrivals, request_arrivals
 from postsieve.operators.mail import decode_mail
 from postsieve.operators.signatures import Trust, verify_signatures
 from postsieve.sources.tables import MAILBOX_MESSAGES, NOTIFICATION_REQUESTS, SIGNING_KEYS
-from tests.support.builders import CERT_URL, PROVIDER, envelope, frame, mail, notice, payload, request, signed_text
+from tests.support.awkward import ODD_PAYLOADS
+from tests.support.builders import (
+    CERT_URL,
+    PROVIDER,
+    envelope,
+    frame,
+    mail,
+    notice,
+    payload,
+    request,
+    signed_text,
+    trust,
+    wrapped,
+)
 from tests.support.compare import assert_same_rows, column
 from tests.support.sequential import pick, read_mail, read_request
 
@@ -77,6 +90,29 @@ def test_huge_mail_is_read_whole(spark):
     assert (arrival.recipient_count, arrival.email_date) == (20_000, "first" + " more" * 20_000)
 
 
+def test_valid_json_beyond_the_limits_of_sparks_parser_is_read_whole(spark):
+    extras = [{"note": "x" * 21_000_000}, {"serial": 10**1_200}, {"k" * 60_000: 1}]
+    bounces = [payload(f"s{number}", "a@x.test") | extra for number, extra in enumerate(extras)]
+    mails = [mail(seq, notice(None, wrapped(bounce, seq))) for seq, bounce in enumerate(bounces)]
+    requests = [request(seq, envelope(f"n{seq}", bounce) | extras[1]) for seq, bounce in enumerate(bounces)]
+    for arrivals in (
+        mail_arrivals(frame(spark, MAILBOX_MESSAGES, mails)),
+        request_arrivals(frame(spark, NOTIFICATION_REQUESTS, requests), trust(spark)),
+    ):
+        rows = sorted(arrivals.select("arrival_seq", "rejection", "addresses", "raw_json").collect())
+        assert [(row.rejection, row.addresses) for row in rows] == [(None, ["a@x.test"])] * 3
+        assert [json.loads(row.raw_json) == bounce for row, bounce in zip(rows, bounces)] == [True] * 3
+
+
+def test_both_parsers_read_odd_payloads_alike(spark):
+    def decoded(extra):
+        rows = [mail(seq, notice(None, content | extra)) for seq, content in enumerate(ODD_PAYLOADS)]
+        fields = mail_arrivals(frame(spark, MAILBOX_MESSAGES, rows)).drop("raw_json", "raw_body", "rejected_input")
+        return sorted(fields.collect(), key=lambda row: row.arrival_seq)
+
+    assert decoded({"unread": 1}) == decoded({"unread": 1.5})
+
+
 def test_hostile_values_in_any_field_do_not_stop_a_job(spark):
     values = ["1e999", "-1e-999", "9" * 60, "0." + "0" * 50 + "1", "0.00000001", "-0.0", '"\\ud800\\u0000"']
     values += ["[" * depth + "]" * depth for depth in (900, 100_000)]
