@@ -6,14 +6,14 @@ and C are both kept. No ``dropDuplicates`` or window gives this result. It is th
 Fineman and Shun, SPAA 2012), found here in passes over *claims*, one per event and identifier:
 
 1. An aggregate finds the earliest claim to each identifier. Claims that nothing contests, the great majority, drop out.
-2. The rest are cut into ranges of the arrival order, so the copies of a hot identifier spread over many tasks. Each
-   task walks its range and settles every claim that does not depend on an earlier range.
+2. A claim to a held identifier is lost, and an event that is earliest on all its identifiers wins them.
 3. Open claims go to the next pass, where the identifiers won in this one are held.
 
-Redeliveries settle within two passes, however many there are. What outlasts those are chains, which advance only
-within a range, so later passes make their ranges as long as a task can hold. If many claims still remain, they are
-ordered by connected component, so that a chain lies in one range and settles at once. Every pass settles at least
-its first range, and the passes go on until nothing is open.
+Two such passes of joins settle stored duplicates and redeliveries, however many there are. What outlasts them are
+chains, which would take a pass for every link. Their claims are cut into ranges of the arrival order, as long as a
+task can hold, and each task walks its range and settles all that does not depend on an earlier one. If many claims
+still remain, they are ordered by connected component, so that a chain lies in one range and settles at once. Every
+walk settles at least its first range, and the passes go on until nothing is open.
 """
 
 from collections.abc import Iterator
@@ -37,7 +37,9 @@ from postsieve.shipping import ship_with_tasks
 ship_with_tasks(__name__)
 
 TASK_CLAIMS = 500_000
-WIDE_PASSES = 2
+# So few rulings are read as one partition, which spares the next pass its shuffles.
+FEW_RULINGS = 50_000
+JOIN_PASSES = 2
 PASSES_BEFORE_REGROUPING = 4
 
 _IDENTIFIER = ["kind", "value"]
@@ -54,9 +56,15 @@ _RULING_TYPES = {
 _RULING_SCHEMA = from_arrow_schema(pa.schema(_RULING_TYPES))
 _RULINGS_PER_BATCH = 10_000
 
-# What a task knows of an identifier: that it is free, nothing, or its holder (an arrival_seq, or None for the store).
+_EVENT = "(PARTITION BY arrival_seq, source)"
+_PLAIN_RULING = f"""
+    CASE WHEN held THEN 'lost'
+         WHEN competes THEN IF(bool_and(earliest) OVER {_EVENT}, 'won', 'open')
+         WHEN NOT earliest THEN 'open' END"""
+
+# What a task knows of an identifier: that it is free, nothing, or the arrival_seq of its holder.
 _FREE, _UNKNOWN = "free", "unknown"
-_State = str | int | None
+_State = str | int
 
 
 class _Claim(NamedTuple):
@@ -66,12 +74,8 @@ class _Claim(NamedTuple):
     value: str
     competes: bool
     earliest: bool
-    held: bool
-    holder: int | None
 
     def state(self, known: dict[tuple[str, str], _State]) -> _State:
-        if self.held:
-            return self.holder
         return _FREE if self.earliest else known.get((self.kind, self.value), _UNKNOWN)
 
     def ruled(self, ruling: str, competes: bool = False, holder: int | None = None) -> tuple:
@@ -87,33 +91,55 @@ def lost_claims(claims: DataFrame, stored: DataFrame, task_claims: int = TASK_CL
     ``task_claims`` bounds the number of identifiers that a task keeps in memory.
     """
     held = stored.withColumn("holder", F.lit(None).cast("bigint"))
-    lost, ranges, chains = [], None, None
+    lost, rivals, still_open, chains = [], 0, 0, None
     for pass_no in count(1):
         contested = _contested(claims, held)
-        if chains is None and pass_no > PASSES_BEFORE_REGROUPING and ranges > 1:
-            chains = connected_components(contested.selectExpr(f"string({_TURN}) AS a", "string(first_turn) AS b"))
-        in_turn = _in_ranges(contested, ranges, chains)
-        rulings = materialize(in_turn.mapInArrow(partial(_rule_on_range, task_claims=task_claims), _RULING_SCHEMA))
-
+        if pass_no <= JOIN_PASSES or not rivals:
+            rulings = _plain_rulings(contested)
+        else:
+            ranges, unheld = ceil(still_open / task_claims), contested.where("held IS NULL")
+            if chains is None and pass_no > PASSES_BEFORE_REGROUPING and ranges > 1:
+                chains = connected_components(unheld.selectExpr(f"string({_TURN}) AS a", "string(first_turn) AS b"))
+            walk = partial(_rule_on_range, task_claims=task_claims)
+            walked = _in_ranges(unheld, ranges, chains).mapInArrow(walk, _RULING_SCHEMA)
+            rulings = walked.unionByName(_plain_rulings(contested.where("held")))
+
+        rulings = materialize(rulings)
+        tallies = rulings.selectExpr("count(*)", "count_if(ruling = 'open')", "count_if(competes)")
+        size, still_open, rivals = tallies.first()
+        if size <= FEW_RULINGS:
+            rulings = rulings.coalesce(1)
         lost.append(rulings.where("ruling = 'lost'").select("arrival_seq", "source", "kind", "holder"))
+        if not still_open:
+            return union_all(lost)
         held = rulings.where("ruling = 'won'").select(*_IDENTIFIER, "holder")
         claims = rulings.where("ruling = 'open'").drop("ruling", "holder")
-        if not (still_open := claims.count()):
-            break
-        if pass_no >= WIDE_PASSES:
-            ranges = ceil(still_open / task_claims)
-    return union_all(lost)
 
 
 def _contested(claims: DataFrame, held: DataFrame) -> DataFrame:
-    """The claims to identifiers that are held or claimed twice. ``earliest`` says that no rival comes before."""
+    """The claims to identifiers that are held or claimed twice. ``earliest`` says that no rival comes before.
+
+    An event of which an identifier is held no longer competes.
+    """
     groups = SaltedGroups(claims, _IDENTIFIER, spread_by="arrival_seq")
     identifiers = (
         groups.agg(F.expr("count(*) AS claims"), F.expr(f"min({_TURN}) FILTER (WHERE competes) AS first_turn"))
         .join(held.withColumn("held", F.lit(True)).hint("merge"), _IDENTIFIER, "left")
         .where("held OR (claims > 1 AND first_turn IS NOT NULL)")
     )
-    return groups.join(identifiers).withColumn("earliest", F.expr(f"{_TURN} <= first_turn"))
+    standing = {"earliest": f"{_TURN} <= first_turn", "competes": f"competes AND count(held) OVER {_EVENT} = 0"}
+    return groups.join(identifiers).withColumns({name: F.expr(value) for name, value in standing.items()})
+
+
+def _plain_rulings(contested: DataFrame) -> DataFrame:
+    """The rulings that need no knowledge of how other events fare in this pass."""
+    ruled = contested.withColumn("ruling", F.expr(_PLAIN_RULING)).where("ruling IS NOT NULL")
+    return ruled.selectExpr(
+        *("arrival_seq", "source", *_IDENTIFIER),
+        "competes AND ruling = 'open' AS competes",
+        "ruling",
+        "IF(ruling = 'won', arrival_seq, holder) AS holder",
+    )
 
 
 def _in_ranges(contested: DataFrame, ranges: int | None, chains: DataFrame | None) -> DataFrame:
