@@ -1,4 +1,4 @@
-"""Broadcasts behind a row count. Beyond their bound, both leave the work to an ordinary shuffled join."""
+"""Broadcasts whose size is bounded, by a row count or by construction."""
 
 from collections.abc import Callable
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SMALL_TABLE_ROWS = 500_000
-BROADCAST_HASHES = 2_000_000
+FILTER_WORDS = 1 << 21
 
 
 def broadcast_if_small(table: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
@@ -17,13 +17,16 @@ def broadcast_if_small(table: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> Da
     return table.hint("broadcast" if table.count() <= max_rows else "merge")
 
 
-def key_filter(batch: DataFrame, *key: str, max_rows: int = BROADCAST_HASHES) -> Callable[[DataFrame], DataFrame]:
+def key_filter(batch: DataFrame, *key: str, words: int = FILTER_WORDS) -> Callable[[DataFrame], DataFrame]:
     """A function that drops the rows of a large table whose key does not occur in ``batch``, ahead of their join.
 
-    Eight bytes per batch row are broadcast, so the large table is scanned but hardly any of it is shuffled. The
-    filter may let other rows through, and all of them if the batch is large, so the join itself must still follow.
+    Each key sets three bits in one of so many 64-bit ``words``, and the words in use are broadcast, so the large
+    table is scanned but hardly any of it is shuffled. Other rows slip through: 1% of them for a batch of 8 million
+    distinct keys, 15% for 32 million. The join itself must therefore still follow.
     """
-    if batch.count() > max_rows:
-        return lambda table: table
-    hashes = F.broadcast(batch.select(F.xxhash64(*key).alias("_key_hash")))
-    return lambda table: table.join(hashes, F.xxhash64(*key) == F.col("_key_hash"), "left_semi")
+    columns = ", ".join(key)
+    word = F.expr(f"pmod(xxhash64({columns}), {words})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, shiftright(hash({columns}), {shift}))" for shift in (0, 6, 12)))
+    used = F.broadcast(batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    hit = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return lambda table: table.join(used, hit, "left_semi")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from postsieve.functions.diagnostics import diagnostic_wording, status_codes
 from postsieve.functions.text import or_null
 from postsieve.functions.times import DAY_US, micros_between
-from postsieve.operators.skew import SaltedGroups
+from postsieve.operators.skew import SaltedGroups, salted_lookup
 from postsieve.scratch import materialize
 
 UNSPECIFIC = "unspecific"
@@ -42,6 +42,16 @@ STATUS_SUBJECTS = {
     "6": "content problem",
     "7": "policy refusal",
 }
+# Where the third number sets apart a cause that calls for another remedy, its meaning (RFC 3463).
+STATUS_DETAILS = {
+    "2.1": "mailbox closure",
+    "3.1": "lack of storage",
+    "3.2": "refusal to take mail",
+    "4.2": "loss of the connection",
+    "4.4": "lack of a route",
+    "4.6": "routing loop",
+    "4.7": "expiry in the queue",
+}
 
 FEWEST_VOTES = 5
 VARIANT_SIMILARITY = 0.5
@@ -80,10 +90,12 @@ def _vote() -> Column:
 
     subtype = F.lower(F.trim("bounce_subtype"))
     status = F.split(F.coalesce(or_null("status"), F.get(status_codes("diagnostic_code"), 0)), r"\.")
+    detail = meaning(STATUS_DETAILS, F.array_join(F.slice(status, 2, 2), "."))
+    problem = F.coalesce(detail, meaning(STATUS_SUBJECTS, F.get(status, 1)))
     return F.coalesce(
         meaning(SUBTYPE_CAUSES, subtype),
         F.when(~subtype.isin(*VAGUE_SUBTYPES), subtype),
-        F.concat(meaning(STATUS_CLASSES, F.get(status, 0)), F.lit(" "), meaning(STATUS_SUBJECTS, F.get(status, 1))),
+        F.concat(meaning(STATUS_CLASSES, F.get(status, 0)), F.lit(" "), problem),
         F.lit(UNSPECIFIC),
     )
 
@@ -121,9 +133,8 @@ def _variants(voted: DataFrame) -> DataFrame:
     own_words, other_words = F.split("wording", " "), F.split("variant_of", " ")
     similarity = F.size(F.array_intersect(own_words, other_words)) / F.size(F.array_union(own_words, other_words))
     return (
-        pairs.distinct()
+        salted_lookup(pairs.distinct(), other, ["other"], spread_by="own")
         .join(own, "own")
-        .join(other, "other")
         .groupBy("wording")
         .agg(F.max(F.struct(similarity.alias("similarity"), "variant_of", "model_cause")).alias("best"))
         .where(F.col("best.similarity") >= VARIANT_SIMILARITY)

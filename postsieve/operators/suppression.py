@@ -13,12 +13,15 @@ from postsieve.operators.broadcasts import key_filter
 from postsieve.operators.facts import LATEST_DETAILS, filter_bounce_class, latest_per_address, most_recent_first
 from postsieve.operators.frames import first_match, side_by_side
 from postsieve.operators.ordering import first_rows, number_rows
+from postsieve.operators.skew import lookup
 from postsieve.operators.triage import REMOVE_NOW, WATCH
 from postsieve.service.calls import SUPPRESSION_REASON
 
 CANDIDATE_COLUMNS = ["email_address", "last_seen", "bounce_count", "bounce_type", "bounce_subtype", *LATEST_DETAILS]
 MAILABLE_VERDICTS = ("send", "watch")
 
+_IS_SUPPRESSED = "suppressed IS NOT NULL AS suppressed"
+
 
 def suppressed_addresses(ledger: DataFrame) -> DataFrame:
     return ledger.where("status = 'success'").select("email_address")
@@ -29,19 +32,18 @@ def exclude_suppressed(rows: DataFrame, ledger: DataFrame) -> DataFrame:
     return rows.join(suppressed_addresses(ledger), "email_address", "left_anti")
 
 
-def mark_suppressed(rows: DataFrame, ledger: DataFrame, address: str = "email_address") -> DataFrame:
-    """Add ``suppressed``, never null, for a column of addresses that are already in their stored form.
-
-    The ledger side is not aggregated, which leaves adaptive execution free to split the rows of a hot address.
-    """
-    successes = suppressed_addresses(ledger).selectExpr(f"email_address AS {address}", "true AS suppressed")
-    return rows.join(successes, address, "left").selectExpr(*rows.columns, "suppressed IS NOT NULL AS suppressed")
+def mark_suppressed(rows: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Add ``suppressed``, never null, to rows that have few of each ``email_address``, in its stored form."""
+    successes = suppressed_addresses(ledger).withColumn("suppressed", F.lit(True))
+    return rows.join(successes, "email_address", "left").selectExpr(*rows.columns, _IS_SUPPRESSED)
 
 
 def suppression_flag(addresses: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Add ``suppressed`` to rows whose ``email_address`` is as someone typed it."""
-    cleaned = addresses.withColumn("cleaned_address", clean_address("email_address"))
-    return mark_suppressed(cleaned, ledger, "cleaned_address").drop("cleaned_address")
+    """Add ``suppressed`` to rows whose ``email_address`` is as someone typed it, blank or ever so often repeated."""
+    cleaned = addresses.withColumn("cleaned", clean_address("email_address"))
+    successes = suppressed_addresses(ledger).selectExpr("email_address AS cleaned", "true AS suppressed")
+    flagged = lookup(cleaned, successes, ["cleaned"], spread_by="struct(*)", how="left")
+    return flagged.selectExpr(*addresses.columns, _IS_SUPPRESSED)
 
 
 def suppression_list(facts: DataFrame, bounce_type: str | None = None, bounce_subtype: str | None = None) -> DataFrame:
@@ -98,12 +100,12 @@ def submission_status(facts: DataFrame, ledger: DataFrame) -> DataFrame:
     return side_by_side(pending_count(facts, ledger), ledger_counts(ledger))
 
 
-def sync_plan(candidates: DataFrame, batch_size: int = 10) -> DataFrame:
-    """Number candidates in the order of submission and group them into batches."""
+def sync_plan(candidates: DataFrame, batch_size: int = 10, limit: int | None = None) -> DataFrame:
+    """Number candidates in the order of submission, up to a limit, and group them into batches."""
     if batch_size < 1:
         raise ValueError(f"A batch holds at least one address, not {batch_size}")
     needed = candidates.select("email_address", "bounce_subtype", "last_seen", "bounce_count")
-    return number_rows(needed, most_recent_first()).selectExpr(
+    return number_rows(needed, most_recent_first(), limit).selectExpr(
         "position",
         f"(position - 1) DIV {batch_size} + 1 AS batch_no",
         "email_address",

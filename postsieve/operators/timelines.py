@@ -9,6 +9,7 @@ from postsieve.functions.times import floor_time, micros_between
 from postsieve.operators.facts import by_address, count_increments, summed_counts, type_counts
 from postsieve.operators.frames import union_all
 from postsieve.operators.ordering import running_totals
+from postsieve.operators.skew import lookup
 from postsieve.operators.triage import REMOVE_NOW, section_field
 
 _RUNNING_COUNTS = {
@@ -100,14 +101,10 @@ def bounce_episodes(recipients: DataFrame, gap: timedelta = timedelta(hours=72))
 
 
 def bounces_after_suppression(recipients: DataFrame, events: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Suppressed addresses with bounces stored after their submission, and the labels under which those came.
-
-    Both joins have plain shuffles on either side, so adaptive execution splits a hot address or event.
-    """
+    """Suppressed addresses with bounces stored after their submission, and the labels under which those came."""
     suppressed = ledger.where("status = 'success' AND submitted_at IS NOT NULL").select("email_address", "submitted_at")
     return (
-        by_address(recipients.select("email_address", "event_id"))
-        .join(suppressed, "email_address")
+        lookup(by_address(recipients.select("email_address", "event_id")), suppressed, ["email_address"], "event_id")
         .join(events.selectExpr("id AS event_id", "label", "created_at"), "event_id")
         .where("created_at > submitted_at")
         .groupBy("email_address", "submitted_at")

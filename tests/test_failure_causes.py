@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 from postsieve.functions.diagnostics import diagnostic_wording
+from postsieve.operators.failure_causes import diagnostic_clusters
 from postsieve.queries import insights
 from postsieve.sources.tables import RECIPIENTS
 from tests.support.builders import Bounces, at
@@ -13,6 +14,7 @@ WORDINGS = {
     ("Transient", "MailboxFull", "4.2.2"): ["the mailbox is full", "buzón lleno", "Postfach voll"],
     ("Permanent", "General", "5.1.1"): ["no such mailbox", "宛先不明", "destinataire inconnu"],
     ("Transient", "General", "4.4.1"): ["no answer", "tiempo agotado"],
+    ("Transient", "General", "4.4.7"): ["gave up"],
 }
 
 
@@ -35,7 +37,8 @@ def by_wording(spark, tmp_path_factory):
 
 def test_wordings_in_different_languages_meet_under_one_cause(by_wording):
     causes = [{by_wording[wording.lower()].cause for wording in wordings} for wordings in WORDINGS.values()]
-    assert causes == [{"mailbox full"}, {"lasting address problem"}, {"temporary network problem"}]
+    assert causes[:3] == [{"mailbox full"}, {"lasting address problem"}, {"temporary network problem"}]
+    assert causes[3] == {"temporary expiry in the queue"}
     assert by_wording["postfach voll"].agreement == 5 / 6
     assert (by_wording["no answer"].cause_wordings, by_wording["no answer"].cause_bounces) == (2, 10)
 
@@ -51,15 +54,17 @@ def test_wordings_that_point_nowhere_are_unspecific(by_wording):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_groups_cover_every_diagnostic_and_mostly_hold_one_class_of_bounce(spark, data_root, scale):
-    folder = str(data_root / scale)
-    diagnosed = RECIPIENTS.load(spark, folder).where("diagnostic_code != ''")
-    worded = diagnosed.withColumn("wording", diagnostic_wording("diagnostic_code"))
-    cells = worded.join(insights.diagnostic_clusters(spark, folder), "wording")
-    largest, total = Counter(), 0
+def test_groups_made_from_half_of_the_bounces_predict_the_class_of_the_others(spark, data_root, scale):
+    diagnosed = RECIPIENTS.load(spark, str(data_root / scale)).where("diagnostic_code != ''")
+    voters, held_out = diagnosed.where("event_id % 2 = 0"), diagnosed.where("event_id % 2 = 1")
+    groups = diagnostic_clusters(voters)
+    assert sum(row.bounces for row in groups.collect()) == voters.count()
+
+    cells = held_out.withColumn("wording", diagnostic_wording("diagnostic_code")).join(groups, "wording")
+    largest = Counter()
     for cause, _, _, bounces in cells.groupBy("cause", "bounce_type", "bounce_subtype").count().collect():
-        largest[cause], total = max(largest[cause], bounces), total + bounces
-    assert total == diagnosed.count() and largest.total() / total >= 0.8
+        largest[cause] = max(largest[cause], bounces)
+    assert largest.total() / held_out.count() >= 0.8
 
 
 def test_no_diagnostics_give_no_groups(spark, empty_dir):

@@ -21,7 +21,8 @@ def skewed(spark):
 
 
 @pytest.mark.parametrize("within", ["key", None])
-def test_running_totals_equal_a_window(skewed, within):
+def test_running_totals_equal_a_window(skewed, within, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "70"})
     order = [F.desc("amount"), "id"]
     window = Window.partitionBy(within or F.lit(0)).orderBy(*order)
     wanted = skewed.withColumn("total", F.sum("amount").over(window))
@@ -64,7 +65,8 @@ def test_salted_lookup_equals_a_join_and_spreads_the_hot_key(spark, configure, s
     assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 900
 
 
-def test_key_filter_narrows_for_a_small_batch_only(spark, skewed):
-    batch = spark.range(3, 6).toDF("key")
-    assert_same_rows(key_filter(batch, "key")(skewed), skewed.where("key BETWEEN 3 AND 5"))
-    assert key_filter(batch, "key", max_rows=2)(skewed) is skewed
+@pytest.mark.parametrize(("words", "most_let_through"), [(1 << 21, 0), (1_000, 300), (250, 3_000)])
+def test_key_filter_keeps_every_wanted_row_however_full_it_is(spark, words, most_let_through):
+    batch = spark.range(12_000).selectExpr("id % 4000 AS id")
+    kept = {row.id for row in key_filter(batch, "id", words=words)(spark.range(20_000)).collect()}
+    assert kept >= set(range(4_000)) and len(kept) <= 4_000 + most_let_through
