@@ -35,9 +35,10 @@ def last_attempts(attempts: DataFrame) -> DataFrame:
     return per_address.selectExpr("email_address", "last.*", "first_success.attempted_at AS first_success_at")
 
 
-def results_as_attempts(results: DataFrame, now: datetime) -> DataFrame:
-    """The results of submitting candidates, in the shape of ``last_attempts``."""
+def results_as_attempts(results: DataFrame, after_seq: int, now: datetime) -> DataFrame:
+    """The results of a plan in the shape of ``last_attempts``. ``last_error`` is the service's whole message."""
     return results.select(
+        (F.col("position") + after_seq).alias("attempt_seq"),
         "email_address",
         F.lit(PERMANENT).alias("source_bounce_type"),
         or_empty("bounce_subtype").alias("source_bounce_subtype"),
@@ -45,7 +46,8 @@ def results_as_attempts(results: DataFrame, now: datetime) -> DataFrame:
         F.col("result").alias("status"),
         "bounce_count",
         "last_seen",
-        F.col("error").alias("last_error"),
+        F.col("message").alias("last_error"),
+        F.col("error").alias("error_code"),
         instant(now).alias("attempted_at"),
         F.when(F.col("result") == "success", instant(now)).alias("first_success_at"),
     )

@@ -1,22 +1,28 @@
 """Calls to the suppression service from the executors."""
 
+import logging
 import time
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyarrow.fs import FileType
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from postsieve.scratch import new_path, write_table
 from postsieve.service.calls import CallPolicy, ClientFactory, Submission, submit_address
 from postsieve.shipping import ship_with_tasks
+from postsieve.sources.files import Folder
+from postsieve.sources.task_files import locate
 
 ship_with_tasks(__name__)
 
 PACED_WORKERS = 8
 
-_RESULT_TYPES = {"result": pa.string(), "error": pa.string(), "calls": pa.int32()}
+_RESULT_TYPES = {"result": pa.string(), "error": pa.string(), "calls": pa.int32(), "message": pa.string()}
 
 
 class SubmissionAborted(RuntimeError):
@@ -28,30 +34,56 @@ class SubmissionAborted(RuntimeError):
 
 
 def submit_suppressions(
-    candidates: DataFrame, client_factory: ClientFactory, policy: CallPolicy = CallPolicy(), output: str | None = None
+    plan: DataFrame,
+    client_factory: ClientFactory,
+    policy: CallPolicy = CallPolicy(),
+    output: str | None = None,
+    first_position: int = 1,
 ) -> DataFrame:
-    """Submit each row's ``email_address`` and add its ``result`` ('success' or 'error'), ``error`` code and ``calls``.
+    """Submit each row's ``email_address`` in the order of ``position``, dealing the rows to the workers in turn.
 
-    The calls are made now. The results are written, to ``output`` or the shared folder, so reading them calls nobody.
-    A worker that meets any other failure stops instead of failing its task, which keeps its finished work and spares
-    the service Spark's task retries; ``SubmissionAborted`` is then raised.
+    Adds the ``result`` ('success' or 'error'), the ``error`` code, the service's ``message`` and the number of
+    ``calls``. The calls are made now, and the results are written, to ``output`` or the shared folder, so reading them
+    calls nobody. A worker that meets any other failure tells the others to stop and ends without failing its task,
+    which keeps all finished work and spares the service Spark's task retries; ``SubmissionAborted`` is then raised.
     """
-    spark = candidates.sparkSession
+    spark = plan.sparkSession
     workers = policy.workers or (PACED_WORKERS if policy.pause else spark.sparkContext.defaultParallelism)
-    schema = StructType(list(candidates.schema)).add("result", "string").add("error", "string").add("calls", "integer")
-    calls = candidates.repartition(workers).mapInArrow(
-        lambda batches: _submit_share(batches, client_factory, policy, workers), schema
+    signal = Folder(spark, new_path(spark, "stop-signal")).path
+    dealt = plan.repartitionById(workers, ((F.col("position") - first_position) % workers).cast("int"))
+    calls = dealt.sortWithinPartitions("position").mapInArrow(
+        lambda batches: _submit_in_turn(batches, client_factory, policy, workers, _StopSignal(signal)),
+        StructType([*plan.schema, *from_arrow_schema(pa.schema(_RESULT_TYPES))]),
     )
     results = write_table(calls, output or new_path(spark, "call-results"))
-    if aborted := results.where("result = 'aborted'").selectExpr("min(error)").first()[0]:
-        raise SubmissionAborted(aborted, results.where("result != 'aborted'"))
+    stopped, cause = results.where("result = 'aborted'").selectExpr("count(*)", "min(error)").first()
+    if stopped:
+        raise SubmissionAborted(cause or "A worker failed and was then lost", results.where("result != 'aborted'"))
     return results
 
 
-def _submit_share(
-    batches: Iterator[pa.RecordBatch], client_factory: ClientFactory, policy: CallPolicy, workers: int
+class _StopSignal:
+    """A folder on shared storage that exists once a worker has failed."""
+
+    def __init__(self, location: str):
+        try:
+            self._files, self._path = locate(location)
+        except (OSError, pa.ArrowException) as unreachable:
+            logging.getLogger(__name__).warning("After a failure, workers will stop only at a save: %s", unreachable)
+            self._files = None
+
+    def give(self) -> None:
+        if self._files:
+            self._files.create_dir(self._path)
+
+    def is_given(self) -> bool:
+        return bool(self._files) and self._files.get_file_info(self._path).type != FileType.NotFound
+
+
+def _submit_in_turn(
+    batches: Iterator[pa.RecordBatch], new_client: ClientFactory, policy: CallPolicy, workers: int, stop: _StopSignal
 ) -> Iterator[pa.RecordBatch]:
-    """Work off one share. Workers start one pause apart and leave a pause for each of them after a success."""
+    """One worker's calls. Workers start one pause apart and leave a pause for each of them after a success."""
     client = None
     rest = policy.pause * TaskContext.get().partitionId()
     for batch in batches:
@@ -59,10 +91,14 @@ def _submit_share(
         for address in batch["email_address"].to_pylist():
             if rest:
                 time.sleep(rest)
+            if stop.is_given():
+                yield _with_results(batch, [*done, Submission("aborted", None, 0)])
+                return
             try:
-                client = client or client_factory()
+                client = client or new_client()
                 done.append(submit_address(client, address, policy))
             except Exception as failure:
+                stop.give()
                 yield _with_results(batch, [*done, Submission("aborted", repr(failure), 0)])
                 return
             rest = policy.pause * workers if done[-1].result == "success" else 0

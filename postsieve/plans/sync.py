@@ -3,31 +3,27 @@
 import logging
 from dataclasses import dataclass
 from datetime import datetime
-from math import ceil
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postsieve.functions.bounce_types import is_permanent
+from postsieve.functions.bounce_types import PERMANENT, is_permanent
 from postsieve.functions.times import utc_now
 from postsieve.operators import ledger, suppression
 from postsieve.operators.broadcasts import key_filter
-from postsieve.operators.facts import RECIPIENT_FIELDS, by_address, most_recent_first
+from postsieve.operators.facts import RECIPIENT_FIELDS, by_address
 from postsieve.operators.frames import side_by_side, union_all
-from postsieve.operators.ordering import check_limit, first_rows
 from postsieve.operators.submit import SubmissionAborted, submit_suppressions, sync_run_stats
 from postsieve.plans.reports import facts_among, facts_of
-from postsieve.scratch import checkpoint, materialize, new_path
+from postsieve.scratch import materialize, new_path
 from postsieve.service.calls import CallPolicy, ClientFactory
 from postsieve.sources.store import Store
-from postsieve.sources.tables import LEDGER, RECIPIENTS
+from postsieve.sources.tables import ATTEMPT_LOG, LEDGER, RECIPIENTS
 
 log = logging.getLogger(__name__)
 
-SECONDS_BETWEEN_SAVES = 300
-UNPACED_SAVES = 20
-SMALLEST_UNPACED_SAVE = 1_000_000
+LAST_ATTEMPT = "last_attempt"
 
 
 @dataclass(frozen=True)
@@ -48,97 +44,65 @@ def sync_suppressions(
     *,
     limit: int | None = None,
     batch_size: int = 10,
-    batches_per_save: int | None = None,
     dry_run: bool = False,
     now: datetime | None = None,
 ) -> SyncRun:
-    """Submit the pending addresses, most recently bounced first, and record each result in the ledger.
+    """Submit the pending addresses, most recently bounced first, and record each result.
 
-    The ledger is saved after every ``batches_per_save`` batches, by default about every five minutes. A run that is
-    stopped loses no more than that, and the next run finds only what is still pending. A dry run calls nobody and
-    changes nothing; its results are the plan.
+    A run that is stopped loses only the results since its last save, and the next run finds what is still pending.
+    A dry run calls nobody and changes nothing; its results are the very plan that a run follows.
     """
-    if batch_size < 1:
-        raise ValueError(f"A batch holds at least one address, not {batch_size}")
-    candidates = suppression.pending_candidates(facts_of(store), store.read(LEDGER), limit)
+    if not (dry_run or client_factory):
+        raise ValueError("Only a dry run can do without a client")
+    plan = suppression.sync_plan(suppression.pending_candidates(facts_of(store), store.read(LEDGER)), batch_size, limit)
     if dry_run:
-        run = SyncRun(suppression.sync_plan(candidates, batch_size).withColumn("result", F.lit("dry_run")))
-    elif client_factory:
-        run = SyncRun(_submit_in_shares(store, candidates, client_factory, policy, batch_size, batches_per_save, now))
+        run = SyncRun(plan.withColumn("result", F.lit("dry_run")))
     else:
-        raise ValueError("Only a dry run can do without a client")
+        run = SyncRun(submit_plan(store, plan, client_factory, policy, now))
     if log.isEnabledFor(logging.INFO):
         log.info("Suppression run finished: %s", run.stats.first().asDict())
     return run
 
 
-def _submit_in_shares(
-    store: Store,
-    candidates: DataFrame,
-    client_factory: ClientFactory,
-    policy: CallPolicy,
-    batch_size: int,
-    batches_per_save: int | None,
-    now: datetime | None,
+def submit_plan(
+    store: Store, plan: DataFrame, client_factory: ClientFactory, policy: CallPolicy, now: datetime | None = None
 ) -> DataFrame:
-    """Submit and record one share of the candidates after another, and return all results."""
-    candidates = materialize(_for_submission(candidates))
-    eligible = candidates.count()
-    share = batch_size * (batches_per_save or ceil(_addresses_between_saves(policy, eligible) / batch_size))
-    if eligible <= share:
-        return submit_and_record(store, candidates, client_factory, policy, now)
-
-    plan, folder = materialize(suppression.sync_plan(candidates, batch_size)), new_path(store.spark, "sync")
-    for done in range(0, eligible, share):
-        due = plan.where(F.col("position").between(done + 1, done + share))
-        results = submit_and_record(store, due, client_factory, policy, now, output=f"{folder}/{done}")
-        log.info("Recorded %d of %d submissions", min(done + share, eligible), eligible)
-    return store.spark.read.schema(results.schema).parquet(folder, recursiveFileLookup=True)
+    """Follow a ``sync_plan`` one share after another, and return all results. Every job that calls goes through here.
 
+    Each share is saved to the ledger and the attempt log in one commit, also if its calls are aborted.
+    """
+    plan, folder = materialize(plan), new_path(store.spark, "sync")
+    eligible, attempts_before = plan.count(), store.marks.get(LAST_ATTEMPT, 0)
 
-def _addresses_between_saves(policy: CallPolicy, eligible: int) -> float:
-    if policy.pause:
-        return SECONDS_BETWEEN_SAVES / policy.pause
-    return max(eligible / UNPACED_SAVES, SMALLEST_UNPACED_SAVE)
-
-
-def submit_and_record(
-    store: Store,
-    candidates: DataFrame,
-    client_factory: ClientFactory,
-    policy: CallPolicy,
-    now: datetime | None = None,
-    *,
-    output: str | None = None,
-    marks: dict[str, int] | None = None,
-) -> DataFrame:
-    """Submit candidates and commit the results to the ledger. If the calls are aborted, what was done is kept."""
-
-    def record(results: DataFrame, marks: dict[str, int] | None) -> None:
+    def save(results: DataFrame, last_position: int) -> None:
+        attempts = ledger.results_as_attempts(results, attempts_before, now or utc_now())
         touched = store.read(LEDGER, key_filter(results, "email_address"))
-        changes = ledger.ledger_changes(touched, ledger.results_as_attempts(results, now or utc_now()))
-        store.commit(add={LEDGER: changes}, marks=marks)
-
-    try:
-        results = submit_suppressions(_for_submission(candidates), client_factory, policy, output)
-    except SubmissionAborted as aborted:
-        record(aborted.results, None)
-        raise
-    record(results, marks)
-    return results
+        changes = ledger.ledger_changes(touched, attempts.withColumn("last_error", F.col("error_code")))
+        store.commit({LEDGER: changes, ATTEMPT_LOG: attempts}, marks={LAST_ATTEMPT: attempts_before + last_position})
+
+    for first in range(1, max(eligible, 1) + 1, policy.addresses_per_save):
+        last = min(first + policy.addresses_per_save - 1, eligible)
+        due = plan.where(F.col("position").between(first, last))
+        try:
+            results = submit_suppressions(due, client_factory, policy, f"{folder}/{first}", first)
+        except SubmissionAborted as aborted:
+            save(aborted.results, last)
+            raise
+        save(results, last)
+        log.info("Recorded %d of %d submissions", last, eligible)
+    return store.spark.read.schema(results.schema).parquet(folder, recursiveFileLookup=True)
 
 
-def _for_submission(candidates: DataFrame) -> DataFrame:
-    return candidates.select("email_address", "bounce_subtype", "last_seen", "bounce_count")
+def unsuppressed_among(store: Store, addresses: DataFrame) -> DataFrame:
+    """Those of a batch of addresses that are not suppressed. The ledger is scanned, not shuffled."""
+    return suppression.exclude_suppressed(addresses, store.read(LEDGER, key_filter(addresses, "email_address")))
 
 
 def candidates_among(store: Store, addresses: DataFrame) -> DataFrame:
-    """The pending candidates among a written table of distinct addresses. The store is scanned, not shuffled."""
-    wanted = key_filter(addresses, "email_address")
+    """The Permanent count and latest bounce of a written batch of addresses. The store is scanned, not shuffled."""
     permanent = by_address(store.read(RECIPIENTS).where(is_permanent()).select(*RECIPIENT_FIELDS))
-    facts = facts_among(store, materialize(wanted(permanent)))
-    pending = suppression.pending_candidates(facts, store.read(LEDGER, wanted))
-    return pending.join(addresses, "email_address", "left_semi")
+    facts = facts_among(store, materialize(key_filter(addresses, "email_address")(permanent)))
+    return suppression.suppression_list(facts, PERMANENT).join(addresses, "email_address", "left_semi")
 
 
 def work_off_backlog(
@@ -146,22 +110,17 @@ def work_off_backlog(
 ) -> DataFrame:
     """Make several runs of at most ``limit`` addresses, each on the ledger that the one before left.
 
-    Returns one row per run with its counts and the status after it. The runs can reach only the first ``runs`` times
-    ``limit`` pending addresses, so the store is rolled up once, and each run looks at just that queue.
+    Returns one row per run with its counts and the status after it. The bounces are rolled up once; each run and each
+    status holds that whole list against the ledger of its time.
     """
-    check_limit(limit)
-    backlog = materialize(_for_submission(suppression.pending_candidates(facts_of(store), store.read(LEDGER))))
-    queue = materialize(first_rows(backlog, most_recent_first(), runs * limit))
-    behind_queue, queued = max(backlog.count() - runs * limit, 0), key_filter(queue, "email_address")
-
-    progress, waiting = [], queue
+    permanent = suppression.suppression_list(facts_of(store), PERMANENT)
+    backlog = materialize(permanent.select("email_address", "bounce_subtype", "last_seen", "bounce_count"))
+    progress, pending = [], suppression.exclude_suppressed(backlog, store.read(LEDGER))
     for run_no in range(1, runs + 1):
-        due = first_rows(waiting, most_recent_first(), limit)
-        stats = sync_run_stats(submit_and_record(store, due, client_factory, policy, now))
-        waiting = checkpoint(suppression.exclude_suppressed(queue, store.read(LEDGER, queued)))
-        pending = waiting.selectExpr(f"count(*) + {behind_queue} AS pending")
-        row = side_by_side(stats, pending, suppression.ledger_counts(store.read(LEDGER)))
-        progress.append(row.selectExpr(f"{run_no} AS run_no", "*"))
+        results = submit_plan(store, suppression.sync_plan(pending, limit=limit), client_factory, policy, now)
+        pending = suppression.exclude_suppressed(backlog, store.read(LEDGER))
+        status = pending.selectExpr("count(*) AS pending"), suppression.ledger_counts(store.read(LEDGER))
+        progress.append(side_by_side(sync_run_stats(results), *status).selectExpr(f"{run_no} AS run_no", "*"))
     return union_all(progress)
 
 

@@ -4,6 +4,7 @@ import random
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from math import ceil
 from typing import NamedTuple, Protocol
 
 from postsieve.shipping import ship_with_tasks
@@ -16,13 +17,17 @@ SUPPRESSION_REASON = "BOUNCE"
 THROTTLING_CODES = ("TooManyRequestsException", "ThrottlingException", "Throttling")
 THROTTLING_HTTP_STATUS = 429
 
+SECONDS_BETWEEN_SAVES = 300
+MOST_ADDRESSES_PER_SAVE = 100_000
+
 
 class ServiceError(Exception):
     """The service's own refusal of a call. It is recorded for that address, and the run goes on."""
 
-    def __init__(self, code: str, http_status: int | None = None):
-        super().__init__(code, http_status)
-        self.code, self.http_status = code, http_status
+    def __init__(self, code: str, http_status: int | None = None, message: str | None = None):
+        """``message`` is the service's whole text. Failure reports look in it for the code in round brackets."""
+        super().__init__(code, http_status, message)
+        self.code, self.http_status, self.message = code, http_status, message or f"({code})"
 
     @property
     def throttled(self) -> bool:
@@ -45,7 +50,8 @@ class CallPolicy:
     """How hard to press the service. Times are in seconds.
 
     ``pause`` is the time per success over all workers together. ``workers`` is the number of tasks that call at once;
-    by default a few for a paced run, and one per core otherwise.
+    by default a few for a paced run, and one per core otherwise. Results are saved after every ``save_every``
+    addresses; by default after those of five minutes, and 100,000 at most.
     """
 
     max_retries: int = 6
@@ -54,11 +60,17 @@ class CallPolicy:
     jitter: float = 0.25
     pause: float = 0.25
     workers: int | None = None
+    save_every: int | None = None
 
     def __post_init__(self) -> None:
-        if min(self.max_retries, self.first_wait, self.longest_wait, self.jitter, self.pause, self.workers or 0) < 0:
+        if any((setting or 0) < 0 for setting in vars(self).values()):
             raise ValueError(f"No part of a call policy can be negative: {self}")
 
+    @property
+    def addresses_per_save(self) -> int:
+        at_pace = ceil(SECONDS_BETWEEN_SAVES / self.pause) if self.pause else MOST_ADDRESSES_PER_SAVE
+        return self.save_every or min(at_pace, MOST_ADDRESSES_PER_SAVE)
+
     def waits(self) -> Iterator[float]:
         """The wait before each call of one submission: none before the first, then doubling, with jitter."""
         yield 0.0
@@ -66,10 +78,14 @@ class CallPolicy:
             yield min(self.first_wait * 2**retry, self.longest_wait) * (1 + self.jitter * random.random())
 
 
+NO_WAITING = CallPolicy(first_wait=0, pause=0)
+
+
 class Submission(NamedTuple):
     result: str
     error: str | None
     calls: int
+    message: str | None = None
 
 
 def submit_address(
@@ -85,7 +101,7 @@ def submit_address(
             # Known by its shape, since a task brings its own copy of this module and a client may import another.
             if not hasattr(refusal, "throttled"):
                 raise
-            failed = Submission("error", refusal.code, calls)
+            failed = Submission("error", refusal.code, calls, refusal.message)
             if not refusal.throttled:
                 break
         else:

@@ -1,14 +1,10 @@
 """Clients of the suppression service. Executors build their own, so pass a class or a ``functools.partial``."""
 
-import hashlib
-
-from postsieve.service.calls import CallPolicy, ServiceError
+from postsieve.service.calls import ServiceError
 from postsieve.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-NO_WAITING = CallPolicy(first_wait=0, pause=0)
-
 
 class AwsClient:
     """The account-level suppression list of Amazon's mail service. Needs ``boto3`` on the executors."""
@@ -24,28 +20,5 @@ class AwsClient:
         try:
             self._api.put_suppressed_destination(EmailAddress=address, Reason=reason)
         except self._api.exceptions.ClientError as refusal:
-            reply = refusal.response
-            raise ServiceError(reply["Error"]["Code"], reply["ResponseMetadata"].get("HTTPStatusCode")) from refusal
-
-
-class OfflineClient:
-    """A predictable stand-in for rehearsing a run without a network.
-
-    It refuses malformed addresses. For about one address in thirty it throttles the first one to nine calls of each
-    submission, so that a rehearsal also shows retries that succeed and retries that run out.
-    """
-
-    def __init__(self) -> None:
-        self._address: str | None = None
-        self._throttled = 0
-
-    def suppress(self, address: str, reason: str) -> None:
-        if address != self._address:
-            self._address, self._throttled = address, 0
-        if " " in address or address.count("@") != 1:
-            raise ServiceError("BadRequestException", 400)
-        draw = hashlib.sha256(address.encode("utf-8")).digest()[0]
-        if self._throttled < draw < 10:
-            self._throttled += 1
-            raise ServiceError("TooManyRequestsException", 429)
-        self._address = None
+            code, metadata = refusal.response["Error"]["Code"], refusal.response["ResponseMetadata"]
+            raise ServiceError(code, metadata.get("HTTPStatusCode"), str(refusal)) from refusal

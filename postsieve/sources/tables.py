@@ -38,7 +38,10 @@ class Table:
         return self.read(spark, self.path_in(folder))
 
     def stream(self, spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
-        """Follow a folder in which Parquet files of this table land, oldest file first."""
+        """Follow a folder in which Parquet files of this table land, oldest file first.
+
+        Do not limit the files of a feed that is ingested together with another: the other would overtake it.
+        """
         options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
         return spark.readStream.schema(self.schema).options(**options).parquet(landing)
 
@@ -91,8 +94,11 @@ INGEST_LOG = Table(
     "ingest_log",
     """source string, arrival_seq bigint, label string, uid bigint, received_at timestamp, outcome string,
     recipient_count bigint, bounce_type string, bounce_subtype string, rejected_input binary,
-    rejected_payload string""",
+    rejected_payload string, message_type string, listed_addresses array<string>""",
 )
+STARTING_CURSORS = Table("starting_cursors", "stream string, label string, last_uid bigint")
+ATTEMPT_LOG = Table("attempt_log", SUBMISSION_ATTEMPTS.schema)
+STREAMED_SUCCESSES = Table("streamed_successes", "email_address string, submitted_at timestamp", key=("email_address",))
 SUPPRESSION_TRIGGERS = Table(
     "suppression_triggers", "batch string, email_address string, triggers bigint, first_event_id bigint"
 )
@@ -117,3 +123,14 @@ HOURLY_REQUESTS = Table(
     "hour_start timestamp, route string, requests bigint, body_bytes bigint",
     key=("hour_start", "route"),
 )
+DERIVED_TABLES = (
+    INGEST_LOG,
+    STARTING_CURSORS,
+    ATTEMPT_LOG,
+    STREAMED_SUCCESSES,
+    SUPPRESSION_TRIGGERS,
+    LIVE_TRIAGE,
+    REMOVAL_ALERTS,
+    ALERT_COUNTS,
+    HOURLY_REQUESTS,
+)

@@ -38,6 +38,7 @@ _ARROW_TYPES = {
     "bigint": pa.int64(),
     "string": pa.string(),
     "binary": pa.binary(),
+    "array<string>": pa.list_(pa.string()),
     "timestamp": pa.timestamp("us", "UTC"),
 }
 

@@ -1,26 +1,35 @@
-"""A suppression client whose calls a test can count, although they are made in other processes."""
+"""Suppression clients for the tests. One lets a test see its calls, although they are made in other processes."""
 
 import time
 from pathlib import Path
 
-from postsieve.service.clients import OfflineClient
+from postsieve.service.calls import ServiceError
 from postsieve.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 
-class RecordingClient(OfflineClient):
+class PickyClient:
+    """Accepts every address that has an '@'."""
+
+    def suppress(self, address: str, reason: str) -> None:
+        if "@" not in address:
+            raise ServiceError("BadRequestException", 400, f"Refused (BadRequestException): {address} is no address")
+
+
+class RecordingClient(PickyClient):
     """Notes each call in a file. It breaks down, as a lost connection would, at the address ``breaks_at``."""
 
-    def __init__(self, record: Path, breaks_at: str | None = None):
-        super().__init__()
-        self._record, self._breaks_at = record, breaks_at
+    def __init__(self, record: Path, breaks_at: str | None = None, seconds_per_call: float = 0):
+        self._record, self._breaks_at, self._seconds_per_call = record, breaks_at, seconds_per_call
 
     def suppress(self, address: str, reason: str) -> None:
         if address == self._breaks_at:
+            self._record.with_suffix(".outage").write_text(str(time.time()))
             raise ConnectionError("staged outage")
         with self._record.open("a") as record:
             record.write(f"{time.time()}\t{reason}\t{address}\n")
+        time.sleep(self._seconds_per_call)
         super().suppress(address, reason)
 
 
@@ -30,4 +39,5 @@ def recorded_calls(record: Path) -> list[tuple[float, str, str]]:
 
 
 def called_addresses(record: Path) -> list[str]:
-    return sorted(address for _, _, address in recorded_calls(record))
+    """In the order of the calls."""
+    return [address for _, _, address in recorded_calls(record)]

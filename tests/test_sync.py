@@ -9,13 +9,14 @@ from unittest.mock import Mock
 import pytest
 
 from postsieve import Store
+from postsieve.operators.ledger import submission_error_causes
 from postsieve.operators.submit import SubmissionAborted
 from postsieve.plans import sync
 from postsieve.queries.dataset import Dataset
 from postsieve.service import calls
-from postsieve.service.calls import CallPolicy, ServiceError, submit_address
-from postsieve.service.clients import NO_WAITING, AwsClient
-from postsieve.sources.tables import LEDGER, SUBMISSION_ATTEMPTS
+from postsieve.service.calls import NO_WAITING, CallPolicy, ServiceError, submit_address
+from postsieve.service.clients import AwsClient
+from postsieve.sources.tables import ATTEMPT_LOG, LEDGER, SUBMISSION_ATTEMPTS
 from tests.support.builders import Bounces, at
 from tests.support.clients import RecordingClient, called_addresses, recorded_calls
 from tests.support.compare import assert_same_rows, column
@@ -47,12 +48,12 @@ def record(tmp_path):
     ids=lambda refusal: refusal.code,
 )
 def test_throttled_calls_are_retried(refusal):
-    assert submit_address(answering(refusal, refusal, None), "a@x.test", NO_WAITING) == ("success", None, 3)
+    assert submit_address(answering(refusal, refusal, None), "a@x.test", NO_WAITING) == ("success", None, 3, None)
 
 
 def test_other_refusals_are_not_retried():
-    client = answering(ServiceError("InternalFailure", 500))
-    assert submit_address(client, "a@x.test", NO_WAITING) == ("error", "InternalFailure", 1)
+    client = answering(ServiceError("InternalFailure", 500, "It broke"))
+    assert submit_address(client, "a@x.test", NO_WAITING) == ("error", "InternalFailure", 1, "It broke")
 
 
 def test_a_refusal_from_another_copy_of_the_library_is_understood():
@@ -63,7 +64,7 @@ def test_a_refusal_from_another_copy_of_the_library_is_understood():
 def test_waits_double_up_to_eight_seconds_with_jitter():
     waits = []
     result = submit_address(answering(*[ServiceError("Throttling")] * 7), "a@x.test", CallPolicy(), waits.append)
-    assert result == ("error", "Throttling", 7)
+    assert result == ("error", "Throttling", 7, "(Throttling)")
     assert all(least < wait <= 1.25 * least for wait, least in zip(waits, (0.5, 1, 2, 4, 8, 8), strict=True))
 
 
@@ -72,25 +73,26 @@ def test_the_aws_client_reports_refusals_as_service_errors(monkeypatch):
         response = {"Error": {"Code": "SlowDown"}, "ResponseMetadata": {"HTTPStatusCode": 429}}
 
     api = Mock(exceptions=SimpleNamespace(ClientError=Refusal))
-    api.put_suppressed_destination.side_effect = [Refusal, {}]
+    api.put_suppressed_destination.side_effect = [Refusal, {}, Refusal("Too fast (SlowDown)")]
     monkeypatch.setitem(sys.modules, "boto3", Mock(**{"Session.return_value.client.return_value": api}))
-    assert submit_address(AwsClient(), "a@x.test", NO_WAITING) == ("success", None, 2)
+    assert submit_address(AwsClient(), "a@x.test", NO_WAITING) == ("success", None, 2, None)
+    assert submit_address(AwsClient(), "a@x.test", CallPolicy(max_retries=0)).message == "Too fast (SlowDown)"
     api.put_suppressed_destination.assert_called_with(EmailAddress="a@x.test", Reason="BOUNCE")
 
 
 def test_each_address_is_submitted_once_however_often_results_are_read(backlog, record):
     client = partial(RecordingClient, record)
-    run = sync.sync_suppressions(backlog, client, NO_WAITING, batch_size=2, batches_per_save=2)
+    run = sync.sync_suppressions(backlog, client, CallPolicy(pause=0, save_every=4), batch_size=2)
     assert run.results.count() == 9 and tuple(run.stats.first()) == (9, 9, 0, 0)
     assert backlog.version == 3
     assert sync.sync_suppressions(backlog, client, NO_WAITING).results.isEmpty()
-    assert called_addresses(record) == ADDRESSES
+    assert sorted(called_addresses(record)) == ADDRESSES
     assert {reason for _, reason, _ in recorded_calls(record)} == {"BOUNCE"}
 
 
 def test_a_limit_takes_the_most_recently_bounced(backlog, record):
     sync.sync_suppressions(backlog, partial(RecordingClient, record), NO_WAITING, limit=4)
-    assert called_addresses(record) == ADDRESSES[:4]
+    assert sorted(called_addresses(record)) == ADDRESSES[:4]
     counts, recent = sync.sync_status(backlog, recent=2)
     assert tuple(counts.first()) == (5, 4, 0) and column(recent, "email_address", "position") == ADDRESSES[:2]
 
@@ -103,16 +105,54 @@ def test_a_dry_run_calls_nobody_and_changes_nothing(backlog, record):
 
 
 def test_an_outage_stops_the_run_and_the_next_run_submits_only_the_rest(backlog, record):
-    policy = CallPolicy(first_wait=0, pause=0, workers=2)
+    policy = CallPolicy(first_wait=0, pause=0, workers=2, save_every=3)
     failing = partial(RecordingClient, record, ADDRESSES[4])
     with pytest.raises(SubmissionAborted, match="staged outage"):
-        sync.sync_suppressions(backlog, failing, policy, batch_size=3, batches_per_save=1)
+        sync.sync_suppressions(backlog, failing, policy)
     recorded = column(backlog.newest().read(LEDGER), "email_address", "email_address")
-    assert recorded == called_addresses(record)
+    assert recorded == sorted(called_addresses(record))
+    assert recorded == column(backlog.newest().read(ATTEMPT_LOG), "email_address", "attempt_seq")
     assert set(ADDRESSES[:3]) <= set(recorded) < set(ADDRESSES[:6])
 
     sync.sync_suppressions(backlog.newest(), partial(RecordingClient, record), policy)
-    assert called_addresses(record) == ADDRESSES
+    assert sorted(called_addresses(record)) == ADDRESSES
+
+
+@pytest.mark.parametrize("save_every", [None, 4])
+def test_calls_follow_the_dry_run_whether_it_takes_one_save_or_several(backlog, record, save_every):
+    planned = column(sync.sync_suppressions(backlog, None, dry_run=True).results, "email_address", "position")
+    policy = CallPolicy(pause=0, workers=1, save_every=save_every)
+    sync.sync_suppressions(backlog, partial(RecordingClient, record), policy)
+    assert called_addresses(record) == planned == ADDRESSES
+
+
+def test_workers_are_dealt_the_plan_in_turn_and_keep_its_order(backlog, record):
+    sync.sync_suppressions(backlog, partial(RecordingClient, record), CallPolicy(pause=0, workers=3))
+    for own in (ADDRESSES[worker::3] for worker in range(3)):
+        assert [address for address in called_addresses(record) if address in own] == own
+
+
+def test_one_workers_outage_stops_the_others(spark, tmp_path, record):
+    addresses = [f"user{number:03}@x.test" for number in range(400)]
+    store = Store.existing(spark, Bounces().add(addresses, "Permanent").write(tmp_path / "store"))
+    failing = partial(RecordingClient, record, breaks_at=addresses[8], seconds_per_call=0.1)
+    with pytest.raises(SubmissionAborted, match="staged outage"):
+        sync.sync_suppressions(store, failing, CallPolicy(pause=0, workers=4))
+    outage = float(record.with_suffix(".outage").read_text())
+    assert sum(moment > outage for moment, _, _ in recorded_calls(record)) <= 6
+    assert column(store.read(LEDGER), "email_address", "email_address") == sorted(called_addresses(record))
+
+
+def test_the_attempt_log_keeps_whole_messages_for_the_failure_report(spark, tmp_path, record):
+    store = Store.existing(spark, Bounces().add(["a@x.test", "broken"], "Permanent").write(tmp_path / "store"))
+    for day in (0, 1):
+        sync.sync_suppressions(store, partial(RecordingClient, record), NO_WAITING, now=at(days=day))
+    message = "Refused (BadRequestException): broken is no address"
+    assert column(store.read(ATTEMPT_LOG), "last_error", "attempt_seq") == [None, message, message]
+    assert column(store.read(LEDGER), "last_error", "email_address") == [None, "BadRequestException"]
+    causes = submission_error_causes(store.read(ATTEMPT_LOG))
+    assert column(causes, "error_code", "attempt_day") == ["BadRequestException"] * 2
+    assert len(recorded_calls(record)) == 3
 
 
 def test_several_workers_together_keep_to_the_pace(backlog, record):
