@@ -14,7 +14,7 @@ from postsieve.operators.broadcasts import broadcast_if_small, key_filter
 from postsieve.operators.claims import lost_claims
 from postsieve.operators.events import ARRIVAL_KEY, IDENTIFIER_KINDS, MAIL, event_identifiers
 from postsieve.operators.skew import salted_lookup
-from postsieve.scratch import materialize
+from postsieve.scratch import materialize, materialize_decoded
 
 _OUTCOME = f"""
     CASE WHEN message_id_taken THEN 'duplicate_headers'
@@ -25,7 +25,7 @@ _OUTCOME = f"""
 
 @dataclass(frozen=True)
 class History:
-    """What a store has seen: its event table and its identifier table. Either may know more than the other."""
+    """What a store has seen: its identifier table, and the events whose identifiers that table may lack."""
 
     events: DataFrame
     identifiers: DataFrame
@@ -38,7 +38,7 @@ class History:
 
 def identities(arrivals: DataFrame, *keep: str) -> DataFrame:
     """Write down just what duplicate removal reads of arrivals, plus ``keep``, so that they are decoded only once."""
-    return materialize(arrivals.selectExpr(*ARRIVAL_KEY, "rejection", *IDENTIFIER_KINDS, *keep))
+    return materialize_decoded(arrivals.selectExpr(*ARRIVAL_KEY, "rejection", *IDENTIFIER_KINDS, *keep))
 
 
 def unseen_events(bounces: DataFrame, history: History, kinds: Sequence[str] = IDENTIFIER_KINDS) -> DataFrame:

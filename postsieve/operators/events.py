@@ -22,8 +22,6 @@ WEBHOOK = "sns"
 ARRIVAL_KEY = ["source", "arrival_seq"]
 IDENTIFIER_KINDS = ("message_id", "ses_message_id", "sns_message_id", "imap_uid")
 
-_LARGEST_ID = 2**63 - 1
-
 _SHARED_COLUMNS = (
     "arrival_seq",
     "label",
@@ -53,11 +51,13 @@ def mail_arrivals(mail: DataFrame) -> DataFrame:
         "body_text AS raw_body",
         "nullif(status, 'bounce') AS rejection",
         "IF(status = 'bounce', NULL, raw) AS rejected_input",
+        "string(NULL) AS message_type",
+        "CAST(NULL AS array<string>) AS listed_addresses",
     )
 
 
-def request_arrivals(requests: DataFrame, trust: Trust | None, keep: Sequence[str] = ()) -> DataFrame:
-    """Verify and decode webhook requests into arrivals, with any further columns of the routing named in ``keep``."""
+def request_arrivals(requests: DataFrame, trust: Trust | None) -> DataFrame:
+    """Verify and decode webhook requests into arrivals."""
     return route_notifications(requests, trust).selectExpr(
         f"'{WEBHOOK}' AS source",
         *_SHARED_COLUMNS,
@@ -70,7 +70,8 @@ def request_arrivals(requests: DataFrame, trust: Trust | None, keep: Sequence[st
         "coalesce(message, '') AS raw_body",
         "nullif(route, 'accepted') AS rejection",
         "IF(route = 'accepted', NULL, binary(body)) AS rejected_input",
-        *keep,
+        "message_type",
+        "listed_addresses",
     )
 
 
@@ -104,18 +105,13 @@ def explode_recipients(bounces: DataFrame, keep: Sequence[str]) -> DataFrame:
     return entries.selectExpr(*keep, "slot", "entry.email_address", "bounce_type", "bounce_subtype", *details)
 
 
-def recipient_rows(bounces: DataFrame, after_id: int, event_ids: range, slots: int) -> DataFrame:
-    """Shape the recipients of arrivals as rows of the recipient table, with unique ids above ``after_id``.
+def recipient_rows(bounces: DataFrame, after_id: int) -> DataFrame:
+    """Shape the recipients of arrivals as rows of the recipient table.
 
-    Every id in ``event_ids`` gets a block of ``slots`` recipient ids. That needs no shuffle and gives the same ids
-    when a task runs again. Only where such blocks would overflow are the rows numbered one by one.
+    Their ids count on from ``after_id`` in the order of the events, so they do not depend on how input is batched.
     """
     numbered = bounces.withColumnRenamed("arrival_seq", "event_id")
-    rows = explode_recipients(numbered, ["source", "event_id", "created_at"])
-    if after_id + (event_ids.stop - event_ids.start) * slots <= _LARGEST_ID // 2:
-        rows = rows.withColumn("position", (F.col("event_id") - event_ids.start) * slots + F.col("slot") + 1)
-    else:
-        rows = number_rows(rows, ["event_id", "slot"])
+    rows = number_rows(explode_recipients(numbered, ["source", "event_id", "created_at"]), ["event_id", "slot"])
     return rows.withColumn("id", F.col("position") + after_id).drop("position", "slot")
 
 

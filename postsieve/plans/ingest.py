@@ -8,17 +8,22 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from operator import call
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsieve.functions.times import utc_now
 from postsieve.operators import cursors, dedupe, events
+from postsieve.operators.broadcasts import key_filter
 from postsieve.operators.events import IDENTIFIER_KINDS, MAIL, WEBHOOK
-from postsieve.operators.frames import union_all
+from postsieve.operators.frames import side_by_side
 from postsieve.operators.routing import route_notifications
 from postsieve.operators.signatures import Trust
-from postsieve.scratch import materialize, scratch_scope, write_table
+from postsieve.parallel import run_together
+from postsieve.scratch import materialize_decoded, scratch_scope, write_table
+from postsieve.session import LARGE_ROW_SETTINGS, temporary_defaults
 from postsieve.sources.store import Store
 from postsieve.sources.tables import EVENTS, IDENTIFIERS, INGEST_LOG, RECIPIENTS, SCAN_STATE, Table
 
@@ -28,6 +33,30 @@ log = logging.getLogger(__name__)
 HTTP_STATUS = {"inserted": 200, "duplicate": 200, "confirmation": 200, "bad_signature": 403}
 BAD_REQUEST = 400
 
+NO_EVENT = -(2**63)
+
+
+class Frontier(NamedTuple):
+    """What a batch must know of the store. Each commit saves it as marks, so that no batch scans a table for it.
+
+    Events up to ``last_unregistered_event`` may have identifiers that the identifier table lacks.
+    """
+
+    last_event: int
+    last_recipient: int
+    last_unregistered_event: int
+
+
+class Changes(NamedTuple):
+    """Rows to add to some tables, and the frontier after them."""
+
+    tables: dict[Table, DataFrame]
+    frontier: Frontier
+
+
+class EventIdTaken(ValueError):
+    """A batch was refused, since the ``arrival_seq`` of a new event is the id of another event."""
+
 
 @dataclass(frozen=True)
 class IngestRun:
@@ -65,8 +94,22 @@ class IngestRun:
         )
 
 
+def frontier_of(store: Store) -> Frontier:
+    """The saved frontier. Only a store that was imported or branched and has had no batch since is scanned for it."""
+    saved = {name: store.marks[name] for name in Frontier._fields if name in store.marks}
+    if len(saved) == len(Frontier._fields):
+        return Frontier(**saved)
+    highest = (store.read(table).selectExpr(f"max(id) AS {table.name}") for table in (EVENTS, RECIPIENTS))
+    last_event, last_recipient = side_by_side(*highest).first()
+    last_event = NO_EVENT if last_event is None else last_event
+    return Frontier(last_event, last_recipient or 0, last_event)._replace(**saved)
+
+
 def history_of(store: Store) -> dedupe.History:
-    return dedupe.History(store.read(EVENTS), store.read(IDENTIFIERS))
+    """Events are read only as far as their identifiers may be unregistered: not at all after a backfill."""
+    last = store.marks.get("last_unregistered_event")
+    unregistered = F.lit(last is None) if last in (None, NO_EVENT) else F.col("id") <= last
+    return dedupe.History(store.read(EVENTS).where(unregistered), store.read(IDENTIFIERS))
 
 
 def new_mail(store: Store, mail: DataFrame, label: str | None = None) -> DataFrame:
@@ -128,9 +171,10 @@ def ingest(
         return commit_changes(store, ingest_changes(store, arrivals, now or utc_now(), kinds), marks)
 
 
-def commit_changes(store: Store, changes: Mapping[Table, DataFrame], marks: Mapping[str, int] | None) -> IngestRun:
+def commit_changes(store: Store, changes: Changes, marks: Mapping[str, int] | None) -> IngestRun:
     """Commit ``ingest_changes`` as one unit, and report the count of each outcome."""
-    run = IngestRun(store.spark, store.commit(add=changes, marks=marks))
+    written = store.commit(add=changes.tables, marks={**changes.frontier._asdict(), **(marks or {})})
+    run = IngestRun(store.spark, written)
     if log.isEnabledFor(logging.INFO):
         counts = sorted(f"{row.source} {row.outcome}: {row.arrivals}" for row in run.counts.collect())
         log.info("Ingested into version %d: %s", store.version, ", ".join(counts) or "nothing new")
@@ -139,39 +183,60 @@ def commit_changes(store: Store, changes: Mapping[Table, DataFrame], marks: Mapp
 
 def ingest_changes(
     store: Store, arrivals: DataFrame, now: datetime, kinds: Sequence[str] = IDENTIFIER_KINDS
-) -> dict[Table, DataFrame]:
+) -> Changes:
     """The rows that a batch of arrivals adds to each table."""
-    arrivals = materialize(arrivals.drop("addresses"))
-    outcomes = dedupe.ingest_outcomes(arrivals, _duplicates(store, arrivals, kinds))
-    scanned = arrivals.where(F.col("source") == MAIL).selectExpr("label", "imap_uid AS uid")
-    return event_changes(store, outcomes.where("accepted"), among=arrivals, kinds=kinds) | {
-        INGEST_LOG: _log_rows(outcomes),
-        SCAN_STATE: cursors.moved_cursors(cursors.advance_cursor(store.read(SCAN_STATE), scanned, now)),
-    }
+    steps = [lambda: materialize_decoded(arrivals.drop("addresses")), lambda: frontier_of(store)]
+    decoded, frontier = run_together(store.spark, call, steps)
+    outcomes = dedupe.ingest_outcomes(decoded, _duplicates(store, decoded, frontier, kinds))
+    scanned = decoded.where(F.col("source") == MAIL).selectExpr("label", "imap_uid AS uid")
+    changes = event_changes(store, outcomes.where("accepted"), frontier, kinds)
+    changes.tables[INGEST_LOG] = _log_rows(outcomes)
+    changes.tables[SCAN_STATE] = cursors.moved_cursors(cursors.advance_cursor(store.read(SCAN_STATE), scanned, now))
+    return changes
 
 
 def event_changes(
-    store: Store, accepted: DataFrame, among: DataFrame, kinds: Sequence[str] = IDENTIFIER_KINDS
-) -> dict[Table, DataFrame]:
-    """The events, identifiers and recipients of the ``accepted`` rows of the written table ``among``."""
-    ids = [among.select("arrival_seq", "recipient_count"), store.read(RECIPIENTS).select("id")]
-    bounds = union_all(ids).selectExpr("min(arrival_seq)", "max(arrival_seq)", "max(recipient_count)", "max(id)")
-    first_event, last_event, slots, last_recipient = (bound or 0 for bound in bounds.first())
-    return {
-        EVENTS: events.event_rows(accepted),
-        IDENTIFIERS: events.event_identifiers(accepted, [F.col("arrival_seq").alias("event_id")], kinds),
-        RECIPIENTS: events.recipient_rows(accepted, last_recipient, range(first_event, last_event + 1), slots),
-    }
-
-
-def _duplicates(store: Store, arrivals: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    store: Store, accepted: DataFrame, frontier: Frontier, kinds: Sequence[str] = IDENTIFIER_KINDS
+) -> Changes:
+    """The events, identifiers and recipients of ``accepted`` arrivals. Raises ``EventIdTaken`` if an id is not free."""
+    steps = [
+        lambda: events.recipient_rows(accepted, frontier.last_recipient),
+        lambda: _checked_advance(store, accepted, frontier),
+    ]
+    recipients, advanced = run_together(store.spark, call, steps)
+    if not set(IDENTIFIER_KINDS) <= set(kinds):
+        advanced = advanced._replace(last_unregistered_event=advanced.last_event)
+    identifiers = events.event_identifiers(accepted, [F.col("arrival_seq").alias("event_id")], kinds)
+    return Changes({EVENTS: events.event_rows(accepted), IDENTIFIERS: identifiers, RECIPIENTS: recipients}, advanced)
+
+
+def _checked_advance(store: Store, accepted: DataFrame, frontier: Frontier) -> Frontier:
+    """The frontier after these events. Stored ids are read only where the new ones do not all lie above them."""
+    ids = accepted.groupBy(F.col("arrival_seq").alias("id")).agg(
+        F.count("*").alias("uses"), F.sum("recipient_count").alias("recipients")
+    )
+    summary = ids.selectExpr("min(id)", "max(id)", "min(id) FILTER (WHERE uses > 1)", "sum(recipients)")
+    first, last, taken, recipients = summary.first()
+    if first is None:
+        return frontier
+    if taken is None and first <= frontier.last_event:
+        stored = key_filter(ids, "id")(store.read(EVENTS).select("id").where(F.col("id").between(first, last)))
+        taken = stored.join(ids, "id", "left_semi").agg(F.min("id")).first()[0]
+    highest = max(last, frontier.last_event)
+    if taken is not None:
+        raise EventIdTaken(f"Two events would have the id {taken}. Number new arrivals from above {highest}")
+    return frontier._replace(last_event=highest, last_recipient=frontier.last_recipient + recipients)
+
+
+def _duplicates(store: Store, arrivals: DataFrame, frontier: Frontier, kinds: Sequence[str]) -> DataFrame:
     """As ``find_duplicates``, but an event without identifiers is known by its id, so no rerun stores it twice."""
-
-    def with_fallback(rows: DataFrame, event_id: str) -> DataFrame:
-        return rows.withColumn("event_id", F.expr(f"IF(concat_ws('', {', '.join(kinds)}) = '', {event_id}, NULL)"))
-
-    history = dedupe.History(with_fallback(store.read(EVENTS), "id"), store.read(IDENTIFIERS))
-    return dedupe.find_duplicates(with_fallback(arrivals, "arrival_seq"), history, [*kinds, "event_id"])
+    history, nameless = history_of(store), f"concat_ws('', {', '.join(kinds)}) = ''"
+    if events.bounces_among(arrivals).where(nameless).where(F.col("arrival_seq") <= frontier.last_event).isEmpty():
+        return dedupe.find_duplicates(arrivals, history, kinds)
+    known_by_id = store.read(EVENTS).where(nameless).selectExpr("'event_id'", "string(id)", "id")
+    history = dedupe.History(history.events.withColumn("event_id", F.lit(None)), history.identifiers.union(known_by_id))
+    named = arrivals.withColumn("event_id", F.expr(f"IF({nameless}, arrival_seq, NULL)"))
+    return dedupe.find_duplicates(named, history, [*kinds, "event_id"])
 
 
 def _log_rows(outcomes: DataFrame) -> DataFrame:
@@ -188,6 +253,8 @@ def _log_rows(outcomes: DataFrame) -> DataFrame:
         "IF(rejection IS NULL, bounce_subtype, NULL) AS bounce_subtype",
         "rejected_input",
         "IF(rejection IS NULL AND NOT accepted, raw_json, NULL) AS rejected_payload",
+        "message_type",
+        "IF(rejection IS NULL, listed_addresses, NULL) AS listed_addresses",
     )
 
 
@@ -198,4 +265,5 @@ def sort_requests(requests: DataFrame, trust: Trust | None, output: str) -> Data
     """
     table = "IF(route = 'accepted', 'accepted', 'rejected') AS table"
     routed = route_notifications(requests, trust).selectExpr(*requests.columns, "route", table)
-    return write_table(routed, output, partition_by="table").drop("table")
+    with temporary_defaults(requests.sparkSession, LARGE_ROW_SETTINGS):
+        return write_table(routed, output, partition_by="table").drop("table")

@@ -8,6 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postsieve.session import LARGE_ROW_SETTINGS, temporary_defaults
 from postsieve.sources.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -42,7 +43,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(token)
 
 
-def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: str | list[str] | None = None) -> DataFrame:
     """Write rows to a new Parquet table and return that table."""
     rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
@@ -53,6 +54,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, new_path(rows.sparkSession, "table"))
 
 
+def materialize_decoded(rows: DataFrame) -> DataFrame:
+    """``materialize`` for rows decoded from landed input, which is read in small batches for just this step."""
+    with temporary_defaults(rows.sparkSession, LARGE_ROW_SETTINGS):
+        return materialize(rows)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once into a reliable checkpoint, which keeps their partitions. Meant for narrow rows."""
     spark = rows.sparkSession

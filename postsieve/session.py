@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 # Spark reads 4,096 Parquet rows at a time, and that many whole mails need not fit in a task's memory.
 LARGE_ROW_SETTINGS = {"spark.sql.parquet.columnarReaderBatchSize": "256"}
 
-SETTINGS = LARGE_ROW_SETTINGS | {
+SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.enabled": "true",
@@ -30,18 +30,12 @@ def get_spark(master: str | None = None, settings: dict[str, str] | None = None)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    """Apply those of the settings that the session leaves open, and return their names."""
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
-    return missing
-
-
 @contextmanager
 def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """``set_defaults`` for the length of a block, which is enough for a starting stream to copy them."""
-    applied = set_defaults(spark, settings)
+    """Apply those of the settings that the session leaves open, for a block. A stream that starts in it keeps them."""
+    applied = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in applied:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:

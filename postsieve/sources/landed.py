@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from postsieve.operators.ordering import number_rows
 from postsieve.scratch import materialize
-from postsieve.session import LARGE_ROW_SETTINGS, set_defaults
 from postsieve.sources.tables import MAILBOX_MESSAGES, NOTIFICATION_REQUESTS, Table
 
 # The name of the folder that holds a file. File paths are URIs, in which a plus sign is not an escaped space.
@@ -24,7 +23,6 @@ def read_requests(spark: SparkSession, path: str) -> DataFrame:
 
 def _read_for_decoding(spark: SparkSession, table: Table, path: str) -> DataFrame:
     """Deal a small input out to all cores, since decoding costs far more than reading. A large one is not shuffled."""
-    set_defaults(spark, LARGE_ROW_SETTINGS)
     landed, cores = table.read(spark, path), spark.sparkContext.defaultParallelism
     return landed.repartition(cores, "arrival_seq") if landed.rdd.getNumPartitions() <= cores else landed
 

@@ -19,8 +19,8 @@ from postsieve.parallel import run_together
 from postsieve.sources.files import Folder
 from postsieve.sources.tables import STORE_TABLES, Table
 
-FOLD_SIZE = 16
-BRANCH_MARK = "branched_at_version"
+# The mark that holds the version in which an import last replaced the whole content.
+LAST_IMPORT = "last_import"
 
 Narrowing = Callable[[DataFrame], DataFrame]
 
@@ -34,10 +34,10 @@ class ConcurrentWrite(RuntimeError):
 
 
 class Part(NamedTuple):
-    """One Parquet folder of a table, and how many additions it holds (0 for a table's initial content)."""
+    """One Parquet folder of a table, which is either its initial content or a later addition."""
 
     path: str
-    additions: int
+    is_addition: bool = False
 
 
 class Store:
@@ -54,7 +54,7 @@ class Store:
             self._parts = {name: [Part(*part) for part in parts] for name, parts in listing["tables"].items()}
             self.marks: dict[str, int] = listing["marks"]
         else:
-            self._parts = {name.removesuffix(".parquet"): [Part(name, 0)] for name in self._folder.names("*.parquet")}
+            self._parts = {name.removesuffix(".parquet"): [Part(name)] for name in self._folder.names("*.parquet")}
             self.marks = {}
 
     @classmethod
@@ -65,10 +65,6 @@ class Store:
             raise FileNotFoundError(f"There is no store at {store.path}")
         return store
 
-    @property
-    def is_branch(self) -> bool:
-        return BRANCH_MARK in self.marks
-
     def newest(self) -> "Store":
         """The store as it is now, with what others have committed since this version."""
         return Store(self.spark, self.path)
@@ -79,7 +75,11 @@ class Store:
 
     def read_added(self, table: Table) -> DataFrame:
         """The rows added since the store was branched or the table was last replaced."""
-        return self._read(table, [part for part in self._parts.get(table.name, []) if part.additions])
+        return self._read(table, [part for part in self._parts.get(table.name, []) if part.is_addition])
+
+    def folders(self, table: Table) -> list[str]:
+        """The Parquet folders that make up a table in this version."""
+        return [self._locate(part.path) for part in self._parts.get(table.name, [])]
 
     def is_empty(self) -> bool:
         return all(self.read(table).isEmpty() for table in STORE_TABLES if table.name in self._parts)
@@ -89,20 +89,20 @@ class Store:
         add: Mapping[Table, DataFrame] | None = None,
         replace: Mapping[Table, DataFrame] | None = None,
         clear: Collection[Table] = (),
-        marks: Mapping[str, int] | None = None,
+        marks: Mapping[str, int | None] | None = None,
     ) -> dict[Table, str]:
         """Add rows to some tables, and replace or clear others, as one unit. Returns where the rows were written.
 
         Rows added to a table with a key must be unique by that key. ``marks`` are counters that are saved with the
-        change, by which a stream recognises a batch that it has already stored.
+        change, such as the last batch that a stream has stored. A mark that is set to None is dropped.
         """
         add, replace = dict(add or {}), dict(replace or {})
         written = self._write(add | replace)
         changed: dict[str, list[Part]] = {table.name: [] for table in clear}
         for table in add:
-            changed[table.name] = self._fold(table, [*self._parts.get(table.name, []), Part(written[table], 1)])
+            changed[table.name] = [*self._parts.get(table.name, []), Part(written[table], is_addition=True)]
         for table in replace:
-            changed[table.name] = [Part(written[table], 0)]
+            changed[table.name] = [Part(written[table])]
         self._publish(changed, dict(marks or {}))
         return {table: self._locate(path) for table, path in written.items()}
 
@@ -111,8 +111,8 @@ class Store:
         branch = Store(self.spark, path)
         if branch.version or branch._parts:
             raise FileExistsError(f"There already is a store at {branch.path}")
-        borrowed = {name: [Part(self._locate(part.path), 0) for part in parts] for name, parts in self._parts.items()}
-        branch._publish(borrowed, {BRANCH_MARK: self.version})
+        borrowed = {name: [Part(self._locate(part.path)) for part in parts] for name, parts in self._parts.items()}
+        branch._publish(borrowed, {})
         return branch
 
     def _read(self, table: Table, parts: list[Part], narrow: Narrowing = _everything) -> DataFrame:
@@ -141,20 +141,13 @@ class Store:
 
         return dict(zip(tables, run_together(self.spark, write, tables)))
 
-    def _fold(self, table: Table, parts: list[Part]) -> list[Part]:
-        """Rewrite a run of equally small folders as one, so that a long stream leaves few folders to read."""
-        older, run = parts[:-FOLD_SIZE], parts[-FOLD_SIZE:]
-        if len(run) < FOLD_SIZE or run[0].additions != run[-1].additions:
-            return parts
-        path = self._write({table: self._read(table, run).hint("rebalance")})[table]
-        return self._fold(table, [*older, Part(path, run[0].additions * FOLD_SIZE)])
-
-    def _publish(self, changed: dict[str, list[Part]], marks: dict[str, int]) -> None:
+    def _publish(self, changed: dict[str, list[Part]], marks: dict[str, int | None]) -> None:
         """Go on top of what other jobs have committed meanwhile, unless they changed one of the same tables."""
         newest = self.newest() if self._folder.exists(_commit_file(self.version + 1)) else self
         if contested := [name for name in changed if newest._parts.get(name) != self._parts.get(name)]:
             raise ConcurrentWrite(f"Another job has changed {', '.join(contested)} in {self.path}")
-        parts, marks = newest._parts | changed, newest.marks | marks
+        parts = newest._parts | changed
+        marks = {name: value for name, value in (newest.marks | marks).items() if value is not None}
         self._folder.publish_text(_commit_file(newest.version + 1), json.dumps({"tables": parts, "marks": marks}))
         self.version, self._parts, self.marks = newest.version + 1, parts, marks
 

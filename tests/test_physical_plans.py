@@ -3,11 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from postsieve.operators import dedupe, events
-from postsieve.plans.ingest import history_of
-from postsieve.queries import decoding, feeds, reports, suppression
+from postsieve import Store
+from postsieve.operators import dedupe, events, skew
+from postsieve.plans import ingest, upkeep
+from postsieve.queries import decoding, feeds, insights, reports, suppression
 from postsieve.queries.dataset import Dataset
+from postsieve.sources.tables import EVENTS, MAILBOX_MESSAGES, RECIPIENTS
+from tests.support.builders import frame, mail, notice, payload
+from tests.support.compare import column
 
 
 @pytest.fixture
@@ -15,8 +20,8 @@ def plan_of(capsys, configure):
     """The physical plan of a frame, planned as if no table were small enough to broadcast by its estimated size."""
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.debug.maxToStringFields": "1000"})
 
-    def explain(frame) -> str:
-        frame.explain()
+    def explain(rows) -> str:
+        rows.explain()
         return capsys.readouterr().out
 
     return explain
@@ -46,15 +51,21 @@ def test_the_ledger_is_filtered_in_its_scan(spark, sample_dir, plan_of):
     assert "EqualTo(status,success)" in plan_of(suppression.suppression_flags(spark, sample_dir))
 
 
-@pytest.mark.parametrize("query", [decoding.mail_headers, decoding.signing_strings, decoding.cert_url_check])
-def test_headers_and_envelopes_are_read_without_python(spark, sample_dir, plan_of, query):
-    assert not re.search("Python|Arrow", plan_of(query(spark, sample_dir)))
+def test_headers_are_read_without_python(spark, sample_dir, plan_of):
+    assert not re.search("Python|Arrow", plan_of(decoding.mail_headers(spark, sample_dir)))
+
+
+@pytest.mark.parametrize("query", [decoding.signing_strings, decoding.cert_url_check])
+def test_only_envelopes_that_spark_cannot_read_exactly_go_to_python(spark, sample_dir, plan_of, query):
+    [call] = re.findall(r"\w*(?:Python|Arrow)\w* \[.*", plan_of(query(spark, sample_dir)))
+    assert re.match(r"ArrowEvalPython \[read_again\(if \(.*\) _text#\d+ else null\)", call)
 
 
 def test_filtering_decoded_feeds_repeats_no_parse_and_no_python_call(spark, sample_dir, plan_of):
     plan = plan_of(feeds.feed_recipients(spark, sample_dir))
     assert plan.count("parseJson") == 2 * 3
-    assert plan.count("ArrowEvalPython") == 2
+    calls = sorted(re.findall(r"ArrowEvalPython \[(\w+)", plan))
+    assert calls == ["check_batch", "decode_batch", *["read_again"] * 3]
 
 
 def test_raw_input_is_not_shuffled_by_its_few_labels_or_keys(spark, sample_dir, plan_of):
@@ -66,8 +77,46 @@ def test_input_of_many_splits_is_decoded_without_any_shuffle(spark, sample_dir,
     assert shuffle_keys(plan_of(decoding.mail_payloads(spark, sample_dir))) == []
 
 
-def test_a_small_batch_narrows_the_store_before_it_is_shuffled(spark, sample_dir, plan_of):
+def test_a_batch_narrows_the_store_before_it_is_shuffled(spark, sample_dir, plan_of):
     data = Dataset(spark, sample_dir)
     claims = events.event_identifiers(dedupe.identities(data.incoming_bounces()), [])
-    plan = plan_of(history_of(data.store).relevant_to(claims, events.IDENTIFIER_KINDS))
-    assert shuffle_keys(plan[plan.index("BroadcastHashJoin") :]) == []
+    plan = plan_of(ingest.history_of(data.store).relevant_to(claims, events.IDENTIFIER_KINDS))
+    assert set(shuffle_keys(plan[plan.index("BroadcastHashJoin") :])) == {"_groupingexpression"}
+
+
+def test_a_batch_reads_no_stored_event_or_recipient_once_all_is_registered(spark, awkward_dir, monkeypatch):
+    store, read = Dataset(spark, awkward_dir).working_store(), Store.read
+    upkeep.backfill_identifiers(store)
+    landed = [mail(seq, notice(f"<{seq}>", payload(sent, "a@x.test"))) for seq, sent in enumerate("aba", start=900)]
+    ingest.sync_mailbox(store, frame(spark, MAILBOX_MESSAGES, landed[:1]))
+
+    def read_with_alarm(self, table, *narrow):
+        rows = read(self, table, *narrow)
+        return rows.where(F.assert_true(F.isnull("id"), "scanned").isNull()) if table in (EVENTS, RECIPIENTS) else rows
+
+    monkeypatch.setattr(Store, "read", read_with_alarm)
+    landed.append(mail(903, notice("<903>", payload("stored-sent"))))
+    run = ingest.sync_mailbox(store, frame(spark, MAILBOX_MESSAGES, landed))
+    assert column(run.log, "outcome") == ["events", "duplicate_events", "duplicate_events"]
+
+
+@pytest.mark.parametrize(
+    ("query", "key"),
+    [
+        (suppression.suppression_flags, "cleaned"),
+        (insights.bounces_after_suppression, "email_address"),
+        (suppression.suppression_delay, "week_start"),
+    ],
+)
+def test_hot_keys_meet_a_broadcast_or_are_salted(spark, awkward_dir, plan_of, configure, monkeypatch, query, key):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    assert f"BroadcastHashJoin [{key}#" in plan_of(query(spark, awkward_dir))
+    monkeypatch.setattr(skew, "SMALL_TABLE_ROWS", 0)
+    assert re.search(rf"SortMergeJoin \[{key}#\d+, _salt#", plan_of(query(spark, awkward_dir)))
+
+
+@pytest.mark.parametrize("query", [suppression.suppression_dry_run, insights.triage_history])
+def test_rows_in_sorted_ranges_are_not_shuffled_again(spark, awkward_dir, plan_of, configure, query):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    after_join = plan_of(query(spark, awkward_dir)).partition("BroadcastHashJoin [_range#")[2]
+    assert "Scan ExistingRDD" in after_join and "Exchange" not in after_join.partition("Scan ExistingRDD")[0]

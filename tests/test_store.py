@@ -53,15 +53,15 @@ def test_writers_of_different_tables_both_succeed(spark, store):
     assert (cursors_of(both), both.read(EVENTS).count(), both.marks) == ({"a": 1}, 1, {"first": 1, "second": 2})
 
 
-def test_many_small_commits_fold_into_few_folders(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "FOLD_SIZE", 3)
-    for number in range(10):
-        cursor = cursors(spark, **{"abcd"[number % 4]: number})
-        store.commit(add={EVENTS: frame(spark, EVENTS, [event(number)]), SCAN_STATE: cursor})
-    assert store.newest().version == 10
-    assert column(store.read(EVENTS), "id", "id") == list(range(10))
-    assert cursors_of(store) == {"a": 8, "b": 9, "c": 6, "d": 7}
-    assert len({path.rpartition("/")[0] for path in store.read(EVENTS).inputFiles()}) == 2
+def test_commits_rewrite_nothing_and_compaction_names_the_folders_it_frees(spark, store):
+    for number in range(18):
+        store.commit(add={SCAN_STATE: cursors(spark, **{"abcd"[number % 4]: number})})
+    written = store.folders(SCAN_STATE)
+    assert (len(written), upkeep.unused_folders(store)) == (18, [])
+
+    upkeep.compact(store)
+    assert cursors_of(store) == {"a": 16, "b": 17, "c": 14, "d": 15}
+    assert (len(store.folders(SCAN_STATE)), upkeep.unused_folders(store)) == (1, written)
 
 
 def test_a_branch_leaves_its_source_alone_and_compaction_makes_it_independent(spark, tmp_path):
