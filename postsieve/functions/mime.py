@@ -21,6 +21,8 @@ ship_with_tasks(__name__)
 
 # The types of part that can hold a bounce notice.
 TEXT_TYPES = ("text/plain", "text/html", "application/json")
+REPORT_TYPE = "message/delivery-status"
+REPORT_FIELDS = {"recipient": "Final-Recipient", "action": "Action", "status": "Status"}
 
 _LINE = r"[^\r\n]*+"
 _LINE_END = r"(?:\r\n|\r|\n)"
@@ -67,6 +69,24 @@ def decoded_body(raw: Column) -> Column:
     return F.arrow_udf(decode_batch, "string")(raw)
 
 
+def report_blocks(raw: Column | str) -> Column:
+    """The ``recipient``, ``action`` and ``status`` field of each block in a mail's delivery reports (RFC 3464)."""
+    block = pa.struct(dict.fromkeys(REPORT_FIELDS, pa.string()))
+
+    def read_batch(messages: pa.Array) -> pa.Array:
+        return pa.array([list(_report_blocks(message)) for message in messages.to_pylist()], pa.list_(block))
+
+    return F.arrow_udf(read_batch, "array<struct<recipient: string, action: string, status: string>>")(raw)
+
+
+def _report_blocks(raw: bytes) -> Iterator[dict[str, str]]:
+    if REPORT_TYPE.encode() in raw.lower():
+        for part in email.message_from_bytes(raw).walk():
+            if part.get_content_type() == REPORT_TYPE:
+                for block in part.get_payload():
+                    yield {name: str(block.get(field, "")) for name, field in REPORT_FIELDS.items()}
+
+
 def _readable_text(raw: bytes) -> str | None:
     try:
         message = email.message_from_bytes(raw)

@@ -8,14 +8,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.functions.times import utc_now
-from postsieve.functions.variants import with_json
-from postsieve.operators import cursors, dedupe, events, integrity
+from postsieve.operators import cursors, dedupe, events, integrity, rebuild, salvage
 from postsieve.operators.frames import side_by_side, union_all
+from postsieve.operators.ordering import number_rows
 from postsieve.operators.payloads import parse_bounces
-from postsieve.plans.ingest import event_changes, history_of
-from postsieve.scratch import materialize, write_table
+from postsieve.plans.ingest import NO_EVENT, event_changes, frontier_of, history_of
+from postsieve.scratch import materialize, materialize_decoded, write_table
+from postsieve.sources.files import Folder
 from postsieve.sources.store import Store
-from postsieve.sources.tables import EVENTS, IDENTIFIERS, LEDGER, RECIPIENTS, SCAN_STATE, STORE_TABLES, Table
+from postsieve.sources.tables import (
+    DERIVED_TABLES,
+    EVENTS,
+    IDENTIFIERS,
+    LEDGER,
+    RECIPIENTS,
+    SCAN_STATE,
+    STORE_TABLES,
+    Table,
+)
 
 log = logging.getLogger(__name__)
 
@@ -52,9 +62,42 @@ def audit_store(store: Store, output: str) -> DataFrame:
 
 
 def backfill_identifiers(store: Store) -> DataFrame:
-    """Register the identifiers that stored events carry and the identifier table lacks. Returns the added rows."""
+    """Register the identifiers that stored events carry and the identifier table lacks. Returns the added rows.
+
+    From then on, ingestion no longer scans the event table.
+    """
     missing = integrity.unregistered_identifiers(store.read(EVENTS), store.read(IDENTIFIERS))
-    return IDENTIFIERS.read(store.spark, store.commit(add={IDENTIFIERS: missing})[IDENTIFIERS])
+    written = store.commit(add={IDENTIFIERS: missing}, marks={"last_unregistered_event": NO_EVENT})
+    return IDENTIFIERS.read(store.spark, written[IDENTIFIERS])
+
+
+def rebuild_recipients(store: Store, output: str) -> DataFrame:
+    """Replace the recipient table by what the stored payloads say, and return its rows, each with its ``change``.
+
+    Stored rows keep their id and time. The events whose payload holds no bounce are listed in ``output``.
+    """
+    payloads, frontier = materialize_decoded(rebuild.stored_payloads(store.read(EVENTS))), frontier_of(store)
+    write_table(payloads.where("NOT is_bounce").select("event_id"), output)
+    rows = materialize(rebuild.rebuilt_recipients(payloads, store.read(RECIPIENTS)))
+
+    added = rows.where("stored_id IS NULL")
+    numbered = number_rows(added, ["event_id", "email_address"])
+    table = union_all([rows.where("stored_id IS NOT NULL"), numbered])
+    new_id = F.coalesce("stored_id", F.col("position") + frontier.last_recipient)
+    frontier = frontier._replace(last_recipient=frontier.last_recipient + added.count())
+    store.commit(replace={RECIPIENTS: table.withColumn("id", new_id)}, marks=frontier._asdict())
+    return rows
+
+
+def salvage_rejected_mail(mail: DataFrame, output: str) -> DataFrame:
+    """Look for bounces in all mail that ingestion rejects, and return the findings. No store is touched.
+
+    They are written to ``<output>/findings``, and the mails that gave none are listed in ``<output>/fruitless``.
+    """
+    parts = materialize_decoded(salvage.salvageable_parts(mail))
+    findings = write_table(salvage.salvaged_addresses(parts), f"{output}/findings")
+    write_table(parts.drop("objects", "blocks").join(findings, "arrival_seq", "left_anti"), f"{output}/fruitless")
+    return findings
 
 
 def skip_backlog(store: Store, mail: DataFrame, now: datetime | None = None) -> DataFrame:
@@ -86,7 +129,7 @@ def merge_legacy_events(store: Store, old_events: DataFrame) -> DataFrame:
     they belong to arrivals yet to come. Returns each old event's outcome and how many rows it added.
     """
     conformed = events.conform_legacy_events(old_events)
-    parsed = parse_bounces(with_json(conformed.selectExpr("struct(*) AS old"), "payload", "old.raw_json"))
+    parsed = parse_bounces(conformed.selectExpr("struct(*) AS old"), "old.raw_json")
     old = materialize(
         parsed.selectExpr(
             "old.*",
@@ -104,7 +147,8 @@ def merge_legacy_events(store: Store, old_events: DataFrame) -> DataFrame:
     first_stored, last_old = (end or 0 for end in ends.first())
     new_id = F.col("arrival_seq") - last_old + min(first_stored, 0) - 1
     merged = judged.where("outcome = 'merged'").withColumn("arrival_seq", new_id)
-    store.commit(add=event_changes(store, merged, among=old.withColumn("arrival_seq", new_id)))
+    changes = event_changes(store, merged, frontier_of(store))
+    store.commit(add=changes.tables, marks=changes.frontier._asdict())
 
     identifiers = " + ".join(f"IF(string({kind}) != '', 1L, 0L)" for kind in events.IDENTIFIER_KINDS)
     return judged.selectExpr(
@@ -115,6 +159,18 @@ def merge_legacy_events(store: Store, old_events: DataFrame) -> DataFrame:
     )
 
 
-def compact(store: Store, tables: Iterable[Table] = STORE_TABLES) -> None:
+def compact(store: Store, tables: Iterable[Table] = STORE_TABLES + DERIVED_TABLES) -> None:
     """Rewrite tables into evenly sized files of the store's own, which speeds up reading after many commits."""
-    store.commit(replace={table: store.read(table).hint("rebalance") for table in tables})
+    store.commit(replace={table: store.read(table).hint("rebalance") for table in tables if store.folders(table)})
+
+
+def unused_folders(store: Store) -> list[str]:
+    """The store's folders that this version no longer reads: replaced ones, and the leftovers of failed jobs.
+
+    They can be expired once no job, branch or stream that began before this version still runs.
+    """
+    unused = []
+    for table in STORE_TABLES + DERIVED_TABLES:
+        folder, used = Folder(store.spark, f"{store.path}/{table.name}"), set(store.folders(table))
+        unused += [path for name in folder.names() if (path := f"{folder.path}/{name}") not in used]
+    return unused

@@ -25,6 +25,19 @@ def identifier_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.backfill_identifiers(Dataset(spark, data_dir).working_store())
 
 
+def recipients_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the recipient table from the stored payloads, and return each row with how it changed."""
+    data = Dataset(spark, data_dir)
+    rebuilt = upkeep.rebuild_recipients(data.working_store(), data.output("events-without-bounce"))
+    return rebuilt.drop("recipient_json", "created_at")
+
+
+def rejected_mail_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write out, for review, the bounced addresses that can still be found in rejected mail, and return them."""
+    data = Dataset(spark, data_dir)
+    return upkeep.salvage_rejected_mail(data.mail(), data.output("salvage"))
+
+
 def advance_cursors(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
     """Move each label's cursor past its new mail, and return how large that backlog was."""
     data = Dataset(spark, data_dir)

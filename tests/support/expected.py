@@ -1,5 +1,7 @@
 """What the queries that SQL cannot state should return, each worked out from the sequentially decoded feeds."""
 
+import email
+import json
 from collections import Counter
 from datetime import timedelta
 
@@ -9,10 +11,12 @@ from tests.support.sequential import (
     grouped,
     identifiers,
     is_permanent,
+    of_type,
     pick,
     recipients,
     service_error,
     strict_json,
+    tidy,
     url_verdict,
 )
 
@@ -173,6 +177,22 @@ def notification_ingest(feeds: Feeds):
     return pick(_answered_requests(feeds), columns)
 
 
+def notification_replies(feeds: Feeds):
+    suppressed = set(feeds.suppressed)
+    for row in _answered_requests(feeds):
+        [reply] = pick([row], "arrival_seq outcome http_status")
+        addresses = [*filter(None, row["addresses"])] if row["outcome"] == "inserted" and is_permanent(row) else []
+        if not addresses:
+            yield reply | {"position": 0, "email_address": None, "result": None, "error": None}
+        for position, address in enumerate(addresses, start=1):
+            code = None if address in suppressed else service_error(address)
+            result = "skipped" if address in suppressed else "error" if code else "success"
+            if result == "success":
+                suppressed.add(address)
+            error = code and f"Call failed ({code}): {address}"
+            yield reply | {"position": position, "email_address": address, "result": result, "error": error}
+
+
 def feed_metrics(feeds: Feeds):
     totals, suppressed = Counter(), set(feeds.suppressed)
     for row in _answered_requests(feeds):
@@ -202,6 +222,52 @@ def legacy_store_merge(feeds: Feeds):
     return pick(rows, "legacy_id outcome identifier_count recipient_count")
 
 
+def recipients_rebuild(feeds: Feeds):
+    details = "email_address bounce_type bounce_subtype action status diagnostic_code"
+    events = ({"event_id": e["id"]} | bounce_fields(strict_json(e["raw_json"])) for e in feeds.table("bounce_events"))
+    derived = {(row["event_id"], row["email_address"]): row for row in recipients(e for e in events if "entries" in e)}
+    by_falling_id = sorted(feeds.table("bounce_recipients"), key=lambda row: -row["id"])
+    stored = {(row["event_id"], row["email_address"].lower()): row for row in by_falling_id}
+    for event_id, address in derived.keys() | stored.keys():
+        new, old = derived.get((event_id, address)), stored.get((event_id, address))
+        if new and old:
+            change = "unchanged" if pick([new], details) == pick([old], details) else "corrected"
+        else:
+            change = "added" if new else "unconfirmed"
+        own = {"event_id": event_id, "email_address": address, "stored_id": old and old["id"], "change": change}
+        yield pick([new or old], details)[0] | own
+
+
+def _buried_bounces(text: str):
+    while "{" in text:
+        text = text[text.index("{") :]
+        try:
+            document, end = json.JSONDecoder(parse_constant=int).raw_decode(text)
+        except ValueError:
+            document, end = {}, 1
+        while document and not bounce_fields(document):
+            document = of_type(dict, strict_json(of_type(str, document.get("Message"), "")))
+        if document:
+            yield bounce_fields(document) | {"found_in": "json"}
+        text = text[end:]
+
+
+def _reported_failures(raw: bytes):
+    reports = (part for part in email.message_from_bytes(raw).walk() if part.get_content_subtype() == "delivery-status")
+    for block in (block for report in reports for block in report.get_payload()):
+        recipient, action, status = (tidy(str(block.get(name, ""))) for name in ("final-recipient", "action", "status"))
+        if action.lower() == "failed":
+            found = {"found_in": "report", "email_address": recipient.partition(";")[2].strip().lower()}
+            yield found | {"status": status, "bounce_type": "Permanent" if status[:1] == "5" else "Transient"}
+
+
+def rejected_mail_salvage(feeds: Feeds):
+    for row in (row for row in feeds.mail if row["status"] in ("non_json", "non_bounce")):
+        findings = [*recipients(_buried_bounces(row["body_text"])), *_reported_failures(row["raw"])]
+        firsts = (row | found[0] for (address,), found in grouped(findings, "email_address").items() if address)
+        yield from pick(firsts, "arrival_seq email_address found_in bounce_type status")
+
+
 def stream_mailbox_sync(feeds: Feeds):
     columns = "event_id label imap_uid message_id ses_message_id subject bounce_timestamp"
     return pick(feeds.accepted(feeds.mail_events), f"{columns} recipient_count identifier_count")

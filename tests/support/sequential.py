@@ -191,7 +191,7 @@ def recipients(events) -> list[dict]:
 
 
 def service_error(address: str) -> str | None:
-    """How a submission to the offline client ends."""
+    """How a submission to a stand-in for the service ends."""
     if " " in address or address.count("@") != 1:
         return "BadRequestException"
     return "TooManyRequestsException" if hashlib.sha256(address.encode()).digest()[0] in (7, 8, 9) else None

@@ -20,7 +20,7 @@ from postsieve.sources.tables import (
 )
 from tests.support.builders import envelope, frame, mail, notice, payload, request, trust
 from tests.support.compare import assert_same_rows, column, rows_of, run_sql
-from tests.support.sequential import Feeds, pick, recipients
+from tests.support.sequential import Feeds, bounce_fields, pick, recipients, strict_json
 
 
 def sizes(store):
@@ -133,6 +133,9 @@ def test_fewer_kinds_of_identifier_reject_less(spark, store):
     assert column(run.log, "outcome") == ["events", "events"]
     assert column(store.read(IDENTIFIERS), "value", "value") == ["<1>", "<2>"]
 
+    strict = ingest.sync_mailbox(store, frame(spark, MAILBOX_MESSAGES, [mail(3, notice("<3>", payload("same")))]))
+    assert column(strict.log, "outcome") == ["duplicate_events"]
+
 
 def test_recipient_ids_stay_unique_when_sequence_numbers_are_far_apart(spark, store):
     rows = [mail(seq, notice(f"<{seq}>", payload(str(seq), "a@x.test", "b@x.test"))) for seq in (1, 2**63 - 1)]
@@ -140,6 +143,66 @@ def test_recipient_ids_stay_unique_when_sequence_numbers_are_far_apart(spark, st
     assert column(store.read(RECIPIENTS), "id", "id") == [1, 2, 3, 4]
 
 
+def test_recipient_ids_do_not_depend_on_batch_borders(spark, store):
+    rows = [mail(seq, notice(f"<{seq}>", payload(str(seq), *"abc"[:seq]))) for seq in (1, 2, 3)]
+    for landed in (rows[:2], rows):
+        ingest.sync_mailbox(store, frame(spark, MAILBOX_MESSAGES, landed))
+    assert [tuple(row[:2]) for row in sorted(store.read(RECIPIENTS).collect())] == [*enumerate([1, 2, 2, 3, 3, 3], 1)]
+
+
+@pytest.mark.parametrize("numbers", [[1], [5_000, 5_000]])
+def test_a_batch_that_would_give_two_events_one_id_is_refused(spark, data, numbers):
+    store = data.working_store()
+    rows = [mail(seq, notice(f"<{uid}>", payload(str(uid), "a@x.test")), uid) for uid, seq in enumerate(numbers, 900)]
+    with pytest.raises(ingest.EventIdTaken, match=f"the id {numbers[0]}\\."):
+        ingest.sync_mailbox(store, frame(spark, MAILBOX_MESSAGES, rows))
+    assert store.newest().version == 1
+
+
+def test_ingestion_leaves_the_sessions_read_batches_alone(spark, ingested):
+    assert spark.conf.get("spark.sql.parquet.columnarReaderBatchSize") == "4096"
+
+
+def test_a_rebuild_keeps_stored_ids_and_a_second_one_changes_nothing(spark, data):
+    store, output = data.working_store(), data.output("listing")
+    first = rows_of(upkeep.rebuild_recipients(store, output))
+    assert {row["change"] for row in first} == {"added", "corrected", "unchanged", "unconfirmed"}
+    times, old_times = (dict(s.read(RECIPIENTS).select("id", "created_at").collect()) for s in (store, data.store))
+    assert len(times) == len(first) and all(times[id] == old_times[id] for id in times.keys() & old_times.keys())
+    assert times.keys() & old_times.keys() == {row["stored_id"] for row in first} - {None}
+    without_bounce = [e for e in Feeds(data.folder).table(EVENTS.name) if not bounce_fields(strict_json(e["raw_json"]))]
+    assert_same_rows(spark.read.parquet(output).toDF("id"), pick(without_bounce, "id"))
+
+    second = upkeep.rebuild_recipients(store, data.output("listing"))
+    assert set(column(second, "change", "event_id")) == {"unchanged", "unconfirmed"}
+
+
+def test_salvage_accounts_for_every_rejected_mail(spark, data):
+    output = data.output("salvage")
+    upkeep.salvage_rejected_mail(data.mail(), output)
+    written = (spark.read.parquet(f"{output}/{name}") for name in ("findings", "fruitless"))
+    found, fruitless = (set(column(table, "arrival_seq")) for table in written)
+    rejected = {row["arrival_seq"] for row in Feeds(data.folder).mail if row["status"].startswith("non_")}
+    assert found and found ^ fruitless == rejected
+
+
+def test_routed_requests_are_written_to_two_tables(spark, data):
+    output, columns = data.output("routes"), "arrival_seq label body received_at route"
+    ingest.sort_requests(data.requests(), data.trust(), output)
+    for table in ("accepted", "rejected"):
+        wanted = (row for row in Feeds(data.folder).requests if (row["route"] == "accepted") == (table == "accepted"))
+        assert_same_rows(spark.read.parquet(f"{output}/table={table}"), pick(wanted, columns))
+
+
+def test_an_audit_writes_the_offending_keys(spark, data):
+    output = data.output("audit")
+    counts = dict(upkeep.audit_store(data.store, output).where("findings > 0").collect())
+    written = spark.read.parquet(output)
+    assert dict(written.groupBy("check_name").count().collect()) == counts
+    [shared] = written.where("check_name = 'identifier_shared'").collect()
+    assert (shared.kind, shared.value) == ("ses_message_id", "stored-sent")
+
+
 def test_merged_legacy_events_get_free_ids_and_merge_only_once(data):
     store = data.working_store()
     merged = upkeep.merge_legacy_events(store, data.legacy_events()).where("outcome = 'merged'").collect()
