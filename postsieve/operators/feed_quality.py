@@ -6,26 +6,29 @@ from pyspark.sql import functions as F
 from postsieve.functions.bounce_types import is_permanent
 from postsieve.functions.text import or_default
 from postsieve.functions.times import micros_between
+from postsieve.operators.broadcasts import key_filter
 from postsieve.operators.components import connected_components
 from postsieve.operators.events import ARRIVAL_KEY, MAIL, WEBHOOK, event_identifiers
 from postsieve.operators.facts import recipient_facts
 from postsieve.operators.frames import first_match, union_all
+from postsieve.operators.ledger import last_attempts
 from postsieve.operators.payloads import explode_addresses
 from postsieve.operators.skew import SaltedGroups
 
 MAIL_REJECTIONS = ("duplicate_headers", "duplicate_events", "non_json", "non_bounce", "unreadable")
 
-_REQUEST_COUNTERS = """
+_IS_BOUNCE = "outcome IN ('inserted', 'duplicate')"
+_REQUEST_COUNTERS = f"""
     stack(4,
           'envelopes', type_tag, '', bigint(outcome != 'bad_body'),
           'signature_failures', type_tag, '', bigint(outcome = 'bad_signature'),
-          'events', outcome, '', bigint(rejection IS NULL),
-          'recipients', bounce_type, bounce_subtype, IF(rejection IS NULL, array_size(listed_addresses), 0L)
+          'events', outcome, '', bigint({_IS_BOUNCE}),
+          'recipients', bounce_type, bounce_subtype, IF({_IS_BOUNCE}, array_size(listed_addresses), 0L)
     ) AS (metric, tag, subtag, total)"""
-_ATTEMPT_COUNTERS = """
-    stack(2,
-          result, IF(result = 'success', 1L, mentions),
-          'skipped', IF(result = 'success', mentions - 1, 0L)) AS (tag, total)"""
+_MENTION_RESULT = """
+    CASE WHEN status = 'error' THEN 'error'
+         WHEN status = 'success' AND struct(arrival_seq, position) = first_mention THEN 'success'
+         ELSE 'skipped' END"""
 
 
 def mailbox_stats(outcomes: DataFrame) -> DataFrame:
@@ -39,26 +42,33 @@ def mailbox_stats(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def permanent_mentions(outcomes: DataFrame) -> DataFrame:
-    """How often the accepted Permanent bounces name each address, repeats within one payload included."""
-    listed = outcomes.where("accepted").where(is_permanent()).selectExpr("explode(listed_addresses) AS email_address")
-    return listed.where("email_address != ''").groupBy("email_address").agg(F.count("*").alias("mentions"))
+def mention_results(log: DataFrame, attempts: DataFrame) -> DataFrame:
+    """The suppression ``result`` for each mention of an address in a run's new Permanent bounces, repeats included.
 
+    ``log`` and ``attempts`` are what the run recorded. An address without an attempt was suppressed already, and is
+    'skipped'. A 'success' goes to the address's first mention, and later ones are skipped; an 'error' goes to all.
+    """
+    mentions = (
+        log.where((F.col("outcome") == "inserted") & is_permanent())
+        .selectExpr("arrival_seq", "posexplode(array_remove(listed_addresses, '')) AS (position, email_address)")
+        .withColumn("position", F.col("position") + 1)
+    )
+    by_address = SaltedGroups(mentions, ["email_address"], spread_by="arrival_seq")
+    firsts = by_address.agg(F.expr("min(struct(arrival_seq, position)) AS first_mention"))
+    answers = firsts.join(last_attempts(attempts), "email_address", "left")
+    return by_address.join(answers).selectExpr(*mentions.columns, f"{_MENTION_RESULT} AS result", "last_error AS error")
 
-def feed_metrics(outcomes: DataFrame, mention_results: DataFrame) -> DataFrame:
-    """The webhook's five counters as rows of (metric, tag, subtag, total).
 
-    ``mention_results`` is ``permanent_mentions`` with each address's ``result``: 'skipped', 'success' or 'error'.
-    After a success an address's further mentions are skipped, while one that fails is tried at every mention.
-    """
+def feed_metrics(log: DataFrame, results: DataFrame) -> DataFrame:
+    """The webhook's five counters as rows of (metric, tag, subtag, total), from a log and its ``mention_results``."""
     tags = {
         "type_tag": or_default("message_type", "unknown"),
         "bounce_type": or_default("bounce_type", "Unknown"),
         "bounce_subtype": or_default("bounce_subtype", "Unknown"),
     }
     increments = [
-        outcomes.withColumns(tags).selectExpr(_REQUEST_COUNTERS),
-        mention_results.selectExpr("'suppression_attempts' AS metric", "'' AS subtag", _ATTEMPT_COUNTERS),
+        log.withColumns(tags).selectExpr(_REQUEST_COUNTERS),
+        results.selectExpr("'suppression_attempts' AS metric", "result AS tag", "'' AS subtag", "1L AS total"),
     ]
     counted = union_all(increments).where("total > 0")
     return counted.groupBy("metric", "tag", "subtag").agg(F.sum("total").alias("total"))
@@ -92,6 +102,8 @@ def feed_reconciliation(bounces: DataFrame) -> DataFrame:
 def recipients_lost_to_dedupe(deduped: DataFrame, recipients: DataFrame, events: DataFrame) -> DataFrame:
     """The pairs of sent mail and address that only rejected events report. ``deduped`` comes from ``dedupe_events``."""
     pair = ["ses_message_id", "email_address"]
+    events = key_filter(deduped.where("ses_message_id IS NOT NULL"), "ses_message_id")(events)
+    recipients = key_filter(events.selectExpr("id AS event_id"), "event_id")(recipients)
     return (
         explode_addresses(deduped.where("ses_message_id IS NOT NULL"))
         .groupBy(*pair)
