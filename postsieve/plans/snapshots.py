@@ -15,8 +15,8 @@ from postsieve.operators.integrity import table_counts
 from postsieve.parallel import run_together
 from postsieve.sources.files import Folder
 from postsieve.sources.sqlite_file import read_sqlite_table
-from postsieve.sources.store import Store
-from postsieve.sources.tables import EVENTS, INGEST_LOG, STORE_TABLES, Table
+from postsieve.sources.store import LAST_IMPORT, Store
+from postsieve.sources.tables import DERIVED_TABLES, EVENTS, STORE_TABLES, Table
 
 MANIFEST = "manifest.json"
 SCHEMA_VERSION = 1
@@ -105,7 +105,9 @@ def import_sqlite(path: str, target: Store, force: bool = False) -> None:
 
 
 def _replace_content(target: Store, tables: dict[Table, DataFrame], force: bool) -> None:
-    """A refusal leaves the target as it was. The ingest log goes too, since it speaks of the events that go."""
+    """A refusal leaves the target as it was. All logs, live tables and marks go too: they speak of the old rows."""
     if not force and not target.is_empty():
         raise TargetNotEmpty(f"{target.path} holds rows; force the import to replace them")
-    target.commit(replace=tables, clear=[INGEST_LOG])
+    newest = target.newest()
+    marks = dict.fromkeys(newest.marks) | {LAST_IMPORT: newest.version + 1}
+    target.commit(replace=tables, clear=DERIVED_TABLES, marks=marks)

@@ -4,47 +4,20 @@ Identifiers never expire, so no watermark could bound the state of these streams
 each batch is checked against it just as a batch job is, and a redelivery is dropped however late it comes.
 """
 
-from dataclasses import dataclass
-from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from postsieve.functions.bounce_types import is_permanent
-from postsieve.functions.times import utc_now
 from postsieve.operators import events
+from postsieve.operators.cursors import mailbox_incremental_scan
 from postsieve.operators.frames import union_all
 from postsieve.operators.signatures import Trust
-from postsieve.operators.suppression import mark_suppressed
 from postsieve.plans import ingest
-from postsieve.plans.sync import candidates_among, submit_and_record
-from postsieve.service.calls import CallPolicy, ClientFactory
+from postsieve.plans.inline import InlineSuppression
+from postsieve.session import LARGE_ROW_SETTINGS
 from postsieve.sources.store import Store
-from postsieve.sources.tables import LEDGER, RECIPIENTS, SUPPRESSION_TRIGGERS
-from postsieve.streaming.runner import MicroBatch, StreamJob, pin_starting_version
-
-
-@dataclass(frozen=True)
-class InlineSuppression:
-    """Submits the recipients of the webhook's new Permanent bounces with their batch, unless they are suppressed.
-
-    A batch first commits its events together with the addresses that they trigger, and only then makes its calls, one
-    submission per address. After a crash between the two, the stored triggers say what is left to do.
-    """
-
-    client_factory: ClientFactory
-    policy: CallPolicy = CallPolicy()
-    now: datetime | None = None
-
-    def __call__(self, batch: MicroBatch) -> None:
-        name = f"{batch.stream}/{batch.number}"
-        if not batch.has_passed("ingested"):
-            changes = ingest.ingest_changes(batch.store, batch.rows, self.now or utc_now())
-            changes[SUPPRESSION_TRIGGERS] = _triggers(changes[RECIPIENTS]).withColumn("batch", F.lit(name))
-            ingest.commit_changes(batch.store, changes, batch.mark("ingested"))
-        triggers = batch.store.read(SUPPRESSION_TRIGGERS).where(F.col("batch") == name)
-        due = candidates_among(batch.store, triggers)
-        submit_and_record(batch.store, due, self.client_factory, self.policy, self.now, marks=batch.mark())
+from postsieve.sources.tables import SCAN_STATE, STARTING_CURSORS
+from postsieve.streaming.runner import MicroBatch, StreamJob
 
 
 def stream_ingest(
@@ -68,35 +41,25 @@ def stream_ingest(
     if requests is not None:
         arrivals.append(events.request_arrivals(requests, ingest.required_trust(trust, verify)))
     if mail is not None:
-        arrivals.append(events.mail_arrivals(ingest.new_mail(pin_starting_version(store, name), mail)))
-    return StreamJob(store, name, union_all(arrivals), suppression or _ingest_batch)
+        arrivals.append(events.mail_arrivals(mailbox_incremental_scan(mail, _starting_cursors(store.newest(), name))))
+    apply = partial(_ingest_and_suppress, suppression) if suppression else _ingest_batch
+    return StreamJob(store, name, union_all(arrivals), apply, settings=LARGE_ROW_SETTINGS)
 
 
-def _ingest_batch(batch: MicroBatch) -> None:
-    ingest.ingest(batch.store, batch.rows, marks=batch.mark())
-
+def _starting_cursors(store: Store, stream: str) -> DataFrame:
+    """The cursors as they were when the named stream was first defined. The first call copies them in the store."""
+    if f"{stream}.started" not in store.marks:
+        cursors = store.read(SCAN_STATE).selectExpr("*", f"'{stream}' AS stream")
+        store.commit(add={STARTING_CURSORS: cursors}, marks={f"{stream}.started": store.version})
+    return store.read(STARTING_CURSORS).where(f"stream = '{stream}'")
 
-def _triggers(recipients: DataFrame) -> DataFrame:
-    return (
-        recipients.where(is_permanent() & (F.col("source") == events.WEBHOOK))
-        .groupBy("email_address")
-        .agg(F.count("*").alias("triggers"), F.min("event_id").alias("first_event_id"))
-    )
 
+def _ingest_batch(batch: MicroBatch) -> None:
+    ingest.ingest(batch.store, batch.rows, marks=batch.mark())
 
-def inline_suppression_results(before: Store, after: Store) -> DataFrame:
-    """Per address that inline suppression has met: how often, from which event on, and its ``result``.
 
-    That is 'skipped' if it was already suppressed in version ``before``, and else its ledger status in ``after``.
-    """
-    triggered = (
-        after.read(SUPPRESSION_TRIGGERS)
-        .groupBy("email_address")
-        .agg(F.sum("triggers").alias("triggers"), F.min("first_event_id").alias("first_event_id"))
-    )
-    marked = mark_suppressed(triggered, before.read(LEDGER))
-    return marked.join(after.read(LEDGER), "email_address", "left").selectExpr(
-        *triggered.columns,
-        "IF(suppressed, 'skipped', status) AS result",
-        "IF(NOT suppressed AND status = 'error', last_error, NULL) AS error",
-    )
+def _ingest_and_suppress(suppression: InlineSuppression, batch: MicroBatch) -> None:
+    name = f"{batch.stream}/{batch.number}"
+    if not batch.has_passed("ingested"):
+        suppression.store_batch(batch.store, batch.rows, name, batch.mark("ingested"))
+    suppression.submit_batch(batch.store, name, batch.mark())

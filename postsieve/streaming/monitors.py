@@ -13,8 +13,15 @@ from postsieve.operators.triage import updated_triage
 from postsieve.plans.reports import facts_among
 from postsieve.scratch import materialize
 from postsieve.sources.store import Store
-from postsieve.sources.tables import ALERT_COUNTS, HOURLY_REQUESTS, LEDGER, LIVE_TRIAGE, REMOVAL_ALERTS
-from postsieve.streaming.runner import MicroBatch, StreamJob, pin_starting_version
+from postsieve.sources.tables import (
+    ALERT_COUNTS,
+    HOURLY_REQUESTS,
+    LEDGER,
+    LIVE_TRIAGE,
+    REMOVAL_ALERTS,
+    STREAMED_SUCCESSES,
+)
+from postsieve.streaming.runner import MicroBatch, StreamJob
 
 
 def stream_address_triage(store: Store, recipients: DataFrame) -> StreamJob:
@@ -46,15 +53,21 @@ def stream_hourly_requests(store: Store, requests: DataFrame, trust: Trust | Non
 def stream_ledger(store: Store, attempts: DataFrame) -> StreamJob:
     """Keep the ledger current from a stream of attempts that may come late or twice.
 
-    A late attempt can turn out to be an address's first success. So only a ``submitted_at`` from before the stream
-    started is final, and each batch is merged with that version of the ledger.
+    A late attempt can turn out to be an address's first success, so the stream may revise a ``submitted_at`` that it
+    has set itself, and keeps a table of those. A time that any other job has set is final.
     """
-    before = pin_starting_version(store, "attempts")
 
     def upsert(batch: MicroBatch) -> None:
         changed = materialize(batch.rows)
-        changes = ledger.ledger_changes(before.read(LEDGER, key_filter(changed, "email_address")), changed)
-        batch.store.commit(add={LEDGER: changes}, marks=batch.mark())
+        touched = key_filter(changed, "email_address")
+        times = batch.store.read(LEDGER, touched).select(STREAMED_SUCCESSES.columns).dropna()
+        final = materialize(times.join(batch.store.read(STREAMED_SUCCESSES, touched), times.columns, "left_anti"))
+        own = changed.selectExpr("email_address", "first_success_at AS submitted_at").dropna()
+        changes = {
+            LEDGER: ledger.ledger_changes(final, changed),
+            STREAMED_SUCCESSES: own.join(final, "email_address", "left_anti"),
+        }
+        batch.store.commit(add=changes, marks=batch.mark())
 
     return StreamJob(store, "attempts", ledger.last_attempts(attempts), upsert, stateful=True)
 

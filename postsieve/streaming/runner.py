@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from postsieve.scratch import scratch_scope
 from postsieve.session import temporary_defaults
 from postsieve.sources.files import Folder
-from postsieve.sources.store import Store
+from postsieve.sources.store import LAST_IMPORT, ConcurrentWrite, Store
 
 # State per address outgrows the executors' heap, which is where Spark keeps it by default.
 STATE_SETTINGS = {
@@ -41,27 +41,27 @@ class MicroBatch:
         return self.store.marks.get(f"{self.stream}.{step}", -1) >= self.number
 
 
-def pin_starting_version(store: Store, stream: str) -> Store:
-    """The store as it was when the named stream was first defined. The first call notes that version in the store."""
-    newest, mark = store.newest(), f"{stream}.started_at_version"
-    if mark not in newest.marks:
-        newest.commit(marks={mark: newest.version})
-    return Store(store.spark, store.path, newest.marks[mark])
-
-
-@dataclass(frozen=True)
 class StreamJob:
     """A named stream into a store, which can be started any number of times and always goes on where it stopped.
 
     ``apply`` is run on each batch of ``rows`` and must commit ``batch.mark()`` with its last change. A ``stateful``
-    stream is an aggregate, and its batches are the groups that changed.
+    stream is an aggregate, and its batches are the groups that changed. ``settings`` hold for this stream alone.
+
+    An import replaces all that the stream has done. The job then stops, and once defined again starts afresh.
     """
 
-    store: Store
-    name: str
-    rows: DataFrame
-    apply: Callable[[MicroBatch], None]
-    stateful: bool = False
+    def __init__(
+        self,
+        store: Store,
+        name: str,
+        rows: DataFrame,
+        apply: Callable[[MicroBatch], None],
+        stateful: bool = False,
+        settings: dict[str, str] | None = None,
+    ):
+        self.store, self.name, self.rows, self.apply, self.stateful = store, name, rows, apply, stateful
+        self._settings = (settings or {}) | (STATE_SETTINGS if stateful else {})
+        self._last_import = store.newest().marks.get(LAST_IMPORT)
 
     def drain(self) -> None:
         """Process everything that has landed, then stop."""
@@ -72,8 +72,9 @@ class StreamJob:
         return self._start(processingTime=interval)
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
-        checkpoint = Folder(self.store.spark, f"{self.store.path}/_streams/{self.name}")
-        if f"{self.name}.done" in self.store.newest().marks and not checkpoint.exists("offsets"):
+        folder = f"{self.name}-after-import-{self._last_import}" if self._last_import else self.name
+        checkpoint = Folder(self.store.spark, f"{self.store.path}/_streams/{folder}")
+        if f"{self.name}.done" in self._newest_store().marks and not checkpoint.exists("offsets"):
             raise RuntimeError(f"The checkpoint {checkpoint.path} is gone, so new batches would pass for stored ones")
         writer = (
             self.rows.writeStream.outputMode("update" if self.stateful else "append")
@@ -81,11 +82,17 @@ class StreamJob:
             .trigger(**trigger)
             .foreachBatch(self._on_batch)
         )
-        with temporary_defaults(self.rows.sparkSession, STATE_SETTINGS if self.stateful else {}):
+        with temporary_defaults(self.rows.sparkSession, self._settings):
             return writer.start()
 
+    def _newest_store(self) -> Store:
+        store = self.store.newest()
+        if store.marks.get(LAST_IMPORT) != self._last_import:
+            raise ConcurrentWrite(f"An import has replaced {store.path}, so the stream must be defined again")
+        return store
+
     def _on_batch(self, rows: DataFrame, number: int) -> None:
-        batch = MicroBatch(rows, number, self.name, self.store.newest())
+        batch = MicroBatch(rows, number, self.name, self._newest_store())
         if not batch.has_passed():
             with scratch_scope(self.store.spark):
                 self.apply(batch)

@@ -11,7 +11,7 @@ from postsieve import Store
 from postsieve.plans import snapshots
 from postsieve.queries import upkeep
 from postsieve.queries.dataset import RUN_TIME
-from postsieve.sources.tables import EVENTS, INGEST_LOG, LEDGER, SCAN_STATE, STORE_TABLES
+from postsieve.sources.tables import DERIVED_TABLES, EVENTS, LEDGER, SCAN_STATE, STORE_TABLES
 from tests.support.builders import START, at, frame
 from tests.support.compare import assert_same_rows, column
 from tests.support.sequential import Feeds
@@ -32,7 +32,8 @@ def snapshot(source, tmp_path_factory):
 @pytest.fixture
 def occupied(spark, store):
     cursor = frame(spark, SCAN_STATE, [{"label": "target-only", "last_uid": 1, "updated_at": START}])
-    store.commit(add={SCAN_STATE: cursor, INGEST_LOG: frame(spark, INGEST_LOG, [{"source": "sns", "arrival_seq": 1}])})
+    derived = {table: frame(spark, table, [{}]) for table in DERIVED_TABLES}
+    store.commit(add={SCAN_STATE: cursor} | derived, marks={"mail.done": 3})
     return store
 
 
@@ -51,7 +52,7 @@ def test_a_forced_import_leaves_exactly_the_snapshot(source, snapshot, occupied)
     for table in STORE_TABLES:
         assert_same_rows(occupied.newest().read(table), source.read(table))
         assert not any(snapshot.name in path for path in occupied.read(table).inputFiles())
-    assert occupied.read(INGEST_LOG).isEmpty()
+    assert all(occupied.read(table).isEmpty() for table in DERIVED_TABLES) and "mail.done" not in occupied.marks
 
 
 def test_an_occupied_target_is_refused(snapshot, occupied):

@@ -7,9 +7,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from postsieve import Store
-from postsieve.queries import streams_sql
+from postsieve.plans import snapshots, sync
+from postsieve.plans.inline import InlineSuppression
 from postsieve.queries.dataset import Dataset
-from postsieve.service.clients import NO_WAITING
+from postsieve.queries.reports_sql import ADDRESS_TRIAGE
+from postsieve.queries.suppression_sql import LEDGER_UPSERT
+from postsieve.service.calls import NO_WAITING
+from postsieve.sources.store import ConcurrentWrite
 from postsieve.sources.tables import (
     EVENTS,
     HOURLY_REQUESTS,
@@ -25,8 +29,8 @@ from postsieve.sources.tables import (
 )
 from postsieve.streaming import feeds, monitors
 from tests.support import expected
-from tests.support.builders import Bounces, envelope, land, mail, notice, payload, request, trust
-from tests.support.clients import RecordingClient, called_addresses
+from tests.support.builders import Bounces, at, attempt, envelope, land, mail, notice, payload, request, trust
+from tests.support.clients import PickyClient, RecordingClient, called_addresses
 from tests.support.compare import assert_same_rows, column, run_sql
 from tests.support.sequential import Feeds
 
@@ -85,7 +89,7 @@ def test_triage_from_rows_in_any_order(data, feed_through_crashes, disorder):
     store, rows = data.working_store(), Feeds(data.folder).table(RECIPIENTS.name)
     feed_through_crashes(RECIPIENTS, in_thirds(disorder(rows)), partial(monitors.stream_address_triage, store))
     triage = store.newest().read(LIVE_TRIAGE).drop("last_event_id", "last_recipient_id")
-    assert_same_rows(triage, run_sql(streams_sql.STREAM_ADDRESS_TRIAGE, data.folder))
+    assert_same_rows(triage, run_sql(f"SELECT {', '.join(triage.columns)} FROM ({ADDRESS_TRIAGE})", data.folder))
 
 
 def test_hourly_counts_from_requests_in_any_order(data, store, feed_through_crashes):
@@ -98,7 +102,7 @@ def test_ledger_from_attempts_that_come_backwards_and_twice(data, feed_through_c
     attempts, store = Feeds(data.folder).table(SUBMISSION_ATTEMPTS.name), data.working_store()
     batches = [attempts[2:], attempts[:2], attempts[2:4]]
     feed_through_crashes(SUBMISSION_ATTEMPTS, batches, partial(monitors.stream_ledger, store))
-    assert_same_rows(store.newest().read(LEDGER), run_sql(streams_sql.STREAM_LEDGER_UPSERT, data.folder))
+    assert_same_rows(store.newest().read(LEDGER), run_sql(LEDGER_UPSERT, data.folder))
 
 
 def test_an_alert_comes_once_with_the_batch_that_causes_it(spark, store, feed_through_crashes):
@@ -116,7 +120,7 @@ def test_inline_suppression_resumes_after_an_outage_without_repeating_a_success(
 
     def drain(breaks_at=None):
         requests = NOTIFICATION_REQUESTS.stream(spark, str(landing))
-        suppression = feeds.InlineSuppression(partial(RecordingClient, record, breaks_at), NO_WAITING)
+        suppression = InlineSuppression(partial(RecordingClient, record, breaks_at), NO_WAITING)
         feeds.stream_ingest(store, requests=requests, trust=trust(spark), suppression=suppression).drain()
 
     first = envelope("n1", payload("s1", "A@x.test", "b@x.test", "c@x.test", "malformed"))
@@ -129,7 +133,7 @@ def test_inline_suppression_resumes_after_an_outage_without_repeating_a_success(
     transient = envelope("n3", payload("s3", "t@x.test", kind="Transient"))
     land(landing, NOTIFICATION_REQUESTS, [request(13, second), request(14, transient)])
     drain()
-    assert called_addresses(record) == ["a@x.test", "b@x.test", "c@x.test", "malformed", "malformed"]
+    assert sorted(called_addresses(record)) == ["a@x.test", "b@x.test", "c@x.test", "malformed", "malformed"]
     ledger = {row.email_address: (row.status, row.bounce_count) for row in store.newest().read(LEDGER).collect()}
     assert ledger == {
         "a@x.test": ("success", 2),
@@ -139,6 +143,39 @@ def test_inline_suppression_resumes_after_an_outage_without_repeating_a_success(
     }
 
 
+def test_a_streamed_error_keeps_the_time_of_a_success_that_another_job_recorded(spark, tmp_path):
+    store = Store.existing(spark, Bounces().add("a@x.test", "Permanent").write(tmp_path / "store"))
+    land(tmp_path / "landing", SUBMISSION_ATTEMPTS, [attempt(1, "a@x.test", "error")])
+    job = monitors.stream_ledger(store, SUBMISSION_ATTEMPTS.stream(spark, str(tmp_path / "landing")))
+    job.drain()
+    sync.sync_suppressions(store.newest(), PickyClient, NO_WAITING, now=at(days=5))
+    for seq, status in ((2, "error"), (3, "success")):
+        land(tmp_path / "landing", SUBMISSION_ATTEMPTS, [attempt(seq, "a@x.test", status)])
+        job.drain()
+        ledger = store.newest().read(LEDGER).select("status", "submitted_at")
+        assert_same_rows(ledger, [{"status": status, "submitted_at": at(days=5)}])
+
+
+def test_after_an_import_a_stream_starts_afresh_from_the_imported_cursors(spark, tmp_path):
+    def store_at(last_uid):
+        cursor = {"label": "inbox", "last_uid": last_uid, "updated_at": at()}
+        return Store.existing(spark, Bounces().write(tmp_path / f"store-{last_uid}", scan_state=[cursor]))
+
+    store, landing = store_at(100), tmp_path / "landing"
+    land(landing, MAILBOX_MESSAGES, [mail(1, notice("<a>", payload("s1", "a@x.test")), uid=101)])
+    define = partial(feeds.stream_ingest, store, MAILBOX_MESSAGES.stream(spark, str(landing)))
+    outdated = define()
+    outdated.drain()
+
+    snapshots.export_snapshot(store_at(10), str(tmp_path / "snapshot"))
+    snapshots.import_snapshot(str(tmp_path / "snapshot"), store.newest(), force=True)
+    land(landing, MAILBOX_MESSAGES, [mail(2, notice("<b>", payload("s2", "b@x.test")), uid=50)])
+    with pytest.raises(ConcurrentWrite, match="defined again"):
+        outdated.drain()
+    define().drain()
+    assert column(store.newest().read(EVENTS), "imap_uid", "id") == [101, 50]
+
+
 def test_a_running_stream_picks_up_what_lands_later(spark, store, tmp_path):
     landing, bounce = tmp_path / "landing", envelope("n1", payload("s1", "a@x.test"))
     landing.mkdir()
