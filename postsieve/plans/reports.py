@@ -1,8 +1,9 @@
 """Reports and exports from a store. Every output goes to a new folder; none is overwritten."""
 
 from datetime import datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.functions.times import instant, utc_now
@@ -11,7 +12,7 @@ from postsieve.operators.broadcasts import key_filter
 from postsieve.operators.cursors import last_scan
 from postsieve.operators.facts import LATEST_DETAILS, most_recent_first, recipient_facts
 from postsieve.operators.frames import side_by_side
-from postsieve.operators.ordering import check_limit, first_rows
+from postsieve.operators.ordering import check_limit, first_rows, number_rows
 from postsieve.parallel import run_together
 from postsieve.scratch import checkpoint, materialize, scratch_scope, write_table
 from postsieve.sinks.csv_files import read_csv, write_csv
@@ -21,9 +22,6 @@ from postsieve.sources.tables import EVENTS, LEDGER, RECIPIENTS, SCAN_STATE
 
 DEFAULT_SECTION_LIMIT = 50
 
-# A nested report is one row, so it has to fit in one task. Longer reports are exported flat.
-LONGEST_NESTED_SECTION = 100_000
-
 # The columns of the flat report after ``section``, in their published order.
 FLAT_REPORT_COLUMNS = [
     "decision_bucket",
@@ -41,6 +39,13 @@ FLAT_REPORT_COLUMNS = [
 FORMATS = {"csv": (write_csv, read_csv), "json": (write_json, read_json)}
 
 
+class FullReport(NamedTuple):
+    """A report of any size: one ``head`` row with all but the addresses, and the ``rows`` of all sections."""
+
+    head: DataFrame
+    rows: DataFrame
+
+
 def facts_of(store: Store) -> DataFrame:
     return recipient_facts(store.read(RECIPIENTS), store.read(EVENTS))
 
@@ -91,60 +96,88 @@ def export_flat_triage(
 
 
 def triage_report(
-    store: Store, bucket: str | None = None, limit: int = DEFAULT_SECTION_LIMIT, now: datetime | None = None
+    store: Store, bucket: str | None = None, limit: int | None = DEFAULT_SECTION_LIMIT, now: datetime | None = None
 ) -> DataFrame:
     """The nested report as one row: where and when it was made, the last scan, the summary and the sections.
 
     The summary counts every address that passes the bucket filter; each section lists its ``limit`` most recent.
+    The row must fit in one task, so use ``export_full_report`` for lists that may be very long.
     """
     check_limit(limit)
-    if limit > LONGEST_NESTED_SECTION:
-        raise ValueError(f"A nested report lists at most {LONGEST_NESTED_SECTION} rows per section; export it flat")
-    shown = triage.sections_shown(bucket)
     addresses = materialize(triage_of(store, bucket))
-
-    counts = (F.col(column).alias(name) for name, column in triage.BUCKET_COLUMNS.items())
-    summary = triage.triage_summary(addresses).select(F.struct("total_addresses", *counts).alias("summary"))
-    scan = last_scan(store.read(SCAN_STATE)).selectExpr("struct(*) AS last_scan")
-
-    listed = triage.triage_sections(addresses, limit, bucket).selectExpr(
+    listed = _listed(addresses, bucket, limit).selectExpr(
         "section_key", f"struct(position, struct({', '.join(triage.TRIAGE_COLUMNS)}) AS row) AS entry"
     )
+    rows_of = "sort_array(collect_list(entry) FILTER (WHERE section_key = '{}')).row"
     sections = (
-        F.struct(
-            *(F.lit(getattr(section, field)).alias(field) for field in ("key", "title", "subtitle", "bucket")),
-            F.expr(f"sort_array(collect_list(entry) FILTER (WHERE section_key = '{section.key}')).row AS rows"),
-        )
-        for section in shown
-    )
-    return side_by_side(scan, summary, listed.agg(F.array(*sections).alias("sections"))).select(
-        F.lit(store.path).alias("store"),
-        "last_scan",
-        instant(now or utc_now()).alias("generated_at"),
-        F.lit(triage.resolve_bucket(bucket)).cast("string").alias("bucket_filter"),
-        "summary",
-        "sections",
+        _heading(section).withField("rows", F.expr(rows_of.format(section.key)))
+        for section in triage.sections_shown(bucket)
     )
+    return _report_head(store, addresses, listed.agg(F.array(*sections).alias("sections")), bucket, now)
 
 
 def export_triage_report(
     store: Store,
     output: str,
     bucket: str | None = None,
-    limit: int = DEFAULT_SECTION_LIMIT,
+    limit: int | None = DEFAULT_SECTION_LIMIT,
     now: datetime | None = None,
 ) -> DataFrame:
-    """Export ``triage_report`` as one JSON document."""
+    """Export ``triage_report`` as one JSON document. Without a limit, export the full report and return its head."""
     with scratch_scope(store.spark):
+        if limit is None:
+            return export_full_report(store, output, bucket, now).head
         return export(triage_report(store, bucket, limit, now), output, "json")
 
 
+def export_full_report(store: Store, output: str, bucket: str | None = None, now: datetime | None = None) -> FullReport:
+    """Export every address as JSON Lines, and return the report as read back.
+
+    ``<output>/rows`` holds the addresses in report order, each with its ``section_key`` and ``position``.
+    ``<output>/head``, which is written last, holds the rest of the nested report.
+    """
+    with scratch_scope(store.spark):
+        addresses = materialize(triage_of(store, bucket))
+        listed = _listed(addresses, bucket, None).orderBy(triage.section_field("rank"), "position")
+        rows = export(listed.select("section_key", "position", *triage.TRIAGE_COLUMNS), f"{output}/rows", "json")
+        headings = F.array(*map(_heading, triage.sections_shown(bucket))).alias("sections")
+        head = _report_head(store, addresses, store.spark.range(0, 1, numPartitions=1).select(headings), bucket, now)
+        return FullReport(export(head, f"{output}/head", "json"), rows)
+
+
+def _listed(addresses: DataFrame, bucket: str | None, limit: int | None) -> DataFrame:
+    return number_rows(triage.triage_sections(addresses, bucket=bucket), most_recent_first(), limit, "section_key")
+
+
+def _heading(section: triage.Section) -> Column:
+    return F.struct(*(F.lit(getattr(section, field)).alias(field) for field in ("key", "title", "subtitle", "bucket")))
+
+
+def _report_head(
+    store: Store, addresses: DataFrame, sections: DataFrame, bucket: str | None, now: datetime | None
+) -> DataFrame:
+    counts = (F.col(column).alias(name) for name, column in triage.BUCKET_COLUMNS.items())
+    summary = triage.triage_summary(addresses).select(F.struct("total_addresses", *counts).alias("summary"))
+    scan = last_scan(store.read(SCAN_STATE)).selectExpr("struct(*) AS last_scan")
+    return side_by_side(scan, summary, sections).select(
+        F.lit(store.path).alias("store"),
+        "last_scan",
+        instant(now or utc_now()).alias("generated_at"),
+        F.lit(triage.resolve_bucket(bucket)).cast("string").alias("bucket_filter"),
+        "summary",
+        "sections",
+    )
+
+
 def scrub_send_lists(store: Store, send_list: DataFrame, output: str) -> DataFrame:
     """Give every address on the lists a verdict, and return the verdicts as written.
 
-    Those to mail go under ``<output>/action=mail`` and the others under ``<output>/action=hold``, sorted by list.
+    A list's addresses to mail go to ``<output>/action=mail/list_name=<name>``, and its others under ``action=hold``.
     """
     verdicts = suppression.scrub_send_list(send_list, triage_of(store), store.read(LEDGER))
     action = F.when(F.col("verdict").isin(*suppression.MAILABLE_VERDICTS), "mail").otherwise("hold")
-    by_action = verdicts.withColumn("action", action).sortWithinPartitions("action", "list_name", "email_address")
-    return write_table(by_action, output, partition_by="action").drop("action")
+    folders = ["action", "list_name"]
+    by_folder = verdicts.withColumn("action", action).hint("rebalance", *folders)
+    written = write_table(by_folder.sortWithinPartitions(*folders, "email_address"), output, partition_by=folders)
+    # Spark reads the folder of an empty name back as null.
+    return written.fillna({"list_name": ""}).select(verdicts.columns)

@@ -77,6 +77,26 @@ def triage_report_json(
     )
 
 
+def triage_report_full(
+    spark: SparkSession, data_dir: str, bucket: str | None = None, now: datetime = RUN_TIME
+) -> DataFrame:
+    """Export the report without any limit, and return it flattened. An empty section has position 0."""
+    data = Dataset(spark, data_dir)
+    head, rows = reports.export_full_report(data.store, data.output("triage-full"), bucket, now)
+    sections = head.selectExpr(
+        "explode(sections.key) AS section_key",
+        "summary.total_addresses",
+        *(f"summary.`{name}` AS {column}" for name, column in triage.BUCKET_COLUMNS.items()),
+        "last_scan.label AS last_scan_label",
+        "last_scan.last_uid AS last_scan_uid",
+        "last_scan.updated_at AS last_scan_at",
+        "generated_at",
+    )
+    empty = sections.join(rows.select("section_key").distinct(), "section_key", "left_anti")
+    listed = rows.unionByName(empty.selectExpr("section_key", "0L AS position"), allowMissingColumns=True)
+    return listed.join(sections.hint("broadcast"), "section_key")
+
+
 def suppression_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every bounced address with its count and latest bounce as CSV and JSON, and return the JSON read back."""
     data = Dataset(spark, data_dir)

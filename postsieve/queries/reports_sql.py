@@ -4,6 +4,7 @@ from postsieve.queries import shared_sql
 from postsieve.queries.shared_sql import (
     IS_PERMANENT,
     IS_TRANSIENT,
+    NOW,
     SECTION_KEY,
     by_section,
     cleaned_address,
@@ -57,12 +58,12 @@ LEFT JOIN passing USING (bucket_filter)
 GROUP BY bucket_filter
 """
 
-_LISTED = f"""
+_NUMBERED = f"""
 SELECT {SECTION_KEY} AS section_key,
        row_number() OVER (PARTITION BY {SECTION_KEY} ORDER BY last_seen DESC, email_address) AS position, *
 FROM ({ADDRESS_TRIAGE})
-QUALIFY position <= 50
 """
+_LISTED = f"{_NUMBERED} QUALIFY position <= 50"
 
 TRIAGE_SECTIONS = f"SELECT * FROM ({_LISTED}) WHERE decision_bucket = 'remove now'"
 
@@ -89,6 +90,17 @@ LEFT JOIN ({_LISTED}) USING (section_key)
 JOIN ({TRIAGE_SUMMARY}) ON bucket_filter = 'all'
 """
 
+TRIAGE_REPORT_FULL = f"""
+WITH scan AS (SELECT * FROM scan_state ORDER BY updated_at DESC, label LIMIT 1)
+SELECT section_key, coalesce(position, 0) AS position, numbered.* EXCLUDE (section_key, position),
+       total_addresses, remove_now, watch, ignore_for_now, (SELECT label FROM scan) AS last_scan_label,
+       (SELECT last_uid FROM scan) AS last_scan_uid, (SELECT updated_at FROM scan) AS last_scan_at,
+       {NOW} AS generated_at
+FROM (VALUES ('remove-now-permanent'), ('remove-now-transient'), ('watch'), ('ignore')) sections(section_key)
+LEFT JOIN ({_NUMBERED}) numbered USING (section_key)
+JOIN ({TRIAGE_SUMMARY}) ON bucket_filter = 'all'
+"""
+
 SUPPRESSION_EXPORT = per_address("true")
 
 SEND_LIST_SCRUB = f"""

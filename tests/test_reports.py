@@ -9,12 +9,12 @@ import pytest
 from postsieve import Store
 from postsieve.operators import triage
 from postsieve.plans import reports
-from postsieve.queries import reports_sql
+from postsieve.queries import reports_sql, suppression, suppression_sql
 from postsieve.queries.dataset import RUN_TIME
 from postsieve.queries.shared_sql import by_section
 from postsieve.sources.tables import SEND_LIST
 from tests.support.builders import Bounces, at
-from tests.support.compare import rows_of, run_sql
+from tests.support.compare import assert_same_rows, rows_of, run_sql
 
 RECENT_FIRST = "last_seen DESC, email_address"
 
@@ -83,7 +83,25 @@ def test_a_limit_of_zero_leaves_empty_sections_and_a_full_summary(example, tmp_p
     assert list(listed(report).values()) == [[]] * 4 and report["summary"]["total_addresses"] == 5
 
 
-@pytest.mark.parametrize("settings", [{"limit": -1}, {"limit": 10**9}, {"bucket": "delete"}])
+@pytest.mark.parametrize("limit", [100_001, 10**12, None])
+def test_no_limit_is_too_high(example, limit):
+    report = reports.triage_report(example, limit=limit).first()
+    assert [len(section.rows) for section in report.sections] == [2, 1, 1, 1]
+
+
+def test_an_unlimited_report_is_written_flat_with_the_same_content(example, tmp_path, many_partitions):
+    reports.export_triage_report(example, str(tmp_path / "full"), "remove-now", limit=None, now=RUN_TIME)
+    nested = document(example, tmp_path, bucket="remove-now")
+    rows = [
+        {"section_key": section["key"], "position": position} | row
+        for section in nested["sections"]
+        for position, row in enumerate(section.pop("rows"), start=1)
+    ]
+    assert [json.loads(line) for line in "".join(file_texts(tmp_path / "full" / "rows")).splitlines()] == rows
+    assert [json.loads(text) for text in file_texts(tmp_path / "full" / "head")] == [nested]
+
+
+@pytest.mark.parametrize("settings", [{"limit": -1}, {"bucket": "delete"}])
 def test_senseless_report_settings_are_refused(example, settings):
     with pytest.raises(ValueError):
         reports.triage_report(example, **settings)
@@ -145,3 +163,16 @@ def test_scrubbed_lists_are_written_apart_from_what_is_held_back(spark, awkward_
     written = {action: spark.read.parquet(f"{output}/action={action}").collect() for action in ("mail", "hold")}
     verdicts = {action: {row.verdict for row in rows} for action, rows in written.items()}
     assert verdicts == {"mail": {"send", "watch"}, "hold": {"blank", "suppressed", "remove"}}
+
+    for name in ("news", "offers"):
+        own = f"list_name = '{name}' AND verdict IN ('send', 'watch')"
+        wanted = run_sql(f"SELECT * EXCLUDE (list_name) FROM ({reports_sql.SEND_LIST_SCRUB}) WHERE {own}", awkward_dir)
+        assert_same_rows(spark.read.parquet(f"{output}/action=mail/list_name={name}"), wanted)
+
+
+def test_the_status_query_writes_out_the_latest_attempts(spark, awkward_dir, caplog):
+    with caplog.at_level("INFO", "postsieve"):
+        suppression.suppression_status(spark, awkward_dir)
+    [(_, path)] = [record.args for record in caplog.records if "recent-attempts" in record.args]
+    wanted = run_sql(f"SELECT position, email_address, status FROM ({suppression_sql.RECENT_SUBMISSIONS})", awkward_dir)
+    assert_same_rows(spark.read.json(path).select("position", "email_address", "status"), wanted)
