@@ -2,18 +2,24 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postsieve.queries import decoding, feeds, ingestion, insights, reports, streams, suppression, upkeep
+from postsieve.queries import decoding, feeds, ingestion, insights, reports, suppression, upkeep
 
-MODULES = (decoding, feeds, ingestion, reports, suppression, upkeep, streams, insights)
+MODULES = (decoding, feeds, ingestion, reports, suppression, upkeep, insights)
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    return queries_in(*MODULES)
+
+
+def queries_in(*modules: ModuleType) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions that the modules define."""
     return {
         name: function
-        for module in MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from postsieve.operators import dedupe, events, feed_quality, triage
+from postsieve.operators.broadcasts import key_filter
 from postsieve.operators.events import ARRIVAL_KEY
+from postsieve.operators.facts import RECIPIENT_FIELDS, by_address
 from postsieve.operators.payloads import explode_addresses
 from postsieve.plans.ingest import history_of, new_mail
-from postsieve.plans.metrics import write_feed_metrics
-from postsieve.plans.reports import facts_of
+from postsieve.plans.reports import facts_among
 from postsieve.queries.dataset import Dataset
-from postsieve.service.clients import NO_WAITING, OfflineClient
+from postsieve.scratch import materialize
 from postsieve.sources.tables import EVENTS, RECIPIENTS
 
 
@@ -61,7 +62,9 @@ def triage_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     bounces = dedupe.identities(data.incoming_bounces(), "bounce_type", "addresses")
     accepted = dedupe.dedupe_events(bounces, history_of(data.store)).where("outcome = 'accepted'")
-    return triage.triage_changes(facts_of(data.store), explode_addresses(accepted))
+    added = explode_addresses(accepted)
+    earlier = key_filter(added, "email_address")(by_address(data.read(RECIPIENTS).select(RECIPIENT_FIELDS)))
+    return triage.triage_changes(facts_among(data.store, materialize(earlier)), added)
 
 
 def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,10 +78,3 @@ def mailbox_sync_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     arrivals = dedupe.identities(events.mail_arrivals(new_mail(data.store, data.mail())), "label", "recipient_count")
     duplicates = dedupe.find_duplicates(arrivals, history_of(data.store))
     return feed_quality.mailbox_stats(dedupe.ingest_outcomes(arrivals, duplicates))
-
-
-def feed_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The webhook's counters: envelopes, signature failures, events, recipients and suppression attempts."""
-    data = Dataset(spark, data_dir)
-    output = data.output("metrics")
-    return write_feed_metrics(data.store, data.requests(), data.trust(), OfflineClient, NO_WAITING, output)

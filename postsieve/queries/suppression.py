@@ -1,6 +1,4 @@
-"""Which addresses are due for suppression, rehearsals of their submission, and the ledger."""
-
-from datetime import datetime
+"""Which addresses are due for suppression, the plan for their submission, and the ledger."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,11 +6,9 @@ from postsieve.functions.text import clean_address
 from postsieve.operators import ledger, membership, suppression
 from postsieve.operators.facts import most_recent_first
 from postsieve.operators.ordering import number_rows
-from postsieve.operators.submit import submit_suppressions
 from postsieve.plans import sync
 from postsieve.plans.reports import facts_of
-from postsieve.queries.dataset import RUN_TIME, Dataset
-from postsieve.service.clients import NO_WAITING, OfflineClient
+from postsieve.queries.dataset import Dataset
 from postsieve.sinks.json_files import write_json
 from postsieve.sources.tables import LEDGER, RECIPIENTS, SEND_LIST, SUBMISSION_ATTEMPTS
 
@@ -71,33 +67,6 @@ def suppression_dry_run(spark: SparkSession, data_dir: str, batch_size: int = 10
     return run.results.drop("result")
 
 
-def suppression_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Submit every pending address, and return each written result with the number of calls that it took."""
-    data = Dataset(spark, data_dir)
-    pending = suppression.pending_candidates(facts_of(data.store), data.read(LEDGER))
-    return submit_suppressions(pending.select("email_address"), OfflineClient, NO_WAITING, data.output("calls"))
-
-
-def suppression_sync(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
-    """Submit every pending address, and return the ledger afterwards."""
-    store = Dataset(spark, data_dir).working_store()
-    sync.sync_suppressions(store, OfflineClient, NO_WAITING, now=now)
-    return store.read(LEDGER)
-
-
-def sync_run_stats(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
-    """Submit every pending address, and return the run's counts."""
-    return sync.sync_suppressions(Dataset(spark, data_dir).working_store(), OfflineClient, NO_WAITING, now=now).stats
-
-
-def chunked_sync_progress(
-    spark: SparkSession, data_dir: str, runs: int = 5, limit: int = 100, now: datetime = RUN_TIME
-) -> DataFrame:
-    """Work off the backlog in limited runs, and return the counts of each with the status after it."""
-    store = Dataset(spark, data_dir).working_store()
-    return sync.work_off_backlog(store, OfflineClient, NO_WAITING, runs, limit, now).drop("dry_run")
-
-
 def ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the log of submission attempts into the ledger, and return the merged ledger."""
     data = Dataset(spark, data_dir)

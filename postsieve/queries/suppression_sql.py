@@ -1,9 +1,8 @@
-"""The results of the suppression queries as DuckDB SQL. The offline client's answers follow from the address."""
+"""The results of the suppression queries as DuckDB SQL."""
 
 from postsieve.queries.shared_sql import (
     IS_PERMANENT,
     IS_TRANSIENT,
-    NOW,
     RECIPIENT_FACTS,
     cleaned_address,
     is_suppressed,
@@ -12,21 +11,8 @@ from postsieve.queries.shared_sql import (
     utc_date,
 )
 
-_PENDING = f"SELECT * FROM ({per_address(IS_PERMANENT)}) p WHERE NOT {is_suppressed('p.email_address')}"
-_POSITION = "row_number() OVER (ORDER BY last_seen DESC, email_address)"
-
-_ANSWERED = f"""
-WITH drawn AS (
-    SELECT *, NOT regexp_full_match(email_address, '[^ @]*@[^ @]*') AS malformed,
-           ('0x' || left(sha256(email_address), 2))::INTEGER AS draw
-    FROM ({_PENDING})
-)
-SELECT *, CASE WHEN malformed THEN 'BadRequestException'
-               WHEN draw BETWEEN 7 AND 9 THEN 'TooManyRequestsException' END AS error,
-       IF(error IS NULL, 'success', 'error') AS result,
-       IF(malformed OR draw >= 10, 1, least(draw + 1, 7)) AS calls
-FROM drawn
-"""
+PENDING = f"SELECT * FROM ({per_address(IS_PERMANENT)}) p WHERE NOT {is_suppressed('p.email_address')}"
+POSITION = "row_number() OVER (ORDER BY last_seen DESC, email_address)"
 
 SUPPRESSION_LIST_BY_CLASS = f"""
 SELECT * FROM ({per_address(f"{IS_TRANSIENT} AND lower(bounce_subtype) = 'mailboxfull'")}) p
@@ -36,11 +22,11 @@ WHERE NOT {is_suppressed("p.email_address")}
 SUPPRESSION_FLAGS = f"SELECT *, {is_suppressed(cleaned_address('s.email_address'))} AS suppressed FROM send_list s"
 
 CANDIDATE_LOOKUP = f"""
-SELECT * FROM ({_PENDING})
+SELECT * FROM ({PENDING})
 WHERE email_address <> '' AND email_address IN (SELECT lower({stripped("s.email_address")}) FROM send_list s)
 """
 
-PENDING_CANDIDATES = f"SELECT ({_POSITION})::INTEGER AS position, * FROM ({_PENDING}) QUALIFY position <= 100"
+PENDING_CANDIDATES = f"SELECT ({POSITION})::INTEGER AS position, * FROM ({PENDING}) QUALIFY position <= 100"
 
 PENDING_BY_CLASS = f"""
 WITH typed AS (SELECT * FROM ({RECIPIENT_FACTS}) WHERE bounce_type <> ''),
@@ -55,7 +41,7 @@ FROM classed GROUP BY bounce_type, bounce_subtype
 """
 
 SUPPRESSION_STATUS = f"""
-SELECT (SELECT count(*) FROM ({_PENDING})) AS pending, count(*) FILTER (status = 'success') AS successful,
+SELECT (SELECT count(*) FROM ({PENDING})) AS pending, count(*) FILTER (status = 'success') AS successful,
        count(*) FILTER (status = 'error') AS failed
 FROM suppression_ledger
 """
@@ -68,23 +54,7 @@ FROM suppression_ledger QUALIFY position <= 10
 SUPPRESSION_DRY_RUN = f"""
 SELECT position, (position + 9) // 10 AS batch_no, email_address, 'Permanent' AS source_bounce_type, bounce_subtype,
        'BOUNCE' AS aws_reason, last_seen, bounce_count
-FROM (SELECT {_POSITION} AS position, * FROM ({_PENDING}))
-"""
-
-SUPPRESSION_CALLS = f"SELECT email_address, result, error, calls FROM ({_ANSWERED})"
-
-SUPPRESSION_SYNC = f"""
-WITH answered AS ({_ANSWERED})
-SELECT * FROM suppression_ledger ANTI JOIN answered USING (email_address)
-UNION ALL
-SELECT email_address, 'Permanent', coalesce(bounce_subtype, ''), 'BOUNCE', result, a.bounce_count, a.last_seen,
-       coalesce(submitted_at, IF(result = 'success', {NOW}, NULL)), {NOW}, error, {NOW}
-FROM answered a LEFT JOIN suppression_ledger USING (email_address)
-"""
-
-SYNC_RUN_STATS = f"""
-SELECT count(*) AS eligible, count(*) - count(error) AS added, 0::BIGINT AS dry_run, count(error) AS errors
-FROM ({_ANSWERED})
+FROM (SELECT {POSITION} AS position, * FROM ({PENDING}))
 """
 
 LEDGER_UPSERT = """

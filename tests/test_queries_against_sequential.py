@@ -1,15 +1,13 @@
 """The exact queries that SQL cannot state give the rows that plain, sequential Python gives."""
 
-from collections import Counter
-
 import pytest
 
-from postsieve.queries import decoding, feeds, ingestion, reports_sql, streams, suppression, suppression_sql, upkeep
+from postsieve.queries import decoding, feeds, ingestion, reports_sql, upkeep
 from postsieve.queries.shared_sql import SECTION_KEY
 from tests.support import expected
 from tests.support.builders import write_tables
 from tests.support.compare import assert_same_rows, run_sql
-from tests.support.sequential import Feeds, recipients, service_error
+from tests.support.sequential import Feeds, recipients
 
 QUERIES = [
     decoding.mail_headers,
@@ -31,16 +29,11 @@ QUERIES = [
     feeds.recipients_lost_to_dedupe,
     feeds.feed_reconciliation,
     feeds.mailbox_sync_stats,
-    feeds.feed_metrics,
     ingestion.mailbox_sync,
     ingestion.notification_ingest,
     upkeep.legacy_store_merge,
-    streams.stream_mailbox_sync,
-    streams.stream_notification_ingest,
-    streams.stream_both_feeds,
-    streams.stream_inline_suppression,
-    streams.store_cutover,
-    streams.stream_hourly_requests,
+    upkeep.recipients_rebuild,
+    upkeep.rejected_mail_salvage,
 ]
 
 
@@ -76,18 +69,3 @@ def test_triage_changes_are_the_difference_of_two_triages(spark, data_dir, enlar
         if (old := before.get(new["email_address"], {})).get("section") != new["section"]
     ]
     assert_same_rows(feeds.triage_changes(spark, data_dir), changes)
-
-
-def test_limited_runs_retry_failures_in_their_place(spark, data_dir):
-    queue = [row["email_address"] for row in run_sql(f"{suppression_sql.SUPPRESSION_DRY_RUN} ORDER BY 1", data_dir)]
-    statuses = {row["email_address"]: row["status"] for row in Feeds(data_dir).table("suppression_ledger")}
-    progress = []
-    for run_no in range(1, 6):
-        results = {address: "error" if service_error(address) else "success" for address in queue[:100]}
-        statuses |= results
-        queue = [address for address in queue if results.get(address) != "success"]
-        run, ledger = Counter(results.values()), Counter(statuses.values())
-        counts = {"eligible": len(results), "added": run["success"], "errors": run["error"]}
-        status = {"pending": len(queue), "successful": ledger["success"], "failed": ledger["error"]}
-        progress.append({"run_no": run_no} | counts | status)
-    assert_same_rows(suppression.chunked_sync_progress(spark, data_dir), progress)

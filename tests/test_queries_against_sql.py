@@ -9,8 +9,6 @@ from postsieve.queries import (
     insights_sql,
     reports,
     reports_sql,
-    streams,
-    streams_sql,
     suppression,
     suppression_sql,
     upkeep,
@@ -22,7 +20,6 @@ MODULES = {
     decoding: decoding_sql,
     insights: insights_sql,
     reports: reports_sql,
-    streams: streams_sql,
     suppression: suppression_sql,
     upkeep: upkeep_sql,
 }
