@@ -4,23 +4,25 @@ import argparse
 import inspect
 import json
 import logging
+import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postsieve.operators.ledger import submission_error_causes
 from postsieve.operators.signatures import Trust
 from postsieve.operators.submit import SubmissionAborted
-from postsieve.plans import ingest, reports, snapshots, sync, upkeep
+from postsieve.plans import ingest, inline, reports, snapshots, sync, upkeep
 from postsieve.queries.catalog import ready_made_queries
 from postsieve.service.calls import CallPolicy, ClientFactory
-from postsieve.service.clients import AwsClient, OfflineClient
+from postsieve.service.clients import AwsClient
 from postsieve.session import get_spark
 from postsieve.sinks.text_report import report_lines
 from postsieve.sources import landed
 from postsieve.sources.store import ConcurrentWrite, Store
-from postsieve.sources.tables import MAILBOX_MESSAGES, NOTIFICATION_REQUESTS, SEND_LIST, SIGNING_KEYS
+from postsieve.sources.tables import ATTEMPT_LOG, MAILBOX_MESSAGES, NOTIFICATION_REQUESTS, SEND_LIST, SIGNING_KEYS
 from postsieve.streaming import feeds
 
 Arguments = argparse.Namespace
@@ -42,7 +44,7 @@ OPTIONS = {
     "--provider-domain": {"default": "amazonaws.com", "help": "whose certificate URLs pass (default: %(default)s)"},
     "--skip-signature-checks": {"action": "store_true", "help": "unsafe: lets anyone report bounces"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, such as '1 minute'; by default drain and stop"},
-    "--files-per-batch": {"type": int, "help": "take at most this many landed files of a feed at a time"},
+    "--files-per-batch": {"type": int, "help": "take at most this many files at a time; only with a single feed"},
     "--suppress": {"action": "store_true", "help": "submit the Permanent bounces of the webhook as they arrive"},
     "--bucket": {"help": "remove-now, watch or ignore"},
     "--limit": {"type": int, "help": "at most this many addresses (per section, in a report)"},
@@ -53,12 +55,13 @@ OPTIONS = {
     "--retries": {"type": int, "default": CallPolicy.max_retries, "help": "when throttled (default: %(default)s)"},
     "--profile": {"help": "the AWS profile"},
     "--region": {"help": "the AWS region"},
-    "--offline": {"action": "store_true", "help": "rehearse on a branch with a stand-in service"},
+    "--client": {"metavar": "MODULE:FACTORY", "help": "submit through this client instead of to AWS"},
+    "--all": {"action": "store_true", "help": "list every address, as JSON Lines beside the rest of the report"},
     "--recent": {"type": int, "default": 10, "help": "attempts to show (default: %(default)s)"},
     "--force": {"action": "store_true", "help": "replace a store that holds rows"},
 }
 TRUST_OPTIONS = "--keys --provider-domain --skip-signature-checks"
-SERVICE_OPTIONS = "--pause --retries --profile --region --offline"
+SERVICE_OPTIONS = "--pause --retries --profile --region --client"
 
 COMMANDS: dict[Handler, list[str]] = {}
 
@@ -90,17 +93,37 @@ def ingest_requests(spark: SparkSession, args: Arguments) -> None:
     _show(ingest.ingest_notifications(Store(spark, args.store), requests, _trust(spark, args), verify).counts)
 
 
+@command(f"store input output {TRUST_OPTIONS} {SERVICE_OPTIONS}")
+def answer_requests(spark: SparkSession, args: Arguments) -> None:
+    """Ingest new webhook requests, submit their Permanent bounces, and write each request's reply and the counters."""
+    requests, verify = landed.read_requests(spark, args.input), not args.skip_signature_checks
+    suppression = inline.InlineSuppression(*_service(args))
+    answered = inline.answer_requests(Store(spark, args.store), requests, _trust(spark, args), suppression, verify)
+    answered.write_replies(f"{args.output}/replies")
+    _show(answered.write_metrics(f"{args.output}/metrics"))
+
+
+@command(f"store input --dry-run {SERVICE_OPTIONS}")
+def suppress_mailbox(spark: SparkSession, args: Arguments) -> None:
+    """Ingest the new mail and submit all pending addresses, showing the status before and after the calls."""
+    store, mail = Store(spark, args.store), landed.read_mailbox(spark, args.input)
+    run = inline.suppress_from_mailbox(store, mail, *_service(args), dry_run=args.dry_run)
+    for counts in (run.ingested.counts, run.status_before, run.submitted.stats, run.status_after):
+        _show(counts)
+
+
 @command(f"store --mail --requests --every --files-per-batch --suppress {TRUST_OPTIONS} {SERVICE_OPTIONS}")
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Ingest mail, webhook requests or both as a stream that resumes where it stopped."""
-    store = Store(spark, args.store)
+    if args.files_per_batch and args.mail and args.requests:
+        raise ValueError("--files-per-batch would let one feed overtake the other, and change which duplicate is kept")
     job = feeds.stream_ingest(
-        store,
+        Store(spark, args.store),
         MAILBOX_MESSAGES.stream(spark, args.mail, args.files_per_batch) if args.mail else None,
         NOTIFICATION_REQUESTS.stream(spark, args.requests, args.files_per_batch) if args.requests else None,
         trust=_trust(spark, args) if args.requests else None,
         verify=not args.skip_signature_checks,
-        suppression=feeds.InlineSuppression(*_service(args, store)) if args.suppress else None,
+        suppression=inline.InlineSuppression(*_service(args)) if args.suppress else None,
     )
     if args.every:
         job.start(args.every).awaitTermination()
@@ -108,13 +131,15 @@ def stream(spark: SparkSession, args: Arguments) -> None:
         job.drain()
 
 
-@command("store --bucket --limit --output")
+@command("store --bucket --limit --all --output")
 def report(spark: SparkSession, args: Arguments) -> None:
     """Print the triage report, or write it to --output as one JSON document."""
     store = Store.existing(spark, args.store)
     limit = reports.DEFAULT_SECTION_LIMIT if args.limit is None else args.limit
     if args.output:
-        reports.export_triage_report(store, args.output, args.bucket, limit)
+        reports.export_triage_report(store, args.output, args.bucket, None if args.all else limit)
+    elif args.all:
+        raise ValueError("--all needs --output")
     else:
         print(*report_lines(reports.triage_report(store, args.bucket, limit).first()), sep="\n")
 
@@ -142,8 +167,7 @@ def scrub(spark: SparkSession, args: Arguments) -> None:
 def suppress(spark: SparkSession, args: Arguments) -> None:
     """Submit the pending addresses. --output keeps each result, or the plan of a dry run, as CSV."""
     settings = {"limit": args.limit, "batch_size": args.batch_size, "dry_run": args.dry_run}
-    store = Store.existing(spark, args.store)
-    run = sync.sync_suppressions(store, *_service(args, store), **settings)
+    run = sync.sync_suppressions(Store.existing(spark, args.store), *_service(args), **settings)
     results = run.results.orderBy("position") if args.dry_run else run.results
     if args.output:
         reports.export(results, args.output, "csv")
@@ -160,6 +184,13 @@ def status(spark: SparkSession, args: Arguments) -> None:
     _show(recent.orderBy("position"), args.recent)
 
 
+@command("store")
+def failures(spark: SparkSession, args: Arguments) -> None:
+    """Show the failed submissions in the attempt log by day and error code, newest first."""
+    causes = submission_error_causes(Store.existing(spark, args.store).read(ATTEMPT_LOG))
+    _show(causes.orderBy(causes["attempt_day"].desc(), "error_code"))
+
+
 @command("store snapshot")
 def export_snapshot(spark: SparkSession, args: Arguments) -> None:
     """Copy the store to a snapshot with a manifest."""
@@ -219,10 +250,24 @@ def backfill_identifiers(spark: SparkSession, args: Arguments) -> None:
     _show(upkeep.backfill_identifiers(Store.existing(spark, args.store)).groupBy("kind").count())
 
 
+@command("store output")
+def rebuild_recipients(spark: SparkSession, args: Arguments) -> None:
+    """Rebuild the recipient table from the stored payloads, and list the events whose payload holds no bounce."""
+    _show(upkeep.rebuild_recipients(Store.existing(spark, args.store), args.output).groupBy("change").count())
+
+
+@command("input output")
+def salvage(spark: SparkSession, args: Arguments) -> None:
+    """Write out, for review, the bounced addresses that can still be found in rejected mail."""
+    _show(upkeep.salvage_rejected_mail(landed.read_mailbox(spark, args.input), args.output).groupBy("found_in").count())
+
+
 @command("store")
 def compact(spark: SparkSession, args: Arguments) -> None:
-    """Rewrite the store's five tables into evenly sized files."""
-    upkeep.compact(Store.existing(spark, args.store))
+    """Rewrite the store's tables into evenly sized files, and list the folders that it no longer reads."""
+    store = Store.existing(spark, args.store)
+    upkeep.compact(store)
+    print(*upkeep.unused_folders(store), sep="\n")
 
 
 @command("store name --output")
@@ -243,10 +288,8 @@ def _trust(spark: SparkSession, args: Arguments) -> Trust | None:
     return Trust(SIGNING_KEYS.read(spark, args.keys), args.provider_domain)
 
 
-def _service(args: Arguments, store: Store) -> tuple[ClientFactory, CallPolicy]:
-    if args.offline and not store.is_branch:
-        raise ValueError("--offline records successes that never happened, so it works only on a branch")
-    client_factory = OfflineClient if args.offline else partial(AwsClient, args.profile, args.region)
+def _service(args: Arguments) -> tuple[ClientFactory, CallPolicy]:
+    client_factory = pkgutil.resolve_name(args.client) if args.client else partial(AwsClient, args.profile, args.region)
     return client_factory, CallPolicy(max_retries=args.retries, pause=args.pause)
 
 

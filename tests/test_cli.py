@@ -12,6 +12,8 @@ from postsieve.sources.tables import EVENTS, LEDGER, MAILBOX_MESSAGES, NOTIFICAT
 from tests.support.builders import PROVIDER, envelope, land, mail, notice, payload, request
 from tests.support.compare import column
 
+PICKY_SERVICE = ("--client", "tests.support.clients:PickyClient", "--pause", 0)
+
 
 @pytest.fixture
 def run(spark, capsys):
@@ -47,9 +49,8 @@ def test_from_landed_input_to_a_restored_store(spark, run, landed, trusting):
     assert "remove now: 3" in text and "hook@x.test: 1 permanent" in text and "\x1b" not in text
 
     assert "gone@x.test" in run("suppress", store, "--dry-run")
-    assert "only on a branch" in run("suppress", store, "--offline", status=1)
     run("branch", store, trial)
-    run("suppress", trial, "--offline", "--pause", 0, "--limit", 2, "--output", landed / "results")
+    run("suppress", trial, *PICKY_SERVICE, "--limit", 2, "--output", landed / "results")
     assert "|1|2|0|" in run("status", trial).replace(" ", "")
 
     assert json.loads(run("export-snapshot", trial, snapshot)) == json.loads(run("validate-snapshot", snapshot))
@@ -67,12 +68,21 @@ def test_a_stream_drains_what_has_landed_and_logs_its_counts(run, landed, caplog
 def test_a_stream_of_both_feeds_suppresses_only_what_the_webhook_reports(spark, run, landed, trusting, empty_dir):
     run("branch", empty_dir, landed / "store")
     feeds = ("--mail", landed / "mail", "--requests", landed / "requests")
-    run("stream", landed / "store", *feeds, trusting, "--suppress", "--offline", "--pause", 0)
+    assert "overtake" in run("stream", landed / "store", *feeds, trusting, "--files-per-batch", 1, status=1)
+    run("stream", landed / "store", *feeds, trusting, "--suppress", *PICKY_SERVICE)
     store = Store.existing(spark, str(landed / "store"))
     assert column(store.read(EVENTS), "id", "id") == [1, 2]
     assert column(store.read(LEDGER), "email_address", "email_address") == ["hook@x.test"]
 
 
+def test_ingesting_and_suppressing_in_one_command(spark, run, landed, trusting):
+    store, answers = landed / "store", landed / "answers"
+    assert "|0|2|0|" in run("suppress-mailbox", store, landed / "mail", *PICKY_SERVICE).replace(" ", "")
+    assert "success" in run("answer-requests", store, landed / "requests", answers, trusting, *PICKY_SERVICE)
+    assert spark.read.parquet(str(answers / "replies")).first().results[0].email_address == "hook@x.test"
+    assert "error_code" in run("failures", store)
+
+
 def test_upkeep_and_exports_on_a_branch(spark, run, awkward_dir, tmp_path):
     store = tmp_path / "store"
     run("branch", awkward_dir, store)
@@ -81,13 +91,17 @@ def test_upkeep_and_exports_on_a_branch(spark, run, awkward_dir, tmp_path):
     (tmp_path / "logs" / "old").mkdir(parents=True)
     (tmp_path / "logs" / "old" / "uids.txt").write_text("4\n9\njunk\n")
     run("seed-cursors", store, tmp_path / "logs")
-    run("compact", store)
+    assert "corrected" in run("rebuild-recipients", store, tmp_path / "without-bounce")
+    assert "report" in run("salvage", f"{awkward_dir}/mailbox_messages.parquet", tmp_path / "salvage")
+    assert "/store/bounce_recipients/" in run("compact", store)
     assert Store.existing(spark, str(store)).read(SCAN_STATE).where("label = 'old'").first().last_uid == 9
     assert "address_not_lower" in run("audit", store, tmp_path / "audit")
     assert "suppressed" in run("scrub", store, f"{awkward_dir}/send_list.parquet", tmp_path / "lists")
     run("export-triage", store, tmp_path / "triage", "--format", "json")
+    run("report", store, "--all", "--output", tmp_path / "report")
     run("export-suppressions", store, tmp_path / "suppressions")
-    assert all((tmp_path / name / "_SUCCESS").exists() for name in ("audit", "lists", "triage", "suppressions"))
+    written = ("audit", "lists", "triage", "report/head", "suppressions")
+    assert all((tmp_path / name / "_SUCCESS").exists() for name in written)
     assert "maíl.test" in run("query", store, "domain_typos")
 
 
