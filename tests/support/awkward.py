@@ -203,7 +203,7 @@ def _feeds() -> tuple[list[dict], list[dict]]:
         *(envelope(None, None, Message=text) for text in ODD_JSON),
         envelope("n4", payload("s14", *troubled, "FRESH@x.test", "no at sign")),
     ]
-    return mails, requests + [request(1100 + 8 * number, body) for number, body in enumerate(bodies)]
+    return mails, requests + [request(1100 + 6 * number, body) for number, body in enumerate(bodies)]
 
 
 def _stored_bounces() -> Bounces:

@@ -45,6 +45,8 @@ def _comparable(row: dict) -> tuple:
 
 
 def _normal(name: str, value):
+    if isinstance(value, list):
+        return tuple(value)
     if isinstance(value, float):
         return f"{value:.12g}"
     if name in JSON_COLUMNS and value:
