@@ -1,10 +1,22 @@
 """Lets executors run the library's Python helpers without having the package installed."""
 
+import pickle
 import sys
 
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import SparkSession
 
 
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that use them, instead of importing them there."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of a shipped class. A plain broadcast would make the workers import that class."""
+    return spark.sparkContext.broadcast(_Pickled(cloudpickle.dumps(value)))
+
+
+class _Pickled(bytes):
+    def __reduce__(self):
+        return pickle.loads, (bytes(self),)
