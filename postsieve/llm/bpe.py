@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from postsieve.llm.arrays import Ragged, sliced_udf
 from postsieve.llm.prefix_table import Vocabulary
 from postsieve.llm.words import TokenCache, Words
-from postsieve.shipping import ship_with_tasks
+from postsieve.shipping import broadcast_with_code, ship_with_tasks
 from postsieve.sources.files import read_text
 
 ship_with_tasks(__name__)
@@ -36,7 +36,7 @@ class BytePairCodec:
 
     def __init__(self, spark: SparkSession, ranks_path: str):
         """``ranks_path`` names a ".tiktoken" rank file. It is broadcast, and each worker loads it once."""
-        self._encoder = spark.sparkContext.broadcast(_Encoder(read_text(spark, ranks_path)))
+        self._encoder = broadcast_with_code(spark, _Encoder(read_text(spark, ranks_path)))
 
     def encode(self, text: Column | str) -> Column:
         """The token ids of a text, as an array of integers."""

@@ -23,7 +23,7 @@ from postsieve.llm.columns import stow, unstow
 from postsieve.llm.words import Words, split_words, to_strings
 from postsieve.operators.frames import evaluate_once
 from postsieve.operators.ordering import number_rows
-from postsieve.shipping import ship_with_tasks
+from postsieve.shipping import broadcast_with_code, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -132,7 +132,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = MI
 
 
 def _apply(docs: DataFrame, model: LanguageModel, method: Callable, return_type: str) -> Column:
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast_with_code(docs.sparkSession, model)
     limit = 2 * SLICE_BYTES // max(len(model.languages), 2)
     return sliced_udf(lambda texts: method(shared.value, texts), return_type, limit)("text")
 

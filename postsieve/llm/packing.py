@@ -22,7 +22,7 @@ from postsieve.llm.words import TokenCache, split_words, to_strings
 from postsieve.operators.broadcasts import broadcast_if_small
 from postsieve.operators.ordering import number_rows
 from postsieve.scratch import materialize
-from postsieve.shipping import ship_with_tasks
+from postsieve.shipping import broadcast_with_code, ship_with_tasks
 from postsieve.sources.files import read_text
 
 ship_with_tasks(__name__)
@@ -54,7 +54,7 @@ def cut_pieces(
     if capacity < 1:
         raise ValueError(f"The capacity must be positive: {capacity}")
     spark = docs.sparkSession
-    encoder = spark.sparkContext.broadcast(_Encoder(read_text(spark, tokenizer_path), by_word))
+    encoder = broadcast_with_code(spark, _Encoder(read_text(spark, tokenizer_path), by_word))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
