@@ -43,7 +43,7 @@ def marginals(potentials: np.ndarray, transitions: np.ndarray, starts: np.ndarra
     return before
 
 
-def fit(
+def fit_weights(
     features: Features, sequence: np.ndarray, labels: np.ndarray, starts: np.ndarray, penalty: float, steps: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The feature weights and transition scores of highest L2-penalised likelihood.

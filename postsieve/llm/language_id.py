@@ -17,9 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postsieve.llm import crf
 from postsieve.llm.arrays import SLICE_BYTES, Ragged, combine_hashes, run_starts, sliced_udf, struct_of
 from postsieve.llm.columns import stow, unstow
+from postsieve.llm.crf import Features, fit_weights, marginals, potentials_of
 from postsieve.llm.words import Words, split_words, to_strings
 from postsieve.operators.frames import evaluate_once
 from postsieve.operators.ordering import number_rows
@@ -67,8 +67,8 @@ class LanguageModel:
         if not self.languages or not len(codes):
             return np.zeros((len(codes), 1))
         letters = _letters(words.distinct)
-        potentials = crf.potentials_of(_features(letters, self.lexicons).scores(self.weights))
-        probabilities = crf.marginals(potentials.take(codes, axis=0), self.transitions, run_starts(words.codes.owners))
+        potentials = potentials_of(_features(letters, self.lexicons).scores(self.weights))
+        probabilities = marginals(potentials.take(codes, axis=0), self.transitions, run_starts(words.codes.owners))
         has_letter = pc.match_substring_regex(letters, r"\p{L}").to_numpy(zero_copy_only=False)
         probabilities[~has_letter[codes]] = 0
         return probabilities
@@ -104,7 +104,7 @@ def fit_language_model(
     features = _features(_letters(words.distinct), lexicons)
     seen, compact_ids = np.unique(features.ids, return_inverse=True)
     features = features._replace(ids=compact_ids)
-    fitted, transitions = crf.fit(features, words.codes.values, labels, starts, penalty, steps)
+    fitted, transitions = fit_weights(features, words.codes.values, labels, starts, penalty, steps)
     weights = np.zeros((len(languages), HASHED_FEATURES + len(languages)), np.float32)
     weights[:, seen] = fitted
     return LanguageModel(languages, lexicons, weights, transitions)
@@ -165,7 +165,7 @@ def _letters(words: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(pc.utf8_lower(words), r"[^\p{L}\p{M}]+", "")
 
 
-def _features(words: pa.Array, lexicons: tuple[list[str], ...]) -> crf.Features:
+def _features(words: pa.Array, lexicons: tuple[list[str], ...]) -> Features:
     characters = np.frombuffer("".join(to_strings(words)).encode("utf-32-le"), "<u4").astype(np.uint64)
     spelled = Ragged.from_lengths(characters, pc.utf8_length(words).to_numpy())
     owners, lengths = spelled.owners, spelled.lengths
@@ -187,4 +187,4 @@ def _features(words: pa.Array, lexicons: tuple[list[str], ...]) -> crf.Features:
     for number, lexicon in enumerate(lexicons):
         rows.append(np.flatnonzero(pc.is_in(words, pa.array(lexicon, words.type)).to_numpy(zero_copy_only=False)))
         ids.append(np.full(len(rows[-1]), HASHED_FEATURES + number))
-    return crf.Features(np.concatenate(rows), np.concatenate(ids), len(words))
+    return Features(np.concatenate(rows), np.concatenate(ids), len(words))
