@@ -56,7 +56,7 @@ def test_wordings_that_point_nowhere_are_unspecific(by_wording):
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_groups_made_from_half_of_the_bounces_predict_the_class_of_the_others(spark, data_root, scale):
     diagnosed = RECIPIENTS.load(spark, str(data_root / scale)).where("diagnostic_code != ''")
-    voters, held_out = diagnosed.where("event_id % 2 = 0"), diagnosed.where("event_id % 2 = 1")
+    voters, held_out = diagnosed.where("hash(event_id) < 0"), diagnosed.where("hash(event_id) >= 0")
     groups = diagnostic_clusters(voters)
     assert sum(row.bounces for row in groups.collect()) == voters.count()
 
