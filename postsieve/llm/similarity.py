@@ -23,11 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.llm.arrays import Ragged, sliced_udf, struct_of
-from postsieve.llm.bloom import filter_of
 from postsieve.llm.columns import id_order, sha256, whole_text
 from postsieve.llm.tiles import TILE, deal_into_tiles, spanning_links, whole_tiles
+from postsieve.operators.broadcasts import broadcast_if_small, key_filter
 from postsieve.operators.components import connected_components
-from postsieve.operators.skew import SaltedGroups, salted_lookup
+from postsieve.operators.skew import SaltedGroups, lookup, salted_lookup
 from postsieve.scratch import materialize
 from postsieve.shipping import ship_with_tasks
 
@@ -93,9 +93,11 @@ def similarity_classes(docs: DataFrame, measure: SetMeasure, block_rows: int = B
     )
 
     labels = _Linker(texts.drop("id"), nodes, measure, block_rows).components()
-    labelled = _labelled(nodes.select("node", "digest", "own", "copies"), labels)
-    classes = SaltedGroups(labelled, ["component"], spread_by="node")
-    per_set = classes.join(classes.agg(F.min("own").alias("first"), F.sum("copies").alias("members"))).drop("own")
+    linked = nodes.join(labels, "node").groupBy("component")
+    classes = materialize(linked.agg(F.min("own").alias("first"), F.sum("copies").alias("members")))
+    per_set = lookup(_labelled(nodes, labels), classes, ["component"], spread_by="node", how="left").selectExpr(
+        "digest", "coalesce(first, own) AS first", "coalesce(members, copies) AS members"
+    )
     alone = rows.where("size = 0").withColumns({"first": F.col("own"), "members": F.lit(1)})
     result = ("own.id.doc_id", "size", "own.text_key", "first", "members")
     return salted_lookup(filled, per_set, ["digest"], spread_by="own").select(*result).union(alone.select(*result))
@@ -118,12 +120,14 @@ class _Linker:
         )
 
         early = connected_components(self._pivot_links(postings, candidates))
-        families = connected_components(self._screened_links(_labelled(postings, early), candidates))
-        late = self._verified_links(materialize(_labelled(families.withColumnRenamed("component", "group"), early)))
-        return connected_components(early.toDF("a", "b").union(late))
+        early_labels = broadcast_if_small(early)
+        families = connected_components(self._screened_links(_labelled(postings, early_labels), candidates))
+        members = candidates.join(broadcast_if_small(families.toDF("node", "group")), "node")
+        late = self._verified_links(materialize(_labelled(members, early_labels)))
+        return broadcast_if_small(connected_components(early.toDF("a", "b").union(late)))
 
     def _with_text(self, nodes: DataFrame) -> DataFrame:
-        suspects, _ = filter_of(nodes, "text_key").split(self.texts, "text_key")
+        suspects = key_filter(nodes, "text_key")(self.texts)
         return nodes.join(suspects.dropDuplicates(["text_key"]).hint("merge"), "text_key")
 
     def _pivot_links(self, postings: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -137,8 +141,8 @@ class _Linker:
             .where("choice.promise > 0")
             .select("node", "choice.pivot")
         )
-        ends = best.selectExpr("explode(array(node, pivot)) AS node").distinct()
-        texts = materialize(self._with_text(candidates.join(ends.hint("merge"), "node")).select("node", "text"))
+        ends = broadcast_if_small(best.selectExpr("explode(array(node, pivot)) AS node"))
+        texts = materialize(self._with_text(candidates.join(ends, "node", "left_semi")).select("node", "text"))
         verified = _with_both(best, texts, "text").where(_verify_pairs(self.measure)("text", "pivot_text"))
         return verified.selectExpr("node AS a", "pivot AS b")
 
@@ -153,9 +157,8 @@ class _Linker:
         tiles = deal_into_tiles(members, self.block_rows).join(sketches, "node")
         return tiles.repartition(*TILE).sortWithinPartitions(*TILE, "block").mapInArrow(screen, "a bigint, b bigint")
 
-    def _verified_links(self, families: DataFrame) -> DataFrame:
+    def _verified_links(self, members: DataFrame) -> DataFrame:
         measure = self.measure
-        members = materialize(families.join(self.nodes.select("node", "text_key", "bytes", "sketch"), "node"))
         weighed = members.withColumn("weight", F.greatest("bytes", F.lit(ROW_BYTES)))
         texts = self._with_text(members.select("node", "text_key", "sketch")).drop("text_key")
         tiles = deal_into_tiles(weighed, self.block_rows * ROW_BYTES).join(texts.hint("merge"), "node")
@@ -163,7 +166,7 @@ class _Linker:
 
 
 def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
-    return rows.join(labels.hint("merge"), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    return rows.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
 def _with_both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
