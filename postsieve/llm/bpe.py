@@ -9,7 +9,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from postsieve.llm.arrays import Ragged, sliced_udf
+from postsieve.llm.arrays import Ragged, sliced_udf, struct_of
 from postsieve.llm.prefix_table import Vocabulary
 from postsieve.llm.words import TokenCache, Words
 from postsieve.shipping import broadcast_with_code, ship_with_tasks
@@ -48,6 +48,16 @@ class BytePairCodec:
         encoder = self._encoder
         return sliced_udf(lambda ids: encoder.value.decode(ids), "binary", limit=1 << 20)(token_ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's ``token_ids`` and the bytes ``decoded`` from them. One worker per task does both."""
+        encoder = self._encoder
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            token_ids = encoder.value.encode(texts)
+            return struct_of(token_ids=token_ids, decoded=encoder.value.decode(token_ids))
+
+        return sliced_udf(there_and_back, "struct<token_ids: array<int>, decoded: binary>")(text)
+
     def editable(self, text: Column | str) -> Column:
         """A struct of the ``text``, the ``last_tokens`` of all its byte prefixes, and its ``token_ids``."""
         return self.append(F.lit(None).cast(EDITABLE), text)

@@ -35,12 +35,12 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 def byte_bpe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document and decode it again, with digests of the ids and of the decoded bytes."""
     codec = BytePairCodec(spark, vocabulary_path(BYTE_RANKS))
-    encoded = read_documents(spark, data_dir).select("doc_id", codec.encode("text").alias("ids"))
+    encoded = read_documents(spark, data_dir).select("doc_id", codec.round_trip("text").alias("coded"))
     return encoded.select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.size("coded.token_ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("coded.token_ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 
