@@ -8,7 +8,8 @@ take the planned slots through a join on their rank within their length.
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Mapping
 from functools import cached_property
-from itertools import batched
+from itertools import batched, compress
+from string import ascii_lowercase
 from typing import NamedTuple
 
 import numpy as np
@@ -167,10 +168,27 @@ class _Encoder:
         ids = (self._tokenizer.encode(text or "", add_special_tokens=False).ids for text in to_strings(texts))
         return Ragged.from_lists(pa.array(ids, pa.list_(pa.int32())))
 
+    @cached_property
+    def _leaves_plain_words_alone(self) -> bool:
+        """Whether runs of a to z reach the model as they are. Calling it directly then takes a third of the time."""
+        tokenizer = self._tokenizer
+        direct = [token.id for token in tokenizer.model.tokenize(ascii_lowercase)]
+        has_plain_token = any(_is_plain(token.content) for token in tokenizer.get_added_tokens_decoder().values())
+        return direct == tokenizer.encode(ascii_lowercase, add_special_tokens=False).ids and not has_plain_token
+
     def _encode_words(self, words: list[str]) -> pa.Array:
+        direct = np.fromiter(map(_is_plain, words), bool, len(words)) & self._leaves_plain_words_alone
         ids, lengths = [], []
-        for some in batched(words, WORDS_PER_CALL):
+        for some in batched(compress(words, (~direct).tolist()), WORDS_PER_CALL):
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids += encoding.ids
             lengths += np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)).tolist()
-        return Ragged.from_lengths(np.array(ids, np.int32), np.array(lengths, np.int64)).to_lists()
+        for tokens in map(self._tokenizer.model.tokenize, compress(words, direct.tolist())):
+            ids += [token.id for token in tokens]
+            lengths.append(len(tokens))
+        encoded = Ragged.from_lengths(np.array(ids, np.int32), np.array(lengths, np.int64))
+        return encoded.take(direct.argsort(kind="stable").argsort(kind="stable")).to_lists()
+
+
+def _is_plain(word: str) -> bool:
+    return word.isalpha() and word.isascii() and word.islower()
