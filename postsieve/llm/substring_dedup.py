@@ -42,8 +42,8 @@ ship_with_tasks(__name__)
 WINDOW = 100
 SHARD_BYTES = 4 << 20
 QUEUE_BYTES = 64 << 20
-# The largest part of a shard that one anchor may take.
-ANCHOR_SHARE = 1 / 8
+# Splitting an anchor by window multiplies its rows, so it is done only for one that outweighs this many shards.
+SKEW_FACTOR = 2
 
 _OPEN, _COPY, _CONTESTED = 0, 1, 2
 _DOCUMENT = ["doc", "version"]
@@ -105,10 +105,11 @@ def _repeated_runs(texts: DataFrame, window: int, shard_bytes: int, queue_bytes:
     schema = f"{_RUN_SCHEMA}, anchor bigint, data binary"
     contested = materialize(with_bytes.mapInArrow(partial(_copy_segments, window), schema))
 
-    loads = contested.groupBy("anchor").agg(F.sum(F.col("windows") + window).alias("load"))
-    crowded = broadcast_if_small(materialize(loads.where(F.col("load") > shard_bytes * ANCHOR_SHARE)))
-    total = loads.agg(F.zeroifnull(F.sum("load"))).first()[0]
-    shards = max(ceil(total / shard_bytes), spark.sparkContext.defaultParallelism)
+    load = F.zeroifnull(F.sum(F.col("windows") + window)).alias("load")
+    total = contested.agg(load).first()["load"]
+    shards = max(ceil(total / shard_bytes), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    heaviest = max(SKEW_FACTOR * total / shards, shard_bytes / 32)
+    crowded = broadcast_if_small(materialize(contested.groupBy("anchor").agg(load).where(F.col("load") > heaviest)))
     sort_shard = partial(_sort_shard, window, Folder(spark, shared_folder(spark)).path, queue_bytes)
     return (
         contested.join(crowded, "anchor", "left_anti")
