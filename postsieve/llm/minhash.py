@@ -7,7 +7,7 @@ Documents are linked if their sets reach the Jaccard threshold, and a component
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import accumulate
 from math import comb
 
@@ -94,11 +94,6 @@ class MinHash(SetMeasure):
             least[compared] = sum(posterior < self.miss_probability / len(looks) for posterior in posteriors)
         return least
 
-    def postings(self, nodes: DataFrame, with_text: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        banded = nodes.selectExpr("node", "sketch", f"explode(sequence(0, {self.bands - 1})) AS band")
-        bucket = F.xxhash64("band", F.substring("sketch", F.col("band") * self.rows + 1, self.rows))
-        return banded.select(bucket.alias("bucket"), "node")
-
     def _shingles(self, words: np.ndarray, texts: Ragged, combine: Callable) -> Ragged:
         counts = np.maximum(texts.lengths - self.shingle_words + 1, np.minimum(texts.lengths, 1))
         starts, ends = spans(texts.offsets[:-1], counts), np.repeat(texts.offsets[1:], counts)
@@ -114,14 +109,14 @@ def mark_near_duplicates(docs: DataFrame, measure: MinHash = MinHash(), block_ro
     ``component_id`` is the smallest id in the row's component, and null only if no member has one. ``kept`` says
     that the row bears that id, so it holds for each repeat of such a row.
     """
-    return similarity_classes(docs, measure, block_rows).selectExpr(
+    return similarity_classes(docs, measure, partial(_bands, measure), block_rows).selectExpr(
         "doc_id", "size AS n_shingles", "first.id.doc_id AS component_id", "doc_id <=> first.id.doc_id AS kept"
     )
 
 
 def drop_near_duplicates(docs: DataFrame, measure: MinHash = MinHash()) -> DataFrame:
     """Exactly one row of each component, one with its smallest id, with all its columns."""
-    classes = similarity_classes(docs, measure).where("members > 1")
+    classes = similarity_classes(docs, measure, partial(_bands, measure)).where("members > 1")
     grouped = materialize(classes.selectExpr("text_key", "text_key = first.text_key AS stays").distinct())
 
     has_words = whole_text().rlike(r"\S")
@@ -134,3 +129,9 @@ def drop_near_duplicates(docs: DataFrame, measure: MinHash = MinHash()) -> DataF
 
 def _number_pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return np.unique(first << 32 | second, return_inverse=True)[1]
+
+
+def _bands(measure: MinHash, nodes: DataFrame, with_text: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    banded = nodes.selectExpr("node", "sketch", f"explode(sequence(0, {measure.bands - 1})) AS band")
+    bucket = F.xxhash64("band", F.substring("sketch", F.col("band") * measure.rows + 1, measure.rows))
+    return banded.select(bucket.alias("bucket"), "node")

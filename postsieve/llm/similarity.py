@@ -1,7 +1,7 @@
 """Groups documents whose sets of features have a high Jaccard similarity, without listing all similar pairs.
 
 1. Documents with equal sets become one node.
-2. The measure posts each node to buckets, such that similar nodes share one.
+2. An index posts each node to buckets, such that similar nodes share one.
 3. Each node is verified against the most promising of its buckets' first nodes. That links most copies, however
    many they are, with one comparison each.
 4. Buckets that still hold several components are screened in full, on sketches alone. Nodes connected by pairs
@@ -37,6 +37,10 @@ BLOCK_ROWS = 1024
 # In blocks of texts, a row counts as at least this many bytes, which bounds both their rows and their size.
 ROW_BYTES = 2048
 
+# Turns nodes with a ``size`` and a ``sketch`` into distinct rows of ``bucket, node``. Its second argument adds their
+# ``text`` to nodes, for an index that needs it.
+Index = Callable[[DataFrame, Callable[[DataFrame], DataFrame]], DataFrame]
+
 
 @dataclass(frozen=True)
 class SetMeasure(ABC):
@@ -64,17 +68,13 @@ class SetMeasure(ABC):
     def promise(self, sketches: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """For pairs of rows: 0 if they are ruled out, else the higher the more alike they look."""
 
-    @abstractmethod
-    def postings(self, nodes: DataFrame, with_text: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Distinct rows of ``bucket, node`` for nodes with a ``size`` and a ``sketch``."""
-
     def reaches_threshold(self, shared: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Judges intersection sizes against the summed sizes of both sets, in exact arithmetic."""
         least = Fraction(self.threshold).limit_denominator(1_000_000)
         return shared * least.denominator >= (sizes - shared) * least.numerator
 
 
-def similarity_classes(docs: DataFrame, measure: SetMeasure, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def similarity_classes(docs: DataFrame, measure: SetMeasure, index: Index, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """One row per input row: ``doc_id, text_key``, its set's ``size``, and ``first`` and ``members`` of its class.
 
     ``first`` holds the ``id`` and ``text_key`` of the member with the smallest id. An empty set is alone in its class.
@@ -92,7 +92,7 @@ def similarity_classes(docs: DataFrame, measure: SetMeasure, block_rows: int = B
         .drop("example")
     )
 
-    labels = _Linker(texts.drop("id"), nodes, measure, block_rows).components()
+    labels = _Linker(texts.drop("id"), nodes, measure, block_rows).components(index)
     linked = nodes.join(labels, "node").groupBy("component")
     classes = materialize(linked.agg(F.min("own").alias("first"), F.sum("copies").alias("members")))
     per_set = lookup(_labelled(nodes, labels), classes, ["component"], spread_by="node", how="left").selectExpr(
@@ -110,9 +110,9 @@ class _Linker:
     measure: SetMeasure
     block_rows: int
 
-    def components(self) -> DataFrame:
+    def components(self, index: Index) -> DataFrame:
         """The ``component`` of every ``node`` that has a link."""
-        buckets = SaltedGroups(self.measure.postings(self.nodes, self._with_text), ["bucket"], spread_by="node")
+        buckets = SaltedGroups(index(self.nodes, self._with_text), ["bucket"], spread_by="node")
         shared = buckets.agg(F.min("node").alias("pivot"), F.count("*").alias("count")).where("count > 1")
         postings = materialize(buckets.join(shared).select("bucket", "node", "pivot"))
         candidates = materialize(

@@ -12,6 +12,7 @@ letters or digits, has the empty fingerprint.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from math import log
 
 import numpy as np
@@ -108,22 +109,6 @@ class SpotSigs(SetMeasure):
         shared = np.minimum((both - differences) // 2, sizes.min(axis=0))
         return np.where(self.reaches_threshold(shared, both), shared / (both - shared), 0)
 
-    def postings(self, nodes: DataFrame, with_text: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """An inverted index per pair of neighbouring length partitions, pruned to the rarest spots of each set.
-
-        Two sets that reach the threshold share a spot among their rarest ``size - ceil(threshold * size) + 1``.
-        """
-        spots = self.fingerprints(spots="text")["spots"]
-        sets = materialize(with_text(nodes).select("node", "size", spots.alias("spots")))
-        index = SaltedGroups(sets.select("node", "size", F.explode("spots").alias("spot")), ["spot"], spread_by="node")
-        shared = index.join(index.agg(F.count("*").alias("frequency")).where("frequency > 1"))
-        from_commonest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("frequency"), "spot"))
-        ranked = shared.withColumn("rank", from_commonest)
-        rarest = ranked.where(F.col("rank") >= F.col("size") * (self.threshold - SLACK))
-        partition = self.length_partition(F.col("size"))
-        buckets = F.array(F.xxhash64("spot", partition), F.xxhash64("spot", partition + 1))
-        return materialize(rarest.select(F.explode(buckets).alias("bucket"), "node"))
-
 
 def likeness(first: Column, second: Column) -> Column:
     """The Jaccard similarity of two fingerprints, from 0 to 1. Two empty ones are equal, and give 1."""
@@ -141,5 +126,22 @@ def spot_classes(docs: DataFrame, measure: SpotSigs = SpotSigs(), block_rows: in
 
     All pruning is exact, so no match is missed. A document with the empty fingerprint is alone in its class.
     """
-    classes = similarity_classes(docs, measure, block_rows)
+    classes = similarity_classes(docs, measure, partial(_rarest_spots, measure), block_rows)
     return classes.selectExpr("doc_id", "size AS n_spots", "first.id.doc_id AS class_id")
+
+
+def _rarest_spots(measure: SpotSigs, nodes: DataFrame, with_text: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """An inverted index per pair of neighbouring length partitions, pruned to the rarest spots of each set.
+
+    Two sets that reach the threshold share a spot among their rarest ``size - ceil(threshold * size) + 1``.
+    """
+    spots = measure.fingerprints(spots="text")["spots"]
+    sets = materialize(with_text(nodes).select("node", "size", spots.alias("spots")))
+    index = SaltedGroups(sets.select("node", "size", F.explode("spots").alias("spot")), ["spot"], spread_by="node")
+    shared = index.join(index.agg(F.count("*").alias("frequency")).where("frequency > 1"))
+    from_commonest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("frequency"), "spot"))
+    ranked = shared.withColumn("rank", from_commonest)
+    rarest = ranked.where(F.col("rank") >= F.col("size") * (measure.threshold - SLACK))
+    partition = measure.length_partition(F.col("size"))
+    buckets = F.array(F.xxhash64("spot", partition), F.xxhash64("spot", partition + 1))
+    return materialize(rarest.select(F.explode(buckets).alias("bucket"), "node"))
