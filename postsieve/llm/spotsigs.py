@@ -6,8 +6,8 @@ and efficient near duplicate detection in large web collections", 2008). A finge
 hashes of a text's spots. Repeats of a spot are numbered, so the Jaccard similarity of two arrays is that of the
 multisets.
 
-Case and punctuation are ignored. In a text without any anchor, every word is one. A null text, or one without
-letters or digits, has the empty fingerprint.
+Case and punctuation are ignored. A text's first word is always an anchor. A null text, or one without letters or
+digits, has the empty fingerprint.
 """
 
 from collections.abc import Callable
@@ -46,10 +46,15 @@ SLACK = 1e-9
 
 @dataclass(frozen=True)
 class SpotSigs(SetMeasure):
-    """Spots of ``chain`` content words, taking every ``distance``-th one after the anchor."""
+    """Spots of ``chain`` content words, taking every ``distance``-th one after the anchor.
+
+    After ``longest_gap`` words without a common one, every word is an anchor, so that tables and unknown languages
+    can be told apart. Set it to None for raw pages, whose furniture should not count.
+    """
 
     chain: int = 2
     distance: int = 1
+    longest_gap: int | None = 12
     anchors: tuple[str, ...] = tuple(COMMON_WORDS)
 
     def fingerprints(self, **texts: Column | str) -> Column:
@@ -81,8 +86,10 @@ class SpotSigs(SetMeasure):
         words = hash_words(plain)[codes.values]
         common = pc.is_in(plain, pa.array(self.anchors, plain.type)).to_numpy(zero_copy_only=False)[codes.values]
 
-        without_anchor = Ragged(common, codes.offsets).sums() == 0
-        anchors = Ragged(np.arange(len(words)), codes.offsets).where(common | np.repeat(without_anchor, codes.lengths))
+        is_anchor = common | run_starts(codes.owners)
+        if self.longest_gap is not None:
+            is_anchor |= places_in_runs(is_anchor) > self.longest_gap
+        anchors = Ragged(np.arange(len(words)), codes.offsets).where(is_anchor)
         content = Ragged(words, codes.offsets).where(~common)
         owners, padded = anchors.owners, np.append(content.values, np.uint64(0))
         spots, place, ends = words[anchors.values], np.cumsum(~common)[anchors.values] - 1, content.offsets[owners + 1]

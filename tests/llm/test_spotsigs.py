@@ -1,4 +1,5 @@
 from collections import Counter
+from math import inf
 
 import pytest
 import regex
@@ -10,13 +11,15 @@ from tests.llm.support import edited, odd_documents, prose
 from tests.support.compare import assert_same_rows
 
 
-def spots(text: str | None, chain: int = 2, distance: int = 1) -> Counter:
+def spots(text: str | None, chain: int = 2, distance: int = 1, longest_gap: float = 12) -> Counter:
     words = [plain for word in support.words_of(text) if (plain := regex.sub(r"[^\p{L}\p{M}\p{N}]", "", word.lower()))]
     common = set(COMMON_WORDS)
     content, found, seen = [word for word in words if word not in common], Counter(), 0
-    for word in words:
+    for place, word in enumerate(words):
         seen += word not in common
-        if word in common or len(content) == len(words):
+        if word in common or place == 0:
+            last_anchor = place
+        if not 0 < place - last_anchor <= longest_gap:
             found[word, *content[seen + distance - 1 : seen + chain * distance : distance]] += 1
     return found
 
@@ -29,7 +32,7 @@ def jaccard(first: Counter, second: Counter) -> float:
 def test_likeness_is_the_jaccard_similarity_of_the_multisets(spark, chain, distance):
     text = prose(1, 200)
     pairs = [(text, edited(text, edits, edits)) for edits in range(0, 60, 3)] + [(text, f"{text} {text}"), (text, "")]
-    pairs += [("no anchors here", "no anchors"), ("x y z", "X, y z!"), *((own, own) for _, own in odd_documents())]
+    pairs += [("x y z " * 9, "x y z " * 8), ("x y z", "X, y z!"), *((own, own) for _, own in odd_documents())]
     measure = SpotSigs(chain=chain, distance=distance)
     texts = spark.createDataFrame(pairs, "a string, b string").coalesce(2)
     printed = texts.withColumn("f", measure.fingerprints(x="a", y="b"))
@@ -45,12 +48,13 @@ def test_classes_equal_brute_force_and_see_through_page_furniture(make_docs):
     texts = [text, f"{menu}\n{text}", *(edited(text, seed, 3 + seed % 25) for seed in range(60))]
     texts += [prose(3, words) for words in (40, 60, 100, 110, 125, 140, 175, 215, 300)]
     rows = [*enumerate(texts), *odd_documents()]
-    ids, sets = [doc_id for doc_id, _ in rows], [spots(text) for _, text in rows]
+    ids, sets = [doc_id for doc_id, _ in rows], [spots(text, longest_gap=inf) for _, text in rows]
     firsts = support.smallest_reachable(ids, lambda a, b: bool(sets[a]) and jaccard(sets[a], sets[b]) >= 0.8)
     assert firsts[1] == 0
 
     wanted = [dict(doc_id=doc_id, n_spots=own.total(), class_id=first) for doc_id, own, first in zip(ids, sets, firsts)]
-    assert_same_rows(spot_classes(support.with_clashing_columns(make_docs(rows)), block_rows=16), wanted)
+    docs = support.with_clashing_columns(make_docs(rows))
+    assert_same_rows(spot_classes(docs, SpotSigs(longest_gap=None), block_rows=16), wanted)
 
 
 def test_no_rows(make_docs):
