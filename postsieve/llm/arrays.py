@@ -7,7 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsieve.shipping import ship_with_tasks
@@ -15,6 +15,7 @@ from postsieve.shipping import ship_with_tasks
 ship_with_tasks(__name__)
 
 SLICE_BYTES = 4 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 @dataclass(frozen=True)
@@ -146,9 +147,34 @@ def sliced_udf(compute: Callable[..., pa.Array], return_type: str, limit: int =
             columns = batch if isinstance(batch, tuple) else (batch,)
             for part in slices(sum(map(sizes_of, columns)), limit):
                 yield compute(*(column[part] for column in columns))
+        _release_memory()
 
+    _prefer_small_batches(SparkSession.active())
     return F.arrow_udf(run, return_type)
 
 
+def map_batches(rows: DataFrame, transform: Callable[[Iterator], Iterator], schema: str) -> DataFrame:
+    """``mapInArrow`` for work on large values, with the same care for memory as in ``sliced_udf``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from transform(batches)
+        _release_memory()
+
+    _prefer_small_batches(rows.sparkSession)
+    return rows.mapInArrow(run, schema)
+
+
 def struct_of(**fields: pa.Array | np.ndarray) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(field) for field in fields.values()], names=list(fields))
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Spark holds several copies of an Arrow batch outside its heap, and 10,000 documents make a large one."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
+
+
+def _release_memory() -> None:
+    """A worker outlives its task, and would otherwise keep its peak memory while other stages run."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

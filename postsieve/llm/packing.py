@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from postsieve.llm.arrays import Ragged, sizes_of, slices, spans
+from postsieve.llm.arrays import Ragged, map_batches, sizes_of, slices, spans
 from postsieve.llm.words import TokenCache, split_words, to_strings
 from postsieve.operators.broadcasts import broadcast_if_small
 from postsieve.operators.ordering import number_rows
@@ -63,7 +63,7 @@ def cut_pieces(
                 yield _pieces(batch["doc_id"][part], encoder.value.encode(batch["text"][part]), end_id, capacity)
 
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, tokens binary")
+    return map_batches(texts, cut, "doc_id bigint, piece int, start bigint, length bigint, tokens binary")
 
 
 def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
@@ -80,8 +80,8 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces do not have a length of 1 to {capacity}")
 
-    schema = ", ".join(f"{name} bigint" for name in Slots._fields)
-    plan = rows.sparkSession.createDataFrame(plan_slots(histogram, capacity), schema)
+    slots = np.array(plan_slots(histogram, capacity), np.int64).reshape(-1, len(Slots._fields))
+    plan = rows.sparkSession.createDataFrame(pa.table(list(slots.T), names=Slots._fields))
     ranked = number_rows(rows, ["doc_id", "piece", F.xxhash64(F.col("row").cast("string"))], within="length")
     slotted = ranked.join(broadcast_if_small(plan), "length").withColumn("slot", F.expr("position - 1 - first_rank"))
     return slotted.where("slot >= 0 AND slot < count").selectExpr(

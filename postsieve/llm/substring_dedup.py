@@ -25,7 +25,17 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postsieve.llm.arrays import Ragged, places_in_runs, run_starts, sizes_of, sliced_udf, slices, spans, struct_of
+from postsieve.llm.arrays import (
+    Ragged,
+    map_batches,
+    places_in_runs,
+    run_starts,
+    sizes_of,
+    sliced_udf,
+    slices,
+    spans,
+    struct_of,
+)
 from postsieve.llm.bloom import filter_of
 from postsieve.llm.columns import stow, unstow, whole_text
 from postsieve.llm.induced_sort import descending_suffixes
@@ -98,12 +108,12 @@ def _repeated_runs(texts: DataFrame, window: int, shard_bytes: int, queue_bytes:
     """Runs of consecutive windows that also start earlier, as ``doc, version, start, windows``."""
     spark = texts.sparkSession
     schema = f"{_RUN_SCHEMA}, anchor bigint, content bigint, periodic boolean, state bigint"
-    notable = materialize(_settle(texts.mapInArrow(partial(_hash_segments, window), schema)))
+    notable = materialize(_settle(map_batches(texts, partial(_hash_segments, window), schema)))
 
     listed, _ = _with_list(texts, notable.where(F.col("state") == _CONTESTED), "start", "windows", "anchor")
     with_bytes = listed.select(*_DOCUMENT, "data", "list.start", "list.windows", "list.anchor").dropna()
     schema = f"{_RUN_SCHEMA}, anchor bigint, data binary"
-    contested = materialize(with_bytes.mapInArrow(partial(_copy_segments, window), schema))
+    contested = materialize(map_batches(with_bytes, partial(_copy_segments, window), schema))
 
     load = F.zeroifnull(F.sum(F.col("windows") + window)).alias("load")
     total = contested.agg(load).first()["load"]
@@ -111,10 +121,9 @@ def _repeated_runs(texts: DataFrame, window: int, shard_bytes: int, queue_bytes:
     heaviest = max(SKEW_FACTOR * total / shards, shard_bytes / 32)
     crowded = broadcast_if_small(materialize(contested.groupBy("anchor").agg(load).where(F.col("load") > heaviest)))
     sort_shard = partial(_sort_shard, window, Folder(spark, shared_folder(spark)).path, queue_bytes)
+    sharded = contested.join(crowded, "anchor", "left_anti").repartition(shards, "anchor")
     return (
-        contested.join(crowded, "anchor", "left_anti")
-        .repartition(shards, "anchor")
-        .mapInArrow(sort_shard, _RUN_SCHEMA)
+        map_batches(sharded, sort_shard, _RUN_SCHEMA)
         .union(_group_by_window(contested.join(crowded, "anchor", "left_semi"), window))
         .union(notable.where(F.col("state") == _COPY).select(*_RUN))
     )
