@@ -37,12 +37,13 @@ from postsieve.shipping import ship_with_tasks
 ship_with_tasks(__name__)
 
 TASK_CLAIMS = 500_000
-# So few rulings are read as one partition, which spares the next pass its shuffles.
+# After a pass with so few rulings, one step without any shuffle settles all that is open.
 FEW_RULINGS = 50_000
 JOIN_PASSES = 2
 PASSES_BEFORE_REGROUPING = 4
 
 _IDENTIFIER = ["kind", "value"]
+_LOSS = ["arrival_seq", "source", "kind", "holder"]
 _TURN = "struct(arrival_seq, source)"
 _RULING_TYPES = {
     "arrival_seq": pa.int64(),
@@ -107,13 +108,28 @@ def lost_claims(claims: DataFrame, stored: DataFrame, task_claims: int = TASK_CL
         rulings = materialize(rulings)
         tallies = rulings.selectExpr("count(*)", "count_if(ruling = 'open')", "count_if(competes)")
         size, still_open, rivals = tallies.first()
-        if size <= FEW_RULINGS:
-            rulings = rulings.coalesce(1)
-        lost.append(rulings.where("ruling = 'lost'").select("arrival_seq", "source", "kind", "holder"))
+        lost.append(rulings.where("ruling = 'lost'").selectExpr(*_LOSS))
         if not still_open:
             return union_all(lost)
         held = rulings.where("ruling = 'won'").select(*_IDENTIFIER, "holder")
         claims = rulings.where("ruling = 'open'").drop("ruling", "holder")
+        if size <= min(FEW_RULINGS, task_claims):
+            return union_all([*lost, _last_losses(claims, held, task_claims)])
+
+
+def _last_losses(claims: DataFrame, held: DataFrame, task_claims: int) -> DataFrame:
+    """The losses among claims that fit in one task. It walks only the identifiers for which events still compete."""
+    marked = claims.coalesce(1).join(F.broadcast(held), _IDENTIFIER, "left")
+    first_turn = f"min(IF(competes, {_TURN}, NULL)) OVER (PARTITION BY kind, value)"
+    contested = (
+        marked.withColumn("competes", F.expr(f"competes AND count(holder) OVER {_EVENT} = 0"))
+        .withColumn("earliest", F.expr(f"{_TURN} <= {first_turn}"))
+        .where("earliest IS NOT NULL")
+    )
+    in_turn = contested.selectExpr(*_Claim._fields).coalesce(1).sortWithinPartitions("arrival_seq", "source")
+    walked = in_turn.mapInArrow(partial(_rule_on_range, task_claims=task_claims), _RULING_SCHEMA)
+    losses = (marked.where("holder IS NOT NULL"), walked.where("ruling = 'lost'"))
+    return union_all(rows.selectExpr(*_LOSS) for rows in losses)
 
 
 def _contested(claims: DataFrame, held: DataFrame) -> DataFrame:

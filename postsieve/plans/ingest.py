@@ -187,11 +187,15 @@ def ingest_changes(
     """The rows that a batch of arrivals adds to each table."""
     steps = [lambda: materialize_decoded(arrivals.drop("addresses")), lambda: frontier_of(store)]
     decoded, frontier = run_together(store.spark, call, steps)
-    outcomes = dedupe.ingest_outcomes(decoded, _duplicates(store, decoded, frontier, kinds))
     scanned = decoded.where(F.col("source") == MAIL).selectExpr("label", "imap_uid AS uid")
+    steps = [lambda: _duplicates(store, decoded, frontier, kinds), scanned.isEmpty]
+    duplicates, without_mail = run_together(store.spark, call, steps)
+
+    outcomes = dedupe.ingest_outcomes(decoded, duplicates)
     changes = event_changes(store, outcomes.where("accepted"), frontier, kinds)
     changes.tables[INGEST_LOG] = _log_rows(outcomes)
-    changes.tables[SCAN_STATE] = cursors.moved_cursors(cursors.advance_cursor(store.read(SCAN_STATE), scanned, now))
+    if not without_mail:
+        changes.tables[SCAN_STATE] = cursors.moved_cursors(cursors.advance_cursor(store.read(SCAN_STATE), scanned, now))
     return changes
 
 

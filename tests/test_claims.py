@@ -44,8 +44,7 @@ def passes(monkeypatch):
 
 
 @pytest.mark.parametrize(("seed", "values", "task_claims"), [(1, 40, 10_000), (2, 400, 10_000), (3, 250, 150)])
-def test_random_collisions(spark, many_partitions, monkeypatch, seed, values, task_claims):
-    monkeypatch.setattr(claims_module, "FEW_RULINGS", task_claims)
+def test_random_collisions(spark, many_partitions, seed, values, task_claims):
     draw = random.Random(seed)
 
     def identifiers():
@@ -76,16 +75,17 @@ def test_copies_of_a_hot_identifier_settle_in_two_passes(spark, many_partitions,
     assert len(passes) == 2
 
 
-def test_stored_duplicates_and_redeliveries_never_reach_python(spark, many_partitions, monkeypatch):
-    in_ranges = claims_module._in_ranges
-
-    def only_if_empty(claims, *settings):
+@pytest.mark.parametrize("task_claims", [100, 10_000])
+def test_stored_duplicates_and_redeliveries_never_reach_python(spark, many_partitions, monkeypatch, task_claims):
+    def only_if_empty(claims, *arguments):
         assert claims.isEmpty()
-        return in_ranges(claims, *settings)
+        return map_in_arrow(claims, *arguments)
 
-    monkeypatch.setattr(claims_module, "_in_ranges", only_if_empty)
+    frame_type = type(spark.range(0))
+    map_in_arrow = frame_type.mapInArrow
+    monkeypatch.setattr(frame_type, "mapInArrow", only_if_empty)
     events = [(seq, "sns", [("a", str(seq % 40)), ("b", str(seq % 120))], seq % 7 > 0) for seq in range(1_000)]
-    check(spark, events, stored={("a", "3"), ("b", "4"), ("b", "44")})
+    check(spark, events, stored={("a", "3"), ("b", "44")}, task_claims=task_claims)
 
 
 def test_extreme_sequence_numbers(spark):
