@@ -1,6 +1,7 @@
 """Moves texts and lists between Arrow and NumPy inside tasks, a few megabytes at a time."""
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -143,11 +144,11 @@ def sliced_udf(compute: Callable[..., pa.Array], return_type: str, limit: int =
     """An Arrow UDF that hands ``compute`` about ``limit`` bytes at a time, whatever the session's batch size."""
 
     def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        for batch in batches:
-            columns = batch if isinstance(batch, tuple) else (batch,)
-            for part in slices(sum(map(sizes_of, columns)), limit):
-                yield compute(*(column[part] for column in columns))
-        _release_memory()
+        with _frugal_memory():
+            for batch in batches:
+                columns = batch if isinstance(batch, tuple) else (batch,)
+                for part in slices(sum(map(sizes_of, columns)), limit):
+                    yield compute(*(column[part] for column in columns))
 
     _prefer_small_batches(SparkSession.active())
     return F.arrow_udf(run, return_type)
@@ -157,8 +158,8 @@ def map_batches(rows: DataFrame, transform: Callable[[Iterator], Iterator], sche
     """``mapInArrow`` for work on large values, with the same care for memory as in ``sliced_udf``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from transform(batches)
-        _release_memory()
+        with _frugal_memory():
+            yield from transform(batches)
 
     _prefer_small_batches(rows.sparkSession)
     return rows.mapInArrow(run, schema)
@@ -174,7 +175,9 @@ def _prefer_small_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
 
 
-def _release_memory() -> None:
-    """A worker outlives its task, and would otherwise keep its peak memory while other stages run."""
-    pa.default_memory_pool().release_unused()
+@contextmanager
+def _frugal_memory() -> Iterator[None]:
+    """Let Arrow and NumPy reuse each other's freed memory, and give it back at the end: a worker outlives its task."""
+    pa.set_memory_pool(pa.system_memory_pool())
+    yield
     pa.system_memory_pool().release_unused()

@@ -133,7 +133,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = MI
 
 def _apply(docs: DataFrame, model: LanguageModel, method: Callable, return_type: str) -> Column:
     shared = broadcast_with_code(docs.sparkSession, model)
-    limit = 2 * SLICE_BYTES // max(len(model.languages), 2)
+    limit = SLICE_BYTES // max(len(model.languages), 4)
     return sliced_udf(lambda texts: method(shared.value, texts), return_type, limit)("text")
 
 

@@ -1,5 +1,6 @@
 """Splits texts into words, so that costly work is done once for each distinct word."""
 
+from array import array
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -14,6 +15,7 @@ from postsieve.shipping import ship_with_tasks
 ship_with_tasks(__name__)
 
 CACHE_BYTES = 48 << 20
+WORDS_AT_ONCE = 10_000
 
 
 class Words(NamedTuple):
@@ -42,30 +44,59 @@ def hash_words(words: pa.Array) -> np.ndarray:
 
 
 class TokenCache:
-    """Remembers the token ids of words in Arrow arrays, which take a fifth of the memory of a dictionary."""
+    """Remembers the token ids of words in flat arrays, which take a fifth of the memory of a dictionary."""
 
     def __init__(self, encode: Callable[[list[str]], pa.Array], max_bytes: int = CACHE_BYTES):
         """``encode`` turns words into an array with a list of 32-bit ids for each."""
         self._encode = encode
         self._max_bytes = max_bytes
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._words, self._ids = _GrowingRows(np.uint8), _GrowingRows(np.int32)
 
     def ids_of(self, words: Words) -> Ragged:
         """For each text, the ids of its words, one word after the other."""
         distinct = words.distinct.cast(pa.string())
-        wanted_as = pc.index_in(self._words, value_set=distinct).fill_null(-1).to_numpy()
-        entries = np.full(len(distinct), -1)
-        entries[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
+        wanted_as = pc.index_in(self._words.as_strings(), value_set=distinct).fill_null(-1).to_numpy()
+        known, entries = np.flatnonzero(wanted_as >= 0), np.full(len(distinct), -1)
+        entries[wanted_as[known]] = known
 
         unknown = np.flatnonzero(entries < 0)
         entries[unknown] = len(self._words) + np.arange(len(unknown))
-        new_words = distinct.take(unknown)
-        self._words = pa.concat_arrays([self._words, new_words])
-        self._ids = pa.concat_arrays([self._ids, self._encode(to_strings(new_words))])
+        for start in range(0, len(unknown), WORDS_AT_ONCE):
+            new_words = distinct.take(unknown[start : start + WORDS_AT_ONCE])
+            self._ids.extend(Ragged.from_lists(self._encode(to_strings(new_words))))
+            self._words.extend(Ragged.from_bytes(new_words))
 
-        per_word = Ragged.from_lists(self._ids.take(entries).take(words.codes.values))
+        per_word = Ragged.from_lists(self._ids.as_lists().take(entries).take(words.codes.values))
         if self._words.nbytes + self._ids.nbytes > self._max_bytes:
             # Frequent words tend to be met early, so the older half is the one worth keeping.
-            self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._words) // 2]
+            for rows in (self._words, self._ids):
+                rows.truncate(len(rows) // 2)
         return Ragged(per_word.values, per_word.offsets[words.codes.offsets])
+
+
+class _GrowingRows:
+    """Rows in Arrow's layout that grow in place. Concatenating Arrow arrays would hold all of them twice."""
+
+    def __init__(self, dtype: type):
+        self._dtype = np.dtype(dtype)
+        self._values, self._offsets = bytearray(), array("i", [0])
+
+    def __len__(self) -> int:
+        return len(self._offsets) - 1
+
+    @property
+    def nbytes(self) -> int:
+        return len(self._values) + self._offsets.itemsize * len(self._offsets)
+
+    def extend(self, rows: Ragged) -> None:
+        self._offsets.frombytes((self._offsets[-1] + rows.offsets[1:]).astype(np.int32).tobytes())
+        self._values += rows.values.tobytes()
+
+    def truncate(self, count: int) -> None:
+        del self._values[self._offsets[count] * self._dtype.itemsize :], self._offsets[count + 1 :]
+
+    def as_strings(self) -> pa.Array:
+        return pa.StringArray.from_buffers(len(self), pa.py_buffer(self._offsets), pa.py_buffer(self._values))
+
+    def as_lists(self) -> pa.Array:
+        return Ragged(np.frombuffer(self._values, self._dtype), np.frombuffer(self._offsets, np.int32)).to_lists()
