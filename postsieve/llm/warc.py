@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain
+from math import ceil
 from string import punctuation
 from typing import NamedTuple
 from urllib.parse import quote
@@ -17,7 +18,7 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow.fs import FileType
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -25,6 +26,7 @@ from postsieve.llm.arrays import sizes_of, slices
 from postsieve.llm.bloom import filter_of
 from postsieve.llm.columns import sha256, whole_text
 from postsieve.llm.warc_records import BLANK_LINE, Gap, Record, digest_in_hex, format_record, labelled_sha1, salvage
+from postsieve.operators.broadcasts import broadcast_if_small
 from postsieve.operators.skew import salted_lookup
 from postsieve.scratch import materialize
 from postsieve.shipping import ship_with_tasks
@@ -37,11 +39,13 @@ log = logging.getLogger(__name__)
 
 REVISIT_FROM_BYTES = 1000
 FILE_BYTES = 1 << 30
+RANGE_BYTES = 128 << 20
 GZIP_LEVEL = 3
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 PAGE_ID_FIELD = "Page-ID"
 
 _BUFFER_BYTES = 4 << 20
+_RANGE = ["file", "stop"]
 _FIELD_COLUMNS = {
     "record_type": "warc-type",
     "record_id": "warc-record-id",
@@ -51,6 +55,7 @@ _FIELD_COLUMNS = {
 _SCANNED = pa.schema(
     {
         "file": pa.string(),
+        "stop": pa.int64(),
         "offset": pa.int64(),
         "length": pa.int64(),
         "problem": pa.string(),
@@ -120,14 +125,18 @@ def write_archives(
     return materialize(drafts.mapInArrow(_publish, "file string, records bigint"))
 
 
-def read_archives(spark: SparkSession, folder: str) -> Archives:
-    """Scan the ".warc" and ".warc.gz" files under a folder, each as a stream in one task.
+def read_archives(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYTES) -> Archives:
+    """Scan the ".warc" and ".warc.gz" files under a folder. An empty file or folder holds nothing.
 
     A record must pass its gzip checksum, header, length and block digest checks. Damage costs only the records that
     it touches: their bytes are listed as gaps and logged, and the scan resumes at the next valid record.
+
+    A large file is shared among tasks in ranges of ``range_bytes``, with the same result as one scan from its start.
     """
+    if range_bytes < 1:
+        raise ValueError(f"A range must hold at least one byte: {range_bytes}")
     listing = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
-    scanned = materialize(listing.load(folder).select("path").mapInArrow(_scan, from_arrow_schema(_SCANNED)))
+    scanned = _scan_files(listing.load(folder), range_bytes)
     gaps = scanned.where("problem IS NOT NULL").select("file", "offset", "length", "problem")
     count, size = gaps.agg(F.count("*"), F.sum("length")).first()
     if count:
@@ -206,13 +215,44 @@ def _target_uri(url: str | None) -> str:
     return quote(url or "about:blank", safe=punctuation)
 
 
+def _scan_files(listing: DataFrame, range_bytes: int) -> DataFrame:
+    """Every range finds its first record as the salvage does after damage.
+
+    An archive stored inside a record can mislead it. That shows as an overlap with what earlier ranges found, and
+    just that range is scanned again from where they end. Each pass settles at least one more range of every file.
+    """
+    cuts = f"explode(sequence(0L, length - 1, {range_bytes}L)) AS cut"
+    cut_files = listing.where("length > 0").selectExpr("path AS file", "length", cuts)
+    stop = f"least(cut + {range_bytes}L, length) AS stop"
+    ranges = materialize(cut_files.selectExpr("file", "cut", "cut AS start", stop))
+    scanned = _scan_ranges(ranges, range_bytes)
+
+    earlier = Window.partitionBy("file").orderBy("cut").rowsBetween(Window.unboundedPreceding, -1)
+    entry = F.greatest("cut", F.max("reach").over(earlier))
+    while True:
+        extents = scanned.groupBy(*_RANGE).agg(F.expr("min(offset) AS first"), F.expr("max(offset + length) AS reach"))
+        judged = ranges.join(extents, _RANGE, "left").withColumn("entry", entry)
+        is_misled = "first < entry OR start > entry AS misled"
+        ranges = materialize(judged.selectExpr("file", "cut", "entry AS start", "stop", is_misled))
+        if (misled := ranges.where("misled")).isEmpty():
+            return scanned
+        sound = scanned.join(broadcast_if_small(misled.select(*_RANGE)), _RANGE, "left_anti")
+        scanned = sound.unionByName(_scan_ranges(misled, range_bytes))
+
+
+def _scan_ranges(ranges: DataFrame, range_bytes: int) -> DataFrame:
+    count, size = ranges.selectExpr("count(*)", "zeroifnull(sum(stop - cut))").first()
+    tasks = max(ceil(size / range_bytes), min(count, ranges.sparkSession.sparkContext.defaultParallelism), 1)
+    return materialize(ranges.repartition(tasks).mapInArrow(_scan, from_arrow_schema(_SCANNED)))
+
+
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for location in (location for batch in batches for location in batch["path"].to_pylist()):
-        files, path = locate(location)
+    for part in (part for batch in batches for part in batch.to_pylist()):
+        files, path = locate(part["file"])
         with files.open_input_file(path) as archive:
             rows, size = [], 0
-            for found in salvage(_ReadAhead(archive).read, archive.size()):
-                rows.append({"file": location} | _describe(found))
+            for found in salvage(_ReadAhead(archive).read, archive.size(), part["start"], part["stop"]):
+                rows.append(part | _describe(found))
                 size += 1000 + len(rows[-1].get("payload", b""))
                 if size >= _BUFFER_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, _SCANNED)

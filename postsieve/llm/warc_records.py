@@ -74,33 +74,40 @@ def digest_in_hex(labelled: str | None) -> str | None:
         return None
 
 
-def salvage(read: ReadAt, size: int) -> Iterator[Record | Gap]:
+def salvage(read: ReadAt, size: int, start: int = 0, stop: int | None = None) -> Iterator[Record | Gap]:
     """The valid records of an archive and the gaps between them, which together cover all its bytes.
 
     After a failed check, the scan tries each later gzip member header or version line until one begins a valid
     record. If a damaged record holds another archive uncompressed, the records of that one are recovered too.
+
+    Given a range, it yields the records that begin in it and the whole gap after each. What lies before the first of
+    them belongs to an earlier range, unless the range starts at 0.
     """
-    offset, gap = 0, None
-    while offset < size:
+    stop = size if stop is None else min(stop, size)
+    offset, gap, in_step = start, None, start == 0
+    while offset < (horizon := size if in_step else stop):
         try:
             records = _member_at(read, offset) if read(offset, 3) == GZIP_MAGIC else [_record_at(read, offset)]
         except _Damage as damage:
-            gap = gap or Gap(offset, 0, str(damage))
-            offset = _next_start(read, offset + 1, size)
+            if in_step and not gap:
+                gap = Gap(offset, 0, str(damage))
+            offset = _next_start(read, offset + 1, horizon)
             continue
         if gap:
             yield gap._replace(length=offset - gap.offset)
+        if offset >= stop:
+            return
         yield from records
-        offset, gap = offset + records[0].length, None
+        offset, gap, in_step = offset + records[0].length, None, True
     if gap:
         yield gap._replace(length=size - gap.offset)
 
 
-def _next_start(read: ReadAt, offset: int, size: int) -> int:
-    for start in range(offset, size, _STEP):
+def _next_start(read: ReadAt, offset: int, horizon: int) -> int:
+    for start in range(offset, horizon, _STEP):
         if found := RECORD_START.search(read(start, _STEP + len(b"WARC/0.18\r\n"))):
             return start + found.start()
-    return size
+    return horizon
 
 
 def _member_at(read: ReadAt, offset: int) -> list[Record]:

@@ -3,6 +3,7 @@
 import gzip
 import random
 from datetime import UTC, datetime
+from itertools import pairwise
 
 import pytest
 
@@ -16,9 +17,9 @@ NOON = datetime(2025, 6, 1, 12, tzinfo=UTC)
 PAGES = "page_id bigint, url string, html string"
 
 
-def record(number: int, gzip_level: int | None) -> bytes:
+def record(number: int, gzip_level: int | None, content: bytes | None = None) -> bytes:
     headers = {"WARC-Type": "resource", "WARC-Record-ID": f"<urn:test:{number}>", "WARC-Date": "2025-06-01T12:00:00Z"}
-    return format_record(headers, block(number), gzip_level)
+    return format_record(headers, content or block(number), gzip_level)
 
 
 def block(number: int) -> bytes:
@@ -26,8 +27,12 @@ def block(number: int) -> bytes:
     return prose(number, 40 + 3_000 * (number == 2)).encode() + b"\x1f\x8b\x08 WARC/1.1\r\n\r\n\r\n end"
 
 
+def scan_range(data: bytes, *bounds: int) -> list[Record | Gap]:
+    return list(salvage(lambda offset, size: data[offset : offset + size], len(data), *bounds))
+
+
 def scan(data: bytes) -> list[Record | Gap]:
-    found = list(salvage(lambda offset, size: data[offset : offset + size], len(data)))
+    found = scan_range(data)
     places = sorted({(item.offset, item.length) for item in found})
     assert [offset for offset, _ in places] + [len(data)] == [0] + [offset + length for offset, length in places]
     return found
@@ -48,6 +53,34 @@ def test_damage_costs_only_the_record_it_touches(gzip_level):
         assert [item[:2] for item in found if isinstance(item, Gap)] == [(start, len(damaged))]
 
 
+@pytest.mark.parametrize("gzip_level", [None, 6])
+def test_ranges_cut_anywhere_add_up_to_one_scan(gzip_level):
+    draw, records = random.Random(2), [record(number, gzip_level) for number in range(6)]
+    for _ in range(200):
+        parts = [draw.choice([own, own, own[: draw.randrange(len(own))], draw.randbytes(9_000)]) for own in records]
+        data = b"".join(parts)
+        near_a_start = (len(parts[0]) + step for step in range(3))
+        cuts = sorted({0, len(data), *near_a_start, *draw.sample(range(len(data)), draw.randrange(20))})
+        assert [item for bounds in pairwise(cuts) for item in scan_range(data, *bounds)] == scan(data)
+
+
+@pytest.mark.parametrize("range_bytes", [700, 2_500])
+def test_an_archive_inside_a_record_does_not_mislead_the_ranges(spark, tmp_path, range_bytes):
+    nested = record(10, None, b"".join(record(number, 6 if number % 2 else None) for number in range(20, 28)))
+    # The decoy begins inside a valid record and, read from there, would swallow the three that follow that one.
+    swallowed = b"".join(record(number, 6) for number in (3, 4, 5))
+    decoy = record(30, None, b"\r\n\r\n" + swallowed)
+    carrier = record(11, None, b"x" * 2_500 + decoy[: decoy.index(swallowed) - 4])
+    data = record(0, 6) + nested + record(1, 6)[:100] + carrier + swallowed + b"\r\n\r\n" + record(6, None)
+    assert decoy in data
+    (tmp_path / "nested.warc").write_bytes(data)
+
+    records, gaps = read_archives(spark, str(tmp_path), range_bytes)
+    found = sorted((row.offset, row.record_id) for row in records.collect())
+    assert [record_id for _, record_id in found] == [f"<urn:test:{number}>" for number in (0, 10, 11, 3, 4, 5, 6)]
+    assert sorted(gaps.drop("file").collect()) == [item for item in scan(data) if isinstance(item, Gap)]
+
+
 def test_records_of_other_writers_are_read():
     plain = (
         b"WARC/1.0\r\nwarc-type: metadata\r\nWARC-Record-ID: <a>\r\nWARC-Date: x\r\n"
