@@ -16,6 +16,7 @@ BLANK_LINE = b"\r\n\r\n"
 GZIP_MAGIC = b"\x1f\x8b\x08"
 VERSION_LINE = re.compile(rb"WARC/\d\.\d{1,2}\r\n")
 RECORD_START = re.compile(re.escape(GZIP_MAGIC) + b"|" + VERSION_LINE.pattern)
+FIELD_NAME = re.compile(r"[-!#$%&'*+.^_`|~0-9a-z]+")
 MANDATORY_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 
@@ -161,7 +162,7 @@ def _parse_fields(lines: str) -> dict[str, str]:
     for line in re.sub(r"\r\n[ \t]+", " ", lines).split("\r\n"):
         name, colon, value = line.partition(":")
         name = name.lower()
-        if not colon or name in MANDATORY_FIELDS and name in fields:
+        if not colon or not FIELD_NAME.fullmatch(name) or name in MANDATORY_FIELDS and name in fields:
             raise _Damage("header is malformed")
         fields[name] = value.strip()
     if any(name not in fields for name in MANDATORY_FIELDS):

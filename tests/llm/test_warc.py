@@ -81,6 +81,12 @@ def test_an_archive_inside_a_record_does_not_mislead_the_ranges(spark, tmp_path,
     assert sorted(gaps.drop("file").collect()) == [item for item in scan(data) if isinstance(item, Gap)]
 
 
+def test_junk_after_a_version_line_does_not_pass_for_a_field_of_the_next_record():
+    junk = b"WARC/1.1\r\n\x00\xff (not a name): "
+    gap, found = scan(junk + record(1, None))
+    assert gap == (0, len(junk), "header is malformed") and found.block == block(1)
+
+
 def test_records_of_other_writers_are_read():
     plain = (
         b"WARC/1.0\r\nwarc-type: metadata\r\nWARC-Record-ID: <a>\r\nWARC-Date: x\r\n"
