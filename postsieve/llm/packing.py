@@ -30,6 +30,7 @@ ship_with_tasks(__name__)
 
 CAPACITY = 2048
 WORDS_PER_CALL = 500
+BANDS_PER_ENTRY = 4
 
 
 class Slots(NamedTuple):
@@ -80,10 +81,8 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces do not have a length of 1 to {capacity}")
 
-    slots = np.array(plan_slots(histogram, capacity), np.int64).reshape(-1, len(Slots._fields))
-    plan = rows.sparkSession.createDataFrame(pa.table(list(slots.T), names=Slots._fields))
     ranked = number_rows(rows, ["doc_id", "piece", F.xxhash64(F.col("row").cast("string"))], within="length")
-    slotted = ranked.join(broadcast_if_small(plan), "length").withColumn("slot", F.expr("position - 1 - first_rank"))
+    slotted = _with_nearby_slots(ranked.withColumn("rank", F.col("position") - 1), plan_slots(histogram, capacity))
     return slotted.where("slot >= 0 AND slot < count").selectExpr(
         "row.*", "first_sequence + slot DIV each AS sequence_id", "first_offset + slot % each * length AS offset"
     )
@@ -128,6 +127,21 @@ def plan_slots(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
     return plan
 
 
+def _with_nearby_slots(ranked: DataFrame, plan: list[Slots]) -> DataFrame:
+    """Pair each piece with the plan's entries for its ``length`` near its ``rank``, and add its ``slot`` in each.
+
+    A short length that a third of all pieces have can fill the gaps of thousands of entries. Joining on bands of
+    ranks too keeps the pairs below twice the number of pieces, and the table a few times the size of the plan.
+    """
+    band_ranks = sum(slots.count for slots in plan) // (BANDS_PER_ENTRY * len(plan) or 1) + 1
+    columns = np.array(plan, np.int64).reshape(-1, len(Slots._fields)).T
+    entries = ranked.sparkSession.createDataFrame(pa.table(list(columns), names=Slots._fields))
+    bands = f"explode(sequence(first_rank DIV {band_ranks}, (first_rank + count - 1) DIV {band_ranks})) AS band"
+    banded = ranked.withColumn("band", F.expr(f"rank DIV {band_ranks}"))
+    paired = banded.join(broadcast_if_small(entries.selectExpr("*", bands)), ["length", "band"])
+    return paired.withColumn("slot", F.expr("rank - first_rank"))
+
+
 def _pieces(doc_ids: pa.Array, ids: Ragged, end_id: int, capacity: int) -> pa.RecordBatch:
     tokens, sizes = np.insert(ids.values.astype("<u4"), ids.offsets[1:], end_id), ids.lengths + 1
     counts = -(-sizes // capacity)

@@ -77,6 +77,15 @@ def test_a_hot_length_with_ties_fills_sequences_without_gaps(spark, many_partiti
         assert sequence.tokens == b"".join(bytes([64 + length]) * 4 * length for length in sequence.lengths)
 
 
+def test_a_hot_short_length_fills_the_gaps_of_many_plan_entries(spark, many_partitions):
+    lengths = [*range(130, 250), *[3] * 4_000]
+    assert sum(slots.length == 3 for slots in plan_slots(Counter(lengths), 256)) > 100
+    pieces = spark.createDataFrame(list(enumerate(lengths)), "doc_id bigint, length bigint").selectExpr("*", "0 piece")
+    rows = place_pieces(pieces, capacity=256).collect()
+    assert sorted((row.doc_id, row.length) for row in rows) == list(enumerate(lengths))
+    assert gapless_fills((row.sequence_id, row.offset, row.length) for row in rows) == fills_one_by_one(lengths, 256)
+
+
 def test_pieces_that_cannot_fit_are_refused(spark):
     with pytest.raises(ValueError, match="2 pieces"):
         place_pieces(spark.range(6).selectExpr("id AS doc_id", "0 AS piece", "id AS length"), capacity=4)
