@@ -9,9 +9,11 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from postsieve.session import LARGE_ROW_SETTINGS, temporary_defaults
-from postsieve.sources.files import TemporaryFolder
+from postsieve.sources.files import Folder, TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Less decoded Parquet than this does not repay the start of a task, nor a file of its own in each table of a store.
+LEAST_TASK_BYTES = 4 << 20
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -55,9 +57,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_decoded(rows: DataFrame) -> DataFrame:
-    """``materialize`` for rows decoded from landed input, which is read in small batches for just this step."""
-    with temporary_defaults(rows.sparkSession, LARGE_ROW_SETTINGS):
-        return materialize(rows)
+    """``materialize`` for rows decoded from landed input, which is read in small batches for just this step.
+
+    Decoding is spread over all cores however little there is. What follows gets only as many tasks as it can fill.
+    """
+    spark, path = rows.sparkSession, new_path(rows.sparkSession, "table")
+    with temporary_defaults(spark, LARGE_ROW_SETTINGS):
+        decoded = write_table(rows, path)
+    tasks = Folder(spark, path).size() // LEAST_TASK_BYTES + 1
+    return decoded.coalesce(tasks) if tasks < spark.sparkContext.defaultParallelism else decoded
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -30,6 +30,10 @@ class Folder:
         entries = self._fs.globStatus(self._to_path(self._root, pattern)) or []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self) -> int:
+        """The bytes of all files under the folder."""
+        return self._fs.getContentSummary(self._root).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._to_path(self._root, name))
         try:

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from postsieve import Store, get_spark
+from postsieve import Store, get_spark, scratch
 from tests.support.awkward import write_awkward_tables
 from tests.support.builders import write_tables
 from tests.support.compare import rows_of
@@ -79,8 +79,9 @@ def configure(spark):
 
 
 @pytest.fixture
-def many_partitions(configure):
-    """Keep small data in several partitions after a shuffle, as large data would be."""
+def many_partitions(configure, monkeypatch):
+    """Keep small data in several partitions after a shuffle and after decoding, as large data would be."""
+    monkeypatch.setattr(scratch, "LEAST_TASK_BYTES", 1)
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 

@@ -6,6 +6,7 @@ from postsieve.operators import events, integrity
 from postsieve.plans import ingest, snapshots, upkeep
 from postsieve.queries.dataset import RUN_TIME, Dataset
 from postsieve.queries.upkeep_sql import ADVANCE_CURSORS, CURSOR_FROM_UID_LOG
+from postsieve.sources.files import Folder
 from postsieve.sources.tables import (
     EVENTS,
     IDENTIFIERS,
@@ -238,3 +239,13 @@ def test_skipped_backlog_and_seeded_cursors_reach_the_store(data):
     upkeep.seed_cursors(seeded, data.read(UID_LOG_LINES), RUN_TIME)
     assert_cursors_are(skipped, ADVANCE_CURSORS, data.folder)
     assert_cursors_are(seeded, CURSOR_FROM_UID_LOG, data.folder)
+
+
+def test_a_small_batch_adds_one_file_per_table_with_the_rows_that_many_tasks_would_write(spark, data, request):
+    compact = ingest_all(data, data.working_store())
+    request.getfixturevalue("many_partitions")
+    spread = ingest_all(data, data.working_store())
+    for table in (EVENTS, IDENTIFIERS, RECIPIENTS, INGEST_LOG):
+        few, many = (len(Folder(spark, run.written[table]).names("*.parquet")) for run in (compact, spread))
+        assert few == 1 < many
+        assert_same_rows(compact.added(table), rows_of(spread.added(table)))

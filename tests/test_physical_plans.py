@@ -77,7 +77,7 @@ def test_input_of_many_splits_is_decoded_without_any_shuffle(spark, sample_dir,
     assert shuffle_keys(plan_of(decoding.mail_payloads(spark, sample_dir))) == []
 
 
-def test_a_batch_narrows_the_store_before_it_is_shuffled(spark, sample_dir, plan_of):
+def test_a_batch_narrows_the_store_before_it_is_shuffled(spark, sample_dir, plan_of, many_partitions):
     data = Dataset(spark, sample_dir)
     claims = events.event_identifiers(dedupe.identities(data.incoming_bounces()), [])
     plan = plan_of(ingest.history_of(data.store).relevant_to(claims, events.IDENTIFIER_KINDS))
