@@ -1,11 +1,16 @@
 """Wordings by which common licences are recognised, under their SPDX identifiers."""
 
+import re
+from importlib import resources
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
+    """A wording. One given ``in_full`` has no say in the term weights, as its everyday words would drown notices."""
+
     license: str
     text: str
+    in_full: bool = False
 
 
 # The names by which one-line notices refer to each licence.
@@ -123,11 +128,58 @@ file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
     "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
 
+# The published texts of the long licences. Earlier versions are included lest they pass for their successors.
+STOCK_TEXTS = {
+    file.name.removesuffix(".txt"): file.read_text(encoding="utf-8")
+    for file in sorted((resources.files(__package__) / "license_texts").iterdir(), key=lambda file: file.name)
+}
+
+_NETWORK_CLAUSE = """\
+Remote Network Interaction; Use with the GNU General Public License.
+Notwithstanding any other provision of this License, if you modify the
+Program, your modified version must prominently offer all users
+interacting with it remotely through a computer network (if your version
+supports such interaction) an opportunity to receive the Corresponding
+Source of your version by providing access to the Corresponding Source
+from a network server at no charge, through some standard or customary
+means of facilitating copying of software."""
+
+_NON_COMMERCIAL_CLAUSE = """\
+NonCommercial means not primarily intended for or directed towards
+commercial advantage or monetary compensation. For purposes of
+this Public License, the exchange of the Licensed Material for
+other material subject to Copyright and Similar Rights by digital
+file-sharing or similar means is NonCommercial provided there is
+no payment of monetary compensation in connection with the exchange.
+produce, reproduce, and Share Adapted Material for NonCommercial purposes only."""
+
+_NO_DERIVATIVES_CLAUSE = """\
+produce and reproduce, but not Share, Adapted Material.
+For the avoidance of doubt, You do not have permission under
+this Public License to Share Adapted Material."""
+
+
+def _sibling(license: str, name: str, new_name: str, clause: str) -> str:
+    renamed = re.sub(r"\s+".join(map(re.escape, name.split())), new_name, STOCK_TEXTS[license], flags=re.IGNORECASE)
+    return f"{renamed}\n{clause}"
+
+
+# Four licences share nearly all their text with a sibling. Each is that text under its own name, plus its own clause.
+FULL_TEXTS = STOCK_TEXTS | {
+    "AGPL-3.0": _sibling("GPL-3.0", "GNU General", "GNU Affero General", _NETWORK_CLAUSE),
+    "CC-BY-NC-4.0": _sibling("CC-BY-4.0", "Attribution 4.0", "Attribution-NonCommercial 4.0", _NON_COMMERCIAL_CLAUSE),
+    "CC-BY-ND-4.0": _sibling("CC-BY-4.0", "Attribution 4.0", "Attribution-NoDerivatives 4.0", _NO_DERIVATIVES_CLAUSE),
+    "CC-BY-NC-SA-4.0": _sibling(
+        "CC-BY-SA-4.0", "ShareAlike 4.0", "NonCommercial-ShareAlike 4.0", _NON_COMMERCIAL_CLAUSE
+    ),
+}
+
 # Not a licence but the lack of one. It often stands beside a licence, and so counts only where none is found.
 NO_GRANT = "LicenseRef-All-Rights-Reserved"
 
 COMMON_LICENSES = (
     *(Template(license, text) for license, text in TEXTS.items()),
+    *(Template(license, text, in_full=True) for license, text in FULL_TEXTS.items()),
     *(Template(license, f"SPDX-License-Identifier: {license}") for license in NAMES),
     *(
         Template(license, f"{opening} under the {name}.")

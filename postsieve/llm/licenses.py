@@ -18,6 +18,8 @@ from postsieve.operators.skew import salted_lookup
 from postsieve.scratch import materialize
 
 MIN_SCORE = 0.7
+# A longer licence file spells out terms of its own, and a single line in it may well name another licence.
+LONG_FILE_CHARS = 2_000
 
 LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]+(\.\d+)*)?(\.(txt|md|rst|lesser))?\z"
 # Words of which at least one is in each line that says something about a licence.
@@ -34,8 +36,9 @@ def scan_licenses(
 
     A file's header is all its lines with legal words, wherever they stand. Tried in turn are the whole text of a
     licence file, the header, and each header line; the first to reach ``min_score`` decides by its best template,
-    and ties go to the first licence in the alphabet. A file without a match inherits from the best licence file of
-    the nearest folder, its own included, in the same repository. Otherwise the licence is null.
+    and ties go to the first licence in the alphabet. In a long licence file, one line can reserve all rights but not
+    grant a licence. A file without a match inherits from the best licence file of the nearest folder, its own
+    included, in the same repository. Otherwise the licence is null.
 
     A null text is empty, a null repository is one of its own, and a file without a path inherits nothing. Repeated
     rows each get their result.
@@ -53,14 +56,15 @@ def scan_licenses(
     notice = F.when(F.col("is_license_file"), F.col("text")).when(F.col("text").rlike(LEGAL_WORDS), _header("text"))
     rows = materialize(
         evaluate_once(lowered.withColumn("notice", notice))
-        .withColumns({"row": F.col("row").dropFields("text"), "key": sha256(F.col("notice"))})
+        .withColumn("is_long", F.col("is_license_file") & (F.length("notice") > LONG_FILE_CHARS))
+        .withColumns({"row": F.col("row").dropFields("text"), "key": sha256(F.expr("string(is_long) || notice"))})
         .withColumn("row_id", F.monotonically_increasing_id())
         .drop("text")
     )
 
-    notices = rows.where("key IS NOT NULL").select("key", "notice").dropDuplicates(["key"])
+    notices = rows.where("key IS NOT NULL").select("key", "is_long", "notice").dropDuplicates(["key"])
     matches = _best_matches(notices, _template_vectors(files.sparkSession, templates), min_score)
-    rows = rows.drop("notice")
+    rows = rows.drop("is_long", "notice")
     with_notice = materialize(salted_lookup(rows.where("key IS NOT NULL"), matches, ["key"], "row_id", "left"))
     licensed = with_notice.where("license IS NOT NULL").withColumns({"license_path": path, "inherited": F.lit(False)})
     others = rows.where("key IS NULL").unionByName(with_notice.where("license IS NULL").select(rows.columns))
@@ -89,14 +93,16 @@ def _unit_length(weights: DataFrame, *keys: str) -> Column:
 
 def _template_vectors(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
     """For each ``term``, its ``idf`` and its ``weights`` in the unit vectors of the templates and of their headers."""
-    literal = F.lit([list(template) for template in templates]).cast("array<array<string>>")
-    pairs = spark.range(1).select(F.explode(literal).alias("pair"))
-    texts = pairs.selectExpr("pair[0] AS license", "lower(pair[1]) AS text")
-    passages = texts.select("license", F.explode(F.array("text", _header("text"))).alias("passage")).distinct()
-    terms = _term_frequencies(passages.withColumn("template", F.xxhash64("passage")), "license", "template")
-
-    licenses_with_term = F.size(F.collect_set("license").over(Window.partitionBy("term")))
-    idf = 1 + F.log((1 + len({template.license for template in templates})) / (1 + licenses_with_term))
+    literal = F.lit([list(map(str, template)) for template in templates]).cast("array<array<string>>")
+    given = spark.range(1).select(F.explode(literal).alias("fields"))
+    texts = given.selectExpr("fields[0] AS license", "lower(fields[1]) AS text", "boolean(fields[2]) AS in_full")
+    passages = texts.select("license", "in_full", F.explode(F.array("text", _header("text"))).alias("passage"))
+    numbered = passages.distinct().withColumn("template", F.xxhash64("passage", "in_full"))
+    terms = _term_frequencies(numbered, "license", "template", "in_full")
+
+    licenses = len({template.license for template in templates if not template.in_full})
+    with_term = F.size(F.collect_set(F.when(~F.col("in_full"), F.col("license"))).over(Window.partitionBy("term")))
+    idf = F.when(with_term > 0, 1 + F.log((1 + licenses) / (1 + with_term))).otherwise(1.0)
     weights = terms.withColumn("idf", idf).withColumn("weight", F.col("tf") * F.col("idf"))
     units = weights.withColumn("template_weight", _unit_length(weights, "license", "template"))
     postings = F.collect_list(F.struct("license", "template", "template_weight")).alias("weights")
@@ -107,12 +113,13 @@ def _best_matches(notices: DataFrame, vectors: DataFrame, min_score: float) -> D
     """The ``license`` and ``score`` of each ``key`` that has one. All steps reuse the partitioning by key."""
     header = _header("notice")
     widest_first = F.concat(F.array("notice", header), F.array_distinct(F.split(header, "\n")))
-    passages = notices.select("key", F.posexplode(widest_first))
-    terms = _term_frequencies(passages.toDF("key", "number", "passage"), "key", "number").join(vectors, "term", "left")
+    passages = notices.select("key", "is_long", F.posexplode(widest_first).alias("number", "passage"))
+    terms = _term_frequencies(passages, "key", "is_long", "number").join(vectors, "term", "left")
     weights = terms.withColumn("weight", F.col("tf") * F.coalesce("idf", F.lit(1.0)))
     cosines = (
         weights.withColumn("unit", _unit_length(weights, "key", "number"))
-        .select("key", "number", "unit", F.inline("weights"))
+        .select("key", "is_long", "number", "unit", F.inline("weights"))
+        .where(~F.col("is_long") | (F.col("number") < 2) | (F.col("license") == NO_GRANT))
         .groupBy("key", "number", "license", "template")
         .agg(F.round(F.sum(F.col("unit") * F.col("template_weight")), 6).alias("score"))
     )
