@@ -5,7 +5,9 @@ come from the templates alone, so a file's result does not depend on which other
 built-in functions are used, and no text is shuffled but the distinct notices.
 """
 
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Sequence
+from math import ceil, log2
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,11 +24,16 @@ MIN_SCORE = 0.7
 LONG_FILE_CHARS = 2_000
 
 LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]+(\.\d+)*)?(\.(txt|md|rst|lesser))?\z"
-# Words of which at least one is in each line that says something about a licence.
+# Lines with these words are also read together, as a header. They have no say in which lines are scored alone.
 LEGAL_WORDS = (
     "licen[cs]|copyright|rights reserved|permission|warrant|redistribut|endorse|public domain|released under|terms of"
 )
 WORD = r"\p{L}+|\d+(?:\.\d+)*"
+LINE_END = r"[\r\n]+"
+SENTENCE_END = r"""[.!?]["'\p{Pe}\p{Pf}]*[\s\p{Z}]+|[。！？]"""
+SCORE_DIGITS = 6
+# Terms with a smaller share of a template are not listed one by one, but all count as the heaviest of them.
+LIGHT_SHARE = 2**-11
 
 
 def scan_licenses(
@@ -35,10 +42,10 @@ def scan_licenses(
     """Replace the ``text`` of rows with ``repo`` and ``path`` by ``license, score, license_path, inherited``.
 
     A file's header is all its lines with legal words, wherever they stand. Tried in turn are the whole text of a
-    licence file, the header, and each header line; the first to reach ``min_score`` decides by its best template,
-    and ties go to the first licence in the alphabet. In a long licence file, one line can reserve all rights but not
-    grant a licence. A file without a match inherits from the best licence file of the nearest folder, its own
-    included, in the same repository. Otherwise the licence is null.
+    licence file, the header, and every line and every sentence within a line; the first to reach ``min_score`` decides
+    by its best template, and ties go to the first licence in the alphabet. In a long licence file, one line or
+    sentence can reserve all rights but not grant a licence. A file without a match inherits from the best licence file
+    of the nearest folder, its own included, in the same repository. Otherwise the licence is null.
 
     A null text is empty, a null repository is one of its own, and a file without a path inherits nothing. Repeated
     rows each get their result.
@@ -53,18 +60,21 @@ def scan_licenses(
         is_license_file=is_license_file,
         folder=F.when(path.isNotNull(), F.array_prepend(folders, F.col("repo").cast("string"))),
     )
-    notice = F.when(F.col("is_license_file"), F.col("text")).when(F.col("text").rlike(LEGAL_WORDS), _header("text"))
+    vectors = _template_vectors(files.sparkSession, templates)
+    may_reach = _may_reach("line", vectors, min_score)
+    telling = F.expr(f"filter(lines, line -> line RLIKE '{LEGAL_WORDS}' OR {may_reach})")
+    notice = F.when(F.col("is_license_file"), F.col("text")).otherwise(F.array_join(telling, "\n"))
+    key = F.when(F.col("notice") != "", sha256(F.expr("string(is_license_file) || notice")))
     rows = materialize(
-        evaluate_once(lowered.withColumn("notice", notice))
-        .withColumn("is_long", F.col("is_license_file") & (F.length("notice") > LONG_FILE_CHARS))
-        .withColumns({"row": F.col("row").dropFields("text"), "key": sha256(F.expr("string(is_long) || notice"))})
+        evaluate_once(lowered.withColumn("lines", F.split("text", LINE_END)).withColumn("notice", notice))
+        .withColumns({"row": F.col("row").dropFields("text"), "key": key})
         .withColumn("row_id", F.monotonically_increasing_id())
-        .drop("text")
+        .drop("text", "lines")
     )
 
-    notices = rows.where("key IS NOT NULL").select("key", "is_long", "notice").dropDuplicates(["key"])
-    matches = _best_matches(notices, _template_vectors(files.sparkSession, templates), min_score)
-    rows = rows.drop("is_long", "notice")
+    notices = rows.where("key IS NOT NULL").select("key", "is_license_file", "notice").dropDuplicates(["key"])
+    matches = _best_matches(notices, vectors, may_reach, min_score)
+    rows = rows.drop("notice")
     with_notice = materialize(salted_lookup(rows.where("key IS NOT NULL"), matches, ["key"], "row_id", "left"))
     licensed = with_notice.where("license IS NOT NULL").withColumns({"license_path": path, "inherited": F.lit(False)})
     others = rows.where("key IS NULL").unionByName(with_notice.where("license IS NULL").select(rows.columns))
@@ -75,15 +85,63 @@ def scan_licenses(
 
 
 def _header(text: str) -> Column:
-    return F.array_join(F.filter(F.split(text, r"[\r\n]+"), lambda line: line.rlike(LEGAL_WORDS)), "\n")
+    return F.array_join(F.filter(F.split(text, LINE_END), lambda line: line.rlike(LEGAL_WORDS)), "\n")
+
+
+def _words(passage: str) -> str:
+    plain = rf"regexp_replace(replace({passage}, 'licence', 'license'), r'\.0(?<=\d\.0)\b', '')"
+    return f"regexp_extract_all({plain}, r'{WORD}', 0)"
+
+
+def _terms(words: str) -> str:
+    return f"concat({words}, array_compact(transform({words}, (word, at) -> word || ' ' || get({words}, at + 1))))"
+
+
+def _may_reach(line: str, vectors: DataFrame, min_score: float) -> str:
+    """A SQL condition that holds if a lower-case line, or any run of its words, can reach ``min_score``.
+
+    A term's share is its squared weight in a template's unit vector, and a squared cosine is at most the sum of the
+    shares of the passage's terms. Templates of like size are tested together by their largest shares, shares are
+    rounded up, and words that no template has are skipped. Each of these can only let more lines pass.
+    """
+    groups = defaultdict(dict)
+    postings = vectors.select("term", F.inline("weights")).collect()
+    sizes = Counter((license, template) for _, license, template, _ in postings)
+    for term, license, template, weight in postings:
+        shares = groups[sizes[license, template].bit_length() // 2]
+        shares[term] = max(shares.get(term, 0), weight**2)
+    if not groups:
+        return "false"
+
+    least = max(min_score - 10**-SCORE_DIGITS, 0) ** 2
+    enough = " OR ".join(_shares_reach("terms", shares, least) for shares in groups.values())
+    has_enough = f"exists(array(array_distinct({_terms('words')})), terms -> {enough})"
+    vocabulary = _listed({term for term, *_ in postings if " " not in term})
+    known = f"filter({_words(line)}, word -> word IN {vocabulary})"
+    return f"exists(array({known}), words -> size(words) > 0 AND {has_enough})"
+
+
+def _shares_reach(terms: str, shares: dict[str, float], least: float) -> str:
+    """Shares are rounded up to a few levels, as Spark hashes the values of an IN list but scans the keys of a map."""
+    levels = defaultdict(list)
+    for term, share in shares.items():
+        if share >= LIGHT_SHARE:
+            levels[min(2 ** (ceil(3 * log2(share)) / 3), ceil(32 * share) / 32)].append(term)
+    light = max((share for share in shares.values() if share < LIGHT_SHARE), default=0)
+    cases = " ".join(f"WHEN term IN {_listed(levels[level])} THEN {level}D" for level in sorted(levels, reverse=True))
+    share = f"CASE {cases} ELSE {light}D END" if cases else f"{light}D"
+    total = f"aggregate({terms}, 0D, (total, term) -> total + {share})"
+    return f"size({terms}) >= {int(least / max(shares.values()))} AND {total} >= {least}D"
+
+
+def _listed(terms: Iterable[str]) -> str:
+    return "(" + ", ".join(f"'{term}'" for term in sorted(terms)) + ")"
 
 
 def _term_frequencies(passages: DataFrame, *keys: str) -> DataFrame:
     """The damped frequency ``tf`` of each ``term`` in each lower-case ``passage``."""
-    plain = F.regexp_replace(F.replace("passage", F.lit("licence"), F.lit("license")), r"(?<=\d)\.0\b", "")
-    words = evaluate_once(passages.select(*keys, F.regexp_extract_all(plain, F.lit(WORD), 0).alias("words")))
-    terms = F.expr("concat(words, array_compact(transform(words, (word, at) -> word || ' ' || get(words, at + 1))))")
-    occurrences = words.select(*keys, F.explode(terms).alias("term"))
+    words = evaluate_once(passages.selectExpr(*keys, f"{_words('passage')} AS words"))
+    occurrences = words.selectExpr(*keys, f"explode({_terms('words')}) AS term")
     return occurrences.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
@@ -109,19 +167,26 @@ def _template_vectors(spark: SparkSession, templates: Sequence[Template]) -> Dat
     return broadcast_if_small(materialize(units.groupBy("term", "idf").agg(postings)))
 
 
-def _best_matches(notices: DataFrame, vectors: DataFrame, min_score: float) -> DataFrame:
+def _best_matches(notices: DataFrame, vectors: DataFrame, may_reach: str, min_score: float) -> DataFrame:
     """The ``license`` and ``score`` of each ``key`` that has one. All steps reuse the partitioning by key."""
-    header = _header("notice")
-    widest_first = F.concat(F.array("notice", header), F.array_distinct(F.split(header, "\n")))
-    passages = notices.select("key", "is_long", F.posexplode(widest_first).alias("number", "passage"))
-    terms = _term_frequencies(passages, "key", "is_long", "number").join(vectors, "term", "left")
+    lines = F.split("notice", LINE_END)
+    sentences = F.flatten(F.transform(lines, lambda line: F.split(line, SENTENCE_END)))
+    whole = F.when(F.col("is_license_file"), F.col("notice")).otherwise("")
+    widest_first = F.concat(F.array(whole, _header("notice")), F.expr(f"filter(pieces, line -> {may_reach})"))
+    is_long = (F.length(whole) > LONG_FILE_CHARS).alias("is_long")
+    cut = notices.withColumn("pieces", F.array_union(lines, sentences))
+    listed = evaluate_once(cut.select("key", is_long, widest_first.alias("passages")))
+    passages = listed.select("key", "is_long", F.posexplode("passages").alias("number", "passage"))
+    terms = _term_frequencies(passages, "key", "is_long", "number").join(vectors.drop("weights"), "term", "left")
     weights = terms.withColumn("weight", F.col("tf") * F.coalesce("idf", F.lit(1.0)))
+    # The long lists of template weights are joined only after the window, which would otherwise sort and spill them.
     cosines = (
         weights.withColumn("unit", _unit_length(weights, "key", "number"))
+        .join(vectors.drop("idf"), "term")
         .select("key", "is_long", "number", "unit", F.inline("weights"))
         .where(~F.col("is_long") | (F.col("number") < 2) | (F.col("license") == NO_GRANT))
         .groupBy("key", "number", "license", "template")
-        .agg(F.round(F.sum(F.col("unit") * F.col("template_weight")), 6).alias("score"))
+        .agg(F.round(F.sum(F.col("unit") * F.col("template_weight")), SCORE_DIGITS).alias("score"))
     )
     preference = F.struct(F.col("license") == NO_GRANT, F.least("number", F.lit(2)), -F.col("score"), "license")
     best = F.min_by(F.struct("license", "score"), preference).alias("best")
