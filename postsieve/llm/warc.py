@@ -129,7 +129,8 @@ def read_archives(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYT
     """Scan the ".warc" and ".warc.gz" files under a folder. An empty file or folder holds nothing.
 
     A record must pass its gzip checksum, header, length and block digest checks. Damage costs only the records that
-    it touches: their bytes are listed as gaps and logged, and the scan resumes at the next valid record.
+    it touches: their bytes are listed as gaps and logged, and the scan resumes at the next valid record, also within
+    a gzip member. One checksum covers a whole member, so where that fails, none of its records can be trusted.
 
     A large file is shared among tasks in ranges of ``range_bytes``, with the same result as one scan from its start.
     """

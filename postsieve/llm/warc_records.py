@@ -21,9 +21,11 @@ MANDATORY_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length"
 DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 
 MAX_HEADER_BYTES = 16 << 20
-# A Spark row cannot hold much more. The limit also stops a damaged or hostile member from inflating without end.
+# A Spark row cannot hold much more.
 MAX_RECORD_BYTES = 1 << 30
 _STEP = 1 << 13
+# A member with more content is not kept in memory while its checksum is tested, but inflated a second time.
+_KEPT_BYTES = 16 << 20
 
 # Gives up to ``size`` bytes from ``offset``, and fewer only at the end of the input.
 ReadAt = Callable[[int, int], bytes]
@@ -39,7 +41,10 @@ class Record(NamedTuple):
 
 
 class Gap(NamedTuple):
-    """Bytes that belong to no valid record, and the check that failed at the first of them."""
+    """Bytes that belong to no valid record, and the check that failed at the first of them.
+
+    A gzip member with damage between valid records is one gap, with the same ``offset`` and ``length`` as those.
+    """
 
     offset: int
     length: int
@@ -50,6 +55,30 @@ class _Damage(Exception):
     pass
 
 
+class _Stream:
+    """Serves reads from pieces that come in order, and holds only the bytes after the last place skipped to."""
+
+    def __init__(self, pieces: Iterator[bytes], size: int):
+        self._pieces, self._size, self._start, self._buffer = pieces, size, 0, bytearray()
+
+    def read(self, offset: int, size: int) -> bytes:
+        end = min(offset + size, self._size)
+        if offset >= end:
+            return b""
+        while self._start + len(self._buffer) < end:
+            self._buffer += next(self._pieces)
+        return bytes(memoryview(self._buffer)[offset - self._start : end - self._start])
+
+    def skip_to(self, offset: int) -> None:
+        passed = min(offset - self._start, len(self._buffer))
+        del self._buffer[:passed]
+        self._start += passed
+
+    def skip_and_read(self, offset: int, size: int) -> bytes:
+        self.skip_to(offset)
+        return self.read(offset, size)
+
+
 def format_record(headers: Mapping[str, str], block: bytes, gzip_level: int | None) -> bytes:
     """A record with its length and block digest; as a gzip member of its own, unless the level is None."""
     fields = {**headers, "WARC-Block-Digest": labelled_sha1(hashlib.sha1(block).digest()), "Content-Length": len(block)}
@@ -88,7 +117,8 @@ def salvage(read: ReadAt, size: int, start: int = 0, stop: int | None = None) ->
     offset, gap, in_step = start, None, start == 0
     while offset < (horizon := size if in_step else stop):
         try:
-            records = _member_at(read, offset) if read(offset, 3) == GZIP_MAGIC else [_record_at(read, offset)]
+            found = _member_at(read, offset) if read(offset, 3) == GZIP_MAGIC else iter([_record_at(read, offset)])
+            first = next(found)
         except _Damage as damage:
             if in_step and not gap:
                 gap = Gap(offset, 0, str(damage))
@@ -98,38 +128,58 @@ def salvage(read: ReadAt, size: int, start: int = 0, stop: int | None = None) ->
             yield gap._replace(length=offset - gap.offset)
         if offset >= stop:
             return
-        yield from records
-        offset, gap, in_step = offset + records[0].length, None, True
+        yield first
+        yield from found
+        offset, gap, in_step = offset + first.length, None, True
     if gap:
         yield gap._replace(length=size - gap.offset)
 
 
-def _next_start(read: ReadAt, offset: int, horizon: int) -> int:
+def _next_start(read: ReadAt, offset: int, horizon: int, marker: re.Pattern = RECORD_START) -> int:
     for start in range(offset, horizon, _STEP):
-        if found := RECORD_START.search(read(start, _STEP + len(b"WARC/0.18\r\n"))):
+        if found := marker.search(read(start, _STEP + len(b"WARC/0.18\r\n"))):
             return start + found.start()
     return horizon
 
 
-def _member_at(read: ReadAt, offset: int) -> list[Record]:
-    inflater, content, end = zlib.decompressobj(zlib.MAX_WBITS | 16), bytearray(), offset
+def _inflate(read: ReadAt, offset: int) -> Iterator[tuple[bytes, int]]:
+    """The content of a gzip member in pieces, each with the offset up to which the member has been read."""
+    inflater = zlib.decompressobj(zlib.MAX_WBITS | 16)
     while not inflater.eof:
-        if not (compressed := read(end, _STEP)):
+        if not (compressed := read(offset, _STEP)):
             raise _Damage("gzip member is cut short")
         try:
-            content += inflater.decompress(compressed)
+            piece = inflater.decompress(compressed)
         except zlib.error:
             raise _Damage("gzip member is corrupt") from None
-        if len(content) > MAX_RECORD_BYTES:
-            raise _Damage("gzip member is too large")
-        end += len(compressed) - len(inflater.unused_data)
-
-    records, place = [], 0
-    while place < len(content) or not records:
-        record = _record_at(lambda start, size: bytes(content[start : start + size]), place)
-        records.append(record._replace(offset=offset, length=end - offset))
+        offset += len(compressed) - len(inflater.unused_data)
+        yield piece, offset
+
+
+def _member_at(read: ReadAt, offset: int) -> Iterator[Record | Gap]:
+    """The valid records of a member, then a gap if it holds anything else. It raises only before the first record."""
+    kept, size = [], 0
+    for piece, end in _inflate(read, offset):
+        size += len(piece)
+        if size <= _KEPT_BYTES:
+            kept.append(piece)
+    content = _Stream(iter(kept) if size <= _KEPT_BYTES else (piece for piece, _ in _inflate(read, offset)), size)
+
+    place, record, problem = 0, None, None
+    while place < size:
+        content.skip_to(place)
+        try:
+            record = _record_at(content.read, place)
+        except _Damage as damage:
+            problem = problem or str(damage)
+            place = _next_start(content.skip_and_read, place + 1, size, VERSION_LINE)
+            continue
+        yield record._replace(offset=offset, length=end - offset)
         place += record.length
-    return records
+    if not record:
+        raise _Damage(problem or "no version line")
+    if problem:
+        yield Gap(offset, end - offset, problem)
 
 
 def _record_at(read: ReadAt, offset: int) -> Record:

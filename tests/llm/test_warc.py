@@ -2,6 +2,8 @@
 
 import gzip
 import random
+import tracemalloc
+import zlib
 from datetime import UTC, datetime
 from itertools import pairwise
 
@@ -9,7 +11,7 @@ import pytest
 
 from postsieve.llm import queries, queries_sql
 from postsieve.llm.warc import read_archives, resolve_revisits, write_archives
-from postsieve.llm.warc_records import Gap, Record, format_record, salvage
+from postsieve.llm.warc_records import MAX_RECORD_BYTES, Gap, Record, format_record, salvage
 from tests.llm.support import prose, with_clashing_columns
 from tests.support.compare import assert_same_rows, run_sql
 
@@ -81,6 +83,30 @@ def test_an_archive_inside_a_record_does_not_mislead_the_ranges(spark, tmp_path,
     assert sorted(gaps.drop("file").collect()) == [item for item in scan(data) if isinstance(item, Gap)]
 
 
+def test_damage_within_a_member_spares_its_other_records():
+    records = [record(number, None) for number in range(4)]
+    for victim, own in enumerate(records):
+        for damaged in (own[:-20], own[5:], own.replace(b" end", b" END"), bytes(50_000)):
+            member = gzip.compress(b"".join([*records[:victim], damaged, *records[victim + 1 :]]))
+            found = scan(member + record(4, 6))
+            blocks = [item.block for item in found if isinstance(item, Record)]
+            assert blocks == [block(number) for number in range(5) if number != victim]
+            assert [item[:2] for item in found if isinstance(item, Gap)] == [(0, len(member))]
+
+
+def test_a_member_larger_than_any_record_is_read_as_a_stream():
+    plain, deflater = record(0, None, bytes(1 << 20)), zlib.compressobj(1, wbits=zlib.MAX_WBITS | 16)
+    count = MAX_RECORD_BYTES // len(plain) + 2
+    data = b"".join(deflater.compress(plain) for _ in range(count)) + deflater.flush()
+    tracemalloc.start()
+    try:
+        kinds = [type(item) for item in salvage(lambda offset, size: data[offset : offset + size], len(data))]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert kinds == [Record] * count and peak < 64 << 20
+
+
 def test_junk_after_a_version_line_does_not_pass_for_a_field_of_the_next_record():
     junk = b"WARC/1.1\r\n\x00\xff (not a name): "
     gap, found = scan(junk + record(1, None))
