@@ -6,8 +6,8 @@ and efficient near duplicate detection in large web collections", 2008). A finge
 hashes of a text's spots. Repeats of a spot are numbered, so the Jaccard similarity of two arrays is that of the
 multisets.
 
-Case and punctuation are ignored. A text's first word is always an anchor. A null text, or one without letters or
-digits, has the empty fingerprint.
+Case and punctuation are ignored. A text's first word is always an anchor, and in a text without common words every
+word is one. A null text, or one without letters or digits, has the empty fingerprint.
 """
 
 from collections.abc import Callable
@@ -89,6 +89,7 @@ class SpotSigs(SetMeasure):
         is_anchor = common | run_starts(codes.owners)
         if self.longest_gap is not None:
             is_anchor |= places_in_runs(is_anchor) > self.longest_gap
+        is_anchor |= np.repeat(Ragged(common, codes.offsets).sums() == 0, codes.lengths)
         anchors = Ragged(np.arange(len(words)), codes.offsets).where(is_anchor)
         content = Ragged(words, codes.offsets).where(~common)
         owners, padded = anchors.owners, np.append(content.values, np.uint64(0))

@@ -19,7 +19,7 @@ def spots(text: str | None, chain: int = 2, distance: int = 1, longest_gap: floa
         seen += word not in common
         if word in common or place == 0:
             last_anchor = place
-        if not 0 < place - last_anchor <= longest_gap:
+        if not 0 < place - last_anchor <= longest_gap or len(content) == len(words):
             found[word, *content[seen + distance - 1 : seen + chain * distance : distance]] += 1
     return found
 
@@ -57,5 +57,11 @@ def test_classes_equal_brute_force_and_see_through_page_furniture(make_docs):
     assert_same_rows(spot_classes(docs, SpotSigs(longest_gap=None), block_rows=16), wanted)
 
 
+def test_short_texts_without_common_words_are_told_apart_after_their_opening(make_docs):
+    texts = ["red green blue cats sleep", "red green blue trains leave early", "Red, green, blue: cats sleep!"]
+    found = spot_classes(make_docs(list(enumerate(texts)))).collect()
+    assert sorted(map(tuple, found)) == [(0, 5, 0), (1, 6, 1), (2, 5, 0)]
+
+
 def test_no_rows(make_docs):
     assert spot_classes(make_docs([])).collect() == []
