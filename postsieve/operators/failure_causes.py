@@ -8,7 +8,7 @@ that it is a variant of. No number of groups is fixed beforehand, so a new kind
 
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postsieve.functions.diagnostics import diagnostic_wording, status_codes
@@ -117,16 +117,31 @@ def _voted_wordings(recipients: DataFrame) -> DataFrame:
     )
 
 
-def _variants(voted: DataFrame) -> DataFrame:
-    """The rare wordings that resemble a model: an established wording that is the main user of one of their words.
+def _rarest_words(voted: DataFrame) -> DataFrame:
+    """Of each wording, the ``size - ceil(VARIANT_SIMILARITY * size) + 1`` words that fewest established ones use.
 
-    Words carry a digest of their wording, since carrying a long text once per word would square its size.
+    Two wordings that reach the similarity share one of these. Words carry a ``digest`` of their wording, since carrying
+    a long text once per word would square its size.
     """
-    words = voted.select("wording", "bounces", "cause", F.explode(F.split("wording", " ")).alias("word"))
-    by_word = SaltedGroups(words.withColumn("wording", F.md5("wording")), ["word"], spread_by="wording")
-    models = by_word.agg(F.expr("max(struct(bounces, wording)) AS model")).where(f"model.bounces >= {FEWEST_VOTES}")
-    rare = by_word.join(models).where(f"bounces < {FEWEST_VOTES}")
-    pairs = rare.selectExpr("wording AS own", "model.wording AS other")
+    split = voted.selectExpr("md5(wording) AS digest", "bounces", "split(wording, ' ') AS words")
+    sized = split.selectExpr("digest", f"bounces >= {FEWEST_VOTES} AS established", "size(words) AS size", "words")
+    by_word = SaltedGroups(sized.withColumn("word", F.explode("words")).drop("words"), ["word"], spread_by="digest")
+    counted = by_word.join(by_word.agg(F.count_if("established").alias("users")))
+    from_commonest = F.row_number().over(Window.partitionBy("digest").orderBy(F.desc("users"), "word"))
+    rarest = counted.withColumn("rank", from_commonest).where(f"rank >= size * {VARIANT_SIMILARITY} AND users > 0")
+    return rarest.select("word", "digest", "size", "established")
+
+
+def _variants(voted: DataFrame) -> DataFrame:
+    """The rare wordings that resemble a model: the most similar of all established wordings."""
+    words = materialize(_rarest_words(voted))
+    models = words.where("established").selectExpr("word", "digest AS other", "size AS other_size")
+    rare = SaltedGroups(words.where("NOT established"), ["word"], spread_by="digest")
+    pairs = (
+        rare.join(rare.agg().join(models.hint("merge"), "word"))
+        .where(F.least("size", "other_size") >= F.greatest("size", "other_size") * VARIANT_SIMILARITY)
+        .selectExpr("digest AS own", "other")
+    )
 
     own = voted.selectExpr("md5(wording) AS own", "wording")
     other = voted.selectExpr("md5(wording) AS other", "wording AS variant_of", "cause AS model_cause")

@@ -49,6 +49,15 @@ def test_a_rare_variant_follows_its_model_and_is_not_new(by_wording):
     assert {row.wording: row.cause for row in by_wording.values() if row.is_new} == {"the sky is falling": "solarstorm"}
 
 
+def test_a_variant_finds_its_model_although_hotter_wordings_use_all_their_shared_words(spark, tmp_path):
+    bounces = Bounces()
+    for wording in ["quota exceeded"] * 5 + ["quota server is down today", "hop count exceeded on relay"] * 6:
+        bounces.add("a@x.test", subtype="MailboxFull" if wording == "quota exceeded" else "General", diagnostic=wording)
+    bounces.add("a@x.test", None, at(days=30), subtype=None, diagnostic="disk quota exceeded again")
+    rows = insights.diagnostic_clusters(spark, bounces.write(tmp_path)).where("bounces = 1").collect()
+    assert [(row.variant_of, row.cause, row.is_new) for row in rows] == [("quota exceeded", "mailbox full", False)]
+
+
 def test_wordings_that_point_nowhere_are_unspecific(by_wording):
     assert {wording for wording, row in by_wording.items() if row.cause == "unspecific"} == {"refused", ""}
 
