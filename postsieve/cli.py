@@ -211,7 +211,7 @@ def import_snapshot(spark: SparkSession, args: Arguments) -> None:
 
 @command("store input --force")
 def import_sqlite(spark: SparkSession, args: Arguments) -> None:
-    """Replace the store's content with that of a single-machine installation's SQLite file."""
+    """Replace the store's content with a folder of Parquet tables exported from an installation's SQLite file."""
     store = Store(spark, args.store)
     snapshots.import_sqlite(args.input, store, args.force)
     _show(snapshots.store_table_counts(store))

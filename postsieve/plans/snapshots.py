@@ -14,7 +14,7 @@ from postsieve.operators.events import conform_legacy_events
 from postsieve.operators.integrity import table_counts
 from postsieve.parallel import run_together
 from postsieve.sources.files import Folder
-from postsieve.sources.sqlite_file import read_sqlite_table
+from postsieve.sources.sqlite_export import read_sqlite_export
 from postsieve.sources.store import LAST_IMPORT, Store
 from postsieve.sources.tables import DERIVED_TABLES, EVENTS, STORE_TABLES, Table
 
@@ -99,8 +99,8 @@ def import_snapshot(snapshot: str, target: Store, force: bool = False) -> dict:
 
 
 def import_sqlite(path: str, target: Store, force: bool = False) -> None:
-    """As ``import_snapshot``, but from the SQLite file of a single-machine installation of any age."""
-    tables = {table: read_sqlite_table(target.spark, path, table) for table in STORE_TABLES}
+    """As ``import_snapshot``, but from a Parquet export of a single-machine installation's SQLite file of any age."""
+    tables = read_sqlite_export(target.spark, path)
     _replace_content(target, tables | {EVENTS: conform_legacy_events(tables[EVENTS])}, force)
 
 

@@ -5,6 +5,7 @@ import shutil
 import sqlite3
 from contextlib import closing
 
+import pandas as pd
 import pytest
 
 from postsieve import Store
@@ -85,8 +86,9 @@ def test_a_missing_or_malformed_manifest_is_refused(spark, snapshot, tmp_path, t
 
 
 def test_an_old_sqlite_file_is_imported_with_its_times_in_utc(occupied, tmp_path):
-    path = tmp_path / "old #1.sqlite3"
-    with closing(sqlite3.connect(path)) as database, database:
+    path = tmp_path / "old #1"
+    path.mkdir()
+    with closing(sqlite3.connect(tmp_path / "old.sqlite3")) as database, database:
         database.execute("CREATE TABLE bounce_events (id INTEGER PRIMARY KEY, imap_uid, subject, created_at)")
         events = [(number**2, number, f"Grüße {number}", "2025-03-09 02:30:00") for number in range(5_000)]
         database.executemany("INSERT INTO bounce_events VALUES (?, ?, ?, ?)", events)
@@ -94,7 +96,11 @@ def test_an_old_sqlite_file_is_imported_with_its_times_in_utc(occupied, tmp_path
         database.execute("CREATE TABLE aws_suppression_submissions (email_address, submitted_at, updated_at)")
         submission = ("a@x.test", None, "2025-03-01T01:00:00+01:00")
         database.execute("INSERT INTO aws_suppression_submissions VALUES (?, ?, ?)", submission)
+        for (name,) in database.execute("SELECT name FROM sqlite_master WHERE type = 'table'"):
+            pd.read_sql(f"SELECT * FROM {name}", database, dtype_backend="pyarrow").to_parquet(path / f"{name}.parquet")
 
+    with pytest.raises(FileNotFoundError, match="bounce_events.parquet"):
+        snapshots.import_sqlite(str(tmp_path / "old.sqlite3"), occupied, force=True)
     with pytest.raises(snapshots.TargetNotEmpty):
         snapshots.import_sqlite(str(path), occupied)
     snapshots.import_sqlite(str(path), occupied, force=True)
