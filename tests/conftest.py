@@ -53,7 +53,8 @@ def data_dir(request):
 @pytest.fixture(scope="session")
 def results(request, spark, data_dir):
     """A future of the rows of each selected test's ``query``. Small queries mostly wait, so several run at once."""
-    selected = {test.callspec.params["query"] for test in request.session.items if "results" in test.fixturenames}
+    tests = (test for test in request.session.items if {"results", "query"} <= set(test.fixturenames))
+    selected = {test.callspec.params["query"] for test in tests}
     with ThreadPoolExecutor(max_workers=4) as pool:
         return {query: pool.submit(lambda run=query: rows_of(run(spark, data_dir))) for query in selected}
 
