@@ -56,7 +56,7 @@ def cut_pieces(
     if capacity < 1:
         raise ValueError(f"The capacity must be positive: {capacity}")
     spark = docs.sparkSession
-    encoder = broadcast_with_code(spark, _Encoder(read_text(spark, tokenizer_path), by_word))
+    encoder = broadcast_with_code(spark, Encoder(read_text(spark, tokenizer_path), by_word))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,7 +158,7 @@ def _pieces(doc_ids: pa.Array, ids: Ragged, end_id: int, capacity: int) -> pa.Re
     )
 
 
-class _Encoder:
+class Encoder:
     """A tokenizer that each worker loads once, with its cache of words."""
 
     def __init__(self, definition: str, by_word: bool):

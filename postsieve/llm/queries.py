@@ -10,7 +10,18 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postsieve.llm import exact_dedup, language_id, minhash, packing, spotsigs, substring_dedup, warc
+from postsieve.llm import (
+    exact_dedup,
+    language_id,
+    minhash,
+    packing,
+    periodic_runs,
+    prefix_trie,
+    spotsigs,
+    substring_dedup,
+    token_shards,
+    warc,
+)
 from postsieve.llm.bpe import BytePairCodec
 from postsieve.llm.columns import whole_text
 from postsieve.scratch import new_path
@@ -18,6 +29,7 @@ from postsieve.scratch import new_path
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 0
+END_OF_SHARDED_DOCUMENT = 1
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +40,10 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/pages.parquet")
 
 
+def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/conversations.parquet")
+
+
 def vocabulary_path(name: str, folder: str | None = None) -> str:
     return f"{folder or 'file://' + os.path.abspath(os.environ['TOKENIZER_DIR'])}/{name}"
 
@@ -104,3 +120,39 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         *("page_id", "payload_bytes", "payload_digest", "record_type"),
         F.when(F.col("record_type") == "revisit", F.col("response_id")).alias("refers_to"),
     )
+
+
+def token_shard_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the documents' token ids as shards in the shared folder, and describe each document as it is read back."""
+    docs, folder = read_documents(spark, data_dir), new_path(spark, "token-shards")
+    tokenizer = vocabulary_path(WORD_TOKENIZER)
+    corpus = token_shards.write_shards(docs, folder, tokenizer, END_OF_SHARDED_DOCUMENT, by_word=True)
+    return corpus.documents().select("doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
+
+
+def run_summary(docs: DataFrame) -> DataFrame:
+    """Per document, its number of periodic runs, the first of the longest, and digests of all runs and of the rest."""
+    longest = "array_min(transform(runs, run -> struct(-run.length, run))).run AS longest"
+    lines = r"transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, '\n'))"
+    return (
+        periodic_runs.find_runs(docs.select("doc_id", "text"))
+        .selectExpr("*", longest)
+        .selectExpr(
+            "doc_id",
+            "bigint(size(runs)) AS n_runs",
+            "longest.*",
+            "1000 * longest.length DIV longest.period AS exponent_milli",
+            f"sha2(array_join({lines}, ''), 256) AS runs_sha256",
+            "sha2(collapsed, 256) AS collapsed_sha256",
+        )
+    )
+
+
+def trie_summary(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Each node of the conversations' trie by its smallest member and depth, with a digest of those that end there."""
+    nodes, paths = prefix_trie.build_trie(turns, conversations)
+    return nodes.join(prefix_trie.end_digests(paths).hint("merge"), "node", "left").selectExpr(
+        *("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves"),
+        "saved_size AS saved_tokens",
+        "coalesce(ends_sha256, sha2('', 256)) AS ends_sha256",
+    )
