@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postsieve.operators.ledger import submission_error_causes
 from postsieve.operators.signatures import Trust
-from postsieve.operators.submit import SubmissionAborted
-from postsieve.plans import ingest, inline, reports, snapshots, sync, upkeep
+from postsieve.operators.submit import SubmissionAborted, throttling_by_hour
+from postsieve.plans import identifier_index, ingest, inline, outbox, reports, snapshots, sync, upkeep
 from postsieve.queries.catalog import ready_made_queries
 from postsieve.service.calls import CallPolicy, ClientFactory
 from postsieve.service.clients import AwsClient
@@ -45,6 +45,7 @@ OPTIONS = {
     "--skip-signature-checks": {"action": "store_true", "help": "unsafe: lets anyone report bounces"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, such as '1 minute'; by default drain and stop"},
     "--files-per-batch": {"type": int, "help": "take at most this many files at a time; only with a single feed"},
+    "--accept-late": {"action": "store_true", "help": "go on if an arrival lands after its duplicate was stored"},
     "--suppress": {"action": "store_true", "help": "submit the Permanent bounces of the webhook as they arrive"},
     "--bucket": {"help": "remove-now, watch or ignore"},
     "--limit": {"type": int, "help": "at most this many addresses (per section, in a report)"},
@@ -63,6 +64,8 @@ OPTIONS = {
 TRUST_OPTIONS = "--keys --provider-domain --skip-signature-checks"
 SERVICE_OPTIONS = "--pause --retries --profile --region --client"
 
+REFUSALS = (ValueError, FileNotFoundError, FileExistsError, ConnectionError, ConcurrentWrite, SubmissionAborted)
+
 COMMANDS: dict[Handler, list[str]] = {}
 
 
@@ -97,7 +100,7 @@ def ingest_requests(spark: SparkSession, args: Arguments) -> None:
 def answer_requests(spark: SparkSession, args: Arguments) -> None:
     """Ingest new webhook requests, submit their Permanent bounces, and write each request's reply and the counters."""
     requests, verify = landed.read_requests(spark, args.input), not args.skip_signature_checks
-    suppression = inline.InlineSuppression(*_service(args))
+    suppression = outbox.InlineSuppression(*_service(args))
     answered = inline.answer_requests(Store(spark, args.store), requests, _trust(spark, args), suppression, verify)
     answered.write_replies(f"{args.output}/replies")
     _show(answered.write_metrics(f"{args.output}/metrics"))
@@ -112,23 +115,27 @@ def suppress_mailbox(spark: SparkSession, args: Arguments) -> None:
         _show(counts)
 
 
-@command(f"store --mail --requests --every --files-per-batch --suppress {TRUST_OPTIONS} {SERVICE_OPTIONS}")
+@command(f"store --mail --requests --every --files-per-batch --accept-late --suppress {TRUST_OPTIONS} {SERVICE_OPTIONS}")
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Ingest mail, webhook requests or both as a stream that resumes where it stopped."""
     if args.files_per_batch and args.mail and args.requests:
         raise ValueError("--files-per-batch would let one feed overtake the other, and change which duplicate is kept")
+    store = Store(spark, args.store)
     job = feeds.stream_ingest(
-        Store(spark, args.store),
+        store,
         MAILBOX_MESSAGES.stream(spark, args.mail, args.files_per_batch) if args.mail else None,
         NOTIFICATION_REQUESTS.stream(spark, args.requests, args.files_per_batch) if args.requests else None,
         trust=_trust(spark, args) if args.requests else None,
         verify=not args.skip_signature_checks,
-        suppression=inline.InlineSuppression(*_service(args)) if args.suppress else None,
+        accept_late=args.accept_late,
+        suppression=outbox.InlineSuppression(*_service(args)) if args.suppress else None,
     )
     if args.every:
         job.start(args.every).awaitTermination()
     else:
         job.drain()
+        if args.suppress and outbox.owes_answers(store.newest()):
+            raise ConnectionError("All input is stored, but some requests still wait for the suppression service")
 
 
 @command("store --bucket --limit --all --output")
@@ -191,6 +198,13 @@ def failures(spark: SparkSession, args: Arguments) -> None:
     _show(causes.orderBy(causes["attempt_day"].desc(), "error_code"))
 
 
+@command("store")
+def throttling(spark: SparkSession, args: Arguments) -> None:
+    """Show by hour how often the service throttled and how long workers waited, also for a run that is under way."""
+    hours = throttling_by_hour(sync.recorded_calls(Store.existing(spark, args.store)))
+    _show(hours.orderBy(hours["hour_start"].desc()))
+
+
 @command("store snapshot")
 def export_snapshot(spark: SparkSession, args: Arguments) -> None:
     """Copy the store to a snapshot with a manifest."""
@@ -217,12 +231,6 @@ def import_sqlite(spark: SparkSession, args: Arguments) -> None:
     _show(snapshots.store_table_counts(store))
 
 
-@command("store output")
-def branch(spark: SparkSession, args: Arguments) -> None:
-    """Start a second store for trials, which reads this one's files in place."""
-    Store.existing(spark, args.store).branch(args.output)
-
-
 @command("store input")
 def merge_legacy(spark: SparkSession, args: Arguments) -> None:
     """Add the unknown bounces of an older event table."""
@@ -250,6 +258,12 @@ def backfill_identifiers(spark: SparkSession, args: Arguments) -> None:
     _show(upkeep.backfill_identifiers(Store.existing(spark, args.store)).groupBy("kind").count())
 
 
+@command("store")
+def index_identifiers(spark: SparkSession, args: Arguments) -> None:
+    """Lay all identifiers out by hash now, rather than when ingestion finds it due."""
+    identifier_index.build_index(Store.existing(spark, args.store))
+
+
 @command("store output")
 def rebuild_recipients(spark: SparkSession, args: Arguments) -> None:
     """Rebuild the recipient table from the stored payloads, and list the events whose payload holds no bounce."""
@@ -264,7 +278,7 @@ def salvage(spark: SparkSession, args: Arguments) -> None:
 
 @command("store")
 def compact(spark: SparkSession, args: Arguments) -> None:
-    """Rewrite the store's tables into evenly sized files, and list the folders that it no longer reads."""
+    """Merge the store's small batches into evenly sized files, and list the folders that it no longer reads."""
     store = Store.existing(spark, args.store)
     upkeep.compact(store)
     print(*upkeep.unused_folders(store), sep="\n")
@@ -316,7 +330,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("postsieve").setLevel(logging.INFO)
     try:
         args.handler(SparkSession.getActiveSession() or get_spark(), args)
-    except (ValueError, FileNotFoundError, FileExistsError, ConcurrentWrite, SubmissionAborted) as refusal:
+    except REFUSALS as refusal:
         print(f"postsieve: {refusal}", file=sys.stderr)
         return 1
     return 0

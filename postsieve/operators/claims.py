@@ -20,7 +20,7 @@ from collections.abc import Iterator
 from functools import partial
 from itertools import batched, count, groupby
 from math import ceil
-from operator import attrgetter
+from operator import attrgetter, itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -31,7 +31,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from postsieve.operators.components import connected_components
 from postsieve.operators.frames import union_all
 from postsieve.operators.skew import SaltedGroups
-from postsieve.scratch import materialize
+from postsieve.scratch import materialize_observed
 from postsieve.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -56,6 +56,7 @@ _RULING_TYPES = {
 }
 _RULING_SCHEMA = from_arrow_schema(pa.schema(_RULING_TYPES))
 _RULINGS_PER_BATCH = 10_000
+_TALLIES = ("count(*) AS size", "count_if(ruling = 'open') AS still_open", "count_if(competes) AS rivals")
 
 _EVENT = "(PARTITION BY arrival_seq, source)"
 _PLAIN_RULING = f"""
@@ -105,9 +106,8 @@ def lost_claims(claims: DataFrame, stored: DataFrame, task_claims: int = TASK_CL
             walked = _in_ranges(unheld, ranges, chains).mapInArrow(walk, _RULING_SCHEMA)
             rulings = walked.unionByName(_plain_rulings(contested.where("held")))
 
-        rulings = materialize(rulings)
-        tallies = rulings.selectExpr("count(*)", "count_if(ruling = 'open')", "count_if(competes)")
-        size, still_open, rivals = tallies.first()
+        rulings, tallies = materialize_observed(rulings, *_TALLIES)
+        size, still_open, rivals = tallies["size"], tallies["still_open"], tallies["rivals"]
         lost.append(rulings.where("ruling = 'lost'").selectExpr(*_LOSS))
         if not still_open:
             return union_all(lost)
@@ -117,6 +117,29 @@ def lost_claims(claims: DataFrame, stored: DataFrame, task_claims: int = TASK_CL
             return union_all([*lost, _last_losses(claims, held, task_claims)])
 
 
+def lost_among_few(claims: DataFrame, stored: DataFrame) -> DataFrame:
+    """``lost_claims`` for a micro-batch that is known to have at most ``TASK_CLAIMS``, which need no passes.
+
+    ``stored`` must be narrowed to about the claimed identifiers, and may repeat them.
+    """
+    columns = ["arrival_seq", "source", *_IDENTIFIER, "competes"]
+    stored_first = union_all([claims, stored]).select(columns).repartition(1).sortWithinPartitions(*columns[:2])
+    schema = pa.schema({name: _RULING_TYPES[name] for name in _LOSS})
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        holders, losses = {}, []
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for (seq, source), event in groupby(rows, key=itemgetter(0, 1)):
+            own = {(kind, value): competes for *_, kind, value, competes in event}
+            if taken := own.keys() & holders.keys():
+                losses += (dict(zip(_LOSS, (seq, source, kind, holders[kind, value]))) for kind, value in taken)
+            elif source is None or all(own.values()):
+                holders |= dict.fromkeys(own, seq)
+        yield pa.RecordBatch.from_pylist(losses, schema)
+
+    return stored_first.mapInArrow(walk, from_arrow_schema(schema))
+
+
 def _last_losses(claims: DataFrame, held: DataFrame, task_claims: int) -> DataFrame:
     """The losses among claims that fit in one task. It walks only the identifiers for which events still compete."""
     marked = claims.coalesce(1).join(F.broadcast(held), _IDENTIFIER, "left")

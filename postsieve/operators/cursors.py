@@ -32,11 +32,6 @@ def advance_cursor(cursors: DataFrame, scanned: DataFrame, now: datetime) -> Dat
     )
 
 
-def moved_cursors(advanced: DataFrame) -> DataFrame:
-    """The rows of ``advance_cursor`` that change the cursor table."""
-    return advanced.where("last_uid > previous_uid")
-
-
 def cursor_from_uid_log(cursors: DataFrame, log_lines: DataFrame, now: datetime) -> DataFrame:
     """The cursor table after starting unused cursors at the highest UID in their label's log.
 

@@ -11,11 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.operators.broadcasts import broadcast_if_small, key_filter
-from postsieve.operators.claims import lost_claims
+from postsieve.operators.claims import lost_among_few, lost_claims
 from postsieve.operators.events import ARRIVAL_KEY, IDENTIFIER_KINDS, MAIL, event_identifiers
 from postsieve.operators.skew import salted_lookup
 from postsieve.scratch import materialize, materialize_decoded
 
+IDENTIFIER_HASH = "xxhash64(kind, value) AS hash"
+# Up to this many claims are looked up in the index one by one.
+FEW_PROBES = 10_000
+
 _OUTCOME = f"""
     CASE WHEN message_id_taken THEN 'duplicate_headers'
          WHEN rejection IS NOT NULL THEN rejection
@@ -25,15 +29,33 @@ _OUTCOME = f"""
 
 @dataclass(frozen=True)
 class History:
-    """What a store has seen: its identifier table, and the events whose identifiers that table may lack."""
+    """What a store has seen: rows of its identifier table, and the events whose identifiers those may lack.
+
+    ``index`` may hold further such rows, in buckets by their ``IDENTIFIER_HASH``.
+    """
 
     events: DataFrame
     identifiers: DataFrame
+    index: DataFrame | None = None
+
+    def holders_near(self, claims: DataFrame, kinds: Sequence[str]) -> DataFrame:
+        """Stored rows of kind, value and event_id: all that match a claim, and few others. Some may come twice."""
+        carried = event_identifiers(self.events, [F.col("id").alias("event_id")], kinds)
+        loose = key_filter(claims, "kind", "value")(self.identifiers.unionByName(carried))
+        return loose if self.index is None else loose.unionByName(_probe(self.index, claims).drop("hash"))
 
     def relevant_to(self, claims: DataFrame, kinds: Sequence[str]) -> DataFrame:
         """Distinct stored (kind, value) pairs, among them all that occur in ``claims``."""
-        stored = self.identifiers.select("kind", "value").union(event_identifiers(self.events, [], kinds))
-        return key_filter(claims, "kind", "value")(stored).distinct()
+        return self.holders_near(claims, kinds).select("kind", "value").distinct()
+
+
+def _probe(index: DataFrame, claims: DataFrame) -> DataFrame:
+    """Few claims become a filter, by which Spark skips all other buckets. Many are shuffled to the buckets."""
+    hashes = claims.selectExpr(IDENTIFIER_HASH)
+    if len(first := hashes.take(FEW_PROBES + 1)) > FEW_PROBES:
+        return index.join(hashes.distinct().hint("merge"), "hash", "left_semi")
+    listed = ", ".join(f"{value}L" for (value,) in set(first))
+    return index.where(f"hash IN ({listed})" if first else "false")
 
 
 def identities(arrivals: DataFrame, *keep: str) -> DataFrame:
@@ -48,21 +70,44 @@ def unseen_events(bounces: DataFrame, history: History, kinds: Sequence[str] = I
     return bounces.join(seen, ARRIVAL_KEY, "left_anti")
 
 
-def find_duplicates(arrivals: DataFrame, history: History, kinds: Sequence[str] = IDENTIFIER_KINDS) -> DataFrame:
+def stored_holders(claims: DataFrame, history: History, kinds: Sequence[str] = IDENTIFIER_KINDS) -> DataFrame:
+    """The claims to stored identifiers, each with the lowest ``event_id`` that holds its kind and value."""
+    holders = history.holders_near(claims, kinds).groupBy("kind", "value").agg(F.min("event_id").alias("event_id"))
+    return salted_lookup(claims, holders, ["kind", "value"], spread_by="arrival_seq")
+
+
+def overtaken_arrivals(arrivals: DataFrame, history: History, kinds: Sequence[str] = IDENTIFIER_KINDS) -> DataFrame:
+    """The arrivals whose identifiers only later events hold, each with the first such ``event_id``."""
+    held = stored_holders(_claims(arrivals, kinds), history, kinds)
+    return held.groupBy(*ARRIVAL_KEY).agg(F.min("event_id").alias("event_id")).where("event_id > arrival_seq")
+
+
+def find_duplicates(
+    arrivals: DataFrame, history: History, kinds: Sequence[str] = IDENTIFIER_KINDS, few: bool = False
+) -> DataFrame:
     """A written table of the arrivals of which an identifier is taken, by the store or an earlier accepted event.
 
     ``stored`` says whether the store holds one, and ``duplicate_of`` is the earliest accepted arrival that does.
-    Mail that is no bounce takes nothing itself, but is checked for ``message_id_taken``.
+    Mail that is no bounce takes nothing itself, but is checked for ``message_id_taken``. ``few`` promises that the
+    arrivals were counted and fill just one task. The result is then one partition too, and joins them in place.
     """
-    claims = event_identifiers(arrivals, [*ARRIVAL_KEY, F.expr("rejection IS NULL AS competes")], kinds)
-    claims = claims.where("competes OR kind = 'message_id'")
-    lost = lost_claims(claims, history.relevant_to(claims, kinds))
+    claims = _claims(arrivals, kinds)
+    if few:
+        lost = lost_among_few(claims, history.holders_near(claims, kinds)).coalesce(1)
+    else:
+        lost = lost_claims(claims, history.relevant_to(claims, kinds))
     duplicates = lost.groupBy(*ARRIVAL_KEY).agg(
         F.expr("bool_or(holder IS NULL) AS stored"),
         F.expr("min(holder) AS duplicate_of"),
         F.expr("bool_or(kind = 'message_id') AS message_id_taken"),
     )
-    return broadcast_if_small(materialize(duplicates))
+    written = materialize(duplicates)
+    return written.coalesce(1).hint("shuffle_hash") if few else broadcast_if_small(written)
+
+
+def _claims(arrivals: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    claims = event_identifiers(arrivals, [*ARRIVAL_KEY, F.expr("rejection IS NULL AS competes")], kinds)
+    return claims.where("competes OR kind = 'message_id'")
 
 
 def dedupe_events(bounces: DataFrame, history: History, kinds: Sequence[str] = IDENTIFIER_KINDS) -> DataFrame:

@@ -9,9 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postsieve.operators.broadcasts import broadcast_if_small
 from postsieve.operators.frames import union_all
 from postsieve.operators.mail import decode_mail
-from postsieve.operators.ordering import number_rows
+from postsieve.operators.ordering import running_totals
 from postsieve.operators.routing import route_notifications
 from postsieve.operators.signatures import Trust
 from postsieve.sources.tables import EVENTS
@@ -105,14 +106,21 @@ def explode_recipients(bounces: DataFrame, keep: Sequence[str]) -> DataFrame:
     return entries.selectExpr(*keep, "slot", "entry.email_address", "bounce_type", "bounce_subtype", *details)
 
 
-def recipient_rows(bounces: DataFrame, after_id: int) -> DataFrame:
-    """Shape the recipients of arrivals as rows of the recipient table.
+def recipient_rows(bounces: DataFrame, after_id: int, few: bool = False) -> DataFrame:
+    """Shape the recipients of written arrivals as rows of the recipient table.
 
     Their ids count on from ``after_id`` in the order of the events, so they do not depend on how input is batched.
+    Only one count per event is sorted for that, unless they are so ``few`` that one task numbers the rows themselves.
     """
-    numbered = bounces.withColumnRenamed("arrival_seq", "event_id")
-    rows = number_rows(explode_recipients(numbered, ["source", "event_id", "created_at"]), ["event_id", "slot"])
-    return rows.withColumn("id", F.col("position") + after_id).drop("position", "slot")
+    events = bounces.withColumnRenamed("arrival_seq", "event_id")
+    rows = explode_recipients(events, ["event_id", "created_at"])
+    if few:
+        in_order = rows.coalesce(1).sortWithinPartitions("event_id", "slot")
+        return in_order.withColumn("id", F.monotonically_increasing_id() + (after_id + 1)).drop("slot")
+    totals = running_totals(events.select("event_id", "recipient_count"), ["event_id"], {"total": "recipient_count"})
+    firsts = totals.select("event_id", (F.expr("total - recipient_count") + (after_id + 1)).alias("first_id"))
+    numbered = rows.join(broadcast_if_small(firsts), "event_id")
+    return numbered.withColumn("id", F.expr("first_id + slot")).drop("first_id", "slot")
 
 
 def missing_event_columns(events: DataFrame) -> list[str]:

@@ -1,13 +1,11 @@
 """The suppression ledger: one row per address, holding its last attempt and the time of its first success."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.functions.bounce_types import PERMANENT, is_permanent
 from postsieve.functions.text import or_default, or_empty
-from postsieve.functions.times import DAY_US, HOUR_US, SECOND_US, floor_time, instant, micros_between, utc_date
+from postsieve.functions.times import DAY_US, HOUR_US, SECOND_US, floor_time, micros_between, utc_date
 from postsieve.operators.facts import by_address
 from postsieve.operators.ordering import exact_medians, number_rows
 from postsieve.operators.skew import salted_lookup
@@ -35,36 +33,36 @@ def last_attempts(attempts: DataFrame) -> DataFrame:
     return per_address.selectExpr("email_address", "last.*", "first_success.attempted_at AS first_success_at")
 
 
-def results_as_attempts(results: DataFrame, after_seq: int, now: datetime) -> DataFrame:
-    """The results of a plan in the shape of ``last_attempts``. ``last_error`` is the service's whole message."""
-    return results.select(
+def calls_as_attempts(calls: DataFrame, after_seq: int) -> DataFrame:
+    """A journal's finished submissions in the shape of ``last_attempts``. ``last_error`` is the whole message."""
+    return calls.where("outcome != 'retry'").select(
         (F.col("position") + after_seq).alias("attempt_seq"),
         "email_address",
         F.lit(PERMANENT).alias("source_bounce_type"),
         or_empty("bounce_subtype").alias("source_bounce_subtype"),
         F.lit(SUPPRESSION_REASON).alias("aws_reason"),
-        F.col("result").alias("status"),
+        F.col("outcome").alias("status"),
         "bounce_count",
         "last_seen",
         F.col("message").alias("last_error"),
-        F.col("error").alias("error_code"),
-        instant(now).alias("attempted_at"),
-        F.when(F.col("result") == "success", instant(now)).alias("first_success_at"),
+        "error_code",
+        "job",
+        F.col("answered_at").alias("attempted_at"),
+        F.expr("IF(outcome = 'success', answered_at, NULL) AS first_success_at"),
     )
 
 
-def ledger_changes(ledger: DataFrame, latest: DataFrame) -> DataFrame:
-    """The new ledger rows of the addresses in ``latest``, which comes from ``last_attempts``.
+def merged_ledger(ledger: DataFrame, latest: DataFrame) -> DataFrame:
+    """The ledger after the attempts in ``latest``, which comes from ``last_attempts``. Other rows stay as they are.
 
     A later error replaces a success, but ``submitted_at`` never changes once it is set.
     """
-    earlier = ledger.where("submitted_at IS NOT NULL").select("email_address", "submitted_at")
-    times = {
-        "submitted_at": F.coalesce("submitted_at", "first_success_at"),
-        "last_attempt_at": F.col("attempted_at"),
-        "updated_at": F.col("attempted_at"),
-    }
-    return latest.join(earlier, "email_address", "left").withColumns(times).selectExpr(*LEDGER.columns)
+    times = {"submitted_at": "first_success_at", "last_attempt_at": "attempted_at", "updated_at": "attempted_at"}
+    fields = ", ".join(f"{times.get(column, column)} AS {column}" for column in LEDGER.columns)
+    new = latest.selectExpr("email_address", f"struct({fields}) AS new")
+    old = ledger.selectExpr("email_address", f"struct({', '.join(LEDGER.columns)}) AS old")
+    row = F.coalesce("new", "old").withField("submitted_at", F.coalesce("old.submitted_at", "new.submitted_at"))
+    return old.join(new, "email_address", "full").select(row.alias("row")).select("row.*")
 
 
 def recent_submissions(ledger: DataFrame, limit: int = 10) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.operators.broadcasts import SMALL_TABLE_ROWS
+from postsieve.scratch import materialize
 
 SALTS = 64
 
@@ -51,8 +52,21 @@ def salted_lookup(
     return groups.join(groups.agg().join(table.hint("merge"), list(keys)), how)
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
-    """Like ``salted_lookup``, but a table of short rows is counted first, and broadcast if it is small."""
-    if table.count() <= SMALL_TABLE_ROWS:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: str | None = None,
+    how: str = "inner",
+    table_rows: int | None = None,
+) -> DataFrame:
+    """Like ``salted_lookup``, but a table of short rows is broadcast if it is small. It is counted unless it has been.
+
+    Rows that no column tells apart are written down with an id each, which gives them the same salt in every read.
+    """
+    if (table.count() if table_rows is None else table_rows) <= SMALL_TABLE_ROWS:
         return rows.join(F.broadcast(table), list(keys), how)
-    return salted_lookup(rows, table, keys, spread_by, how)
+    if spread_by:
+        return salted_lookup(rows, table, keys, spread_by, how)
+    numbered = materialize(rows.withColumn("_row_id", F.monotonically_increasing_id()))
+    return salted_lookup(numbered, table, keys, "_row_id", how).drop("_row_id")

@@ -1,19 +1,21 @@
 """Calls to the suppression service from the executors."""
 
-import logging
-import time
+import uuid
 from collections.abc import Iterator
+from contextlib import closing
+from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyarrow.fs import FileType
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
 
-from postsieve.scratch import new_path, write_table
-from postsieve.service.calls import CallPolicy, ClientFactory, Submission, submit_address
+from postsieve.functions.times import HOUR_US, floor_time
+from postsieve.scratch import new_path
+from postsieve.service.calls import CallPolicy, ClientFactory, submit_address
+from postsieve.service.journal import JournalWriter, read_journal
 from postsieve.shipping import ship_with_tasks
 from postsieve.sources.files import Folder
 from postsieve.sources.task_files import locate
@@ -22,8 +24,6 @@ ship_with_tasks(__name__)
 
 PACED_WORKERS = 8
 
-_RESULT_TYPES = {"result": pa.string(), "error": pa.string(), "calls": pa.int32(), "message": pa.string()}
-
 
 class SubmissionAborted(RuntimeError):
     """Something other than the service failed. ``results`` holds the submissions that were finished by then."""
@@ -34,82 +34,74 @@ class SubmissionAborted(RuntimeError):
 
 
 def submit_suppressions(
-    plan: DataFrame,
-    client_factory: ClientFactory,
-    policy: CallPolicy = CallPolicy(),
-    output: str | None = None,
-    first_position: int = 1,
+    plan: DataFrame, client_factory: ClientFactory, policy: CallPolicy = CallPolicy(), journal: str | None = None
 ) -> DataFrame:
-    """Submit each row's ``email_address`` in the order of ``position``, dealing the rows to the workers in turn.
+    """Submit the distinct addresses of a plan in the order of ``position``, dealing them to the workers in turn.
 
     Adds the ``result`` ('success' or 'error'), the ``error`` code, the service's ``message`` and the number of
-    ``calls``. The calls are made now, and the results are written, to ``output`` or the shared folder, so reading them
-    calls nobody. A worker that meets any other failure tells the others to stop and ends without failing its task,
-    which keeps all finished work and spares the service Spark's task retries; ``SubmissionAborted`` is then raised.
+    ``calls``. The calls are made now. Each answer goes to the folder ``journal``, by default in the shared folder,
+    from which the results are read; a task that is run again goes on where the journal ends.
+
+    A worker that meets any other failure tells the others to stop and ends without failing its task, which spares the
+    service Spark's task retries; ``SubmissionAborted`` is then raised.
     """
     spark = plan.sparkSession
-    workers = policy.workers or (PACED_WORKERS if policy.pause else spark.sparkContext.defaultParallelism)
+    folder = Folder(spark, journal or new_path(spark, "journal"))
+    if folder.names():
+        raise FileExistsError(f"{folder.path} is the journal of another run")
+    if not folder.exists():
+        folder.create()
+
+    count = policy.workers or (PACED_WORKERS if policy.pause else spark.sparkContext.defaultParallelism)
     signal = Folder(spark, new_path(spark, "stop-signal")).path
-    dealt = plan.repartitionById(workers, ((F.col("position") - first_position) % workers).cast("int"))
-    calls = dealt.sortWithinPartitions("position").mapInArrow(
-        lambda batches: _submit_in_turn(batches, client_factory, policy, workers, _StopSignal(signal)),
-        StructType([*plan.schema, *from_arrow_schema(pa.schema(_RESULT_TYPES))]),
-    )
-    results = write_table(calls, output or new_path(spark, "call-results"))
-    stopped, cause = results.where("result = 'aborted'").selectExpr("count(*)", "min(error)").first()
-    if stopped:
-        raise SubmissionAborted(cause or "A worker failed and was then lost", results.where("result != 'aborted'"))
+    workers = _Workers(client_factory, policy, count, f"{folder.path}/{uuid.uuid4().hex}", signal)
+    dealt = plan.repartitionById(count, ((F.col("position") - 1) % count).cast("int"))
+    failures = dealt.sortWithinPartitions("position").mapInArrow(workers.run, "cause string").collect()
+
+    last_calls = read_journal(spark, folder.path, plan.schema.toNullable().toDDL()).where("outcome != 'retry'")
+    answer = ("outcome AS result", "error_code AS error", "call_no AS calls", "message")
+    results = last_calls.selectExpr(*plan.columns, *answer)
+    if failures:
+        raise SubmissionAborted(max(row.cause for row in failures) or "A worker failed and was then lost", results)
     return results
 
 
-class _StopSignal:
-    """A folder on shared storage that exists once a worker has failed."""
-
-    def __init__(self, location: str):
-        try:
-            self._files, self._path = locate(location)
-        except (OSError, pa.ArrowException) as unreachable:
-            logging.getLogger(__name__).warning("After a failure, workers will stop only at a save: %s", unreachable)
-            self._files = None
-
-    def give(self) -> None:
-        if self._files:
-            self._files.create_dir(self._path)
-
-    def is_given(self) -> bool:
-        return bool(self._files) and self._files.get_file_info(self._path).type != FileType.NotFound
-
-
-def _submit_in_turn(
-    batches: Iterator[pa.RecordBatch], new_client: ClientFactory, policy: CallPolicy, workers: int, stop: _StopSignal
-) -> Iterator[pa.RecordBatch]:
-    """One worker's calls. Workers start one pause apart and leave a pause for each of them after a success."""
-    client = None
-    rest = policy.pause * TaskContext.get().partitionId()
-    for batch in batches:
-        done: list[Submission] = []
-        for address in batch["email_address"].to_pylist():
+@dataclass(frozen=True)
+class _Workers:
+    """What the tasks of one run share. ``signal`` is a folder that exists once one of them has failed."""
+
+    new_client: ClientFactory
+    policy: CallPolicy
+    count: int
+    journal: str
+    signal: str
+
+    def run(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One worker's task. It gives a row only if it stops early."""
+        number = TaskContext.get().partitionId()
+        with closing(JournalWriter(f"{self.journal}-{number}")) as journal:
+            done = journal.last_finished()
+            rows = (row for batch in batches for row in batch.to_pylist() if row["position"] > done)
+            cause = self._submit_in_turn(rows, journal, rest=self.policy.pause * number)
+        if cause is not None:
+            yield pa.record_batch({"cause": [cause]})
+
+    def _submit_in_turn(self, rows: Iterator[dict], journal: JournalWriter, rest: float) -> str | None:
+        """Workers start one pause apart, and leave a pause for each of them after a success."""
+        client, (files, signal) = None, locate(self.signal)
+        for row in rows:
             if rest:
-                time.sleep(rest)
-            if stop.is_given():
-                yield _with_results(batch, [*done, Submission("aborted", None, 0)])
-                return
+                self.policy.sleep(rest)
+            if files.get_file_info(signal).type != FileType.NotFound:
+                return ""
             try:
-                client = client or new_client()
-                done.append(submit_address(client, address, policy))
+                client = client or self.new_client()
+                submission = submit_address(client, row["email_address"], self.policy, partial(journal.write, row))
             except Exception as failure:
-                stop.give()
-                yield _with_results(batch, [*done, Submission("aborted", repr(failure), 0)])
-                return
-            rest = policy.pause * workers if done[-1].result == "success" else 0
-        yield _with_results(batch, done)
-
-
-def _with_results(batch: pa.RecordBatch, done: list[Submission]) -> pa.RecordBatch:
-    batch = batch.slice(0, len(done))
-    for name, kind in _RESULT_TYPES.items():
-        batch = batch.append_column(name, pa.array([getattr(submission, name) for submission in done], kind))
-    return batch
+                files.create_dir(signal)
+                return repr(failure)
+            rest = self.policy.pause * self.count if submission.result == "success" else 0
+        return None
 
 
 def sync_run_stats(results: DataFrame) -> DataFrame:
@@ -120,3 +112,15 @@ def sync_run_stats(results: DataFrame) -> DataFrame:
         "count_if(result = 'dry_run') AS dry_run",
         "count_if(result = 'error') AS errors",
     )
+
+
+def throttling_by_hour(calls: DataFrame) -> DataFrame:
+    """How hard the service pushed back in each UTC hour of a call log, and how long workers waited because of it."""
+    return calls.groupBy(floor_time("answered_at", HOUR_US).alias("hour_start")).agg(
+        F.expr("count(*) AS calls"),
+        F.expr("count_if(call_no = 1) AS submissions"),
+        F.expr("count_if(call_no = 1 AND outcome = 'retry') AS throttled"),
+        F.expr("count_if(call_no > 1 AND outcome = 'success') AS recovered"),
+        F.expr("count_if(outcome = 'retry') AS retries"),
+        F.expr("zeroifnull(sum(wait_seconds)) AS waited_seconds"),
+    )

@@ -42,7 +42,7 @@ def suppression_flag(addresses: DataFrame, ledger: DataFrame) -> DataFrame:
     """Add ``suppressed`` to rows whose ``email_address`` is as someone typed it, blank or ever so often repeated."""
     cleaned = addresses.withColumn("cleaned", clean_address("email_address"))
     successes = suppressed_addresses(ledger).selectExpr("email_address AS cleaned", "true AS suppressed")
-    flagged = lookup(cleaned, successes, ["cleaned"], spread_by="struct(*)", how="left")
+    flagged = lookup(cleaned, successes, ["cleaned"], how="left")
     return flagged.selectExpr(*addresses.columns, _IS_SUPPRESSED)
 
 
@@ -52,6 +52,14 @@ def suppression_list(facts: DataFrame, bounce_type: str | None = None, bounce_su
     return latest_per_address(kept, F.count("*").alias("bounce_count")).selectExpr(*CANDIDATE_COLUMNS)
 
 
+def add_to_rollup(rollup: DataFrame, facts: DataFrame) -> DataFrame:
+    """Count bounces into rows of ``bounce_count`` and the latest bounce per address, in whichever order they come."""
+    added = facts.withColumns({"last_seen": F.col("seen_at"), "bounce_count": F.lit(1)}).select(rollup.columns)
+    latest = F.expr("max(struct(last_seen, event_id, recipient_id, bounce_subtype)) AS latest")
+    totals = rollup.union(added).groupBy("email_address").agg(F.sum("bounce_count").alias("bounce_count"), latest)
+    return totals.select("email_address", "bounce_count", "latest.*")
+
+
 def pending_candidates(facts: DataFrame, ledger: DataFrame, limit: int | None = None) -> DataFrame:
     """The pending addresses, each with the count and the latest of its Permanent bounces.
 

@@ -130,16 +130,16 @@ def address_triage(facts: DataFrame) -> DataFrame:
 
 
 def updated_triage(earlier: DataFrame, facts: DataFrame) -> DataFrame:
-    """The new rows of a running triage for the addresses in ``facts``, whichever order bounces arrive in.
+    """The rows of a running triage once ``facts`` are counted in, whichever order bounces arrive in.
 
     Such rows carry the ids of their latest bounce, so that a later one with the same time can be ranked against it.
     """
     renamed = {"seen_at": "last_seen", "event_id": "last_event_id", "recipient_id": "last_recipient_id"}
-    steps = facts.withColumnsRenamed(renamed).withColumns(count_increments() | {"changed": F.lit(True)})
+    steps = facts.withColumnsRenamed(renamed).withColumns(count_increments())
     latest = F.max(F.struct(*renamed.values(), "bounce_type", "diagnostic_code")).alias("latest")
     merged = union_all([steps, earlier]).groupBy("email_address")
-    totals = merged.agg(latest, *summed_counts(), F.bool_or("changed").alias("changed")).where("changed")
-    return triage_classify(totals.select("*", "latest.*").drop("latest", "changed"))
+    totals = merged.agg(latest, *summed_counts())
+    return triage_classify(totals.select("*", "latest.*").drop("latest"))
 
 
 def report_order() -> list[Column]:

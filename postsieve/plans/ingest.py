@@ -5,13 +5,14 @@ and the mailbox cursors as one unit. A run that dies changes nothing, so the rem
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 from operator import call
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from postsieve.functions.times import utc_now
@@ -19,25 +20,25 @@ from postsieve.operators import cursors, dedupe, events
 from postsieve.operators.broadcasts import key_filter
 from postsieve.operators.events import IDENTIFIER_KINDS, MAIL, WEBHOOK
 from postsieve.operators.frames import side_by_side
+from postsieve.operators.replies import ingest_replies
 from postsieve.operators.routing import route_notifications
 from postsieve.operators.signatures import Trust
 from postsieve.parallel import run_together
+from postsieve.plans.identifier_index import NO_EVENT, history_of, refresh_index
 from postsieve.scratch import materialize_decoded, scratch_scope, write_table
 from postsieve.session import LARGE_ROW_SETTINGS, temporary_defaults
-from postsieve.sources.store import Store
+from postsieve.sources import batches
+from postsieve.sources.store import Change, Store
 from postsieve.sources.tables import EVENTS, IDENTIFIERS, INGEST_LOG, RECIPIENTS, SCAN_STATE, Table
 
 log = logging.getLogger(__name__)
 
-# What a webhook answers for each outcome. Any other outcome is a bad request.
-HTTP_STATUS = {"inserted": 200, "duplicate": 200, "confirmation": 200, "bad_signature": 403}
-BAD_REQUEST = 400
-
-NO_EVENT = -(2**63)
+# Up to this many arrivals, if their bytes fit one task too, take less time than the shuffles that would share them out.
+FEW_ARRIVALS = 25_000
 
 
 class Frontier(NamedTuple):
-    """What a batch must know of the store. Each commit saves it as marks, so that no batch scans a table for it.
+    """What a batch must know of the store. Each commit saves it, so that no batch scans a table for it.
 
     Events up to ``last_unregistered_event`` may have identifiers that the identifier table lacks.
     """
@@ -47,17 +48,37 @@ class Frontier(NamedTuple):
     last_unregistered_event: int
 
 
-class Changes(NamedTuple):
-    """Rows to add to some tables, and the frontier after them."""
+class Feed(NamedTuple):
+    """A named source whose batches should come in the order of ``arrival_seq``. The store keeps how far it has come.
+
+    A late arrival is ingested like any other, unless a later one has taken its identifier and was kept in its place.
+    Its batch is then refused with ``Overtaken``, or, with ``accept_late``, it counts as the duplicate.
+    """
+
+    name: str
+    accept_late: bool = False
+
+
+class _Decoded(NamedTuple):
+    """A written batch of arrivals, with what was observed while it was written."""
 
-    tables: dict[Table, DataFrame]
-    frontier: Frontier
+    rows: DataFrame
+    is_small: bool
+    arrivals: int
+    mails: int
+    first_seq: int | None
+    last_seq: int | None
+    first_nameless_seq: int | None
 
 
 class EventIdTaken(ValueError):
     """A batch was refused, since the ``arrival_seq`` of a new event is the id of another event."""
 
 
+class Overtaken(ValueError):
+    """A batch was refused, since the store has kept the duplicate of an arrival that landed late."""
+
+
 @dataclass(frozen=True)
 class IngestRun:
     """What one committed run added to a store."""
@@ -82,21 +103,12 @@ class IngestRun:
     @property
     def replies(self) -> DataFrame:
         """The answer to each webhook request."""
-        statuses = F.create_map(*(F.lit(item) for pair in HTTP_STATUS.items() for item in pair))
-        return self.log.where(F.col("source") == WEBHOOK).select(
-            "arrival_seq",
-            "outcome",
-            F.coalesce(statuses[F.col("outcome")], F.lit(BAD_REQUEST)).alias("http_status"),
-            F.expr("IF(outcome = 'inserted', arrival_seq, NULL) AS event_id"),
-            "recipient_count",
-            "bounce_type",
-            "bounce_subtype",
-        )
+        return ingest_replies(self.log)
 
 
 def frontier_of(store: Store) -> Frontier:
-    """The saved frontier. Only a store that was imported or branched and has had no batch since is scanned for it."""
-    saved = {name: store.marks[name] for name in Frontier._fields if name in store.marks}
+    """The saved frontier. Only a store that has had no batch since it was created or imported is scanned for it."""
+    saved = {name: store.record[name] for name in Frontier._fields if name in store.record}
     if len(saved) == len(Frontier._fields):
         return Frontier(**saved)
     highest = (store.read(table).selectExpr(f"max(id) AS {table.name}") for table in (EVENTS, RECIPIENTS))
@@ -105,13 +117,6 @@ def frontier_of(store: Store) -> Frontier:
     return Frontier(last_event, last_recipient or 0, last_event)._replace(**saved)
 
 
-def history_of(store: Store) -> dedupe.History:
-    """Events are read only as far as their identifiers may be unregistered: not at all after a backfill."""
-    last = store.marks.get("last_unregistered_event")
-    unregistered = F.lit(last is None) if last in (None, NO_EVENT) else F.col("id") <= last
-    return dedupe.History(store.read(EVENTS).where(unregistered), store.read(IDENTIFIERS))
-
-
 def new_mail(store: Store, mail: DataFrame, label: str | None = None) -> DataFrame:
     """The mail above the store's cursors, of one label or of all."""
     chosen = mail if label is None else mail.where(F.col("label") == label)
@@ -163,58 +168,98 @@ def ingest(
     store: Store,
     arrivals: DataFrame,
     now: datetime | None = None,
-    marks: Mapping[str, int] | None = None,
+    marks: Change | None = None,
     kinds: Sequence[str] = IDENTIFIER_KINDS,
+    feed: Feed | None = None,
 ) -> IngestRun:
-    """Store the arrivals that are new bounces, and log what became of each."""
+    """Store the arrivals that are new bounces, and log what became of each. ``marks`` are committed with them."""
+    refresh_index(store)
     with scratch_scope(store.spark):
-        return commit_changes(store, ingest_changes(store, arrivals, now or utc_now(), kinds), marks)
-
-
-def commit_changes(store: Store, changes: Changes, marks: Mapping[str, int] | None) -> IngestRun:
-    """Commit ``ingest_changes`` as one unit, and report the count of each outcome."""
-    written = store.commit(add=changes.tables, marks={**changes.frontier._asdict(), **(marks or {})})
-    run = IngestRun(store.spark, written)
+        steps = [partial(_decode, arrivals, kinds), partial(frontier_of, store), partial(history_of, store)]
+        batch, frontier, history = run_together(store.spark, call, steps)
+        progress = _follow(store, feed, batch, history, kinds) if feed else {}
+        outcomes = dedupe.ingest_outcomes(batch.rows, _duplicates(store, batch, frontier, history, kinds))
+
+        steps = event_writes(store, outcomes.where("accepted"), frontier, kinds, batch.is_small)
+        steps.append(lambda: batches.append(store, INGEST_LOG, _log_rows(outcomes)))
+        if batch.mails:
+            steps.append(partial(_write_cursors, store, batch.rows, now or utc_now()))
+        store.commit(*run_together(store.spark, call, steps), progress, marks or {})
+
+    appended = (EVENTS, IDENTIFIERS, RECIPIENTS, INGEST_LOG)
+    run = IngestRun(store.spark, {table: store.batch_folders(table)[-1] for table in appended})
     if log.isEnabledFor(logging.INFO):
         counts = sorted(f"{row.source} {row.outcome}: {row.arrivals}" for row in run.counts.collect())
-        log.info("Ingested into version %d: %s", store.version, ", ".join(counts) or "nothing new")
+        log.info("Ingested in commit %d: %s", store.commits, ", ".join(counts) or "nothing new")
     return run
 
 
-def ingest_changes(
-    store: Store, arrivals: DataFrame, now: datetime, kinds: Sequence[str] = IDENTIFIER_KINDS
-) -> Changes:
-    """The rows that a batch of arrivals adds to each table."""
-    steps = [lambda: materialize_decoded(arrivals.drop("addresses")), lambda: frontier_of(store)]
-    decoded, frontier = run_together(store.spark, call, steps)
-    scanned = decoded.where(F.col("source") == MAIL).selectExpr("label", "imap_uid AS uid")
-    steps = [lambda: _duplicates(store, decoded, frontier, kinds), scanned.isEmpty]
-    duplicates, without_mail = run_together(store.spark, call, steps)
-
-    outcomes = dedupe.ingest_outcomes(decoded, duplicates)
-    changes = event_changes(store, outcomes.where("accepted"), frontier, kinds)
-    changes.tables[INGEST_LOG] = _log_rows(outcomes)
-    if not without_mail:
-        changes.tables[SCAN_STATE] = cursors.moved_cursors(cursors.advance_cursor(store.read(SCAN_STATE), scanned, now))
-    return changes
-
-
-def event_changes(
-    store: Store, accepted: DataFrame, frontier: Frontier, kinds: Sequence[str] = IDENTIFIER_KINDS
-) -> Changes:
-    """The events, identifiers and recipients of ``accepted`` arrivals. Raises ``EventIdTaken`` if an id is not free."""
-    steps = [
-        lambda: events.recipient_rows(accepted, frontier.last_recipient),
-        lambda: _checked_advance(store, accepted, frontier),
+def event_writes(
+    store: Store, accepted: DataFrame, frontier: Frontier, kinds: Sequence[str] = IDENTIFIER_KINDS, few: bool = False
+) -> list[Callable[[], Change]]:
+    """Independent steps that write the events, identifiers and recipients of ``accepted`` arrivals for one commit.
+
+    The last gives the new frontier, and raises ``EventIdTaken`` if an id is not free.
+    """
+    event_id, last_recipient = [F.col("arrival_seq").alias("event_id")], frontier.last_recipient
+    return [
+        lambda: batches.append(store, EVENTS, events.event_rows(accepted)),
+        lambda: batches.append(store, IDENTIFIERS, events.event_identifiers(accepted, event_id, kinds)),
+        lambda: batches.append(store, RECIPIENTS, events.recipient_rows(accepted, last_recipient, few)),
+        lambda: _checked_advance(store, accepted, frontier, kinds)._asdict(),
     ]
-    recipients, advanced = run_together(store.spark, call, steps)
-    if not set(IDENTIFIER_KINDS) <= set(kinds):
-        advanced = advanced._replace(last_unregistered_event=advanced.last_event)
-    identifiers = events.event_identifiers(accepted, [F.col("arrival_seq").alias("event_id")], kinds)
-    return Changes({EVENTS: events.event_rows(accepted), IDENTIFIERS: identifiers, RECIPIENTS: recipients}, advanced)
 
 
-def _checked_advance(store: Store, accepted: DataFrame, frontier: Frontier) -> Frontier:
+def _decode(arrivals: DataFrame, kinds: Sequence[str]) -> _Decoded:
+    """Write the arrivals down. That one job also yields all that later steps need to know about them."""
+    figures = (
+        "count(*) AS arrivals",
+        f"count_if(source = '{MAIL}') AS mails",
+        "min(arrival_seq) AS first_seq",
+        "max(arrival_seq) AS last_seq",
+        f"min(IF(rejection IS NULL AND {_is_nameless(kinds)}, arrival_seq, NULL)) AS first_nameless_seq",
+    )
+    observation = Observation()
+    rows = materialize_decoded(arrivals.drop("addresses").observe(observation, *map(F.expr, figures)))
+    seen = observation.get
+    return _Decoded(rows, seen["arrivals"] <= FEW_ARRIVALS and rows.rdd.getNumPartitions() == 1, **seen)
+
+
+def _follow(store: Store, feed: Feed, batch: _Decoded, history: dedupe.History, kinds: Sequence[str]) -> Change:
+    """How far the feed has come with this batch. Only a batch that reaches back before the last one costs a job."""
+    if not batch.arrivals:
+        return {}
+    entry = f"{feed.name}.last_arrival"
+    reached = store.record.get(entry, batch.first_seq)
+    if batch.first_seq < reached and not feed.accept_late:
+        late = batch.rows.where(F.col("arrival_seq") < reached)
+        if first := dedupe.overtaken_arrivals(late, history, kinds).orderBy("arrival_seq").first():
+            raise Overtaken(
+                f"Arrival {first.arrival_seq} landed after its duplicate {first.event_id}, which is stored in its "
+                "place. Land files in the order of arrival_seq, or accept late arrivals to keep what is stored"
+            )
+    return {entry: max(reached, batch.last_seq)}
+
+
+def _duplicates(
+    store: Store, batch: _Decoded, frontier: Frontier, history: dedupe.History, kinds: Sequence[str]
+) -> DataFrame:
+    """As ``find_duplicates``, but an event without identifiers is known by its id, so no rerun stores it twice."""
+    arrivals, nameless = batch.rows, _is_nameless(kinds)
+    if batch.first_nameless_seq is not None and batch.first_nameless_seq <= frontier.last_event:
+        stored = store.read(EVENTS).where(F.col("id").between(batch.first_nameless_seq, batch.last_seq))
+        identifiers = history.identifiers.union(stored.where(nameless).selectExpr("'event_id'", "string(id)", "id"))
+        history = dedupe.History(history.events.withColumn("event_id", F.lit(None)), identifiers, history.index)
+        arrivals = arrivals.withColumn("event_id", F.expr(f"IF({nameless}, arrival_seq, NULL)"))
+        kinds = [*kinds, "event_id"]
+    return dedupe.find_duplicates(arrivals, history, kinds, batch.is_small)
+
+
+def _is_nameless(kinds: Sequence[str]) -> str:
+    return f"concat_ws('', {', '.join(kinds)}) = ''"
+
+
+def _checked_advance(store: Store, accepted: DataFrame, frontier: Frontier, kinds: Sequence[str]) -> Frontier:
     """The frontier after these events. Stored ids are read only where the new ones do not all lie above them."""
     ids = accepted.groupBy(F.col("arrival_seq").alias("id")).agg(
         F.count("*").alias("uses"), F.sum("recipient_count").alias("recipients")
@@ -229,18 +274,13 @@ def _checked_advance(store: Store, accepted: DataFrame, frontier: Frontier) -> F
     highest = max(last, frontier.last_event)
     if taken is not None:
         raise EventIdTaken(f"Two events would have the id {taken}. Number new arrivals from above {highest}")
-    return frontier._replace(last_event=highest, last_recipient=frontier.last_recipient + recipients)
+    unregistered = frontier.last_unregistered_event if set(IDENTIFIER_KINDS) <= set(kinds) else highest
+    return Frontier(highest, frontier.last_recipient + recipients, unregistered)
 
 
-def _duplicates(store: Store, arrivals: DataFrame, frontier: Frontier, kinds: Sequence[str]) -> DataFrame:
-    """As ``find_duplicates``, but an event without identifiers is known by its id, so no rerun stores it twice."""
-    history, nameless = history_of(store), f"concat_ws('', {', '.join(kinds)}) = ''"
-    if events.bounces_among(arrivals).where(nameless).where(F.col("arrival_seq") <= frontier.last_event).isEmpty():
-        return dedupe.find_duplicates(arrivals, history, kinds)
-    known_by_id = store.read(EVENTS).where(nameless).selectExpr("'event_id'", "string(id)", "id")
-    history = dedupe.History(history.events.withColumn("event_id", F.lit(None)), history.identifiers.union(known_by_id))
-    named = arrivals.withColumn("event_id", F.expr(f"IF({nameless}, arrival_seq, NULL)"))
-    return dedupe.find_duplicates(named, history, [*kinds, "event_id"])
+def _write_cursors(store: Store, arrivals: DataFrame, now: datetime) -> Change:
+    scanned = arrivals.where(F.col("source") == MAIL).selectExpr("label", "imap_uid AS uid")
+    return batches.rewrite(store, SCAN_STATE, cursors.advance_cursor(store.read(SCAN_STATE), scanned, now))
 
 
 def _log_rows(outcomes: DataFrame) -> DataFrame:

@@ -7,92 +7,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.functions.bounce_types import PERMANENT, is_permanent
-from postsieve.functions.times import utc_now
-from postsieve.operators import events, feed_quality, suppression
+from postsieve.operators import suppression
+from postsieve.operators.replies import feed_metrics
 from postsieve.operators.signatures import Trust
-from postsieve.plans import ingest, sync
+from postsieve.plans import ingest, outbox, sync
 from postsieve.plans.reports import facts_of
-from postsieve.scratch import materialize, scratch_scope, write_table
+from postsieve.scratch import write_table
 from postsieve.service.calls import CallPolicy, ClientFactory
 from postsieve.sources.store import Store
-from postsieve.sources.tables import ATTEMPT_LOG, LEDGER, RECIPIENTS, SUPPRESSION_TRIGGERS
-
-ANSWERED_RUNS = "answered_runs"
+from postsieve.sources.tables import LEDGER, RECIPIENTS, REPLIES
 
 
 @dataclass(frozen=True)
-class InlineSuppression:
-    """Submits the recipients of the webhook's new Permanent bounces with their batch, unless they are suppressed.
+class AnsweredRequests:
+    """The stored ``replies`` of one run, each with the suppression ``results`` of its recipients in order.
 
-    A batch first commits its events together with the addresses that they trigger, and only then makes its calls, one
-    submission per address. After a crash between the two, the stored triggers say what is left to do.
+    Reading them calls nobody.
     """
 
-    client_factory: ClientFactory
-    policy: CallPolicy = CallPolicy()
-    now: datetime | None = None
-
-    def store_batch(self, store: Store, arrivals: DataFrame, batch: str, marks: dict[str, int]) -> ingest.IngestRun:
-        with scratch_scope(store.spark):
-            changes = ingest.ingest_changes(store, arrivals, self.now or utc_now())
-            changes.tables[SUPPRESSION_TRIGGERS] = (
-                changes.tables[RECIPIENTS]
-                .where(is_permanent() & (F.col("source") == events.WEBHOOK))
-                .groupBy(F.lit(batch).alias("batch"), "email_address")
-                .agg(F.count("*").alias("triggers"), F.min("event_id").alias("first_event_id"))
-            )
-            return ingest.commit_changes(store, changes, marks)
-
-    def submit_batch(self, store: Store, batch: str, marks: dict[str, int]) -> None:
-        """Work off a batch's triggers. The bounces of the store are not read unless an address is due."""
-        triggers = store.read(SUPPRESSION_TRIGGERS).where(F.col("batch") == batch)
-        due = materialize(sync.unsuppressed_among(store, triggers.select("email_address")))
-        if not due.isEmpty():
-            plan = suppression.sync_plan(sync.candidates_among(store, due))
-            sync.submit_plan(store, plan, self.client_factory, self.policy, self.now)
-        store.commit(marks=marks)
-
-
-@dataclass(frozen=True)
-class AnsweredRequests:
-    """The record of one run over webhook requests. Everything here is read from the store and calls nobody."""
-
     ingested: ingest.IngestRun
-    attempts: DataFrame
-
-    @property
-    def results(self) -> DataFrame:
-        return feed_quality.mention_results(self.ingested.log, self.attempts)
+    replies: DataFrame
 
     def write_replies(self, output: str) -> DataFrame:
-        """Write and return one reply per request, with the suppression ``results`` of its recipients in order."""
-        in_order = "sort_array(collect_list(struct(position, struct(email_address, result, error) AS entry))).entry"
-        listed = self.results.groupBy("arrival_seq").agg(F.expr(in_order).alias("results"))
-        replies = self.ingested.replies.join(listed, "arrival_seq", "left")
-        return write_table(replies.withColumn("results", F.coalesce("results", F.array())), output)
+        return write_table(self.replies, output)
 
     def write_metrics(self, output: str) -> DataFrame:
         """Write and return the webhook's five counters for this run."""
-        return write_table(feed_quality.feed_metrics(self.ingested.log, self.results), output)
+        return write_table(feed_metrics(self.replies), output)
 
 
 def answer_requests(
-    store: Store, requests: DataFrame, trust: Trust | None, inline: InlineSuppression, verify: bool = True
+    store: Store, requests: DataFrame, trust: Trust | None, inline: outbox.InlineSuppression, verify: bool = True
 ) -> AnsweredRequests:
-    """Ingest the new webhook requests and suppress what they trigger, along with what a stopped run left undone."""
-    run_no, attempts_before = store.marks.get(ANSWERED_RUNS, 0) + 1, store.marks.get(sync.LAST_ATTEMPT, 0)
-    arrivals = events.request_arrivals(ingest.new_requests(store, requests), ingest.required_trust(trust, verify))
-    ingested = inline.store_batch(store, arrivals, f"run/{run_no}", {})
-    inline.submit_batch(store, f"run/{run_no}", {ANSWERED_RUNS: run_no})
-    return AnsweredRequests(ingested, store.read(ATTEMPT_LOG).where(F.col("attempt_seq") > attempts_before))
+    """Ingest the new webhook requests and suppress what they trigger.
+
+    A run that was stopped becomes part of this one, so its replies and counters are those of an undisturbed run.
+    """
+    outbox.open_outbox(store)
+    ingested = ingest.ingest_notifications(store, requests, trust, verify)
+    return AnsweredRequests(ingested, outbox.work_off(store, inline))
 
 
 def inline_suppression_results(before: Store, after: Store) -> DataFrame:
     """Per address that inline suppression has met: how often, from which event on, and its ``result`` and ``error``."""
     triggered = (
-        after.read(SUPPRESSION_TRIGGERS)
+        after.read(REPLIES)
+        .selectExpr("event_id", "explode(array_distinct(results.email_address)) AS email_address")
         .groupBy("email_address")
-        .agg(F.sum("triggers").alias("triggers"), F.min("first_event_id").alias("first_event_id"))
+        .agg(F.count("*").alias("triggers"), F.min("event_id").alias("first_event_id"))
     )
     return _with_results(triggered, before.read(LEDGER), after.read(LEDGER)).drop("submitted_at")
 

@@ -52,7 +52,7 @@ def facts_of(store: Store) -> DataFrame:
 
 def facts_among(store: Store, recipients: DataFrame) -> DataFrame:
     """The facts of a written batch of recipient rows. While that is small, other events are scanned, not shuffled."""
-    return recipient_facts(recipients, store.read(EVENTS, key_filter(recipients.selectExpr("event_id AS id"), "id")))
+    return recipient_facts(recipients, key_filter(recipients.selectExpr("event_id AS id"), "id")(store.read(EVENTS)))
 
 
 def triage_of(store: Store, bucket: str | None = None, limit: int | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from postsieve.functions.times import utc_now
 from postsieve.operators.events import conform_legacy_events
 from postsieve.operators.integrity import table_counts
 from postsieve.parallel import run_together
+from postsieve.sources import batches
 from postsieve.sources.files import Folder
 from postsieve.sources.sqlite_export import read_sqlite_export
 from postsieve.sources.store import LAST_IMPORT, Store
@@ -108,6 +109,7 @@ def _replace_content(target: Store, tables: dict[Table, DataFrame], force: bool)
     """A refusal leaves the target as it was. All logs, live tables and marks go too: they speak of the old rows."""
     if not force and not target.is_empty():
         raise TargetNotEmpty(f"{target.path} holds rows; force the import to replace them")
-    newest = target.newest()
-    marks = dict.fromkeys(newest.marks) | {LAST_IMPORT: newest.version + 1}
-    target.commit(replace=tables, clear=DERIVED_TABLES, marks=marks)
+    # Batch numbers go on, since the partitions that had the earlier ones are still there.
+    marks = dict.fromkeys(name for name in target.record if not name.endswith(".batches"))
+    cleared = (batches.clear(target, table) for table in DERIVED_TABLES)
+    target.commit(marks, *cleared, *batches.rewrite_all(target, tables), {LAST_IMPORT: target.commits + 1})

@@ -1,30 +1,44 @@
-"""Submission of pending addresses to the suppression service, and upkeep of the ledger."""
+"""Submission of pending addresses to the suppression service, and upkeep of the ledger.
+
+While a run lasts, its answers go only to a journal in the store. They are merged into the ledger once: when the run
+ends or is aborted, or, if it was killed, before the next run is planned.
+"""
 
 import logging
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
+from operator import call
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postsieve.functions.bounce_types import PERMANENT, is_permanent
-from postsieve.functions.times import utc_now
+from postsieve.functions.bounce_types import PERMANENT
+from postsieve.functions.times import instant
 from postsieve.operators import ledger, suppression
-from postsieve.operators.broadcasts import key_filter
-from postsieve.operators.facts import RECIPIENT_FIELDS, by_address
 from postsieve.operators.frames import side_by_side, union_all
 from postsieve.operators.submit import SubmissionAborted, submit_suppressions, sync_run_stats
-from postsieve.plans.reports import facts_among, facts_of
-from postsieve.scratch import materialize, new_path
+from postsieve.parallel import run_together
+from postsieve.plans.reports import facts_of
+from postsieve.scratch import materialize, materialize_observed, scratch_scope
 from postsieve.service.calls import CallPolicy, ClientFactory
-from postsieve.sources.store import Store
-from postsieve.sources.tables import ATTEMPT_LOG, LEDGER, RECIPIENTS
+from postsieve.service.journal import read_journal
+from postsieve.sources import batches, hashed
+from postsieve.sources.files import Folder
+from postsieve.sources.store import LAST_IMPORT, Store
+from postsieve.sources.tables import ATTEMPT_LOG, CALL_LOG, LEDGER
 
 log = logging.getLogger(__name__)
 
+JOURNALS = "journals"
 LAST_ATTEMPT = "last_attempt"
 
+# What the ledger and the logs need of the plan's row in each line of the journal.
+_JOURNALED = """
+    position bigint, email_address string, bounce_subtype string, last_seen string, bounce_count bigint, job string,
+    run_time_us bigint"""
+
 
 @dataclass(frozen=True)
 class SyncRun:
@@ -49,12 +63,14 @@ def sync_suppressions(
 ) -> SyncRun:
     """Submit the pending addresses, most recently bounced first, and record each result.
 
-    A run that is stopped loses only the results since its last save, and the next run finds what is still pending.
-    A dry run calls nobody and changes nothing; its results are the very plan that a run follows.
+    A run that follows a killed one takes its place: it leaves out every submission that the other finished, failed
+    ones too. A dry run calls nobody and changes nothing; its results are the very plan that a run follows.
     """
     if not (dry_run or client_factory):
         raise ValueError("Only a dry run can do without a client")
-    plan = suppression.sync_plan(suppression.pending_candidates(facts_of(store), store.read(LEDGER)), batch_size, limit)
+    finished = _unsettled_calls(store).where("finished")
+    pending = suppression.pending_candidates(facts_of(store), store.read(LEDGER))
+    plan = suppression.sync_plan(pending.join(finished, "email_address", "left_anti"), batch_size, limit)
     if dry_run:
         run = SyncRun(plan.withColumn("result", F.lit("dry_run")))
     else:
@@ -65,44 +81,63 @@ def sync_suppressions(
 
 
 def submit_plan(
-    store: Store, plan: DataFrame, client_factory: ClientFactory, policy: CallPolicy, now: datetime | None = None
+    store: Store,
+    plan: DataFrame,
+    client_factory: ClientFactory,
+    policy: CallPolicy,
+    now: datetime | None = None,
+    job: str = "sync",
 ) -> DataFrame:
-    """Follow a ``sync_plan`` one share after another, and return all results. Every job that calls goes through here.
+    """Follow a ``sync_plan``, record its results under the name ``job``, and return them. All calls go through here.
 
-    Each share is saved to the ledger and the attempt log in one commit, also if its calls are aborted.
+    Without ``now``, each result has the time of its own answer.
     """
-    plan, folder = materialize(plan), new_path(store.spark, "sync")
-    eligible, attempts_before = plan.count(), store.marks.get(LAST_ATTEMPT, 0)
-
-    def save(results: DataFrame, last_position: int) -> None:
-        attempts = ledger.results_as_attempts(results, attempts_before, now or utc_now())
-        touched = store.read(LEDGER, key_filter(results, "email_address"))
-        changes = ledger.ledger_changes(touched, attempts.withColumn("last_error", F.col("error_code")))
-        store.commit({LEDGER: changes, ATTEMPT_LOG: attempts}, marks={LAST_ATTEMPT: attempts_before + last_position})
-
-    for first in range(1, max(eligible, 1) + 1, policy.addresses_per_save):
-        last = min(first + policy.addresses_per_save - 1, eligible)
-        due = plan.where(F.col("position").between(first, last))
-        try:
-            results = submit_suppressions(due, client_factory, policy, f"{folder}/{first}", first)
-        except SubmissionAborted as aborted:
-            save(aborted.results, last)
-            raise
-        save(results, last)
-        log.info("Recorded %d of %d submissions", last, eligible)
-    return store.spark.read.schema(results.schema).parquet(folder, recursiveFileLookup=True)
-
-
-def unsuppressed_among(store: Store, addresses: DataFrame) -> DataFrame:
-    """Those of a batch of addresses that are not suppressed. The ledger is scanned, not shuffled."""
-    return suppression.exclude_suppressed(addresses, store.read(LEDGER, key_filter(addresses, "email_address")))
-
-
-def candidates_among(store: Store, addresses: DataFrame) -> DataFrame:
-    """The Permanent count and latest bounce of a written batch of addresses. The store is scanned, not shuffled."""
-    permanent = by_address(store.read(RECIPIENTS).where(is_permanent()).select(*RECIPIENT_FIELDS))
-    facts = facts_among(store, materialize(key_filter(addresses, "email_address")(permanent)))
-    return suppression.suppression_list(facts, PERMANENT).join(addresses, "email_address", "left_semi")
+    settle_journal(store)
+    run_time_us = F.unix_micros(instant(now)) if now else F.lit(None).cast("bigint")
+    stamped = plan.withColumns({"job": F.lit(job), "run_time_us": run_time_us})
+    try:
+        results = submit_suppressions(stamped, client_factory, policy, open_journal(store))
+    except SubmissionAborted:
+        settle_journal(store)
+        raise
+    settle_journal(store)
+    return results.drop("job", "run_time_us")
+
+
+def open_journal(store: Store) -> str:
+    """The folder for answers that are not in the ledger yet. Settling it gives the store a new one."""
+    return f"{store.path}/{JOURNALS}/{store.record.get(LAST_IMPORT, 0)}-{store.record.get(JOURNALS, 0) + 1:08d}"
+
+
+def settle_journal(store: Store) -> None:
+    """Merge the open journal's finished submissions into the ledger, the attempt log and the call log, as one unit."""
+    if not Folder(store.spark, open_journal(store)).names():
+        return
+    before = store.record.get(LAST_ATTEMPT, 0)
+    with scratch_scope(store.spark):
+        calls, seen = materialize_observed(_unsettled_calls(store).where("finished"), "max(position) AS last")
+        attempts = ledger.calls_as_attempts(calls, before)
+        latest = attempts.withColumn("last_error", F.col("error_code"))
+        steps = [
+            partial(hashed.update, store, LEDGER, latest, partial(ledger.merged_ledger, latest=latest)),
+            partial(batches.append, store, ATTEMPT_LOG, attempts),
+            partial(batches.append, store, CALL_LOG, calls),
+        ]
+        counters = {LAST_ATTEMPT: before + (seen["last"] or 0), JOURNALS: store.record.get(JOURNALS, 0) + 1}
+        store.commit(*run_together(store.spark, call, steps), counters)
+
+
+def recorded_calls(store: Store) -> DataFrame:
+    """Every answered call, those of a run that is under way or was killed included. Reading them calls nobody."""
+    return store.read(CALL_LOG).unionByName(CALL_LOG.conform(_unsettled_calls(store)))
+
+
+def _unsettled_calls(store: Store) -> DataFrame:
+    journal = Folder(store.spark, open_journal(store))
+    if not journal.names():
+        return CALL_LOG.read(store.spark).withColumn("finished", F.lit(True))
+    calls = read_journal(store.spark, journal.path, _JOURNALED)
+    return calls.withColumn("answered_at", F.expr("coalesce(timestamp_micros(run_time_us), answered_at)"))
 
 
 def work_off_backlog(
@@ -113,6 +148,7 @@ def work_off_backlog(
     Returns one row per run with its counts and the status after it. The bounces are rolled up once; each run and each
     status holds that whole list against the ledger of its time.
     """
+    settle_journal(store)
     permanent = suppression.suppression_list(facts_of(store), PERMANENT)
     backlog = materialize(permanent.select("email_address", "bounce_subtype", "last_seen", "bounce_count"))
     progress, pending = [], suppression.exclude_suppressed(backlog, store.read(LEDGER))
@@ -138,5 +174,6 @@ def sync_status(store: Store, recent: int = 10) -> SyncStatus:
 
 def merge_attempts(store: Store, attempts: DataFrame) -> DataFrame:
     """Merge a log of attempts into the ledger and return the new ledger. Merging it again changes nothing."""
-    store.commit(add={LEDGER: ledger.ledger_changes(store.read(LEDGER), ledger.last_attempts(attempts))})
+    merge = partial(ledger.merged_ledger, latest=ledger.last_attempts(attempts))
+    store.commit(hashed.update(store, LEDGER, attempts, merge))
     return store.read(LEDGER)

@@ -1,8 +1,8 @@
 """Looking after a store: its size, its integrity, and bringing in what older installations left behind."""
 
 import logging
-from collections.abc import Iterable
 from datetime import datetime
+from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +12,13 @@ from postsieve.operators import cursors, dedupe, events, integrity, rebuild, sal
 from postsieve.operators.frames import side_by_side, union_all
 from postsieve.operators.ordering import number_rows
 from postsieve.operators.payloads import parse_bounces
-from postsieve.plans.ingest import NO_EVENT, event_changes, frontier_of, history_of
+from postsieve.parallel import run_together
+from postsieve.plans import identifier_index, sync
+from postsieve.plans.identifier_index import LAST_UNREGISTERED, NO_EVENT, history_of
+from postsieve.plans.ingest import event_writes, frontier_of
+from postsieve.plans.rollup import discard_rollup
 from postsieve.scratch import materialize, materialize_decoded, write_table
+from postsieve.sources import batches
 from postsieve.sources.files import Folder
 from postsieve.sources.store import Store
 from postsieve.sources.tables import (
@@ -23,8 +28,8 @@ from postsieve.sources.tables import (
     LEDGER,
     RECIPIENTS,
     SCAN_STATE,
+    STARTING_CURSORS,
     STORE_TABLES,
-    Table,
 )
 
 log = logging.getLogger(__name__)
@@ -67,8 +72,8 @@ def backfill_identifiers(store: Store) -> DataFrame:
     From then on, ingestion no longer scans the event table.
     """
     missing = integrity.unregistered_identifiers(store.read(EVENTS), store.read(IDENTIFIERS))
-    written = store.commit(add={IDENTIFIERS: missing}, marks={"last_unregistered_event": NO_EVENT})
-    return IDENTIFIERS.read(store.spark, written[IDENTIFIERS])
+    store.commit(batches.append(store, IDENTIFIERS, missing), {LAST_UNREGISTERED: NO_EVENT})
+    return IDENTIFIERS.read(store.spark, store.batch_folders(IDENTIFIERS)[-1])
 
 
 def rebuild_recipients(store: Store, output: str) -> DataFrame:
@@ -85,7 +90,8 @@ def rebuild_recipients(store: Store, output: str) -> DataFrame:
     table = union_all([rows.where("stored_id IS NOT NULL"), numbered])
     new_id = F.coalesce("stored_id", F.col("position") + frontier.last_recipient)
     frontier = frontier._replace(last_recipient=frontier.last_recipient + added.count())
-    store.commit(replace={RECIPIENTS: table.withColumn("id", new_id)}, marks=frontier._asdict())
+    rewritten = batches.rewrite(store, RECIPIENTS, table.withColumn("id", new_id))
+    store.commit(rewritten, frontier._asdict(), discard_rollup(store))
     return rows
 
 
@@ -105,14 +111,14 @@ def skip_backlog(store: Store, mail: DataFrame, now: datetime | None = None) ->
     current = store.read(SCAN_STATE)
     backlog = cursors.mailbox_incremental_scan(mail.select("label", "uid"), current)
     advanced = materialize(cursors.advance_cursor(current, backlog, now or utc_now()))
-    store.commit(add={SCAN_STATE: cursors.moved_cursors(advanced)})
+    store.commit(batches.rewrite(store, SCAN_STATE, advanced))
     return advanced
 
 
 def seed_cursors(store: Store, log_lines: DataFrame, now: datetime | None = None) -> DataFrame:
     """Start unused cursors from old logs of processed UIDs. Returns the cursor table with a ``migrated`` flag."""
     seeded = materialize(cursors.cursor_from_uid_log(store.read(SCAN_STATE), log_lines, now or utc_now()))
-    store.commit(add={SCAN_STATE: seeded.where("migrated")})
+    store.commit(batches.rewrite(store, SCAN_STATE, seeded))
     return seeded
 
 
@@ -147,8 +153,7 @@ def merge_legacy_events(store: Store, old_events: DataFrame) -> DataFrame:
     first_stored, last_old = (end or 0 for end in ends.first())
     new_id = F.col("arrival_seq") - last_old + min(first_stored, 0) - 1
     merged = judged.where("outcome = 'merged'").withColumn("arrival_seq", new_id)
-    changes = event_changes(store, merged, frontier_of(store))
-    store.commit(add=changes.tables, marks=changes.frontier._asdict())
+    store.commit(*run_together(store.spark, call, event_writes(store, merged, frontier_of(store))))
 
     identifiers = " + ".join(f"IF(string({kind}) != '', 1L, 0L)" for kind in events.IDENTIFIER_KINDS)
     return judged.selectExpr(
@@ -159,18 +164,30 @@ def merge_legacy_events(store: Store, old_events: DataFrame) -> DataFrame:
     )
 
 
-def compact(store: Store, tables: Iterable[Table] = STORE_TABLES + DERIVED_TABLES) -> None:
-    """Rewrite tables into evenly sized files of the store's own, which speeds up reading after many commits."""
-    store.commit(replace={table: store.read(table).hint("rebalance") for table in tables if store.folders(table)})
+def compact(store: Store) -> None:
+    """Merge the many small batches that frequent runs leave into evenly sized files. Streams may go on meanwhile.
+
+    Tables with a key need none of this, and running streams keep reading their starting cursors where they are.
+    """
+    growing = (table for table in STORE_TABLES + DERIVED_TABLES if not table.key and table != STARTING_CURSORS)
+    store.commit(*run_together(store.spark, lambda table: batches.fold(store, table), growing))
 
 
 def unused_folders(store: Store) -> list[str]:
-    """The store's folders that this version no longer reads: replaced ones, and the leftovers of failed jobs.
+    """What the store no longer reads: replaced folders and partitions, settled journals and leftovers of failed jobs.
 
-    They can be expired once no job, branch or stream that began before this version still runs.
+    What a running job is just writing is among them, so delete only what is still listed once that job has ended.
     """
-    unused = []
-    for table in STORE_TABLES + DERIVED_TABLES:
-        folder, used = Folder(store.spark, f"{store.path}/{table.name}"), set(store.folders(table))
-        unused += [path for name in folder.names() if (path := f"{folder.path}/{name}") not in used]
-    return unused
+    tables = STORE_TABLES + DERIVED_TABLES
+    used = {folder for table in tables for folder in store.folders(table)}
+    used |= {sync.open_journal(store), identifier_index.index_folder(store)} - {None}
+    holding_used = {folder.rsplit("/", levels)[0] for folder in used for levels in (1, 2)}
+
+    def unused_at(path: str) -> list[str]:
+        if path in holding_used:
+            return [found for name in Folder(store.spark, path).names("[!_.]*") for found in unused_at(f"{path}/{name}")]
+        return [] if path in used else [path]
+
+    own = {sync.JOURNALS, identifier_index.INDEX, *(table.name for table in tables)}
+    names = (name for name in Folder(store.spark, store.path).names() if name.removesuffix(".parquet") in own)
+    return [found for name in names for found in unused_at(f"{store.path}/{name}")]

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from postsieve.operators.events import bounces_among, union_feeds
 from postsieve.operators.signatures import Trust
 from postsieve.plans.ingest import new_mail
+from postsieve.plans.snapshots import export_snapshot
 from postsieve.scratch import new_path
 from postsieve.sources.landed import read_mailbox, read_requests
 from postsieve.sources.store import Store
@@ -36,8 +37,11 @@ class Dataset:
         return Store.existing(self.spark, self.folder)
 
     def working_store(self) -> Store:
-        """A new store that starts as the given one and may be written to. Nothing is copied."""
-        return self.store.branch(self.output("store"))
+        """A new store that starts with the given tables and may be written to. Plain files are read in place."""
+        tables = self.store.path
+        if self.store.commits:
+            export_snapshot(self.store, tables := self.output("snapshot"))
+        return Store.create(self.spark, self.output("store"), tables)
 
     def output(self, purpose: str) -> str:
         """A new path in the shared folder for something that a query writes. It is logged, so that it can be found."""

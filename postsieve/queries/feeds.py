@@ -7,7 +7,8 @@ from postsieve.operators.broadcasts import key_filter
 from postsieve.operators.events import ARRIVAL_KEY
 from postsieve.operators.facts import RECIPIENT_FIELDS, by_address
 from postsieve.operators.payloads import explode_addresses
-from postsieve.plans.ingest import history_of, new_mail
+from postsieve.plans.identifier_index import history_of
+from postsieve.plans.ingest import new_mail
 from postsieve.plans.reports import facts_among
 from postsieve.queries.dataset import Dataset
 from postsieve.scratch import materialize

@@ -6,14 +6,15 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from postsieve.session import LARGE_ROW_SETTINGS, temporary_defaults
 from postsieve.sources.files import Folder, TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Less decoded Parquet than this does not repay the start of a task, nor a file of its own in each table of a store.
-LEAST_TASK_BYTES = 4 << 20
+LEAST_TASK_BYTES = 16 << 20
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -56,6 +57,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, new_path(rows.sparkSession, "table"))
 
 
+def materialize_observed(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, dict]:
+    """``materialize``, with the values of named SQL aggregates over the rows, which then need no job of their own."""
+    observation = Observation()
+    return materialize(rows.observe(observation, *map(F.expr, aggregates))), observation.get
+
+
 def materialize_decoded(rows: DataFrame) -> DataFrame:
     """``materialize`` for rows decoded from landed input, which is read in small batches for just this step.
 

@@ -1,10 +1,11 @@
 """One submission to the suppression service, with its retries."""
 
+import logging
 import random
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
-from math import ceil
+from itertools import count
 from typing import NamedTuple, Protocol
 
 from postsieve.shipping import ship_with_tasks
@@ -17,9 +18,6 @@ SUPPRESSION_REASON = "BOUNCE"
 THROTTLING_CODES = ("TooManyRequestsException", "ThrottlingException", "Throttling")
 THROTTLING_HTTP_STATUS = 429
 
-SECONDS_BETWEEN_SAVES = 300
-MOST_ADDRESSES_PER_SAVE = 100_000
-
 
 class ServiceError(Exception):
     """The service's own refusal of a call. It is recorded for that address, and the run goes on."""
@@ -38,7 +36,7 @@ class Client(Protocol):
     def suppress(self, address: str, reason: str) -> None:
         """Put an address on the suppression list, or raise ``ServiceError``.
 
-        This must be safe to repeat, since Spark runs a task again when it loses its executor.
+        This must be safe to repeat, since a worker may be lost between the call and its record.
         """
 
 
@@ -50,8 +48,7 @@ class CallPolicy:
     """How hard to press the service. Times are in seconds.
 
     ``pause`` is the time per success over all workers together. ``workers`` is the number of tasks that call at once;
-    by default a few for a paced run, and one per core otherwise. Results are saved after every ``save_every``
-    addresses; by default after those of five minutes, and 100,000 at most.
+    by default a few for a paced run, and one per core otherwise. ``sleep`` lets the time pass.
     """
 
     max_retries: int = 6
@@ -60,22 +57,16 @@ class CallPolicy:
     jitter: float = 0.25
     pause: float = 0.25
     workers: int | None = None
-    save_every: int | None = None
+    sleep: Callable[[float], None] = time.sleep
 
     def __post_init__(self) -> None:
-        if any((setting or 0) < 0 for setting in vars(self).values()):
+        if any(setting < 0 for setting in vars(self).values() if isinstance(setting, int | float)):
             raise ValueError(f"No part of a call policy can be negative: {self}")
 
-    @property
-    def addresses_per_save(self) -> int:
-        at_pace = ceil(SECONDS_BETWEEN_SAVES / self.pause) if self.pause else MOST_ADDRESSES_PER_SAVE
-        return self.save_every or min(at_pace, MOST_ADDRESSES_PER_SAVE)
-
-    def waits(self) -> Iterator[float]:
-        """The wait before each call of one submission: none before the first, then doubling, with jitter."""
-        yield 0.0
-        for retry in range(self.max_retries):
-            yield min(self.first_wait * 2**retry, self.longest_wait) * (1 + self.jitter * random.random())
+    def wait_after(self, call_no: int) -> tuple[float, float]:
+        """The wait after a throttled call, which doubles with each: without its jitter, and with it."""
+        base = float(min(self.first_wait * 2 ** (call_no - 1), self.longest_wait))
+        return base, base * (1 + self.jitter * random.random())
 
 
 NO_WAITING = CallPolicy(first_wait=0, pause=0)
@@ -88,22 +79,42 @@ class Submission(NamedTuple):
     message: str | None = None
 
 
+class Call(NamedTuple):
+    """One answered call. Its ``outcome`` is 'success', 'error' or, with the wait that follows it, 'retry'."""
+
+    call_no: int
+    outcome: str
+    error_code: str | None = None
+    message: str | None = None
+    base_wait_seconds: float | None = None
+    wait_seconds: float | None = None
+
+
 def submit_address(
-    client: Client, address: str, policy: CallPolicy, sleep: Callable[[float], None] = time.sleep
+    client: Client, address: str, policy: CallPolicy, record: Callable[[Call], None] = lambda call: None
 ) -> Submission:
-    """Call until the service accepts, refuses for another reason than throttling, or the retries are used up."""
-    for calls, wait in enumerate(policy.waits(), start=1):
-        if wait:
-            sleep(wait)
-        try:
-            client.suppress(address, SUPPRESSION_REASON)
-        except Exception as refusal:
-            # Known by its shape, since a task brings its own copy of this module and a client may import another.
-            if not hasattr(refusal, "throttled"):
-                raise
-            failed = Submission("error", refusal.code, calls, refusal.message)
-            if not refusal.throttled:
-                break
-        else:
-            return Submission("success", None, calls)
-    return failed
+    """Call until the service accepts, refuses for another reason than throttling, or the retries are used up.
+
+    ``record`` is given each answer at once, and each retry is logged as a warning.
+    """
+    for call_no in count(1):
+        record(call := _call_once(client, address, policy, call_no))
+        if call.outcome != "retry":
+            return Submission(call.outcome, call.error_code, call_no, call.message)
+        logging.getLogger(__name__).warning(
+            "Throttled on attempt %d of %d; waiting %.2f s", call_no, policy.max_retries + 1, call.wait_seconds
+        )
+        policy.sleep(call.wait_seconds)
+
+
+def _call_once(client: Client, address: str, policy: CallPolicy, call_no: int) -> Call:
+    try:
+        client.suppress(address, SUPPRESSION_REASON)
+    except Exception as refusal:
+        # Known by its shape, since a task brings its own copy of this module and a client may import another.
+        if not hasattr(refusal, "throttled"):
+            raise
+        if refusal.throttled and call_no <= policy.max_retries:
+            return Call(call_no, "retry", refusal.code, refusal.message, *policy.wait_after(call_no))
+        return Call(call_no, "error", refusal.code, refusal.message)
+    return Call(call_no, "success")

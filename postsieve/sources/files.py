@@ -52,7 +52,9 @@ class Folder:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             self._fs.delete(draft, False)
-            raise FileExistsError(f"{self.path}/{name} already exists")
+            if self._fs.exists(target):
+                raise FileExistsError(f"{self.path}/{name} already exists")
+            raise OSError(f"{self.path}/{name} could not be published")
 
 
 def read_text(spark: SparkSession, path: str) -> str:

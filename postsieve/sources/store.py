@@ -1,170 +1,123 @@
-"""A folder of Parquet tables that change together or not at all.
+"""A folder of Parquet tables, and the one small record that lets several of them change as a unit.
 
-Spark writes every change to new Parquet folders. A small numbered JSON file, published last, then lists the
-folders that make up each table. Readers follow the newest list, so they never see half of a change, and a job that
-dies leaves the store as it was. Nothing is overwritten or deleted. Each table has one writer at a time.
+A job first writes new Parquet folders, with ``batches`` or ``hashed``, and then publishes a JSON record that says
+which folders count. Readers follow that record, so they never see half of a change, and a job that dies leaves the
+store as it was. Reading a table is always a plain scan. Nothing is overwritten or deleted.
 
 A plain folder of ``<table>.parquet`` files is a store to which nothing has been committed yet.
 """
 
 import json
-import uuid
-from collections.abc import Callable, Collection, Mapping
-from typing import NamedTuple
+import threading
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from postsieve.parallel import run_together
 from postsieve.sources.files import Folder
 from postsieve.sources.tables import STORE_TABLES, Table
 
-# The mark that holds the version in which an import last replaced the whole content.
+# The entry that holds the number of the commit in which an import last replaced the whole content.
 LAST_IMPORT = "last_import"
+_PLAIN_TABLES = "plain_tables"
 
-Narrowing = Callable[[DataFrame], DataFrame]
+# New values for entries of the record. None removes an entry.
+type Change = Mapping[str, object]
 
-
-def _everything(rows: DataFrame) -> DataFrame:
-    return rows
+# Streams in one application take turns, since a local disk or an object store may let both create the same file.
+_publishing = threading.Lock()
 
 
 class ConcurrentWrite(RuntimeError):
-    """A commit was refused because it rests on a table that has changed since. Run the job again."""
-
-
-class Part(NamedTuple):
-    """One Parquet folder of a table, which is either its initial content or a later addition."""
-
-    path: str
-    is_addition: bool = False
+    """A commit was refused because it rests on something that has changed since. Run the job again."""
 
 
 class Store:
-    """One version of a store. Committing moves this object to the new version; frames read earlier stay valid."""
+    """A store as it was when it was opened or last committed to. Frames that were read earlier stay valid."""
 
-    def __init__(self, spark: SparkSession, path: str, version: int | None = None):
-        """Open the newest or the given version. A path that does not exist yet is an empty store."""
+    def __init__(self, spark: SparkSession, path: str):
+        """A path that does not exist yet is an empty store."""
         self.spark = spark
         self._folder = Folder(spark, path)
         self.path = self._folder.path
-        self.version = self._newest_version() if version is None else version
-        if self.version:
-            listing = json.loads(self._folder.read_text(_commit_file(self.version)))
-            self._parts = {name: [Part(*part) for part in parts] for name, parts in listing["tables"].items()}
-            self.marks: dict[str, int] = listing["marks"]
-        else:
-            self._parts = {name.removesuffix(".parquet"): [Part(name)] for name in self._folder.names("*.parquet")}
-            self.marks = {}
+        self.commits, self.record = 0, {}
+        self.commits, self.record = self._newest_record()
 
     @classmethod
     def existing(cls, spark: SparkSession, path: str) -> "Store":
         """Open a store that must be there, so that a mistyped path does not pass for an empty one."""
         store = cls(spark, path)
-        if not store.version and not store._parts:
+        if not store.commits and not store._folder.names("*.parquet"):
             raise FileNotFoundError(f"There is no store at {store.path}")
         return store
 
+    @classmethod
+    def create(cls, spark: SparkSession, path: str, plain_tables: str) -> "Store":
+        """Start a store with the ``<table>.parquet`` files of another folder, which it reads but never changes."""
+        store = cls(spark, path)
+        if store._folder.names():
+            raise FileExistsError(f"{store.path} is not empty")
+        store.commit({_PLAIN_TABLES: Folder(spark, plain_tables).path})
+        return store
+
     def newest(self) -> "Store":
-        """The store as it is now, with what others have committed since this version."""
+        """The store as it is now, with what others have committed since."""
         return Store(self.spark, self.path)
 
-    def read(self, table: Table, narrow: Narrowing = _everything) -> DataFrame:
-        """The table's rows. ``narrow`` drops unwanted keys early, before older and newer rows are reconciled."""
-        return self._read(table, self._parts.get(table.name, []), narrow)
+    def read(self, table: Table) -> DataFrame:
+        return table.read(self.spark, *self.folders(table))
 
-    def read_added(self, table: Table) -> DataFrame:
-        """The rows added since the store was branched or the table was last replaced."""
-        return self._read(table, [part for part in self._parts.get(table.name, []) if part.is_addition])
+    def is_empty(self) -> bool:
+        return all(self.read(table).isEmpty() for table in STORE_TABLES if self.folders(table))
 
     def folders(self, table: Table) -> list[str]:
-        """The Parquet folders that make up a table in this version."""
-        return [self._locate(part.path) for part in self._parts.get(table.name, [])]
-
-    def is_empty(self) -> bool:
-        return all(self.read(table).isEmpty() for table in STORE_TABLES if table.name in self._parts)
-
-    def commit(
-        self,
-        add: Mapping[Table, DataFrame] | None = None,
-        replace: Mapping[Table, DataFrame] | None = None,
-        clear: Collection[Table] = (),
-        marks: Mapping[str, int | None] | None = None,
-    ) -> dict[Table, str]:
-        """Add rows to some tables, and replace or clear others, as one unit. Returns where the rows were written.
-
-        Rows added to a table with a key must be unique by that key. ``marks`` are counters that are saved with the
-        change, such as the last batch that a stream has stored. A mark that is set to None is dropped.
-        """
-        add, replace = dict(add or {}), dict(replace or {})
-        written = self._write(add | replace)
-        changed: dict[str, list[Part]] = {table.name: [] for table in clear}
-        for table in add:
-            changed[table.name] = [*self._parts.get(table.name, []), Part(written[table], is_addition=True)]
-        for table in replace:
-            changed[table.name] = [Part(written[table])]
-        self._publish(changed, dict(marks or {}))
-        return {table: self._locate(path) for table, path in written.items()}
-
-    def branch(self, path: str) -> "Store":
-        """Start a new store with this one's content. It reads these files in place and keeps its changes to itself."""
-        branch = Store(self.spark, path)
-        if branch.version or branch._parts:
-            raise FileExistsError(f"There already is a store at {branch.path}")
-        borrowed = {name: [Part(self._locate(part.path)) for part in parts] for name, parts in self._parts.items()}
-        branch._publish(borrowed, {})
-        return branch
-
-    def _read(self, table: Table, parts: list[Part], narrow: Narrowing = _everything) -> DataFrame:
-        paths = [self._locate(part.path) for part in parts]
-        if not table.key or len(paths) < 2:
-            return narrow(table.read(self.spark, *paths))
-
-        # The oldest folder usually holds nearly all rows, and is not shuffled while the updates are small.
-        folder_names = ", ".join(f"'{path.rpartition('/')[2]}'" for path in paths[1:])
-        recency = f"array_position(array({folder_names}), split_part(_metadata.file_path, '/', -2)) AS recency"
-        updates = narrow(table.read(self.spark, *paths[1:]).selectExpr("*", recency))
-        untouched = narrow(table.read(self.spark, paths[0])).join(updates, list(table.key), "left_anti")
-        if len(paths) > 2:
-            newest = F.expr(f"max_by(struct({', '.join(table.columns)}), recency) AS row")
-            updates = updates.groupBy(*table.key).agg(newest).select("row.*")
-        return updates.drop("recency").unionByName(untouched)
-
-    def _write(self, tables: dict[Table, DataFrame]) -> dict[Table, str]:
-        """Write the tables side by side, each to a new folder."""
-
-        def write(table: Table) -> str:
-            path = f"{table.name}/{self.version + 1:08d}-{uuid.uuid4().hex}"
-            columns = (f"CAST({column} AS {kind}) AS {column}" for column, kind in table.types.items())
-            tables[table].selectExpr(*columns).write.parquet(self._locate(path))
-            return path
-
-        return dict(zip(tables, run_together(self.spark, write, tables)))
-
-    def _publish(self, changed: dict[str, list[Part]], marks: dict[str, int | None]) -> None:
-        """Go on top of what other jobs have committed meanwhile, unless they changed one of the same tables."""
-        newest = self.newest() if self._folder.exists(_commit_file(self.version + 1)) else self
-        if contested := [name for name in changed if newest._parts.get(name) != self._parts.get(name)]:
-            raise ConcurrentWrite(f"Another job has changed {', '.join(contested)} in {self.path}")
-        parts = newest._parts | changed
-        marks = {name: value for name, value in (newest.marks | marks).items() if value is not None}
-        self._folder.publish_text(_commit_file(newest.version + 1), json.dumps({"tables": parts, "marks": marks}))
-        self.version, self._parts, self.marks = newest.version + 1, parts, marks
-
-    def _newest_version(self) -> int:
-        """Versions have no gaps, so the newest is found in doubling steps, without listing them all."""
-        version, step = 0, 1
+        """All Parquet folders that make up a table."""
+        return [*filter(None, self.base_folders(table)), *self.batch_folders(table)]
+
+    def base_folders(self, table: Table) -> list[str | None]:
+        """The folders apart from appended batches. A table with a key has one per hash partition, or None if empty."""
+        if table.name in self.record:
+            return [folder and f"{self.path}/{folder}" for folder in self.record[table.name]]
+        plain = Folder(self.spark, table.path_in(self.record.get(_PLAIN_TABLES, self.path)))
+        return [plain.path] if plain.exists() else []
+
+    def batch_folders(self, table: Table, after: int = 0) -> list[str]:
+        """The committed batches with a number above ``after`` whose rows are not in the base folders."""
+        last, abandoned = self.record.get(f"{table.name}.batches", (0, ()))
+        numbers = range(max(after, self.record.get(f"{table.name}.folded", 0)) + 1, last + 1)
+        return [f"{self.path}/{table.name}/batches/batch={number}" for number in numbers if number not in abandoned]
+
+    def commit(self, *changes: Change) -> None:
+        """Publish the changes as one unit. Each entry has one writer, and what others have set meanwhile is kept."""
+        wanted = {name: value for change in changes for name, value in change.items()}
+        changed = {name: value for name, value in wanted.items() if value != self.record.get(name)}
+        with _publishing:
+            while True:
+                commits, newest = self._newest_record()
+                if contested := [name for name in changed if newest.get(name) != self.record.get(name)]:
+                    raise ConcurrentWrite(f"Another job has changed {', '.join(contested)} in {self.path}")
+                record = {name: value for name, value in (newest | changed).items() if value is not None}
+                try:
+                    self._folder.publish_text(_record_file(commits + 1), json.dumps(record))
+                except FileExistsError:
+                    continue
+                self.commits, self.record = commits + 1, record
+                return
+
+    def _newest_record(self) -> tuple[int, dict]:
+        """Records are numbered without gaps, so the newest is found in doubling steps, without listing them all."""
+        commits, step = self.commits, 1
         while step:
-            if self._folder.exists(_commit_file(version + step)):
-                version, step = version + step, step * 2
+            if self._folder.exists(_record_file(commits + step)):
+                commits, step = commits + step, step * 2
             else:
                 step //= 2
-        return version
-
-    def _locate(self, path: str) -> str:
-        """A store's own folders are listed relative to it, and borrowed ones by their full URI."""
-        return path if ":" in path else f"{self.path}/{path}"
+        if commits == self.commits:
+            return commits, self.record
+        record = json.loads(self._folder.read_text(_record_file(commits)))
+        if "tables" in record:
+            raise ValueError(f"postsieve 0.2 wrote {self.path}. Export a snapshot with that release, and import it")
+        return commits, record
 
 
-def _commit_file(version: int) -> str:
-    return f"_commits/{version:08d}.json"
+def _record_file(number: int) -> str:
+    return f"_commits/{number:08d}.json"

@@ -1,5 +1,6 @@
 """The declared schema of every table that the library reads or keeps. Nothing is inferred."""
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 class Table:
     """A table's name and its columns as Spark DDL.
 
-    Where a table has a ``key``, a row added to a store replaces the earlier row with the same key.
+    A store keeps a table that has a ``key`` in hash partitions, with one row for each value of it.
     """
 
     name: str
@@ -18,7 +19,7 @@ class Table:
 
     @property
     def types(self) -> dict[str, str]:
-        return dict(column.split() for column in self.schema.split(","))
+        return dict(column.split() for column in re.split(r",\s", self.schema))
 
     @property
     def columns(self) -> list[str]:
@@ -27,9 +28,14 @@ class Table:
     def read(self, spark: SparkSession, *paths: str) -> DataFrame:
         """Read Parquet files or folders as this table. Without paths, the table is empty."""
         if not paths:
-            return spark.range(0).selectExpr(*(f"CAST(NULL AS {t}) AS {c}" for c, t in self.types.items())).limit(0)
+            nulls = ", ".join(f"CAST(NULL AS {kind}) AS {column}" for column, kind in self.types.items())
+            return spark.sql(f"SELECT {nulls} WHERE false")
         return spark.read.schema(self.schema).parquet(*paths)
 
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """Just this table's columns of the rows, in its order and types."""
+        return rows.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in self.types.items()))
+
     def path_in(self, folder: str) -> str:
         return f"{folder}/{self.name}.parquet"
 
@@ -66,7 +72,7 @@ SEND_LIST = Table("send_list", "list_name string, email_address string, added_at
 
 # The five tables that make up a store and its snapshots.
 
-SCAN_STATE = Table("scan_state", "label string, last_uid bigint, updated_at timestamp", key=("label",))
+SCAN_STATE = Table("scan_state", "label string, last_uid bigint, updated_at timestamp")
 EVENTS = Table(
     "bounce_events",
     """id bigint, label string, source string, imap_uid bigint, sns_message_id string, message_id string,
@@ -97,10 +103,25 @@ INGEST_LOG = Table(
     rejected_payload string, message_type string, listed_addresses array<string>""",
 )
 STARTING_CURSORS = Table("starting_cursors", "stream string, label string, last_uid bigint")
-ATTEMPT_LOG = Table("attempt_log", SUBMISSION_ATTEMPTS.schema)
+ATTEMPT_LOG = Table("attempt_log", f"{SUBMISSION_ATTEMPTS.schema}, job string")
+CALL_LOG = Table(
+    "call_log",
+    """email_address string, call_no int, outcome string, error_code string, base_wait_seconds double,
+    wait_seconds double, answered_at timestamp""",
+)
+REPLIES = Table(
+    "replies",
+    """arrival_seq bigint, outcome string, http_status int, event_id bigint, recipient_count bigint,
+    bounce_type string, bounce_subtype string, results array<struct<email_address:string,result:string,error:string>>,
+    message_type string, listed_recipients bigint, answered_at timestamp""",
+)
+FEED_METRICS = Table("feed_metrics", "metric string, tag string, subtag string, total bigint")
 STREAMED_SUCCESSES = Table("streamed_successes", "email_address string, submitted_at timestamp", key=("email_address",))
-SUPPRESSION_TRIGGERS = Table(
-    "suppression_triggers", "batch string, email_address string, triggers bigint, first_event_id bigint"
+PERMANENT_ROLLUP = Table(
+    "permanent_rollup",
+    """email_address string, bounce_count bigint, last_seen string, event_id bigint, recipient_id bigint,
+    bounce_subtype string""",
+    key=("email_address",),
 )
 LIVE_TRIAGE = Table(
     "live_triage",
@@ -127,8 +148,11 @@ DERIVED_TABLES = (
     INGEST_LOG,
     STARTING_CURSORS,
     ATTEMPT_LOG,
+    CALL_LOG,
+    REPLIES,
+    FEED_METRICS,
     STREAMED_SUCCESSES,
-    SUPPRESSION_TRIGGERS,
+    PERMANENT_ROLLUP,
     LIVE_TRIAGE,
     REMOVAL_ALERTS,
     ALERT_COUNTS,

@@ -13,10 +13,12 @@ from postsieve.operators.cursors import mailbox_incremental_scan
 from postsieve.operators.frames import union_all
 from postsieve.operators.signatures import Trust
 from postsieve.plans import ingest
-from postsieve.plans.inline import InlineSuppression
+from postsieve.plans.outbox import InlineSuppression
 from postsieve.session import LARGE_ROW_SETTINGS
+from postsieve.sources import batches
 from postsieve.sources.store import Store
 from postsieve.sources.tables import SCAN_STATE, STARTING_CURSORS
+from postsieve.streaming.answering import AnsweringJob
 from postsieve.streaming.runner import MicroBatch, StreamJob
 
 
@@ -27,12 +29,17 @@ def stream_ingest(
     *,
     trust: Trust | None = None,
     verify: bool = True,
+    accept_late: bool = False,
     suppression: InlineSuppression | None = None,
-) -> StreamJob:
+) -> StreamJob | AnsweringJob:
     """Ingest a stream of landed mail, of webhook requests, or both together.
 
     The mailbox cursors advance with every batch, but those from before the first batch decide what is new. Otherwise
     mail that lands out of UID order would be lost. Signatures are checked unless ``verify`` is turned off.
+
+    Where batches end never changes which bounces are kept: if an arrival comes in a later batch than its duplicate,
+    the stream stops with ``Overtaken`` unless told to ``accept_late`` arrivals. With ``suppression``, a second stream
+    submits the webhook's Permanent bounces and writes the replies.
     """
     name = "_and_".join(name for name, feed in (("mail", mail), ("requests", requests)) if feed is not None)
     if not name:
@@ -42,24 +49,18 @@ def stream_ingest(
         arrivals.append(events.request_arrivals(requests, ingest.required_trust(trust, verify)))
     if mail is not None:
         arrivals.append(events.mail_arrivals(mailbox_incremental_scan(mail, _starting_cursors(store.newest(), name))))
-    apply = partial(_ingest_and_suppress, suppression) if suppression else _ingest_batch
-    return StreamJob(store, name, union_all(arrivals), apply, settings=LARGE_ROW_SETTINGS)
+    apply = partial(_ingest_batch, ingest.Feed(name, accept_late))
+    ingestion = StreamJob(store, name, union_all(arrivals), apply, settings=LARGE_ROW_SETTINGS)
+    return AnsweringJob(ingestion, suppression) if suppression else ingestion
 
 
 def _starting_cursors(store: Store, stream: str) -> DataFrame:
     """The cursors as they were when the named stream was first defined. The first call copies them in the store."""
-    if f"{stream}.started" not in store.marks:
+    if f"{stream}.started" not in store.record:
         cursors = store.read(SCAN_STATE).selectExpr("*", f"'{stream}' AS stream")
-        store.commit(add={STARTING_CURSORS: cursors}, marks={f"{stream}.started": store.version})
+        store.commit(batches.append(store, STARTING_CURSORS, cursors), {f"{stream}.started": True})
     return store.read(STARTING_CURSORS).where(f"stream = '{stream}'")
 
 
-def _ingest_batch(batch: MicroBatch) -> None:
-    ingest.ingest(batch.store, batch.rows, marks=batch.mark())
-
-
-def _ingest_and_suppress(suppression: InlineSuppression, batch: MicroBatch) -> None:
-    name = f"{batch.stream}/{batch.number}"
-    if not batch.has_passed("ingested"):
-        suppression.store_batch(batch.store, batch.rows, name, batch.mark("ingested"))
-    suppression.submit_batch(batch.store, name, batch.mark())
+def _ingest_batch(feed: ingest.Feed, batch: MicroBatch) -> None:
+    ingest.ingest(batch.store, batch.rows, marks=batch.mark(), feed=feed)

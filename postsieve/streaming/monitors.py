@@ -1,17 +1,21 @@
 """Streams that keep a table per address or per hour current. None has a watermark: no row is too late to count.
 
-Each batch writes only the rows that it changed.
+Each batch writes only the hash partitions that it changed.
 """
 
+from functools import partial
+from operator import call
+
 from pyspark.sql import DataFrame
 
 from postsieve.operators import ledger, routing, timelines
-from postsieve.operators.broadcasts import key_filter
 from postsieve.operators.facts import RECIPIENT_FIELDS, by_address
 from postsieve.operators.signatures import Trust
 from postsieve.operators.triage import updated_triage
+from postsieve.parallel import run_together
 from postsieve.plans.reports import facts_among
 from postsieve.scratch import materialize
+from postsieve.sources import batches, hashed
 from postsieve.sources.store import Store
 from postsieve.sources.tables import (
     ALERT_COUNTS,
@@ -33,9 +37,8 @@ def stream_address_triage(store: Store, recipients: DataFrame) -> StreamJob:
 
     def upsert(batch: MicroBatch) -> None:
         bounced = materialize(batch.rows)
-        earlier = batch.store.read(LIVE_TRIAGE, key_filter(bounced, "email_address"))
-        changed = updated_triage(earlier, facts_among(batch.store, bounced))
-        batch.store.commit(add={LIVE_TRIAGE: changed}, marks=batch.mark())
+        merge = partial(updated_triage, facts=facts_among(batch.store, bounced))
+        batch.store.commit(hashed.update(batch.store, LIVE_TRIAGE, bounced, merge), batch.mark())
 
     return StreamJob(store, LIVE_TRIAGE.name, by_address(recipients).select(*RECIPIENT_FIELDS), upsert)
 
@@ -44,7 +47,7 @@ def stream_hourly_requests(store: Store, requests: DataFrame, trust: Trust | Non
     """Keep ``HOURLY_REQUESTS`` current from a stream of webhook requests, in any order."""
 
     def upsert(batch: MicroBatch) -> None:
-        batch.store.commit(add={HOURLY_REQUESTS: batch.rows}, marks=batch.mark())
+        batch.store.commit(hashed.upsert(batch.store, HOURLY_REQUESTS, materialize(batch.rows)), batch.mark())
 
     hourly = routing.hourly_requests(routing.route_notifications(requests, trust))
     return StreamJob(store, HOURLY_REQUESTS.name, hourly, upsert, stateful=True)
@@ -59,15 +62,15 @@ def stream_ledger(store: Store, attempts: DataFrame) -> StreamJob:
 
     def upsert(batch: MicroBatch) -> None:
         changed = materialize(batch.rows)
-        touched = key_filter(changed, "email_address")
-        times = batch.store.read(LEDGER, touched).select(STREAMED_SUCCESSES.columns).dropna()
-        final = materialize(times.join(batch.store.read(STREAMED_SUCCESSES, touched), times.columns, "left_anti"))
+        present, streamed = (hashed.read_touched(batch.store, table, changed) for table in (LEDGER, STREAMED_SUCCESSES))
+        submitted = present.join(changed, "email_address", "left_semi").where("submitted_at IS NOT NULL")
+        final = materialize(submitted.join(streamed, STREAMED_SUCCESSES.columns, "left_anti"))
         own = changed.selectExpr("email_address", "first_success_at AS submitted_at").dropna()
-        changes = {
-            LEDGER: ledger.ledger_changes(final, changed),
-            STREAMED_SUCCESSES: own.join(final, "email_address", "left_anti"),
-        }
-        batch.store.commit(add=changes, marks=batch.mark())
+        steps = [
+            partial(hashed.upsert, batch.store, LEDGER, ledger.merged_ledger(final, changed)),
+            partial(hashed.upsert, batch.store, STREAMED_SUCCESSES, own.join(final, "email_address", "left_anti")),
+        ]
+        batch.store.commit(*run_together(store.spark, call, steps), batch.mark())
 
     return StreamJob(store, "attempts", ledger.last_attempts(attempts), upsert, stateful=True)
 
@@ -82,12 +85,10 @@ def stream_removal_alerts(store: Store, recipients: DataFrame) -> StreamJob:
     def raise_alerts(batch: MicroBatch) -> None:
         steps = materialize(batch.rows)
         touched = steps.select("email_address").distinct()
-        counts = batch.store.read(ALERT_COUNTS, key_filter(steps, "email_address"))
+        counts = hashed.read_touched(batch.store, ALERT_COUNTS, steps)
         earlier = materialize(counts.join(touched, "email_address", "left_semi"))
-        changes = {
-            REMOVAL_ALERTS: timelines.removal_alerts(steps, earlier),
-            ALERT_COUNTS: timelines.add_up_counts(steps, earlier),
-        }
-        batch.store.commit(add=changes, marks=batch.mark())
+        alerts = batches.append(batch.store, REMOVAL_ALERTS, timelines.removal_alerts(steps, earlier))
+        totals = hashed.upsert(batch.store, ALERT_COUNTS, timelines.add_up_counts(steps, earlier))
+        batch.store.commit(alerts, totals, batch.mark())
 
     return StreamJob(store, REMOVAL_ALERTS.name, timelines.count_steps(recipients), raise_alerts)

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from postsieve.scratch import scratch_scope
 from postsieve.session import temporary_defaults
 from postsieve.sources.files import Folder
-from postsieve.sources.store import LAST_IMPORT, ConcurrentWrite, Store
+from postsieve.sources.store import LAST_IMPORT, Change, ConcurrentWrite, Store
 
 # State per address outgrows the executors' heap, which is where Spark keeps it by default.
 STATE_SETTINGS = {
@@ -26,19 +26,19 @@ STATE_SETTINGS = {
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """One batch of a named stream, with the newest version of the store that it goes to."""
+    """One batch of a named stream, with the store that it goes to as that is now."""
 
     rows: DataFrame
     number: int
     stream: str
     store: Store
 
-    def mark(self, step: str = "done") -> dict[str, int]:
-        """The mark to commit with the effects of this batch, or of one step of it."""
-        return {f"{self.stream}.{step}": self.number}
+    def mark(self) -> Change:
+        """The mark to commit with the effects of this batch."""
+        return {f"{self.stream}.done": self.number}
 
-    def has_passed(self, step: str = "done") -> bool:
-        return self.store.marks.get(f"{self.stream}.{step}", -1) >= self.number
+    def has_passed(self) -> bool:
+        return self.store.record.get(f"{self.stream}.done", -1) >= self.number
 
 
 class StreamJob:
@@ -61,7 +61,7 @@ class StreamJob:
     ):
         self.store, self.name, self.rows, self.apply, self.stateful = store, name, rows, apply, stateful
         self._settings = (settings or {}) | (STATE_SETTINGS if stateful else {})
-        self._last_import = store.newest().marks.get(LAST_IMPORT)
+        self._last_import = store.newest().record.get(LAST_IMPORT)
 
     def drain(self) -> None:
         """Process everything that has landed, then stop."""
@@ -74,7 +74,7 @@ class StreamJob:
     def _start(self, **trigger: str | bool) -> StreamingQuery:
         folder = f"{self.name}-after-import-{self._last_import}" if self._last_import else self.name
         checkpoint = Folder(self.store.spark, f"{self.store.path}/_streams/{folder}")
-        if f"{self.name}.done" in self._newest_store().marks and not checkpoint.exists("offsets"):
+        if f"{self.name}.done" in self.newest_store().record and not checkpoint.exists("offsets"):
             raise RuntimeError(f"The checkpoint {checkpoint.path} is gone, so new batches would pass for stored ones")
         writer = (
             self.rows.writeStream.outputMode("update" if self.stateful else "append")
@@ -85,14 +85,14 @@ class StreamJob:
         with temporary_defaults(self.rows.sparkSession, self._settings):
             return writer.start()
 
-    def _newest_store(self) -> Store:
+    def newest_store(self) -> Store:
         store = self.store.newest()
-        if store.marks.get(LAST_IMPORT) != self._last_import:
+        if store.record.get(LAST_IMPORT) != self._last_import:
             raise ConcurrentWrite(f"An import has replaced {store.path}, so the stream must be defined again")
         return store
 
     def _on_batch(self, rows: DataFrame, number: int) -> None:
-        batch = MicroBatch(rows, number, self.name, self._newest_store())
+        batch = MicroBatch(rows, number, self.name, self.newest_store())
         if not batch.has_passed():
             with scratch_scope(self.store.spark):
                 self.apply(batch)

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from postsieve import Store, get_spark, scratch
+from postsieve.plans import ingest
 from tests.support.awkward import write_awkward_tables
 from tests.support.builders import write_tables
 from tests.support.compare import rows_of
@@ -83,24 +84,25 @@ def configure(spark):
 def many_partitions(configure, monkeypatch):
     """Keep small data in several partitions after a shuffle and after decoding, as large data would be."""
     monkeypatch.setattr(scratch, "LEAST_TASK_BYTES", 1)
+    monkeypatch.setattr(ingest, "FEW_ARRIVALS", 0)
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
 @pytest.fixture
 def crash(monkeypatch):
     """A function that makes one of the coming commits fail, just before or just after it takes effect."""
-    publish = Store._publish
+    commit = Store.commit
 
     def arm(commits_to_pass: int = 0, after: bool = False) -> None:
         countdown = iter(range(commits_to_pass, -1, -1))
 
-        def failing_publish(*arguments) -> None:
+        def failing_commit(*arguments) -> None:
             doomed = next(countdown, None) == 0
             if after or not doomed:
-                publish(*arguments)
+                commit(*arguments)
             if doomed:
                 raise ConnectionAbortedError("staged crash")
 
-        monkeypatch.setattr(Store, "_publish", failing_publish)
+        monkeypatch.setattr(Store, "commit", failing_commit)
 
     return arm

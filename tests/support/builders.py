@@ -36,10 +36,13 @@ INPUT_TABLES = (
 )
 _ARROW_TYPES = {
     "bigint": pa.int64(),
+    "int": pa.int32(),
+    "double": pa.float64(),
     "string": pa.string(),
     "binary": pa.binary(),
     "array<string>": pa.list_(pa.string()),
     "timestamp": pa.timestamp("us", "UTC"),
+    tables.REPLIES.types["results"]: pa.list_(pa.struct(dict.fromkeys(("email_address", "result", "error"), pa.utf8()))),
 }
 
 
@@ -82,6 +85,11 @@ def payload(sent_mail, *addresses, kind="Permanent", **bounce) -> dict:
     return {"mail": {"messageId": sent_mail}, "bounce": details | {"bouncedRecipients": recipients} | bounce}
 
 
+def complaint(sent_mail, *addresses, **details) -> dict:
+    recipients = [{"emailAddress": address} for address in addresses]
+    return {"mail": {"messageId": sent_mail}, "complaint": {"complainedRecipients": recipients} | details}
+
+
 def wrapped(content, times: int = 1):
     return wrapped({"Message": json.dumps(content)}, times - 1) if times else content
 

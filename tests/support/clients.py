@@ -1,5 +1,6 @@
 """Suppression clients for the tests. One lets a test see its calls, although they are made in other processes."""
 
+import os
 import time
 from pathlib import Path
 
@@ -33,6 +34,41 @@ class RecordingClient(PickyClient):
         super().suppress(address, reason)
 
 
+class DyingClient(RecordingClient):
+    """Throttles the first call for each address. At the second for ``dies_at``, its whole process ends at once."""
+
+    def __init__(self, record: Path, dies_at: str | None = None):
+        super().__init__(record)
+        self._dies_at, self._throttled = dies_at, set()
+
+    def suppress(self, address: str, reason: str) -> None:
+        if address not in self._throttled:
+            self._throttled.add(address)
+            raise ServiceError("Throttling")
+        if address == self._dies_at:
+            os._exit(1)
+        super().suppress(address, reason)
+
+
+class HangingClient(RecordingClient):
+    """Notes each call, but answers none until the file ``gate`` exists."""
+
+    def __init__(self, record: Path, gate: Path):
+        super().__init__(record)
+        self._gate = gate
+
+    def suppress(self, address: str, reason: str) -> None:
+        super().suppress(address, reason)
+        wait_until(self._gate.exists)
+
+
+def wait_until(condition, seconds: float = 300) -> None:
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline, "waited in vain"
+        time.sleep(0.1)
+
+
 def recorded_calls(record: Path) -> list[tuple[float, str, str]]:
     lines = (line.split("\t") for line in record.read_text().splitlines()) if record.exists() else ()
     return [(float(moment), reason, address) for moment, reason, address in lines]

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from postsieve.operators import claims as claims_module
-from postsieve.operators.claims import lost_claims
+from postsieve.operators.claims import lost_among_few, lost_claims
 from tests.support.compare import assert_same_rows
 
 CLAIMS = "arrival_seq bigint, source string, kind string, value string, competes boolean"
@@ -21,10 +21,10 @@ def sequential_losses(events, stored):
     return lost
 
 
-def check(spark, events, stored=(), **settings):
+def check(spark, events, stored=(), method=lost_claims, **settings):
     claims = [(seq, source, *identifier, competes) for seq, source, own, competes in events for identifier in own]
     held = spark.createDataFrame(list(stored), "kind string, value string")
-    found = lost_claims(spark.createDataFrame(claims, CLAIMS), held, **settings)
+    found = method(spark.createDataFrame(claims, CLAIMS), held, **settings)
     assert_same_rows(found, sequential_losses(events, stored))
 
 
@@ -53,6 +53,7 @@ def test_random_collisions(spark, many_partitions, seed, values, task_claims):
     turns = [(seq, source) for seq in range(-100, 200) for source in ("imap", "sns")]
     events = [(*turn, identifiers(), draw.random() < 0.9) for turn in turns]
     check(spark, events, stored={("a", "1"), ("b", "2"), ("c", "unclaimed")}, task_claims=task_claims)
+    check(spark, events, stored=[("a", "1"), ("a", "1"), ("b", "2"), ("c", "unclaimed")], method=lost_among_few)
 
 
 def test_a_long_chain_needs_no_pass_per_link(spark, many_partitions, passes):

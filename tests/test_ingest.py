@@ -1,11 +1,14 @@
 """What ingestion leaves in the store, and that running it again or after a crash does no harm."""
 
+from functools import partial
+
 import pytest
 
 from postsieve.operators import events, integrity
 from postsieve.plans import ingest, snapshots, upkeep
 from postsieve.queries.dataset import RUN_TIME, Dataset
 from postsieve.queries.upkeep_sql import ADVANCE_CURSORS, CURSOR_FROM_UID_LOG
+from postsieve.sources.batches import clear, read_appended
 from postsieve.sources.files import Folder
 from postsieve.sources.tables import (
     EVENTS,
@@ -52,13 +55,14 @@ def ingested(data):
 def test_events_and_recipients_are_stored_whole(data, ingested):
     given = Feeds(data.folder)
     added = [event | {"id": event["event_id"]} for event in given.accepted(given.events)]
-    assert_same_rows(ingested.read_added(EVENTS), pick(added, " ".join(EVENTS.columns)))
-    stored = ingested.read_added(RECIPIENTS).drop("id")
+    assert_same_rows(read_appended(ingested, EVENTS), pick(added, " ".join(EVENTS.columns)))
+    stored = read_appended(ingested, RECIPIENTS).drop("id")
     assert_same_rows(stored, pick(recipients(added), " ".join(stored.columns)))
 
 
 def test_added_rows_keep_every_key_and_link(ingested):
-    findings = integrity.integrity_findings(*map(ingested.read_added, (EVENTS, IDENTIFIERS, RECIPIENTS, LEDGER)))
+    added = map(partial(read_appended, ingested), (EVENTS, IDENTIFIERS, RECIPIENTS, LEDGER))
+    findings = integrity.integrity_findings(*added)
     assert [name for name, rows in findings.items() if not rows.isEmpty()] == ["event_without_recipient"]
     ids = column(ingested.read(RECIPIENTS), "id", "id")
     assert len(ids) == len(set(ids))
@@ -66,6 +70,7 @@ def test_added_rows_keep_every_key_and_link(ingested):
 
 def test_cursors_move_past_rejected_mail_too(data, ingested):
     assert_cursors_are(ingested, ADVANCE_CURSORS, data.folder)
+    assert len(ingested.folders(SCAN_STATE)) == 1
 
 
 def test_rejected_input_is_kept_with_its_reason(data, ingested):
@@ -80,8 +85,7 @@ def test_rejected_input_is_kept_with_its_reason(data, ingested):
 
 
 def test_a_second_run_finds_nothing_new(data, ingested):
-    store = ingested.branch(data.output("store"))
-    assert ingest_all(data, store).log.isEmpty()
+    assert ingest_all(data, store := ingested.newest()).log.isEmpty()
     assert sizes(store) == sizes(ingested)
 
 
@@ -101,7 +105,7 @@ def test_an_event_without_identifiers_is_not_stored_twice_even_if_the_log_is_los
     nameless = envelope(None, payload(None, "a@x.test"))
     requests = frame(spark, NOTIFICATION_REQUESTS, [request(1, nameless), request(2, nameless)])
     assert column(ingest.ingest_notifications(store, requests, trust(spark)).replies, "outcome") == ["inserted"] * 2
-    store.commit(clear=[INGEST_LOG])
+    store.commit(clear(store, INGEST_LOG))
     assert column(ingest.ingest_notifications(store, requests, trust(spark)).replies, "outcome") == ["duplicate"] * 2
 
 
@@ -157,7 +161,7 @@ def test_a_batch_that_would_give_two_events_one_id_is_refused(spark, data, numbe
     rows = [mail(seq, notice(f"<{uid}>", payload(str(uid), "a@x.test")), uid) for uid, seq in enumerate(numbers, 900)]
     with pytest.raises(ingest.EventIdTaken, match=f"the id {numbers[0]}\\."):
         ingest.sync_mailbox(store, frame(spark, MAILBOX_MESSAGES, rows))
-    assert store.newest().version == 1
+    assert store.newest().commits == 1
 
 
 def test_ingestion_leaves_the_sessions_read_batches_alone(spark, ingested):
@@ -211,9 +215,9 @@ def test_merged_legacy_events_get_free_ids_and_merge_only_once(data):
     assert after[EVENTS.name] - before[EVENTS.name] == len(merged) == 3
     assert after[RECIPIENTS.name] - before[RECIPIENTS.name] == sum(row.recipient_count for row in merged)
     assert after[IDENTIFIERS.name] - before[IDENTIFIERS.name] == sum(row.identifier_count for row in merged)
-    added = store.read_added(EVENTS)
+    added = read_appended(store, EVENTS)
     assert column(added, "imap_uid", "id") == [500, 502, 505] and max(column(added, "id", "id")) < 0
-    assert set(column(store.read_added(IDENTIFIERS), "event_id", "kind")) == set(column(added, "id", "id"))
+    assert set(column(read_appended(store, IDENTIFIERS), "event_id", "kind")) == set(column(added, "id", "id"))
 
     upkeep.merge_legacy_events(store, data.legacy_events())
     assert sizes(store) == after

@@ -1,17 +1,27 @@
 """Jobs that ingest and suppress in one go: what they record, and that reading it calls nobody."""
 
 from functools import partial
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 
 from postsieve import Store
 from postsieve.operators.submit import SubmissionAborted
-from postsieve.plans import inline, sync
+from postsieve.plans import inline, outbox
 from postsieve.service.calls import NO_WAITING, CallPolicy
-from postsieve.sources.tables import EVENTS, LEDGER, MAILBOX_MESSAGES, NOTIFICATION_REQUESTS
+from postsieve.sources.tables import (
+    EVENTS,
+    FEED_METRICS,
+    LEDGER,
+    MAILBOX_MESSAGES,
+    NOTIFICATION_REQUESTS,
+    RECIPIENTS,
+    REPLIES,
+)
 from tests.support.builders import Bounces, envelope, frame, ledger_row, mail, notice, payload, request, trust
 from tests.support.clients import RecordingClient, called_addresses
-from tests.support.compare import column
+from tests.support.compare import assert_same_rows, column
 
 
 @pytest.fixture
@@ -27,10 +37,10 @@ def record(tmp_path):
 
 @pytest.fixture
 def answer(spark, store, record):
-    def run(*contents, breaks_at=None):
+    def run(*contents, breaks_at=None, store=store):
         rows = [request(seq, envelope(f"n{seq}", content)) for seq, content in enumerate(contents, start=11)]
-        policy = CallPolicy(pause=0, workers=1, save_every=2)
-        suppression = inline.InlineSuppression(partial(RecordingClient, record, breaks_at), policy)
+        policy = CallPolicy(pause=0, workers=1)
+        suppression = outbox.InlineSuppression(partial(RecordingClient, record, breaks_at), policy)
         requests = frame(spark, NOTIFICATION_REQUESTS, rows)
         return inline.answer_requests(store.newest(), requests, trust(spark), suppression)
 
@@ -52,20 +62,54 @@ def test_replies_and_counters_come_from_what_was_recorded(answer, record, tmp_pa
     assert called_addresses(record) == ["a@x.test", "bad"]
 
 
-def test_calls_are_saved_in_shares_and_the_next_run_takes_up_the_rest(answer, store, record):
-    addresses = [f"user{number}@x.test" for number in range(5)]
+ADDRESSES = [f"user{number}@x.test" for number in range(5)]
+CONTENTS = [
+    payload("s0", "bad", "done@x.test"),
+    *(payload(address, address, ADDRESSES[0]) for address in ADDRESSES),
+    payload("s0", "duplicate@x.test"),
+]
+
+
+def test_after_an_outage_and_crashes_replies_and_counters_equal_an_undisturbed_runs(
+    spark, answer, store, record, tmp_path, crash
+):
+    undisturbed = Store.create(spark, str(tmp_path / "undisturbed"), store.path)
     with pytest.raises(SubmissionAborted):
-        answer(payload("s1", *addresses), breaks_at=addresses[3])
-    saved = [Store(store.spark, store.path, version).read(LEDGER).count() - 1 for version in (1, 2, 3)]
-    assert saved == [0, 2, 3]
-    answer(payload("s1", *addresses))
-    assert called_addresses(record) == addresses
+        answer(*CONTENTS, breaks_at=ADDRESSES[3])
+    assert column(store.newest().read(REPLIES), "arrival_seq") == [11, 12, 13, 14, 17]
+
+    # The first pass dies before its calls reach the ledger, and the second before its replies are counted.
+    resume = partial(outbox.work_off, inline=outbox.InlineSuppression(partial(RecordingClient, record), NO_WAITING))
+    for commits_to_pass in (0, 2):
+        crash(commits_to_pass)
+        with pytest.raises(ConnectionAbortedError):
+            resume(store.newest())
+    resumed = answer(*CONTENTS)
+    assert sorted(called_addresses(record)) == ["bad", *ADDRESSES] and not outbox.owes_answers(store.newest())
+
+    clean = answer(*CONTENTS, store=undisturbed)
+    for replies in (resumed.replies, store.newest().read(REPLIES)):
+        assert_same_rows(replies.drop("answered_at"), clean.replies.drop("answered_at"))
+    for counters in (resumed.write_metrics(str(tmp_path / "metrics")), store.newest().read(FEED_METRICS)):
+        assert_same_rows(counters, undisturbed.newest().read(FEED_METRICS))
 
 
 def test_a_batch_with_nothing_due_does_not_read_the_stored_bounces(answer, monkeypatch):
-    monkeypatch.delattr(sync, "candidates_among")
+    monkeypatch.delattr(outbox, "rolled_up")
     answered = answer(payload("s1", "done@x.test"), payload("s2", "a@x.test", kind="Transient"))
-    assert column(answered.results, "result") == ["skipped"]
+    assert column(answered.replies.select("arrival_seq", "results.result"), "result") == [["skipped"], []]
+
+
+def test_later_batches_count_on_from_the_rollup_and_try_a_failed_address_again(answer, store, record):
+    contents = [payload("s1", "bad", timestamp="2025-06-01"), payload("s2", "bad", "old@x.test", timestamp="2024")]
+    answer(contents[0])
+    # From here on, any scan of the earlier recipients would fail.
+    for file in store.newest().read(RECIPIENTS).inputFiles():
+        Path(urlsplit(file).path).write_bytes(b"no Parquet")
+    answer(*contents)
+    assert called_addresses(record) == ["bad", "bad", "old@x.test"]
+    ledger = {row.email_address: (row.bounce_count, row.last_seen) for row in store.newest().read(LEDGER).collect()}
+    assert (ledger["bad"], ledger["old@x.test"]) == ((2, "2025-06-01"), (2, "2025-03-01T00:00:00Z"))
 
 
 def test_from_mailbox_to_suppression_list(spark, store, record):

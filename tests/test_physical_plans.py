@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from postsieve import Store
 from postsieve.operators import dedupe, events, skew
-from postsieve.plans import ingest, upkeep
+from postsieve.operators.suppression import suppression_flag
+from postsieve.plans import identifier_index, ingest, upkeep
 from postsieve.queries import decoding, feeds, insights, reports, suppression
 from postsieve.queries.dataset import Dataset
-from postsieve.sources.tables import EVENTS, MAILBOX_MESSAGES, RECIPIENTS
-from tests.support.builders import frame, mail, notice, payload
+from postsieve.sources.tables import EVENTS, LEDGER, MAILBOX_MESSAGES, RECIPIENTS
+from tests.support.builders import frame, ledger_row, mail, notice, payload
 from tests.support.compare import column
 
 
@@ -80,7 +81,7 @@ def test_input_of_many_splits_is_decoded_without_any_shuffle(spark, sample_dir,
 def test_a_batch_narrows_the_store_before_it_is_shuffled(spark, sample_dir, plan_of, many_partitions):
     data = Dataset(spark, sample_dir)
     claims = events.event_identifiers(dedupe.identities(data.incoming_bounces()), [])
-    plan = plan_of(ingest.history_of(data.store).relevant_to(claims, events.IDENTIFIER_KINDS))
+    plan = plan_of(identifier_index.history_of(data.store).relevant_to(claims, events.IDENTIFIER_KINDS))
     assert set(shuffle_keys(plan[plan.index("BroadcastHashJoin") :])) == {"_groupingexpression"}
 
 
@@ -90,8 +91,8 @@ def test_a_batch_reads_no_stored_event_or_recipient_once_all_is_registered(spark
     landed = [mail(seq, notice(f"<{seq}>", payload(sent, "a@x.test"))) for seq, sent in enumerate("aba", start=900)]
     ingest.sync_mailbox(store, frame(spark, MAILBOX_MESSAGES, landed[:1]))
 
-    def read_with_alarm(self, table, *narrow):
-        rows = read(self, table, *narrow)
+    def read_with_alarm(self, table):
+        rows = read(self, table)
         return rows.where(F.assert_true(F.isnull("id"), "scanned").isNull()) if table in (EVENTS, RECIPIENTS) else rows
 
     monkeypatch.setattr(Store, "read", read_with_alarm)
@@ -115,6 +116,23 @@ def test_hot_keys_meet_a_broadcast_or_are_salted(spark, awkward_dir, plan_of, co
     assert re.search(rf"SortMergeJoin \[{key}#\d+, _salt#", plan_of(query(spark, awkward_dir)))
 
 
+def test_equal_rows_are_spread_over_all_tasks_when_the_ledger_is_too_large_to_broadcast(spark, many_partitions, monkeypatch):
+    monkeypatch.setattr(skew, "SMALL_TABLE_ROWS", 0)
+    copies = spark.range(10_000).selectExpr("'news' AS list_name", "' Hot@x.test' AS email_address")
+    flagged = suppression_flag(copies, frame(spark, LEDGER, [ledger_row("hot@x.test")]))
+    tasks = flagged.groupBy(F.spark_partition_id()).agg(F.count_if("suppressed").alias("rows")).collect()
+    assert sum(task.rows for task in tasks) == 10_000 and max(task.rows for task in tasks) < 3_000
+
+
+def test_a_small_batch_takes_few_jobs(spark, sample_dir):
+    data, scheduler = Dataset(spark, sample_dir), spark.sparkContext._jsc.sc().dagScheduler()
+    store, arrivals = data.working_store(), events.request_arrivals(data.requests(), data.trust())
+    store.commit(ingest.frontier_of(store)._asdict())
+    jobs_before = scheduler.numTotalJobs()
+    ingest.ingest(store, arrivals, feed=ingest.Feed("requests"))
+    assert scheduler.numTotalJobs() - jobs_before <= 12
+
+
 @pytest.mark.parametrize("query", [suppression.suppression_dry_run, insights.triage_history])
 def test_rows_in_sorted_ranges_are_not_shuffled_again(spark, awkward_dir, plan_of, configure, query):
     configure({"spark.sql.adaptive.enabled": "false"})

@@ -12,6 +12,7 @@ from postsieve import Store
 from postsieve.plans import snapshots
 from postsieve.queries import upkeep
 from postsieve.queries.dataset import RUN_TIME
+from postsieve.sources import batches
 from postsieve.sources.tables import DERIVED_TABLES, EVENTS, LEDGER, SCAN_STATE, STORE_TABLES
 from tests.support.builders import START, at, frame
 from tests.support.compare import assert_same_rows, column
@@ -34,7 +35,7 @@ def snapshot(source, tmp_path_factory):
 def occupied(spark, store):
     cursor = frame(spark, SCAN_STATE, [{"label": "target-only", "last_uid": 1, "updated_at": START}])
     derived = {table: frame(spark, table, [{}]) for table in DERIVED_TABLES}
-    store.commit(add={SCAN_STATE: cursor} | derived, marks={"mail.done": 3})
+    store.commit(batches.rewrite(store, SCAN_STATE, cursor), *batches.append_all(store, derived), {"mail.done": 3})
     return store
 
 
@@ -53,13 +54,13 @@ def test_a_forced_import_leaves_exactly_the_snapshot(source, snapshot, occupied)
     for table in STORE_TABLES:
         assert_same_rows(occupied.newest().read(table), source.read(table))
         assert not any(snapshot.name in path for path in occupied.read(table).inputFiles())
-    assert all(occupied.read(table).isEmpty() for table in DERIVED_TABLES) and "mail.done" not in occupied.marks
+    assert all(occupied.read(table).isEmpty() for table in DERIVED_TABLES) and "mail.done" not in occupied.record
 
 
 def test_an_occupied_target_is_refused(snapshot, occupied):
     with pytest.raises(snapshots.TargetNotEmpty):
         snapshots.import_snapshot(str(snapshot), occupied)
-    assert occupied.newest().version == 1
+    assert occupied.newest().commits == 1
 
 
 def test_an_import_that_crashes_leaves_the_target_as_it_was(snapshot, occupied, crash):
@@ -73,7 +74,7 @@ def test_a_lost_table_is_named_with_both_counts(snapshot, occupied, tmp_path):
     damaged = copy_without(snapshot, tmp_path, "scan_state.parquet")
     with pytest.raises(snapshots.InvalidSnapshot, match=r"\(scan_state: expected 3, found 0\)"):
         snapshots.import_snapshot(str(damaged), occupied, force=True)
-    assert occupied.newest().version == 1
+    assert occupied.newest().commits == 1
 
 
 @pytest.mark.parametrize("text", [None, "", "[]", "{}", '{"tables": {"scan_state": "3"}}', json.dumps({"tables": {}})])

@@ -1,3 +1,5 @@
+import json
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlsplit
@@ -6,78 +8,124 @@ import pytest
 
 from postsieve import Store, scratch
 from postsieve.plans import upkeep
-from postsieve.sources import store as store_module
+from postsieve.sources import batches
 from postsieve.sources.landed import read_eml_files, read_uid_logs
+from postsieve.sources.store import ConcurrentWrite
 from postsieve.sources.tables import EVENTS, SCAN_STATE
 from tests.support.builders import START, Bounces, event, frame
 from tests.support.compare import column
 
 
-def cursors(spark, **last_uids):
+def new_cursors(store, **last_uids):
     rows = [{"label": label, "last_uid": uid, "updated_at": START} for label, uid in last_uids.items()]
-    return frame(spark, SCAN_STATE, rows)
+    return batches.rewrite(store, SCAN_STATE, frame(store.spark, SCAN_STATE, rows))
+
+
+def new_event(store, event_id):
+    return batches.append(store, EVENTS, frame(store.spark, EVENTS, [event(event_id)]))
 
 
 def cursors_of(store):
     return dict(store.read(SCAN_STATE).select("label", "last_uid").collect())
 
 
-def test_added_rows_replace_those_with_their_key_and_old_versions_stay_readable(spark, store):
-    for update in ({"a": 1, "b": 1}, {"b": 2, "c": 2}, {"c": 0}):
-        store.commit(add={SCAN_STATE: cursors(spark, **update)})
-    assert cursors_of(store.newest()) == {"a": 1, "b": 2, "c": 0}
-    assert store.read(SCAN_STATE).count() == 3
-    assert cursors_of(Store(spark, store.path, version=1)) == {"a": 1, "b": 1}
+def ids_in(events):
+    return column(events, "id", "id")
+
+
+def test_the_record_does_not_grow_with_the_batches_of_a_partitioned_table(spark, store):
+    sizes = set()
+    for event_id in range(1, 7):
+        store.commit(new_event(store, event_id))
+        sizes.add(len(json.dumps(store.record)))
+    assert len(sizes) == 1 and ids_in(store.newest().read(EVENTS)) == [1, 2, 3, 4, 5, 6]
+    assert column(spark.read.parquet(f"{store.path}/{EVENTS.name}/batches"), "batch", "id") == [1, 2, 3, 4, 5, 6]
+
+
+def test_a_batch_that_was_never_committed_stays_unseen_and_is_listed_as_unused(store):
+    store.commit(new_event(store, 1))
+    new_event(store, 2)
+    assert ids_in(store.newest().read(EVENTS)) == [1]
+    store.commit(new_event(store, 3))
+    assert ids_in(store.newest().read(EVENTS)) == [1, 3]
+    assert upkeep.unused_folders(store) == [f"{store.path}/{EVENTS.name}/batches/batch=2"]
 
 
 def test_a_commit_in_which_one_table_fails_changes_no_table(spark, store):
     doomed = frame(spark, EVENTS, [event(1)]).where("assert_true(id = 2, 'staged failure') IS NULL")
     with pytest.raises(Exception, match="staged failure"):
-        store.commit(add={SCAN_STATE: cursors(spark, a=1), EVENTS: doomed})
-    assert store.newest().version == 0 and store.newest().is_empty()
+        store.commit(new_cursors(store, a=1), batches.append(store, EVENTS, doomed))
+    assert store.newest().commits == 0 and store.newest().is_empty()
 
 
-def test_a_second_writer_cannot_overwrite_the_first(spark, store):
+def test_a_second_writer_cannot_overwrite_the_first(store):
     rival = store.newest()
-    store.commit(add={SCAN_STATE: cursors(spark, a=1)})
-    with pytest.raises(store_module.ConcurrentWrite, match="scan_state"):
-        rival.commit(add={SCAN_STATE: cursors(spark, a=2)})
-    assert cursors_of(store.newest()) == {"a": 1}
+    store.commit(new_cursors(store, a=1), new_event(store, 1))
+    with pytest.raises(ConcurrentWrite, match="scan_state"):
+        rival.commit(new_cursors(rival, a=2))
+    with pytest.raises(ConcurrentWrite, match="bounce_events"):
+        rival.commit(new_event(rival, 2))
+    assert (cursors_of(store.newest()), ids_in(store.newest().read(EVENTS))) == ({"a": 1}, [1])
 
 
-def test_writers_of_different_tables_both_succeed(spark, store):
+def test_writers_of_different_tables_both_succeed(store):
     other = store.newest()
-    store.commit(add={SCAN_STATE: cursors(spark, a=1)}, marks={"first": 1})
-    other.commit(add={EVENTS: frame(spark, EVENTS, [event(7)])}, marks={"second": 2})
+    store.commit(new_cursors(store, a=1), {"first": 1})
+    other.commit(new_event(other, 7), {"second": 2})
     both = store.newest()
-    assert (cursors_of(both), both.read(EVENTS).count(), both.marks) == ({"a": 1}, 1, {"first": 1, "second": 2})
+    assert (cursors_of(both), ids_in(both.read(EVENTS))) == ({"a": 1}, [7])
+    assert (both.record["first"], both.record["second"]) == (1, 2)
 
 
-def test_commits_rewrite_nothing_and_compaction_names_the_folders_it_frees(spark, store):
-    for number in range(18):
-        store.commit(add={SCAN_STATE: cursors(spark, **{"abcd"[number % 4]: number})})
-    written = store.folders(SCAN_STATE)
-    assert (len(written), upkeep.unused_folders(store)) == (18, [])
+def test_threads_that_commit_at_once_lose_nothing(store):
+    def count_up(name):
+        own = store.newest()
+        for number in range(1, 21):
+            own.commit({name: number})
 
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(count_up, "abc"))
+    assert (store.newest().commits, store.newest().record) == (60, {"a": 20, "b": 20, "c": 20})
+
+
+def test_compaction_runs_beside_a_writer_spares_unread_batches_and_names_the_folders_it_frees(store):
+    reader = batches.Reader(EVENTS, "test")
+    for event_id in range(1, 5):
+        store.commit(new_event(store, event_id), reader.caught_up(store))
+    written, compactor = store.folders(EVENTS), store.newest()
+    assert (len(written), upkeep.unused_folders(store)) == (4, [])
+
+    store.commit(new_event(store, 5))
+    upkeep.compact(compactor)
+    store.commit(new_event(store, 6))
+    assert (ids_in(store.read(EVENTS)), ids_in(reader.unread(store))) == ([1, 2, 3, 4, 5, 6], [4, 5, 6])
+    assert (len(store.folders(EVENTS)), upkeep.unused_folders(store)) == (4, written[:3])
+
+
+def test_compaction_leaves_large_folders_where_they_are(spark, store, monkeypatch):
+    monkeypatch.setattr(batches, "SETTLED_BYTES", 1)
+    store.commit(batches.rewrite(store, EVENTS, frame(spark, EVENTS, [event(1)])))
+    for event_id in (2, 3):
+        store.commit(new_event(store, event_id))
+    large = store.folders(EVENTS)[0]
     upkeep.compact(store)
-    assert cursors_of(store) == {"a": 16, "b": 17, "c": 14, "d": 15}
-    assert (len(store.folders(SCAN_STATE)), upkeep.unused_folders(store)) == (1, written)
+    assert (store.folders(EVENTS)[:-1], ids_in(store.read(EVENTS))) == ([large], [1, 2, 3])
 
 
-def test_a_branch_leaves_its_source_alone_and_compaction_makes_it_independent(spark, tmp_path):
+def test_a_store_leaves_its_plain_tables_alone_and_compaction_makes_it_independent(spark, tmp_path):
     source = tmp_path / "source with space"
     Bounces().add("a@x.test").write(source)
     before = sorted(source.rglob("*"))
-    branch = Store.existing(spark, str(source)).branch(str(tmp_path / "branch"))
-    branch.commit(add={EVENTS: frame(spark, EVENTS, [event(2)])})
-    assert column(branch.read_added(EVENTS), "id", "id") == [2]
+    store = Store.create(spark, str(tmp_path / "own"), str(source))
+    store.commit(new_event(store, 2))
+    assert ids_in(batches.read_appended(store, EVENTS)) == [2]
 
-    upkeep.compact(branch)
-    assert column(branch.read(EVENTS), "id", "id") == [1, 2]
-    assert all("/branch/" in path for path in branch.read(EVENTS).inputFiles())
+    upkeep.compact(store)
+    assert ids_in(store.read(EVENTS)) == [1, 2]
+    assert all("/own/" in path for path in store.read(EVENTS).inputFiles())
     assert sorted(source.rglob("*")) == before
     with pytest.raises(FileExistsError):
-        branch.branch(str(source))
+        Store.create(spark, str(source), store.path)
 
 
 def test_a_mistyped_path_is_no_empty_store(spark, tmp_path):

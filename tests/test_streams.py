@@ -1,5 +1,6 @@
 """Streams give the batch jobs' results, whatever the batch borders, and survive a crash before or after a commit."""
 
+import os
 import random
 from functools import partial
 
@@ -8,11 +9,11 @@ from pyspark.errors import StreamingQueryException
 
 from postsieve import Store
 from postsieve.plans import snapshots, sync
-from postsieve.plans.inline import InlineSuppression
+from postsieve.plans.outbox import InlineSuppression, owes_answers
 from postsieve.queries.dataset import Dataset
 from postsieve.queries.reports_sql import ADDRESS_TRIAGE
 from postsieve.queries.suppression_sql import LEDGER_UPSERT
-from postsieve.service.calls import NO_WAITING
+from postsieve.service.calls import NO_WAITING, CallPolicy
 from postsieve.sources.store import ConcurrentWrite
 from postsieve.sources.tables import (
     EVENTS,
@@ -24,13 +25,14 @@ from postsieve.sources.tables import (
     NOTIFICATION_REQUESTS,
     RECIPIENTS,
     REMOVAL_ALERTS,
+    REPLIES,
     SCAN_STATE,
     SUBMISSION_ATTEMPTS,
 )
 from postsieve.streaming import feeds, monitors
 from tests.support import expected
 from tests.support.builders import Bounces, at, attempt, envelope, land, mail, notice, payload, request, trust
-from tests.support.clients import PickyClient, RecordingClient, called_addresses
+from tests.support.clients import HangingClient, PickyClient, RecordingClient, called_addresses, wait_until
 from tests.support.compare import assert_same_rows, column, run_sql
 from tests.support.sequential import Feeds
 
@@ -84,6 +86,24 @@ def test_mail_that_lands_out_of_uid_order_is_not_lost(store, feed_through_crashe
     assert column(store.read(SCAN_STATE), "last_uid", "label") == [50]
 
 
+def test_a_cap_on_files_never_silently_changes_which_duplicate_is_kept(spark, tmp_path):
+    landing = tmp_path / "landing"
+    for age, (seq, sent_mail) in enumerate([(3, "same"), (1, "other"), (2, "same")], start=1):
+        land(landing, MAILBOX_MESSAGES, [mail(seq, notice(f"<{seq}>", payload(sent_mail, f"{seq}@x.test")))])
+        os.utime(landing / f"{age}.parquet", (age, age))
+
+    def stored_after_drain(name, files_per_batch, **options):
+        store = Store(spark, str(tmp_path / name))
+        feeds.stream_ingest(store, MAILBOX_MESSAGES.stream(spark, str(landing), files_per_batch), **options).drain()
+        return column(store.newest().read(EVENTS), "id", "id")
+
+    assert stored_after_drain("whole", None) == [1, 2]
+    with pytest.raises(StreamingQueryException, match="Arrival 2 landed after its duplicate 3"):
+        stored_after_drain("capped", 1)
+    assert column(Store(spark, str(tmp_path / "capped")).read(INGEST_LOG), "arrival_seq") == [1, 3]
+    assert stored_after_drain("capped", 1, accept_late=True) == [1, 3]
+
+
 @pytest.mark.parametrize("disorder", [shuffled, dealt_out])
 def test_triage_from_rows_in_any_order(data, feed_through_crashes, disorder):
     store, rows = data.working_store(), Feeds(data.folder).table(RECIPIENTS.name)
@@ -109,9 +129,9 @@ def test_an_alert_comes_once_with_the_batch_that_causes_it(spark, store, feed_th
     bounces = Bounces().add("slow@x.test").add("hard@x.test", "Permanent")
     bounces.add("Slow@x.test").add("slow@x.test", None).add("slow@x.test").add("hard@x.test", "Permanent")
     feed_through_crashes(RECIPIENTS, in_thirds(bounces.recipients), partial(monitors.stream_removal_alerts, store))
-    versions = (Store(spark, store.path, version).read(REMOVAL_ALERTS) for version in (1, 2, 3))
-    alerts = [sorted((row.event_id, row.bounces_so_far) for row in version.collect()) for version in versions]
-    assert alerts == [[(2, 1)], [(2, 1)], [(2, 1), (5, 4)]]
+    added = (REMOVAL_ALERTS.read(spark, folder) for folder in store.newest().batch_folders(REMOVAL_ALERTS))
+    alerts = [[(row.event_id, row.bounces_so_far) for row in batch.collect()] for batch in added]
+    assert alerts == [[(2, 1)], [], [(5, 4)]]
 
 
 def test_inline_suppression_resumes_after_an_outage_without_repeating_a_success(spark, tmp_path):
@@ -125,9 +145,13 @@ def test_inline_suppression_resumes_after_an_outage_without_repeating_a_success(
 
     first = envelope("n1", payload("s1", "A@x.test", "b@x.test", "c@x.test", "malformed"))
     land(landing, NOTIFICATION_REQUESTS, [request(11, first), request(12, first)])
-    with pytest.raises(StreamingQueryException, match="staged outage"):
-        drain(breaks_at="malformed")
+    drain(breaks_at="malformed")
     assert column(store.newest().read(EVENTS), "id", "id") == [1, 11]
+    assert column(store.newest().read(REPLIES), "arrival_seq") == [12] and owes_answers(store.newest())
+    drain()
+    commits = store.newest().commits
+    drain()
+    assert column(store.newest().read(REPLIES), "arrival_seq") == [11, 12] and store.newest().commits == commits
 
     second = envelope("n2", payload("s2", "a@x.test", "malformed"))
     transient = envelope("n3", payload("s3", "t@x.test", kind="Transient"))
@@ -143,6 +167,27 @@ def test_inline_suppression_resumes_after_an_outage_without_repeating_a_success(
     }
 
 
+def test_a_call_that_hangs_does_not_delay_ingestion(spark, store, tmp_path):
+    landing, record, gate = (tmp_path / name for name in ("landing", "calls.tsv", "gate"))
+    rows = [request(seq, envelope(f"n{seq}", payload(f"s{seq}", f"{seq}@x.test"))) for seq in (1, 2)]
+    land(landing, NOTIFICATION_REQUESTS, rows[:1])
+    suppression = InlineSuppression(partial(HangingClient, record, gate), CallPolicy(pause=0, workers=1))
+    requests = NOTIFICATION_REQUESTS.stream(spark, str(landing))
+    running = feeds.stream_ingest(store, None, requests, trust=trust(spark), suppression=suppression).start("1 second")
+    try:
+        wait_until(record.exists)
+        land(landing, NOTIFICATION_REQUESTS, rows[1:])
+        running.ingestion.processAllAvailable()
+        assert column(store.newest().read(EVENTS), "id", "id") == [1, 2] and store.newest().read(REPLIES).isEmpty()
+        gate.touch()
+        wait_until(lambda: not (owes_answers(store.newest()) and running.answers.isActive))
+    finally:
+        gate.touch()
+        running.stop()
+    assert called_addresses(record) == ["1@x.test", "2@x.test"]
+    assert column(store.newest().read(REPLIES), "arrival_seq") == [1, 2]
+
+
 def test_a_streamed_error_keeps_the_time_of_a_success_that_another_job_recorded(spark, tmp_path):
     store = Store.existing(spark, Bounces().add("a@x.test", "Permanent").write(tmp_path / "store"))
     land(tmp_path / "landing", SUBMISSION_ATTEMPTS, [attempt(1, "a@x.test", "error")])

@@ -6,9 +6,13 @@ from functools import partial
 from types import SimpleNamespace
 from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
 
 from postsieve import Store
+from postsieve.operators import submit
 from postsieve.operators.ledger import submission_error_causes
 from postsieve.operators.submit import SubmissionAborted
 from postsieve.plans import sync
@@ -16,9 +20,10 @@ from postsieve.queries.dataset import Dataset
 from postsieve.service import calls
 from postsieve.service.calls import NO_WAITING, CallPolicy, ServiceError, submit_address
 from postsieve.service.clients import AwsClient
+from postsieve.service.journal import read_journal
 from postsieve.sources.tables import ATTEMPT_LOG, LEDGER, SUBMISSION_ATTEMPTS
 from tests.support.builders import Bounces, at
-from tests.support.clients import RecordingClient, called_addresses, recorded_calls
+from tests.support.clients import DyingClient, RecordingClient, called_addresses, recorded_calls
 from tests.support.compare import assert_same_rows, column
 
 ADDRESSES = [f"user{number}@x.test" for number in range(9)]
@@ -61,11 +66,13 @@ def test_a_refusal_from_another_copy_of_the_library_is_understood():
     assert submit_address(answering(other_copy["ServiceError"]("Throttling"), None), "a@x.test", NO_WAITING).calls == 2
 
 
-def test_waits_double_up_to_eight_seconds_with_jitter():
-    waits = []
-    result = submit_address(answering(*[ServiceError("Throttling")] * 7), "a@x.test", CallPolicy(), waits.append)
+def test_waits_double_up_to_eight_seconds_with_jitter_and_are_logged_and_recorded(caplog):
+    waits, answers, client = [], [], answering(*[ServiceError("Throttling")] * 7)
+    result = submit_address(client, "a@x.test", CallPolicy(sleep=waits.append), answers.append)
     assert result == ("error", "Throttling", 7, "(Throttling)")
     assert all(least < wait <= 1.25 * least for wait, least in zip(waits, (0.5, 1, 2, 4, 8, 8), strict=True))
+    assert [call.wait_seconds for call in answers] == [*waits, None]
+    assert caplog.messages == [f"Throttled on attempt {n} of 7; waiting {wait:.2f} s" for n, wait in enumerate(waits, 1)]
 
 
 def test_the_aws_client_reports_refusals_as_service_errors(monkeypatch):
@@ -82,9 +89,9 @@ def test_the_aws_client_reports_refusals_as_service_errors(monkeypatch):
 
 def test_each_address_is_submitted_once_however_often_results_are_read(backlog, record):
     client = partial(RecordingClient, record)
-    run = sync.sync_suppressions(backlog, client, CallPolicy(pause=0, save_every=4), batch_size=2)
+    run = sync.sync_suppressions(backlog, client, NO_WAITING, batch_size=2)
     assert run.results.count() == 9 and tuple(run.stats.first()) == (9, 9, 0, 0)
-    assert backlog.version == 3
+    assert backlog.commits == 1
     assert sync.sync_suppressions(backlog, client, NO_WAITING).results.isEmpty()
     assert sorted(called_addresses(record)) == ADDRESSES
     assert {reason for _, reason, _ in recorded_calls(record)} == {"BOUNCE"}
@@ -101,27 +108,63 @@ def test_a_dry_run_calls_nobody_and_changes_nothing(backlog, record):
     run = sync.sync_suppressions(backlog, partial(RecordingClient, record), limit=5, batch_size=2, dry_run=True)
     assert column(run.results, "batch_no", "position") == [1, 1, 2, 2, 3]
     assert run.stats.first().asDict() == {"eligible": 5, "added": 0, "dry_run": 5, "errors": 0}
-    assert not recorded_calls(record) and backlog.newest().version == 0
+    assert not recorded_calls(record) and backlog.newest().commits == 0
 
 
 def test_an_outage_stops_the_run_and_the_next_run_submits_only_the_rest(backlog, record):
-    policy = CallPolicy(first_wait=0, pause=0, workers=2, save_every=3)
+    policy = CallPolicy(first_wait=0, pause=0, workers=2)
     failing = partial(RecordingClient, record, ADDRESSES[4])
     with pytest.raises(SubmissionAborted, match="staged outage"):
         sync.sync_suppressions(backlog, failing, policy)
     recorded = column(backlog.newest().read(LEDGER), "email_address", "email_address")
     assert recorded == sorted(called_addresses(record))
     assert recorded == column(backlog.newest().read(ATTEMPT_LOG), "email_address", "attempt_seq")
-    assert set(ADDRESSES[:3]) <= set(recorded) < set(ADDRESSES[:6])
+    assert set(recorded) - set(ADDRESSES[1::2]) == {ADDRESSES[0], ADDRESSES[2]}
 
     sync.sync_suppressions(backlog.newest(), partial(RecordingClient, record), policy)
     assert sorted(called_addresses(record)) == ADDRESSES
 
 
-@pytest.mark.parametrize("save_every", [None, 4])
-def test_calls_follow_the_dry_run_whether_it_takes_one_save_or_several(backlog, record, save_every):
+def test_a_killed_run_loses_no_result_and_repeats_only_the_submission_under_way(spark, tmp_path, record):
+    addresses = ["a@x.test", "broken", "c@x.test", "d@x.test"]
+    store = Store.existing(spark, Bounces().add(addresses, "Permanent").write(tmp_path / "store"))
+    policy = CallPolicy(first_wait=0, pause=0, workers=1)
+
+    def journal():
+        return sorted(tuple(row[:3]) for row in sync.recorded_calls(store.newest()).collect())
+
+    with pytest.raises(Py4JJavaError):
+        sync.sync_suppressions(store, partial(DyingClient, record, dies_at="c@x.test"), policy, now=at())
+    outcomes = dict.fromkeys(addresses, "success") | {"broken": "error"}
+    whole = [call for address in addresses for call in ((address, 1, "retry"), (address, 2, outcomes[address]))]
+    assert journal() == whole[:5] and store.newest().read(LEDGER).isEmpty()
+
+    sync.sync_suppressions(store.newest(), partial(DyingClient, record), policy, now=at(days=1))
+    assert journal() == whole and called_addresses(record) == addresses
+    ledger = store.newest().read(LEDGER)
+    assert column(ledger, "status", "email_address") == list(outcomes.values())
+    assert column(ledger, "last_attempt_at", "email_address") == [at(), at(), at(days=1), at(days=1)]
+    assert column(store.newest().read(ATTEMPT_LOG), "email_address", "attempt_seq") == addresses
+
+
+def test_a_task_that_is_run_again_goes_on_where_its_journal_ends(spark, tmp_path, record, monkeypatch):
+    monkeypatch.setattr(TaskContext, "get", lambda: Mock(partitionId=lambda: 0))
+    folder, plan = tmp_path / "journal", pa.record_batch({"position": [1, 2, 3], "email_address": ADDRESSES[:3]})
+    workers = submit._Workers(partial(RecordingClient, record), NO_WAITING, 1, f"{folder}/run", str(tmp_path / "stop"))
+    assert not list(workers.run([plan[:2]]))
+    # The last line is torn, as by a crash in the middle of writing it.
+    [file] = folder.glob("*/*.json")
+    file.write_bytes(file.read_bytes()[:-5])
+
+    assert not list(workers.run([plan]))
+    assert called_addresses(record) == [ADDRESSES[number] for number in (0, 1, 1, 2)]
+    calls_read = read_journal(spark, str(folder), "position bigint, email_address string")
+    assert column(calls_read, "email_address", "position") == ADDRESSES[:3]
+
+
+def test_calls_follow_the_dry_run(backlog, record):
     planned = column(sync.sync_suppressions(backlog, None, dry_run=True).results, "email_address", "position")
-    policy = CallPolicy(pause=0, workers=1, save_every=save_every)
+    policy = CallPolicy(pause=0, workers=1)
     sync.sync_suppressions(backlog, partial(RecordingClient, record), policy)
     assert called_addresses(record) == planned == ADDRESSES
 
