@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from postsieve.functions import mime
 from postsieve.functions.bounce_types import PERMANENT, TRANSIENT
-from postsieve.functions.plain_json import PlainJson, strict_decoder
+from postsieve.functions.plain_json import PlainJson
 from postsieve.functions.text import clean, clean_address
 from postsieve.operators.events import explode_recipients
 from postsieve.operators.mail import decode_mail
@@ -18,6 +18,8 @@ from postsieve.shipping import ship_with_tasks
 ship_with_tasks(__name__)
 
 _OBJECT_START = re.compile(r'\{[ \t\r\n]*["}]')
+# A whole string, a brace, or a quote or backslash that can be no part of JSON.
+_TOKEN = re.compile(r'"(?:[^"\\\x00-\x1f]++|\\.)*+"|[{}"\\]')
 
 
 def salvageable_parts(mail: DataFrame) -> DataFrame:
@@ -54,14 +56,15 @@ def salvaged_addresses(parts: DataFrame) -> DataFrame:
 
 def _innermost_objects(text: str) -> list[str]:
     """The text of each JSON object from left to right, taken out of as many envelopes as it takes to find a bounce."""
-    decoder, found, place = strict_decoder(), [], 0
+    ends, found, place = {}, [], 0
     while opening := _OBJECT_START.search(text, place):
-        try:
-            value, place = decoder.raw_decode(text, opening.start())
-        except (ValueError, RecursionError):
-            place = opening.start() + 1
+        if (start := opening.start()) not in ends:
+            ends |= _object_ends(text, start)
+        place = ends[start] or start + 1
+        if not ends[start]:
             continue
-        source, document = text[opening.start() : place], PlainJson(value, True)
+        source = text[start:place]
+        document = PlainJson.parse(source)
         while not document["bounce"].is_filled_object():
             message = document["Message"].string()
             if not (document := PlainJson.parse(message)).is_object():
@@ -69,3 +72,29 @@ def _innermost_objects(text: str) -> list[str]:
             source = message
         found.append(source)
     return found
+
+
+def _object_ends(text: str, start: int) -> dict[int, int | None]:
+    """For the brace at ``start`` and each one inside it, where its object ends, or None if it is no JSON.
+
+    Objects are checked from the inside out, each with ``{}`` in place of those within it. A fault condemns all that
+    are open at once, so no text is parsed twice, however a sender nests or breaks it.
+    """
+    ends, unclosed, place = {}, [], start
+    for token in _TOKEN.finditer(text, start):
+        if token[0] == "{":
+            if unclosed:
+                unclosed[-1][1].append(text[place : token.start()] + "{}")
+            place = token.start()
+            ends[place] = None
+            unclosed.append((place, []))
+        elif token[0] == "}":
+            opened, pieces = unclosed.pop()
+            if not PlainJson.parse("".join(pieces) + text[place : token.end()]).exists():
+                break
+            ends[opened] = place = token.end()
+            if not unclosed:
+                break
+        elif len(token[0]) == 1:
+            break
+    return ends
