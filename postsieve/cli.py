@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from postsieve.operators.ledger import submission_error_causes
 from postsieve.operators.signatures import Trust
 from postsieve.operators.submit import SubmissionAborted, throttling_by_hour
-from postsieve.plans import identifier_index, ingest, inline, outbox, reports, snapshots, sync, upkeep
+from postsieve.plans import erasure, identifier_index, ingest, inline, outbox, reports, snapshots, sync, upkeep
 from postsieve.queries.catalog import ready_made_queries
 from postsieve.service.calls import CallPolicy, ClientFactory
 from postsieve.service.clients import AwsClient
@@ -40,6 +40,7 @@ OPTIONS = {
     "--eml-after": {"type": int, "metavar": "SEQ", "help": "the input is LABEL/UID.eml files; number them after SEQ"},
     "--mail": {"help": "the folder in which mail lands"},
     "--requests": {"help": "the folder in which webhook requests land"},
+    "--lists": {"help": "the Parquet table of send lists"},
     "--keys": {"help": "the Parquet table of trusted signing keys"},
     "--provider-domain": {"default": "amazonaws.com", "help": "whose certificate URLs pass (default: %(default)s)"},
     "--skip-signature-checks": {"action": "store_true", "help": "unsafe: lets anyone report bounces"},
@@ -170,6 +171,20 @@ def scrub(spark: SparkSession, args: Arguments) -> None:
     _show(reports.scrub_send_lists(store, lists, args.output).groupBy("verdict").count())
 
 
+@command("store output --mail --requests --lists --keys --provider-domain")
+def complaints(spark: SparkSession, args: Arguments) -> None:
+    """Write out the people who reported mail as spam, and the lists that still mail them."""
+    if args.requests and not args.keys:
+        raise ValueError("Checking signatures needs --keys")
+    given = {MAILBOX_MESSAGES: args.mail, NOTIFICATION_REQUESTS: args.requests, SIGNING_KEYS: args.keys}
+    mail, requests, keys, lists = (
+        table.read(spark, *filter(None, [path])) for table, path in (given | {SEND_LIST: args.lists}).items()
+    )
+    store, trust = Store.existing(spark, args.store), Trust(keys, args.provider_domain)
+    report = reports.export_complaints(store, mail, requests, trust, lists, args.output)
+    _show(report.orderBy(report["complaints"].desc(), "email_address"))
+
+
 @command(f"store --dry-run --limit --batch-size --output {SERVICE_OPTIONS}")
 def suppress(spark: SparkSession, args: Arguments) -> None:
     """Submit the pending addresses. --output keeps each result, or the plan of a dry run, as CSV."""
@@ -270,6 +285,14 @@ def rebuild_recipients(spark: SparkSession, args: Arguments) -> None:
     _show(upkeep.rebuild_recipients(Store.existing(spark, args.store), args.output).groupBy("change").count())
 
 
+@command("store input output")
+def erase(spark: SparkSession, args: Arguments) -> None:
+    """Erase the input's email_address values from the store, and list the replaced folders that you must delete."""
+    account = erasure.erase_addresses(Store.existing(spark, args.store), spark.read.parquet(args.input), args.output)
+    _show(account.tables)
+    print(*account.old_copies, sep="\n")
+
+
 @command("input output")
 def salvage(spark: SparkSession, args: Arguments) -> None:
     """Write out, for review, the bounced addresses that can still be found in rejected mail."""

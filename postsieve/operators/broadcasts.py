@@ -17,16 +17,17 @@ def broadcast_if_small(table: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> Da
     return table.hint("broadcast" if table.count() <= max_rows else "merge")
 
 
-def key_filter(batch: DataFrame, *key: str, words: int = FILTER_WORDS) -> Callable[[DataFrame], DataFrame]:
+def key_filter(batch: DataFrame, *key: str, words: int = FILTER_WORDS) -> Callable[..., DataFrame]:
     """A function that drops the rows of a large table whose key does not occur in ``batch``, ahead of their join.
 
     Each key sets three bits in one of so many 64-bit ``words``, and the words in use are broadcast, so the large
     table is scanned but hardly any of it is shuffled. Other rows slip through: 1% of them for a batch of 8 million
-    distinct keys, 15% for 32 million. The join itself must therefore still follow.
+    distinct keys, 15% for 32 million. The join itself must therefore still follow. Given "left_anti" as well, the
+    function returns the dropped rows instead.
     """
     columns = ", ".join(key)
     word = F.expr(f"pmod(xxhash64({columns}), {words})")
     bits = F.expr(" | ".join(f"shiftleft(1L, shiftright(hash({columns}), {shift}))" for shift in (0, 6, 12)))
     used = F.broadcast(batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
     hit = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
-    return lambda table: table.join(used, hit, "left_semi")
+    return lambda table, how="left_semi": table.join(used, hit, how)

@@ -6,13 +6,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postsieve.functions.text import or_empty
 from postsieve.functions.times import instant, utc_now
-from postsieve.operators import suppression, triage
+from postsieve.operators import complaints, suppression, triage
 from postsieve.operators.broadcasts import key_filter
 from postsieve.operators.cursors import last_scan
 from postsieve.operators.facts import LATEST_DETAILS, most_recent_first, recipient_facts
 from postsieve.operators.frames import side_by_side
 from postsieve.operators.ordering import check_limit, first_rows, number_rows
+from postsieve.operators.signatures import Trust
 from postsieve.parallel import run_together
 from postsieve.scratch import checkpoint, materialize, scratch_scope, write_table
 from postsieve.sinks.csv_files import read_csv, write_csv
@@ -169,15 +171,37 @@ def _report_head(
     )
 
 
+def export_complaints(
+    store: Store, mail: DataFrame, requests: DataFrame, trust: Trust, send_list: DataFrame, output: str
+) -> DataFrame:
+    """Write and return one row per address that reported mail as spam. The store is only read, and nobody is called.
+
+    Beside its counts, each has whether it is ``suppressed``, and the ``lists`` that still mail it.
+    """
+    with scratch_scope(store.spark):
+        people = materialize(complaints.complainants(complaints.complaint_notices(mail, requests, trust)))
+        listed = complaints.with_mailing_lists(people, send_list)
+        report = suppression.mark_suppressed(listed, key_filter(people, "email_address")(store.read(LEDGER)))
+        return write_table(report.select(*people.columns, "suppressed", "lists"), output)
+
+
 def scrub_send_lists(store: Store, send_list: DataFrame, output: str) -> DataFrame:
     """Give every address on the lists a verdict, and return the verdicts as written.
 
-    A list's addresses to mail go to ``<output>/action=mail/list_name=<name>``, and its others under ``action=hold``.
+    A list's addresses to mail go to ``<output>/action=mail/list=<name>``, and its others under ``action=hold``. A name
+    that is not short and plain is replaced there by its plain start and a hash; ``list_name`` always has it whole.
     """
     verdicts = suppression.scrub_send_list(send_list, triage_of(store), store.read(LEDGER))
-    action = F.when(F.col("verdict").isin(*suppression.MAILABLE_VERDICTS), "mail").otherwise("hold")
-    folders = ["action", "list_name"]
-    by_folder = verdicts.withColumn("action", action).hint("rebalance", *folders)
-    written = write_table(by_folder.sortWithinPartitions(*folders, "email_address"), output, partition_by=folders)
-    # Spark reads the folder of an empty name back as null.
-    return written.fillna({"list_name": ""}).select(verdicts.columns)
+    folders = {
+        "action": F.when(F.col("verdict").isin(*suppression.MAILABLE_VERDICTS), "mail").otherwise("hold"),
+        "list": _folder_name(or_empty("list_name")),
+    }
+    by_folder = verdicts.withColumns(folders).hint("rebalance", *folders)
+    written = write_table(by_folder.sortWithinPartitions(*folders, "email_address"), output, partition_by=list(folders))
+    return written.select(verdicts.columns)
+
+
+def _folder_name(name: Column) -> Column:
+    plain = F.regexp_extract(name, r"\A[a-z0-9][a-z0-9_-]{0,63}", 0)
+    hashed = F.concat(plain, F.lit("~"), F.left(F.sha2(name, 256), F.lit(32)))
+    return F.when((plain == name) & (name != ""), name).otherwise(hashed)

@@ -108,3 +108,10 @@ def send_list_scrub(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the mailing lists into addresses to mail and addresses to hold back, and return each verdict."""
     data = Dataset(spark, data_dir)
     return reports.scrub_send_lists(data.store, data.read(SEND_LIST), data.output("send-lists"))
+
+
+def complaint_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write out the people who reported mail as spam, with the lists that still mail them, and return them."""
+    data = Dataset(spark, data_dir)
+    feeds = data.mail(), data.requests(), data.trust()
+    return reports.export_complaints(data.store, *feeds, data.read(SEND_LIST), data.output("complaints"))

@@ -6,11 +6,11 @@ from postsieve.functions.text import clean_address
 from postsieve.operators import ledger, membership, suppression
 from postsieve.operators.facts import most_recent_first
 from postsieve.operators.ordering import number_rows
-from postsieve.plans import sync
+from postsieve.plans import rollup, sync
 from postsieve.plans.reports import facts_of
 from postsieve.queries.dataset import Dataset
 from postsieve.sinks.json_files import write_json
-from postsieve.sources.tables import LEDGER, RECIPIENTS, SEND_LIST, SUBMISSION_ATTEMPTS
+from postsieve.sources.tables import LEDGER, PERMANENT_ROLLUP, RECIPIENTS, SEND_LIST, SUBMISSION_ATTEMPTS
 
 
 def suppression_list_by_class(
@@ -41,6 +41,13 @@ def pending_candidates(spark: SparkSession, data_dir: str, limit: int = 100) ->
     return number_rows(pending, most_recent_first(), limit).selectExpr("int(position) AS position", *pending.columns)
 
 
+def permanent_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and return the table from which inline suppression takes an address's Permanent count and latest bounce."""
+    store = Dataset(spark, data_dir).working_store()
+    rollup.refresh_rollup(store)
+    return store.read(PERMANENT_ROLLUP).select("email_address", "bounce_count", "last_seen", "bounce_subtype")
+
+
 def pending_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every bounce type and subtype, its addresses and how many of them are not suppressed."""
     data = Dataset(spark, data_dir)

@@ -28,6 +28,8 @@ WHERE email_address <> '' AND email_address IN (SELECT lower({stripped("s.email_
 
 PENDING_CANDIDATES = f"SELECT ({POSITION})::INTEGER AS position, * FROM ({PENDING}) QUALIFY position <= 100"
 
+PERMANENT_ROLLUP = f"SELECT email_address, bounce_count, last_seen, bounce_subtype FROM ({per_address(IS_PERMANENT)})"
+
 PENDING_BY_CLASS = f"""
 WITH typed AS (SELECT * FROM ({RECIPIENT_FACTS}) WHERE bounce_type <> ''),
 classed AS (

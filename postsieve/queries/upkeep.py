@@ -3,10 +3,13 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from postsieve.plans import snapshots, upkeep
+from postsieve.operators.dedupe import stored_holders
+from postsieve.operators.events import conform_legacy_events, event_identifiers
+from postsieve.plans import erasure, identifier_index, snapshots, upkeep
 from postsieve.queries.dataset import RUN_TIME, Dataset
-from postsieve.sources.tables import MAILBOX_MESSAGES, UID_LOG_LINES
+from postsieve.sources.tables import EVENTS, MAILBOX_MESSAGES, SEND_LIST, UID_LOG_LINES
 
 
 def store_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +28,24 @@ def identifier_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.backfill_identifiers(Dataset(spark, data_dir).working_store())
 
 
+def legacy_identifier_holders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the store's identifiers by hash, and look up which stored event holds each identifier of the older store."""
+    data = Dataset(spark, data_dir)
+    store = data.working_store()
+    identifier_index.build_index(store)
+    claims = event_identifiers(conform_legacy_events(data.legacy_events()), [F.col("id").alias("arrival_seq")])
+    held = stored_holders(claims, identifier_index.history_of(store))
+    return held.selectExpr("arrival_seq AS legacy_id", "kind", "value", "event_id")
+
+
+def address_erasure(spark: SparkSession, data_dir: str, list_suffix: str = "-dormant") -> DataFrame:
+    """Erase the addresses of the lists whose name ends in the suffix, and return each event with what it lost."""
+    data = Dataset(spark, data_dir)
+    store, retired = data.working_store(), data.read(SEND_LIST).where(F.col("list_name").endswith(list_suffix))
+    account = erasure.erase_addresses(store, retired, data.output("erasure"))
+    return account.events.join(store.read(EVENTS).selectExpr("id AS event_id", "raw_json", "raw_body"), "event_id")
+
+
 def recipients_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the recipient table from the stored payloads, and return each row with how it changed."""
     data = Dataset(spark, data_dir)

@@ -50,6 +50,18 @@ FROM ({_CARRIED_IDENTIFIERS}) ANTI JOIN event_identifiers USING (kind, value)
 GROUP BY kind, value
 """
 
+LEGACY_IDENTIFIER_HOLDERS = f"""
+WITH wanted AS (
+    SELECT id AS legacy_id, unnest(['message_id', 'ses_message_id', 'imap_uid']) AS kind,
+           unnest([message_id, ses_message_id, imap_uid::VARCHAR]) AS value
+    FROM legacy_events
+),
+held AS (SELECT kind, value, event_id FROM event_identifiers UNION ALL {_CARRIED_IDENTIFIERS})
+SELECT legacy_id, kind, value, min(event_id) AS event_id
+FROM wanted JOIN held USING (kind, value) WHERE value <> ''
+GROUP BY legacy_id, kind, value
+"""
+
 ADVANCE_CURSORS = f"""
 WITH backlog AS (
     SELECT label, count(*) AS messages, max(uid) AS highest_uid

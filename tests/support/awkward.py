@@ -10,6 +10,7 @@ from tests.support.builders import (
     Bounces,
     at,
     attempt,
+    complaint,
     envelope,
     event,
     ledger_row,
@@ -54,6 +55,12 @@ ODD_PAYLOADS = [
     {"Message": "[1]"},
     {},
     *(wrapped(payload(f"depth-{depth}", f"depth{depth}@x.test"), depth) for depth in (1, 2, 3)),
+    complaint(" c\t1", "Done@x.test", "done@x.test", "watch@x.test", complaintFeedbackType="abuse"),
+    complaint("c 1", "done@x.test", complaintFeedbackType=2.50) | {"bounce": {}},
+    complaint(0, complainedRecipients=ODD_RECIPIENTS),
+    complaint("c2", complainedRecipients={"emailAddress": "lone@x.test"}),
+    complaint("c3", "also-bounced@x.test") | {"bounce": {"other": None}},
+    *(wrapped(complaint(f"c{depth}", "watch@x.test"), depth) for depth in (1, 2, 3)),
 ]
 
 ODD_JSON = [
@@ -272,6 +279,7 @@ def write_awkward_tables(folder: Path) -> str:
     log_lines = (None, "", " 12 ", "+30", "\u00a0007\r", "1e9", "99.0", "٩٩", "1_000", "-5", str(2**63), "12")
     typed = [None, "", " \t", "DONE@x.test", " done@x.test\u00a0", "failed@x.test", "Watch@x.test"]
     typed += ["no  at sign", "new@y.test"]
+    dormant = [None, " ", "TWICE@x.test", "twice@x.test", "nested@x.test", "two words@x.test", "tie@x.test", "12"]
     padded_key = KEY | {"cert_url": CERT_URL.replace("test-1.", ""), "modulus": b"\0" + KEY["modulus"]}
     return _stored_bounces().write(
         folder,
@@ -314,5 +322,6 @@ def write_awkward_tables(folder: Path) -> str:
             {"list_name": name, "email_address": address, "added_at": added_at}
             for name, added_at in (("news", None), ("news", None), ("offers", None), ("offers", at(days=1)))
             for address in typed
-        ],
+        ]
+        + [{"list_name": "old-dormant", "email_address": address} for address in dormant],
     )

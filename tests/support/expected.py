@@ -3,9 +3,11 @@
 import email
 import json
 from collections import Counter
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
+from tests.support.builders import as_text
 from tests.support.sequential import (
+    BROKEN,
     Feeds,
     bounce_fields,
     grouped,
@@ -313,3 +315,68 @@ def stream_hourly_requests(feeds: Feeds):
     for (hour, route), rows in grouped(hourly, "hour", "route").items():
         size = sum(len((row["body"] or "").encode()) for row in rows)
         yield {"hour_start": hour, "route": route, "requests": len(rows), "body_bytes": size}
+
+
+def stream_outage_recovery(feeds: Feeds, outage_start: datetime = datetime(2025, 5, 16, tzinfo=UTC)):
+    first_in_outage = min((row["arrival_seq"] for row in feeds.requests if row["received_at"] >= outage_start), default=None)
+    results, suppressed = grouped(notification_replies(feeds), "arrival_seq"), set(feeds.suppressed)
+    for reply in pick(notification_ingest(feeds), "arrival_seq outcome recipient_count"):
+        own = [row for row in results[reply["arrival_seq"],] if row["position"]]
+        if first_in_outage is None or reply["arrival_seq"] < first_in_outage:
+            suppressed |= {row["email_address"] for row in own if row["result"] == "success"}
+            run = 1
+        else:
+            run = 2 if suppressed.issuperset(row["email_address"] for row in own) else 3
+        tally = Counter(row["result"] for row in own)
+        yield reply | {"successes": tally["success"], "errors": tally["error"], "skipped": tally["skipped"], "answered_in": run}
+
+
+def complaint_report(feeds: Feeds):
+    notices = []
+    for row in (row for row in feeds.mail + feeds.requests if row.get("route", row.get("status")) == "non_bounce"):
+        details, sent = (of_type(dict, row["payload"].get(key), {}) for key in ("complaint", "mail"))
+        entries = [entry for entry in of_type(list, details.get("complainedRecipients"), []) if isinstance(entry, dict)]
+        about = {"sent": tidy(sent.get("messageId")), "feedback": as_text(details.get("complaintFeedbackType"))}
+        addresses = {tidy(entry.get("emailAddress")).lower() for entry in entries} - {""}
+        notices += (row | about | {"address": address} for address in addresses)
+    lists = grouped((row | {"address": tidy(row["email_address"]).lower()} for row in feeds.table("send_list")), "address")
+    for (address,), rows in grouped(notices, "address").items():
+        yield {
+            "email_address": address,
+            "notices": len(rows),
+            "complaints": len({row["sent"] or place for place, row in enumerate(rows)}),
+            "first_received_at": min(row["received_at"] for row in rows),
+            "last_received_at": max(row["received_at"] for row in rows),
+            "feedback_type": max(rows, key=lambda row: (row["arrival_seq"], "route" in row))["feedback"],
+            "suppressed": address in feeds.suppressed,
+            "lists": sorted({row["list_name"] for row in lists[address,]}),
+        }
+
+
+def _without_entries(value, listed: set[str], erased: list):
+    if isinstance(value, list):
+        return [_without_entries(element, listed, erased) for element in value]
+    if not isinstance(value, dict):
+        return value
+    if tidy(of_type(str, value.get("emailAddress"))).lower() in listed:
+        erased.append(value)
+        return {}
+    return {key: _without_entries(inner, listed, erased) for key, inner in value.items()}
+
+
+def address_erasure(feeds: Feeds):
+    dormant = (row for row in feeds.table("send_list") if row["list_name"].endswith("-dormant"))
+    listed = {tidy(row["email_address"]).lower() for row in dormant} - {""}
+    stored = grouped(feeds.table("bounce_recipients"), "event_id")
+    for event in feeds.table("bounce_events"):
+        document, entries = strict_json(event["raw_json"]), []
+        emptied = None if document is BROKEN else _without_entries(document, listed, entries)
+        gone = Counter(tidy(row["email_address"]).lower() in listed for row in stored[event["id"],])
+        yield {
+            "event_id": event["id"],
+            "entries_erased": len(entries),
+            "recipients_erased": gone[True],
+            "recipients_left": gone[False],
+            "raw_json": json.dumps(emptied) if entries else event["raw_json"],
+            "raw_body": None if entries or gone[True] else event["raw_body"],
+        }

@@ -98,7 +98,8 @@ def read_mail(raw: bytes | None) -> dict:
     if text is None:
         return row | {"status": "unreadable"}
     document = of_type(dict, strict_json("{" + text.partition("{")[2].rpartition("}")[0] + "}"))
-    fields = bounce_fields(opened(opened(document or {})))
+    row["payload"] = opened(opened(document or {}))
+    fields = bounce_fields(row["payload"])
     return row | fields | {"status": "bounce" if fields else "non_bounce" if document else "non_json"}
 
 
@@ -157,6 +158,7 @@ def read_request(body: str | None, keys: dict) -> dict:
     )
     return fields | {
         "body_status": "ok",
+        "payload": opened(of_type(dict, document, {})),
         "message_type": kind,
         "sns_message_id": tidy(envelope.get("MessageId")),
         "topic_arn": strings.get("TopicArn"),

@@ -1,6 +1,7 @@
 """The commands, driven the way an operator would drive them."""
 
 import json
+import shutil
 from pathlib import Path
 
 import pytest
@@ -49,7 +50,7 @@ def test_from_landed_input_to_a_restored_store(spark, run, landed, trusting):
     assert "remove now: 3" in text and "hook@x.test: 1 permanent" in text and "\x1b" not in text
 
     assert "gone@x.test" in run("suppress", store, "--dry-run")
-    run("branch", store, trial)
+    run("export-snapshot", store, trial)
     run("suppress", trial, *PICKY_SERVICE, "--limit", 2, "--output", landed / "results")
     assert "|1|2|0|" in run("status", trial).replace(" ", "")
 
@@ -61,12 +62,11 @@ def test_from_landed_input_to_a_restored_store(spark, run, landed, trusting):
 
 def test_a_stream_drains_what_has_landed_and_logs_its_counts(run, landed, caplog):
     run("stream", landed / "store", "--mail", landed / "mail")
-    assert "Ingested into version 2: imap events: 1" in caplog.messages
+    assert "Ingested in commit 2: imap events: 1" in caplog.messages
     assert "needs mail" in run("stream", landed / "store", status=1)
 
 
-def test_a_stream_of_both_feeds_suppresses_only_what_the_webhook_reports(spark, run, landed, trusting, empty_dir):
-    run("branch", empty_dir, landed / "store")
+def test_a_stream_of_both_feeds_suppresses_only_what_the_webhook_reports(spark, run, landed, trusting):
     feeds = ("--mail", landed / "mail", "--requests", landed / "requests")
     assert "overtake" in run("stream", landed / "store", *feeds, trusting, "--files-per-batch", 1, status=1)
     run("stream", landed / "store", *feeds, trusting, "--suppress", *PICKY_SERVICE)
@@ -81,13 +81,16 @@ def test_ingesting_and_suppressing_in_one_command(spark, run, landed, trusting):
     assert "success" in run("answer-requests", store, landed / "requests", answers, trusting, *PICKY_SERVICE)
     assert spark.read.parquet(str(answers / "replies")).first().results[0].email_address == "hook@x.test"
     assert "error_code" in run("failures", store)
+    assert "waited_seconds" in run("throttling", store)
+    assert "hook@x.test" in run("query", store, "permanent_rollup")
 
 
-def test_upkeep_and_exports_on_a_branch(spark, run, awkward_dir, tmp_path):
+def test_upkeep_and_exports(spark, run, awkward_dir, trusting, tmp_path):
     store = tmp_path / "store"
-    run("branch", awkward_dir, store)
+    shutil.copytree(awkward_dir, store)
     assert "merged" in run("merge-legacy", store, f"{awkward_dir}/legacy_events.parquet")
     assert "imap_uid" in run("backfill-identifiers", store)
+    run("index-identifiers", store)
     (tmp_path / "logs" / "old").mkdir(parents=True)
     (tmp_path / "logs" / "old" / "uids.txt").write_text("4\n9\njunk\n")
     run("seed-cursors", store, tmp_path / "logs")
@@ -103,6 +106,9 @@ def test_upkeep_and_exports_on_a_branch(spark, run, awkward_dir, tmp_path):
     written = ("audit", "lists", "triage", "report/head", "suppressions")
     assert all((tmp_path / name / "_SUCCESS").exists() for name in written)
     assert "maíl.test" in run("query", store, "domain_typos")
+    lists, requests = store / "send_list.parquet", store / "notification_requests.parquet"
+    assert "[news, offers]" in run("complaints", store, tmp_path / "spam", "--requests", requests, "--lists", lists, trusting)
+    assert "/store/suppression_ledger.parquet" in run("erase", store, lists, tmp_path / "erasure")
 
 
 def test_every_command_and_query_is_documented():

@@ -13,8 +13,8 @@ from postsieve.queries import reports_sql, suppression, suppression_sql
 from postsieve.queries.dataset import RUN_TIME
 from postsieve.queries.shared_sql import by_section
 from postsieve.sources.tables import SEND_LIST
-from tests.support.builders import Bounces, at
-from tests.support.compare import assert_same_rows, rows_of, run_sql
+from tests.support.builders import Bounces, at, frame
+from tests.support.compare import assert_same_rows, column, rows_of, run_sql
 
 RECENT_FIRST = "last_seen DESC, email_address"
 
@@ -166,8 +166,15 @@ def test_scrubbed_lists_are_written_apart_from_what_is_held_back(spark, awkward_
 
     for name in ("news", "offers"):
         own = f"list_name = '{name}' AND verdict IN ('send', 'watch')"
-        wanted = run_sql(f"SELECT * EXCLUDE (list_name) FROM ({reports_sql.SEND_LIST_SCRUB}) WHERE {own}", awkward_dir)
-        assert_same_rows(spark.read.parquet(f"{output}/action=mail/list_name={name}"), wanted)
+        wanted = run_sql(f"SELECT * FROM ({reports_sql.SEND_LIST_SCRUB}) WHERE {own}", awkward_dir)
+        assert_same_rows(spark.read.parquet(f"{output}/action=mail/list={name}"), wanted)
+
+
+def test_any_list_name_gets_a_folder_of_its_own_and_comes_back_whole(spark, example, tmp_path):
+    names = sorted(["", "n" * 250, "n" * 251, "__HIVE_DEFAULT_PARTITION__", "../up", "News", "news", "007", "7", "é\n"])
+    lists = frame(spark, SEND_LIST, [{"list_name": name, "email_address": "a@x.test"} for name in names])
+    assert column(reports.scrub_send_lists(example, lists, str(tmp_path / "out")), "list_name", "list_name") == names
+    assert len(list(tmp_path.glob("out/action=mail/list=*"))) == len(names)
 
 
 def test_the_status_query_writes_out_the_latest_attempts(spark, awkward_dir, caplog):
