@@ -21,6 +21,8 @@ NAMES = {
     "BSD-3-Clause": ["BSD 3-Clause License"],
     "ISC": ["ISC License"],
     "MPL-2.0": ["Mozilla Public License, version 2.0"],
+    "EPL-1.0": ["Eclipse Public License v1.0"],
+    "EPL-2.0": ["Eclipse Public License v2.0"],
     "GPL-2.0": ["GNU General Public License, version 2", "GNU GPL v2"],
     "GPL-3.0": ["GNU General Public License, version 3", "GNU GPL v3"],
     "LGPL-2.1": ["GNU Lesser General Public License, version 2.1"],
@@ -28,6 +30,14 @@ NAMES = {
     "AGPL-3.0": ["GNU Affero General Public License, version 3"],
     "Unlicense": ["Unlicense"],
     "CC0-1.0": ["CC0 1.0 Universal"],
+    "CC-BY-3.0": ["CC BY 3.0", "Creative Commons Attribution 3.0 Unported License"],
+    "CC-BY-SA-3.0": ["CC BY-SA 3.0", "Creative Commons Attribution-ShareAlike 3.0 Unported License"],
+    "CC-BY-NC-3.0": ["CC BY-NC 3.0", "Creative Commons Attribution-NonCommercial 3.0 Unported License"],
+    "CC-BY-ND-3.0": ["CC BY-ND 3.0", "Creative Commons Attribution-NoDerivs 3.0 Unported License"],
+    "CC-BY-NC-SA-3.0": [
+        "CC BY-NC-SA 3.0",
+        "Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported License",
+    ],
     "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
     "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
     "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from math import ceil, log2
 
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,14 +21,15 @@ from postsieve.operators.skew import salted_lookup
 from postsieve.scratch import materialize
 
 MIN_SCORE = 0.7
-# A longer licence file spells out terms of its own, and a single line in it may well name another licence.
-LONG_FILE_CHARS = 2_000
+# The share of a line's words that must occur in the templates of notices for it to be part of a header.
+HEADER_SHARE = 2 / 3
 
-LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]+(\.\d+)*)?(\.(txt|md|rst|lesser))?\z"
-# Lines with these words are also read together, as a header. They have no say in which lines are scored alone.
-LEGAL_WORDS = (
-    "licen[cs]|copyright|rights reserved|permission|warrant|redistribut|endorse|public domain|released under|terms of"
+# A name such as LICENSE, COPYING.LIB, LICENSE-2.0.txt or LICENSE.GPLv3, but not a source file such as license.py.
+LICENSE_FILE = (
+    r"(?i)(^|/)((un)?licen[cs]e|copying)\d?([-_][^/.]+(\.\d+)*)?"
+    r"(\.(lesser|lib|runtime|[al]?gpl|apache|bsd|cc|epl|isc|mit|mpl)([-_v\d][^/.]*(\.\d+)*)?)?(\.(txt|md|rst))?\z"
 )
+VERSION = r"(?:\bv(?:ersion|\.)?\s*|(?<![\d.])(?=\d\.\d))(\d(?:\.[1-9])?)(?!\d)"
 WORD = r"\p{L}+|\d+(?:\.\d+)*"
 LINE_END = r"[\r\n]+"
 SENTENCE_END = r"""[.!?]["'\p{Pe}\p{Pf}]*[\s\p{Z}]+|[。！？]"""
@@ -41,14 +43,17 @@ def scan_licenses(
 ) -> DataFrame:
     """Replace the ``text`` of rows with ``repo`` and ``path`` by ``license, score, license_path, inherited``.
 
-    A file's header is all its lines with legal words, wherever they stand. Tried in turn are the whole text of a
-    licence file, the header, and every line and every sentence within a line; the first to reach ``min_score`` decides
-    by its best template, and ties go to the first licence in the alphabet. In a long licence file, one line or
-    sentence can reserve all rights but not grant a licence. A file without a match inherits from the best licence file
-    of the nearest folder, its own included, in the same repository. Otherwise the licence is null.
+    A header is a run of adjacent lines, wherever it stands, that consist mostly of the templates' words. Tried in turn
+    are the whole text of a licence file, the headers, and every line and sentence; the first of these to reach
+    ``min_score`` decide by their best template, and ties go to the first licence in the alphabet. A passage that states
+    versions matches only licences of one of those, or of none. The length of a file plays no part.
+
+    Any other file without a match inherits from the best licence file of the nearest folder, its own included, in the
+    same repository. A licence file that is not recognised hands down a null licence with its ``license_path``, since
+    its terms may forbid what those further up allow.
 
     A null text is empty, a null repository is one of its own, and a file without a path inherits nothing. Repeated
-    rows each get their result.
+    rows each get their result, and an empty table gives an empty one.
     """
     path = F.col("path")
     is_license_file = F.coalesce(path.rlike(LICENSE_FILE), F.lit(False))
@@ -61,31 +66,49 @@ def scan_licenses(
         folder=F.when(path.isNotNull(), F.array_prepend(folders, F.col("repo").cast("string"))),
     )
     vectors = _template_vectors(files.sparkSession, templates)
-    may_reach = _may_reach("line", vectors, min_score)
-    telling = F.expr(f"filter(lines, line -> line RLIKE '{LEGAL_WORDS}' OR {may_reach})")
-    notice = F.when(F.col("is_license_file"), F.col("text")).otherwise(F.array_join(telling, "\n"))
-    key = F.when(F.col("notice") != "", sha256(F.expr("string(is_license_file) || notice")))
+    may_reach = _may_reach("passage.words", vectors, min_score)
+    telling = F.expr(f"filter({_with_words(_headers(templates))} || lines, passage -> {may_reach}).text")
+    # A notice has one passage to a line, the first being a licence file's whole text. Their own lines end in returns.
+    whole = F.when(F.col("is_license_file"), F.regexp_replace("text", LINE_END, "\r")).otherwise("")
+    notice, lines = F.concat_ws("\n", whole, telling), F.expr(_with_words(f"split(text, r'{LINE_END}')"))
+    key = F.when(F.col("notice") != "", sha256(F.col("notice")))
     rows = materialize(
-        evaluate_once(lowered.withColumn("lines", F.split("text", LINE_END)).withColumn("notice", notice))
+        evaluate_once(lowered.withColumn("lines", lines).withColumn("notice", notice))
         .withColumns({"row": F.col("row").dropFields("text"), "key": key})
         .withColumn("row_id", F.monotonically_increasing_id())
         .drop("text", "lines")
     )
 
-    notices = rows.where("key IS NOT NULL").select("key", "is_license_file", "notice").dropDuplicates(["key"])
+    notices = rows.where("key IS NOT NULL").select("key", "notice").dropDuplicates(["key"])
     matches = _best_matches(notices, vectors, may_reach, min_score)
     rows = rows.drop("notice")
     with_notice = materialize(salted_lookup(rows.where("key IS NOT NULL"), matches, ["key"], "row_id", "left"))
-    licensed = with_notice.where("license IS NOT NULL").withColumns({"license_path": path, "inherited": F.lit(False)})
-    others = rows.where("key IS NULL").unionByName(with_notice.where("license IS NULL").select(rows.columns))
+    scored = with_notice.unionByName(rows.where("key IS NULL"), allowMissingColumns=True)
+    is_settled = F.expr("license IS NOT NULL OR is_license_file")
+    settled = scored.where(is_settled).withColumns({"license_path": path, "inherited": F.lit(False)})
+    others = scored.where(~is_settled).select(rows.columns)
 
-    heirs = salted_lookup(others, _inheritance(others, licensed.where("is_license_file")), ["folder"], "row_id", "left")
-    judged = licensed.unionByName(heirs.withColumn("inherited", F.isnotnull("license")))
+    heirs = salted_lookup(others, _inheritance(others, settled.where("is_license_file")), ["folder"], "row_id", "left")
+    judged = settled.unionByName(heirs.withColumn("inherited", F.isnotnull("license_path")))
     return unstow(judged, "license", "score", "license_path", "inherited")
 
 
-def _header(text: str) -> Column:
-    return F.array_join(F.filter(F.split(text, LINE_END), lambda line: line.rlike(LEGAL_WORDS)), "\n")
+def _headers(templates: Sequence[Template]) -> str:
+    """SQL for the runs of several ``lines`` that read like a notice. A line without words does not end one."""
+    short = " ".join(template.text.lower() for template in templates if not template.in_full)
+    known = f"size(filter(line.words, word -> word IN {_listed({'license', *_plain_words(short)})}))"
+    is_legal = f"{known} >= {HEADER_SHARE}D * size(line.words)"
+    marked = rf"transform(filter(lines, line -> size(line.words) > 0), line -> IF({is_legal}, line.text, '\n'))"
+    return rf"filter(split(array_join({marked}, '\r'), '\r?\n[\r\n]*'), run -> contains(run, '\r'))"
+
+
+def _plain_words(text: str) -> list[str]:
+    """As ``_words``, for the templates' own short texts."""
+    return [word.removesuffix(".0") for word in regex.findall(WORD, text)]
+
+
+def _with_words(texts: str) -> str:
+    return f"transform({texts}, text -> struct(text AS text, {_words('text')} AS words))"
 
 
 def _words(passage: str) -> str:
@@ -97,8 +120,8 @@ def _terms(words: str) -> str:
     return f"concat({words}, array_compact(transform({words}, (word, at) -> word || ' ' || get({words}, at + 1))))"
 
 
-def _may_reach(line: str, vectors: DataFrame, min_score: float) -> str:
-    """A SQL condition that holds if a lower-case line, or any run of its words, can reach ``min_score``.
+def _may_reach(words: str, vectors: DataFrame, min_score: float) -> str:
+    """A SQL condition that holds if an array of words, or any run of them, can reach ``min_score``.
 
     A term's share is its squared weight in a template's unit vector, and a squared cosine is at most the sum of the
     shares of the passage's terms. Templates of like size are tested together by their largest shares, shares are
@@ -117,7 +140,7 @@ def _may_reach(line: str, vectors: DataFrame, min_score: float) -> str:
     enough = " OR ".join(_shares_reach("terms", shares, least) for shares in groups.values())
     has_enough = f"exists(array(array_distinct({_terms('words')})), terms -> {enough})"
     vocabulary = _listed({term for term, *_ in postings if " " not in term})
-    known = f"filter({_words(line)}, word -> word IN {vocabulary})"
+    known = f"filter({words}, word -> word IN {vocabulary})"
     return f"exists(array({known}), words -> size(words) > 0 AND {has_enough})"
 
 
@@ -150,11 +173,10 @@ def _unit_length(weights: DataFrame, *keys: str) -> Column:
 
 
 def _template_vectors(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
-    """For each ``term``, its ``idf`` and its ``weights`` in the unit vectors of the templates and of their headers."""
+    """For each ``term``, its ``idf`` and its ``weights`` in the unit vectors of the templates."""
     literal = F.lit([list(map(str, template)) for template in templates]).cast("array<array<string>>")
     given = spark.range(1).select(F.explode(literal).alias("fields"))
-    texts = given.selectExpr("fields[0] AS license", "lower(fields[1]) AS text", "boolean(fields[2]) AS in_full")
-    passages = texts.select("license", "in_full", F.explode(F.array("text", _header("text"))).alias("passage"))
+    passages = given.selectExpr("fields[0] AS license", "lower(fields[1]) AS passage", "boolean(fields[2]) AS in_full")
     numbered = passages.distinct().withColumn("template", F.xxhash64("passage", "in_full"))
     terms = _term_frequencies(numbered, "license", "template", "in_full")
 
@@ -169,35 +191,38 @@ def _template_vectors(spark: SparkSession, templates: Sequence[Template]) -> Dat
 
 def _best_matches(notices: DataFrame, vectors: DataFrame, may_reach: str, min_score: float) -> DataFrame:
     """The ``license`` and ``score`` of each ``key`` that has one. All steps reuse the partitioning by key."""
-    lines = F.split("notice", LINE_END)
-    sentences = F.flatten(F.transform(lines, lambda line: F.split(line, SENTENCE_END)))
-    whole = F.when(F.col("is_license_file"), F.col("notice")).otherwise("")
-    widest_first = F.concat(F.array(whole, _header("notice")), F.expr(f"filter(pieces, line -> {may_reach})"))
-    is_long = (F.length(whole) > LONG_FILE_CHARS).alias("is_long")
-    cut = notices.withColumn("pieces", F.array_union(lines, sentences))
-    listed = evaluate_once(cut.select("key", is_long, widest_first.alias("passages")))
-    passages = listed.select("key", "is_long", F.posexplode("passages").alias("number", "passage"))
-    terms = _term_frequencies(passages, "key", "is_long", "number").join(vectors.drop("weights"), "term", "left")
+    given = F.split("notice", "\n")
+    sentences = F.flatten(F.transform(F.slice(given, 2, F.size(given)), lambda text: F.split(text, SENTENCE_END)))
+    cut = notices.select("key", given.alias("given"), F.array_except(sentences, given).alias("sentences"))
+    telling = f"given || filter({_with_words('sentences')}, passage -> {may_reach}).text AS passages"
+    listed = evaluate_once(cut.selectExpr("key", "size(given) AS uncut", telling))
+    turn = F.expr(r"CASE WHEN number = 0 THEN 0 WHEN number < uncut AND contains(passage, '\r') THEN 1 ELSE 2 END")
+    versions = F.array_distinct(F.regexp_extract_all("passage", F.lit(VERSION), 1))
+    passages = listed.select("key", "uncut", F.posexplode("passages").alias("number", "passage"))
+    described = passages.withColumns({"turn": turn, "versions": versions})
+    frequencies = _term_frequencies(described, "key", "number", "turn", "versions")
+    terms = frequencies.join(vectors.drop("weights"), "term", "left")
     weights = terms.withColumn("weight", F.col("tf") * F.coalesce("idf", F.lit(1.0)))
     # The long lists of template weights are joined only after the window, which would otherwise sort and spill them.
     cosines = (
         weights.withColumn("unit", _unit_length(weights, "key", "number"))
         .join(vectors.drop("idf"), "term")
-        .select("key", "is_long", "number", "unit", F.inline("weights"))
-        .where(~F.col("is_long") | (F.col("number") < 2) | (F.col("license") == NO_GRANT))
-        .groupBy("key", "number", "license", "template")
+        .select("key", "number", "turn", "versions", "unit", F.inline("weights"))
+        .groupBy("key", "number", "turn", "versions", "license", "template")
         .agg(F.round(F.sum(F.col("unit") * F.col("template_weight")), SCORE_DIGITS).alias("score"))
     )
-    preference = F.struct(F.col("license") == NO_GRANT, F.least("number", F.lit(2)), -F.col("score"), "license")
+    preference = F.struct(F.col("license") == NO_GRANT, "turn", -F.col("score"), "license")
     best = F.min_by(F.struct("license", "score"), preference).alias("best")
-    return cosines.where(F.col("score") >= min_score).groupBy("key").agg(best).select("key", "best.*")
+    version = F.regexp_extract("license", VERSION, 1)
+    agrees = (version == "") | (F.size("versions") == 0) | F.array_contains("versions", version)
+    return cosines.where(agrees & (F.col("score") >= min_score)).groupBy("key").agg(best).select("key", "best.*")
 
 
 def _inheritance(files: DataFrame, license_files: DataFrame) -> DataFrame:
     """What each ``folder`` inherits. A folder is the array of its repository and the names down to it."""
     grant = F.struct("license", "score", "license_path")
     granting = license_files.groupBy(F.col("folder").alias("ancestor")).agg(
-        F.min_by(grant, F.struct(-F.col("score"), "license_path", "license")).alias("grant")
+        F.min_by(grant, F.struct(-F.zeroifnull("score"), "license_path", "license")).alias("grant")
     )
     ancestors = F.expr("transform(folder, (name, at) -> slice(folder, 1, at + 1))")
     lineage = files.select("folder").distinct().select("folder", F.explode(ancestors).alias("ancestor"))
