@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from postsieve.llm.arrays import sizes_of, slices
 from postsieve.llm.bloom import filter_of
-from postsieve.llm.columns import sha256, whole_text
+from postsieve.llm.columns import sha256, stow, unstow, whole_text
 from postsieve.llm.warc_records import BLANK_LINE, Gap, Record, digest_in_hex, format_record, labelled_sha1, salvage
 from postsieve.operators.broadcasts import broadcast_if_small
 from postsieve.operators.skew import salted_lookup
@@ -91,6 +91,7 @@ def write_archives(
     Of equal payloads of at least ``revisit_from_bytes``, that with the largest ``page_id`` is a response, and the
     others are revisits of it. Rows that tie for that id are all responses, and a null id is the smallest. A null
     html is an empty payload, and a null URL is written as "about:blank". Only pages that may have a copy are shuffled.
+    A record of over a gigabyte, which could not be read back, fails the job. No pages give no files.
 
     Each attempt of a task writes hidden drafts of its own, and only those of successful attempts are then given
     their names, so lost executors leave no record twice.
@@ -130,7 +131,8 @@ def read_archives(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYT
 
     A record must pass its gzip checksum, header, length and block digest checks. Damage costs only the records that
     it touches: their bytes are listed as gaps and logged, and the scan resumes at the next valid record, also within
-    a gzip member. One checksum covers a whole member, so where that fails, none of its records can be trusted.
+    a gzip member. Where a member of several records is cut short or fails its checksum, it is listed as a gap, but
+    those of its records whose block digest matches are still returned.
 
     A large file is shared among tasks in ranges of ``range_bytes``, with the same result as one scan from its start.
     """
@@ -155,10 +157,15 @@ def read_archives(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYT
 def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     """Give each revisit the ``columns``, such as ``payload``, of the record it refers to; null if that is lost."""
     is_revisit = F.col("record_type").eqNullSafe("revisit")
-    revisits, others = records.where(is_revisit), records.where(~is_revisit)
-    referred, _ = filter_of(revisits, "refers_to").split(others, "record_id")
-    originals = referred.select(F.col("record_id").alias("refers_to"), *columns).dropDuplicates(["refers_to"])
-    return others.unionByName(salted_lookup(revisits.drop(*columns), originals, ["refers_to"], "record_id", "left"))
+    link = F.when(is_revisit, F.col("refers_to")).otherwise(F.col("record_id"))
+    rows = stow(records, is_revisit=is_revisit, link=link, record_id=F.col("record_id"))
+    revisits, others = rows.where("is_revisit"), rows.where("NOT is_revisit")
+    referred, _ = filter_of(revisits, "link").split(others, "link")
+    taken = F.struct(*(F.col("row")[name].alias(name) for name in columns)).alias("original")
+    originals = referred.select("link", taken).dropDuplicates(["link"])
+    resolved = salted_lookup(revisits, originals, ["link"], "record_id", "left")
+    fields = (F.col("original" if name in columns else "row")[name] for name in records.columns)
+    return unstow(others).union(resolved.select(*fields))
 
 
 def _write_drafts(

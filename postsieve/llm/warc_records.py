@@ -20,8 +20,10 @@ FIELD_NAME = re.compile(r"[-!#$%&'*+.^_`|~0-9a-z]+")
 MANDATORY_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 
-MAX_HEADER_BYTES = 16 << 20
-# A Spark row cannot hold much more.
+# A line break that neither a field, a continuation nor the end of what has been read follows.
+_BROKEN_LINE = re.compile(rb"\r\n(?![ \t]|[!-9;-~]*(:|\r?\Z))")
+
+# A Spark row cannot hold much more. The writer refuses a longer record, so all that it writes can be read.
 MAX_RECORD_BYTES = 1 << 30
 _STEP = 1 << 13
 # A member with more content is not kept in memory while its checksum is tested, but inflated a second time.
@@ -32,7 +34,10 @@ ReadAt = Callable[[int, int], bytes]
 
 
 class Record(NamedTuple):
-    """A record that passed all checks. ``offset`` and ``length`` are those of its gzip member, if it has one."""
+    """A record that passed all checks. ``offset`` and ``length`` are those of its gzip member, if it has one.
+
+    The length is 0 if that member is damaged; its bytes are then a gap.
+    """
 
     offset: int
     length: int
@@ -52,7 +57,9 @@ class Gap(NamedTuple):
 
 
 class _Damage(Exception):
-    pass
+    """Where records were recovered before it, no other can begin before ``resume``."""
+
+    resume = 0
 
 
 class _Stream:
@@ -84,6 +91,8 @@ def format_record(headers: Mapping[str, str], block: bytes, gzip_level: int | No
     fields = {**headers, "WARC-Block-Digest": labelled_sha1(hashlib.sha1(block).digest()), "Content-Length": len(block)}
     lines = ["WARC/1.1", *(f"{name}: {value}" for name, value in fields.items())]
     record = "\r\n".join(lines).encode() + BLANK_LINE + block + BLANK_LINE
+    if len(record) > MAX_RECORD_BYTES:
+        raise ValueError(f"Record {headers['WARC-Record-ID']} has {len(record)} bytes, too many to be read back")
     return record if gzip_level is None else gzip.compress(record, gzip_level, mtime=0)
 
 
@@ -129,8 +138,12 @@ def salvage(read: ReadAt, size: int, start: int = 0, stop: int | None = None) ->
         if offset >= stop:
             return
         yield first
-        yield from found
-        offset, gap, in_step = offset + first.length, None, True
+        try:
+            yield from found
+            offset, gap = offset + first.length, None
+        except _Damage as damage:
+            offset, gap = _next_start(read, damage.resume, size), Gap(offset, 0, str(damage))
+        in_step = True
     if gap:
         yield gap._replace(length=size - gap.offset)
 
@@ -143,29 +156,51 @@ def _next_start(read: ReadAt, offset: int, horizon: int, marker: re.Pattern = RE
 
 
 def _inflate(read: ReadAt, offset: int) -> Iterator[tuple[bytes, int]]:
-    """The content of a gzip member in pieces, each with the offset up to which the member has been read."""
-    inflater = zlib.decompressobj(zlib.MAX_WBITS | 16)
+    """The content of a gzip member in pieces, each with the offset up to which the member has been read.
+
+    A step that fails is taken again byte by byte, so that everything before the damage still comes out.
+    """
+    inflater, step = zlib.decompressobj(zlib.MAX_WBITS | 16), _STEP
     while not inflater.eof:
-        if not (compressed := read(offset, _STEP)):
+        if not (compressed := read(offset, step)):
             raise _Damage("gzip member is cut short")
+        before = inflater.copy()
         try:
             piece = inflater.decompress(compressed)
         except zlib.error:
-            raise _Damage("gzip member is corrupt") from None
+            if step == 1:
+                raise _Damage("gzip member is corrupt") from None
+            inflater, step = before, 1
+            continue
         offset += len(compressed) - len(inflater.unused_data)
         yield piece, offset
 
 
+def _consumed_for(read: ReadAt, offset: int, size: int) -> int:
+    """The offset up to which a gzip member must be read for the first ``size`` bytes of its content."""
+    inflater = zlib.decompressobj(zlib.MAX_WBITS | 16)
+    while size:
+        size -= len(inflater.decompress(compressed := read(offset, _STEP), size))
+        offset += len(compressed) - len(inflater.unconsumed_tail)
+    return offset
+
+
 def _member_at(read: ReadAt, offset: int) -> Iterator[Record | Gap]:
-    """The valid records of a member, then a gap if it holds anything else. It raises only before the first record."""
-    kept, size = [], 0
-    for piece, end in _inflate(read, offset):
-        size += len(piece)
-        if size <= _KEPT_BYTES:
-            kept.append(piece)
+    """The valid records of a member, then a gap if it holds anything else.
+
+    A member that is cut short or corrupt raises. If it holds several records, those with a block digest come first.
+    """
+    kept, size, failure = [], 0, None
+    try:
+        for piece, end in _inflate(read, offset):
+            size += len(piece)
+            if size <= _KEPT_BYTES:
+                kept.append(piece)
+    except _Damage as damage:
+        failure, end = damage, offset
     content = _Stream(iter(kept) if size <= _KEPT_BYTES else (piece for piece, _ in _inflate(read, offset)), size)
 
-    place, record, problem = 0, None, None
+    place, recovered, problem = 0, 0, None
     while place < size:
         content.skip_to(place)
         try:
@@ -174,9 +209,15 @@ def _member_at(read: ReadAt, offset: int) -> Iterator[Record | Gap]:
             problem = problem or str(damage)
             place = _next_start(content.skip_and_read, place + 1, size, VERSION_LINE)
             continue
-        yield record._replace(offset=offset, length=end - offset)
         place += record.length
-    if not record:
+        is_alone = place == record.length and content.read(place, len(b"WARC/")) != b"WARC/"
+        if not failure or _block_algorithm(record.headers) and not is_alone:
+            yield record._replace(offset=offset, length=end - offset)
+            recovered = place
+    if failure:
+        failure.resume = _consumed_for(read, offset, max(recovered - len(BLANK_LINE), 0))
+        raise failure
+    if not recovered:
         raise _Damage(problem or "no version line")
     if problem:
         yield Gap(offset, end - offset, problem)
@@ -187,7 +228,7 @@ def _record_at(read: ReadAt, offset: int) -> Record:
     if not (version := VERSION_LINE.match(head)):
         raise _Damage("no version line")
     while (head_end := head.find(BLANK_LINE)) < 0:
-        if len(head) < wanted or wanted >= MAX_HEADER_BYTES:
+        if len(head) < wanted or wanted >= MAX_RECORD_BYTES or _BROKEN_LINE.search(head):
             raise _Damage("header does not end")
         head = read(offset, wanted := 4 * wanted)
 
@@ -199,13 +240,17 @@ def _record_at(read: ReadAt, offset: int) -> Record:
         raise _Damage("block does not end at its stated length")
 
     block = read(start, length)
-    stated = headers.get("warc-block-digest", "")
-    algorithm = stated.partition(":")[0].lower()
-    if algorithm in DIGEST_ALGORITHMS and hashlib.new(algorithm, block).hexdigest() != digest_in_hex(stated):
+    algorithm = _block_algorithm(headers)
+    if algorithm and hashlib.new(algorithm, block).hexdigest() != digest_in_hex(headers["warc-block-digest"]):
         raise _Damage("block digest differs")
     return Record(offset, start + length + len(BLANK_LINE) - offset, headers, block)
 
 
+def _block_algorithm(headers: Mapping[str, str]) -> str | None:
+    algorithm = headers.get("warc-block-digest", "").partition(":")[0].lower()
+    return algorithm if algorithm in DIGEST_ALGORITHMS else None
+
+
 def _parse_fields(lines: str) -> dict[str, str]:
     """Fields by lower-case name. A header that was cut and runs into the next record's fails here."""
     fields: dict[str, str] = {}

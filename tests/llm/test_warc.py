@@ -1,6 +1,7 @@
 """The pages are made up, and the archives are damaged on purpose."""
 
 import gzip
+import hashlib
 import random
 import tracemalloc
 import zlib
@@ -9,10 +10,10 @@ from itertools import pairwise
 
 import pytest
 
-from postsieve.llm import queries, queries_sql
+from postsieve.llm import queries, queries_sql, warc_records
 from postsieve.llm.warc import read_archives, resolve_revisits, write_archives
 from postsieve.llm.warc_records import MAX_RECORD_BYTES, Gap, Record, format_record, salvage
-from tests.llm.support import prose, with_clashing_columns
+from tests.llm.support import assert_clashing_columns_kept, prose, with_clashing_columns
 from tests.support.compare import assert_same_rows, run_sql
 
 NOON = datetime(2025, 6, 1, 12, tzinfo=UTC)
@@ -94,6 +95,23 @@ def test_damage_within_a_member_spares_its_other_records():
             assert [item[:2] for item in found if isinstance(item, Gap)] == [(0, len(member))]
 
 
+@pytest.mark.parametrize("gzip_level", [0, 6])
+@pytest.mark.parametrize("following", [[], [1_000]])
+def test_a_cut_off_stream_gives_each_of_its_whole_records_once(gzip_level, following):
+    cut = gzip.compress(b"".join(record(number, None) for number in range(1_000)), gzip_level)[:-100]
+    data = cut + b"".join(record(number, 6) for number in following)
+    found = scan(data)
+    assert [item.block for item in found if isinstance(item, Record)] == [*map(block, [*range(999), *following])]
+    assert [item[:2] for item in found if isinstance(item, Gap)] == [(0, len(cut))]
+
+
+def test_the_writer_refuses_what_the_reader_would(monkeypatch):
+    monkeypatch.setattr(warc_records, "MAX_RECORD_BYTES", len(record(1, None)))
+    assert scan(record(1, 6))[0].block == block(1)
+    with pytest.raises(ValueError, match="too many to be read back"):
+        record(1, 6, block(1) + b"!")
+
+
 def test_a_member_larger_than_any_record_is_read_as_a_stream():
     plain, deflater = record(0, None, bytes(1 << 20)), zlib.compressobj(1, wbits=zlib.MAX_WBITS | 16)
     count = MAX_RECORD_BYTES // len(plain) + 2
@@ -135,7 +153,9 @@ def test_odd_pages_come_back_and_copies_become_revisits(spark, tmp_path, gzip_le
     assert sum(file.records for file in files) == len(pages) and len(files) > 3
 
     records, gaps = read_archives(spark, folder)
-    rows = resolve_revisits(records, "payload").collect()
+    rows = resolve_revisits(with_clashing_columns(records), "payload").collect()
+    for row in rows:
+        assert_clashing_columns_kept(row.asDict())
     types = {1: "revisit", None: "revisit"}
     wanted = [(page_id, (html or "").encode(), types.get(page_id, "response")) for page_id, _, html in pages]
     assert sorted(((row.page_id, row.payload, row.record_type) for row in rows), key=repr) == sorted(wanted, key=repr)
@@ -160,5 +180,19 @@ def test_no_pages(spark, tmp_path):
     assert read_archives(spark, str(tmp_path / "none")).records.collect() == []
 
 
+def test_the_round_trip_gives_every_page_as_plain_python_does_even_with_a_huge_url(spark, tmp_path):
+    draw, bodies = random.Random(3), [None, "", "x" * 999, "x" * 1_000, "é" * 500, prose(1, 900)]
+    pages = [(page_id, f"http://a.example/{page_id}", draw.choice(bodies)) for page_id in range(30)]
+    pages.append((-1, "http://a.example/" + "u" * 17_000_000, bodies[-1]))
+    spark.createDataFrame(pages, PAGES).coalesce(2).write.parquet(str(tmp_path / "pages.parquet"))
+    wanted = []
+    for page_id, _, html in pages:
+        payload = (html or "").encode()
+        response = max(other for other, _, same in pages if same == html) if len(payload) >= 1_000 else page_id
+        kind = ("response", None) if response == page_id else ("revisit", response)
+        wanted.append((page_id, len(payload), hashlib.sha1(payload).hexdigest(), *kind))
+    assert sorted(map(tuple, queries.warc_round_trip(spark, str(tmp_path)).collect())) == sorted(wanted)
+
+
 def test_query_equals_its_sql(spark, sample_dir):
     assert_same_rows(queries.warc_round_trip(spark, sample_dir), run_sql(queries_sql.WARC_ROUND_TRIP, sample_dir))
