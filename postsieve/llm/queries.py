@@ -1,4 +1,4 @@
-"""Ready-made runs of the corpus operators on a folder with ``documents.parquet`` and ``pages.parquet``.
+"""Ready-made runs of the corpus operators on a folder of ``documents``, ``pages`` and ``conversations``.
 
 Each reports digests and counts in place of texts and token ids, so that two runs are cheap to compare. Vocabulary
 files are taken from the folder that the environment variable ``TOKENIZER_DIR`` names.
@@ -70,10 +70,13 @@ def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_plan(read_documents(spark, data_dir))
 
 
+def document_pieces(docs: DataFrame) -> DataFrame:
+    return packing.cut_pieces(docs, vocabulary_path(WORD_TOKENIZER), END_OF_DOCUMENT, by_word=True)
+
+
 def packing_plan(docs: DataFrame) -> DataFrame:
     """The places of all pieces, each with a checksum of its ids, so that no token is shuffled."""
-    pieces = packing.cut_pieces(docs, vocabulary_path(WORD_TOKENIZER), END_OF_DOCUMENT, by_word=True)
-    return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"))
+    return packing.place_pieces(document_pieces(docs).withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +89,31 @@ def spot_signature_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return spotsigs.spot_classes(read_documents(spark, data_dir))
 
 
+def fingerprint_comparison(texts: DataFrame) -> DataFrame:
+    """For rows of ``doc_id, text, edited, next``, the fingerprint of the text and its likeness to the other two.
+
+    Null texts are empty, and two empty texts are alike. Repeated rows each get their result.
+    """
+    spots = spotsigs.SpotSigs()
+    printed = texts.select(
+        "doc_id",
+        F.length(whole_text()).cast("bigint").alias("n_chars"),
+        F.sha2(whole_text("edited"), 256).alias("edited_sha256"),
+        spots.fingerprints(own="text", edited="edited", next="next").alias("spots"),
+    )
+    own, edited, following = (F.col("spots")[name] for name in ("own", "edited", "next"))
+    return printed.select(
+        *("doc_id", "n_chars", "edited_sha256"),
+        spotsigs.as_string(own).alias("fingerprint"),
+        spotsigs.as_string(edited).alias("edited_fingerprint"),
+        spotsigs.likeness(own, edited).alias("near_edited"),
+        spotsigs.likeness(own, following).alias("near_next"),
+        spots.length_partition(F.size(own)).alias("length_partition"),
+        spots.matches(own, edited).alias("matches_edited"),
+        spots.matches(own, following).alias("matches_next"),
+    )
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. A quarter of the documents is held out of the training."""
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4

@@ -6,8 +6,9 @@ and efficient near duplicate detection in large web collections", 2008). A finge
 hashes of a text's spots. Repeats of a spot are numbered, so the Jaccard similarity of two arrays is that of the
 multisets.
 
-Case and punctuation are ignored. A text's first word is always an anchor, and in a text without common words every
-word is one. A null text, or one without letters or digits, has the empty fingerprint.
+Case is ignored, and words end at punctuation. In scripts without spaces, each character is a word. A text's first
+word is always an anchor, and in a text without common words every word is one. A null text, or one without letters
+or digits, has the empty fingerprint. Repeated rows each get their result, and an empty table gives an empty one.
 """
 
 from collections.abc import Callable
@@ -21,9 +22,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postsieve.llm.arrays import Ragged, combine_hashes, places_in_runs, run_starts, sizes_of, sliced_udf, struct_of
+from postsieve.llm.arrays import Ragged, combine_hashes, places_in_runs, run_starts, sliced_udf, struct_of
 from postsieve.llm.similarity import BLOCK_ROWS, SetMeasure, similarity_classes
-from postsieve.llm.words import hash_words, split_words
+from postsieve.llm.words import Words, hash_words, split_words
 from postsieve.operators.skew import SaltedGroups
 from postsieve.scratch import materialize
 from postsieve.shipping import ship_with_tasks
@@ -38,6 +39,9 @@ COMMON_WORDS = """
     al con del el es fue ha las los no para por se son su una y
 """.split()
 
+# The scripts that are written without spaces between words.
+UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+
 SPOT_BITS = 48
 BITMAP_BYTES = 248
 # Rounding must never prune a pair that lies exactly on the threshold.
@@ -80,9 +84,7 @@ class SpotSigs(SetMeasure):
         return neighbours & (shorter >= longer * least) & (likeness(first, second) >= least)
 
     def sets(self, texts: pa.Array) -> Ragged:
-        distinct, codes = split_words(texts)
-        plain = pc.replace_substring_regex(pc.utf8_lower(distinct), r"[^\p{L}\p{M}\p{N}]+", "")
-        codes = codes.where((sizes_of(plain) > 0)[codes.values])
+        plain, codes = _plain_words(texts)
         words = hash_words(plain)[codes.values]
         common = pc.is_in(plain, pa.array(self.anchors, plain.type)).to_numpy(zero_copy_only=False)[codes.values]
 
@@ -138,6 +140,15 @@ def spot_classes(docs: DataFrame, measure: SpotSigs = SpotSigs(), block_rows: in
     return classes.selectExpr("doc_id", "size AS n_spots", "first.id.doc_id AS class_id")
 
 
+def _plain_words(texts: pa.Array) -> Words:
+    """Only each distinct stretch between white space is lower-cased and split further."""
+    stretches, codes = split_words(texts)
+    spaced = pc.replace_substring_regex(pc.utf8_lower(stretches), r"[^\p{L}\p{M}\p{N}]+", " ")
+    distinct, parts = split_words(pc.replace_substring_regex(spaced, UNSPACED, r" \0 "))
+    in_order = parts.take(codes.values)
+    return Words(distinct, Ragged(in_order.values, in_order.offsets[codes.offsets]))
+
+
 def _rarest_spots(measure: SpotSigs, nodes: DataFrame, with_text: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """An inverted index per pair of neighbouring length partitions, pruned to the rarest spots of each set.
 

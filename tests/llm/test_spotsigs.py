@@ -5,14 +5,15 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from postsieve.llm.spotsigs import COMMON_WORDS, SpotSigs, as_string, likeness, spot_classes
+from postsieve.llm import queries
+from postsieve.llm.spotsigs import COMMON_WORDS, UNSPACED, SpotSigs, as_string, likeness, spot_classes
 from tests.llm import support
 from tests.llm.support import edited, odd_documents, prose
 from tests.support.compare import assert_same_rows
 
 
 def spots(text: str | None, chain: int = 2, distance: int = 1, longest_gap: float = 12) -> Counter:
-    words = [plain for word in support.words_of(text) if (plain := regex.sub(r"[^\p{L}\p{M}\p{N}]", "", word.lower()))]
+    words = regex.findall(r"[\p{L}\p{M}\p{N}]+", regex.sub(UNSPACED, r" \g<0> ", (text or "").lower()))
     common = set(COMMON_WORDS)
     content, found, seen = [word for word in words if word not in common], Counter(), 0
     for place, word in enumerate(words):
@@ -63,5 +64,17 @@ def test_short_texts_without_common_words_are_told_apart_after_their_opening(mak
     assert sorted(map(tuple, found)) == [(0, 5, 0), (1, 6, 1), (2, 5, 0)]
 
 
+def test_the_comparison_of_edits_equals_brute_force_also_in_scripts_without_spaces(spark):
+    chinese, table = "".join(chr(0x4E00 + number**2 % 1_999) for number in range(2_100)), prose(4, 90).replace(" ", ",")
+    rows = [(seed, prose(seed, 150), edited(prose(seed, 150), 1, 10 * seed), prose(seed + 1, 80)) for seed in range(5)]
+    rows += [(5, chinese, f"{chinese[:-1]}好", ""), (6, table, f"more,{table}", table), (7, "", "", "")]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, edited string, next string").coalesce(2)
+    found = queries.fingerprint_comparison(texts).orderBy("doc_id").collect()
+    for row, (_, text, *others) in zip(found, rows, strict=True):
+        wanted = [jaccard(spots(text), spots(other)) for other in others]
+        assert [row.near_edited, row.near_next] == pytest.approx(wanted)
+    assert found[5].near_edited > 0.99 and found[6].near_edited > 0.8
+
+
 def test_no_rows(make_docs):
     assert spot_classes(make_docs([])).collect() == []
