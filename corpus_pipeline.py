@@ -2,41 +2,59 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last return
 the columns of ``documents``. Between stages the rows are written to the shared folder and read again, so a lost
-executor never costs more than part of one stage.
+executor never costs more than part of one stage. Every stage takes texts of any length, passes over other columns
+whatever their names, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postsieve.llm import exact_dedup, language_id, minhash, queries, substring_dedup
-from postsieve.scratch import materialize
+from postsieve.llm import exact_dedup, language_id, minhash, packing, queries, substring_dedup
+from postsieve.scratch import materialize, scratch_scope, write_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or in which no language of the labelled documents leads.
+    """Drop texts that are null, have no letter, or are not mostly in one language of the labelled documents.
 
-    A document needs no label of its own to stay, but if none has one, no language is known and all go.
+    A document needs no label of its own to stay. Which of two tied languages leads does not matter, and repeated rows
+    share their fate. If no text with a letter has a label, nothing can be learned, and ``ValueError`` is raised.
     """
-    return language_id.keep_identified(docs, language_id.fit_language_model(docs))
+    model = language_id.fit_language_model(docs)
+    if not model.languages and not docs.where(F.col("text").rlike(r"\p{L}")).isEmpty():
+        raise ValueError("No document has both a letter and a lang, so no language can be learned")
+    return language_id.keep_identified(docs, model)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of those whose texts differ only in white space. Null and blank texts are all one text."""
+    """Keep one row of those whose texts differ only in white space. Null and blank texts are all one text.
+
+    The longest text stays, then the smallest id. Of repeated rows, and of any that tie in both, just one stays.
+    """
     return exact_dedup.drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first row of each group that shares 80% of its five-word shingles. Texts without words all stay."""
+    """Keep the first row of each group that shares 80% of its five-word shingles. Texts without words all stay.
+
+    The first has the smallest id. Of repeated rows, and of any that tie for that id, just one stays.
+    """
     return minhash.drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out what repeats an earlier run of 100 bytes, and drop documents that consist of nothing else."""
+    """Cut out what repeats an earlier run of 100 bytes, and drop documents that consist of nothing else.
+
+    Null and empty texts stay as they are. Texts with the same id go by a hash, and repeated rows each get the result
+    of one.
+    """
     return substring_dedup.without_repeats(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place each piece of each row in a sequence of 2,048 tokens. A null or empty text is a piece of one token."""
+    """Place each piece of each row in a sequence of 2,048 tokens. A null or empty text is a piece of one token.
+
+    Repeated rows, and pieces that tie in length and id, each get a place of their own.
+    """
     return queries.packing_plan(docs)
 
 
@@ -55,3 +73,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def write_training_data(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Like ``run``, but keep what a trainer needs, and return the packed sequences with their token ids.
+
+    The cleaned texts go to ``<output>/documents.parquet``, and the sequences to ``<output>/sequences.parquet``.
+    """
+    docs = queries.read_documents(spark, sf_dir)
+    *earlier, (_, last_filter), _ = STAGES
+    with scratch_scope(spark):
+        for _, stage in earlier:
+            docs = materialize(stage(spark, docs, sf_dir))
+        docs = write_table(last_filter(spark, docs, sf_dir), f"{output}/documents.parquet")
+        sequences = packing.assemble_sequences(packing.place_pieces(queries.document_pieces(docs)))
+        return write_table(sequences, f"{output}/sequences.parquet")

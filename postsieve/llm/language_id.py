@@ -33,6 +33,7 @@ RUNS_PER_LANGUAGE = 1000
 RUN_WORDS = 12
 LEXICON_WORDS = 200
 MIN_SCORE = 0.4
+MIN_FAMILIARITY = 0.6
 
 HASHED_FEATURES = 1 << 17
 LONGEST_NGRAM = 3
@@ -50,28 +51,34 @@ class LanguageModel:
 
     def judge_texts(self, texts: pa.Array) -> pa.Array:
         words = split_words(texts)
+        probabilities, *per_word = self._read(words)
         owners = words.codes.owners
-        votes = np.stack([np.bincount(owners, column, len(texts)) for column in self._probabilities(words).T], axis=1)
-        names, scores = self._best(votes)
-        return struct_of(lang_pred=names, score=scores)
+        names, scores = self._best(np.stack([np.bincount(owners, column, len(texts)) for column in probabilities.T], 1))
+        known, features = (Ragged(counts[words.codes.values], words.codes.offsets).sums() for counts in per_word)
+        return struct_of(lang_pred=names, score=scores, familiarity=known / np.maximum(features, 1))
 
     def judge_words(self, texts: pa.Array) -> pa.Array:
         words = split_words(texts)
-        names, scores = self._best(self._probabilities(words))
+        names, scores = self._best(self._read(words)[0])
         labelled = struct_of(word=words.distinct.take(words.codes.values), lang=names, score=scores)
         return Ragged(labelled, words.codes.offsets).to_lists()
 
-    def _probabilities(self, words: Words) -> np.ndarray:
-        """Of each language for each word; all 0 for a word without a letter."""
+    def _read(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each word's probability of each language, all 0 if it has no letter.
+
+        With them come two counts per distinct word: those of its features that were seen in training, and all of them.
+        """
         codes = words.codes.values
         if not self.languages or not len(codes):
-            return np.zeros((len(codes), 1))
+            return np.zeros((len(codes), 1)), *np.zeros((2, len(words.distinct)), np.int64)
         letters = _letters(words.distinct)
-        potentials = potentials_of(_features(letters, self.lexicons).scores(self.weights))
+        features = _features(letters, self.lexicons)
+        potentials = potentials_of(features.scores(self.weights))
         probabilities = marginals(potentials.take(codes, axis=0), self.transitions, run_starts(words.codes.owners))
         has_letter = pc.match_substring_regex(letters, r"\p{L}").to_numpy(zero_copy_only=False)
         probabilities[~has_letter[codes]] = 0
-        return probabilities
+        seen = features.rows[self.weights.any(axis=0)[features.ids]]
+        return probabilities, *(np.bincount(rows, minlength=len(letters)) for rows in (seen, features.rows))
 
     def _best(self, votes: np.ndarray) -> tuple[pa.Array, np.ndarray]:
         """The language with the most votes in each row, the first of any that tie, and its share of them."""
@@ -81,15 +88,19 @@ class LanguageModel:
 
 
 def fit_language_model(
-    labelled: DataFrame, runs_per_language: int = RUNS_PER_LANGUAGE, penalty: float = 1.0, steps: int = 30
+    labelled: DataFrame,
+    runs_per_language: int = RUNS_PER_LANGUAGE,
+    penalty: float = 1.0,
+    steps: int = 30,
+    max_languages: int = MAX_LANGUAGES,
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of documents. Rows without a label or a letter are ignored.
 
-    The model is fitted on a bounded sample: at most ``runs_per_language`` runs of 12 words for each of at most 256
-    languages, chosen by hash from the whole of the texts, so the same rows always give the same model. Without any
-    usable row, the model knows no language and calls every text undetermined.
+    The model is fitted on a bounded sample: at most ``runs_per_language`` runs of 12 words for each language, chosen
+    by hash from the whole of the texts, so the same rows always give the same model. More than ``max_languages`` labels
+    raise ``ValueError``. Without any usable row, the model knows no language and calls every text undetermined.
     """
-    runs = _sample_runs(labelled, runs_per_language)
+    runs = _sample_runs(labelled, runs_per_language, max_languages)
     if not runs:
         return LanguageModel()
     languages = tuple(sorted(runs))
@@ -113,10 +124,13 @@ def fit_language_model(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, the language of most of a text's words, and ``score``, their expected share.
 
-    Only ``text`` is read. A null text, or one without a letter, is "und" with score 0. Nothing is shuffled.
+    That share is among the known languages only. ``familiarity``, the share of the text's features that the model saw
+    in training, tells whether it is in any of them. Only ``text`` is read. A null text, or one without a letter, is
+    "und" with both at 0. Ties go to the first language in the alphabet. Nothing is shuffled.
     """
-    verdict = _apply(docs, model, LanguageModel.judge_texts, "struct<lang_pred: string, score: double>")
-    return unstow(evaluate_once(stow(docs, verdict=verdict)).select("row", "verdict.*"), "lang_pred", "score")
+    fields = "struct<lang_pred: string, score: double, familiarity: double>"
+    judged = evaluate_once(stow(docs, verdict=_apply(docs, model, LanguageModel.judge_texts, fields)))
+    return unstow(judged.select("row", "verdict.*"), "lang_pred", "score", "familiarity")
 
 
 def label_words(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -125,10 +139,12 @@ def label_words(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.withColumn("words", _apply(docs, model, LanguageModel.judge_words, labelled))
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows, unchanged, in whose text one known language has at least ``min_score`` of the words."""
-    judged = identify_languages(stow(docs, text=F.col("text")), model)
-    return unstow(judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)))
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE, min_familiarity: float = MIN_FAMILIARITY
+) -> DataFrame:
+    """The rows, unchanged, whose text is familiar enough and has ``min_score`` of its words in one language."""
+    judged = identify_languages(stow(docs, text=F.col("text")), model).where(F.col("lang_pred") != UNDETERMINED)
+    return unstow(judged.where((F.col("score") >= min_score) & (F.col("familiarity") >= min_familiarity)))
 
 
 def _apply(docs: DataFrame, model: LanguageModel, method: Callable, return_type: str) -> Column:
@@ -137,11 +153,11 @@ def _apply(docs: DataFrame, model: LanguageModel, method: Callable, return_type:
     return sliced_udf(lambda texts: method(shared.value, texts), return_type, limit)("text")
 
 
-def _sample_runs(labelled: DataFrame, runs_per_language: int) -> dict[str, list[str]]:
+def _sample_runs(labelled: DataFrame, runs_per_language: int, max_languages: int) -> dict[str, list[str]]:
     usable = labelled.select("lang", "text").where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
-    texts = dict(usable.groupBy("lang").agg(F.approx_count_distinct("text")).limit(MAX_LANGUAGES + 1).collect())
-    if len(texts) > MAX_LANGUAGES:
-        raise ValueError(f"A model can tell at most {MAX_LANGUAGES} languages apart")
+    texts = dict(usable.groupBy("lang").agg(F.approx_count_distinct("text")).limit(max_languages + 1).collect())
+    if len(texts) > max_languages:
+        raise ValueError(f"The documents have more than {max_languages} different labels")
     if not texts:
         return {}
 

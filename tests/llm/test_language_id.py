@@ -65,7 +65,8 @@ def test_odd_documents(make_docs, model):
 
 def test_the_filter_keeps_texts_with_a_leading_language(make_docs, model):
     two, three = (" ".join(speech(language, 77, 50) for language in list(SYLLABLES)[:count]) for count in (2, 3))
-    docs = support.with_clashing_columns(make_docs(enumerate([speech("aa", 78, 5), two, three, "1 2 3", None])))
+    unknown = ["Αυτό είναι ένα κείμενο σε άλλη γλώσσα", "xqzt vbnmk hgfds rtkkm ubsrk", "1 2 3", None]
+    docs = support.with_clashing_columns(make_docs(enumerate([speech("aa", 78, 5), two, three, *unknown])))
     kept = rows_of(keep_identified(docs, model))
     assert sorted(row["doc_id"] for row in kept) == [0, 1]
     assert list(kept[0]) == docs.columns
@@ -74,7 +75,7 @@ def test_the_filter_keeps_texts_with_a_leading_language(make_docs, model):
 
 def test_a_model_fitted_on_nothing_knows_no_language(make_docs, model):
     blank = fit_language_model(make_docs([]).withColumn("lang", F.lit("aa")))
-    assert identify_languages(make_docs([(1, "kato")]), blank).first()[2:] == ("und", 0)
+    assert identify_languages(make_docs([(1, "kato")]), blank).first()[2:] == ("und", 0, 0)
     assert identify_languages(make_docs([]), model).collect() == []
 
 

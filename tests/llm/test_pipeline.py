@@ -1,6 +1,12 @@
+import os
+
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from postsieve.llm import queries
 from postsieve.scratch import materialize
 from tests.llm import support
 from tests.llm.support import edited, prose
@@ -36,6 +42,24 @@ def test_each_stage_removes_what_is_planted_for_it_and_nothing_else(spark, make_
     assert all(row.offset + row.length <= 2048 for row in pieces)
 
 
+def test_the_written_sequences_hold_exactly_the_tokens_of_the_written_texts(spark, make_docs, tmp_path):
+    texts = [prose(1, 200), prose(1, 200), prose(2, 300), f"{prose(3, 40)} {prose(1, 50)}", prose(4, 400)]
+    labelled(make_docs(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    found = {}
+    for row in corpus_pipeline.write_training_data(spark, str(tmp_path), str(tmp_path / "out")).collect():
+        pieces = np.split(np.frombuffer(row.tokens, "<u4"), np.cumsum(row.lengths[:-1], dtype=int))
+        found |= {doc_id: piece.tolist() for doc_id, piece in zip(row.doc_ids, pieces, strict=True)}
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.WORD_TOKENIZER))
+    cleaned = dict(support.documents_in(str(tmp_path / "out")))
+    assert found == {id: [*tokenizer.encode(text, add_special_tokens=False).ids, 0] for id, text in cleaned.items()}
+    assert sorted(cleaned) == [0, 2, 3, 4] and cleaned[3].strip() == prose(3, 40)
+
+
+def test_a_corpus_without_labels_is_refused(spark, make_docs):
+    with pytest.raises(ValueError, match="no language can be learned"):
+        corpus_pipeline.keep_known_languages(spark, labelled(make_docs([(2, prose(1, 50))])), "")
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, make_docs, tmp_path):
     labelled(make_docs([])).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
