@@ -1,6 +1,6 @@
 """Operators that prepare a text corpus for training language models.
 
 Documents are rows with a ``text`` column and, where the order of documents matters, an integer ``doc_id``. An
-operator that adds columns replaces any of the same name and passes all others through. Nothing outside this
-subpackage depends on it.
+operator that adds columns replaces any of the same name and passes all others through. Each turns an empty table
+into an empty one. Nothing outside this subpackage depends on it.
 """

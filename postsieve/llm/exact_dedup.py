@@ -2,7 +2,8 @@
 
 Two texts are equal if they are identical once all ASCII white space is deleted. A null text counts as empty, so
 null, empty and blank texts form one group. Of a group, the row with the most characters stays, then the one with
-the smallest ``doc_id``, a null id coming last. Exactly one row stays even among rows that tie in both.
+the smallest ``doc_id``, a null id coming last. Exactly one row stays even among rows that tie in both. An empty
+table gives an empty one.
 
 The first pass builds a filter of the digests that may be repeated. In the second, rows that miss the filter are
 unique and pass straight through; only the others are shuffled, after a partial aggregate that shrinks a large

@@ -2,7 +2,8 @@
 
 A document's set holds its distinct shingles: runs of consecutive words, with A to Z lower-cased. A text with fewer
 words is one shingle. A null, empty or blank text has none and is linked with nothing, not even with its like.
-Documents are linked if their sets reach the Jaccard threshold, and a component is what links connect.
+Documents are linked if their sets reach the Jaccard threshold, and a component is what links connect. An empty table
+gives an empty one.
 """
 
 from collections.abc import Callable

@@ -2,7 +2,7 @@
 
 Pieces of one length are interchangeable, so the plan needs only their number (Krell et al., "Efficient sequence
 packing without cross-contamination", 2021). Its size depends on the capacity and not on the corpus. The pieces then
-take the planned slots through a join on their rank within their length.
+take the planned slots through a join on their rank within their length. An empty table gives no pieces.
 """
 
 from bisect import bisect_left, insort

@@ -5,7 +5,8 @@ that covers it also starts earlier: in a document with a smaller ``doc_id``, or
 are judged on the input, not on what is left of it.
 
 A null text is empty. A null id comes after all others. Different texts under one id are ordered by a hash, and
-rows that are equal in both id and text are one document, so each gets that document's result.
+rows that are equal in both id and text are one document, so each gets that document's result. An empty table gives
+an empty one.
 
 1. Texts are cut into segments, such that equal windows lie in segments with the same anchor. Only hashes are
    shuffled. A segment that equals an earlier one is repeated as a whole, and one that is otherwise alone under its
@@ -51,6 +52,8 @@ ship_with_tasks(__name__)
 
 WINDOW = 100
 SHARD_BYTES = 4 << 20
+# Beyond this many shards, or the session's shuffle partitions if those are more, shards grow instead.
+MOST_SHARDS = 100_000
 QUEUE_BYTES = 64 << 20
 # Splitting an anchor by window multiplies its rows, so it is done only for one that outweighs this many shards.
 SKEW_FACTOR = 2
@@ -117,7 +120,7 @@ def _repeated_runs(texts: DataFrame, window: int, shard_bytes: int, queue_bytes:
 
     load = F.zeroifnull(F.sum(F.col("windows") + window)).alias("load")
     total = contested.agg(load).first()["load"]
-    shards = max(ceil(total / shard_bytes), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    shards = max(min(ceil(total / shard_bytes), MOST_SHARDS), int(spark.conf.get("spark.sql.shuffle.partitions")))
     heaviest = max(SKEW_FACTOR * total / shards, shard_bytes / 32)
     crowded = broadcast_if_small(materialize(contested.groupBy("anchor").agg(load).where(F.col("load") > heaviest)))
     sort_shard = partial(_sort_shard, window, Folder(spark, shared_folder(spark)).path, queue_bytes)

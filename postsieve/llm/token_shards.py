@@ -68,7 +68,8 @@ def write_shards(
     written = materialize(map_batches(in_order, write, "file string, n_tokens bigint, n_docs bigint"))
 
     ends = running_totals(written, ["file"], {"end": "n_tokens"})
-    ends.selectExpr("file", "end - n_tokens AS first_token", "n_tokens", "n_docs").write.parquet(f"{target.path}/shards")
+    listing = ends.selectExpr("file", "end - n_tokens AS first_token", "n_tokens", "n_docs")
+    listing.write.parquet(f"{target.path}/shards")
     return TokenShards(spark, target.path)
 
 

@@ -1,8 +1,17 @@
+import hashlib
 import re
+from collections import defaultdict
 
 from postsieve.llm import queries, queries_sql
 from postsieve.llm.exact_dedup import drop_exact_duplicates, mark_exact_duplicates
-from tests.llm.support import assert_clashing_columns_kept, odd_documents, physical_plan, with_clashing_columns
+from tests.llm.support import (
+    assert_clashing_columns_kept,
+    documents_in,
+    odd_documents,
+    physical_plan,
+    with_clashing_columns,
+    words_of,
+)
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 
 COPIES = [(3, "a b"), (2, "ab"), (5, " a\tb"), (4, "a\r\nb"), (None, "a  b"), (6, "A b"), (7, "a\u00a0b")]
@@ -12,6 +21,15 @@ def test_query_equals_its_sql(spark, sample_dir):
     assert_same_rows(queries.exact_duplicates(spark, sample_dir), run_sql(queries_sql.EXACT_DUPLICATES, sample_dir))
 
 
+def test_query_equals_grouping_in_plain_python(spark, small_dir):
+    groups, wanted = defaultdict(list), []
+    for doc_id, text in documents_in(small_dir):
+        groups[hashlib.sha256("".join(words_of(text)).encode()).hexdigest()].append((-len(text or ""), doc_id))
+    for digest, group in groups.items():
+        wanted += [(doc_id, min(group)[1], len(group), doc_id == min(group)[1], digest) for _, doc_id in group]
+    assert sorted(map(tuple, queries.exact_duplicates(spark, small_dir).collect())) == sorted(wanted)
+
+
 def test_the_longest_then_the_smallest_id_stays(make_docs):
     marks = mark_exact_duplicates(with_clashing_columns(make_docs(COPIES + odd_documents()))).collect()
     verdicts = [row[:4] for row in marks]

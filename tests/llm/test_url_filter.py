@@ -1,6 +1,7 @@
 """All URLs here are made up for the tests."""
 
 import re
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,3 +63,19 @@ def test_the_join_removes_the_false_positives_of_a_saturated_filter(spark):
 def test_no_pages_or_no_list(urls):
     assert filter_urls(urls(), urls("http://a.example/")).collect() == []
     assert [row.verdict for row in filter_urls(urls("http://a.example/"), urls()).collect()] == ["allow"]
+
+
+def test_verdicts_equal_plain_python_even_with_a_filter_that_lets_everything_through(urls):
+    rules = [*RULES, Rule("block", "example.com", "/de/"), Rule("allow", "org", "/fr/")]
+    hosts = ["net", "Example.NET", "a.example.net", "notexample.net", "example.com", "x.org", "org.com", "internet"]
+    parts = list(product(hosts, ["/", "/en", "/en/x", "/EN/y", "/de/z", "/fr/a/b", "/x/fr/c"], ["", "?u=://org/fr/"]))
+    given = ["https://" + "".join(url) for url in parts]
+    wanted = {}
+    for url, (host, path, _) in zip(given, parts):
+        on_host = (rule for rule in rules if f".{host.lower()}".endswith(f".{rule.host}"))
+        fitting = (rule for rule in on_host if path.startswith(rule.path))
+        rule = max(fitting, key=lambda rule: len(rule.host + rule.path), default=None)
+        verdict = rule.verdict if rule else "block" if url in given[::3] else "allow"
+        wanted[url] = (host.lower(), path, rule and rule.host + rule.path, verdict)
+    found = filter_urls(urls(*given), urls(*given[::3]), rules, max_blocks=1).collect()
+    assert {row.url: (row.host, row.path, row.rule, row.verdict) for row in found} == wanted
