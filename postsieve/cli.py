@@ -62,6 +62,7 @@ OPTIONS = {
     "--recent": {"type": int, "default": 10, "help": "attempts to show (default: %(default)s)"},
     "--force": {"action": "store_true", "help": "replace a store that holds rows"},
 }
+STREAM_OPTIONS = "--mail --requests --every --files-per-batch --accept-late --suppress"
 TRUST_OPTIONS = "--keys --provider-domain --skip-signature-checks"
 SERVICE_OPTIONS = "--pause --retries --profile --region --client"
 
@@ -116,7 +117,7 @@ def suppress_mailbox(spark: SparkSession, args: Arguments) -> None:
         _show(counts)
 
 
-@command(f"store --mail --requests --every --files-per-batch --accept-late --suppress {TRUST_OPTIONS} {SERVICE_OPTIONS}")
+@command(f"store {STREAM_OPTIONS} {TRUST_OPTIONS} {SERVICE_OPTIONS}")
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Ingest mail, webhook requests or both as a stream that resumes where it stopped."""
     if args.files_per_batch and args.mail and args.requests:

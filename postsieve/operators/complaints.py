@@ -38,7 +38,7 @@ def complainants(notices: DataFrame) -> DataFrame:
 
 
 def with_mailing_lists(addresses: DataFrame, send_list: DataFrame) -> DataFrame:
-    """Add the sorted names of the ``lists`` that hold each address of a written table. Other entries stay unshuffled."""
+    """Add the sorted names of the ``lists`` that hold each address of a written table. Only those are shuffled."""
     entries = send_list.select("list_name", clean_address("email_address").alias("email_address"))
     wanted = key_filter(addresses, "email_address")(entries)
     names = wanted.groupBy("email_address").agg(F.sort_array(F.collect_set("list_name")).alias("lists"))

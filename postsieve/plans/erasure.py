@@ -6,8 +6,6 @@ in a column or an ``emailAddress`` field are found. Subjects, diagnostics and re
 
 import logging
 from dataclasses import dataclass
-from functools import partial
-from operator import call
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,8 +72,8 @@ def erase_addresses(store: Store, addresses: DataFrame, output: str) -> Erasure:
         outcome = {EVENTS: (patched(store.read(EVENTS), touched, ["id"], _patch_event), touched)}
         erasers = {table: _without_rows for table in (RECIPIENTS, LEDGER, *DERIVED_TABLES) if _is_per_address(table)}
         erasers |= {INGEST_LOG: _erased_log, REPLIES: _erased_replies}
-        steps = {table: partial(erase, store, table, listed) for table, erase in erasers.items() if store.folders(table)}
-        outcome |= zip(steps, run_together(store.spark, call, steps.values()))
+        filled = [table for table in erasers if store.folders(table)]
+        outcome |= zip(filled, run_together(store.spark, lambda table: erasers[table](store, table, listed), filled))
 
         before = {table: store.read(table) for table in outcome}
         rewritten = batches.rewrite_all(store, {table: rows for table, (rows, _) in outcome.items()})

@@ -86,8 +86,8 @@ def _unsuppressed_mentions(store: Store, log: DataFrame) -> DataFrame:
     """The first mentions of the addresses that were not suppressed before the run. One ``is_due`` until it is tried."""
     mentioned = replies.first_mentions(log)
     marked = suppression.mark_suppressed(mentioned, hashed.read_touched(store, LEDGER, mentioned))
-    tried = marked.join(_attempts_of_run(store), "email_address", "left")
-    return tried.where("status IS NOT NULL OR NOT suppressed").selectExpr(*mentioned.columns, "isnull(status) AS is_due")
+    owed = marked.join(_attempts_of_run(store), "email_address", "left").where("status IS NOT NULL OR NOT suppressed")
+    return owed.selectExpr(*mentioned.columns, "isnull(status) AS is_due")
 
 
 def _new_replies(store: Store, log: DataFrame, addresses: DataFrame, count: int, now: datetime | None) -> DataFrame:

@@ -185,7 +185,8 @@ def unused_folders(store: Store) -> list[str]:
 
     def unused_at(path: str) -> list[str]:
         if path in holding_used:
-            return [found for name in Folder(store.spark, path).names("[!_.]*") for found in unused_at(f"{path}/{name}")]
+            inside = Folder(store.spark, path).names("[!_.]*")
+            return [found for name in inside for found in unused_at(f"{path}/{name}")]
         return [] if path in used else [path]
 
     own = {sync.JOURNALS, identifier_index.INDEX, *(table.name for table in tables)}

@@ -29,7 +29,7 @@ def identifier_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def legacy_identifier_holders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Index the store's identifiers by hash, and look up which stored event holds each identifier of the older store."""
+    """Index the store's identifiers by hash, and find which stored event holds each identifier of the older store."""
     data = Dataset(spark, data_dir)
     store = data.working_store()
     identifier_index.build_index(store)

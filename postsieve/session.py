@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # With a class loader per session, every start of a stream would compile its classes anew.
     "spark.sql.artifact.isolation.enabled": "false",
+    # Spark describes the plan anew after every adaptive step, whether or not anybody looks.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -9,8 +9,8 @@ class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark.sparkContext._jvm
-        self._to_path = self._jvm.org.apache.hadoop.fs.Path
+        # Asked for by its whole name, since each step down the packages would search all jars for such a class.
+        self._to_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
         given = self._to_path(str(path))
         self._fs = given.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._root = self._fs.makeQualified(given)

@@ -37,7 +37,8 @@ def update(store: Store, table: Table, keys: DataFrame, merge: Callable[[DataFra
 
     name = f"{table.name}/{uuid.uuid4().hex}"
     merged = table.conform(merge(_read(store, table, touched))).withColumn("part", _partition(table, len(folders)))
-    merged.hint("rebalance", "part").write.parquet(f"{store.path}/{name}", partitionBy="part")
+    by_part = merged.hint("rebalance", "part") if len(folders) > 1 else merged
+    by_part.write.parquet(f"{store.path}/{name}", partitionBy="part")
     for number in touched:
         folders[number] = None
     for part in Folder(store.spark, f"{store.path}/{name}").names("part=*"):

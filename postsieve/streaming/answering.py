@@ -1,6 +1,12 @@
-"""The second stream of a webhook that suppresses: it follows the outbox, so no call ever holds up ingestion."""
+"""The second stream of a webhook that suppresses: it follows the outbox, so no call ever holds up ingestion.
+
+While the service is down, both streams go on: requests that need no call are answered, and the others wait.
+"""
 
 import logging
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql.streaming import StreamingQuery
@@ -8,11 +14,52 @@ from pyspark.sql.streaming import StreamingQuery
 from postsieve.operators.submit import SubmissionAborted
 from postsieve.plans import outbox
 from postsieve.scratch import new_path
+from postsieve.sources.store import Store
 from postsieve.streaming.runner import StreamJob
 
 log = logging.getLogger(__name__)
 
 
+class OutboxStream:
+    """Submits and answers for the requests that any job ingests into a store, from its first definition onwards."""
+
+    def __init__(self, store: Store, suppression: outbox.InlineSuppression):
+        self.store, self.suppression, self._one_pass = store, suppression, threading.Lock()
+        outbox.open_outbox(store.newest())
+
+    def drain(self) -> None:
+        """Answer what can be answered now. ``outbox.owes_answers`` tells whether an outage has left anything."""
+        try:
+            with self._one_pass:
+                outbox.work_off(self.store.newest(), self.suppression)
+        except SubmissionAborted as outage:
+            log.warning("The suppression service cannot be reached, so requests stay in the outbox: %s", outage)
+
+    def start(self, interval: str = "1 minute", until: threading.Event | None = None) -> StreamingQuery:
+        """Keep running, and look into the outbox at the given interval.
+
+        A clock drives the stream, and its position is in the store. A file source would take up batches that are not
+        committed, and would not try again after an outage unless new requests came.
+        """
+        spark = self.store.spark
+        ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+        writer = ticks.writeStream.foreachBatch(lambda *tick: None if until and until.is_set() else self.drain())
+        return writer.trigger(processingTime=interval).start(checkpointLocation=new_path(spark, "outbox-clock"))
+
+    @contextmanager
+    def alongside(self, interval: str = "1 second") -> Iterator[None]:
+        """Run while a block ingests. At its end, finish the pass under way, answer what is left, and stop."""
+        stream = self.start(interval, ended := threading.Event())
+        try:
+            yield
+            ended.set()
+            if failure := stream.exception():
+                raise failure
+            self.drain()
+        finally:
+            stream.stop()
+
+
 class RunningStreams(NamedTuple):
     ingestion: StreamingQuery
     answers: StreamingQuery
@@ -30,33 +77,16 @@ class RunningStreams(NamedTuple):
             stream.stop()
 
 
-class AnsweringJob:
-    """An ingest stream together with the one that answers its requests. The two share nothing but the store.
-
-    While the service is down, both go on: requests that need no call are answered, and the others stay in the outbox.
-    """
+class AnsweringJob(NamedTuple):
+    """An ingest stream together with the one that answers its requests. The two share nothing but the store."""
 
-    def __init__(self, ingestion: StreamJob, suppression: outbox.InlineSuppression):
-        self.ingestion, self.suppression = ingestion, suppression
-        outbox.open_outbox(ingestion.newest_store())
+    ingestion: StreamJob
+    answers: OutboxStream
 
-    def drain(self) -> None:
-        """Ingest everything that has landed, then answer what can be. ``outbox.owes_answers`` tells if more is left."""
-        self.ingestion.drain()
-        self._answer()
+    def drain(self, interval: str = "1 minute") -> None:
+        """Ingest everything that has landed, answering at the given interval and at the end."""
+        with self.answers.alongside(interval):
+            self.ingestion.drain()
 
     def start(self, interval: str = "1 minute") -> RunningStreams:
-        """Keep both streams running, each at the given interval."""
-        spark = self.ingestion.store.spark
-        # A clock drives this stream, and its position is in the store. A file source would take up batches that are
-        # not committed, and would not try again after an outage unless new requests came.
-        ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
-        writer = ticks.writeStream.trigger(processingTime=interval).foreachBatch(lambda *tick: self._answer())
-        ingestion = self.ingestion.start(interval)
-        return RunningStreams(ingestion, writer.start(checkpointLocation=new_path(spark, "outbox-clock")))
-
-    def _answer(self) -> None:
-        try:
-            outbox.work_off(self.ingestion.newest_store(), self.suppression)
-        except SubmissionAborted as outage:
-            log.warning("The suppression service cannot be reached, so requests stay in the outbox: %s", outage)
+        return RunningStreams(self.ingestion.start(interval), self.answers.start(interval))

@@ -18,7 +18,7 @@ from postsieve.session import LARGE_ROW_SETTINGS
 from postsieve.sources import batches
 from postsieve.sources.store import Store
 from postsieve.sources.tables import SCAN_STATE, STARTING_CURSORS
-from postsieve.streaming.answering import AnsweringJob
+from postsieve.streaming.answering import AnsweringJob, OutboxStream
 from postsieve.streaming.runner import MicroBatch, StreamJob
 
 
@@ -51,7 +51,7 @@ def stream_ingest(
         arrivals.append(events.mail_arrivals(mailbox_incremental_scan(mail, _starting_cursors(store.newest(), name))))
     apply = partial(_ingest_batch, ingest.Feed(name, accept_late))
     ingestion = StreamJob(store, name, union_all(arrivals), apply, settings=LARGE_ROW_SETTINGS)
-    return AnsweringJob(ingestion, suppression) if suppression else ingestion
+    return AnsweringJob(ingestion, OutboxStream(store, suppression)) if suppression else ingestion
 
 
 def _starting_cursors(store: Store, stream: str) -> DataFrame:

@@ -34,6 +34,7 @@ INPUT_TABLES = (
     tables.SEND_LIST,
     LEGACY_EVENTS,
 )
+_RESULT = pa.struct(dict.fromkeys(("email_address", "result", "error"), pa.string()))
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -42,7 +43,7 @@ _ARROW_TYPES = {
     "binary": pa.binary(),
     "array<string>": pa.list_(pa.string()),
     "timestamp": pa.timestamp("us", "UTC"),
-    tables.REPLIES.types["results"]: pa.list_(pa.struct(dict.fromkeys(("email_address", "result", "error"), pa.utf8()))),
+    tables.REPLIES.types["results"]: pa.list_(_RESULT),
 }
 
 

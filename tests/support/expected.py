@@ -318,7 +318,8 @@ def stream_hourly_requests(feeds: Feeds):
 
 
 def stream_outage_recovery(feeds: Feeds, outage_start: datetime = datetime(2025, 5, 16, tzinfo=UTC)):
-    first_in_outage = min((row["arrival_seq"] for row in feeds.requests if row["received_at"] >= outage_start), default=None)
+    in_outage = (row["arrival_seq"] for row in feeds.requests if row["received_at"] >= outage_start)
+    first_in_outage = min(in_outage, default=None)
     results, suppressed = grouped(notification_replies(feeds), "arrival_seq"), set(feeds.suppressed)
     for reply in pick(notification_ingest(feeds), "arrival_seq outcome recipient_count"):
         own = [row for row in results[reply["arrival_seq"],] if row["position"]]
@@ -328,7 +329,8 @@ def stream_outage_recovery(feeds: Feeds, outage_start: datetime = datetime(2025,
         else:
             run = 2 if suppressed.issuperset(row["email_address"] for row in own) else 3
         tally = Counter(row["result"] for row in own)
-        yield reply | {"successes": tally["success"], "errors": tally["error"], "skipped": tally["skipped"], "answered_in": run}
+        counts = {"successes": tally["success"], "errors": tally["error"], "skipped": tally["skipped"]}
+        yield reply | counts | {"answered_in": run}
 
 
 def complaint_report(feeds: Feeds):
@@ -339,7 +341,8 @@ def complaint_report(feeds: Feeds):
         about = {"sent": tidy(sent.get("messageId")), "feedback": as_text(details.get("complaintFeedbackType"))}
         addresses = {tidy(entry.get("emailAddress")).lower() for entry in entries} - {""}
         notices += (row | about | {"address": address} for address in addresses)
-    lists = grouped((row | {"address": tidy(row["email_address"]).lower()} for row in feeds.table("send_list")), "address")
+    signed_up = (row | {"address": tidy(row["email_address"]).lower()} for row in feeds.table("send_list"))
+    lists = grouped(signed_up, "address")
     for (address,), rows in grouped(notices, "address").items():
         yield {
             "email_address": address,

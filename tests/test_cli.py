@@ -107,7 +107,8 @@ def test_upkeep_and_exports(spark, run, awkward_dir, trusting, tmp_path):
     assert all((tmp_path / name / "_SUCCESS").exists() for name in written)
     assert "maíl.test" in run("query", store, "domain_typos")
     lists, requests = store / "send_list.parquet", store / "notification_requests.parquet"
-    assert "[news, offers]" in run("complaints", store, tmp_path / "spam", "--requests", requests, "--lists", lists, trusting)
+    complaints = run("complaints", store, tmp_path / "spam", "--requests", requests, "--lists", lists, trusting)
+    assert "[news, offers]" in complaints
     assert "/store/suppression_ledger.parquet" in run("erase", store, lists, tmp_path / "erasure")
 
 

@@ -56,7 +56,8 @@ def test_payloads_rows_and_bodies_go_as_one_unit_and_only_once(spark, tmp_path,
     assert column(store.read(EVENTS), "raw_body", "id") == [*(None if lost else "body" for *_, lost in PAYLOADS), None]
     counts = [tuple(row[1:]) for row in sorted(account.events.collect())]
     assert counts == [*((entries, 0, 0) for *_, entries in PAYLOADS), (0, 2, 1)]
-    assert sorted(map(tuple, account.tables.collect())) == [(EVENTS.name, 0, 6), (RECIPIENTS.name, 2, 0), (LEDGER.name, 1, 0)]
+    tallies = sorted(map(tuple, account.tables.collect()))
+    assert tallies == [(EVENTS.name, 0, 6), (RECIPIENTS.name, 2, 0), (LEDGER.name, 1, 0)]
     assert column(account.unsearched, "event_id", "event_id") == [len(PAYLOADS)]
 
     monkeypatch.setattr(skew, "SMALL_TABLE_ROWS", 0)
@@ -84,7 +85,8 @@ def test_logs_and_replies_forget_the_address_but_a_redelivery_stays_a_duplicate(
         content = file.read_text() if file.suffix == ".json" else str(pq.ParquetFile(file).read().to_pylist())
         assert "gone-for-good" not in content, file
 
-    assert column(inline.answer_requests(store, requests, trust(spark), suppression).replies, "outcome") == ["duplicate"]
+    redelivered = inline.answer_requests(store, requests, trust(spark), suppression)
+    assert column(redelivered.replies, "outcome") == ["duplicate"]
     results = column(store.read(REPLIES), "results")[0]
     assert list(map(tuple, results)) == [("", "error", ""), ("stay@x.test", "success", None)]
     rollup.refresh_rollup(store)

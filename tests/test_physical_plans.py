@@ -116,7 +116,7 @@ def test_hot_keys_meet_a_broadcast_or_are_salted(spark, awkward_dir, plan_of, co
     assert re.search(rf"SortMergeJoin \[{key}#\d+, _salt#", plan_of(query(spark, awkward_dir)))
 
 
-def test_equal_rows_are_spread_over_all_tasks_when_the_ledger_is_too_large_to_broadcast(spark, many_partitions, monkeypatch):
+def test_equal_rows_are_spread_over_all_tasks_when_the_ledger_is_not_broadcast(spark, many_partitions, monkeypatch):
     monkeypatch.setattr(skew, "SMALL_TABLE_ROWS", 0)
     copies = spark.range(10_000).selectExpr("'news' AS list_name", "' Hot@x.test' AS email_address")
     flagged = suppression_flag(copies, frame(spark, LEDGER, [ledger_row("hot@x.test")]))

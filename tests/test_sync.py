@@ -72,7 +72,8 @@ def test_waits_double_up_to_eight_seconds_with_jitter_and_are_logged_and_recorde
     assert result == ("error", "Throttling", 7, "(Throttling)")
     assert all(least < wait <= 1.25 * least for wait, least in zip(waits, (0.5, 1, 2, 4, 8, 8), strict=True))
     assert [call.wait_seconds for call in answers] == [*waits, None]
-    assert caplog.messages == [f"Throttled on attempt {n} of 7; waiting {wait:.2f} s" for n, wait in enumerate(waits, 1)]
+    warnings = [f"Throttled on attempt {number} of 7; waiting {wait:.2f} s" for number, wait in enumerate(waits, 1)]
+    assert caplog.messages == warnings
 
 
 def test_the_aws_client_reports_refusals_as_service_errors(monkeypatch):
