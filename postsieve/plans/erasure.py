@@ -20,6 +20,7 @@ from postsieve.plans.rollup import discard_rollup
 from postsieve.plans.upkeep import unused_folders
 from postsieve.scratch import materialize, materialize_decoded, scratch_scope, write_table
 from postsieve.sources import batches
+from postsieve.sources.files import Folder
 from postsieve.sources.store import Store
 from postsieve.sources.tables import (
     DERIVED_TABLES,
@@ -61,6 +62,7 @@ def erase_addresses(store: Store, addresses: DataFrame, output: str) -> Erasure:
     """
     if outbox.owes_answers(store):
         raise ValueError("Requests in the outbox still need their addresses. Answer them first")
+    Folder(store.spark, output).create()
     sync.settle_journal(store)
     with scratch_scope(store.spark):
         listed = ErasureList(addresses)

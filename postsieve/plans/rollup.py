@@ -20,11 +20,16 @@ _RECIPIENTS, _EVENTS = batches.Reader(RECIPIENTS, "rollup"), batches.Reader(EVEN
 
 def refresh_rollup(store: Store) -> None:
     """Count in what was stored since the last time. Recipients come in the same commit as their events."""
-    if _RECIPIENTS.unread_folders(store):
-        permanent = by_address(_RECIPIENTS.unread(store).where(is_permanent()))
+    if not _RECIPIENTS.unread_folders(store):
+        return
+    permanent = by_address(_RECIPIENTS.unread(store).where(is_permanent()))
+    if _RECIPIENTS.has_started(store):
         merge = partial(add_to_rollup, facts=recipient_facts(permanent, _EVENTS.unread(store)))
         change = hashed.update(store, PERMANENT_ROLLUP, permanent, merge)
-        store.commit(change, _RECIPIENTS.caught_up(store), _EVENTS.caught_up(store))
+    else:
+        afresh = add_to_rollup(PERMANENT_ROLLUP.read(store.spark), recipient_facts(permanent, store.read(EVENTS)))
+        change = batches.rewrite(store, PERMANENT_ROLLUP, afresh)
+    store.commit(change, _RECIPIENTS.caught_up(store), _EVENTS.caught_up(store))
 
 
 def rolled_up(store: Store, addresses: DataFrame) -> DataFrame:

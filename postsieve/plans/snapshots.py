@@ -109,7 +109,6 @@ def _replace_content(target: Store, tables: dict[Table, DataFrame], force: bool)
     """A refusal leaves the target as it was. All logs, live tables and marks go too: they speak of the old rows."""
     if not force and not target.is_empty():
         raise TargetNotEmpty(f"{target.path} holds rows; force the import to replace them")
-    # Batch numbers go on, since the partitions that had the earlier ones are still there.
-    marks = dict.fromkeys(name for name in target.record if not name.endswith(".batches"))
+    marks = dict.fromkeys(name for name in target.record if not batches.locates_rows(name))
     cleared = (batches.clear(target, table) for table in DERIVED_TABLES)
-    target.commit(marks, *cleared, *batches.rewrite_all(target, tables), {LAST_IMPORT: target.commits + 1})
+    target.commit(*cleared, *batches.rewrite_all(target, tables), marks, {LAST_IMPORT: target.commits + 1})

@@ -22,14 +22,13 @@ from postsieve.sources import batches
 from postsieve.sources.files import Folder
 from postsieve.sources.store import Store
 from postsieve.sources.tables import (
-    DERIVED_TABLES,
+    ALL_TABLES,
     EVENTS,
     IDENTIFIERS,
     LEDGER,
     RECIPIENTS,
     SCAN_STATE,
     STARTING_CURSORS,
-    STORE_TABLES,
 )
 
 log = logging.getLogger(__name__)
@@ -169,7 +168,7 @@ def compact(store: Store) -> None:
 
     Tables with a key need none of this, and running streams keep reading their starting cursors where they are.
     """
-    growing = (table for table in STORE_TABLES + DERIVED_TABLES if not table.key and table != STARTING_CURSORS)
+    growing = (table for table in ALL_TABLES if not table.key and table != STARTING_CURSORS)
     store.commit(*run_together(store.spark, lambda table: batches.fold(store, table), growing))
 
 
@@ -178,8 +177,7 @@ def unused_folders(store: Store) -> list[str]:
 
     What a running job is just writing is among them, so delete only what is still listed once that job has ended.
     """
-    tables = STORE_TABLES + DERIVED_TABLES
-    used = {folder for table in tables for folder in store.folders(table)}
+    used = {folder for table in ALL_TABLES for folder in store.folders(table)}
     used |= {sync.open_journal(store), identifier_index.index_folder(store)} - {None}
     holding_used = {folder.rsplit("/", levels)[0] for folder in used for levels in (1, 2)}
 
@@ -189,6 +187,6 @@ def unused_folders(store: Store) -> list[str]:
             return [found for name in inside for found in unused_at(f"{path}/{name}")]
         return [] if path in used else [path]
 
-    own = {sync.JOURNALS, identifier_index.INDEX, *(table.name for table in tables)}
+    own = {sync.JOURNALS, identifier_index.INDEX, *(table.name for table in ALL_TABLES)}
     names = (name for name in Folder(store.spark, store.path).names() if name.removesuffix(".parquet") in own)
     return [found for name in names for found in unused_at(f"{store.path}/{name}")]

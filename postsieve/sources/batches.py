@@ -1,7 +1,7 @@
 """Tables that only grow, such as events and logs: each is one Parquet table, partitioned by ``batch``.
 
 The store's record holds just the number of the last committed batch, so it does not grow with the table. A job that
-dies leaves its partition behind. The next job takes the following number, and notes the skipped one as abandoned.
+dies leaves its partition behind. The next job takes the following number, and notes the skipped range as abandoned.
 
 The functions that write return a change for ``Store.commit``; until then, nobody sees their rows.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from postsieve.parallel import run_together
 from postsieve.sources.files import Folder
 from postsieve.sources.store import Change, Store
-from postsieve.sources.tables import Table
+from postsieve.sources.tables import ALL_TABLES, Table
 
 # A folder of this size gains nothing from being merged with newer rows.
 SETTLED_BYTES = 4 << 30
@@ -28,8 +28,8 @@ def append(store: Store, table: Table, rows: DataFrame) -> Change:
     partitions = Folder(store.spark, f"{store.path}/{table.name}/batches")
     number = next(number for number in count(last + 1) if not partitions.exists(f"batch={number}"))
     table.conform(rows).write.parquet(f"{partitions.path}/batch={number}")
-    still_skipped = [skipped for skipped in abandoned if skipped > store.record.get(f"{table.name}.folded", 0)]
-    return {f"{table.name}.batches": [number, [*still_skipped, *range(last + 1, number)]]}
+    skipped = [[last + 1, number]] if number > last + 1 else []
+    return {f"{table.name}.batches": [number, [*abandoned, *skipped]]}
 
 
 def append_all(store: Store, tables: Mapping[Table, DataFrame]) -> list[Change]:
@@ -46,7 +46,9 @@ def rewrite_all(store: Store, tables: Mapping[Table, DataFrame]) -> list[Change]
 
 
 def clear(store: Store, table: Table) -> Change:
-    return {table.name: [], f"{table.name}.folded": _last_batch(store, table) or None}
+    """Empty a table. Its readers go on with the next batch."""
+    last = _last_batch(store, table)
+    return {table.name: [], f"{table.name}.folded": last or None} | dict.fromkeys(_positions(store, table), last)
 
 
 def fold(store: Store, table: Table) -> Change:
@@ -54,8 +56,9 @@ def fold(store: Store, table: Table) -> Change:
 
     Batches that a ``Reader`` has yet to see stay as they are.
     """
-    positions = [position for name, position in store.record.items() if name.startswith(f"{table.name}.read_by.")]
-    through = max(min([_last_batch(store, table), *positions]), store.record.get(f"{table.name}.folded", 0))
+    folded = store.record.get(f"{table.name}.folded", 0)
+    positions = (position for position in _positions(store, table).values() if position >= folded)
+    through = min(positions, default=_last_batch(store, table))
     own = (folder for folder in store.base_folders(table) if folder.startswith(f"{store.path}/"))
     settled = [folder for folder in own if Folder(store.spark, folder).size() >= SETTLED_BYTES]
     staying = {*settled, *store.batch_folders(table, through)}
@@ -66,6 +69,11 @@ def fold(store: Store, table: Table) -> Change:
     return {table.name: [*kept, written], f"{table.name}.folded": through}
 
 
+def locates_rows(entry: str) -> bool:
+    """Whether an entry of the record says where a table's rows are, rather than how far some job has come."""
+    return entry.removesuffix(".batches").removesuffix(".folded") in {table.name for table in ALL_TABLES}
+
+
 def read_appended(store: Store, table: Table) -> DataFrame:
     """The rows added since the table was last rewritten or folded."""
     return table.read(store.spark, *store.batch_folders(table))
@@ -83,7 +91,8 @@ class Reader:
         return f"{self.table.name}.read_by.{self.name}"
 
     def has_started(self, store: Store) -> bool:
-        return self.entry in store.record
+        """False also if batches were folded while it took its first look, since it must then start again."""
+        return store.record.get(self.entry, -1) >= store.record.get(f"{self.table.name}.folded", 0)
 
     def unread_folders(self, store: Store) -> list[str]:
         if self.has_started(store):
@@ -91,7 +100,7 @@ class Reader:
         return store.folders(self.table)
 
     def unread(self, store: Store) -> DataFrame:
-        """The rows after its position, or the whole table if it has none."""
+        """The rows after its position, or the whole table if it has not started."""
         return self.table.read(store.spark, *self.unread_folders(store))
 
     def caught_up(self, store: Store) -> Change:
@@ -102,6 +111,10 @@ def _last_batch(store: Store, table: Table) -> int:
     return store.record.get(f"{table.name}.batches", [0])[0]
 
 
+def _positions(store: Store, table: Table) -> dict[str, int]:
+    return {name: position for name, position in store.record.items() if name.startswith(f"{table.name}.read_by.")}
+
+
 def _write_folder(store: Store, table: Table, rows: DataFrame) -> str:
     folder = f"{table.name}/{uuid.uuid4().hex}"
     table.conform(rows).write.parquet(f"{store.path}/{folder}")

@@ -84,7 +84,8 @@ class Store:
         """The committed batches with a number above ``after`` whose rows are not in the base folders."""
         last, abandoned = self.record.get(f"{table.name}.batches", (0, ()))
         numbers = range(max(after, self.record.get(f"{table.name}.folded", 0)) + 1, last + 1)
-        return [f"{self.path}/{table.name}/batches/batch={number}" for number in numbers if number not in abandoned]
+        committed = (number for number in numbers if not any(start <= number < stop for start, stop in abandoned))
+        return [f"{self.path}/{table.name}/batches/batch={number}" for number in committed]
 
     def commit(self, *changes: Change) -> None:
         """Publish the changes as one unit. Each entry has one writer, and what others have set meanwhile is kept."""

@@ -5,6 +5,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postsieve.session import temporary_defaults
+
+# Spark lists more folders than this in a job, by default with a task for each, which costs far more than the listing.
+_FEW_FOLDERS = 32
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -30,7 +36,9 @@ class Table:
         if not paths:
             nulls = ", ".join(f"CAST(NULL AS {kind}) AS {column}" for column, kind in self.types.items())
             return spark.sql(f"SELECT {nulls} WHERE false")
-        return spark.read.schema(self.schema).parquet(*paths)
+        settings = {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)} if len(paths) > _FEW_FOLDERS else {}
+        with temporary_defaults(spark, settings):
+            return spark.read.schema(self.schema).parquet(*paths)
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Just this table's columns of the rows, in its order and types."""
@@ -158,3 +166,4 @@ DERIVED_TABLES = (
     ALERT_COUNTS,
     HOURLY_REQUESTS,
 )
+ALL_TABLES = STORE_TABLES + DERIVED_TABLES

@@ -24,13 +24,15 @@ def history(spark, tmp_path_factory):
 
 @pytest.fixture
 def probe(spark, history, configure):
-    """A function from a range of values to the events found for them, and the plan that was run."""
+    """A function from a range of values to the events found for them, and the part of the plan that read files."""
     configure({"spark.sql.adaptive.enabled": "false"})
 
     def run(*values):
         claims = spark.range(*values).selectExpr("'message_id' AS kind", "string(id) AS value")
         holders = history.holders_near(claims, events.IDENTIFIER_KINDS)
-        return sorted(row.event_id for row in holders.collect()), holders._jdf.queryExecution().executedPlan()
+        found, plan = sorted(row.event_id for row in holders.collect()), holders._jdf.queryExecution().executedPlan()
+        assert plan.toString().count("FileScan") == plan.children().last().toString().count("FileScan") == 1
+        return found, plan.children().last()
 
     return run
 

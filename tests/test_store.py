@@ -102,6 +102,16 @@ def test_compaction_runs_beside_a_writer_spares_unread_batches_and_names_the_fol
     assert (len(store.folders(EVENTS)), upkeep.unused_folders(store)) == (4, written[:3])
 
 
+def test_a_reader_whose_first_look_overlaps_a_compaction_starts_again(store):
+    reader = batches.Reader(EVENTS, "test")
+    store.commit(new_event(store, 1))
+    first_look = reader.caught_up(store)
+    store.commit(new_event(store, 2))
+    upkeep.compact(store)
+    store.commit(first_look)
+    assert not reader.has_started(store) and ids_in(reader.unread(store)) == [1, 2]
+
+
 def test_compaction_leaves_large_folders_where_they_are(spark, store, monkeypatch):
     monkeypatch.setattr(batches, "SETTLED_BYTES", 1)
     store.commit(batches.rewrite(store, EVENTS, frame(spark, EVENTS, [event(1)])))

@@ -236,7 +236,7 @@ def test_a_running_stream_picks_up_what_lands_later(spark, store, tmp_path):
 
 
 def test_a_stream_that_lost_its_checkpoint_refuses_to_run(spark, store, tmp_path):
-    store.commit(marks={f"{REMOVAL_ALERTS.name}.done": 0})
+    store.commit({f"{REMOVAL_ALERTS.name}.done": 0})
     land(tmp_path / "landing", RECIPIENTS, Bounces().add("a@x.test").recipients)
     with pytest.raises(RuntimeError, match="checkpoint"):
         monitors.stream_removal_alerts(store, RECIPIENTS.stream(spark, str(tmp_path / "landing"))).drain()
