@@ -164,8 +164,10 @@ class WaveletMatrix:
     def _bits(self, plane: int, block: int) -> np.ndarray:
         count = min(BLOCK_BITS, len(self) - block * BLOCK_BITS)
         stored = self._file.read_at(self._block_bytes[plane, block], self._block_starts[plane, block])
-        packed = self._codec.decompress(stored, (count + 7) // 8)
-        return np.unpackbits(np.frombuffer(packed, np.uint8), count=count).view(bool)
+        packed = np.frombuffer(self._codec.decompress(stored, (count + 7) // 8), np.uint8)
+        if np.bitwise_count(packed).sum() != self._ones_before[plane, block + 1] - self._ones_before[plane, block]:
+            raise ValueError(f"Block {block} of plane {plane} is damaged: its ones differ from the directory's count")
+        return np.unpackbits(packed, count=count).view(bool)
 
 
 def _plane_masks(codes: int) -> list[int]:
