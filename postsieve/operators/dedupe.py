@@ -15,6 +15,7 @@ from postsieve.operators.claims import lost_among_few, lost_claims
 from postsieve.operators.events import ARRIVAL_KEY, IDENTIFIER_KINDS, MAIL, event_identifiers
 from postsieve.operators.skew import salted_lookup
 from postsieve.scratch import materialize, materialize_decoded
+from postsieve.sources.buckets import Bucketed
 
 IDENTIFIER_HASH = "xxhash64(kind, value) AS hash"
 # Up to this many claims are looked up in the index one by one.
@@ -36,7 +37,7 @@ class History:
 
     events: DataFrame
     identifiers: DataFrame
-    index: DataFrame | None = None
+    index: Bucketed | None = None
 
     def holders_near(self, claims: DataFrame, kinds: Sequence[str]) -> DataFrame:
         """Stored rows of kind, value and event_id: all that match a claim, and few others. Some may come twice."""
@@ -49,13 +50,13 @@ class History:
         return self.holders_near(claims, kinds).select("kind", "value").distinct()
 
 
-def _probe(index: DataFrame, claims: DataFrame) -> DataFrame:
+def _probe(index: Bucketed, claims: DataFrame) -> DataFrame:
     """Few claims become a filter, by which Spark skips all other buckets. Many are shuffled to the buckets."""
     hashes = claims.selectExpr(IDENTIFIER_HASH)
     if len(first := hashes.take(FEW_PROBES + 1)) > FEW_PROBES:
-        return index.join(hashes.distinct().hint("merge"), "hash", "left_semi")
+        return index.matching(hashes)
     listed = ", ".join(f"{value}L" for (value,) in set(first))
-    return index.where(f"hash IN ({listed})" if first else "false")
+    return index.rows.where(f"hash IN ({listed})" if first else "false")
 
 
 def identities(arrivals: DataFrame, *keep: str) -> DataFrame:

@@ -15,7 +15,7 @@ from postsieve.operators.integrity import stored_event_identifiers
 from postsieve.sources.batches import Reader
 from postsieve.sources.buckets import MOST_BUCKETS, read_buckets, write_buckets
 from postsieve.sources.files import Folder
-from postsieve.sources.store import Store
+from postsieve.sources.store import Change, Store
 from postsieve.sources.tables import EVENTS, IDENTIFIERS
 
 log = logging.getLogger(__name__)
@@ -25,13 +25,14 @@ INDEX = "identifier_index"
 LAST_UNREGISTERED = "last_unregistered_event"
 NO_EVENT = -(2**63)
 
-BUCKET_ROWS = 1_000_000
+BUCKET_ROWS = 100_000
 # Less than this is scanned faster than an index is opened. A folder costs as much to open as a megabyte to read.
 LEAST_INDEXED_BYTES = 32 << 20
 FOLDER_BYTES = 1 << 20
 # Shuffling and writing a byte costs about as much as scanning it this often.
 REBUILD_COST = 4
 
+_MEASURED = "loose_identifiers"
 _READER = Reader(IDENTIFIERS, "index")
 
 
@@ -55,7 +56,7 @@ def build_index(store: Store, buckets: int | None = None) -> None:
     history = history_of(store)
     known = history.identifiers.unionByName(stored_event_identifiers(history.events))
     if history.index is not None:
-        known = known.unionByName(history.index.drop("hash"))
+        known = known.unionByName(history.index.rows.drop("hash"))
     cores = store.spark.sparkContext.defaultParallelism
     buckets = buckets or min(max(known.count() // BUCKET_ROWS, cores), MOST_BUCKETS)
 
@@ -67,10 +68,17 @@ def build_index(store: Store, buckets: int | None = None) -> None:
     log.info("Indexed the identifiers in %d buckets", buckets)
 
 
-def refresh_index(store: Store) -> None:
-    """``build_index`` if it is due. Each batch since the last one has scanned, on average, half of what is loose."""
+def refresh_index(store: Store) -> Change:
+    """``build_index`` if it is due. Each batch since the last one has scanned, on average, half of what is loose.
+
+    Commit the result with the next batch, so that no folder is measured twice.
+    """
     loose = _READER.unread_folders(store)
-    size = sum(max(Folder(store.spark, folder).size(), FOLDER_BYTES) for folder in loose)
+    first, measured, size = store.record.get(_MEASURED, (None, 0, 0))
+    if [first] != loose[:1]:
+        measured = size = 0
+    size += sum(max(Folder(store.spark, folder).size(), FOLDER_BYTES) for folder in loose[measured:])
     indexed = store.record[INDEX]["bytes"] if INDEX in store.record else 0
     if size >= LEAST_INDEXED_BYTES and len(loose) * size / 2 >= REBUILD_COST * indexed:
         build_index(store)
+    return {_MEASURED: [loose[0], len(loose), size] if loose else None}

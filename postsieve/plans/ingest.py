@@ -173,7 +173,7 @@ def ingest(
     feed: Feed | None = None,
 ) -> IngestRun:
     """Store the arrivals that are new bounces, and log what became of each. ``marks`` are committed with them."""
-    refresh_index(store)
+    measured = refresh_index(store)
     with scratch_scope(store.spark):
         steps = [partial(_decode, arrivals, kinds), partial(frontier_of, store), partial(history_of, store)]
         batch, frontier, history = run_together(store.spark, call, steps)
@@ -184,7 +184,7 @@ def ingest(
         steps.append(lambda: batches.append(store, INGEST_LOG, _log_rows(outcomes)))
         if batch.mails:
             steps.append(partial(_write_cursors, store, batch.rows, now or utc_now()))
-        store.commit(*run_together(store.spark, call, steps), progress, marks or {})
+        store.commit(*run_together(store.spark, call, steps), measured, progress, marks or {})
 
     appended = (EVENTS, IDENTIFIERS, RECIPIENTS, INGEST_LOG)
     run = IngestRun(store.spark, {table: store.batch_folders(table)[-1] for table in appended})

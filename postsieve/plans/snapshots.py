@@ -36,7 +36,7 @@ def store_table_counts(store: Store) -> DataFrame:
 
 
 def export_snapshot(store: Store, output: str, now: datetime | None = None) -> dict:
-    """Copy one version of the store to the new folder ``output``, and return the manifest."""
+    """Copy the store, as it was opened, to the new folder ``output``, and return the manifest."""
     folder = Folder(store.spark, output)
     if folder.names():
         raise FileExistsError(f"{folder.path} is not empty")

@@ -1,6 +1,6 @@
 """Ready-made runs of the batch jobs: each takes ``(spark, data_dir)`` and returns a DataFrame.
 
 ``data_dir`` holds a store's tables and the landed input as ``<table>.parquet``. It is never changed: a job that
-writes works on a branch of the store in the shared folder, and none calls the suppression service. The ``*_sql``
+writes works on a store of its own in the shared folder, and none calls the suppression service. The ``*_sql``
 modules state the same results as DuckDB SQL, against which the tests compare them.
 """

@@ -7,6 +7,7 @@ Dropping that entry does not touch the files.
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,18 +15,29 @@ from pyspark.sql import DataFrame, SparkSession
 MOST_BUCKETS = 100_000
 
 
+class Bucketed(NamedTuple):
+    rows: DataFrame
+    key: str
+    buckets: int
+
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The rows with one of the keys. These are dealt out by bucket, lest Spark shuffle the rows to suit them."""
+        dealt = keys.select(self.key).distinct().repartition(self.buckets, self.key)
+        return self.rows.join(dealt.hint("merge"), self.key, "left_semi")
+
+
 def write_buckets(rows: DataFrame, path: str, key: str, buckets: int) -> None:
     """Write rows to a new folder, as one file per bucket, sorted by the key."""
     with _catalog_name(rows.sparkSession) as name:
         rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).saveAsTable(name, "parquet", path=path)
 
 
-def read_buckets(spark: SparkSession, schema: str, path: str, key: str, buckets: int) -> DataFrame:
+def read_buckets(spark: SparkSession, schema: str, path: str, key: str, buckets: int) -> Bucketed:
     location = path.replace("\\", "\\\\").replace("'", "\\'")
     layout = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS"
     with _catalog_name(spark) as name:
         spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {layout} LOCATION '{location}'")
-        return spark.table(name)
+        return Bucketed(spark.table(name), key, buckets)
 
 
 @contextmanager

@@ -24,7 +24,7 @@ class OutboxStream:
     """Submits and answers for the requests that any job ingests into a store, from its first definition onwards."""
 
     def __init__(self, store: Store, suppression: outbox.InlineSuppression):
-        self.store, self.suppression, self._one_pass = store, suppression, threading.Lock()
+        self.store, self.suppression, self._one_pass = store, suppression, threading.RLock()
         outbox.open_outbox(store.newest())
 
     def drain(self) -> None:
@@ -36,15 +36,21 @@ class OutboxStream:
             log.warning("The suppression service cannot be reached, so requests stay in the outbox: %s", outage)
 
     def start(self, interval: str = "1 minute", until: threading.Event | None = None) -> StreamingQuery:
-        """Keep running, and look into the outbox at the given interval.
+        """Keep running, and look into the outbox at the given interval, but no more once ``until`` is set.
 
         A clock drives the stream, and its position is in the store. A file source would take up batches that are not
         committed, and would not try again after an outage unless new requests came.
         """
+
+        def on_tick(*tick: object) -> None:
+            with self._one_pass:
+                if not (until and until.is_set()):
+                    self.drain()
+
         spark = self.store.spark
         ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
-        writer = ticks.writeStream.foreachBatch(lambda *tick: None if until and until.is_set() else self.drain())
-        return writer.trigger(processingTime=interval).start(checkpointLocation=new_path(spark, "outbox-clock"))
+        writer = ticks.writeStream.foreachBatch(on_tick).trigger(processingTime=interval)
+        return writer.start(checkpointLocation=new_path(spark, "outbox-clock"))
 
     @contextmanager
     def alongside(self, interval: str = "1 second") -> Iterator[None]:

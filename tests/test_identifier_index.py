@@ -44,7 +44,9 @@ def test_a_small_batch_reads_a_small_part_of_the_history(probe):
     assert 0 < rows_read < 4 * 64_000 / BUCKETS
 
 
-def test_a_large_batch_shuffles_none_of_the_history(probe):
+@pytest.mark.parametrize("partitions", [BUCKETS // 4, 2 * BUCKETS])
+def test_a_large_batch_shuffles_none_of_the_history(probe, configure, partitions):
+    configure({"spark.sql.shuffle.partitions": str(partitions)})
     found, plan = probe(0, 100_000, 5)
     above_index, _, claims_side = plan.toString().partition("Bucketed: true")
     assert found == list(range(0, 64_000, 5))
