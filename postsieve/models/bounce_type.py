@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from postsieve.functions.diagnostics import diagnostic_pattern, status_codes
 from postsieve.functions.times import instant
+from postsieve.models.fitted import without_summary
 from postsieve.scratch import checkpoint
 
 HASHED_WORDS = 2**15
@@ -38,7 +39,7 @@ def train(training: DataFrame) -> PipelineModel:
         HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS, binary=True),
         LogisticRegression(family="binomial", weightCol="weight", regParam=0.01, maxIter=20, tol=1e-4),
     ]
-    return Pipeline(stages=stages).fit(examples)
+    return without_summary(training.sparkSession, Pipeline(stages=stages).fit(examples))
 
 
 def classify(model: PipelineModel, bounces: DataFrame) -> DataFrame:

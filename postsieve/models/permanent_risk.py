@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from postsieve.functions.bounce_types import is_permanent, is_transient
 from postsieve.functions.times import DAY_US, instant, micros_between
+from postsieve.models.fitted import without_summary
 from postsieve.operators.facts import by_address
 from postsieve.scratch import checkpoint
 
@@ -59,7 +60,7 @@ def train(recipients: DataFrame, cutoff: datetime) -> LogisticRegressionModel:
     if examples.isEmpty():
         examples = recipients.sparkSession.sql("SELECT array(0d, 0d, 0d, 0d, 0d) AS signals, 0d AS label")
     learner = LogisticRegression(family="binomial", regParam=0.01, maxIter=20, tol=1e-4)
-    return learner.fit(examples.withColumn("features", _features()))
+    return without_summary(recipients.sparkSession, learner.fit(examples.withColumn("features", _features())))
 
 
 def score(model: LogisticRegressionModel, recipients: DataFrame, cutoff: datetime) -> DataFrame:

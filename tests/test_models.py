@@ -13,6 +13,7 @@ from postsieve.models import bounce_type, permanent_risk
 from postsieve.plans import training
 from postsieve.queries import insights
 from postsieve.queries.dataset import MODEL_CUTOFF
+from postsieve.scratch import materialize_observed
 from postsieve.sources.tables import RECIPIENTS
 from tests.support.builders import Bounces, at
 from tests.support.compare import assert_same_rows, run_sql
@@ -20,6 +21,12 @@ from tests.support.compare import assert_same_rows, run_sql
 CUTOFF = f"TIMESTAMPTZ '{MODEL_CUTOFF}'"
 
 
+@pytest.fixture(scope="module", autouse=True)
+def session_that_has_observed_a_frame(spark):
+    """As after any ingestion. Such a session must not travel to the tasks with a model."""
+    materialize_observed(spark.range(1), "count(*) AS rows")
+
+
 @pytest.fixture(scope="module", params=["sf0.01", "sf0.1"])
 def folder(request, data_root):
     return str(data_root / request.param)
