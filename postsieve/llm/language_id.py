@@ -34,6 +34,8 @@ RUN_WORDS = 12
 LEXICON_WORDS = 200
 MIN_SCORE = 0.4
 MIN_FAMILIARITY = 0.6
+# Every text is credited with about one familiar word, since a lone name or term proves no foreign language.
+CREDITED_FEATURES = 20
 
 HASHED_FEATURES = 1 << 17
 LONGEST_NGRAM = 3
@@ -48,6 +50,7 @@ class LanguageModel:
     lexicons: tuple[list[str], ...] = ()
     weights: np.ndarray | None = None
     transitions: np.ndarray | None = None
+    seen_features: np.ndarray | None = None
 
     def judge_texts(self, texts: pa.Array) -> pa.Array:
         words = split_words(texts)
@@ -55,7 +58,8 @@ class LanguageModel:
         owners = words.codes.owners
         names, scores = self._best(np.stack([np.bincount(owners, column, len(texts)) for column in probabilities.T], 1))
         known, features = (Ragged(counts[words.codes.values], words.codes.offsets).sums() for counts in per_word)
-        return struct_of(lang_pred=names, score=scores, familiarity=known / np.maximum(features, 1))
+        familiarity = np.where(features > 0, (known + CREDITED_FEATURES) / (features + CREDITED_FEATURES), 0)
+        return struct_of(lang_pred=names, score=scores, familiarity=familiarity)
 
     def judge_words(self, texts: pa.Array) -> pa.Array:
         words = split_words(texts)
@@ -77,7 +81,7 @@ class LanguageModel:
         probabilities = marginals(potentials.take(codes, axis=0), self.transitions, run_starts(words.codes.owners))
         has_letter = pc.match_substring_regex(letters, r"\p{L}").to_numpy(zero_copy_only=False)
         probabilities[~has_letter[codes]] = 0
-        seen = features.rows[self.weights.any(axis=0)[features.ids]]
+        seen = features.rows[self.seen_features[features.ids]]
         return probabilities, *(np.bincount(rows, minlength=len(letters)) for rows in (seen, features.rows))
 
     def _best(self, votes: np.ndarray) -> tuple[pa.Array, np.ndarray]:
@@ -118,7 +122,7 @@ def fit_language_model(
     fitted, transitions = fit_weights(features, words.codes.values, labels, starts, penalty, steps)
     weights = np.zeros((len(languages), HASHED_FEATURES + len(languages)), np.float32)
     weights[:, seen] = fitted
-    return LanguageModel(languages, lexicons, weights, transitions)
+    return LanguageModel(languages, lexicons, weights, transitions, np.isin(np.arange(weights.shape[1]), seen))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
