@@ -18,8 +18,6 @@ from postsieve.scratch import materialize, materialize_decoded
 from postsieve.sources.buckets import Bucketed
 
 IDENTIFIER_HASH = "xxhash64(kind, value) AS hash"
-# Up to this many claims are looked up in the index one by one.
-FEW_PROBES = 10_000
 
 _OUTCOME = f"""
     CASE WHEN message_id_taken THEN 'duplicate_headers'
@@ -43,22 +41,15 @@ class History:
         """Stored rows of kind, value and event_id: all that match a claim, and few others. Some may come twice."""
         carried = event_identifiers(self.events, [F.col("id").alias("event_id")], kinds)
         loose = key_filter(claims, "kind", "value")(self.identifiers.unionByName(carried))
-        return loose if self.index is None else loose.unionByName(_probe(self.index, claims).drop("hash"))
+        if self.index is None:
+            return loose
+        return loose.unionByName(self.index.near(claims.selectExpr(IDENTIFIER_HASH)).drop("hash"))
 
     def relevant_to(self, claims: DataFrame, kinds: Sequence[str]) -> DataFrame:
         """Distinct stored (kind, value) pairs, among them all that occur in ``claims``."""
         return self.holders_near(claims, kinds).select("kind", "value").distinct()
 
 
-def _probe(index: Bucketed, claims: DataFrame) -> DataFrame:
-    """Few claims become a filter, by which Spark skips all other buckets. Many are shuffled to the buckets."""
-    hashes = claims.selectExpr(IDENTIFIER_HASH)
-    if len(first := hashes.take(FEW_PROBES + 1)) > FEW_PROBES:
-        return index.matching(hashes)
-    listed = ", ".join(f"{value}L" for (value,) in set(first))
-    return index.rows.where(f"hash IN ({listed})" if first else "false")
-
-
 def identities(arrivals: DataFrame, *keep: str) -> DataFrame:
     """Write down just what duplicate removal reads of arrivals, plus ``keep``, so that they are decoded only once."""
     return materialize_decoded(arrivals.selectExpr(*ARRIVAL_KEY, "rejection", *IDENTIFIER_KINDS, *keep))

@@ -1,4 +1,4 @@
-"""Folders in Spark's bucketed layout. A filter on the key skips buckets, and a join on it leaves them unshuffled.
+"""Folders in Spark's bucketed layout. A lookup reads only the buckets of its keys, and shuffles none.
 
 Spark knows of buckets only through its catalog, so a folder is entered there as an external table for a moment.
 Dropping that entry does not touch the files.
@@ -11,8 +11,12 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postsieve.operators.broadcasts import key_filter
+
 # Spark refuses more by default.
 MOST_BUCKETS = 100_000
+# Spark ends the name of each file with the number of its bucket.
+_FILE_BUCKET = r"int(regexp_extract(_metadata.file_name, r'_(\d+)\.', 1))"
 
 
 class Bucketed(NamedTuple):
@@ -20,10 +24,17 @@ class Bucketed(NamedTuple):
     key: str
     buckets: int
 
-    def matching(self, keys: DataFrame) -> DataFrame:
-        """The rows with one of the keys. These are dealt out by bucket, lest Spark shuffle the rows to suit them."""
-        dealt = keys.select(self.key).distinct().repartition(self.buckets, self.key)
-        return self.rows.join(dealt.hint("merge"), self.key, "left_semi")
+    def near(self, keys: DataFrame) -> DataFrame:
+        """All rows with one of the keys, and few others. Only bucket numbers come to the driver.
+
+        Keys that reach most buckets are dealt out to them and joined there, lest Spark shuffle the rows to suit them.
+        """
+        keys = keys.select(self.key)
+        touched = keys.selectExpr(f"pmod(hash({self.key}), {self.buckets})").distinct().collect()
+        if 2 * len(touched) > self.buckets:
+            return self.rows.join(keys.distinct().repartition(self.buckets, self.key).hint("merge"), self.key, "semi")
+        numbers = ", ".join(str(number) for (number,) in touched) or "NULL"
+        return key_filter(keys, self.key)(self.rows.where(f"{_FILE_BUCKET} IN ({numbers})"))
 
 
 def write_buckets(rows: DataFrame, path: str, key: str, buckets: int) -> None:

@@ -1,9 +1,11 @@
 """The index changes what a duplicate check reads and shuffles, and never what it finds."""
 
+from functools import partial
+
 import pytest
 
 from postsieve import Store
-from postsieve.operators import dedupe, events
+from postsieve.operators import events
 from postsieve.plans import identifier_index, ingest, upkeep
 from postsieve.sources import batches
 from postsieve.sources.tables import IDENTIFIERS, MAILBOX_MESSAGES
@@ -40,7 +42,7 @@ def probe(spark, history, configure):
 def test_a_small_batch_reads_a_small_part_of_the_history(probe):
     found, plan = probe(63_998, 64_001)
     rows_read = plan.collectLeaves().head().metrics().apply("numOutputRows").value()
-    assert found == [63_998, 63_999] and plan.collectLeaves().size() == 1
+    assert found == [63_998, 63_999]
     assert 0 < rows_read < 4 * 64_000 / BUCKETS
 
 
@@ -53,9 +55,9 @@ def test_a_large_batch_shuffles_none_of_the_history(probe, configure, partitions
     assert "Exchange" not in above_index and "Exchange hashpartitioning" in claims_side
 
 
-@pytest.mark.parametrize("few_probes", [0, dedupe.FEW_PROBES])
-def test_ingestion_indexes_when_it_is_due_and_still_finds_every_duplicate(spark, tmp_path, monkeypatch, few_probes):
-    monkeypatch.setattr(dedupe, "FEW_PROBES", few_probes)
+@pytest.mark.parametrize("buckets", [1, BUCKETS])
+def test_ingestion_indexes_when_it_is_due_and_still_finds_every_duplicate(spark, tmp_path, monkeypatch, buckets):
+    monkeypatch.setattr(identifier_index, "build_index", partial(identifier_index.build_index, buckets=buckets))
     monkeypatch.setattr(identifier_index, "LEAST_INDEXED_BYTES", 2 * identifier_index.FOLDER_BYTES)
     registered = [{"kind": "ses_message_id", "value": "registered", "event_id": 1}]
     tables = Bounces().add("a@x.test", ses_message_id="carried").write(tmp_path / "store", event_identifiers=registered)
