@@ -68,18 +68,18 @@ def scan_licenses(
     vectors = _template_vectors(files.sparkSession, templates)
     may_reach = _may_reach("passage.words", vectors, min_score)
     telling = F.expr(f"filter({_with_words(_headers(templates))} || lines, passage -> {may_reach}).text")
-    # A notice has one passage to a line, the first being a licence file's whole text. Their own lines end in returns.
+    # Licence files are long, legal throughout and much copied, so only the distinct ones are searched line by line.
     whole = F.when(F.col("is_license_file"), F.regexp_replace("text", LINE_END, "\r")).otherwise("")
-    notice, lines = F.concat_ws("\n", whole, telling), F.expr(_with_words(f"split(text, r'{LINE_END}')"))
+    noticed = _add_passages(lowered.withColumn("notice", whole), "IF(is_license_file, '', text)", telling)
     key = F.when(F.col("notice") != "", sha256(F.col("notice")))
     rows = materialize(
-        evaluate_once(lowered.withColumn("lines", lines).withColumn("notice", notice))
-        .withColumns({"row": F.col("row").dropFields("text"), "key": key})
+        noticed.withColumns({"row": F.col("row").dropFields("text"), "key": key})
         .withColumn("row_id", F.monotonically_increasing_id())
-        .drop("text", "lines")
+        .drop("text")
     )
 
-    notices = rows.where("key IS NOT NULL").select("key", "notice").dropDuplicates(["key"])
+    distinct = rows.where("key IS NOT NULL").select("key", "is_license_file", "notice").dropDuplicates(["key"])
+    notices = _add_passages(distinct, "IF(is_license_file, notice, '')", telling)
     matches = _best_matches(notices, vectors, may_reach, min_score)
     rows = rows.drop("notice")
     with_notice = materialize(salted_lookup(rows.where("key IS NOT NULL"), matches, ["key"], "row_id", "left"))
@@ -93,6 +93,15 @@ def scan_licenses(
     return unstow(judged, "license", "score", "license_path", "inherited")
 
 
+def _add_passages(rows: DataFrame, text: str, telling: Column) -> DataFrame:
+    """Extend ``notice`` by what is ``telling`` among the ``lines`` of a text.
+
+    A notice has one passage to a line, the first being a licence file's whole text. Their own lines end in returns.
+    """
+    lined = rows.withColumn("lines", F.expr(_with_words(f"split({text}, r'{LINE_END}')")))
+    return evaluate_once(lined.withColumn("notice", F.concat_ws("\n", "notice", telling))).drop("lines")
+
+
 def _headers(templates: Sequence[Template]) -> str:
     """SQL for the runs of several ``lines`` that read like a notice. A line without words does not end one."""
     short = " ".join(template.text.lower() for template in templates if not template.in_full)
@@ -175,7 +184,7 @@ def _unit_length(weights: DataFrame, *keys: str) -> Column:
 def _template_vectors(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
     """For each ``term``, its ``idf`` and its ``weights`` in the unit vectors of the templates."""
     literal = F.lit([list(map(str, template)) for template in templates]).cast("array<array<string>>")
-    given = spark.range(1).select(F.explode(literal).alias("fields"))
+    given = spark.range(0, 1, numPartitions=1).select(F.explode(literal).alias("fields"))
     passages = given.selectExpr("fields[0] AS license", "lower(fields[1]) AS passage", "boolean(fields[2]) AS in_full")
     numbered = passages.distinct().withColumn("template", F.xxhash64("passage", "in_full"))
     terms = _term_frequencies(numbered, "license", "template", "in_full")
