@@ -8,7 +8,8 @@
    that survive form a family.
 5. The texts of each family are fetched and compared exactly.
 
-No bucket, family or number of partners is capped; large ones are cut into tiles.
+No bucket, family or number of partners is capped; large ones are cut into tiles. Those crowded with unlinked members
+are first regrouped by their rarest features.
 """
 
 from abc import ABC, abstractmethod
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from postsieve.llm.arrays import Ragged, sliced_udf, struct_of
 from postsieve.llm.columns import id_order, sha256, whole_text
+from postsieve.llm.crowds import thin_out
 from postsieve.llm.tiles import TILE, deal_into_tiles, spanning_links, whole_tiles
 from postsieve.operators.broadcasts import broadcast_if_small, key_filter
 from postsieve.operators.components import connected_components
@@ -68,9 +70,13 @@ class SetMeasure(ABC):
     def promise(self, sketches: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """For pairs of rows: 0 if they are ruled out, else the higher the more alike they look."""
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(1_000_000)
+
     def reaches_threshold(self, shared: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Judges intersection sizes against the summed sizes of both sets, in exact arithmetic."""
-        least = Fraction(self.threshold).limit_denominator(1_000_000)
+        least = self.exact_threshold
         return shared * least.denominator >= (sizes - shared) * least.numerator
 
 
@@ -130,6 +136,14 @@ class _Linker:
         suspects = key_filter(nodes, "text_key")(self.texts)
         return nodes.join(suspects.dropDuplicates(["text_key"]).hint("merge"), "text_key")
 
+    def _with_features(self, nodes: DataFrame) -> DataFrame:
+        keyed = nodes.join(self.nodes.select("node", "text_key").hint("merge"), "node")
+        return self._with_text(keyed).withColumn("features", _list_features(self.measure)("text"))
+
+    def _tiles(self, members: DataFrame, block_weight: int) -> DataFrame:
+        thinned = thin_out(members, self._with_features, self.measure.exact_threshold, block_weight)
+        return deal_into_tiles(thinned, block_weight)
+
     def _pivot_links(self, postings: DataFrame, candidates: DataFrame) -> DataFrame:
         pairs = postings.where("node != pivot").select("node", "pivot").distinct()
         promise = _screen_pairs(self.measure)("sketch", "pivot_sketch").alias("promise")
@@ -154,14 +168,15 @@ class _Linker:
 
         members = postings.selectExpr("bucket AS group", "node", "component", "1 AS weight")
         sketches = candidates.select("node", "sketch").hint("merge")
-        tiles = deal_into_tiles(members, self.block_rows).join(sketches, "node")
+        tiles = self._tiles(members, self.block_rows).join(sketches, "node")
         return tiles.repartition(*TILE).sortWithinPartitions(*TILE, "block").mapInArrow(screen, "a bigint, b bigint")
 
     def _verified_links(self, members: DataFrame) -> DataFrame:
         measure = self.measure
         weighed = members.withColumn("weight", F.greatest("bytes", F.lit(ROW_BYTES)))
-        texts = self._with_text(members.select("node", "text_key", "sketch")).drop("text_key")
-        tiles = deal_into_tiles(weighed, self.block_rows * ROW_BYTES).join(texts.hint("merge"), "node")
+        labels = members.selectExpr("node", "text_key", "sketch", "component AS label")
+        texts = self._with_text(labels).drop("text_key")
+        tiles = self._tiles(weighed, self.block_rows * ROW_BYTES).join(texts.hint("merge"), "node")
         return tiles.groupBy(*TILE).applyInArrow(lambda tile: _verify_tile(measure, tile), "a bigint, b bigint")
 
 
@@ -190,6 +205,14 @@ def _describe(measure: SetMeasure) -> Callable:
     return sliced_udf(describe, "struct<size: bigint, bytes: bigint, digest: binary, sketch: binary>")
 
 
+def _list_features(measure: SetMeasure) -> Callable:
+    def features(texts: pa.Array) -> pa.Array:
+        sets = measure.sets(texts)
+        return Ragged(sets.values.view(np.int64), sets.offsets).to_lists()
+
+    return sliced_udf(features, "array<bigint>")
+
+
 def _screen_pairs(measure: SetMeasure) -> Callable:
     def screen(first: pa.Array, second: pa.Array) -> pa.Array:
         rows, sketches = np.arange(len(first)), _matrix(pa.concat_arrays([first, second]))
@@ -224,7 +247,7 @@ def _verify_tile(measure: SetMeasure, tile: pa.Table) -> pa.Table:
         survives[survives] = measure.reaches_threshold(shared, sizes[left] + sizes[right])
         return survives
 
-    return pa.Table.from_batches([spanning_links(rows, linked, between="component")])
+    return pa.Table.from_batches([spanning_links(rows, linked, between="label")])
 
 
 def _shared_features(sets: Ragged) -> np.ndarray:
