@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from postsieve.llm.bloom import MAX_BLOCKS, filter_of_repeats
 from postsieve.llm.columns import id_order, sha256, stow, unstow, whole_text
+from postsieve.llm.row_removal import MAX_BITMAPS, with_addresses, without_rows
 from postsieve.operators.skew import SaltedGroups
 from postsieve.scratch import materialize
 
@@ -25,21 +26,10 @@ ASCII_WHITE_SPACE = " \t\n\v\f\r"
 
 def mark_exact_duplicates(docs: DataFrame, max_blocks: int = MAX_BLOCKS) -> DataFrame:
     """One row per input row: ``doc_id, keep_id, group_size, kept, text_sha256``. No text is shuffled."""
-    digests = materialize(
-        docs.select(
-            "doc_id",
-            _digest().alias("digest"),
-            F.length(whole_text()).alias("n_chars"),
-            F.monotonically_increasing_id().alias("row_id"),
-        )
-    )
-    suspects, unique = filter_of_repeats(digests, "digest", digests.count(), max_blocks).split(digests, "digest")
-
-    groups = SaltedGroups(suspects, ["digest"], spread_by="row_id")
-    rank = F.struct(_precedence(F.col("n_chars")), "row_id")
-    winners = groups.agg(F.min_by(F.struct("doc_id", "row_id"), rank).alias("winner"), F.count("*").alias("size"))
+    digests = materialize(_digested(docs).drop("row").withColumn("row_id", F.monotonically_increasing_id()))
+    suspects, unique = _judge(digests, max_blocks)
     in_hex = "lower(hex(digest)) AS text_sha256"
-    judged = groups.join(winners).selectExpr(
+    judged = suspects.selectExpr(
         "doc_id", "winner.doc_id AS keep_id", "size AS group_size", "row_id = winner.row_id AS kept", in_hex
     )
     return judged.unionByName(
@@ -48,13 +38,39 @@ def mark_exact_duplicates(docs: DataFrame, max_blocks: int = MAX_BLOCKS) -> Data
 
 
 def drop_exact_duplicates(docs: DataFrame, max_blocks: int = MAX_BLOCKS) -> DataFrame:
-    """The rows that stay, with all their columns. Only the texts of possible duplicates are shuffled."""
+    """The rows that stay, with all their columns. Only the texts of possible duplicates are shuffled.
+
+    This needs no copy of the table, and suits one with few repeats. Many fill the filter, and most rows are shuffled.
+    """
     rows = stow(docs, digest=_digest(), precedence=_precedence(F.length(whole_text())))
     suspects, unique = filter_of_repeats(rows, "digest", docs.count(), max_blocks).split(rows, "digest")
     winners = suspects.groupBy("digest").agg(F.min_by("row", "precedence").alias("row"))
     return unstow(unique.select("row").union(winners.select("row")))
 
 
+def sift_exact_duplicates(docs: DataFrame, max_blocks: int = MAX_BLOCKS, max_bitmaps: int = MAX_BITMAPS) -> DataFrame:
+    """Like ``drop_exact_duplicates``, but each text is hashed once and none is shuffled, however full the filter is.
+
+    The price is a copy of the table in the shared folder, and a second if the dropped rows need over ``max_bitmaps``.
+    """
+    rows = with_addresses(_digested(docs))
+    suspects, _ = _judge(rows.drop("row"), max_blocks)
+    return unstow(without_rows(rows, suspects.where("row_id != winner.row_id"), max_bitmaps))
+
+
+def _digested(docs: DataFrame) -> DataFrame:
+    return stow(docs, doc_id=F.col("doc_id"), digest=_digest(), n_chars=F.length(whole_text()))
+
+
+def _judge(digests: DataFrame, max_blocks: int) -> tuple[DataFrame, DataFrame]:
+    """The rows that the filter suspects, with the ``winner`` and ``size`` of their group, and the other rows."""
+    suspects, unique = filter_of_repeats(digests, "digest", digests.count(), max_blocks).split(digests, "digest")
+    groups = SaltedGroups(suspects, ["digest"], spread_by="row_id")
+    rank = F.struct(_precedence(F.col("n_chars")), "row_id")
+    winners = groups.agg(F.min_by(F.struct("doc_id", "row_id"), rank).alias("winner"), F.count("*").alias("size"))
+    return groups.join(winners), unique
+
+
 def _digest() -> Column:
     return sha256(reduce(lambda text, space: F.replace(text, F.lit(space)), ASCII_WHITE_SPACE, whole_text()))
 

@@ -2,8 +2,10 @@ import hashlib
 import re
 from collections import defaultdict
 
+import pytest
+
 from postsieve.llm import queries, queries_sql
-from postsieve.llm.exact_dedup import drop_exact_duplicates, mark_exact_duplicates
+from postsieve.llm.exact_dedup import drop_exact_duplicates, mark_exact_duplicates, sift_exact_duplicates
 from tests.llm.support import (
     assert_clashing_columns_kept,
     documents_in,
@@ -49,7 +51,21 @@ def test_dropping_keeps_the_marked_rows_whole(make_docs):
     assert_same_rows([{"doc_id": row["doc_id"]} for row in kept], marked)
 
 
+@pytest.mark.parametrize("max_blocks", [1 << 20, 1])
+def test_sifting_keeps_the_same_rows_however_full_the_filter_is(make_docs, max_blocks):
+    docs = with_clashing_columns(make_docs(COPIES + odd_documents() + [(number, "hot") for number in range(100, 900)]))
+    kept = sift_exact_duplicates(docs, max_blocks)
+    assert kept.columns == docs.columns
+    assert_same_rows(kept, drop_exact_duplicates(docs))
+
+
+def test_sifting_shuffles_no_text_through_a_full_filter(spark, small_dir, capsys):
+    plan = physical_plan(sift_exact_duplicates(queries.read_documents(spark, small_dir), max_blocks=1), capsys)
+    assert not re.search("Exchange hashpartitioning|Python|Arrow", plan)
+
+
 def test_no_rows(make_docs):
+    assert sift_exact_duplicates(make_docs([])).collect() == []
     assert mark_exact_duplicates(make_docs([])).collect() == drop_exact_duplicates(make_docs([])).collect() == []
 
 
