@@ -30,7 +30,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     The longest text stays, then the smallest id. Of repeated rows, and of any that tie in both, just one stays.
     """
-    return exact_dedup.drop_exact_duplicates(docs)
+    return exact_dedup.sift_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
