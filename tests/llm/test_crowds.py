@@ -34,10 +34,10 @@ def similar_pairs(sets, threshold):
     return {(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])}
 
 
-def thinned(spark, sets, threshold=FOUR_FIFTHS, component="id"):
+def thinned(spark, sets, threshold=FOUR_FIFTHS, component="node"):
     """The rows that are left of one group of all the sets."""
     features = spark.createDataFrame(list(enumerate(map(sorted, sets))), "node bigint, features array<bigint>")
-    members = spark.range(len(sets)).selectExpr("-7L AS group", "id AS node", f"{component} AS component", "1 AS weight")
+    members = features.selectExpr("-7L AS group", "node", f"{component} AS component", "1 AS weight")
     return thin_out(members, lambda nodes: nodes.join(features, "node"), threshold, BLOCK_ROWS).collect()
 
 
@@ -74,7 +74,7 @@ def test_sets_without_rare_features_stay_in_their_group(spark):
 
 
 def test_a_large_component_with_few_outsiders_is_no_crowd(spark):
-    rows = thinned(spark, [page(number, 40, 6) for number in range(100)], component="least(id, 5)")
+    rows = thinned(spark, [page(number, 40, 6) for number in range(100)], component="least(node, 5)")
     assert sorted((row.group, row.node) for row in rows) == [(-7, node) for node in range(100)]
 
 
