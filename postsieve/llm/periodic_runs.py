@@ -10,9 +10,12 @@ lie between the two.
 Every document is handled by itself, so nothing is shuffled.
 """
 
-from bisect import bisect_left, insort
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
+from math import inf
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +34,9 @@ MIN_RUN_WORDS = 12
 _FOUND = "struct<runs: array<struct<start: bigint, length: bigint, period: bigint>>, collapsed: string>"
 # The suffixes of this much text are sorted within the processor's cache.
 _SLICE_BYTES = 1 << 19
-# From this many positions on, one merge of two classes is cheaper than an insertion for each.
-_MERGE_FROM = 64
+# A block of an ordered set is split when it has grown to twice this many positions.
+_BLOCK_POSITIONS = 512
+_FIRST = itemgetter(0)
 
 
 def find_runs(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> DataFrame:
@@ -131,27 +135,50 @@ def _neighbouring_suffixes(symbols: np.ndarray, least_shared: int) -> Iterator[t
     return zip(*(memoryview(column[heaviest_first]) for column in (shared, positions, neighbours)))
 
 
+class _Positions:
+    """An ordered set in sorted blocks, so that an insertion shifts the entries of one block and not of the set."""
+
+    __slots__ = ("blocks", "size")
+
+    def __init__(self, position: int):
+        self.blocks, self.size = [[position]], 1
+
+    def insert(self, position: int) -> tuple[float, float]:
+        """Add a new position and give the ones before and after it. Where there is none, it is infinitely far."""
+        blocks = self.blocks
+        next_block = bisect_left(blocks, position, 1, key=_FIRST)
+        block = blocks[next_block - 1]
+        place = bisect_left(block, position)
+        before = block[place - 1] if place else -inf
+        after = block[place] if place < len(block) else blocks[next_block][0] if next_block < len(blocks) else inf
+        block.insert(place, position)
+        self.size += 1
+        if len(block) == 2 * _BLOCK_POSITIONS:
+            blocks.insert(next_block, block[_BLOCK_POSITIONS:])
+            del block[_BLOCK_POSITIONS:]
+        return before, after
+
+
 def _seeds(edges: Iterator[tuple[int, int, int]]) -> Iterator[tuple[int, int, int]]:
     """Unite classes along the edges, and yield (first position, distance, common prefix) of close new neighbours.
 
-    Every position points straight at its class, a sorted list. The smaller class joins the larger, so a position
-    moves only a logarithmic number of times.
+    Every position points straight at its class. The smaller class joins the larger, so a position moves only a
+    logarithmic number of times. Neighbours are new unless both come from the smaller class.
     """
-    classes: dict[int, list[int]] = {}
+    classes: dict[int, _Positions] = {}
     for shared, one, other in edges:
-        small, large = classes.setdefault(one, [one]), classes.setdefault(other, [other])
-        if len(small) > len(large):
+        small = classes.get(one) or classes.setdefault(one, _Positions(one))
+        large = classes.get(other) or classes.setdefault(other, _Positions(other))
+        if small.size > large.size:
             small, large = large, small
-        if len(small) < _MERGE_FROM:
-            for position in small:
-                insort(large, position)
-        else:
-            large += small
-            large.sort()
-        for position in small:
-            place = bisect_left(large, position)
-            for neighbour in large[place and place - 1 : place + 2]:
-                if classes[neighbour] is large and abs(neighbour - position) <= shared:
-                    yield min(neighbour, position), abs(neighbour - position), shared
-        for position in small:
+        moving = chain.from_iterable(small.blocks)
+        previous, position = -inf, next(moving)
+        while position < inf:
+            following = next(moving, inf)
+            before, after = large.insert(position)
             classes[position] = large
+            if before > previous and position - before <= shared:
+                yield before, position - before, shared
+            if after < following and after - position <= shared:
+                yield position, after - position, shared
+            previous, position = position, following

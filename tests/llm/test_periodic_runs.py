@@ -1,13 +1,15 @@
 """All texts are made up for the tests."""
 
 import random
+from bisect import bisect_left
+from math import inf
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from postsieve.llm import queries
+from postsieve.llm import periodic_runs, queries
 from postsieve.llm.arrays import Ragged
 from postsieve.llm.periodic_runs import find_runs, runs_in
 from tests.llm import brute_force
@@ -38,8 +40,10 @@ def test_runs_equal_brute_force_and_never_cross_documents(sequences, min_length)
     assert_runs_are_exact(sequences, min_length)
 
 
+@pytest.mark.parametrize("block_positions", [1, 3, periodic_runs._BLOCK_POSITIONS])
 @pytest.mark.parametrize("min_length", [2, 12])
-def test_texts_that_are_rich_in_nested_runs(min_length):
+def test_texts_that_are_rich_in_nested_runs(monkeypatch, min_length, block_positions):
+    monkeypatch.setattr(periodic_runs, "_BLOCK_POSITIONS", block_positions)
     shorter, fibonacci = [0], [0, 1]
     while len(fibonacci) < 2000:
         shorter, fibonacci = fibonacci, fibonacci + shorter
@@ -47,6 +51,22 @@ def test_texts_that_are_rich_in_nested_runs(min_length):
     assert_runs_are_exact([fibonacci, thue_morse, random.Random(1).choices((0, 1), k=3000)], min_length)
 
 
+def test_an_ordered_set_names_true_neighbours_and_keeps_its_blocks_short():
+    first, *others = random.Random(2).sample(range(50_000), 10_000)
+    positions, plain = periodic_runs._Positions(first), [-inf, first, inf]
+    for position in others:
+        plain.insert(place := bisect_left(plain, position), position)
+        assert positions.insert(position) == (plain[place - 1], plain[place + 1])
+    assert [position for block in positions.blocks for position in block] == plain[1:-1]
+    assert max(map(len, positions.blocks)) < 2 * periodic_runs._BLOCK_POSITIONS
+
+
+def test_a_thousand_equal_loops_in_one_text_are_each_a_run():
+    words = [word for loop in range(1, 1001) for word in [0] * 99 + [loop]]
+    found = runs_in(Ragged.from_lists(pa.array([words])), 12)
+    assert found.tolist() == [[0, start, 99, 1] for start in range(0, len(words), 100)]
+
+
 def test_a_run_keeps_its_first_period(make_docs):
     texts = {
         "so " + "ha ho\tho\n" * 4 + "ha end": ([(1, 13, 3)], "so ha ho ho end"),
