@@ -8,7 +8,7 @@ Tasks open the files themselves, so the folder must be on a shared mount, HDFS,
 """
 
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -93,6 +93,16 @@ class TokenShards:
         """The ``position, token_id, doc_id, offset`` of every occurrence of these tokens."""
         return self._ask_all(partial(_occurrences, sorted(set(token_ids))), _PLACES)
 
+    def find_phrase(self, token_ids: Sequence[int]) -> DataFrame:
+        """The ``position, doc_id, offset`` at which these tokens follow one another within a document.
+
+        Each shard selects the phrase's rarest token and looks up only the positions around it. Occurrences may
+        overlap. An empty phrase is refused.
+        """
+        if not len(token_ids):
+            raise ValueError("A phrase has at least one token")
+        return self._ask_all(partial(_phrase_starts, list(token_ids)), _PLACES).drop("token_id")
+
     def tokens_at(self, positions: DataFrame) -> DataFrame:
         """The ``token_id, doc_id, offset`` at each distinct ``position``. Nulls and positions outside give no row."""
         bands = f"explode(sequence(first_token DIV {_STEP}, (first_token + n_tokens - 1) DIV {_STEP})) AS band"
@@ -173,12 +183,26 @@ def _counts(token_ids: list[int], matrix: WaveletMatrix, shard: dict) -> Iterato
 
 def _occurrences(token_ids: list[int], matrix: WaveletMatrix, shard: dict) -> Iterator[pa.RecordBatch]:
     for token in token_ids:
-        count = matrix.count(token)
-        for first in range(0, count, _STEP):
-            positions = matrix.select(token, np.arange(first, min(first + _STEP, count)))
+        for positions in _positions_of(matrix, token):
             yield _places(matrix, shard, positions, np.full(len(positions), token))
 
 
+def _phrase_starts(phrase: list[int], matrix: WaveletMatrix, shard: dict) -> Iterator[pa.RecordBatch]:
+    counts, bounds = {token: matrix.count(token) for token in set(phrase)}, matrix.doc_offsets
+    anchor, *others = sorted(range(len(phrase)), key=lambda place: counts[phrase[place]])
+    for positions in _positions_of(matrix, phrase[anchor]):
+        owners, starts = np.searchsorted(bounds, positions, "right") - 1, positions - anchor
+        starts = starts[(starts >= bounds[owners]) & (starts + len(phrase) <= bounds[owners + 1])]
+        for place in others:
+            starts = starts[matrix.access(starts + place) == phrase[place]]
+        yield _places(matrix, shard, starts, np.full(len(starts), phrase[0]))
+
+
+def _positions_of(matrix: WaveletMatrix, token: int) -> Iterator[np.ndarray]:
+    count = matrix.count(token)
+    return (matrix.select(token, np.arange(first, min(first + _STEP, count))) for first in range(0, count, _STEP))
+
+
 def _accessed(matrix: WaveletMatrix, shard: dict) -> Iterator[pa.RecordBatch]:
     positions = np.array(shard["positions"], np.int64) - shard["first_token"]
     yield _places(matrix, shard, positions, matrix.access(positions))
