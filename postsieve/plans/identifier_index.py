@@ -1,13 +1,14 @@
 """Keeps a store's identifiers laid out by hash, so that a duplicate check does not read them all.
 
 The index is a bucketed table of every identifier that was registered, or carried by an event, when it was built.
-A batch probes it and scans only what has been appended since. Ingestion builds it anew whenever those scans have
-together cost about as much as that does.
+A batch probes it and scans only what has been appended since. Ingestion merges that into the index, bucket by
+bucket, whenever those scans have together cost about as much as the merge does.
 """
 
 import logging
 import uuid
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.operators.dedupe import IDENTIFIER_HASH, History
@@ -29,7 +30,7 @@ BUCKET_ROWS = 100_000
 # Less than this is scanned faster than an index is opened. A folder costs as much to open as a megabyte to read.
 LEAST_INDEXED_BYTES = 32 << 20
 FOLDER_BYTES = 1 << 20
-# Shuffling and writing a byte costs about as much as scanning it this often.
+# Merging and writing a byte costs about as much as scanning it this often.
 REBUILD_COST = 4
 
 _MEASURED = "loose_identifiers"
@@ -52,22 +53,36 @@ def index_folder(store: Store) -> str | None:
 
 
 def build_index(store: Store, buckets: int | None = None) -> None:
-    """Index all identifiers, by default in one bucket per ``BUCKET_ROWS``, but no fewer than there are cores."""
+    """Index all identifiers. Those that are indexed already are shuffled only if the number of buckets changes."""
     history = history_of(store)
-    known = history.identifiers.unionByName(stored_event_identifiers(history.events))
-    if history.index is not None:
-        known = known.unionByName(history.index.rows.drop("hash"))
-    cores = store.spark.sparkContext.defaultParallelism
-    buckets = buckets or min(max(known.count() // BUCKET_ROWS, cores), MOST_BUCKETS)
-
+    buckets = buckets or bucket_count(history)
     folder = f"{INDEX}/{uuid.uuid4().hex}"
-    first_holders = known.groupBy("kind", "value").agg(F.min("event_id").alias("event_id"))
-    write_buckets(first_holders.selectExpr("*", IDENTIFIER_HASH), f"{store.path}/{folder}", "hash", buckets)
+    write_buckets(first_holders(history, buckets), f"{store.path}/{folder}", "hash", buckets)
     entry = {"folder": folder, "buckets": buckets, "bytes": Folder(store.spark, f"{store.path}/{folder}").size()}
     store.commit({INDEX: entry, LAST_UNREGISTERED: NO_EVENT}, _READER.caught_up(store))
     log.info("Indexed the identifiers in %d buckets", buckets)
 
 
+def bucket_count(history: History) -> int:
+    """One bucket per ``BUCKET_ROWS``, but no fewer than there are cores. An index keeps its own until they double."""
+    index, cores = history.index, history.events.sparkSession.sparkContext.defaultParallelism
+    rows = _loose_rows(history).count() + (index.rows.count() if index else 0)
+    wanted = max(rows // BUCKET_ROWS, cores)
+    return index.buckets if index and wanted < 2 * index.buckets else min(wanted, MOST_BUCKETS)
+
+
+def first_holders(history: History, buckets: int) -> DataFrame:
+    """Each identifier with its ``hash`` and the lowest ``event_id`` that holds it, in one partition per bucket."""
+    known, index = _loose_rows(history).repartition(buckets, "hash"), history.index
+    if index:
+        known = known.unionByName(index.rows if index.buckets == buckets else index.rows.repartition(buckets, "hash"))
+    return known.groupBy("hash", "kind", "value").agg(F.min("event_id").alias("event_id"))
+
+
+def _loose_rows(history: History) -> DataFrame:
+    return history.identifiers.unionByName(stored_event_identifiers(history.events)).selectExpr("*", IDENTIFIER_HASH)
+
+
 def refresh_index(store: Store) -> Change:
     """``build_index`` if it is due. Each batch since the last one has scanned, on average, half of what is loose.
 

@@ -55,6 +55,47 @@ def test_a_large_batch_shuffles_none_of_the_history(probe, configure, partitions
     assert "Exchange" not in above_index and "Exchange hashpartitioning" in claims_side
 
 
+def register(store, first: int, stop: int, id_shift: int = 0) -> None:
+    columns = ("'message_id' AS kind", "string(id) AS value", f"id + {id_shift} AS event_id")
+    store.commit(batches.append(store, IDENTIFIERS, store.spark.range(first, stop).selectExpr(*columns)))
+
+
+def rows_shuffled_by(spark, action) -> int:
+    context = spark.sparkContext._jsc.sc()
+    first_job = context.dagScheduler().numTotalJobs()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
+def test_a_merge_shuffles_only_new_identifiers_until_the_buckets_have_doubled(spark, store, monkeypatch):
+    buckets = max(BUCKETS, spark.sparkContext.defaultParallelism)
+    size = 100 * buckets
+    monkeypatch.setattr(identifier_index, "BUCKET_ROWS", 100)
+
+    def merge() -> tuple[int, int]:
+        shuffled = rows_shuffled_by(spark, partial(identifier_index.build_index, store))
+        return shuffled, len(identifier_index.history_of(store).index.rows.inputFiles())
+
+    register(store, 0, size)
+    identifier_index.build_index(store)
+    register(store, size - 50, size + 50, id_shift=1_000_000)
+    shuffled, files = merge()
+    assert 100 <= shuffled < size / 10 and files == buckets
+
+    claims = spark.range(size - 1, size + 1).selectExpr("'message_id' AS kind", "string(id) AS value")
+    found = identifier_index.history_of(store).holders_near(claims, events.IDENTIFIER_KINDS)
+    assert column(found, "event_id", "event_id") == [size - 1, size + 1_000_000]
+
+    register(store, size + 50, 2 * size)
+    shuffled, files = merge()
+    assert 2 * size <= shuffled < 3 * size and files == 2 * buckets
+    indexed = identifier_index.history_of(store).index.rows
+    assert sorted(int(row.value) for row in indexed.collect()) == list(range(2 * size))
+
+
 @pytest.mark.parametrize("buckets", [1, BUCKETS])
 def test_ingestion_indexes_when_it_is_due_and_still_finds_every_duplicate(spark, tmp_path, monkeypatch, buckets):
     monkeypatch.setattr(identifier_index, "build_index", partial(identifier_index.build_index, buckets=buckets))
