@@ -1,7 +1,8 @@
 """Tables that only grow, such as events and logs: each is one Parquet table, partitioned by ``batch``.
 
 The store's record holds just the number of the last committed batch, so it does not grow with the table. A job that
-dies leaves its partition behind. The next job takes the following number, and notes the skipped range as abandoned.
+dies leaves its partition behind. The next job takes the following number, and notes the skipped range as abandoned
+until a compaction has passed it.
 
 The functions that write return a change for ``Store.commit``; until then, nobody sees their rows.
 """
@@ -29,7 +30,9 @@ def append(store: Store, table: Table, rows: DataFrame) -> Change:
     number = next(number for number in count(last + 1) if not partitions.exists(f"batch={number}"))
     table.conform(rows).write.parquet(f"{partitions.path}/batch={number}")
     skipped = [[last + 1, number]] if number > last + 1 else []
-    return {f"{table.name}.batches": [number, [*abandoned, *skipped]]}
+    first_read = store.record.get(f"{table.name}.folded", 0) + 1
+    in_the_way = [[start, stop] for start, stop in abandoned if stop > first_read]
+    return {f"{table.name}.batches": [number, [*in_the_way, *skipped]]}
 
 
 def append_all(store: Store, tables: Mapping[Table, DataFrame]) -> list[Change]:

@@ -51,6 +51,17 @@ def test_a_batch_that_was_never_committed_stays_unseen_and_is_listed_as_unused(s
     assert upkeep.unused_folders(store) == [f"{store.path}/{EVENTS.name}/batches/batch=2"]
 
 
+def test_the_record_forgets_failed_batches_that_a_compaction_has_passed(store):
+    reader = batches.Reader(EVENTS, "test")
+    for event_id in (1, 2, 3):
+        new_event(store, -event_id)
+        store.commit(new_event(store, event_id), reader.caught_up(store))
+    upkeep.compact(store)
+    store.commit(new_event(store, 4))
+    assert store.record[f"{EVENTS.name}.batches"] == [7, [[5, 6]]]
+    assert (ids_in(store.newest().read(EVENTS)), ids_in(reader.unread(store))) == ([1, 2, 3, 4], [3, 4])
+
+
 def test_a_commit_in_which_one_table_fails_changes_no_table(spark, store):
     doomed = frame(spark, EVENTS, [event(1)]).where("assert_true(id = 2, 'staged failure') IS NULL")
     with pytest.raises(Exception, match="staged failure"):
