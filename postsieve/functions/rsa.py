@@ -3,12 +3,14 @@
 Spark computes the digest, so only the digest, the signature and the key cross to Python.
 """
 
-from functools import cache
+from collections.abc import Callable
+from functools import cache, partial
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from postsieve.functions.powers import fastest_power
 from postsieve.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -24,14 +26,15 @@ def signature_matches(signature: Column, digest: Column, modulus: Column | str,
     """Whether the signature was made over the digest with that key; false where anything is null."""
 
     def check_batch(signatures: pa.Array, digests: pa.Array, moduli: pa.Array, exponents: pa.Array) -> pa.Array:
-        check_once = cache(_verify)
         rows = zip(signatures.to_pylist(), digests.to_pylist(), moduli.to_pylist(), exponents.to_pylist())
-        return pa.array([None not in row and check_once(*row) for row in rows], pa.bool_())
+        with fastest_power() as power:
+            check_once = cache(partial(_verify, power))
+            return pa.array([None not in row and check_once(*row) for row in rows], pa.bool_())
 
     return F.arrow_udf(check_batch, "boolean")(signature, digest, modulus, exponent)
 
 
-def _verify(signature: bytes, digest: bytes, modulus: bytes, exponent: int) -> bool:
+def _verify(power: Callable, signature: bytes, digest: bytes, modulus: bytes, exponent: int) -> bool:
     """Build the block that a true signature opens to and compare it whole. Parsing the padding invites forgeries."""
     modulus = modulus.lstrip(b"\0")
     content = DIGEST_INFO[len(digest)] + digest
@@ -39,4 +42,4 @@ def _verify(signature: bytes, digest: bytes, modulus: bytes, exponent: int) -> b
     if padding < 8 or exponent < 1 or len(signature) != len(modulus) or signature >= modulus:
         return False
     block = b"\0\1" + b"\xff" * padding + b"\0" + content
-    return pow(int.from_bytes(signature), exponent, int.from_bytes(modulus)) == int.from_bytes(block)
+    return power(signature, exponent, modulus) == block
