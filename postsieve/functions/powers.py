@@ -27,7 +27,7 @@ _PROTOTYPES = {
 
 
 def plain_power(base: bytes, exponent: int, modulus: bytes) -> bytes:
-    """``base`` to a positive 64-bit power, modulo a number above 0. All are big-endian, the result as long as that."""
+    """``base`` to a positive 64-bit power, modulo a number above 0, in as many big-endian bytes as the modulus."""
     return pow(int.from_bytes(base), exponent, int.from_bytes(modulus)).to_bytes(len(modulus))
 
 
