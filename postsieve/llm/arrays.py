@@ -114,6 +114,14 @@ def places_in_runs(starts: np.ndarray) -> np.ndarray:
     return indices - np.maximum.accumulate(np.where(starts, indices, 0))
 
 
+def has_equal(values: np.ndarray) -> np.ndarray:
+    """Marks each element whose value occurs more than once."""
+    order = values.argsort()
+    firsts, marks = run_starts(values[order]), np.empty(len(values), bool)
+    marks[order] = ~(firsts & np.roll(firsts, -1))
+    return marks
+
+
 def combine_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each ordered pair of unsigned 64-bit numbers."""
     golden_ratio = np.uint64(0x9E3779B97F4A7C15)

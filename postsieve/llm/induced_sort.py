@@ -3,8 +3,8 @@
 See Bingmann, Fischer and Osipov, "Inducing suffix and LCP arrays in external memory", 2013. A suffix is large or
 small as it compares with the next one, and a small suffix after a large one is a valley. From the order of the
 valleys, an ascending sweep induces that of the large suffixes, and a descending sweep then that of the small ones.
-The valleys are ordered by naming the stretches between them, which takes the same two sweeps, and sorting the
-suffixes of the text of names, which is at most half as long.
+The valleys are ordered by naming the stretches between them, and sorting the suffixes of the text of names, which is
+at most half as long. Stretches that fit in memory are sorted as strings; otherwise they take the same two sweeps.
 
 The suffix array is never held. Each sweep is a priority queue of (bucket and arrival, position, common prefix)
 tuples that spills to disk, and hands its output to the next as a stream of blocks.
@@ -15,8 +15,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-from postsieve.llm.arrays import run_starts
-from postsieve.llm.spill_queue import SpillQueue, SpillSpace
+from postsieve.llm.arrays import places_in_runs, run_starts
+from postsieve.llm.spill_queue import ITEM_BYTES, SpillQueue, SpillSpace
 from postsieve.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -69,6 +69,8 @@ def _valleys_and_end(text: np.ndarray, block: int) -> Iterator[np.ndarray]:
 
 def _name_stretches(text: np.ndarray, bounds: np.ndarray, space: SpillSpace) -> tuple[np.ndarray, bool]:
     """A number for the stretch from each valley to the next that sorts as it does, and whether all differ."""
+    if len(text) * ITEM_BYTES <= space.memory_bytes:
+        return _name_in_memory(text, bounds)
     valleys, step = bounds[:-1], space.block_items
     parts = (valleys[start : start + step].astype(np.int64) for start in range(0, len(valleys), step))
     large = _sweep(text, (Suffixes(part, 0 * part) for part in parts), 0, space, descending=False, emit="induced")
@@ -84,6 +86,33 @@ def _name_stretches(text: np.ndarray, bounds: np.ndarray, space: SpillSpace) ->
     return names, name == 0
 
 
+def _name_in_memory(text: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, bool]:
+    """Sorts stretches by as many symbols as fit in a number, and those that still tie by the next ones.
+
+    A stretch that begins a longer one is the larger of the two, since it ends in a valley where the other falls on.
+    """
+    symbols = np.zeros(len(text) + 1, np.uint32)
+    symbols[:-1] = text - text.min()
+    symbols[:-1] += 1
+    ended = int(symbols.max()) + 1
+    bits, done = ended.bit_length(), 0
+    smaller, tied = np.zeros(len(bounds) - 1, np.int32), np.arange(len(bounds) - 1, dtype=np.int32)
+    while len(tied):
+        keys, firsts, lasts = smaller[tied].astype(np.int64), bounds[tied], bounds[1:][tied]
+        for _ in range((63 - int(keys.max()).bit_length()) // bits):
+            following = np.where(firsts + done > lasts, ended, symbols.take(firsts + done, mode="clip"))
+            keys <<= bits
+            keys |= following
+            done += 1
+        order = keys.argsort()
+        tied, new = tied[order], run_starts(keys[order])
+        smaller[tied] += places_in_runs(run_starts(smaller[tied])) - places_in_runs(new)
+        tied = tied[~(new & np.append(new[1:], True)) & (following != ended)[order]]
+    used = np.zeros(len(smaller), bool)
+    used[smaller] = True
+    return np.cumsum(used, dtype=np.int32)[smaller] - 1, bool(used.all())
+
+
 def _by_unique_name(names: np.ndarray, space: SpillSpace) -> Iterator[Suffixes]:
     order, step = space.zeros(len(names), np.int32), space.block_items
     for start in range(0, len(names), step):

@@ -53,17 +53,30 @@ def cut_segments(texts: Ragged, window: int) -> Segments:
     return Segments(owners, starts - texts.offsets[owners], counts, own_anchors, np.isin(own_anchors, recurring))
 
 
+def hash_windows(data: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
+    """A hash of the ``window`` bytes from each of the ascending ``starts``, of which there is at least one."""
+    hashes = np.empty(len(starts), np.int64)
+    for start in range(starts[0], starts[-1] + 1, CHUNK_WINDOWS):
+        part = slice(*starts.searchsorted([start, start + CHUNK_WINDOWS]))
+        hashes[part] = _hash_substrings(data[start : start + CHUNK_WINDOWS + window], window)[starts[part] - start]
+    return hashes
+
+
+def _hash_substrings(data: np.ndarray, length: int) -> np.ndarray:
+    width = 8 if length >= 8 else 1
+    words = np.ndarray(len(data) - width + 1, f"<u{width}", data, strides=(1,)).astype(np.uint64)
+    return _widen(words, width, length, combine_hashes).view(np.int64)
+
+
 def _scan_anchors(data: np.ndarray, window: int, anchor_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The windows whose anchor differs from that of the window before, those anchors, and the anchors that recur.
 
     An anchor recurs if it occurs twice at a distance that two windows of one segment can have.
     """
     places, anchors, recurring = ([np.zeros(0, np.int64)] for _ in range(3))
-    width = 8 if anchor_bytes >= 8 else 1
     for start in range(0, len(data) - window + 1, CHUNK_WINDOWS):
         chunk = data[start : start + CHUNK_WINDOWS + 2 * window]
-        words = np.ndarray(len(chunk) - width + 1, f"<u{width}", chunk, strides=(1,)).astype(np.uint64)
-        hashes = _widen(words, width, anchor_bytes, combine_hashes).view(np.int64)
+        hashes = _hash_substrings(chunk, anchor_bytes)
         smallest = _widen(hashes, anchor_bytes, window, np.minimum, overlap=anchor_bytes - 1)
         changed = np.flatnonzero(run_starts(smallest[:CHUNK_WINDOWS]))
         places.append(start + changed)

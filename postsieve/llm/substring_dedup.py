@@ -11,8 +11,9 @@ an empty one.
 1. Texts are cut into segments, such that equal windows lie in segments with the same anchor. Only hashes are
    shuffled. A segment that equals an earlier one is repeated as a whole, and one that is otherwise alone under its
    anchor holds nothing that occurs elsewhere.
-2. The bytes of the remaining segments are dealt into shards by anchor. Each shard is suffix-sorted by external
-   induction, and suffixes that share ``window`` bytes are the occurrences of one window.
+2. The bytes of the remaining segments are dealt into shards by anchor. The larger a corpus, the more of them share
+   just a phrase, so each is trimmed to the windows whose hash occurs again. Each shard is then suffix-sorted by
+   external induction, and suffixes that share ``window`` bytes are the occurrences of one window.
 3. An anchor so common that it would swamp its shard is split by window instead, which no text can make uneven.
 """
 
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 
 from postsieve.llm.arrays import (
     Ragged,
+    has_equal,
     map_batches,
     places_in_runs,
     run_starts,
@@ -40,7 +42,7 @@ from postsieve.llm.arrays import (
 from postsieve.llm.bloom import filter_of
 from postsieve.llm.columns import stow, unstow, whole_text
 from postsieve.llm.induced_sort import descending_suffixes
-from postsieve.llm.segments import cut_segments
+from postsieve.llm.segments import cut_segments, hash_windows
 from postsieve.llm.spill_queue import SpillSpace
 from postsieve.operators.broadcasts import broadcast_if_small
 from postsieve.operators.skew import SaltedGroups
@@ -61,6 +63,7 @@ SKEW_FACTOR = 2
 _OPEN, _COPY, _CONTESTED = 0, 1, 2
 _DOCUMENT = ["doc", "version"]
 _RUN = [*_DOCUMENT, "start", "windows"]
+_SEGMENT = [*_RUN, "anchor"]
 _RUN_SCHEMA = "doc bigint, version bigint, start bigint, windows bigint"
 _REMOVED = "array<struct<start: bigint, end: bigint>>"
 
@@ -126,7 +129,7 @@ def _repeated_runs(texts: DataFrame, window: int, shard_bytes: int, queue_bytes:
     sort_shard = partial(_sort_shard, window, Folder(spark, shared_folder(spark)).path, queue_bytes)
     sharded = contested.join(crowded, "anchor", "left_anti").repartition(shards, "anchor")
     return (
-        map_batches(sharded, sort_shard, _RUN_SCHEMA)
+        map_batches(sharded.sortWithinPartitions("anchor"), sort_shard, _RUN_SCHEMA)
         .union(_group_by_window(contested.join(crowded, "anchor", "left_semi"), window))
         .union(notable.where(F.col("state") == _COPY).select(*_RUN))
     )
@@ -208,7 +211,7 @@ def _sort_shard(
     window: int, folder: str, queue_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     with SpillSpace(folder, queue_bytes) as space:
-        text, segments = _load_shard(batches, space)
+        text, segments = _load_shard(_trimmed(*_load_shard(batches, space), window, space), space)
         repeated = _repeated_positions(text, segments, window, space)
         step = max(space.block_items // window, 1)
         for some in (segments[first : first + step] for first in range(0, len(segments), step)):
@@ -223,17 +226,39 @@ def _sort_shard(
 
 def _load_shard(batches: Iterator[pa.RecordBatch], space: SpillSpace) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a shard's segments end to end, and a record of each segment with its ``offset`` in them."""
-    record = np.dtype([(name, np.int64) for name in (*_RUN, "offset")])
+    record = np.dtype([(name, np.int64) for name in (*_SEGMENT, "offset")])
     text, segments, size, count = space.zeros(0, np.uint8), space.zeros(0, record), 0, 0
     for batch in batches:
         data = Ragged.from_bytes(batch["data"])
-        records = np.stack([*(batch[name].to_numpy() for name in _RUN), size + data.offsets[:-1]], axis=1)
+        records = np.stack([*(batch[name].to_numpy() for name in _SEGMENT), size + data.offsets[:-1]], axis=1)
         text = space.extended(text, size, data.values)
         segments = space.extended(segments, count, records.view(record)[:, 0])
         size, count = size + len(data.values), count + len(data)
     return text[:size], segments[:count]
 
 
+def _trimmed(text: np.ndarray, segments: np.ndarray, window: int, space: SpillSpace) -> Iterator[pa.RecordBatch]:
+    """Each segment from the first to the last of its windows that may occur twice, if it has any.
+
+    Segments come in the order of their anchors, and are compared in blocks. An anchor that spans two is left whole.
+    """
+    step = max(space.memory_bytes // (8 * window), 1)
+    for first in range(0, len(segments), step):
+        some = segments[first : first + step]
+        places = Ragged.from_lengths(spans(some["offset"], some["windows"]), some["windows"])
+        beside = [segments["anchor"][index] for index in (first - 1, first + step) if 0 <= index < len(segments)]
+        spanning = np.repeat(np.isin(some["anchor"], beside), some["windows"])
+        places = places.where(spanning | has_equal(hash_windows(text, places.values, window)))
+        left = np.flatnonzero(places.lengths)
+        for part in slices(some["windows"][left] + window):
+            own = some[left[part]]
+            firsts, lasts = places.values[places.offsets[left[part]]], places.values[places.offsets[left[part] + 1] - 1]
+            own["start"] += firsts - own["offset"]
+            own["windows"], lengths = lasts - firsts + 1, lasts - firsts + window
+            pieces = Ragged.from_lengths(text[spans(firsts, lengths)], lengths)
+            yield pa.record_batch({name: own[name] for name in _SEGMENT} | {"data": pieces.to_binary()})
+
+
 def _repeated_positions(text: np.ndarray, segments: np.ndarray, window: int, space: SpillSpace) -> np.ndarray:
     """Marks each occurrence of a window but the earliest. Suffixes that run past their segment's end are ignored."""
     repeated, offsets = space.zeros(len(text), bool), space.concatenate([segments["offset"]], np.int64)

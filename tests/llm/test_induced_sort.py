@@ -32,6 +32,14 @@ def test_suffixes_and_common_prefixes_of_repetitive_texts(tmp_path_factory, part
         assert_sorted_like_brute_force(b"".join(parts) * 2, depth, space)
 
 
+@settings(deadline=None, max_examples=60)
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=40), st.integers(1, 30))
+def test_stretches_that_do_not_fit_in_memory_give_the_same_order(tmp_path_factory, parts, depth):
+    with pytest.MonkeyPatch.context() as patch, SpillSpace(str(tmp_path_factory.getbasetemp()), 1 << 20) as space:
+        patch.setattr(induced_sort, "ITEM_BYTES", 2 * space.memory_bytes)
+        assert_sorted_like_brute_force(b"".join(parts) * 2, depth, space)
+
+
 @pytest.mark.parametrize("front, bulk", [(256, 1 << 18), (1 << 14, 500)])
 def test_a_text_larger_than_memory_is_sorted_through_files(tmp_path, monkeypatch, front, bulk):
     monkeypatch.setattr(spill_queue, "FRONT_ITEMS", front)

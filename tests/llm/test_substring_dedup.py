@@ -2,9 +2,13 @@ import hashlib
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from postsieve.llm import queries
+from postsieve.llm import queries, substring_dedup
+from postsieve.llm.arrays import Ragged
+from postsieve.llm.segments import cut_segments
 from postsieve.llm.substring_dedup import remove_repeats, without_repeats
 from tests.llm import support
 from tests.llm.support import edited, odd_documents, prose
@@ -53,6 +57,37 @@ def test_removal_equals_brute_force(make_docs, window, shard_bytes, queue_bytes)
     support.assert_clashing_columns_kept(results[0], replaced=["Kept"])
 
 
+def repeats_in_one_shard(texts: list[bytes], folder, queue_bytes: int) -> set[tuple[int, int]]:
+    """The text and start of each window that is found repeated when all segments go to the same shard."""
+    docs, starts, windows, anchors, _ = cut_segments(Ragged.from_bytes(pa.array(texts)), 100)
+    data = [texts[doc][start : start + count + 99] for doc, start, count in zip(docs, starts, windows)]
+    shard = pa.record_batch(dict(doc=docs, version=0 * docs, start=starts, windows=windows, anchor=anchors, data=data))
+    found = substring_dedup._sort_shard(100, str(folder), queue_bytes, iter([shard.sort_by("anchor")]))
+    runs = (run for batch in found for run in batch.to_pylist())
+    return {(run["doc"], run["start"] + step) for run in runs for step in range(run["windows"])}
+
+
+def test_texts_that_share_only_a_phrase_are_not_suffix_sorted(tmp_path, monkeypatch):
+    draw, sort, sorted_bytes = random.Random(5), substring_dedup.descending_suffixes, []
+    phrase, passage = draw.randbytes(80), draw.randbytes(100)
+    texts = [draw.randbytes(60) + phrase + draw.randbytes(60) for _ in range(300)]
+    texts += [b"ab" + passage + b"c", b"d" + passage + b"ef"]
+
+    def recording_sort(text: np.ndarray, *settings):
+        sorted_bytes.append(text.tobytes())
+        return sort(text, *settings)
+
+    monkeypatch.setattr(substring_dedup, "descending_suffixes", recording_sort)
+    assert repeats_in_one_shard(texts, tmp_path, 1 << 22) == {(301, 1)}
+    assert sorted_bytes == [passage * 2]
+
+
+@pytest.mark.parametrize("queue_bytes", [800, 2_400])
+def test_repeats_are_found_across_the_blocks_of_a_shard(tmp_path, queue_bytes):
+    passage = random.Random(6).randbytes(180)
+    assert repeats_in_one_shard([passage, passage], tmp_path, queue_bytes) == {(1, start) for start in range(81)}
+
+
 def test_cut_texts_stay_valid_and_emptied_ones_go(make_docs):
     passage = prose(4, 40)
     # The pairs "é" and "ĩ", and "ä" and "ö", share their last and their first byte.
