@@ -81,13 +81,21 @@ def _scan_anchors(data: np.ndarray, window: int, anchor_bytes: int) -> tuple[np.
         changed = np.flatnonzero(run_starts(smallest[:CHUNK_WINDOWS]))
         places.append(start + changed)
         anchors.append(smallest[changed])
-        low = np.flatnonzero(hashes <= smallest.max())
-        low = low[hashes[low].argsort(kind="stable")]
-        recurring.append(hashes[low[1:][(np.diff(hashes[low]) == 0) & (np.diff(low) <= window - anchor_bytes)]])
+        recurring.append(_recurring(hashes, np.flatnonzero(hashes <= smallest.max()), window - anchor_bytes))
     places, anchors = np.concatenate(places), np.concatenate(anchors)
     return places[run_starts(anchors)], anchors[run_starts(anchors)], np.concatenate(recurring)
 
 
+def _recurring(hashes: np.ndarray, places: np.ndarray, distance: int) -> np.ndarray:
+    """The hashes at these places that occur at another within the distance, and very rarely one more.
+
+    A place stands in for the lowest bits of its hash, since plain numbers sort much faster than pairs.
+    """
+    mask = (1 << len(hashes).bit_length()) - 1
+    marks = np.sort(hashes[places] & ~mask | places)
+    return hashes[marks[1:][np.diff(marks).view(np.uint64) <= distance] & mask]
+
+
 def _widen(values: np.ndarray, width: int, wanted: int, combine: Callable, overlap: int = 0) -> np.ndarray:
     """Turn a value for every ``width`` bytes into one for every ``wanted`` bytes, by combining shifted pairs."""
     while width < wanted:

@@ -1,6 +1,7 @@
 import hashlib
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -88,6 +89,23 @@ def test_repeats_are_found_across_the_blocks_of_a_shard(tmp_path, queue_bytes):
     assert repeats_in_one_shard([passage, passage], tmp_path, queue_bytes) == {(1, start) for start in range(81)}
 
 
+def test_hashes_are_shuffled_in_few_rows_and_in_buckets_that_do_not_grow(make_docs, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "BUCKET_SEGMENTS", 2_000)
+    for count in (40, 160):
+        docs = make_docs([(seed, prose(seed % 2 * seed, 3_000)) for seed in range(count)])
+        texts = docs.selectExpr("doc_id AS doc", "0L AS version", "binary(text) AS data")
+        packed, segments = substring_dedup._hashes_by_bucket(texts, 100).collect(), Counter()
+        for row in packed:
+            segments[row.bucket] += len(row.records) // substring_dedup._HASHED.itemsize
+        assert len(packed) < segments.total() / 50
+        assert max(segments.values()) < 3_000
+
+
+def test_texts_shorter_than_a_window_stay_whole(make_docs):
+    kept = remove_repeats(make_docs([(1, "same"), (2, "same"), (3, None)])).select("doc_id", "kept")
+    assert dict(kept.collect()) == {1: b"same", 2: b"same", 3: b""}
+
+
 def test_cut_texts_stay_valid_and_emptied_ones_go(make_docs):
     passage = prose(4, 40)
     # The pairs "é" and "ĩ", and "ä" and "ö", share their last and their first byte.
