@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from postsieve.functions.sliced import OBJECT_SLICE_BYTES, sliced_udf
 from postsieve.functions.text import clean
 from postsieve.shipping import ship_with_tasks
 
@@ -66,7 +67,7 @@ def decoded_body(raw: Column) -> Column:
         decode_once = cache(_readable_text)
         return pa.array([decode_once(message) if message else None for message in messages.to_pylist()], pa.string())
 
-    return F.arrow_udf(decode_batch, "string")(raw)
+    return sliced_udf(decode_batch, "string", OBJECT_SLICE_BYTES)(raw)
 
 
 def report_blocks(raw: Column | str) -> Column:

@@ -9,7 +9,8 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from postsieve.llm.arrays import Ragged, sliced_udf, struct_of
+from postsieve.functions.sliced import sliced_udf
+from postsieve.llm.arrays import Ragged, struct_of
 from postsieve.llm.prefix_table import Vocabulary
 from postsieve.llm.words import TokenCache, Words
 from postsieve.shipping import broadcast_with_code, ship_with_tasks

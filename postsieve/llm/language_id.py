@@ -17,7 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postsieve.llm.arrays import SLICE_BYTES, Ragged, combine_hashes, run_starts, sliced_udf, struct_of
+from postsieve.functions.sliced import SLICE_BYTES, sliced_udf
+from postsieve.llm.arrays import Ragged, combine_hashes, run_starts, struct_of
 from postsieve.llm.columns import stow, unstow
 from postsieve.llm.crf import Features, fit_weights, marginals, potentials_of
 from postsieve.llm.words import Words, split_words, to_strings

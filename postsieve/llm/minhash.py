@@ -18,7 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postsieve.llm.arrays import Ragged, combine_hashes, slices, spans
+from postsieve.functions.sliced import slices
+from postsieve.llm.arrays import Ragged, combine_hashes, spans
 from postsieve.llm.bloom import filter_of
 from postsieve.llm.columns import id_order, sha256, stow, unstow, whole_text
 from postsieve.llm.similarity import BLOCK_ROWS, SetMeasure, similarity_classes

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from postsieve.llm.arrays import Ragged, map_batches, sizes_of, slices, spans
+from postsieve.functions.sliced import map_batches, sizes_of, slices
+from postsieve.llm.arrays import Ragged, spans
 from postsieve.llm.words import TokenCache, split_words, to_strings
 from postsieve.operators.broadcasts import broadcast_if_small
 from postsieve.operators.ordering import number_rows

@@ -22,7 +22,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from postsieve.llm.arrays import Ragged, places_in_runs, run_starts, sliced_udf, struct_of
+from postsieve.functions.sliced import sliced_udf
+from postsieve.llm.arrays import Ragged, places_in_runs, run_starts, struct_of
 from postsieve.llm.columns import stow, unstow
 from postsieve.llm.words import Words, split_words
 from postsieve.shipping import ship_with_tasks

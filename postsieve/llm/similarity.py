@@ -23,7 +23,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postsieve.llm.arrays import Ragged, sliced_udf, struct_of
+from postsieve.functions.sliced import sliced_udf
+from postsieve.llm.arrays import Ragged, struct_of
 from postsieve.llm.columns import id_order, sha256, whole_text
 from postsieve.llm.crowds import thin_out
 from postsieve.llm.tiles import TILE, deal_into_tiles, spanning_links, whole_tiles

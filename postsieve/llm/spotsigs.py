@@ -22,7 +22,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postsieve.llm.arrays import Ragged, combine_hashes, places_in_runs, run_starts, sliced_udf, struct_of
+from postsieve.functions.sliced import sliced_udf
+from postsieve.llm.arrays import Ragged, combine_hashes, places_in_runs, run_starts, struct_of
 from postsieve.llm.similarity import BLOCK_ROWS, SetMeasure, similarity_classes
 from postsieve.llm.words import Words, hash_words, split_words
 from postsieve.operators.skew import SaltedGroups

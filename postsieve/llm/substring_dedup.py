@@ -27,19 +27,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postsieve.llm.arrays import (
-    Ragged,
-    combine_hashes,
-    has_equal,
-    map_batches,
-    places_in_runs,
-    run_starts,
-    sizes_of,
-    sliced_udf,
-    slices,
-    spans,
-    struct_of,
-)
+from postsieve.functions.sliced import map_batches, sizes_of, sliced_udf, slices
+from postsieve.llm.arrays import Ragged, combine_hashes, has_equal, places_in_runs, run_starts, spans, struct_of
 from postsieve.llm.bloom import filter_of
 from postsieve.llm.columns import stow, unstow, whole_text
 from postsieve.llm.induced_sort import descending_suffixes

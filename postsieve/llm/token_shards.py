@@ -17,7 +17,8 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postsieve.llm.arrays import Ragged, map_batches, sizes_of, slices
+from postsieve.functions.sliced import map_batches, sizes_of, slices
+from postsieve.llm.arrays import Ragged
 from postsieve.llm.columns import whole_text
 from postsieve.llm.packing import Encoder
 from postsieve.llm.wavelet import WaveletMatrix, write_matrix

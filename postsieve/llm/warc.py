@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from postsieve.llm.arrays import sizes_of, slices
+from postsieve.functions.sliced import sizes_of, slices
 from postsieve.llm.bloom import filter_of
 from postsieve.llm.columns import sha256, stow, unstow, whole_text
 from postsieve.llm.warc_records import BLANK_LINE, Gap, Record, digest_in_hex, format_record, labelled_sha1, salvage

@@ -9,7 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from postsieve.llm.arrays import Ragged, sizes_of
+from postsieve.functions.sliced import sizes_of
+from postsieve.llm.arrays import Ragged
 from postsieve.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
