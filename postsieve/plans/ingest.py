@@ -189,7 +189,8 @@ def ingest(
     appended = (EVENTS, IDENTIFIERS, RECIPIENTS, INGEST_LOG)
     run = IngestRun(store.spark, {table: store.batch_folders(table)[-1] for table in appended})
     if log.isEnabledFor(logging.INFO):
-        counts = sorted(f"{row.source} {row.outcome}: {row.arrivals}" for row in run.counts.collect())
+        by_outcome = (run.log.coalesce(1) if batch.is_small else run.log).groupBy("source", "outcome").count()
+        counts = sorted(f"{source} {outcome}: {count}" for source, outcome, count in by_outcome.collect())
         log.info("Ingested in commit %d: %s", store.commits, ", ".join(counts) or "nothing new")
     return run
 
