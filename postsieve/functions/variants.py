@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from postsieve.functions.plain_json import EMPTY_VALUES, PlainJson
+from postsieve.functions.sliced import OBJECT_SLICE_BYTES, sliced_udf
 from postsieve.operators.frames import evaluate_once
 from postsieve.shipping import ship_with_tasks
 
@@ -122,7 +123,7 @@ def read_json(rows: DataFrame, text: Column | str, fields: Reader[dict], enclose
     def read_again(texts: pa.Array) -> pa.Array:
         return pa.array([text and _read_plainly(text, fields, enclosed) for text in texts.to_pylist()], arrow_type)
 
-    again = F.arrow_udf(read_again, schema).asNondeterministic()(F.expr("IF(_unsure, _text, NULL)"))
+    again = sliced_udf(read_again, schema, OBJECT_SLICE_BYTES).asNondeterministic()(F.expr("IF(_unsure, _text, NULL)"))
     chosen = (f"IF(_again IS NULL, {name}, _again.{name}) AS {name}" for name in names)
     return read.withColumn("_again", again).selectExpr(*rows.columns, *chosen)
 

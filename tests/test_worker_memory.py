@@ -1,5 +1,6 @@
 """What the decoding helpers hold of a large batch. The mail, JSON, keys and signatures are made up for the tests."""
 
+import json
 import tracemalloc
 from inspect import isgeneratorfunction
 
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postsieve.functions import mime
+from postsieve.operators.envelopes import notification_scan
 
 MOST_BYTES = 3 << 20
 
@@ -42,3 +44,11 @@ def test_a_large_batch_of_mail_is_decoded_in_little_memory(run_helper):
     decoded, peak = run_helper([None, *messages])
     assert decoded == [None, *bodies]
     assert peak < MOST_BYTES
+
+
+def test_a_large_batch_of_json_is_read_again_in_little_memory(spark, run_helper):
+    messages = [f"{number} " + "x" * 20_000 for number in range(500)]
+    notification_scan(spark.createDataFrame([], "body string"))
+    read, peak = run_helper([None, *(json.dumps({"Message": message, "score": 0.5}) for message in messages)])
+    assert [fields and fields["strings"]["Message"] for fields in read] == [None, *messages]
+    assert peak < MOST_BYTES
