@@ -8,9 +8,9 @@ from functools import cache, partial
 
 import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from postsieve.functions.powers import fastest_power
+from postsieve.functions.sliced import OBJECT_SLICE_BYTES, sliced_udf
 from postsieve.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -31,7 +31,7 @@ def signature_matches(signature: Column, digest: Column, modulus: Column | str,
             check_once = cache(partial(_verify, power))
             return pa.array([None not in row and check_once(*row) for row in rows], pa.bool_())
 
-    return F.arrow_udf(check_batch, "boolean")(signature, digest, modulus, exponent)
+    return sliced_udf(check_batch, "boolean", OBJECT_SLICE_BYTES)(signature, digest, modulus, exponent)
 
 
 def _verify(power: Callable, signature: bytes, digest: bytes, modulus: bytes, exponent: int) -> bool:

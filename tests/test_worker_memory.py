@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from postsieve.functions import mime
+from postsieve.functions import mime, rsa
 from postsieve.operators.envelopes import notification_scan
 
 MOST_BYTES = 3 << 20
@@ -52,3 +52,14 @@ def test_a_large_batch_of_json_is_read_again_in_little_memory(spark, run_helper)
     read, peak = run_helper([None, *(json.dumps({"Message": message, "score": 0.5}) for message in messages)])
     assert [fields and fields["strings"]["Message"] for fields in read] == [None, *messages]
     assert peak < MOST_BYTES
+
+
+def test_a_large_batch_of_signatures_is_checked_in_little_memory(run_helper):
+    digests = [number.to_bytes(20) for number in range(10_000)]
+    # With the exponent 1, a signature is the signed block itself.
+    signatures = [b"\0\1" + (b"\0" + rsa.DIGEST_INFO[20] + digest).rjust(254, b"\xff") for digest in digests]
+    signatures[-2:] = None, signatures[0]
+    rsa.signature_matches(F.col("signature"), F.col("digest"), "modulus", "exponent")
+    matches, peak = run_helper(signatures, digests, [b"\xff" * 256] * 10_000, [1] * 10_000)
+    assert matches == [True] * 9_998 + [False, False]
+    assert peak < MOST_BYTES
